@@ -1,0 +1,83 @@
+"""Training with a join per graph layer, for graphs that can't be cut into bounded tiles.
+
+It gives the same sums as :mod:`kerbflow.model.tiled` at the price of several shuffles per epoch. No
+sensor is ever copied and no neighbourhood is gathered, so it copes with hubs of any size.
+"""
+
+from functools import partial, reduce
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from kerbflow.model import tasks
+from kerbflow.model.inference import convolve, encode, mix, times, with_key
+from kerbflow.model.network import Dropout, Weights, flatten, graph_layers
+from kerbflow.model.objective import Sums, add_up
+from kerbflow.session import shuffle_partitions
+from kerbflow.workspace import checkpoint
+
+
+class LayeredObjective:
+    """Evaluates the model layer by layer. ``edges`` must hold both directions of every link."""
+
+    def __init__(self, examples: DataFrame, edges: DataFrame):
+        self._partitions = shuffle_partitions(examples.sparkSession)
+        # Cached by sensor, the long sequences stay in place while the narrow features move.
+        self._examples = examples.repartition(self._partitions, "sensor").persist()
+        self._edges = edges
+
+    def evaluate(self, weights: Weights, dropout: Dropout | None, validate: bool) -> Sums:
+        sums = Sums(0.0, 0.0, flatten({}, weights))
+        if dropout is not None:
+            layer_inputs, errors = self._forward(weights, dropout)
+            sums = self._backward(weights, dropout, layer_inputs, errors)
+            sums = sums._replace(train_loss=_loss(errors, "train_weight"))
+        if validate:
+            if dropout is None or dropout.rate:
+                _, errors = self._forward(weights, Dropout())
+            sums = sums._replace(validation_loss=_loss(errors, "validation_weight"))
+        return sums
+
+    def close(self) -> None:
+        self._examples.unpersist()
+
+    def _forward(self, weights: Weights, dropout: Dropout) -> tuple[dict[str, DataFrame], DataFrame]:
+        """What each graph layer was given, and each sensor's ``error``."""
+        features = encode(self._examples.select("sensor", "inputs"), weights, dropout)
+        layer_inputs = {}
+        for layer in graph_layers(weights):
+            layer_inputs[layer] = checkpoint(features)
+            features = convolve(layer_inputs[layer], self._edges, weights, layer)
+        errors = features.join(self._examples, "sensor").selectExpr(
+            "sensor", "features[0] - target AS error", "train_weight", "validation_weight"
+        )
+        return layer_inputs, checkpoint(errors)
+
+    def _backward(
+        self, weights: Weights, dropout: Dropout, layer_inputs: dict[str, DataFrame], errors: DataFrame
+    ) -> Sums:
+        upstream = errors.selectExpr("sensor", "array(2 * train_weight * error) AS upstream")
+        vectors = []
+        for depth, (layer, inputs) in reversed(list(enumerate(layer_inputs.items()))):
+            matrix = weights[f"{layer}_weight"]
+            mixed = mix(upstream.toDF("sensor", "features"), self._edges, len(matrix))
+            rows = checkpoint(
+                mixed.selectExpr("sensor", "features AS mixed")
+                .join(upstream, "sensor")
+                .join(inputs, "sensor")
+            )
+            task = partial(tasks.convolution_sums, weights, layer)
+            vectors.append(rows.mapInArrow(task, tasks.SUMS_SCHEMA))
+            passed = times(matrix.T, "mixed")
+            if depth:
+                passed = F.zip_with(passed, "features", lambda d, x: F.when(x > 0, d).otherwise(0.0))
+            upstream = rows.select("sensor", passed.alias("upstream"))
+
+        sequences = with_key(self._examples.select("sensor", "inputs")).join(upstream, "sensor")
+        task = partial(tasks.encoder_sums, weights, dropout)
+        vectors.append(sequences.mapInArrow(task, tasks.SUMS_SCHEMA))
+        return add_up(reduce(DataFrame.union, vectors), len(vectors) * self._partitions)
+
+
+def _loss(errors: DataFrame, weight: str) -> float:
+    return errors.selectExpr(f"sum({weight} * error * error)").first()[0]

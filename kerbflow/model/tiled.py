@@ -1,0 +1,107 @@
+"""Training without a shuffle per epoch.
+
+A forecast depends only on the sensors within as many links as there are graph layers. So the sensors
+are cut into compact tiles, and each tile also gets copies of those surroundings. It can then compute
+the exact loss and gradient of the sensors it owns, and an epoch is one pass over cached tiles.
+"""
+
+import math
+from dataclasses import dataclass
+from functools import partial
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from kerbflow.functions.geo import z_order
+from kerbflow.functions.vocabulary import iri_coordinates
+from kerbflow.model import tasks
+from kerbflow.model.inference import with_key
+from kerbflow.model.network import Dropout, Weights
+from kerbflow.model.objective import Sums, add_up
+from kerbflow.operators.ordering import rank_rows
+from kerbflow.workspace import checkpoint
+
+
+@dataclass(frozen=True)
+class TileLimits:
+    """The steps that a tile should own, and the most that it may hold with its surroundings."""
+
+    min_owned_steps: int = 5_000
+    max_owned_steps: int = 500_000
+    max_steps: int = 2_500_000
+    max_links: int = 1_000_000
+
+
+class TiledObjective:
+    """Evaluates the model on packed tiles, one per partition."""
+
+    def __init__(self, tiles: DataFrame, count: int):
+        self._tiles = checkpoint(tiles.repartitionById(count, "tile")).persist()
+        self._count = count
+
+    def evaluate(self, weights: Weights, dropout: Dropout | None, validate: bool) -> Sums:
+        task = partial(tasks.tile_sums, weights, dropout, validate)
+        return add_up(self._tiles.mapInArrow(task, tasks.SUMS_SCHEMA), self._count)
+
+    def close(self) -> None:
+        self._tiles.unpersist()
+
+
+def cut_into_tiles(
+    examples: DataFrame, edges: DataFrame, hops: int, limits: TileLimits
+) -> TiledObjective | None:
+    """Tile the examples, or return None if hubs or very long histories would overfill a tile."""
+    loads = examples.selectExpr("sensor", "size(inputs) AS steps").join(
+        edges.groupBy("src").count().toDF("sensor", "links"), "sensor"
+    )
+    ranked = rank_rows(loads, z_order(*iri_coordinates("sensor")), "sensor")
+    steps, links = ranked.rows.selectExpr("sum(steps)", "sum(links)").first()
+    cores = examples.sparkSession.sparkContext.defaultParallelism
+    count = max(
+        math.ceil(steps / limits.max_owned_steps),
+        min(cores, math.ceil(steps / limits.min_owned_steps)),
+    )
+    owners = ranked.rows.selectExpr(f"int(rank * {count} div {ranked.size}) AS tile", "sensor")
+
+    members = owners
+    may_overfill = steps > limits.max_steps or links > limits.max_links
+    for hop in range(hops + 1):
+        if hop:
+            members = _links_of(members, edges).selectExpr("tile", "dst AS sensor").distinct()
+        # Checking before each expansion stops it before a hub's neighbours are copied everywhere.
+        if may_overfill:
+            members = checkpoint(members)
+            if _overfills(members, ranked.rows, limits):
+                return None
+    return TiledObjective(_pack(members, owners, examples, edges), count)
+
+
+def _links_of(members: DataFrame, edges: DataFrame) -> DataFrame:
+    """The (tile, src, dst, weight) of the edges that leave a tile's members, self-loops included."""
+    return members.selectExpr("tile AS tile", "sensor AS src").join(edges, "src")
+
+
+def _overfills(members: DataFrame, loads: DataFrame, limits: TileLimits) -> bool:
+    too_full = f"sum(steps) > {limits.max_steps} OR sum(links) > {limits.max_links} AS too_full"
+    tiles = members.join(loads, "sensor").groupBy("tile").agg(F.expr(too_full))
+    return not tiles.where("too_full").isEmpty()
+
+
+def _pack(members: DataFrame, owners: DataFrame, examples: DataFrame, edges: DataFrame) -> DataFrame:
+    """One row per tile. Copies weigh nothing, so each sensor's error counts in exactly one tile."""
+    members = checkpoint(members)
+    filled = (
+        members.join(with_key(examples), "sensor")
+        .join(owners.toDF("owner", "sensor"), "sensor")
+        .withColumns(
+            {
+                weight: F.expr(f"IF(tile = owner, {weight}, 0D)")
+                for weight in ("train_weight", "validation_weight")
+            }
+        )
+    )
+    return (
+        filled.groupBy("tile")
+        .cogroup(_links_of(members, edges).groupBy("tile"))
+        .applyInArrow(tasks.pack_tile, tasks.TILE_SCHEMA)
+    )
