@@ -55,7 +55,10 @@ def plain_decimal(value: ColumnOrName) -> Column:
 
 def _extreme_decimal(size: Column) -> Column:
     """Spell out a tiny or huge positive double, for which the JVM may print surplus digits."""
-    shorter = [F.format_string(f"%.{decimals}e", size) for decimals in (14, 15)]
+    # Above a power of two the doubles lie twice as far apart, so its shortest text may lie above it.
+    next_up = size * (1 + math.ulp(1.0))
+    attempts = (("%.14e", size), ("%.15e", size), ("%.15e", next_up))
+    shorter = [F.format_string(pattern, number) for pattern, number in attempts]
     scientific = F.coalesce(
         *[F.when(text.try_cast("double") == size, text) for text in shorter],
         F.format_string("%.16e", size),

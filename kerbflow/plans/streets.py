@@ -23,7 +23,7 @@ def street_network_export(
     places = read_table(spark, data_dir, "place_boundaries")
     networks = roads.place_networks(*_road_graph(spark, data_dir), places)
     geojson.write_features(networks, path, "place_id")
-    return geojson.parse_features(geojson.read_features(spark, path, "place_id")).selectExpr(
+    return geojson.read_features(spark, path, "place_id").selectExpr(
         "place_id",
         "link_id",
         "u",

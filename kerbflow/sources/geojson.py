@@ -78,8 +78,14 @@ def write_features(lines: DataFrame, path: str, group: str) -> None:
 
 
 def read_features(spark: SparkSession, path: str, group: str) -> DataFrame:
-    """Read the (feature, ``group``) rows that :func:`write_features` wrote for a numeric group."""
-    return spark.read.schema(f"feature string, {group} bigint").text(path)
+    """Read and parse what :func:`write_features` wrote for a numeric ``group``."""
+    from_folder = F.regexp_extract("_metadata.file_path", rf"/{group}=(-?\d+)/[^/]*$", 1)
+    features = spark.read.text(path, recursiveFileLookup=True).select(
+        from_folder.cast("bigint").alias(group), F.col("value").alias("feature")
+    )
+    # JSON has no NaN or infinity, so the writer put such a length in quotes.
+    quoted = F.get_json_object("feature", "$.properties.length").try_cast("double")
+    return parse_features(features).withColumn("length_m", F.coalesce("length_m", quoted))
 
 
 def read_street_file(spark: SparkSession, path: str, collection: bool = False) -> DataFrame:

@@ -50,8 +50,9 @@ class SensorSummaries:
         still_open = rows.where("horizon IS NULL OR window_start > horizon").drop("horizon")
         self.state.write(still_open.unionByName(_fold(rows.where("window_start <= horizon"))), batch_id)
 
-        touched = self.state.read([batch_id]).join(flow.select("sensor").distinct(), "sensor", "left_semi")
-        self.table.apply(_fold(touched), batch_id)
+        touched = flow.select("sensor").distinct()
+        summaries = touched.join(_fold(self.state.read([batch_id])), "sensor", "left")
+        self.table.apply(summaries.withColumn("deleted", F.isnull("window_count")), batch_id)
 
     def statistics(self) -> DataFrame:
         """(sensor, window_count, mean_flow, std_flow), with the population deviation."""
