@@ -20,6 +20,15 @@ def with_computed_once(frame: DataFrame, name: str, value: ColumnOrName) -> Data
     return frame.select("*", F.explode(F.array(value)).alias(name))
 
 
+def fence(frame: DataFrame) -> DataFrame:
+    """The same rows, with every column computed at this point and no later step merged into it.
+
+    Generated code starts a new method here. Long formulas need that, because the JVM only interprets
+    a method of more than 8,000 bytes.
+    """
+    return frame.selectExpr("inline(array(struct(*)))")
+
+
 def with_totals(frame: DataFrame, totals: DataFrame) -> DataFrame:
     """Add the columns of the one-row frame ``totals`` to every row, as a scalar subquery."""
     packed = totals.select(F.struct(*totals.columns)).scalar()

@@ -9,7 +9,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbflow.functions.columns import with_computed_once
+from kerbflow.functions.columns import fence
 
 Point = tuple[str, str]
 
@@ -67,7 +67,7 @@ def with_geodesic(frame: DataFrame, start: Point, end: Point) -> DataFrame:
     """
     (lon1, lat1), (lon2, lat2) = start, end
     fixed = [*frame.columns, "_gap", "_sin_u1", "_cos_u1", "_sin_u2", "_cos_u2"]
-    terms = frame.selectExpr(
+    terms = fence(frame).selectExpr(
         "*",
         f"radians(least(abs({lon2} - {lon1}), 360 - abs({lon2} - {lon1}))) AS _gap",
         f"atan({1 - FLATTENING}D * tan(radians({lat1}))) AS _u1",
@@ -81,7 +81,8 @@ def with_geodesic(frame: DataFrame, start: Point, end: Point) -> DataFrame:
         "IF(_first_lam < 3, _first_lam, _gap) AS _next_lam",
     )
     for _ in range(_VINCENTY_PASSES):
-        terms = terms.selectExpr(*fixed, "_next_lam AS _lam").selectExpr(*fixed, *_VINCENTY_PASS)
+        terms = fence(terms.selectExpr(*fixed, "_next_lam AS _lam"))
+        terms = terms.selectExpr(*fixed, *_VINCENTY_PASS)
     return _keep_distance(frame, terms.selectExpr(*frame.columns, *_VINCENTY_LENGTH))
 
 
@@ -90,7 +91,7 @@ def with_segment_distance(frame: DataFrame) -> DataFrame:
 
     It is measured on a plane centred on the point. A segment of length 0 counts as a point.
     """
-    terms = frame.selectExpr(
+    terms = fence(frame).selectExpr(
         "*",
         "cos(radians(latitude)) AS _shrink",
         "(head.lon - longitude) * _shrink AS _x",
@@ -107,7 +108,7 @@ def with_segment_distance(frame: DataFrame) -> DataFrame:
 
 
 def _keep_distance(frame: DataFrame, terms: DataFrame) -> DataFrame:
-    return with_computed_once(terms, "distance_m", "_metres").select(*frame.columns, "distance_m")
+    return fence(terms.selectExpr(*frame.columns, "_metres AS distance_m"))
 
 
 def distance_at_most(start: Point, end: Point) -> Column:
@@ -117,22 +118,26 @@ def distance_at_most(start: Point, end: Point) -> Column:
     return F.expr(f"{_LONGEST_DEGREE_M} * hypot(({lon2} - {lon1}) * {widest}, {lat2} - {lat1})")
 
 
-def padded_box(south_west: Point, north_east: Point, metres: str | float) -> list[Column]:
-    """The box columns of a box widened so that it holds every point within ``metres`` of it.
+def with_padded_box(
+    frame: DataFrame, south_west: Point, north_east: Point, metres: str | float
+) -> DataFrame:
+    """Add the box columns of a box that is widened to hold every point within ``metres`` of it.
 
     A box that would reach a pole or the antimeridian spans all longitudes instead.
     """
     (west, south), (east, north) = south_west, north_east
-    rise = f"(double({metres}) / {_SHORTEST_DEGREE_M} + 1e-12)"
-    poleward = f"least(greatest(abs({south}), abs({north})) + {rise}, 90)"
-    run = f"({rise} / cos(radians({poleward})))"
-    wraps = f"greatest(abs({west}), abs({east})) + {run} > 180"
-    return [
-        F.expr(f"IF({wraps}, -180, {west} - {run}) AS min_lon"),
-        F.expr(f"greatest({south} - {rise}, -90) AS min_lat"),
-        F.expr(f"IF({wraps}, 180, {east} + {run}) AS max_lon"),
-        F.expr(f"least({north} + {rise}, 90) AS max_lat"),
-    ]
+    terms = frame.selectExpr(
+        "*",
+        f"double({metres}) / {_SHORTEST_DEGREE_M} + 1e-12 AS _rise",
+        f"least(greatest(abs({south}), abs({north})) + _rise, 90) AS _poleward",
+        "_rise / cos(radians(_poleward)) AS _run",
+        f"greatest(abs({west}), abs({east})) + _run > 180 AS _wraps",
+        f"IF(_wraps, -180, {west} - _run) AS min_lon",
+        f"greatest({south} - _rise, -90) AS min_lat",
+        f"IF(_wraps, 180, {east} + _run) AS max_lon",
+        f"least({north} + _rise, 90) AS max_lat",
+    )
+    return fence(terms.drop("_rise", "_poleward", "_run", "_wraps"))
 
 
 def earth_centred(longitude: str, latitude: str) -> Column:

@@ -52,21 +52,20 @@ def mercator_pixels(
     return x, y
 
 
-def z_order(longitude: ColumnOrName, latitude: ColumnOrName) -> Column:
+def z_order(longitude: str, latitude: str) -> Column:
     """A sort key under which positions that follow each other mostly lie close together.
 
-    It interleaves the bits of both coordinates, in two words: the first resolves a few centimetres,
-    the second tells apart whatever is closer. It is null for anything that isn't a position.
+    It interleaves the bits of two SQL expressions, in two words: the first resolves a few
+    centimetres, the second tells apart whatever is closer. It is null unless they are a position.
     """
-    x, y = ((as_column(axis) + 180) * (_CURVE_STEPS / 360) for axis in (longitude, latitude))
+    x, y = (f"({axis} + 180) * {_CURVE_STEPS / 360}D" for axis in (longitude, latitude))
     coarse = _interleave(x, y)
-    fine = _interleave(x % 1 * _CURVE_STEPS, y % 1 * _CURVE_STEPS)
-    return F.when(
-        is_position(longitude, latitude), F.struct(coarse.alias("coarse"), fine.alias("fine"))
-    )
+    fine = _interleave(f"{x} % 1 * {_CURVE_STEPS}", f"{y} % 1 * {_CURVE_STEPS}")
+    on_map = f"abs({longitude}) <= {MAX_LONGITUDE} AND abs({latitude}) <= {MAX_LATITUDE}"
+    return F.expr(f"IF({on_map}, named_struct('coarse', {coarse}, 'fine', {fine}), NULL)")
 
 
-def _interleave(x: Column, y: Column) -> Column:
+def _interleave(x: str, y: str) -> str:
     """Reading binary digits as base 4 puts a zero between them, which the other axis fills."""
-    spread_x, spread_y = (F.conv(F.bin(F.floor(axis)), 4, 10).cast("long") for axis in (x, y))
-    return spread_x + F.shiftleft(spread_y, 1)
+    spread_x, spread_y = (f"bigint(conv(bin(floor({axis})), 4, 10))" for axis in (x, y))
+    return f"{spread_x} + 2 * {spread_y}"

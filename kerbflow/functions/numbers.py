@@ -9,9 +9,6 @@ from kerbflow.functions.columns import ColumnOrName, as_column
 
 NUMBER_PATTERN = r"-?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
 
-# Between these magnitudes the JVM prints the fewest digits that identify a double.
-_SHORTEST_DIGITS_RANGE = (1e-7, 1e16)
-
 
 def is_finite(value: ColumnOrName) -> Column:
     """False for NaN and the infinities, and null for null."""
@@ -34,37 +31,38 @@ def read_number(text: ColumnOrName) -> Column:
     return F.when(text.rlike(rf"\A{NUMBER_PATTERN}\z"), text.try_cast("double"))
 
 
-def plain_decimal(value: ColumnOrName) -> Column:
-    """The shortest text without an exponent that reads back as the same double.
+def plain_decimal(column: str) -> Column:
+    """The shortest text without an exponent that reads back as the double in the named column.
 
     It has a digit on both sides of the point, as in ``12.0`` and ``-0.000742``, and is null unless
     the value is finite. A cast would write the latter as ``-7.42E-4``, and so rename every sensor
     near longitude 0.
     """
-    value = as_column(value) + 0.0
-    size = F.abs(value)
-    text = value.cast("string")
-    fixed = F.regexp_replace(F.format_string("%.24f", value), r"(?<=[0-9])0+$", "")
-    return F.when(
-        size < math.inf,
-        F.when(size.between(1e-3, 1e6) | (size == 0), text)
-        .when(size.between(*_SHORTEST_DIGITS_RANGE), fixed)
-        .otherwise(F.concat(F.when(value < 0, "-").otherwise(""), _extreme_decimal(size))),
+    size = f"abs({column})"
+    return F.expr(
+        f"""CASE
+            WHEN {size} >= 1e-3 AND {size} < 1e7 OR {size} = 0 THEN string({column} + 0D)
+            WHEN {size} < double('inf') THEN IF({column} < 0, '-', '') || {_spelt_out(size)}
+        END"""
     )
 
 
-def _extreme_decimal(size: Column) -> Column:
-    """Spell out a tiny or huge positive double, for which the JVM may print surplus digits."""
-    # Above a power of two the doubles lie twice as far apart, so its shortest text may lie above it.
-    next_up = size * (1 + math.ulp(1.0))
-    attempts = (("%.14e", size), ("%.15e", size), ("%.15e", next_up))
-    shorter = [F.format_string(pattern, number) for pattern, number in attempts]
-    scientific = F.coalesce(
-        *[F.when(text.try_cast("double") == size, text) for text in shorter],
-        F.format_string("%.16e", size),
-    )
-    digits = F.regexp_replace(scientific, r"\.|0*e.*", "")
-    exponent = F.substring_index(scientific, "e", -1).try_cast("int")
-    tiny = F.concat(F.rpad(F.lit("0."), 1 - exponent, "0"), digits)
-    huge = F.concat(F.rpad(digits, exponent + 1, "0"), F.lit(".0"))
-    return F.when(size < 1, tiny).otherwise(huge)
+def _spelt_out(size: str) -> str:
+    """SQL for the plain text of a positive double that a cast would write with an exponent.
+
+    The JVM may print surplus digits here, so roundings to 15 and 16 digits are tried first. The
+    lambdas also keep this rare path out of the generated code, which it would make too long for the
+    JVM to compile.
+    """
+    full = "bigint(replace(left(scientific, 18), '.'))"
+    scale = "(int(substring(scientific, 20)) - 16)"
+    roundings = f"""array(
+        ({full} + 50) div 100 * 100, ({full} + 5) div 10 * 10, ({full} + 9) div 10 * 10, {full}
+    )"""
+    exact = f"filter({roundings}, digits -> double(digits || 'e' || {scale}) = {size})"
+    padded = f"repeat('0', 1 - length(digits) - {scale}) || digits || repeat('0', {scale} + 1)"
+    point = f"greatest(length(digits) + {scale}, 1) + 1"
+    text = f"regexp_replace(overlay({padded}, '.', {point}, 0), '(?<=[0-9])0+$', '')"
+    return f"""transform(
+        array(printf('%.16e', {size})), scientific -> transform({exact}, digits -> {text})[0]
+    )[0]"""

@@ -35,12 +35,12 @@ EDGE_PREFIX = f"{EX}edge_"
 MISSING_COORDINATE = "None"
 
 
-def coordinate_text(coordinate: ColumnOrName) -> Column:
+def coordinate_text(coordinate: str) -> Column:
     """A coordinate as it appears in IRIs and time-series tags."""
     return F.coalesce(plain_decimal(coordinate), F.lit(MISSING_COORDINATE))
 
 
-def sensor_iri(longitude: ColumnOrName, latitude: ColumnOrName) -> Column:
+def sensor_iri(longitude: str, latitude: str) -> Column:
     """The feed carries no sensor id, so a sensor is named after its exact coordinates."""
     return F.concat(
         F.lit(SENSOR_PREFIX), coordinate_text(longitude), F.lit("_"), coordinate_text(latitude)
@@ -60,8 +60,8 @@ def edge_iri(source: ColumnOrName, target: ColumnOrName) -> Column:
     return F.concat(F.lit(EDGE_PREFIX), source_place, F.lit("_to_"), target_place)
 
 
-def iri_coordinates(sensor: ColumnOrName) -> tuple[Column, Column]:
-    """The longitude and latitude that a sensor IRI spells out; null where it has none."""
-    longitude = F.substring_index(F.substring_index(sensor, "_", -2), "_", 1)
-    latitude = F.substring_index(sensor, "_", -1)
-    return longitude.try_cast("double"), latitude.try_cast("double")
+def iri_coordinates(sensor: str) -> tuple[str, str]:
+    """SQL for the longitude and latitude that the named column spells out, or else for null."""
+    longitude = f"substring_index(substring_index({sensor}, '_', -2), '_', 1)"
+    latitude = f"substring_index({sensor}, '_', -1)"
+    return f"try_cast({longitude} AS double)", f"try_cast({latitude} AS double)"

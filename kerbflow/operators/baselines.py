@@ -1,6 +1,7 @@
 """Simple forecasts, as yardsticks for the neural model."""
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -53,7 +54,7 @@ def lag_regression(history: DataFrame, lags: int = 3) -> DataFrame:
         solution = np.linalg.solve(gram, with_target)
         coefficients = solution.tolist()
         mse = max(float(target_square - solution @ with_target), 0.0)
-    return history.sparkSession.createDataFrame(
-        [(term, coefficient, count, mse) for term, coefficient in zip(terms, coefficients)],
-        "term string, coefficient double, example_count bigint, mse double",
+    fitted = pa.table({"term": terms, "coefficient": pa.array(coefficients, pa.float64())})
+    return history.sparkSession.createDataFrame(fitted).withColumns(
+        {"example_count": F.lit(count).cast("bigint"), "mse": F.lit(mse).cast("double")}
     )

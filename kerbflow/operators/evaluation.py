@@ -94,7 +94,7 @@ def chart_series(predictions: DataFrame, history: DataFrame) -> DataFrame:
     newest = predictions.groupBy("sensor").agg(
         F.max_by("predicted_flow", "line_id").alias("predicted_flow")
     )
-    shown = checkpoint(history.select("sensor", "window_start", "traffic_flow").join(newest, "sensor"))
+    shown = history.select("sensor", "window_start", "traffic_flow").join(newest, "sensor")
     actual = shown.selectExpr(
         "sensor", "window_start AS point_time", "'actual' AS kind", "traffic_flow AS flow"
     )

@@ -94,16 +94,17 @@ def pad_sequences(sequences: DataFrame) -> DataFrame:
     )
 
 
-def held_out_examples(history: DataFrame) -> DataFrame:
+def held_out_examples(history: DataFrame, target_is_input: bool = False) -> DataFrame:
     """One training example per sensor: its last flow is the target and the earlier ones are inputs.
 
     The target takes no part in the inputs or their statistics, so that the model has to forecast
-    it. A sensor with a single flow keeps it as input, has no target, and still informs its neighbours.
+    it. A sensor with a single flow keeps it as input and has no target, but informs its neighbours.
+    ``target_is_input`` leaves the target among the inputs, to check that a model can copy at all.
     """
     held_out = _in_time_order(history).selectExpr(
         "sensor",
         "IF(size(flows) > 1, last_window, NULL) AS target_time",
         "IF(size(flows) > 1, element_at(flows, -1), NULL) AS target_flow",
-        "slice(flows, 1, greatest(size(flows) - 1, 1)) AS flows",
+        "flows" if target_is_input else "slice(flows, 1, greatest(size(flows) - 1, 1)) AS flows",
     )
     return _with_inputs(held_out).withColumn("target", standardised("target_flow")).drop("flows")

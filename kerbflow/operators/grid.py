@@ -14,7 +14,8 @@ def points_in_boxes(points: DataFrame, boxes: DataFrame, block_rows: int = BLOCK
     """Join each point to every box that holds it, borders included.
 
     ``points`` has ``longitude`` and ``latitude``; ``boxes`` has ``min_lon``, ``min_lat``,
-    ``max_lon`` and ``max_lat``, which the result leaves out. Both are read more than once.
+    ``max_lon`` and ``max_lat``, which the result leaves out. Columns that both sides have must be
+    equal too. Both are read more than once.
 
     A range condition alone would plan as a nested loop. Instead, a box is filed in the grid whose
     cells, a power of four degrees wide, are about its own size, where it touches at most nine. A
@@ -34,8 +35,9 @@ def points_in_boxes(points: DataFrame, boxes: DataFrame, block_rows: int = BLOCK
     point_cells = points.withColumn(
         "_level", F.explode(F.lit(levels).cast("array<int>"))
     ).selectExpr("*", f"{cell('longitude')} AS _cell_x", f"{cell('latitude')} AS _cell_y")
+    shared = [column for column in points.columns if column in boxes.columns]
     return (
-        blocked_join(point_cells, box_cells, _CELL, block_rows)
+        blocked_join(point_cells, box_cells, [*shared, *_CELL], block_rows)
         .where("longitude BETWEEN min_lon AND max_lon AND latitude BETWEEN min_lat AND max_lat")
         .drop(*_CELL, *BOX_COLUMNS)
     )

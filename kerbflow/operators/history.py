@@ -93,9 +93,9 @@ def zscores(history: DataFrame) -> DataFrame:
     """Standardise each flow against its own sensor's whole history.
 
     The statistics are joined back rather than taken over a window, which would sort a sensor's
-    whole history in one task.
+    whole history in one task. Both sides of the join read the same shuffle.
     """
-    flows = checkpoint(history.select("sensor", "window_start", "traffic_flow"))
+    flows = history.select("sensor", "window_start", "traffic_flow")
     return flows.join(flows.groupBy("sensor").agg(*flow_moments()), "sensor").select(
         *flows.columns, standardised("traffic_flow").alias("zscore")
     )

@@ -46,16 +46,15 @@ def first_rows(frame: DataFrame, order: Sequence[str], count: int) -> DataFrame:
 
     Each task keeps only its own first rows, so nothing is sorted whole.
     """
-    rows = checkpoint(frame)
-    ordered = [*order, *(column for column in rows.columns if column not in order)]
+    ordered = [*order, *(column for column in frame.columns if column not in order)]
     first = (
-        rows.orderBy(*order)
+        frame.orderBy(*order)
         .limit(count)
         .agg(F.sort_array(F.collect_list(F.struct(*ordered))).alias("first"))
         .selectExpr("posexplode(first) AS (position, row)")
-        .selectExpr("position + 1 AS row_no", *(f"row.{column}" for column in rows.columns))
+        .selectExpr("position + 1 AS row_no", *(f"row.{column}" for column in frame.columns))
     )
-    return with_totals(first, rows.agg(F.count("*").alias("total_rows")))
+    return with_totals(first, frame.agg(F.count("*").alias("total_rows")))
 
 
 def with_lags(

@@ -4,10 +4,12 @@
 times, so pass a table or a checkpoint.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbflow.functions.distances import distance_at_most, padded_box, with_geodesic
+from kerbflow.functions.distances import distance_at_most, with_geodesic, with_padded_box
 from kerbflow.functions.geo import z_order
 from kerbflow.operators.grid import points_in_boxes
 from kerbflow.workspace import checkpoint
@@ -20,30 +22,32 @@ _CURVE_NEIGHBOURS = (-2, -1, 1, 2)
 _WHOLE_EARTH_M = 2.1e7
 
 
-def around_centres(centres: DataFrame, points: DataFrame, reach_m: str | float) -> DataFrame:
+def _around_centres(centres: DataFrame, points: DataFrame, reach_m: str | float) -> DataFrame:
     """Pair each (``centre_lon``, ``centre_lat``) with all points in a box that covers its reach."""
-    return points_in_boxes(points, centres.select("*", *padded_box(_CENTRE, _CENTRE, reach_m)))
+    return points_in_boxes(points, with_padded_box(centres, _CENTRE, _CENTRE, reach_m))
 
 
-def nearest_neighbours(sensors: DataFrame) -> DataFrame:
+def nearest_neighbours(sensors: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Each sensor's nearest other sensor at any distance, as (sensor, neighbour, distance_m).
 
-    Ties go to the smallest name. Any other sensor bounds the distance to the nearest one, so a
-    single box join within that bound is exact. The bound shrinks where sensors are dense, which
-    keeps the candidates per sensor few in a crowd and still reaches across empty land.
+    Ties go to the smallest name. With ``scope``, only rows that agree in those columns see each other.
+
+    Any other sensor bounds the distance to the nearest one, so a single box join within that bound
+    is exact. The bound shrinks where sensors are dense, which keeps the candidates per sensor few
+    in a crowd and still reaches across empty land.
     """
-    centres = checkpoint(_search_radii(sensors))
-    others = sensors.selectExpr("sensor AS neighbour", *_HERE)
-    candidates = around_centres(centres, others, "reach_m").where("sensor != neighbour")
+    centres = checkpoint(_search_radii(sensors, scope))
+    others = sensors.selectExpr(*scope, "sensor AS neighbour", *_HERE)
+    candidates = _around_centres(centres, others, "reach_m").where("sensor != neighbour")
     return (
         with_geodesic(candidates, _CENTRE, _HERE)
-        .groupBy("sensor")
+        .groupBy(*scope, "sensor")
         .agg(F.min(F.struct("distance_m", "neighbour")).alias("best"))
-        .select("sensor", "best.neighbour", "best.distance_m")
+        .select(*scope, "sensor", "best.neighbour", "best.distance_m")
     )
 
 
-def _search_radii(sensors: DataFrame) -> DataFrame:
+def _search_radii(sensors: DataFrame, scope: Sequence[str]) -> DataFrame:
     """Bound each search by the sensors next to it along a space-filling curve.
 
     The curve is cut into ranges of equal size, one per task. A sensor that is alone in its range
@@ -51,10 +55,10 @@ def _search_radii(sensors: DataFrame) -> DataFrame:
     """
     ranges = (
         sensors.withColumn("curve", z_order(*_HERE))
-        .repartitionByRange("curve")
+        .repartitionByRange(*scope, "curve")
         .withColumn("stretch", F.spark_partition_id())
     )
-    along = Window.partitionBy("stretch").orderBy("curve")
+    along = Window.partitionBy("stretch", *scope).orderBy("curve")
     beside = {
         f"beside_{index}": F.lag(F.struct(*_HERE), offset).over(along)
         for index, offset in enumerate(_CURVE_NEIGHBOURS)
@@ -62,8 +66,8 @@ def _search_radii(sensors: DataFrame) -> DataFrame:
     bounds = [distance_at_most(_HERE, (f"{name}.longitude", f"{name}.latitude")) for name in beside]
     return (
         ranges.withColumns(beside)
-        .select("sensor", *_HERE, F.least(*bounds, F.lit(_WHOLE_EARTH_M)))
-        .toDF("sensor", *_CENTRE, "reach_m")
+        .select(*scope, "sensor", *_HERE, F.least(*bounds, F.lit(_WHOLE_EARTH_M)))
+        .toDF(*scope, "sensor", *_CENTRE, "reach_m")
     )
 
 
@@ -75,7 +79,7 @@ def close_pairs(sensors: DataFrame, within_m: float = NEAR_M) -> DataFrame:
     """
     centres = sensors.select("sensor", *_HERE).toDF("src", *_CENTRE)
     others = sensors.selectExpr("sensor AS dst", *_HERE)
-    candidates = around_centres(centres, others, within_m).where("src < dst")
+    candidates = _around_centres(centres, others, within_m).where("src < dst")
     coincide = "float(centre_lon) = float(longitude) AND float(centre_lat) = float(latitude)"
     return (
         with_geodesic(candidates, _CENTRE, _HERE)
@@ -87,7 +91,7 @@ def close_pairs(sensors: DataFrame, within_m: float = NEAR_M) -> DataFrame:
 def watched_nodes(nodes: DataFrame, sensors: DataFrame, within_m: float = NEAR_M) -> DataFrame:
     """The ``node_id`` of each road node (``x``, ``y``) with a sensor strictly within ``within_m``."""
     centres = nodes.select("node_id", "x", "y").toDF("node_id", *_CENTRE)
-    candidates = around_centres(centres, sensors.select(*_HERE), within_m)
+    candidates = _around_centres(centres, sensors.select(*_HERE), within_m)
     return (
         with_geodesic(candidates, _CENTRE, _HERE)
         .where(F.col("distance_m") < within_m)

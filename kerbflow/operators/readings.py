@@ -4,6 +4,9 @@ A *feed record* has the feed's own seven fields. A *reading* has readable names
 time. A *plate reading* is a count of vehicles with a usable time.
 """
 
+from collections.abc import Sequence
+from os.path import commonprefix
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -86,10 +89,23 @@ def plate_readings(records: DataFrame) -> DataFrame:
     )
 
 
-def positioned_sensors(rows: DataFrame, *aggregates: Column) -> DataFrame:
-    """One row per sensor that has a position in ``rows``, with any ``aggregates`` over its rows."""
+def plates_in_messages(messages: DataFrame) -> DataFrame:
+    """The :func:`plate_readings` among raw messages.
+
+    Parsing is most of the cost of ingest, so a message is skipped unparsed unless its text holds
+    the categories' common word, or a JSON escape that could hide it.
+    """
+    payload = F.col("payload").cast("string")
+    may_count = payload.contains(commonprefix(PLATE_CATEGORIES)) | payload.contains("\\u")
+    return plate_readings(parse_messages(messages.where(may_count)))
+
+
+def positioned_sensors(
+    rows: DataFrame, *aggregates: Column, scope: Sequence[str] = ()
+) -> DataFrame:
+    """One row per ``scope`` and sensor with a position, with any ``aggregates`` over its rows."""
     name = sensor_iri("longitude", "latitude").alias("sensor")
-    return rows.where(is_position()).groupBy("longitude", "latitude").agg(name, *aggregates)
+    return rows.where(is_position()).groupBy(*scope, "longitude", "latitude").agg(name, *aggregates)
 
 
 def with_rejection_reason(messages: DataFrame) -> DataFrame:

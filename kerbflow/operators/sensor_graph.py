@@ -9,6 +9,7 @@ from kerbflow.operators.graphs import PAIR, ordered_pair
 from kerbflow.operators.proximity import nearest_neighbours
 from kerbflow.operators.skew import blocked_join
 from kerbflow.operators.streets import STREET_REACH_M, inside_street_boxes, near_streets
+from kerbflow.session import side_by_side
 from kerbflow.workspace import checkpoint
 
 
@@ -46,14 +47,13 @@ def street_members(
 
 
 def street_pairs(members: DataFrame) -> DataFrame:
-    """The (src, dst, copies) of every two sensors on one line, once per line.
+    """Every two sensors, ``src < dst``, whose rows agree in the street and all other columns.
 
     These pairs are the graph itself, so a busy street can't be thinned out. Its pairs are produced
     in blocks across many tasks instead.
     """
-    sources = members.selectExpr("street_id", "sensor AS src")
-    targets = members.selectExpr("street_id", "sensor AS dst", "copies")
-    return blocked_join(sources, targets, ["street_id"]).where("src < dst").select(*PAIR, "copies")
+    sources, targets = (members.withColumnRenamed("sensor", end) for end in PAIR)
+    return blocked_join(sources, targets, members.drop("sensor").columns).where("src < dst")
 
 
 def nearest_pairs(sensors: DataFrame) -> DataFrame:
@@ -78,10 +78,14 @@ def link_sensors(
 
     The nearest link gives every sensor a neighbour, but the graph may still be in pieces.
     """
-    by_street = street_pairs(checkpoint(street_members(lines, sensors, rule, within_m)))
-    by_nearness = nearest_neighbours(sensors).select(*ordered_pair("sensor", "neighbour"), F.lit(0))
+    by_street, nearest = side_by_side(
+        sensors.sparkSession,
+        lambda: street_pairs(checkpoint(street_members(lines, sensors, rule, within_m))),
+        lambda: nearest_neighbours(sensors),
+    )
     return (
-        by_street.union(by_nearness)
+        by_street.select(*PAIR, "copies")
+        .union(nearest.select(*ordered_pair("sensor", "neighbour"), F.lit(0)))
         .groupBy(*PAIR)
         .agg(F.sum("copies").alias("shared_streets"))
         .selectExpr(*PAIR, "IF(shared_streets > 0, 'street', 'nearest') AS origin", "shared_streets")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbflow.session import shuffle_partitions
+from kerbflow.workspace import checkpoint
 
 BLOCK_ROWS = 2_000
 MAX_BROADCAST_KEYS = 100_000
@@ -27,10 +28,10 @@ def blocked_join(
         .agg(F.ceil(F.count("*") / block_rows).alias("_blocks"))
         .where("_blocks > 1")
     )
-    crowded_keys = crowded.count()
-    if crowded_keys == 0:
+    if crowded.isEmpty():
         return members.join(probes, keys)
-    if crowded_keys <= MAX_BROADCAST_KEYS:
+    crowded = checkpoint(crowded)
+    if crowded.count() <= MAX_BROADCAST_KEYS:
         crowded = F.broadcast(crowded)
 
     blocks = F.coalesce("_blocks", F.lit(1))

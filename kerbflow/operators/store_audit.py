@@ -7,7 +7,6 @@ from kerbflow.functions import vocabulary as terms
 from kerbflow.functions.columns import with_totals
 from kerbflow.operators.flow import FLOW_KEY
 from kerbflow.operators.triples import known_sensors, stored_flows
-from kerbflow.workspace import checkpoint
 
 REQUIRED_PROPERTIES = {
     terms.SENSOR: [terms.LONGITUDE, terms.LATITUDE],
@@ -72,7 +71,7 @@ def reconcile(history: DataFrame, triples: DataFrame) -> DataFrame:
 
     'superseded' means that the store holds the right flow beside older revisions of it.
     """
-    windows = checkpoint(
+    windows = (
         history.select(*FLOW_KEY, F.col("traffic_flow").alias("log_flow"))
         .join(stored_flows(triples), list(FLOW_KEY), "full")
         .groupBy(*FLOW_KEY)

@@ -8,7 +8,8 @@ times, so pass tables or checkpoints.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbflow.functions.distances import METRES_PER_DEGREE, padded_box, with_segment_distance
+from kerbflow.functions.columns import fence
+from kerbflow.functions.distances import METRES_PER_DEGREE, with_padded_box, with_segment_distance
 from kerbflow.functions.geo import bounding_box, segments, z_order
 from kerbflow.operators.grid import points_in_boxes
 from kerbflow.operators.nearest_item import FAN_OUT, nearest_candidates
@@ -32,12 +33,9 @@ def near_streets(
 ) -> DataFrame:
     """Each street with every point strictly within ``within_m`` of its line, and ``distance_m``."""
     attributes = [column for column in streets.columns if column != "geometry"]
-    corridors = _pieces(streets.select(*attributes, segments("geometry"))).select(
-        *attributes,
-        "head",
-        "tail",
-        *padded_box(("low[0]", "low[1]"), ("high[0]", "high[1]"), within_m),
-    )
+    pieces = _pieces(streets.select(*attributes, segments("geometry")))
+    corridors = with_padded_box(pieces, ("low[0]", "low[1]"), ("high[0]", "high[1]"), within_m)
+    corridors = corridors.drop("anchor", "low", "high")
     return (
         with_segment_distance(points_in_boxes(points, corridors))
         .where(F.col("distance_m") < within_m)
@@ -57,7 +55,7 @@ def snap_to_streets(streets: DataFrame, sensors: DataFrame, fan_out: int = FAN_O
         .groupBy(F.least("head", "tail").alias("head"), F.greatest("head", "tail").alias("tail"))
         .agg(F.min("street_id").alias("label"))
     )
-    pieces = _pieces(distinct).withColumn("curve", z_order(F.expr("low[0]"), F.expr("low[1]")))
+    pieces = _pieces(distinct).withColumn("curve", z_order("low[0]", "low[1]"))
     seekers = sensors.selectExpr(
         "sensor AS seeker",
         "longitude",
@@ -85,8 +83,9 @@ def _pieces(street_segments: DataFrame) -> DataFrame:
     they keep ``head`` and ``tail``, so distances are still measured to the whole segment.
     """
     extent = "greatest(abs(tail.lon - head.lon), abs(tail.lat - head.lat))"
-    return (
-        street_segments.selectExpr("*", f"int({extent} / {_PIECE_DEGREES}D) + 1 AS _count")
+    return fence(
+        fence(street_segments)
+        .selectExpr("*", f"int({extent} / {_PIECE_DEGREES}D) + 1 AS _count")
         .selectExpr("*", "explode(sequence(1, _count)) AS _piece")
         .selectExpr(
             *street_segments.columns,

@@ -1,6 +1,6 @@
 """Between typed tables and the graph store's triples."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbflow.functions import vocabulary as terms
@@ -149,18 +149,22 @@ def stored_flows(triples: DataFrame) -> DataFrame:
     )
 
 
-def stored_history(triples: DataFrame) -> DataFrame:
-    """The :func:`stored_flows` of the typed sensors, with their stored coordinates."""
+def stored_positions(triples: DataFrame) -> DataFrame:
+    """The distinct, readable (sensor, longitude, latitude) of the typed sensors."""
     number = read_number("object_text")
-    sensors = (
+    return (
         subjects_typed(triples, terms.SENSOR)
         .join(property_values(triples, terms.LONGITUDE, "longitude", number), "subject")
         .join(property_values(triples, terms.LATITUDE, "latitude", number), "subject")
         .withColumnRenamed("subject", "sensor")
     )
+
+
+def stored_history(triples: DataFrame) -> DataFrame:
+    """The :func:`stored_flows` of the typed sensors, with their stored coordinates."""
     return (
         stored_flows(triples)
-        .join(sensors, "sensor")
+        .join(stored_positions(triples), "sensor")
         .select("sensor", "longitude", "latitude", "traffic_flow", "window_start")
     )
 

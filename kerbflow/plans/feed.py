@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from kerbflow.operators import readings, sketches
 from kerbflow.sources import topics
-from kerbflow.sources.tables import read_table
+from kerbflow.sources.tables import read_for_parsing, read_table
 from kerbflow.streaming.queries import LATENESS_MINUTES
 from kerbflow.workspace import output_folder, save
 
@@ -13,14 +13,14 @@ from kerbflow.workspace import output_folder, save
 def feed_relay_publish(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish each archived feed record to a topic folder, and return what a consumer reads there."""
     topic = f"{output_folder(spark, 'relay', output_dir)}/topic"
-    topics.publish_to_folder(read_table(spark, data_dir, "feed_records"), topic)
+    topics.publish_to_folder(read_for_parsing(spark, data_dir, "feed_records"), topic)
     received = readings.parse_messages(topics.read_folder(spark, topic))
     return received.select("payload", *readings.RECORD_FIELDS)
 
 
 def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode every message, of any category, into a typed reading. What can't be read is null."""
-    records = readings.parse_messages(read_table(spark, data_dir, "sensor_messages"))
+    records = readings.parse_messages(read_for_parsing(spark, data_dir, "sensor_messages"))
     return readings.to_readings(records).select(
         "message_id",
         "longitude",
@@ -40,13 +40,14 @@ def message_quarantine(spark: SparkSession, data_dir: str, output_dir: str | Non
     were accepted.
     """
     folder = output_folder(spark, "quarantine", output_dir)
-    messages = read_table(spark, data_dir, "sensor_messages")
-    checked = readings.with_rejection_reason(messages)
+    checked = readings.with_rejection_reason(read_for_parsing(spark, data_dir, "sensor_messages"))
     rejected = save(
         checked.where("reason IS NOT NULL").select("message_id", "reason", "payload"),
         f"{folder}/quarantine",
     )
-    accepted = messages.select(F.lit("accepted"), F.count("*") - rejected.count())
+    accepted = read_table(spark, data_dir, "sensor_messages").select(
+        F.lit("accepted"), F.count("*") - rejected.count()
+    )
     save(rejected.groupBy("reason").count().union(accepted), f"{folder}/counts")
     return rejected
 
@@ -63,8 +64,8 @@ def repeated_reading_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how late vehicle counts arrive, as evidence for choosing the lateness limit."""
-    records = readings.parse_messages(read_table(spark, data_dir, "sensor_messages"))
-    return sketches.arrival_delays(readings.plate_readings(records), LATENESS_MINUTES * 60)
+    plates = readings.plates_in_messages(read_for_parsing(spark, data_dir, "sensor_messages"))
+    return sketches.arrival_delays(plates, LATENESS_MINUTES * 60)
 
 
 def approx_active_sensors(spark: SparkSession, data_dir: str) -> DataFrame:

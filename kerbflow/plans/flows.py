@@ -12,9 +12,12 @@ from kerbflow.sources.tables import read_table
 from kerbflow.workspace import output_folder
 
 
-def archived_flow(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Net flow per sensor and minute over the archived feed. No reading is too late to count."""
-    return flow.minute_flow(plate_readings(read_table(spark, data_dir, "feed_records")))
+def net_flow(
+    spark: SparkSession, data_dir: str, window_minutes: int = flow.WINDOW_MINUTES
+) -> DataFrame:
+    """Net flow per sensor and window over the archived feed. No reading is too late to count."""
+    plates = plate_readings(read_table(spark, data_dir, "feed_records"))
+    return flow.minute_flow(plates, window_minutes)
 
 
 def minute_flow_backfill(
@@ -22,7 +25,7 @@ def minute_flow_backfill(
 ) -> DataFrame:
     """Store the archived feed's net flow by date. A rerun replaces the dates that it covers."""
     table = f"{output_folder(spark, 'backfill', output_dir)}/flow"
-    write_flow(archived_flow(spark, data_dir), table)
+    write_flow(net_flow(spark, data_dir), table)
     return read_flow(spark, table).select(*flow.FLOW_COLUMNS)
 
 
@@ -43,7 +46,7 @@ def flow_backfill_upsert(
     table = f"{output_folder(spark, 'upsert', output_dir)}/flow"
     logged = flow.current_windows(read_table(spark, data_dir, "flow_log"))
     write_flow(logged.select(*flow.FLOW_COLUMNS), table)
-    repaired = upsert_flow(archived_flow(spark, data_dir), table)
+    repaired = upsert_flow(net_flow(spark, data_dir), table)
     return repaired.select(*flow.FLOW_KEY, *flow.TOTALS, "outcome")
 
 

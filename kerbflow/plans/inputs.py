@@ -1,5 +1,8 @@
 """The inputs that many jobs derive from the tables in the same way."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbflow.model.network import Weights
@@ -8,12 +11,18 @@ from kerbflow.operators.history import flow_history, sensor_positions
 from kerbflow.operators.maps import finite_predictions
 from kerbflow.operators.sensor_graph import distinct_lines
 from kerbflow.operators.triples import stored_connections
+from kerbflow.session import side_by_side
 from kerbflow.sources.geojson import valid_streets
 from kerbflow.sources.prediction_csv import valid_predictions
 from kerbflow.sources.tables import read_table
 from kerbflow.workspace import checkpoint
 
 
+def load(spark: SparkSession, data_dir: str, *wanted: Callable) -> list:
+    """Prepare several of the inputs below at the same time."""
+    return side_by_side(spark, *[partial(prepare, spark, data_dir) for prepare in wanted])
+
+
 def history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current, finite flow of every logged window."""
     return flow_history(read_table(spark, data_dir, "flow_log"))

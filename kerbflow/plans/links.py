@@ -19,7 +19,7 @@ from kerbflow.workspace import checkpoint, output_folder, save
 
 
 def _wanted_links(spark: SparkSession, data_dir: str, rule: StreetRule) -> DataFrame:
-    sensors, lines = inputs.sensors(spark, data_dir), inputs.street_lines(spark, data_dir)
+    sensors, lines = inputs.load(spark, data_dir, inputs.sensors, inputs.street_lines)
     return sensor_graph.link_sensors(sensors, lines, rule)
 
 

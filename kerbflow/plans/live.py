@@ -23,7 +23,7 @@ from kerbflow.streaming.queries import (
     start_flow_updates,
     start_plate_batches,
 )
-from kerbflow.streaming.replay import delivery, in_deliveries, in_halves, replay
+from kerbflow.streaming.replay import Replay, delivery
 from kerbflow.streaming.stores import GraphStore, PointStore
 from kerbflow.streaming.tables import BatchFolders, UpsertTable
 from kerbflow.workspace import checkpoint, output_folder
@@ -41,6 +41,14 @@ def _send_plates(spark: SparkSession, data_dir: str, folder: str, sink: Sink) ->
     start_plate_batches(_backlog(spark, data_dir), folder, sink).awaitTermination()
 
 
+def _deliver_plates(
+    spark: SparkSession, data_dir: str, folder: str, sink: Sink, at_once: int = 1
+) -> None:
+    replay = Replay.in_deliveries(read_table(spark, data_dir, "sensor_messages"), folder, at_once)
+    for _ in replay:
+        start_plate_batches(replay.messages, folder, sink).awaitTermination()
+
+
 def live_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run the ingest service, which feeds all stores, and return its flow table."""
     streets = valid_streets(read_table(spark, data_dir, "street_features"))
@@ -56,8 +64,9 @@ def ingest_restart(spark: SparkSession, data_dir: str, output_dir: str | None =
     """
     folder = output_folder(spark, "restart", output_dir)
     table = UpsertTable(spark, f"{folder}/flow", f"{FLOW_SCHEMA}, last_run int", FLOW_KEY, None)
-    for run, messages in replay(in_halves(read_table(spark, data_dir, "sensor_messages")), folder):
-        flow = running_flow(messages).withColumn("last_run", F.lit(run))
+    replay = Replay.in_halves(read_table(spark, data_dir, "sensor_messages"), folder)
+    for run in replay:
+        flow = running_flow(replay.messages).withColumn("last_run", F.lit(run))
         start_flow_updates(flow, folder, [table.apply]).awaitTermination()
     return table.rows().select(*FLOW_KEY, *TOTALS, "last_run")
 
@@ -98,12 +107,17 @@ def stream_flow_revisions(
 ) -> DataFrame:
     """Log a window's running totals after every delivery that adds a reading to it in time."""
     folder = output_folder(spark, "revisions", output_dir)
-    log = BatchFolders(spark, f"{folder}/log", f"{FLOW_SCHEMA}, delivery timestamp_ntz, revision int")
-    archive = read_table(spark, data_dir, "sensor_messages").select("*", delivery())
-    # A window is open for only a few deliveries, so the set of them in its state stays small.
-    numbering = F.max("delivery").alias("delivery"), F.size(F.collect_set("delivery")).alias("revision")
-    for _, messages in replay(in_deliveries(archive), folder):
-        start_flow_updates(running_flow(messages, *numbering), folder, [log.write]).awaitTermination()
+    schema = f"{FLOW_SCHEMA}, delivery timestamp_ntz, revision int"
+    log = BatchFolders(spark, f"{folder}/log", schema)
+    replay = Replay.in_deliveries(read_table(spark, data_dir, "sensor_messages"), folder)
+    flow = running_flow(
+        replay.messages.select("*", delivery()),
+        F.max("delivery").alias("delivery"),
+        # A window is open for only a few deliveries, so the set of them in its state stays small.
+        F.size(F.collect_set("delivery")).alias("revision"),
+    )
+    for _ in replay:
+        start_flow_updates(flow, folder, [log.write]).awaitTermination()
     return log.read().select(*FLOW_KEY, "delivery", "revision", *TOTALS)
 
 
@@ -113,8 +127,7 @@ def stream_late_readings(
     """Report, per delivery, the readings and vehicles that the lateness limit drops."""
     folder = output_folder(spark, "lateness", output_dir)
     report = LatenessReport(spark, f"{folder}/report")
-    for _, messages in replay(in_deliveries(read_table(spark, data_dir, "sensor_messages")), folder):
-        start_plate_batches(messages, folder, report).awaitTermination()
+    _deliver_plates(spark, data_dir, folder, report)
     return report.rows()
 
 
@@ -138,13 +151,15 @@ def stream_sensor_graph(
 
 
 def stream_delivery_links(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, deliveries_at_once: int = 4
 ) -> DataFrame:
-    """Link the sensors that are active in each delivery, and remember when a pair was first linked."""
+    """Link the sensors active in each delivery, and remember when a pair was first linked.
+
+    Deliveries are linked apart from each other, so a batch can take several at the same time.
+    """
     folder = output_folder(spark, "delivery-links", output_dir)
     links = DeliveryLinks(spark, f"{folder}/links", inputs.street_lines(spark, data_dir))
-    for _, messages in replay(in_deliveries(read_table(spark, data_dir, "sensor_messages")), folder):
-        start_plate_batches(messages, folder, links).awaitTermination()
+    _deliver_plates(spark, data_dir, folder, links, deliveries_at_once)
     return links.table.rows()
 
 

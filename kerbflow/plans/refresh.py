@@ -9,7 +9,7 @@ from kerbflow.model.training import TrainingSettings
 from kerbflow.operators.evaluation import metrics_by_split
 from kerbflow.operators.features import TEST, held_out_examples, with_split
 from kerbflow.operators.history import require_history
-from kerbflow.operators.triples import stored_connections, stored_history
+from kerbflow.operators.triples import stored_connections, stored_history, stored_positions
 from kerbflow.plans.maps import write_map_layers
 from kerbflow.sources import prediction_csv
 from kerbflow.sources.geojson import valid_streets
@@ -29,14 +29,16 @@ def train_and_publish(
     It writes the ``model``, its ``metrics`` per split, the ``predictions`` CSV for the test sensors
     or for all, and the ``map`` layers from that CSV. It returns all predictions and the markers.
     """
-    history = require_history(checkpoint(stored_history(triples).where(is_finite("traffic_flow"))))
-    fitted = fit(with_split(held_out_examples(history)), stored_connections(triples), settings)
+    history = stored_history(triples).where(is_finite("traffic_flow"))
+    examples = require_history(with_split(held_out_examples(history)))
+    fitted = fit(examples, stored_connections(triples), settings)
     fitted.save(f"{folder}/model")
     predictions = fitted.predictions()
     save(metrics_by_split(predictions), f"{folder}/metrics")
 
     positions = (
-        history.groupBy("sensor")
+        stored_positions(triples)
+        .groupBy("sensor")
         .agg(F.min(F.struct("longitude", "latitude")).alias("position"))
         .select("sensor", "position.*")
     )

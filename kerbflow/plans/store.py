@@ -11,7 +11,7 @@ from kerbflow.operators.sensor_graph import nearest_pairs
 from kerbflow.plans import inputs
 from kerbflow.sources import ntriples
 from kerbflow.sources.tables import read_table
-from kerbflow.workspace import output_folder, save
+from kerbflow.workspace import checkpoint, output_folder, save
 
 
 def _store(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,7 +26,7 @@ def sensor_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def history_preview(spark: SparkSession, data_dir: str, rows: int = 5) -> DataFrame:
     """Show the first rows of the stored history and its size, before training. Fails if empty."""
     history = triples.stored_history(_store(spark, data_dir))
-    preview = first_rows(history, triples.HISTORY_ORDER, rows)
+    preview = checkpoint(first_rows(history, triples.HISTORY_ORDER, rows))
     return require_history(preview).withColumnRenamed("total_rows", "history_rows")
 
 

@@ -73,13 +73,13 @@ def road_edge_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def street_bbox_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the sensors inside each street's bounding box."""
-    lines, sensors = inputs.streets(spark, data_dir), inputs.sensors(spark, data_dir)
+    lines, sensors = inputs.load(spark, data_dir, inputs.streets, inputs.sensors)
     return streets.inside_street_boxes(lines, sensors).select("street_id", "sensor")
 
 
 def street_distance_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the sensors within 100 metres of each street."""
-    lines, sensors = inputs.streets(spark, data_dir), inputs.sensors(spark, data_dir)
+    lines, sensors = inputs.load(spark, data_dir, inputs.streets, inputs.sensors)
     return streets.near_streets(lines, sensors).select("street_id", "sensor", "distance_m")
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbflow.operators.flow import FLOW_COLUMNS, FLOW_SCHEMA, merge_flow
-from kerbflow.workspace import checkpoint
+from kerbflow.workspace import stage
 
 
 def write_flow(flow: DataFrame, path: str) -> None:
@@ -30,15 +30,15 @@ def read_flow(spark: SparkSession, path: str, schema: str = FLOW_SCHEMA) -> Data
 def upsert_flow(incoming: DataFrame, path: str) -> DataFrame:
     """Merge flow rows into the table and return all its rows, each with its ``outcome``.
 
-    Only the dates that receive a row are read and rewritten. The merged rows are checkpointed
+    Only the dates that receive a row are read and rewritten. The merged rows are staged
     before the write, because the files that they came from are about to be replaced.
     """
     spark = incoming.sparkSession
-    incoming = checkpoint(incoming)
+    incoming = stage(incoming)
     dates = [date for (date,) in incoming.select(F.to_date("window_start")).distinct().collect()]
     is_touched = F.col("flow_date").isin(dates)
 
-    merged = checkpoint(merge_flow(read_flow(spark, path).where(is_touched), incoming))
+    merged = stage(merge_flow(read_flow(spark, path).where(is_touched), incoming))
     write_flow(merged.select(*FLOW_COLUMNS), path)
     untouched = read_flow(spark, path).where(~is_touched)
     return merged.unionByName(untouched.select(*FLOW_COLUMNS, F.lit("kept").alias("outcome")))

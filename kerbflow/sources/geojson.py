@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from kerbflow.functions.geo import MAX_LATITUDE, MAX_LONGITUDE
 from kerbflow.functions.text import with_json_object
+from kerbflow.session import shuffle_partitions
 
 _FEATURE_TYPE = """struct<
     properties: struct<
@@ -69,8 +70,8 @@ def write_features(lines: DataFrame, path: str, group: str) -> None:
         ).alias("geometry"),
     )
     (
-        lines.select(group, F.to_json(feature, {"ignoreNullFields": "false"}))
-        .hint("rebalance", group)
+        lines.repartitionByRange(shuffle_partitions(lines.sparkSession), group, "link_id")
+        .select(group, F.to_json(feature, {"ignoreNullFields": "false"}))
         .write.mode("overwrite")
         .partitionBy(group)
         .text(path)

@@ -41,10 +41,24 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a table whose rows cost far more to parse than to shuffle, so that every core gets some."""
+    table = read_table(spark, data_dir, name)
+    return table.repartition(cores) if (cores := cores_to_fill(table)) else table
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read the same table as a stream. Whatever is there at the start forms one batch."""
+    """:func:`read_for_parsing` as a stream. Whatever is there at the start forms one batch."""
     # The file source refuses the path of a single file, but accepts a pattern that matches it.
-    return spark.readStream.schema(SCHEMAS[name]).parquet(f"{data_dir}/{{{name}.parquet}}")
+    stream = spark.readStream.schema(SCHEMAS[name]).parquet(f"{data_dir}/{{{name}.parquet}}")
+    cores = cores_to_fill(read_table(spark, data_dir, name))
+    return stream.repartition(cores) if cores else stream
+
+
+def cores_to_fill(scan: DataFrame) -> int | None:
+    """The number of cores if the scan has fewer splits than that; None for any large table."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return cores if scan.rdd.getNumPartitions() < cores else None
 
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbflow.functions.columns import with_totals
 from kerbflow.operators.graphs import PAIR, ordered_pair
 from kerbflow.operators.proximity import nearest_neighbours
 from kerbflow.operators.readings import positioned_sensors
-from kerbflow.operators.sensor_graph import StreetRule, link_sensors, street_members
+from kerbflow.operators.sensor_graph import StreetRule, street_members, street_pairs
 from kerbflow.operators.skew import blocked_join
+from kerbflow.session import side_by_side
 from kerbflow.streaming.replay import delivery
 from kerbflow.streaming.tables import UpsertTable
 from kerbflow.workspace import checkpoint
@@ -68,14 +68,16 @@ class SensorGraph:
         stored = self.links.rows(before=batch_id).selectExpr(
             *PAIR, "nullif(origin, 'nearest') AS origin", "origin AS stored_origin"
         )
-        by_street = self._new_street_pairs(newcomers, batch_id).selectExpr(*PAIR, "'street'", "NULL")
-        by_nearness = nearest_neighbours(self.sensors.rows(before=batch_id + 1)).select(
-            *ordered_pair("sensor", "neighbour"), F.lit("nearest"), F.lit(None)
+        by_street, nearest = side_by_side(
+            rows.sparkSession,
+            lambda: self._new_street_pairs(newcomers, batch_id),
+            lambda: nearest_neighbours(self.sensors.rows(before=batch_id + 1)),
         )
+        by_nearness = nearest.select(*ordered_pair("sensor", "neighbour"))
         # 'street' sorts after 'nearest', so the maximum gives it precedence.
         self.links.apply(
-            stored.union(by_street)
-            .union(by_nearness)
+            stored.union(by_street.selectExpr(*PAIR, "'street'", "NULL"))
+            .union(by_nearness.selectExpr(*PAIR, "'nearest'", "NULL"))
             .groupBy(*PAIR)
             .agg(F.max("origin").alias("origin"), F.max("stored_origin").alias("stored_origin"))
             .where("NOT origin <=> stored_origin")
@@ -95,7 +97,7 @@ class SensorGraph:
 
 
 class DeliveryLinks:
-    """Takes one delivery's plate readings at a time and links the sensors that are active in it.
+    """Takes the plate readings of whole deliveries and links the sensors that are active in each.
 
     Links are never removed, so unlike :class:`SensorGraph` the result shows how arrival timing
     shapes a graph. Only pairs that no earlier delivery linked are stored.
@@ -112,9 +114,23 @@ class DeliveryLinks:
         self._lines, self._rule = lines, rule
 
     def __call__(self, plates: DataFrame, batch_id: int) -> None:
-        active = checkpoint(positioned_sensors(plates, F.min("received_at").alias("received_at")))
-        unseen = link_sensors(active, self._lines, self._rule).join(
-            self.table.rows(before=batch_id), PAIR, "left_anti"
+        active = checkpoint(positioned_sensors(plates.select("*", delivery()), scope=["delivery"]))
+        by_street, nearest = side_by_side(
+            plates.sparkSession,
+            lambda: self._street_pairs(active),
+            lambda: nearest_neighbours(active, scope=["delivery"]),
         )
-        arrival = active.select(delivery()).agg(F.min("delivery").alias("first_delivery"))
-        self.table.apply(with_totals(unseen, arrival), batch_id)
+        by_nearness = nearest.select(*ordered_pair("sensor", "neighbour"), "delivery", F.lit(None))
+        origin = "IF(min(delivery) = min(on_street_in), 'street', 'nearest') AS origin"
+        self.table.apply(
+            by_street.selectExpr(*PAIR, "delivery", "delivery AS on_street_in")
+            .union(by_nearness)
+            .groupBy(*PAIR)
+            .agg(F.min("delivery").alias("first_delivery"), F.expr(origin))
+            .join(self.table.rows(before=batch_id), PAIR, "left_anti"),
+            batch_id,
+        )
+
+    def _street_pairs(self, active: DataFrame) -> DataFrame:
+        members = street_members(self._lines, active.drop("delivery").distinct(), self._rule)
+        return street_pairs(checkpoint(members.join(active.select("sensor", "delivery"), "sensor")))

@@ -95,7 +95,7 @@ class BusiestSensors:
             .where(F.col("count") > F.col("total_readings") * self._share * 0.75)
             .withColumn("position", F.from_json("item", "array<double>"))
             .select(
-                sensor_iri(F.get("position", 0), F.get("position", 1)).alias("sensor"),
+                sensor_iri("position[0]", "position[1]").alias("sensor"),
                 F.col("count").alias("estimated_readings"),
                 "total_readings",
             )

@@ -7,6 +7,7 @@ as one batch and stops; with an ``interval`` such as ``"1 minute"`` it keeps run
 """
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,8 +15,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from kerbflow.functions.times import epoch, period_start, whole_seconds_between
 from kerbflow.operators.flow import FLOW_COLUMNS, WINDOW_MINUTES, direction_totals, with_net_flow
-from kerbflow.operators.readings import parse_messages, plate_readings
-from kerbflow.session import session_settings
+from kerbflow.operators.readings import plates_in_messages
+from kerbflow.session import is_local, session_settings, shuffle_partitions, side_by_side
 from kerbflow.sources.tables import empty_table
 
 Sink = Callable[[DataFrame, int], object]
@@ -45,7 +46,7 @@ def running_flow(
     clock = F.timestamp_seconds(F.greatest(whole_seconds_between(epoch(), "event_time"), F.lit(0)))
     length = f"{WINDOW_MINUTES} minutes"
     totals = (
-        plate_readings(parse_messages(messages))
+        plates_in_messages(messages)
         .select(
             "longitude",
             "latitude",
@@ -65,7 +66,7 @@ def running_flow(
 def start_flow_updates(
     flow: DataFrame, folder: str, sinks: Sequence[Sink], interval: str | None = None
 ) -> StreamingQuery:
-    """Hand every revised row of a :func:`running_flow` to each sink in turn.
+    """Hand every revised row of a :func:`running_flow` to each of some independent sinks.
 
     One query feeds all sinks, so messages are read and aggregated once and the sinks can't drift apart.
     """
@@ -76,12 +77,11 @@ def start_flow_updates(
         try:
             # Counting also commits the state of a replayed batch that no sink needs to read again.
             if revisions.count():
-                for sink in sinks:
-                    sink(revisions, batch_id)
+                side_by_side(spark, *[partial(sink, revisions, batch_id) for sink in sinks])
         finally:
             revisions.unpersist()
 
-    with session_settings(spark, _PROMPT_LATENESS):
+    with session_settings(spark, _PROMPT_LATENESS | _state_partitions(spark)):
         return _start(flow.writeStream.outputMode("update").foreachBatch(fan_out), folder, interval)
 
 
@@ -89,8 +89,9 @@ def start_closed_windows(
     flow: DataFrame, folder: str, table: str, interval: str | None = None
 ) -> StreamingQuery:
     """Append each row of a :func:`running_flow` to a Parquet table exactly once, when it has closed."""
+    spark = flow.sparkSession
     writer = flow.select(*FLOW_COLUMNS).writeStream.format("parquet").option("path", table)
-    with session_settings(flow.sparkSession, _PROMPT_CLOSING):
+    with session_settings(spark, _PROMPT_CLOSING | _state_partitions(spark)):
         return _start(writer.outputMode("append"), folder, interval)
 
 
@@ -101,11 +102,22 @@ def start_plate_batches(
     spark = messages.sparkSession
 
     def deliver(batch: DataFrame, batch_id: int) -> None:
-        sink(plate_readings(parse_messages(_in_session(spark, batch))), batch_id)
+        sink(plates_in_messages(_in_session(spark, batch)), batch_id)
 
     return _start(messages.writeStream.foreachBatch(deliver), folder, interval)
 
 
+def _state_partitions(spark: SparkSession) -> dict[str, str]:
+    """Each state partition commits files in every batch, so one machine wants no more than its cores.
+
+    A cluster may grow while the checkpoint fixes the number for good, so there the session decides.
+    """
+    if not is_local(spark):
+        return {}
+    partitions = min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+    return {"spark.sql.shuffle.partitions": str(partitions)}
+
+
 def _start(writer: DataStreamWriter, folder: str, interval: str | None) -> StreamingQuery:
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(**trigger).start()

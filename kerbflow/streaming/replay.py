@@ -9,41 +9,49 @@ from collections.abc import Iterator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbflow.functions.columns import with_totals
 from kerbflow.functions.times import epoch, period_start, whole_seconds_between
 from kerbflow.sources.folders import make_folder, move_folder, numbered_subfolders
+from kerbflow.sources.tables import cores_to_fill
 
-DELIVERY_LENGTH = "15 minutes"
+DELIVERY_MINUTES = 15
 
 
 def delivery() -> Column:
     """The ``delivery`` that a message belongs to: the start of the quarter hour of its arrival."""
-    return period_start("received_at", DELIVERY_LENGTH).alias("delivery")
+    return period_start("received_at", f"{DELIVERY_MINUTES} minutes").alias("delivery")
 
 
-def in_deliveries(messages: DataFrame) -> DataFrame:
-    """Add a ``part`` number that rises with the delivery."""
-    return messages.withColumn("part", whole_seconds_between(epoch(), delivery()))
+class Replay:
+    """Releases an archive into a new topic folder, by ascending value of a numeric ``part``.
 
-
-def in_halves(messages: DataFrame) -> DataFrame:
-    """Add ``part``: 1 up to the middle of the archive's period, and 2 after it."""
-    period = messages.selectExpr("min(received_at) AS opened", "max(received_at) AS closed")
-    return with_totals(messages, period).selectExpr(
-        *messages.columns, "IF(received_at - opened <= closed - received_at, 1, 2) AS part"
-    )
-
-
-def replay(messages: DataFrame, folder: str) -> Iterator[tuple[int, DataFrame]]:
-    """Release messages into a new topic folder by ascending ``part``; yield each part and the stream.
-
-    Run a query to its end after each yield, and it gets precisely that part as one batch, however
-    many files the part has. The archive is read once.
+    Iterating releases the parts and yields their numbers. Run a query on ``messages`` to its end
+    after each, and it gets precisely that part as one batch, however many files the part has.
     """
-    spark = messages.sparkSession
-    waiting, topic = f"{folder}/waiting", f"{folder}/topic"
-    messages.hint("rebalance", "part").write.partitionBy("part").parquet(waiting)
-    make_folder(spark, topic)
-    for part in numbered_subfolders(spark, waiting, "part"):
-        move_folder(spark, f"{waiting}/part={part}", f"{topic}/{part}")
-        yield part, spark.readStream.schema(messages.drop("part").schema).parquet(f"{topic}/*")
+
+    def __init__(self, archive: DataFrame, part: Column, folder: str):
+        self._spark = archive.sparkSession
+        self._waiting, self._topic = f"{folder}/waiting", f"{folder}/topic"
+        parted = archive.withColumn("part", part)
+        cores = cores_to_fill(archive)
+        parted = parted.repartition(cores) if cores else parted.hint("rebalance", "part")
+        parted.write.partitionBy("part").parquet(self._waiting)
+        make_folder(self._spark, self._topic)
+        self.messages = self._spark.readStream.schema(archive.schema).parquet(f"{self._topic}/*")
+
+    @classmethod
+    def in_deliveries(cls, archive: DataFrame, folder: str, at_once: int = 1) -> "Replay":
+        """One part per delivery, or per ``at_once`` whole deliveries."""
+        start = period_start("received_at", f"{at_once * DELIVERY_MINUTES} minutes")
+        return cls(archive, whole_seconds_between(epoch(), start), folder)
+
+    @classmethod
+    def in_halves(cls, archive: DataFrame, folder: str) -> "Replay":
+        """Part 1 up to the middle of the archive's period, and part 2 after it."""
+        opened, closed = (archive.agg(end("received_at")).scalar() for end in (F.min, F.max))
+        received = F.col("received_at")
+        return cls(archive, F.when(received - opened <= closed - received, 1).otherwise(2), folder)
+
+    def __iter__(self) -> Iterator[int]:
+        for part in numbered_subfolders(self._spark, self._waiting, "part"):
+            move_folder(self._spark, f"{self._waiting}/part={part}", f"{self._topic}/{part}")
+            yield part

@@ -1,6 +1,6 @@
 """The stores that receive revised flow rows. Each is a sink: call it with a batch and its id."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbflow.functions import vocabulary as terms
@@ -16,6 +16,7 @@ from kerbflow.operators.triples import (
     merge_triples,
     unknown_sensors,
 )
+from kerbflow.session import side_by_side
 from kerbflow.sources import line_protocol
 from kerbflow.sources.folders import is_complete
 from kerbflow.sources.tables import SCHEMAS, empty_table
@@ -77,22 +78,17 @@ class GraphStore:
 
     def __call__(self, flow: DataFrame, batch_id: int) -> None:
         """Add each row's entry, replacing the flow of a revised one, and register new sensors."""
-        no_longer_finite = flow.where(is_position() & finite_or_null("traffic_flow").isNull()).select(
-            terms.entry_iri("sensor", "window_start").alias("subject"),
-            F.lit(terms.TRAFFIC_FLOW).alias("predicate"),
+        side_by_side(
+            self._spark,
+            lambda: self._update_entries(flow, batch_id),
+            lambda: self._register_sensors(flow, batch_id),
         )
-        dates = flow.selectExpr("string(date(window_start))").distinct()
-        entries = self._changes(describe_entries(flow), no_longer_finite, dates)
-        self._entries.apply(entries, batch_id)
-
-        registered = self._started_with([self._UNDATED]).union(self._sensors.rows(before=batch_id))
-        newcomers = unknown_sensors(positioned_sensors(flow), registered)
-        self._sensors.apply(self._changes(describe_sensors(newcomers)), batch_id)
 
     def update_connections(self, link_changes: DataFrame, batch_id: int) -> None:
         """Mirror a batch's (src, dst, deleted) changes to the sensor graph."""
-        added, removed = (describe_links(link_changes.where(side)) for side in ("NOT deleted", "deleted"))
-        self._connections.apply(self._changes(added, removed), batch_id)
+        added = self._additions(describe_links(link_changes.where("NOT deleted")), [self._UNDATED])
+        removed = describe_links(link_changes.where("deleted")).withColumn("deleted", F.lit(True))
+        self._connections.apply(added.union(removed), batch_id)
 
     def added(self) -> DataFrame:
         """The triples that batches have added, none of which the store started with."""
@@ -100,32 +96,43 @@ class GraphStore:
 
     def triples(self) -> DataFrame:
         """The whole store. Batches that finish later don't change the returned frame."""
-        return self._started_with(None).union(self.added())
+        return self._started_with().union(self.added())
+
+    def _update_entries(self, flow: DataFrame, batch_id: int) -> None:
+        dates = flow.selectExpr("string(date(window_start)) AS date").distinct().collect()
+        entries = self._additions(describe_entries(flow), [row.date for row in dates])
+        not_finite = flow.where(is_position() & finite_or_null("traffic_flow").isNull()).select(
+            terms.entry_iri("sensor", "window_start").alias("subject"),
+            F.lit(terms.TRAFFIC_FLOW).alias("predicate"),
+            F.lit(True).alias("deleted"),
+        )
+        self._entries.apply(entries.unionByName(not_finite, allowMissingColumns=True), batch_id)
+
+    def _register_sensors(self, flow: DataFrame, batch_id: int) -> None:
+        registered = self._started_with([self._UNDATED]).union(self._sensors.rows(before=batch_id))
+        newcomers = describe_sensors(unknown_sensors(positioned_sensors(flow), registered))
+        self._sensors.apply(self._additions(newcomers, [self._UNDATED]), batch_id)
 
-    def _started_with(self, dates: list[str] | None) -> DataFrame:
+    def _started_with(self, dates: list[str] | None = None) -> DataFrame:
         schema = SCHEMAS["store_triples"]
         if not is_complete(self._spark, self._start_path):
             return empty_table(self._spark, schema)
-        wanted: Column = F.lit(True) if dates is None else F.col("entry_date").isin(dates)
         start = self._spark.read.schema(f"{schema}, entry_date string").parquet(self._start_path)
-        return start.where(wanted).select(*TRIPLE_COLUMNS)
+        if dates is not None:
+            start = start.where(F.col("entry_date").isin(dates))
+        return start.select(*TRIPLE_COLUMNS)
 
-    def _changes(
-        self, stated: DataFrame, withdrawn: DataFrame | None = None, dates: DataFrame | None = None
-    ) -> DataFrame:
-        """The changes that make ``stated`` true and drop ``withdrawn``.
+    def _additions(self, stated: DataFrame, dates: list[str]) -> DataFrame:
+        """The changes that make ``stated`` true, given the starting triples filed under ``dates``.
 
         A triple that the store started with isn't added again, but it still displaces what an
         earlier batch said about the same subject and predicate.
         """
-        changes = stated.withColumn("deleted", F.lit(False))
-        if is_complete(self._spark, self._start_path):
-            filed_under = [date for (date,) in dates.collect()] if dates else [self._UNDATED]
-            changes = (
-                merge_triples(self._started_with(filed_under), stated)
-                .where("origin != 'stored'")
-                .selectExpr(*TRIPLE_COLUMNS, "origin = 'both' AS deleted")
-            )
-        if withdrawn is None:
-            return changes
-        return changes.unionByName(withdrawn.withColumn("deleted", F.lit(True)), True)
+        started_with = self._started_with(dates)
+        if started_with.isEmpty():
+            return stated.withColumn("deleted", F.lit(False))
+        return (
+            merge_triples(started_with, stated)
+            .where("origin != 'stored'")
+            .selectExpr(*TRIPLE_COLUMNS, "origin = 'both' AS deleted")
+        )

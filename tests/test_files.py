@@ -56,7 +56,7 @@ def test_an_upsert_is_idempotent_and_leaves_other_dates_alone(spark, data_dir, t
     merged = flows.flow_backfill_upsert(spark, data_dir, str(tmp_path)).drop("outcome").toArrow()
     untouched = sorted(Path(path, "flow_date=2025-03-11").iterdir())
 
-    again = upsert_flow(flows.archived_flow(spark, data_dir), path)
+    again = upsert_flow(flows.net_flow(spark, data_dir), path)
     assert {row.outcome for row in again.collect()} == {"kept", "unchanged"}
     assert_same_rows(read_flow(spark, path).select(*merged.column_names), merged)
     assert sorted(Path(path, "flow_date=2025-03-11").iterdir()) == untouched

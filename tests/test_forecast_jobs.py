@@ -11,7 +11,7 @@ import pytest
 from kerbflow.model.weights import load_weights
 from kerbflow.operators.baselines import lag_regression
 from kerbflow.operators.evaluation import draw_sensors, metrics_by_split
-from kerbflow.operators.features import with_split
+from kerbflow.operators.features import held_out_examples, with_split
 from kerbflow.plans import evaluation, features, forecasts, inputs, live, refresh
 from kerbflow.plans.inputs_sql import CONNECTIONS, FLOW, HISTORY, MESSAGE_RECORDS, PREDICTIONS
 from kerbflow.plans.store_sql import SENSOR_HISTORY
@@ -164,6 +164,15 @@ def test_a_full_refresh_maps_stored_and_newly_seen_sensors(spark, small_dir):
     assert all(math.isfinite(row.predicted_flow) and row.color for row in markers)
 
 
+def test_the_target_is_an_input_only_on_request(spark):
+    rows = [logged((1.0, 2.0), at(f"10:0{n}"), flow) for n, flow in enumerate([2.0, 6.0])]
+    history = spark.createDataFrame(rows, SCHEMAS["flow_log"])
+    held_out, leaked = (
+        held_out_examples(history, leak).select("inputs", "target").first() for leak in (False, True)
+    )
+    assert (held_out, leaked) == (([0.0], 4.0), ([-1.0, 1.0], 1.0))
+
+
 def test_the_split_has_exact_sizes_and_depends_only_on_the_names(spark, medium_dir):
     split = dict(features.sensor_split(spark, medium_dir).collect())
     assert Counter(split.values()) == split_sizes(len(split))

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from kerbflow.functions.bands import traffic_band
 from kerbflow.functions.distances import (
     distance_at_most,
-    padded_box,
     with_geodesic,
+    with_padded_box,
     with_segment_distance,
 )
 from kerbflow.functions.numbers import plain_decimal, read_number
@@ -81,11 +81,12 @@ def test_bands_follow_the_signed_flow(spark):
 
 
 def test_iris_spell_out_their_coordinates(spark):
-    west = sensor_iri(F.lit(-0.0005), F.lit(51.0))
-    lost = sensor_iri(F.lit(math.nan), F.lit(2.5))
+    sensors = spark.range(1).withColumns(
+        {"west": sensor_iri("-0.0005D", "51D"), "lost": sensor_iri("double('NaN')", "2.5D")}
+    )
     start = F.expr("TIMESTAMP_NTZ '2025-05-13 07:01:00'")
-    names = [west, entry_iri(lost, start), edge_iri(west, lost), *iri_coordinates(lost)]
-    assert rows_of(spark.range(1).select(*names).toDF(*"abcde")) == [
+    names = ["west", entry_iri("lost", start), edge_iri("west", "lost")]
+    assert rows_of(sensors.select(*names, *map(F.expr, iri_coordinates("lost")))) == [
         (
             f"{EX}sensor_-0.0005_51.0",
             f"{EX}sensor_None_2.5/entry_2025-05-13T07:01:00",
@@ -115,10 +116,9 @@ def test_geodesic_matches_known_lengths(spark):
 @given(st.lists(st.tuples(positions, positions), min_size=40))
 def test_geodesic_lies_within_its_bounds(spark, pairs):
     frame = spark.createDataFrame([(*one, *other) for one, other in pairs], ENDS_SCHEMA)
-    measured = with_geodesic(frame, *ENDS).select(
-        "*", distance_at_most(*ENDS).alias("bound"), *padded_box(ENDS[0], ENDS[0], "distance_m")
-    )
-    for row, pair in zip(measured.collect(), pairs):
+    measured = with_geodesic(frame, *ENDS).withColumn("bound", distance_at_most(*ENDS))
+    boxed = with_padded_box(measured, ENDS[0], ENDS[0], "distance_m")
+    for row, pair in zip(boxed.collect(), pairs):
         assert row.distance_m <= row.bound + 1e-6
         assert row.min_lon <= row.lon2 <= row.max_lon and row.min_lat <= row.lat2 <= row.max_lat
         if row.distance_m < 1e7:
