@@ -25,9 +25,9 @@ from kerbflow.plans import (
 )
 from kerbflow.session import build_session
 from kerbflow.sources import geojson, prediction_csv, topics
+from kerbflow.sources.outputs import load, save
 from kerbflow.sources.tables import SCHEMAS, read_table
 from kerbflow.streaming.ingest import Ingest, graph_store
-from kerbflow.workspace import save
 
 JOB_MODULES = (feed, flows, live, streets, links, store, features, forecasts, evaluation, maps, refresh)
 
@@ -85,7 +85,7 @@ def _forecast(spark: SparkSession, options: argparse.Namespace) -> None:
     settings = TUNED_SETTINGS if options.tuned else TrainingSettings()
     triples = graph_store(spark, options.folder).triples()
     refresh.train_and_publish(triples, options.output, settings, test_only=not options.all_sensors)
-    spark.read.parquet(f"{options.output}/metrics").show()
+    load(spark, f"{options.output}/metrics").show()
 
 
 def _map(spark: SparkSession, options: argparse.Namespace) -> None:

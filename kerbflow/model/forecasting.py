@@ -11,6 +11,7 @@ from kerbflow.model.network import Weights
 from kerbflow.model.training import TrainedModel, TrainingSettings, train
 from kerbflow.model.weights import random_weights, weights_table
 from kerbflow.operators.graphs import convolution_weights
+from kerbflow.sources.outputs import publish
 from kerbflow.workspace import checkpoint
 
 # The default rate barely moves random weights in 75 epochs. These settings do learn the signal.
@@ -39,11 +40,11 @@ class Fit:
     def save(self, folder: str) -> None:
         """Write the ``weights``, the ``losses`` per epoch and the ``settings`` under ``folder``."""
         spark = self.examples.sparkSession
-        weights_table(spark, self.model.weights).write.parquet(f"{folder}/weights", mode="overwrite")
-        self.model.history(spark).write.parquet(f"{folder}/losses", mode="overwrite")
+        publish(weights_table(spark, self.model.weights), f"{folder}/weights")
+        publish(self.model.history(spark), f"{folder}/losses")
         settings = json.dumps({**asdict(self.settings), "kept_epoch": self.model.kept_epoch})
         record = spark.range(1, numPartitions=1).select(F.lit(settings))
-        record.write.mode("overwrite").text(f"{folder}/settings")
+        publish(record, f"{folder}/settings", "text")
 
 
 def fit(

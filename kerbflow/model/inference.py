@@ -18,6 +18,7 @@ from kerbflow.operators.evaluation import forecast_time
 from kerbflow.operators.features import flow_sequences
 from kerbflow.operators.graphs import convolution_weights
 from kerbflow.operators.history import in_vehicles, summarise
+from kerbflow.operators.skew import lookup
 from kerbflow.session import ship_with_tasks
 from kerbflow.workspace import checkpoint
 
@@ -56,7 +57,7 @@ def mix(features: DataFrame, edges: DataFrame, width: int) -> DataFrame:
     """
     sums = ", ".join(f"sum(weight * features[{index}])" for index in range(width))
     return (
-        edges.join(features.selectExpr("sensor AS src", "features"), "src")
+        lookup(edges, features.selectExpr("sensor AS src", "features"), "src")
         .groupBy(F.col("dst").alias("sensor"))
         .agg(F.expr(f"array({sums}) AS features"), F.count("*").alias("degree"))
     )

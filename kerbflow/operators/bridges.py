@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from kerbflow.functions.distances import earth_centred, longest_rival_chord, with_geodesic
 from kerbflow.functions.geo import z_order
 from kerbflow.operators.components import component_labels
-from kerbflow.operators.graphs import ordered_pair
+from kerbflow.operators.graphs import PAIR, ordered_pair, with_both_ends
 from kerbflow.operators.nearest_item import FAN_OUT, nearest_candidates
 from kerbflow.operators.ordering import Ranked, rank_rows
 from kerbflow.sources.tables import empty_table
@@ -21,12 +21,8 @@ def bridging_links(sensors: DataFrame, links: DataFrame, fan_out: int = FAN_OUT)
     Equal lengths prefer the smaller ``src``, then ``dst``, so the choices can't form a cycle.
     """
     ranked = rank_rows(sensors.withColumn("curve", z_order("longitude", "latitude")), "curve")
-    numbers = ranked.rows.select("sensor", "rank")
-    joined = checkpoint(
-        links.join(numbers.toDF("src", "src_rank"), "src")
-        .join(numbers.toDF("dst", "dst_rank"), "dst")
-        .selectExpr("src_rank AS src", "dst_rank AS dst")
-    )
+    numbered = with_both_ends(links, ranked.rows.select("sensor", "rank"))
+    joined = checkpoint(numbered.select("src_rank", "dst_rank").toDF(*PAIR))
     points = ranked.rows.drop("curve").withColumns(
         {"anchor": earth_centred("longitude", "latitude"), "label": F.col("rank")}
     )

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbflow.operators import graph_tasks
-from kerbflow.operators.graphs import PAIR, undirected
+from kerbflow.operators.graphs import PAIR, undirected, with_both_ends
+from kerbflow.operators.skew import lookup
 from kerbflow.session import ship_with_tasks
 from kerbflow.workspace import stage
 
@@ -32,7 +33,7 @@ def connected_components(
     names = rooted.groupBy("label").agg(
         F.min("node").alias("component"), F.count("*").alias("component_size")
     )
-    return rooted.join(names, "label").drop("label")
+    return lookup(rooted, names, "label", "left").drop("label")
 
 
 def component_labels(links: DataFrame, links_at_once: int = LINKS_AT_ONCE) -> DataFrame:
@@ -46,12 +47,8 @@ def component_labels(links: DataFrame, links_at_once: int = LINKS_AT_ONCE) -> Da
     while not passes or not remaining.isEmpty():
         labels = stage(_merge_nodes(remaining, len(passes), links_at_once))
         passes.append(labels)
-        between_labels = (
-            remaining.join(labels.toDF("src", "src_label"), "src")
-            .join(labels.toDF("dst", "dst_label"), "dst")
-            .selectExpr("src_label AS src", "dst_label AS dst")
-        )
-        remaining = stage(undirected(between_labels))
+        between_labels = with_both_ends(remaining, labels).select("src_label", "dst_label")
+        remaining = stage(undirected(between_labels.toDF(*PAIR)))
 
     final = passes.pop()
     for labels in reversed(passes):

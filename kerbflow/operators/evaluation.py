@@ -9,6 +9,7 @@ from kerbflow.functions.times import clock_label, minutes
 from kerbflow.operators.features import SEED, SPLITS
 from kerbflow.operators.history import summarise
 from kerbflow.operators.ordering import first_rows
+from kerbflow.operators.skew import lookup
 from kerbflow.workspace import checkpoint
 
 FORECAST_MINUTES = 5
@@ -53,7 +54,7 @@ def metrics_by_split(scored: DataFrame) -> DataFrame:
 def _with_actual(predictions: DataFrame, history: DataFrame) -> DataFrame:
     """Add each sensor's last observed flow. Sensors can share a printed position, but not a name."""
     latest = summarise(history).selectExpr("sensor", "latest_flow AS actual_flow")
-    return predictions.join(latest, "sensor", "left")
+    return lookup(predictions, latest, "sensor", "left")
 
 
 def scatter_points(predictions: DataFrame, history: DataFrame) -> DataFrame:
@@ -94,14 +95,11 @@ def chart_series(predictions: DataFrame, history: DataFrame) -> DataFrame:
     newest = predictions.groupBy("sensor").agg(
         F.max_by("predicted_flow", "line_id").alias("predicted_flow")
     )
-    shown = history.select("sensor", "window_start", "traffic_flow").join(newest, "sensor")
-    actual = shown.selectExpr(
+    actual = lookup(history, newest, "sensor").selectExpr(
         "sensor", "window_start AS point_time", "'actual' AS kind", "traffic_flow AS flow"
     )
-    predicted = (
-        shown.groupBy("sensor", "predicted_flow")
-        .agg(F.max("window_start").alias("last_window"))
-        .select("sensor", forecast_time(), F.lit("predicted"), "predicted_flow")
+    predicted = lookup(summarise(history), newest, "sensor").select(
+        "sensor", forecast_time(), F.lit("predicted"), "predicted_flow"
     )
     return actual.union(predicted).withColumn("time_label", clock_label("point_time"))
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbflow.functions.columns import with_totals
+from kerbflow.operators.graphs import with_both_ends
 from kerbflow.operators.history import standardised, usable_deviation
 from kerbflow.operators.ordering import rank_rows
 
@@ -24,11 +25,7 @@ def node_numbers(history: DataFrame) -> DataFrame:
 
 def numbered_links(links: DataFrame, numbers: DataFrame) -> DataFrame:
     """The links that have :func:`node_numbers` at both ends, as (src_index, dst_index)."""
-    return (
-        links.join(numbers.toDF("src", "src_index"), "src")
-        .join(numbers.toDF("dst", "dst_index"), "dst")
-        .select("src_index", "dst_index")
-    )
+    return with_both_ends(links, numbers.toDF("sensor", "index")).select("src_index", "dst_index")
 
 
 def with_split(

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbflow.operators.skew import blocked_join
+from kerbflow.operators.skew import blocked_join, lookup
 from kerbflow.workspace import checkpoint
 
 PAIR = ["src", "dst"]
@@ -24,14 +24,17 @@ def both_ways(links: DataFrame) -> DataFrame:
     return links.selectExpr("stack(2, src, dst, dst, src) AS (src, dst)")
 
 
+def with_both_ends(links: DataFrame, nodes: DataFrame, how: str = "inner") -> DataFrame:
+    """Join both ends to the first column of ``nodes``, adding the others as ``src_*`` and ``dst_*``."""
+    for end in PAIR:
+        attributes = [f"{end}_{column}" for column in nodes.columns[1:]]
+        links = lookup(links, nodes.toDF(end, *attributes), end, how)
+    return links
+
+
 def links_among(links: DataFrame, sensors: DataFrame) -> DataFrame:
     """The links that have both ends in the ``sensor`` column of ``sensors``."""
-    names = sensors.select("sensor")
-    return (
-        links.join(names.toDF("src"), "src", "left_semi")
-        .join(names.toDF("dst"), "dst", "left_semi")
-        .select(*links.columns)
-    )
+    return with_both_ends(links, sensors.select("sensor"), "left_semi").select(*links.columns)
 
 
 def neighbour_links(sensors: DataFrame, links: DataFrame, directed: bool = False) -> DataFrame:
@@ -49,11 +52,9 @@ def convolution_weights(sensors: DataFrame, links: DataFrame, directed: bool = F
     """
     loops = sensors.selectExpr("sensor AS src", "sensor AS dst")
     edges = checkpoint(neighbour_links(sensors, links, directed).unionByName(loops))
-    degrees = edges.groupBy("dst").count()
-    return (
-        edges.join(degrees.toDF("dst", "dst_degree"), "dst")
-        .join(degrees.toDF("src", "src_degree"), "src")
-        .selectExpr("src", "dst", "1 / sqrt(double(src_degree) * dst_degree) AS weight")
+    degrees = edges.groupBy("dst").agg(F.count("*").alias("degree"))
+    return with_both_ends(edges, degrees).selectExpr(
+        *PAIR, "1 / sqrt(double(src_degree) * dst_degree) AS weight"
     )
 
 

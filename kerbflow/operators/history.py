@@ -10,6 +10,7 @@ from kerbflow.functions.times import minutes, whole_seconds_between
 from kerbflow.operators.flow import current_windows
 from kerbflow.operators.graphs import links_among
 from kerbflow.operators.ordering import with_lags
+from kerbflow.operators.skew import lookup
 from kerbflow.workspace import checkpoint
 
 # A smaller deviation is rounding noise, and dividing by it would blow that noise up.
@@ -96,7 +97,7 @@ def zscores(history: DataFrame) -> DataFrame:
     whole history in one task. Both sides of the join read the same shuffle.
     """
     flows = history.select("sensor", "window_start", "traffic_flow")
-    return flows.join(flows.groupBy("sensor").agg(*flow_moments()), "sensor").select(
+    return lookup(flows, flows.groupBy("sensor").agg(*flow_moments()), "sensor", "left").select(
         *flows.columns, standardised("traffic_flow").alias("zscore")
     )
 

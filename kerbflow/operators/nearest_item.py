@@ -6,6 +6,7 @@ and each point is joined level by level only to the groups that could still hold
 Groups are equal in size, so the depth is logarithmic however the items cluster.
 """
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 from kerbflow.functions.columns import with_totals
 from kerbflow.operators.ordering import Ranked
+from kerbflow.workspace import checkpoint
 
 FAN_OUT = 32
 MAX_BROADCAST_GROUPS = 50_000
@@ -40,7 +42,10 @@ def nearest_candidates(
     )
     levels, size = [level], items.size
     while size > fan_out or len(levels) == 1:
-        level, size = _coarser(level, axes, fan_out), -(-size // fan_out)
+        level = _coarser(level, axes, fan_out)
+        if size > MAX_BROADCAST_GROUPS:
+            level = checkpoint(level)
+        size = math.ceil(size / fan_out)
         levels.append(F.broadcast(level) if fan_out < size <= MAX_BROADCAST_GROUPS else level)
 
     top = levels.pop().agg(F.collect_list(F.struct("*")).alias("_top"))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from kerbflow.functions.distances import distance_at_most, with_geodesic, with_padded_box
 from kerbflow.functions.geo import z_order
+from kerbflow.operators.graphs import with_both_ends
 from kerbflow.operators.grid import points_in_boxes
 from kerbflow.workspace import checkpoint
 
@@ -102,8 +103,6 @@ def watched_nodes(nodes: DataFrame, sensors: DataFrame, within_m: float = NEAR_M
 
 def link_lengths(links: DataFrame, sensors: DataFrame) -> DataFrame:
     """Add ``distance_m`` to each (src, dst); it is null if an end isn't among ``sensors``."""
-    positions = sensors.select("sensor", *_HERE)
-    located = links.join(positions.toDF("src", *_CENTRE), "src", "left").join(
-        positions.toDF("dst", *_HERE), "dst", "left"
-    )
-    return with_geodesic(located, _CENTRE, _HERE).select(*links.columns, "distance_m")
+    located = with_both_ends(links, sensors.select("sensor", *_HERE), "left")
+    ends = ("src_longitude", "src_latitude"), ("dst_longitude", "dst_latitude")
+    return with_geodesic(located, *ends).select(*links.columns, "distance_m")

@@ -64,6 +64,11 @@ def active_sensors(plates: DataFrame) -> DataFrame:
     return quarters.select(
         "quarter_start",
         "reading_count",
-        F.hll_sketch_estimate("sketch").alias("active_sensors"),
-        F.hll_sketch_estimate(so_far).alias("sensors_so_far"),
+        _distinct_estimate(F.col("sketch")).alias("active_sensors"),
+        _distinct_estimate(so_far).alias("sensors_so_far"),
     )
+
+
+def _distinct_estimate(sketch: Column) -> Column:
+    """Until a sketch has been merged its estimate depends on row order, so merge it with itself."""
+    return F.hll_sketch_estimate(F.hll_union(sketch, sketch))

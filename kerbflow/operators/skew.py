@@ -1,10 +1,11 @@
-"""Many-to-many joins in which a few keys may hold a large share of the rows."""
+"""Joins in which a few keys may hold a large share of the rows."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kerbflow.functions.columns import fence
 from kerbflow.session import shuffle_partitions
 from kerbflow.workspace import checkpoint
 
@@ -12,10 +13,20 @@ BLOCK_ROWS = 2_000
 MAX_BROADCAST_KEYS = 100_000
 
 
+def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join ``rows``, in which a key may be crowded, to a ``table`` with few rows per key.
+
+    Adaptive execution splits a crowded key only if both sides come straight from a shuffle. A table
+    that was just aggregated by the key would be joined where it lies, and so prevent that. The
+    fence gives it a shuffle of its own.
+    """
+    return rows.join(fence(table), key, how)
+
+
 def blocked_join(
     members: DataFrame, probes: DataFrame, keys: Sequence[str], block_rows: int = BLOCK_ROWS
 ) -> DataFrame:
-    """Inner join on ``keys`` that shares the work of a crowded key among many tasks.
+    """Many-to-many join on ``keys`` that shares the work of a crowded key among many tasks.
 
     Adaptive execution splits partitions that are large on the way in, but misses small ones that
     multiply. Here the members of a crowded key are dealt into blocks of about ``block_rows``, and

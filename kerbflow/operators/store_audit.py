@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbflow.functions import vocabulary as terms
-from kerbflow.functions.columns import with_totals
+from kerbflow.functions.columns import fence, with_totals
 from kerbflow.operators.flow import FLOW_KEY
+from kerbflow.operators.skew import lookup
 from kerbflow.operators.triples import known_sensors, stored_flows
 
 REQUIRED_PROPERTIES = {
@@ -34,10 +35,8 @@ def integrity_problems(triples: DataFrame) -> DataFrame:
         return chosen.select("subject", "predicate", "object_text").distinct()
 
     sensors = known_sensors(triples).selectExpr("sensor AS object_text", "true AS is_sensor")
-    pointers = (
-        stated(SENSOR_VALUED)
-        .join(sensors, "object_text", "left")
-        .selectExpr("subject", "predicate", "object_text", "is_sensor IS NULL AS dangles")
+    pointers = lookup(stated(SENSOR_VALUED), sensors, "object_text", "left").selectExpr(
+        "subject", "predicate", "object_text", "is_sensor IS NULL AS dangles"
     )
     plain = [predicate for _, predicate, _ in checks if predicate not in SENSOR_VALUED]
     others = stated([terms.RDF_TYPE, *plain]).withColumn("dangles", F.lit(False))
@@ -71,34 +70,33 @@ def reconcile(history: DataFrame, triples: DataFrame) -> DataFrame:
 
     'superseded' means that the store holds the right flow beside older revisions of it.
     """
-    windows = (
-        history.select(*FLOW_KEY, F.col("traffic_flow").alias("log_flow"))
-        .join(stored_flows(triples), list(FLOW_KEY), "full")
+    # The fences keep the period's filter above each side's shuffle, which then serves both uses.
+    logged = fence(history.select(*FLOW_KEY, F.col("traffic_flow").alias("log_flow")))
+    stored = fence(stored_flows(triples))
+    status = """CASE
+        WHEN count(traffic_flow) = 0 THEN 'log_only'
+        WHEN count(log_flow) = 0 THEN 'store_only'
+        WHEN NOT bool_or(traffic_flow = log_flow) THEN 'mismatch'
+        WHEN count(traffic_flow) = 1 THEN 'match'
+        ELSE 'superseded'
+    END AS status"""
+    return (
+        _during(logged, stored)
+        .join(_during(stored, logged), list(FLOW_KEY), "full")
         .groupBy(*FLOW_KEY)
         .agg(
             F.max("log_flow").alias("log_flow"),
             F.count("traffic_flow").alias("store_values"),
-            F.expr("bool_or(traffic_flow = log_flow) AS agrees"),
+            F.expr(status),
         )
     )
-    logged = "IF(log_flow IS NOT NULL, window_start, NULL)"
-    stored = "IF(store_values > 0, window_start, NULL)"
-    periods = windows.selectExpr(
-        f"min({logged}) AS log_from",
-        f"max({logged}) AS log_to",
-        f"min({stored}) AS store_from",
-        f"max({stored}) AS store_to",
-    )
-    status = """CASE
-        WHEN store_values = 0 THEN 'log_only'
-        WHEN log_flow IS NULL THEN 'store_only'
-        WHEN NOT agrees THEN 'mismatch'
-        WHEN store_values = 1 THEN 'match'
-        ELSE 'superseded'
-    END AS status"""
+
+
+def _during(windows: DataFrame, others: DataFrame) -> DataFrame:
+    """The ``windows`` that start between the first and the last of the ``others``."""
+    period = others.selectExpr("min(window_start) AS opens", "max(window_start) AS closes")
     return (
-        with_totals(windows, periods)
-        .where("window_start BETWEEN log_from AND log_to")
-        .where("window_start BETWEEN store_from AND store_to")
-        .selectExpr(*FLOW_KEY, "log_flow", "store_values", status)
+        with_totals(windows, period)
+        .where("window_start BETWEEN opens AND closes")
+        .select(*windows.columns)
     )

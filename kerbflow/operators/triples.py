@@ -10,6 +10,7 @@ from kerbflow.functions.numbers import plain_decimal, read_number
 from kerbflow.functions.times import iso_text, read_time
 from kerbflow.operators.history import EmptyHistoryError
 from kerbflow.operators.ordering import rank_rows
+from kerbflow.operators.skew import lookup
 
 TRIPLE_COLUMNS = ("subject", "predicate", "object_text", "datatype")
 HISTORY_ORDER = ("sensor", "window_start", "traffic_flow", "longitude", "latitude")
@@ -162,10 +163,8 @@ def stored_positions(triples: DataFrame) -> DataFrame:
 
 def stored_history(triples: DataFrame) -> DataFrame:
     """The :func:`stored_flows` of the typed sensors, with their stored coordinates."""
-    return (
-        stored_flows(triples)
-        .join(stored_positions(triples), "sensor")
-        .select("sensor", "longitude", "latitude", "traffic_flow", "window_start")
+    return lookup(stored_flows(triples), stored_positions(triples), "sensor").select(
+        "sensor", "longitude", "latitude", "traffic_flow", "window_start"
     )
 
 

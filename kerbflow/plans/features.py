@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from kerbflow.operators import features, history
 from kerbflow.operators.graphs import convolution_weights
 from kerbflow.plans import inputs
-from kerbflow.workspace import checkpoint, output_folder, save
+from kerbflow.sources.outputs import save
+from kerbflow.workspace import checkpoint, output_folder
 
 
 def sensor_stats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,13 +1,13 @@
 """Jobs on the raw feed: relaying it, decoding it and checking its quality."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from kerbflow.operators import readings, sketches
 from kerbflow.sources import topics
+from kerbflow.sources.outputs import save
 from kerbflow.sources.tables import read_for_parsing, read_table
 from kerbflow.streaming.queries import LATENESS_MINUTES
-from kerbflow.workspace import output_folder, save
+from kerbflow.workspace import output_folder, stage
 
 
 def feed_relay_publish(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -41,15 +41,11 @@ def message_quarantine(spark: SparkSession, data_dir: str, output_dir: str | Non
     """
     folder = output_folder(spark, "quarantine", output_dir)
     checked = readings.with_rejection_reason(read_for_parsing(spark, data_dir, "sensor_messages"))
-    rejected = save(
-        checked.where("reason IS NOT NULL").select("message_id", "reason", "payload"),
-        f"{folder}/quarantine",
+    verdicts = stage(
+        checked.selectExpr("message_id", "reason", "IF(reason IS NULL, NULL, payload) AS payload")
     )
-    accepted = read_table(spark, data_dir, "sensor_messages").select(
-        F.lit("accepted"), F.count("*") - rejected.count()
-    )
-    save(rejected.groupBy("reason").count().union(accepted), f"{folder}/counts")
-    return rejected
+    save(verdicts.fillna({"reason": "accepted"}).groupBy("reason").count(), f"{folder}/counts")
+    return save(verdicts.where("reason IS NOT NULL"), f"{folder}/quarantine")
 
 
 def feed_category_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from kerbflow.operators.readings import plate_readings
 from kerbflow.plans import inputs
 from kerbflow.sources import line_protocol
 from kerbflow.sources.flow_table import read_flow, upsert_flow, write_flow
+from kerbflow.sources.outputs import publish
 from kerbflow.sources.tables import read_table
 from kerbflow.workspace import output_folder
 
@@ -54,8 +55,8 @@ def timeseries_export(spark: SparkSession, data_dir: str, output_dir: str | None
     """Write every logged window as a line-protocol point, to refill a time-series database."""
     path = f"{output_folder(spark, 'timeseries', output_dir)}/points"
     lines = line_protocol.to_lines(flow.current_windows(read_table(spark, data_dir, "flow_log")))
-    lines.write.mode("overwrite").text(path)
-    return line_protocol.with_point_key(line_protocol.only_points(spark.read.text(path).toDF("line")))
+    written = spark.read.text(publish(lines, path, "text")).toDF("line")
+    return line_protocol.with_point_key(line_protocol.only_points(written))
 
 
 def flow_rollups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,8 @@ from kerbflow.model.training import TrainingSettings
 from kerbflow.operators.evaluation import metrics_by_split
 from kerbflow.operators.features import TRAIN, held_out_examples, with_split
 from kerbflow.plans import inputs
-from kerbflow.workspace import checkpoint, output_folder, save
+from kerbflow.sources.outputs import save
+from kerbflow.workspace import checkpoint, output_folder
 
 
 def sequence_encoding(spark: SparkSession, data_dir: str) -> DataFrame:

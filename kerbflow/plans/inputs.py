@@ -14,7 +14,7 @@ from kerbflow.operators.triples import stored_connections
 from kerbflow.session import side_by_side
 from kerbflow.sources.geojson import valid_streets
 from kerbflow.sources.prediction_csv import valid_predictions
-from kerbflow.sources.tables import read_table
+from kerbflow.sources.tables import read_for_parsing, read_table
 from kerbflow.workspace import checkpoint
 
 
@@ -40,12 +40,12 @@ def sensors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def streets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid streets. It is a checkpoint, so the GeoJSON is parsed once."""
-    return checkpoint(valid_streets(read_table(spark, data_dir, "street_features")))
+    return checkpoint(valid_streets(read_for_parsing(spark, data_dir, "street_features")))
 
 
 def street_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid streets with their copies and reverse directions folded, as a checkpoint."""
-    return checkpoint(distinct_lines(valid_streets(read_table(spark, data_dir, "street_features"))))
+    return checkpoint(distinct_lines(valid_streets(read_for_parsing(spark, data_dir, "street_features"))))
 
 
 def connections(spark: SparkSession, data_dir: str) -> DataFrame:

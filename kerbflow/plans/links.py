@@ -14,8 +14,9 @@ from kerbflow.operators.paths import nearest_sources
 from kerbflow.operators.sensor_graph import StreetRule
 from kerbflow.operators.triples import graph_nodes
 from kerbflow.plans import inputs
+from kerbflow.sources.outputs import save
 from kerbflow.sources.tables import read_table
-from kerbflow.workspace import checkpoint, output_folder, save
+from kerbflow.workspace import checkpoint, output_folder
 
 
 def _wanted_links(spark: SparkSession, data_dir: str, rule: StreetRule) -> DataFrame:

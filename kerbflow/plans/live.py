@@ -11,7 +11,7 @@ from kerbflow.operators.flow import FLOW_KEY, FLOW_SCHEMA, TOTALS
 from kerbflow.operators.triples import known_sensors
 from kerbflow.plans import inputs
 from kerbflow.sources.geojson import valid_streets
-from kerbflow.sources.tables import read_table, stream_table
+from kerbflow.sources.tables import read_for_parsing, read_table, stream_table
 from kerbflow.streaming.ingest import Ingest
 from kerbflow.streaming.linking import DeliveryLinks, SensorGraph, SensorRegistry
 from kerbflow.streaming.live_views import FlowAlerts, LiveForecasts, SensorSummaries
@@ -51,7 +51,7 @@ def _deliver_plates(
 
 def live_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run the ingest service, which feeds all stores, and return its flow table."""
-    streets = valid_streets(read_table(spark, data_dir, "street_features"))
+    streets = valid_streets(read_for_parsing(spark, data_dir, "street_features"))
     ingest = Ingest(spark, output_folder(spark, "ingest", output_dir), streets)
     ingest.start(_backlog(spark, data_dir)).awaitTermination()
     return ingest.flow.rows()

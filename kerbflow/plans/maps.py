@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kerbflow.operators import maps
 from kerbflow.plans import inputs
+from kerbflow.sources.outputs import save
 from kerbflow.sources.prediction_csv import parse_lines
 from kerbflow.sources.tables import read_table
-from kerbflow.workspace import checkpoint, output_folder, save
+from kerbflow.workspace import checkpoint, output_folder
 
 # The saved searches of the map's search box: by latitude, by longitude and by name.
 SAVED_SEARCHES = ("-41.00", ", -0.00", "SENSOR_0.00")

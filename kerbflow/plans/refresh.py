@@ -13,9 +13,10 @@ from kerbflow.operators.triples import stored_connections, stored_history, store
 from kerbflow.plans.maps import write_map_layers
 from kerbflow.sources import prediction_csv
 from kerbflow.sources.geojson import valid_streets
-from kerbflow.sources.tables import read_table, stream_table
+from kerbflow.sources.outputs import save
+from kerbflow.sources.tables import read_for_parsing, read_table, stream_table
 from kerbflow.streaming.ingest import Ingest
-from kerbflow.workspace import checkpoint, output_folder, save
+from kerbflow.workspace import output_folder
 
 
 def train_and_publish(
@@ -62,7 +63,7 @@ def feed_to_map_refresh(
 ) -> DataFrame:
     """Ingest the waiting messages, relink the sensors, retrain, and return the new map's markers."""
     folder = output_folder(spark, "refresh", output_dir)
-    streets = valid_streets(read_table(spark, data_dir, "street_features"))
+    streets = valid_streets(read_for_parsing(spark, data_dir, "street_features"))
     ingest = Ingest(spark, f"{folder}/ingest", streets)
     ingest.graph.start_from(read_table(spark, data_dir, "store_triples"))
     ingest.start(stream_table(spark, data_dir, "sensor_messages")).awaitTermination()

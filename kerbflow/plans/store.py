@@ -10,8 +10,9 @@ from kerbflow.operators.ordering import first_rows
 from kerbflow.operators.sensor_graph import nearest_pairs
 from kerbflow.plans import inputs
 from kerbflow.sources import ntriples
+from kerbflow.sources.outputs import save
 from kerbflow.sources.tables import read_table
-from kerbflow.workspace import checkpoint, output_folder, save
+from kerbflow.workspace import checkpoint, output_folder
 
 
 def _store(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,8 +7,9 @@ from kerbflow.functions.geo import bounding_box
 from kerbflow.operators import roads, streets
 from kerbflow.plans import inputs
 from kerbflow.sources import geojson
-from kerbflow.sources.tables import read_table
-from kerbflow.workspace import checkpoint, output_folder, save
+from kerbflow.sources.outputs import save
+from kerbflow.sources.tables import read_for_parsing, read_table
+from kerbflow.workspace import checkpoint, output_folder
 
 
 def _road_graph(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -45,7 +46,7 @@ def street_geojson_import(
     """Load GeoJSON features into a ``streets`` table, and list the others under ``rejected``."""
     folder = output_folder(spark, "street-import", output_dir)
     parsed = checkpoint(
-        geojson.parse_features(read_table(spark, data_dir, "street_features")).withColumn(
+        geojson.parse_features(read_for_parsing(spark, data_dir, "street_features")).withColumn(
             "feature", F.expr("IF(problem IS NULL, NULL, feature)")
         )
     )
@@ -85,7 +86,7 @@ def street_distance_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nearest_street(spark: SparkSession, data_dir: str) -> DataFrame:
     """Snap each sensor to its nearest street, and flag those too far away to get a street link."""
-    lines = geojson.valid_streets(read_table(spark, data_dir, "street_features"))
+    lines = geojson.valid_streets(read_for_parsing(spark, data_dir, "street_features"))
     snapped = streets.snap_to_streets(lines, inputs.sensors(spark, data_dir))
     return snapped.withColumn("off_network", F.col("distance_m") >= streets.STREET_REACH_M)
 

@@ -1,44 +1,52 @@
-"""The stored flow table: Parquet, partitioned by UTC date."""
+"""The stored flow table: Parquet, partitioned by UTC date.
+
+A write is a new version that holds only its own dates. Each date is read from the newest version
+that has it, so a write replaces those dates at one stroke and leaves the others alone.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbflow.operators.flow import FLOW_COLUMNS, FLOW_SCHEMA, merge_flow
+from kerbflow.operators.flow import FLOW_SCHEMA, merge_flow
+from kerbflow.sources.folders import matches, numbers_in
+from kerbflow.sources.outputs import COMPLETE_VERSIONS, publish
+from kerbflow.sources.tables import empty_table
 from kerbflow.workspace import stage
 
 
 def write_flow(flow: DataFrame, path: str) -> None:
-    """Replace the dates that ``flow`` covers and leave the others, so a rerun adds no rows.
+    """Replace the dates that ``flow`` covers, so that a rerun adds no rows.
 
     Rebalancing splits a busy date over many files and gathers a quiet one into few.
     """
-    (
-        flow.withColumn("flow_date", F.to_date("window_start"))
-        .hint("rebalance", "flow_date")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("flow_date")
-        .parquet(path)
-    )
+    dated = flow.withColumn("flow_date", F.to_date("window_start"))
+    publish(dated.hint("rebalance", "flow_date"), path, partition_by="flow_date")
 
 
 def read_flow(spark: SparkSession, path: str, schema: str = FLOW_SCHEMA) -> DataFrame:
     """Read the table, including the ``flow_date`` by which readers can skip partitions."""
-    return spark.read.schema(f"{schema}, flow_date date").parquet(path)
+    schema = f"{schema}, flow_date date"
+    complete = set(numbers_in(spark, path, COMPLETE_VERSIONS))
+    written = [(int(number), date) for number, date in matches(spark, path, "version=*/flow_date=*")]
+    current = {date: number for number, date in sorted(written) if number in complete}
+    if not current:
+        return empty_table(spark, schema)
+    folders = [f"{path}/version={number}/flow_date={date}" for date, number in current.items()]
+    return spark.read.load(folders, "parquet", schema, basePath=path).drop("version")
 
 
 def upsert_flow(incoming: DataFrame, path: str) -> DataFrame:
     """Merge flow rows into the table and return all its rows, each with its ``outcome``.
 
-    Only the dates that receive a row are read and rewritten. The merged rows are staged
-    before the write, because the files that they came from are about to be replaced.
+    Only the dates that receive a row are read and written again.
     """
     spark = incoming.sparkSession
     incoming = stage(incoming)
     dates = [date for (date,) in incoming.select(F.to_date("window_start")).distinct().collect()]
     is_touched = F.col("flow_date").isin(dates)
-
-    merged = stage(merge_flow(read_flow(spark, path).where(is_touched), incoming))
-    write_flow(merged.select(*FLOW_COLUMNS), path)
-    untouched = read_flow(spark, path).where(~is_touched)
-    return merged.unionByName(untouched.select(*FLOW_COLUMNS, F.lit("kept").alias("outcome")))
+    write_flow(merge_flow(read_flow(spark, path).where(is_touched), incoming), path)
+    return (
+        read_flow(spark, path, f"{FLOW_SCHEMA}, outcome string")
+        .withColumn("outcome", F.when(is_touched, F.col("outcome")).otherwise("kept"))
+        .drop("flow_date")
+    )

@@ -1,29 +1,32 @@
 """Folder operations on whichever file system a path belongs to."""
 
+import re
+
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
+def _java(spark: SparkSession, class_name: str):
+    return getattr(spark._jvm, class_name)
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    """Whether there is a file or folder at ``path``."""
-    file_system, hadoop_path = _locate(spark, path)
-    return file_system.exists(hadoop_path)
+def _locate(spark: SparkSession, path: str):
+    hadoop_path = _java(spark, "org.apache.hadoop.fs.Path")(path)
+    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
-def is_complete(spark: SparkSession, path: str) -> bool:
-    """Whether a Spark write to ``path`` has run to its end."""
-    return exists(spark, f"{path}/_SUCCESS")
+def matches(spark: SparkSession, folder: str, pattern: str) -> list[tuple[str, ...]]:
+    """For each path in ``folder`` that fits a pattern such as ``a=*/b=*``, what its stars stand for."""
+    file_system, glob = _locate(spark, f"{folder}/{pattern}")
+    paths = _java(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(file_system.globStatus(glob))
+    # Fetching the listing as one string spares a call into the JVM for every path.
+    listing = _java(spark, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+    tail = "/" + re.escape(pattern).replace(r"\*", "([^/,]*)") + "[,}]"
+    return [found.groups() for found in re.finditer(tail, listing)]
 
 
-def numbered_subfolders(spark: SparkSession, path: str, name: str) -> list[int]:
-    """The numbers of the ``{name}={number}`` folders in ``path``, ascending."""
-    file_system, pattern = _locate(spark, f"{path}/{name}=*")
-    found = file_system.globStatus(pattern) or []
-    return sorted(int(status.getPath().getName().removeprefix(f"{name}=")) for status in found)
+def numbers_in(spark: SparkSession, folder: str, pattern: str) -> list[int]:
+    """The numbers that the one star of ``pattern`` stands for in ``folder``, ascending."""
+    return sorted(int(number) for (number,) in matches(spark, folder, pattern))
 
 
 def make_folder(spark: SparkSession, path: str) -> None:

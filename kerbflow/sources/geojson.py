@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from kerbflow.functions.geo import MAX_LATITUDE, MAX_LONGITUDE
 from kerbflow.functions.text import with_json_object
 from kerbflow.session import shuffle_partitions
+from kerbflow.sources.outputs import publish, resolve
 
 _FEATURE_TYPE = """struct<
     properties: struct<
@@ -69,19 +70,15 @@ def write_features(lines: DataFrame, path: str, group: str) -> None:
             F.expr("transform(geometry, vertex -> array(vertex.lon, vertex.lat)) AS coordinates"),
         ).alias("geometry"),
     )
-    (
-        lines.repartitionByRange(shuffle_partitions(lines.sparkSession), group, "link_id")
-        .select(group, F.to_json(feature, {"ignoreNullFields": "false"}))
-        .write.mode("overwrite")
-        .partitionBy(group)
-        .text(path)
-    )
+    grouped = lines.repartitionByRange(shuffle_partitions(lines.sparkSession), group, "link_id")
+    text = F.to_json(feature, {"ignoreNullFields": "false"})
+    publish(grouped.select(group, text), path, "text", partition_by=group)
 
 
 def read_features(spark: SparkSession, path: str, group: str) -> DataFrame:
     """Read and parse what :func:`write_features` wrote for a numeric ``group``."""
     from_folder = F.regexp_extract("_metadata.file_path", rf"/{group}=(-?\d+)/[^/]*$", 1)
-    features = spark.read.text(path, recursiveFileLookup=True).select(
+    features = spark.read.text(resolve(spark, path), recursiveFileLookup=True).select(
         from_folder.cast("bigint").alias(group), F.col("value").alias("feature")
     )
     # JSON has no NaN or infinity, so the writer put such a length in quotes.
@@ -99,5 +96,5 @@ def read_street_file(spark: SparkSession, path: str, collection: bool = False) -
         documents = spark.read.schema("features array<string>").json(path, multiLine=True)
         features = documents.select(F.explode("features").alias("feature"))
     else:
-        features = spark.read.text(path, recursiveFileLookup=True).toDF("feature")
+        features = spark.read.text(resolve(spark, path), recursiveFileLookup=True).toDF("feature")
     return features.distinct().select(F.xxhash64("feature").alias("street_id"), "feature")

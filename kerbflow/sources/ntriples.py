@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbflow.operators.triples import TRIPLE_COLUMNS
+from kerbflow.sources.outputs import publish, resolve
 
 # The characters that a literal can't hold, and how it spells them. The backslash has to go first.
 _ESCAPES = (("\\", "\\\\"), ('"', '\\"'), ("\n", "\\n"), ("\r", "\\r"))
@@ -54,11 +55,11 @@ def _unescape(escaped: Column) -> Column:
 
 def write_statements(triples: DataFrame, path: str) -> None:
     """Write triples as N-Triples files, replacing an earlier dump."""
-    to_statements(triples).write.mode("overwrite").text(path)
+    publish(to_statements(triples), path, "text")
 
 
 def read_statements(spark: SparkSession, path: str) -> DataFrame:
     """Read the ``line`` of each statement that :func:`write_statements` wrote."""
-    return spark.read.text(path, lineSep=_STATEMENT_END).select(
+    return spark.read.text(resolve(spark, path), lineSep=_STATEMENT_END).select(
         F.concat("value", F.lit(_STATEMENT_END.rstrip("\n"))).alias("line")
     )

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from kerbflow.functions.columns import with_computed_once
 from kerbflow.functions.geo import is_position
 from kerbflow.functions.numbers import NUMBER_PATTERN
+from kerbflow.sources.outputs import publish, resolve
 
 # The file's header and column types. The sensor's IRI stands in angle brackets.
 CSV_COLUMNS = {
@@ -23,23 +24,21 @@ _UNBRACKETED = "substring(sensor, 2, length(sensor) - 2) AS sensor"
 
 def write_predictions(predictions: DataFrame, path: str) -> None:
     """Write (sensor, longitude, latitude, predicted_flow) with a header, replacing an earlier export."""
-    (
-        predictions.selectExpr("concat('<', sensor, '>')", "longitude", "latitude", "predicted_flow")
-        .toDF(*CSV_COLUMNS)
-        .write.csv(path, mode="overwrite", header=True)
-    )
+    rows = predictions.selectExpr("'<' || sensor || '>'", "longitude", "latitude", "predicted_flow")
+    publish(rows.toDF(*CSV_COLUMNS), path, "csv", header=True)
 
 
 def read_predictions(spark: SparkSession, path: str) -> DataFrame:
     """Read back what :func:`write_predictions` wrote, failing if the files are damaged."""
-    return spark.read.csv(path, schema=CSV_SCHEMA, header=True, mode="FAILFAST").selectExpr(
+    rows = spark.read.csv(resolve(spark, path), schema=CSV_SCHEMA, header=True, mode="FAILFAST")
+    return rows.selectExpr(
         _UNBRACKETED, "longitude", "latitude", "predicted_trafficFlow AS predicted_flow"
     )
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read CSV files of any origin as (line_id, line_text), for :func:`parse_lines`."""
-    return spark.read.text(path).select(
+    return spark.read.text(resolve(spark, path)).select(
         F.monotonically_increasing_id().alias("line_id"), F.col("value").alias("line_text")
     )
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbflow.functions.times import epoch, period_start, whole_seconds_between
-from kerbflow.sources.folders import make_folder, move_folder, numbered_subfolders
+from kerbflow.sources.folders import make_folder, move_folder, numbers_in
 from kerbflow.sources.tables import cores_to_fill
 
 DELIVERY_MINUTES = 15
@@ -52,6 +52,6 @@ class Replay:
         return cls(archive, F.when(received - opened <= closed - received, 1).otherwise(2), folder)
 
     def __iter__(self) -> Iterator[int]:
-        for part in numbered_subfolders(self._spark, self._waiting, "part"):
+        for part in numbers_in(self._spark, self._waiting, "part=*"):
             move_folder(self._spark, f"{self._waiting}/part={part}", f"{self._topic}/{part}")
             yield part

@@ -18,9 +18,9 @@ from kerbflow.operators.triples import (
 )
 from kerbflow.session import side_by_side
 from kerbflow.sources import line_protocol
-from kerbflow.sources.folders import is_complete
+from kerbflow.sources.outputs import newest, publish
 from kerbflow.sources.tables import SCHEMAS, empty_table
-from kerbflow.streaming.tables import MARK_SUCCESS, BatchFolders, UpsertTable
+from kerbflow.streaming.tables import BatchFolders, UpsertTable
 
 
 def flow_store(spark: SparkSession, path: str) -> UpsertTable:
@@ -67,14 +67,11 @@ class GraphStore:
 
     def start_from(self, triples: DataFrame) -> None:
         """Fill a new store with existing triples. A store that has been filled is left alone."""
-        if is_complete(self._spark, self._start_path):
+        if newest(self._spark, self._start_path):
             return
         date = F.regexp_extract("subject", terms.ENTRY_INFIX + r"(\d{4}-\d\d-\d\d)T[\d:]{8}$", 1)
-        (
-            triples.withColumn("entry_date", F.when(date == "", self._UNDATED).otherwise(date))
-            .hint("rebalance", "entry_date")
-            .write.save(self._start_path, "parquet", "overwrite", "entry_date", **MARK_SUCCESS)
-        )
+        dated = triples.withColumn("entry_date", F.when(date == "", self._UNDATED).otherwise(date))
+        publish(dated.hint("rebalance", "entry_date"), self._start_path, partition_by="entry_date")
 
     def __call__(self, flow: DataFrame, batch_id: int) -> None:
         """Add each row's entry, replacing the flow of a revised one, and register new sensors."""
@@ -115,9 +112,10 @@ class GraphStore:
 
     def _started_with(self, dates: list[str] | None = None) -> DataFrame:
         schema = SCHEMAS["store_triples"]
-        if not is_complete(self._spark, self._start_path):
+        folder = newest(self._spark, self._start_path)
+        if not folder:
             return empty_table(self._spark, schema)
-        start = self._spark.read.schema(f"{schema}, entry_date string").parquet(self._start_path)
+        start = self._spark.read.schema(f"{schema}, entry_date string").parquet(folder)
         if dates is not None:
             start = start.where(F.col("entry_date").isin(dates))
         return start.select(*TRIPLE_COLUMNS)

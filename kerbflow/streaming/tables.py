@@ -11,11 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from kerbflow.sources.folders import is_complete, numbered_subfolders
+from kerbflow.sources.folders import numbers_in
+from kerbflow.sources.outputs import newest, publish
 from kerbflow.sources.tables import empty_table
 
 COMPACT_EVERY = 30
-MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
 class BatchFolders:
@@ -27,28 +27,32 @@ class BatchFolders:
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Store a batch's rows, unless an earlier attempt already did."""
-        folder = self._folder(batch_id)
-        if not is_complete(self._spark, folder):
-            rows.select(*self.columns).write.save(folder, self._format, "overwrite", **MARK_SUCCESS)
+        if not self._is_complete(batch_id):
+            publish(rows.select(*self.columns), self._folder(batch_id), self._format)
 
     def batch_ids(self, before: int | None = None) -> list[int]:
-        """The complete batches, oldest first. Batches run in turn, so only the last can be partial."""
-        found = numbered_subfolders(self._spark, self._path, "batch_id")
+        """The complete batches, oldest first. They run in turn, so only the last can be partial."""
+        found = numbers_in(self._spark, self._path, "batch_id=*")
         ids = [batch_id for batch_id in found if before is None or batch_id < before]
-        return ids[:-1] if ids and not is_complete(self._spark, self._folder(ids[-1])) else ids
+        return ids[:-1] if ids and not self._is_complete(ids[-1]) else ids
 
     def read(self, batch_ids: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given batches, or of all, with their ``batch_id``."""
         schema = f"{self._schema}, batch_id bigint"
-        folders = list(map(self._folder, self.batch_ids() if batch_ids is None else batch_ids))
-        if not folders:
+        ids = self.batch_ids() if batch_ids is None else batch_ids
+        if not ids:
             return empty_table(self._spark, schema)
-        return self._spark.read.load(folders, self._format, schema, basePath=self._path)
+        folders = [newest(self._spark, self._folder(batch_id)) for batch_id in ids]
+        rows = self._spark.read.load(folders, self._format, schema, basePath=self._path)
+        return rows.drop("version")
 
     def newest(self, before: int | None = None) -> DataFrame:
         """The rows of the last batch, for tables that every batch rewrites whole."""
         return self.read(self.batch_ids(before)[-1:]).drop("batch_id")
 
+    def _is_complete(self, batch_id: int) -> bool:
+        return newest(self._spark, self._folder(batch_id)) is not None
+
     def _folder(self, batch_id: int) -> str:
         return f"{self._path}/batch_id={batch_id}"
 

@@ -46,10 +46,7 @@ def stage(frame: DataFrame) -> DataFrame:
     Loops use this instead of :func:`checkpoint`. A checkpoint inherits its plan's size estimate,
     which every join multiplies, while a table reports its true size to the next iteration.
     """
-    return save(frame, output_folder(frame.sparkSession, "stage"))
-
-
-def save(frame: DataFrame, path: str) -> DataFrame:
-    """Make ``frame`` the content of the Parquet table at ``path``, and return that table."""
-    frame.write.parquet(path, mode="overwrite")
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    spark = frame.sparkSession
+    path = output_folder(spark, "stage")
+    frame.write.parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)

@@ -2,6 +2,7 @@
 
 from kerbflow.cli import jobs, main
 from kerbflow.plans.flows_sql import MINUTE_FLOW_BACKFILL
+from kerbflow.sources.outputs import load
 from kerbflow.streaming.stores import flow_store
 from tests.comparison import assert_same_rows, connect
 
@@ -28,6 +29,6 @@ def test_the_commands_chain_from_the_feed_to_the_map(spark, small_dir, tmp_path)
     assert_same_rows(flow_store(spark, f"{ingest}/flow").rows(), expected.to_arrow_table())
     mappable = expected.filter("isfinite(traffic_flow + longitude + latitude)")
     assert_same_rows(
-        spark.read.parquet(f"{tmp_path}/map/markers").select("sensor"),
+        load(spark, f"{tmp_path}/map/markers").select("sensor"),
         mappable.select("sensor").distinct().fetchall(),
     )

@@ -76,6 +76,9 @@ def test_active_sensors_beyond_the_size_of_the_sketch(spark):
     rows = sorted(active_sensors(plates).collect())
     assert [row.active_sensors for row in rows] == pytest.approx([100_000] * 3, rel=0.03)
     assert [row.sensors_so_far for row in rows] == pytest.approx([1e5, 1.5e5, 2e5], rel=0.03)
+    for rearranged in (plates.coalesce(1), plates.union(plates).repartition(5)):
+        again = sorted(active_sensors(rearranged).collect())
+        assert [row[2:] for row in again] == [row[2:] for row in rows]
 
 
 def test_busiest_sensors(spark, medium_dir):

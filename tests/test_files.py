@@ -3,6 +3,9 @@
 import json
 from pathlib import Path
 
+import pytest
+from pyspark.errors import PySparkException
+
 from kerbflow.operators.readings import parse_messages
 from kerbflow.operators.triples import merge_triples
 from kerbflow.plans import evaluation, features, feed, flows, links, maps, store, streets
@@ -10,6 +13,7 @@ from kerbflow.plans.inputs_sql import PREDICTIONS, band
 from kerbflow.plans.links_sql import SENSOR_GRAPH_BUILD
 from kerbflow.sources import geojson, topics
 from kerbflow.sources.flow_table import read_flow, upsert_flow
+from kerbflow.sources.outputs import load, save
 from kerbflow.sources.tables import read_table
 from tests.builders import at, feature, payload
 from tests.comparison import assert_same_rows, rows_of
@@ -39,33 +43,41 @@ def test_no_cut_off_message_passes_for_an_object(spark):
 
 def test_accepted_and_quarantined_messages_add_up(spark, data_dir, sql, tmp_path):
     rejected = feed.message_quarantine(spark, data_dir, str(tmp_path))
-    counts = dict(spark.read.parquet(f"{tmp_path}/counts").collect())
+    counts = dict(load(spark, f"{tmp_path}/counts").collect())
     assert [(sum(counts.values()),)] == sql("SELECT count(*) FROM sensor_messages")
     assert sum(counts.values()) - counts["accepted"] == rejected.count()
 
 
+def test_a_failed_write_leaves_the_earlier_output_in_place(spark, tmp_path):
+    path = str(tmp_path)
+    save(spark.range(2), path)
+    with pytest.raises(PySparkException, match="simulated crash"):
+        save(spark.range(5).selectExpr("IF(id < 4, id, raise_error('simulated crash')) AS id"), path)
+    assert load(spark, path).count() == 2
+    save(spark.range(3), path)
+    assert load(spark, path).count() == 3
+
+
 def test_a_second_backfill_replaces_the_first(spark, small_dir, tmp_path):
     first = flows.minute_flow_backfill(spark, small_dir, str(tmp_path)).toArrow()
     assert_same_rows(flows.minute_flow_backfill(spark, small_dir, str(tmp_path)), first)
     dates = {f"flow_date={start.date()}" for start in first["window_start"].to_pylist()}
-    assert {folder.name for folder in (tmp_path / "flow").glob("flow_date=*")} == dates
+    assert {folder.name for folder in (tmp_path / "flow").glob("version=2/flow_date=*")} == dates
 
 
 def test_an_upsert_is_idempotent_and_leaves_other_dates_alone(spark, data_dir, tmp_path):
     path = f"{tmp_path}/flow"
     merged = flows.flow_backfill_upsert(spark, data_dir, str(tmp_path)).drop("outcome").toArrow()
-    untouched = sorted(Path(path, "flow_date=2025-03-11").iterdir())
-
     again = upsert_flow(flows.net_flow(spark, data_dir), path)
     assert {row.outcome for row in again.collect()} == {"kept", "unchanged"}
     assert_same_rows(read_flow(spark, path).select(*merged.column_names), merged)
-    assert sorted(Path(path, "flow_date=2025-03-11").iterdir()) == untouched
+    assert len(list(Path(path).glob("*/flow_date=2025-03-11"))) == 1
 
 
 def test_a_refresh_leaves_exactly_the_wanted_links(spark, data_dir, sql, tmp_path):
     links.connection_refresh(spark, data_dir, str(tmp_path))
     wanted = sql(f"SELECT src, dst FROM ({SENSOR_GRAPH_BUILD})")
-    assert_same_rows(spark.read.parquet(f"{tmp_path}/links"), wanted)
+    assert_same_rows(load(spark, f"{tmp_path}/links"), wanted)
 
 
 def test_merging_the_same_entries_again_adds_nothing(spark, small_dir):
@@ -76,7 +88,7 @@ def test_merging_the_same_entries_again_adds_nothing(spark, small_dir):
 
 def test_exported_streets_are_geojson_that_ingest_can_load(spark, small_dir, tmp_path):
     exported = streets.street_network_export(spark, small_dir, str(tmp_path)).collect()
-    files = (tmp_path / "streets").glob("place_id=*/part-*")
+    files = (tmp_path / "streets").glob("*/place_id=*/part-*")
     written = [json.loads(text) for file in files for text in file.read_text().splitlines()]
     assert len(written) == len(exported)
     for street in written:
@@ -96,13 +108,13 @@ def test_streets_load_from_a_feature_collection(spark, tmp_path):
 
 def test_every_feature_is_imported_or_set_aside(spark, data_dir, sql, tmp_path):
     imported = streets.street_geojson_import(spark, data_dir, str(tmp_path)).select("street_id")
-    rejected = spark.read.parquet(f"{tmp_path}/rejected").select("street_id")
+    rejected = load(spark, f"{tmp_path}/rejected").select("street_id")
     assert_same_rows(imported.union(rejected), sql("SELECT street_id FROM street_features"))
 
 
 def test_stored_sequences_are_whole_and_equally_long(spark, small_dir, tmp_path):
     features.padded_sequences(spark, small_dir, str(tmp_path))
-    rows = spark.read.parquet(f"{tmp_path}/sequences").collect()
+    rows = load(spark, f"{tmp_path}/sequences").collect()
     assert all(len(row.flows) == row.length for row in rows)
     assert {len(row.inputs) for row in rows} == {max(row.length for row in rows)}
 
@@ -112,7 +124,7 @@ def test_the_prediction_csv_has_its_header_and_replaces_an_earlier_one(
 ):
     evaluation.baseline_prediction_export(spark, data_dir, str(tmp_path))
     count = evaluation.baseline_prediction_export(spark, small_dir, str(tmp_path)).count()
-    files = [file.read_text().splitlines() for file in (tmp_path / "predictions").glob("*.csv")]
+    files = [file.read_text().splitlines() for file in tmp_path.glob("*/version=2/*.csv")]
     assert {lines[0] for lines in files} == {"sensor,longitude,latitude,predicted_trafficFlow"}
     assert [text[:8] for lines in files for text in lines[1:]] == ["<http://"] * count
 
@@ -130,8 +142,8 @@ def test_map_layers_account_for_every_line(spark, data_dir, sql, tmp_path):
     )
     for row in markers.collect():
         assert row.sensor in row.popup and row.search_label in row.popup
-    invalid = spark.read.parquet(f"{tmp_path}/map/invalid_lines").select("line_id")
+    invalid = load(spark, f"{tmp_path}/map/invalid_lines").select("line_id")
     every_line = sql("SELECT line_id FROM prediction_lines")
     assert_same_rows(markers.select("line_id").union(invalid), every_line)
-    heat = spark.read.parquet(f"{tmp_path}/map/heat_points")
+    heat = load(spark, f"{tmp_path}/map/heat_points")
     assert_same_rows(heat, maps.heat_points(spark, data_dir))

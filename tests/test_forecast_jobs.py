@@ -15,6 +15,7 @@ from kerbflow.operators.features import held_out_examples, with_split
 from kerbflow.plans import evaluation, features, forecasts, inputs, live, refresh
 from kerbflow.plans.inputs_sql import CONNECTIONS, FLOW, HISTORY, MESSAGE_RECORDS, PREDICTIONS
 from kerbflow.plans.store_sql import SENSOR_HISTORY
+from kerbflow.sources.outputs import load
 from kerbflow.sources.prediction_csv import read_predictions
 from kerbflow.sources.tables import SCHEMAS
 from tests import brute_force
@@ -101,7 +102,7 @@ def test_fine_tuning_starts_from_the_stored_weights_and_saves_better_ones(
     epochs = sorted(forecasts.model_fine_tune(spark, data_dir, str(tmp_path)).collect())
     assert [row[:2] for row in epochs] == [(n, 1e-4 if n <= 50 else 5e-5) for n in range(1, 76)]
     assert epochs[0].loss == pytest.approx(loss(weights), rel=1e-10)
-    saved = load_weights(spark.read.parquet(f"{tmp_path}/model/weights"))
+    saved = load_weights(load(spark, f"{tmp_path}/model/weights"))
     assert loss(saved) < epochs[-1].loss < epochs[0].loss
 
 
@@ -124,7 +125,7 @@ def test_tuned_model_beats_the_mean_on_held_out_sensors(spark, medium_dir, tmp_p
     tested = [row for row in rows if row.split == "test"]
     assert mse(rows, "predicted_flow") < 0.9 * mse(rows, "mean_flow")
     assert mse(tested, "predicted_flow") < mse(tested, "mean_flow")
-    metrics = {row.split: row.mse for row in spark.read.parquet(f"{tmp_path}/metrics").collect()}
+    metrics = {row.split: row.mse for row in load(spark, f"{tmp_path}/metrics").collect()}
     assert metrics["test"] == pytest.approx(mse(tested, "predicted_flow"))
     assert json.loads(spark.read.text(f"{tmp_path}/model/settings").first().value)["kept_epoch"] > 0
 
@@ -147,11 +148,11 @@ def test_forecast_job_holds_out_the_last_step_and_publishes_the_test_split(
     tested = [(row.sensor, row.predicted_flow) for row in rows if row.split == "test"]
     for published in (
         read_predictions(spark, f"{tmp_path}/predictions"),
-        spark.read.parquet(f"{tmp_path}/map/markers"),
+        load(spark, f"{tmp_path}/map/markers"),
     ):
         assert_same_rows(published.select("sensor", "predicted_flow"), tested)
-    assert spark.read.parquet(f"{tmp_path}/model/losses").count() == 75
-    assert spark.read.parquet(f"{tmp_path}/metrics").count() == 3
+    assert load(spark, f"{tmp_path}/model/losses").count() == 75
+    assert load(spark, f"{tmp_path}/metrics").count() == 3
 
 
 def test_a_full_refresh_maps_stored_and_newly_seen_sensors(spark, small_dir):

@@ -55,3 +55,18 @@ def test_blocked_join_is_complete_and_spreads_the_crowded_key(spark, monkeypatch
     rows = rows_of(joined.withColumn("task", F.spark_partition_id()))
     assert_same_rows([row[:3] for row in rows], members.join(probes, "key"))
     assert max(Counter(row[3] for row in rows).values()) < len(rows) / 3
+
+
+def test_a_lookup_in_an_aggregate_lets_spark_split_the_crowded_key(spark, capsys):
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+    }
+    rows = spark.range(100_000, numPartitions=8).selectExpr("IF(id % 9 > 0, 0, id) AS key", "id")
+    with session_settings(spark, settings):
+        joined = skew.lookup(rows, rows.groupBy("key").count(), "key")
+        assert len(joined.collect()) == 100_000
+        joined.explain()
+    assert "SortMergeJoin(skew=true)" in capsys.readouterr().out

@@ -1,6 +1,5 @@
 """The streaming sinks across revisions, restarts, crashes and replays. All messages are made up."""
 
-import math
 from datetime import timedelta
 
 import numpy as np
@@ -24,7 +23,7 @@ from kerbflow.streaming.queries import (
 from kerbflow.streaming.stores import GraphStore, PointStore, flow_store
 from kerbflow.streaming.tables import UpsertTable
 from tests import brute_force
-from tests.builders import EX, at, entry_triples, logged, payload, sensor, sensor_triples, table
+from tests.builders import at, entry_triples, logged, payload, sensor, sensor_triples, table
 from tests.comparison import assert_same_rows, rows_of
 
 A, B, C, D = (0.0, 10.0), (0.01, 10.0), (0.004, 10.0), (0.0101, 10.0)
@@ -282,8 +281,8 @@ def test_an_upsert_table_compacts_and_ignores_replays_and_partial_writes(spark,
     apply(0, (1, "old", False), (2, "doomed", False), (3, "lasting", False))
     apply(1, (1, None, False), (2, None, True))
     apply(1, (1, "replayed", False))
-    partial = tmp_path / "changes" / "batch_id=4"
-    partial.mkdir()
+    partial = tmp_path / "changes" / "batch_id=4" / "version=1"
+    partial.mkdir(parents=True)
     (partial / "part-0.parquet").write_text("cut off by a crash")
     assert_same_rows(upserts.rows(), [(1, None), (3, "lasting")])
 
