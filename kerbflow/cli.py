@@ -4,11 +4,11 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbflow.model.forecasting import TUNED_SETTINGS
-from kerbflow.model.training import TrainingSettings
+from kerbflow.model.forecasting import STANDARD_SETTINGS, TUNED_SETTINGS
 from kerbflow.operators.sensor_graph import StreetRule
 from kerbflow.plans import (
     evaluation,
@@ -24,12 +24,25 @@ from kerbflow.plans import (
     streets,
 )
 from kerbflow.session import build_session
-from kerbflow.sources import geojson, prediction_csv, topics
+from kerbflow.sources import geojson, ntriples, prediction_csv, topics
+from kerbflow.sources.endpoints import HttpSender
 from kerbflow.sources.outputs import load, save
 from kerbflow.sources.tables import SCHEMAS, read_table
-from kerbflow.streaming.ingest import Ingest, graph_store
+from kerbflow.streaming.ingest import Ingest, file_flow_by_date, graph_store
 
-JOB_MODULES = (feed, flows, live, streets, links, store, features, forecasts, evaluation, maps, refresh)
+JOB_MODULES = (
+    feed,
+    flows,
+    live,
+    streets,
+    links,
+    store,
+    features,
+    forecasts,
+    evaluation,
+    maps,
+    refresh,
+)
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -68,7 +81,14 @@ def _relay(spark: SparkSession, options: argparse.Namespace) -> None:
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
     """Turn a topic's messages into net flow and keep the stores current."""
     features = geojson.read_street_file(spark, options.streets, options.feature_collection)
-    service = Ingest(spark, options.folder, geojson.valid_streets(features), options.street_rule)
+    service = Ingest(
+        spark,
+        options.folder,
+        geojson.valid_streets(features),
+        options.street_rule,
+        timeseries_database=_sender(options.timeseries_url, options.timeseries_auth),
+        graph_database=_sender(options.graph_url, options.graph_auth),
+    )
     if options.start_from:
         triples = spark.read.schema(SCHEMAS["store_triples"]).parquet(options.start_from)
         service.graph.start_from(triples)
@@ -80,9 +100,26 @@ def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
     service.start(messages, options.interval).awaitTermination()
 
 
+def _sender(url: str | None, authorization_file: Path | None) -> HttpSender | None:
+    """Secrets come from a file, because a command line shows in process lists and job records."""
+    authorization = authorization_file.read_text().strip() if authorization_file else None
+    return HttpSender(url, authorization) if url else None
+
+
+def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
+    """File the flows that ingest has logged since the last time by date."""
+    file_flow_by_date(spark, options.folder)
+
+
+def _dump(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Write ingest's graph store as N-Triples."""
+    triples = graph_store(spark, options.folder).triples()
+    ntriples.write_statements(triples.distinct(), options.output)
+
+
 def _forecast(spark: SparkSession, options: argparse.Namespace) -> None:
     """Train on what ingest has stored, and publish metrics, predictions and map layers."""
-    settings = TUNED_SETTINGS if options.tuned else TrainingSettings()
+    settings = TUNED_SETTINGS if options.tuned else STANDARD_SETTINGS
     triples = graph_store(spark, options.folder).triples()
     refresh.train_and_publish(triples, options.output, settings, test_only=not options.all_sensors)
     load(spark, f"{options.output}/metrics").show()
@@ -124,6 +161,16 @@ def _parser() -> argparse.ArgumentParser:
     argument("--street-rule", type=StreetRule, choices=StreetRule, default=StreetRule.DISTANCE)
     argument("--start-from", metavar="TRIPLES", help="a Parquet table to fill a new graph store")
     argument("--interval", help="keep running, with a batch every '1 minute' or the like")
+    for database, protocol in {"timeseries": "line protocol", "graph": "SPARQL updates"}.items():
+        argument(f"--{database}-url", metavar="URL", help=f"also post each batch as {protocol}")
+        argument(f"--{database}-auth", metavar="FILE", type=Path, help="its Authorization header")
+
+    argument = command("compact", _compact)
+    argument("folder", help="the ingest folder")
+
+    argument = command("dump", _dump)
+    argument("folder", help="the ingest folder")
+    argument("output", help="where to write")
 
     argument = command("forecast", _forecast)
     argument("folder", help="the ingest folder")

@@ -11,7 +11,7 @@ RED_FROM = 15.0
 
 
 def traffic_band(flow: ColumnOrName) -> Column:
-    """Green, orange or red by signed net flow, so an outflow is green. NaN is red; null stays null."""
+    """Green, orange or red by signed flow, so an outflow is green. NaN is red; null stays null."""
     flow = as_column(flow)
     return (
         F.when(flow < ORANGE_FROM, "green")

@@ -23,7 +23,7 @@ def with_computed_once(frame: DataFrame, name: str, value: ColumnOrName) -> Data
 def fence(frame: DataFrame) -> DataFrame:
     """The same rows, with every column computed at this point and no later step merged into it.
 
-    Generated code starts a new method here. Long formulas need that, because the JVM only interprets
+    Generated code starts a new method here. Long formulas need that, as the JVM only interprets
     a method of more than 8,000 bytes.
     """
     return frame.selectExpr("inline(array(struct(*)))")

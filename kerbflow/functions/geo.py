@@ -1,4 +1,4 @@
-"""Positions, bounding boxes, map pixels and a space-filling order. Coordinates are WGS-84 degrees."""
+"""Positions, bounding boxes, map pixels and a space-filling order, all in WGS-84 degrees."""
 
 import math
 

@@ -50,10 +50,19 @@ def plain_decimal(column: str) -> Column:
 def _spelt_out(size: str) -> str:
     """SQL for the plain text of a positive double that a cast would write with an exponent.
 
-    The JVM may print surplus digits here, so roundings to 15 and 16 digits are tried first. The
-    lambdas also keep this rare path out of the generated code, which it would make too long for the
-    JVM to compile.
+    A small number of up to 15 digits only needs its point moved. The lambda keeps this path out of
+    the generated code, which it would make too long for the JVM to compile.
     """
+    zeros = "repeat('0', int(substring_index(text, '-', -1)) - 1)"
+    digits = "trim(TRAILING '0' FROM replace(substring_index(text, 'E', 1), '.'))"
+    is_short = "instr(text, 'E-') BETWEEN 1 AND 17"
+    return f"""transform(
+        array(string({size})), text -> IF({is_short}, '0.' || {zeros} || {digits}, {_rounded(size)})
+    )[0]"""
+
+
+def _rounded(size: str) -> str:
+    """Like :func:`_spelt_out` where the JVM may print surplus digits: try 15, 16 and then 17."""
     full = "bigint(replace(left(scientific, 18), '.'))"
     scale = "(int(substring(scientific, 20)) - 16)"
     roundings = f"""array(

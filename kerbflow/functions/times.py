@@ -40,7 +40,7 @@ def epoch() -> Column:
 
 
 def period_start(time: ColumnOrName, length: str) -> Column:
-    """Start of the tumbling period, such as ``"1 hour"``, around a time. Null times lose their row."""
+    """Start of the period, such as ``"1 hour"``, around a time. Null times lose their row."""
     return F.window(time, length).getField("start")
 
 

@@ -1,22 +1,33 @@
 """From a history and its links to a trained model, its predictions and their stored record."""
 
 import json
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbflow.model.inference import encode, with_scores
+from kerbflow.model.encoding import encode
+from kerbflow.model.inference import with_scores
 from kerbflow.model.network import Weights
 from kerbflow.model.training import TrainedModel, TrainingSettings, train
 from kerbflow.model.weights import random_weights, weights_table
 from kerbflow.operators.graphs import convolution_weights
+from kerbflow.operators.sequences import PART_KEY, newest_parts
+from kerbflow.session import side_by_side
 from kerbflow.sources.outputs import publish
 from kerbflow.workspace import checkpoint
 
-# The default rate barely moves random weights in 75 epochs. These settings do learn the signal.
-TUNED_SETTINGS = TrainingSettings(
-    epochs=40, learning_rate=0.02, dropout=0.0, loss_in_vehicles=True, keep_best_from=30
+# From random weights, chance matters far more than rounding, so single precision will do.
+STANDARD_SETTINGS = TrainingSettings(precision="float32")
+
+# The standard rate barely moves random weights in 75 epochs. These settings do learn the signal.
+TUNED_SETTINGS = replace(
+    STANDARD_SETTINGS,
+    epochs=40,
+    learning_rate=0.02,
+    dropout=0.0,
+    loss_in_vehicles=True,
+    keep_best_from=30,
 )
 
 
@@ -32,28 +43,31 @@ class Fit:
     def predictions(self) -> DataFrame:
         """Every sensor's ``predicted_flow`` beside its held-out ``actual_flow``, in vehicles."""
         sequences = self.examples.selectExpr(
-            "sensor", "split", "mean_flow", "std_flow", "target_flow AS actual_flow", "inputs"
+            *PART_KEY, "split", "mean_flow", "std_flow", "target_flow AS actual_flow", "inputs"
         )
-        encoded = checkpoint(encode(sequences, self.model.weights))
+        encoded = encode(sequences, self.model.weights)
         return checkpoint(with_scores(encoded, self.edges, self.model.weights).drop("score"))
 
     def save(self, folder: str) -> None:
         """Write the ``weights``, the ``losses`` per epoch and the ``settings`` under ``folder``."""
         spark = self.examples.sparkSession
-        publish(weights_table(spark, self.model.weights), f"{folder}/weights")
-        publish(self.model.history(spark), f"{folder}/losses")
         settings = json.dumps({**asdict(self.settings), "kept_epoch": self.model.kept_epoch})
         record = spark.range(1, numPartitions=1).select(F.lit(settings))
-        publish(record, f"{folder}/settings", "text")
+        side_by_side(
+            spark,
+            lambda: publish(weights_table(spark, self.model.weights), f"{folder}/weights"),
+            lambda: publish(self.model.history(spark), f"{folder}/losses"),
+            lambda: publish(record, f"{folder}/settings", "text"),
+        )
 
 
 def fit(
     examples: DataFrame,
     links: DataFrame,
-    settings: TrainingSettings = TrainingSettings(),
+    settings: TrainingSettings = STANDARD_SETTINGS,
     start: Weights | None = None,
 ) -> Fit:
-    """Train on checkpointed held-out examples that have a ``split``, from ``start`` or from scratch."""
-    edges = checkpoint(convolution_weights(examples, links))
+    """Train on checkpointed examples that have a ``split``, from ``start`` or from scratch."""
+    edges = checkpoint(convolution_weights(newest_parts(examples), links))
     model = train(examples, edges, start or random_weights(settings.seed), settings)
     return Fit(examples, edges, settings, model)

@@ -1,59 +1,27 @@
-"""Running the model as a Spark plan: encode each sensor, then join and sum once per graph layer.
+"""From encoded sensors to forecasts: one join and one sum per graph layer.
 
 ``edges`` is the (src, dst, weight) table of :func:`kerbflow.operators.graphs.convolution_weights`.
 """
 
 import json
-from functools import partial
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from kerbflow.functions.numbers import zero_if_tiny
-from kerbflow.model import network, tasks
-from kerbflow.model.network import Dropout, Weights, graph_layers
+from kerbflow.model.network import Weights, graph_layers
 from kerbflow.operators.evaluation import forecast_time
-from kerbflow.operators.features import flow_sequences
 from kerbflow.operators.graphs import convolution_weights
 from kerbflow.operators.history import in_vehicles, summarise
 from kerbflow.operators.skew import lookup
-from kerbflow.session import ship_with_tasks
 from kerbflow.workspace import checkpoint
 
-ship_with_tasks(network, tasks)
-
-
-def with_key(sequences: DataFrame) -> DataFrame:
-    """Add ``key``, the hash of the sensor's name from which its dropout is drawn."""
-    return sequences.withColumn("key", F.xxhash64("sensor"))
-
-
-def encode(sequences: DataFrame, weights: Weights, dropout: Dropout = Dropout()) -> DataFrame:
-    """Replace each sensor's ``inputs`` by ``features``, the LSTM's output after the last of them."""
-    features = StructField("features", ArrayType(DoubleType()))
-    schema = StructType([*sequences.drop("inputs").schema, features])
-    return with_key(sequences).mapInArrow(partial(tasks.encode, weights, dropout), schema)
-
-
-def encode_history(history: DataFrame, weights: Weights) -> DataFrame:
-    """One row per sensor with the ``features`` of its whole history, and that history's statistics."""
-    sequences = flow_sequences(history).selectExpr(
-        "sensor",
-        "bigint(size(inputs)) AS window_count",
-        "last_window",
-        "mean_flow",
-        "std_flow",
-        "inputs",
-    )
-    return encode(sequences, weights)
-
 
 def mix(features: DataFrame, edges: DataFrame, width: int) -> DataFrame:
     """Each sensor's weighted sum of the ``features`` that its edges bring, and its ``degree``.
 
-    Sums are taken per element, so they are combined before the shuffle however many links a hub has.
+    Sums are taken per element, so they combine before the shuffle however many links a hub has.
     """
     sums = ", ".join(f"sum(weight * features[{index}])" for index in range(width))
     return (
@@ -83,7 +51,7 @@ def convolve(features: DataFrame, edges: DataFrame, weights: Weights, layer: str
 
 
 def with_scores(encoded: DataFrame, edges: DataFrame, weights: Weights) -> DataFrame:
-    """Replace ``features`` by the model's ``score`` and by ``predicted_flow``, that score in vehicles."""
+    """Replace ``features`` by the model's ``score`` and by ``predicted_flow``, in vehicles."""
     features = encoded
     for layer in graph_layers(weights):
         features = convolve(features, edges, weights, layer)
@@ -97,7 +65,7 @@ def with_scores(encoded: DataFrame, edges: DataFrame, weights: Weights) -> DataF
 def forecast(
     encoded: DataFrame, links: DataFrame, weights: Weights, directed: bool = False
 ) -> DataFrame:
-    """Every sensor's next flow, from a stored or checkpointed :func:`encode_history`."""
+    """Every sensor's next flow, from :func:`kerbflow.model.encoding.encode_history`."""
     edges = checkpoint(convolution_weights(encoded, links, directed))
     return with_scores(encoded, edges, weights).select(
         "sensor", "window_count", forecast_time().alias("forecast_time"), "score", "predicted_flow"

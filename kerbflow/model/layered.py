@@ -1,64 +1,83 @@
-"""Training with a join per graph layer, for graphs that can't be cut into bounded tiles.
+"""Training with a join per graph layer, for data that can't be cut into bounded tiles.
 
 It gives the same sums as :mod:`kerbflow.model.tiled` at the price of several shuffles per epoch. No
-sensor is ever copied and no neighbourhood is gathered, so it copes with hubs of any size.
+neighbourhood and no sequence is ever gathered, so it copes with hubs and histories of any size.
 """
 
+from collections.abc import Iterator
 from functools import partial, reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbflow.model import tasks
-from kerbflow.model.inference import convolve, encode, mix, times, with_key
-from kerbflow.model.network import Dropout, Weights, flatten, graph_layers
+from kerbflow.model.encoding import final_outputs, part_states, with_key
+from kerbflow.model.inference import convolve, mix, times
+from kerbflow.model.network import Dropout, Weights, flatten, graph_layers, state_width
 from kerbflow.model.objective import Sums, add_up
+from kerbflow.operators.sequences import PART_KEY, newest_parts
 from kerbflow.session import shuffle_partitions
 from kerbflow.workspace import checkpoint
 
 
+class _Forward(NamedTuple):
+    """The LSTM's states, what each graph layer was given, and each sensor's ``error``."""
+
+    states: DataFrame
+    layer_inputs: dict[str, DataFrame]
+    errors: DataFrame
+
+    def loss(self, weight: str) -> float:
+        return self.errors.selectExpr(f"sum({weight} * error * error)").first()[0]
+
+
 class LayeredObjective:
     """Evaluates the model layer by layer. ``edges`` must hold both directions of every link."""
 
     def __init__(self, examples: DataFrame, edges: DataFrame):
         self._partitions = shuffle_partitions(examples.sparkSession)
-        # Cached by sensor, the long sequences stay in place while the narrow features move.
-        self._examples = examples.repartition(self._partitions, "sensor").persist()
+        # Cached by their key, the long parts stay in place while the narrow states move.
+        parts = examples.select(*PART_KEY, "inputs")
+        self._parts = parts.repartition(self._partitions, *PART_KEY).persist()
+        self._targets = checkpoint(newest_parts(examples).drop("inputs"))
         self._edges = edges
 
     def evaluate(self, weights: Weights, dropout: Dropout | None, validate: bool) -> Sums:
         sums = Sums(0.0, 0.0, flatten({}, weights))
         if dropout is not None:
-            layer_inputs, errors = self._forward(weights, dropout)
-            sums = self._backward(weights, dropout, layer_inputs, errors)
-            sums = sums._replace(train_loss=_loss(errors, "train_weight"))
+            forward = self._forward(weights, dropout)
+            vectors = list(self._backward(weights, dropout, forward))
+            sums = add_up(reduce(DataFrame.union, vectors), len(vectors) * self._partitions)
+            sums = sums._replace(train_loss=forward.loss("train_weight"))
         if validate:
             if dropout is None or dropout.rate:
-                _, errors = self._forward(weights, Dropout())
-            sums = sums._replace(validation_loss=_loss(errors, "validation_weight"))
+                forward = self._forward(weights, Dropout())
+            sums = sums._replace(validation_loss=forward.loss("validation_weight"))
         return sums
 
     def close(self) -> None:
-        self._examples.unpersist()
+        self._parts.unpersist()
 
-    def _forward(self, weights: Weights, dropout: Dropout) -> tuple[dict[str, DataFrame], DataFrame]:
-        """What each graph layer was given, and each sensor's ``error``."""
-        features = encode(self._examples.select("sensor", "inputs"), weights, dropout)
-        layer_inputs = {}
+    def _forward(self, weights: Weights, dropout: Dropout) -> _Forward:
+        states = part_states(self._parts, weights, dropout)
+        features, layer_inputs = final_outputs(states, weights), {}
         for layer in graph_layers(weights):
-            layer_inputs[layer] = checkpoint(features)
+            layer_inputs[layer] = checkpoint(features) if layer_inputs else features
             features = convolve(layer_inputs[layer], self._edges, weights, layer)
-        errors = features.join(self._examples, "sensor").selectExpr(
+        errors = features.join(self._targets, "sensor").selectExpr(
             "sensor", "features[0] - target AS error", "train_weight", "validation_weight"
         )
-        return layer_inputs, checkpoint(errors)
+        return _Forward(states, layer_inputs, checkpoint(errors))
 
     def _backward(
-        self, weights: Weights, dropout: Dropout, layer_inputs: dict[str, DataFrame], errors: DataFrame
-    ) -> Sums:
-        upstream = errors.selectExpr("sensor", "array(2 * train_weight * error) AS upstream")
-        vectors = []
-        for depth, (layer, inputs) in reversed(list(enumerate(layer_inputs.items()))):
+        self, weights: Weights, dropout: Dropout, forward: _Forward
+    ) -> Iterator[DataFrame]:
+        """Tables of sums that together make up the gradient, last layer first."""
+        upstream = forward.errors.selectExpr(
+            "sensor", "array(2 * train_weight * error) AS upstream"
+        )
+        for depth, (layer, inputs) in reversed(list(enumerate(forward.layer_inputs.items()))):
             matrix = weights[f"{layer}_weight"]
             mixed = mix(upstream.toDF("sensor", "features"), self._edges, len(matrix))
             rows = checkpoint(
@@ -67,17 +86,25 @@ class LayeredObjective:
                 .join(inputs, "sensor")
             )
             task = partial(tasks.convolution_sums, weights, layer)
-            vectors.append(rows.mapInArrow(task, tasks.SUMS_SCHEMA))
+            yield rows.mapInArrow(task, tasks.SUMS_SCHEMA)
             passed = times(matrix.T, "mixed")
             if depth:
-                passed = F.zip_with(passed, "features", lambda d, x: F.when(x > 0, d).otherwise(0.0))
+                passed = F.zip_with(passed, "features", lambda d, x: d * (x > 0).cast("double"))
             upstream = rows.select("sensor", passed.alias("upstream"))
+        yield from self._rewind(weights, dropout, forward.states, upstream)
 
-        sequences = with_key(self._examples.select("sensor", "inputs")).join(upstream, "sensor")
-        task = partial(tasks.encoder_sums, weights, dropout)
-        vectors.append(sequences.mapInArrow(task, tasks.SUMS_SCHEMA))
-        return add_up(reduce(DataFrame.union, vectors), len(vectors) * self._partitions)
-
-
-def _loss(errors: DataFrame, weight: str) -> float:
-    return errors.selectExpr(f"sum({weight} * error * error)").first()[0]
+    def _rewind(
+        self, weights: Weights, dropout: Dropout, states: DataFrame, upstream: DataFrame
+    ) -> Iterator[DataFrame]:
+        """The LSTM's sums, going back a part at a time until no sequence has any gradient left."""
+        padding = f"array_repeat(0D, {state_width(weights)} - size(upstream))"
+        upstream = upstream.selectExpr("sensor", "0 AS part", f"{padding} || upstream AS upstream")
+        starts = states.select(*PART_KEY, "start")
+        task = partial(tasks.rewind, weights, dropout)
+        while not (due := checkpoint(upstream.join(starts, PART_KEY))).isEmpty():
+            parts = with_key(self._parts).join(due, PART_KEY)
+            rewound = checkpoint(parts.mapInArrow(task, tasks.REWOUND_SCHEMA))
+            yield rewound.select("sums").dropna().mapInArrow(tasks.add_sums, tasks.SUMS_SCHEMA)
+            upstream = rewound.where("exists(upstream, slope -> slope != 0)").selectExpr(
+                "sensor", "part + 1 AS part", "upstream"
+            )

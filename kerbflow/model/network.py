@@ -4,7 +4,7 @@ The LSTM (Hochreiter and Schmidhuber, 1997) has the usual layout: input, forget,
 gates, two bias vectors and a zero start.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -12,8 +12,10 @@ import numpy as np
 Weights = dict[str, np.ndarray]
 
 LSTM_LAYERS = ("lstm1", "lstm2")
-# Going backwards needs about 2 KB per step. Beyond this many, earlier steps are computed again.
-REMEMBERED_STEPS = 100_000
+# Sequences are read in groups of at most this many, so that one step fits the processor's cache.
+GROUP_SEQUENCES = 512
+# Going backwards needs about 2 KB per step. Beyond this many, groups are computed again.
+REMEMBERED_STEPS = 200_000
 
 
 class Dropout(NamedTuple):
@@ -24,11 +26,22 @@ class Dropout(NamedTuple):
 
 
 class Sequences(NamedTuple):
-    """Several sensors' inputs laid end to end, with each one's length and a hash of its name."""
+    """Several sequences laid end to end, with each one's length, hashed name and starting state."""
 
     values: np.ndarray
     lengths: np.ndarray
     keys: np.ndarray
+    starts: np.ndarray | None = None
+
+
+def hidden_units(weights: Weights) -> int:
+    """The width of an LSTM layer's output."""
+    return weights["lstm1_hidden"].shape[1]
+
+
+def state_width(weights: Weights) -> int:
+    """A state lists each layer's cell and then its output, so it ends in the LSTM's output."""
+    return 2 * len(LSTM_LAYERS) * hidden_units(weights)
 
 
 def graph_layers(weights: Weights) -> list[str]:
@@ -51,13 +64,14 @@ def unflatten(vector: np.ndarray, like: Weights) -> Weights:
 
 
 class Encoder:
-    """Both LSTM layers over whole sequences of different lengths, without padding.
+    """Both LSTM layers over sequences of different lengths, in the precision of the weights.
 
-    Sensors are columns, longest first, so those still running at a step are the leading ones.
+    Sequences are columns, longest first. Those still running at a step are then the leading ones,
+    and none needs padding.
     """
 
     def __init__(self, weights: Weights, sequences: Sequences, dropout: Dropout = Dropout()):
-        self._units = weights["lstm1_hidden"].shape[1]
+        self._units = hidden_units(weights)
         self._matrices = [
             np.column_stack(
                 [
@@ -68,112 +82,135 @@ class Encoder:
             )
             for layer in LSTM_LAYERS
         ]
+        self._precision = self._matrices[0].dtype
         # sigmoid(x) = tanh(x / 2) / 2 + 1 / 2, so one tanh serves all four gates.
-        halving = np.repeat([0.5, 0.5, 1.0, 0.5], self._units)[:, None]
+        halving = np.repeat([0.5, 0.5, 1.0, 0.5], self._units)[:, None].astype(self._precision)
         self._halved = [matrix * halving for matrix in self._matrices]
 
-        lengths = sequences.lengths
-        self._order = np.argsort(-lengths, kind="stable")
-        self._values = sequences.values
-        self._starts = (np.cumsum(lengths) - lengths)[self._order]
-        self._running = len(lengths) - np.cumsum(np.bincount(lengths))
-        self._ones = np.ones((1, len(lengths)))
+        values, self._lengths, keys, starts = sequences
+        self._values, self._keys = values.astype(self._precision), keys.view(np.uint64)
+        self._offsets = np.cumsum(self._lengths) - self._lengths
+        self._starts = np.zeros((len(keys), state_width(weights))) if starts is None else starts
         self._dropout = dropout
-        self._keys = sequences.keys[self._order].view(np.uint64)
-
-        slab_of_step = np.cumsum(self._running[:-1]) // REMEMBERED_STEPS
-        self._slabs = np.split(np.arange(lengths.max()), np.flatnonzero(np.diff(slab_of_step)) + 1)
-        self._slab_states, self._tape = [], []
-        self._outputs = np.empty((self._units, len(lengths)))
+        self._groups = [(members, []) for members in _groups_by_length(self._lengths)]
 
     def forward(self, for_training: bool = False) -> np.ndarray:
-        """Each sensor's second-layer output after its own last step, one row per sensor."""
-        zeros = np.zeros_like(self._outputs)
-        state = [(zeros, zeros)] * len(LSTM_LAYERS)
-        for slab in self._slabs:
-            self._slab_states.append(state)
-            state = self._advance(slab, state, record=for_training and slab is self._slabs[-1])
-        return self._outputs.T[np.argsort(self._order)]
-
-    def backward(self, output_gradient: np.ndarray) -> Weights:
-        """The gradient of the LSTM tensors, given that of what :meth:`forward` returned."""
-        units = self._units
-        d_hidden = [np.zeros_like(self._outputs), output_gradient[self._order].T.copy()]
-        d_cell = [np.zeros_like(self._outputs) for _ in LSTM_LAYERS]
+        """The state after each sequence's own last step, one row per sequence."""
+        ends = np.empty_like(self._starts)
+        memory = REMEMBERED_STEPS if for_training else 0
+        for members, tape in self._groups:
+            memory -= self._lengths[members].sum()
+            ends[members] = self._advance(members, tape if memory >= 0 else None)
+        return ends
+
+    def backward(self, end_gradient: np.ndarray) -> tuple[Weights, np.ndarray]:
+        """The gradients of the LSTM tensors and of the starting states, given that of the ends."""
+        d_starts = np.empty_like(self._starts)
         d_matrices = [np.zeros_like(matrix) for matrix in self._matrices]
-        for slab, state in zip(reversed(self._slabs), reversed(self._slab_states)):
-            if not self._tape:
-                self._advance(slab, state, record=True)
-            while self._tape:
-                layer, mask, stacked, gates, cell, squashed = self._tape.pop()
-                running = np.s_[:, : stacked.shape[1]]
-                d_out, d_state = d_hidden[layer][running], d_cell[layer][running]
-                keep_new, keep_old, candidate, show = gates
-                d_state += d_out * show * (1 - squashed * squashed)
-
-                d_gates = gates * (1 - gates)
-                d_gates[0] *= candidate
-                d_gates[1] *= cell
-                d_gates[2] = keep_new * (1 - candidate * candidate)
-                d_gates[:3] *= d_state
-                d_gates[3] *= d_out * squashed
-                d_gates = d_gates.reshape(4 * units, -1)
-
-                d_matrices[layer] += d_gates @ stacked.T
-                d_stacked = self._matrices[layer].T @ d_gates
-                d_state *= keep_old
-                d_out[...] = d_stacked[-units - 1 : -1]
-                if layer:
-                    d_hidden[layer - 1][running] += d_stacked[:units] * mask
+        for members, tape in self._groups:
+            if not tape:
+                self._advance(members, tape)
+            d_starts[members] = self._rewind(tape, end_gradient[members], d_matrices)
 
         gradient = {}
         for layer, d_matrix in zip(LSTM_LAYERS, d_matrices):
-            gradient[f"{layer}_input"] = d_matrix[:, : -units - 1]
-            gradient[f"{layer}_hidden"] = d_matrix[:, -units - 1 : -1]
+            gradient[f"{layer}_input"] = d_matrix[:, : -self._units - 1]
+            gradient[f"{layer}_hidden"] = d_matrix[:, -self._units - 1 : -1]
             gradient[f"{layer}_input_bias"] = gradient[f"{layer}_hidden_bias"] = d_matrix[:, -1]
-        return gradient
-
-    def _advance(self, steps: np.ndarray, state: list, record: bool) -> list:
-        """Run some steps from the (hidden, cell) state of each layer and return the new state."""
-        state = list(state)
-        for step, mask in zip(steps, self._masks(steps)):
-            running, continuing = self._running[step : step + 2]
-            below = self._values[self._starts[:running] + step][None]
-            for layer, (hidden, cell) in enumerate(state):
+        return gradient, d_starts
+
+    def _advance(self, members: np.ndarray, tape: list | None) -> np.ndarray:
+        """Run a group to its end states, noting on ``tape`` what going backwards will need."""
+        running = len(members) - np.cumsum(np.bincount(self._lengths[members]))
+        offsets, ones = self._offsets[members], np.ones((1, len(members)), self._precision)
+        ends = self._as_columns(self._starts[members])
+        state = list(ends.copy())
+        for step, mask in enumerate(self._masks(members, running[:-1])):
+            count, continuing = running[step : step + 2].tolist()
+            below = self._values[offsets[:count] + step][None]
+            for layer, (cell, hidden) in enumerate(state):
                 below = below * mask if layer else below
-                stacked = np.concatenate([below, hidden[:, :running], self._ones[:, :running]])
-                gates = np.tanh(self._halved[layer] @ stacked).reshape(4, self._units, running)
+                stacked = np.concatenate([below, hidden[:, :count], ones[:, :count]])
+                gates = np.tanh(self._halved[layer] @ stacked).reshape(4, self._units, count)
                 for sigmoids in (gates[:2], gates[3]):
                     sigmoids *= 0.5
                     sigmoids += 0.5
-                cell = cell[:, :running]
+                cell = cell[:, :count]
                 new_cell = gates[1] * cell + gates[0] * gates[2]
                 squashed = np.tanh(new_cell)
                 below = gates[3] * squashed
-                state[layer] = (below, new_cell)
-                if record:
-                    self._tape.append((layer, mask, stacked, gates, cell, squashed))
-            self._outputs[:, continuing:running] = below[:, continuing:]
-        return state
-
-    def _masks(self, steps: np.ndarray) -> list:
-        """Each step's dropout factors, hashed from the seed, sensor, step and unit.
-
-        A sensor thus gets the same ones in whichever task it is, and when a task is retried.
+                state[layer] = (new_cell, below)
+                if continuing < count:
+                    ended = np.s_[:, continuing:count]
+                    ends[layer, 0][ended], ends[layer, 1][ended] = new_cell[ended], below[ended]
+                if tape is not None:
+                    tape.append((layer, mask, stacked, gates, cell, squashed))
+        return ends.reshape(-1, len(members)).T
+
+    def _rewind(self, tape: list, end_gradient: np.ndarray, d_matrices: list) -> np.ndarray:
+        """Use up a group's tape, adding to ``d_matrices``; return the gradient of its starts."""
+        units = self._units
+        d_state = self._as_columns(end_gradient)
+        underflowing = np.finfo(self._precision).tiny ** 0.5
+        while tape:
+            layer, mask, stacked, gates, cell, squashed = tape.pop()
+            running = d_state[..., : stacked.shape[1]]
+            d_cell, d_out = running[layer]
+            keep_new, keep_old, candidate, show = gates
+            d_cell += d_out * show * (1 - squashed * squashed)
+
+            d_gates = 1 - gates
+            d_gates *= gates
+            d_gates[0] *= candidate
+            d_gates[1] *= cell
+            d_gates[2] = keep_new * (1 - candidate * candidate)
+            d_gates[:3] *= np.ascontiguousarray(d_cell)
+            d_gates[3] *= d_out * squashed
+            d_gates = d_gates.reshape(4 * units, -1)
+
+            d_matrices[layer] += d_gates @ stacked.T
+            d_stacked = self._matrices[layer].T @ d_gates
+            d_cell *= keep_old
+            d_out[...] = d_stacked[-units - 1 : -1]
+            if layer:
+                running[layer - 1, 1] += d_stacked[:units] * mask
+            # Gradients fade with every step, and arithmetic on numbers that underflow is slow.
+            if len(tape) % 32 == 0:
+                d_state[abs(d_state) < underflowing] = 0
+        return d_state.reshape(-1, len(end_gradient)).T
+
+    def _as_columns(self, states: np.ndarray) -> np.ndarray:
+        """Rows of states, indexed instead by layer, cell or output, unit and sequence."""
+        columns = states.T.astype(self._precision, order="C")
+        return columns.reshape(len(LSTM_LAYERS), 2, self._units, -1)
+
+    def _masks(self, members: np.ndarray, running: np.ndarray) -> list:
+        """Each step's dropout factors, hashed from the seed, sequence, step and unit.
+
+        A sequence thus gets the same ones in whichever task it is, and when a task is retried.
         """
         rate, seed = self._dropout
         if not rate:
-            return [1.0] * len(steps)
-        running = self._running[steps]
-        sensors = np.concatenate([self._keys[:count] for count in running])
-        moments = np.repeat(_scramble(steps.astype(np.uint64) + np.uint64(seed << 32)), running)
+            return [1.0] * len(running)
+        keys, steps = self._keys[members], np.arange(len(running), dtype=np.uint64)
+        names = np.concatenate([keys[:count] for count in running])
+        moments = np.repeat(_scramble(steps + np.uint64(seed << 32)), running)
         # A 64-bit hash supplies the draws of four units.
         words = np.arange(-(-self._units // 4), dtype=np.uint64)
-        draws = _scramble((sensors ^ moments)[:, None] + words).view(np.uint16)
-        kept = np.ascontiguousarray((draws[:, : self._units] >= rate * 2**16).T)
+        draws = _scramble((names ^ moments)[:, None] + words).view(np.uint16)
+        kept = (draws[:, : self._units] >= rate * 2**16).T.astype(self._precision, order="C")
         return np.split(kept / (1 - rate), np.cumsum(running)[:-1], axis=1)
 
 
+def _groups_by_length(lengths: np.ndarray) -> Iterator[np.ndarray]:
+    """The sequences' numbers, longest first, in groups whose steps can all be remembered."""
+    waiting = np.argsort(-lengths, kind="stable")
+    while len(waiting):
+        size = np.clip(REMEMBERED_STEPS // lengths[waiting[0]], 1, GROUP_SEQUENCES)
+        yield waiting[:size]
+        waiting = waiting[size:]
+
+
 def _scramble(bits: np.ndarray) -> np.ndarray:
     """The SplitMix64 output function."""
     bits = (bits ^ (bits >> 30)) * np.uint64(0xBF58476D1CE4E5B9)

@@ -33,7 +33,7 @@ class Objective(Protocol):
 
 
 def add_up(vectors: DataFrame, count: int, at_once: int = MAX_COLLECTED_VECTORS) -> Sums:
-    """Add at most ``count`` task results. More than ``at_once`` are first reduced by other tasks."""
+    """Add at most ``count`` task results. More than ``at_once`` are first reduced in tasks."""
     while count > at_once:
         count = -(-count // at_once)
         vectors = vectors.repartition(count).mapInArrow(tasks.add_sums, tasks.SUMS_SCHEMA)

@@ -10,11 +10,21 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from kerbflow.model.network import Convolutions, Dropout, Encoder, Sequences, Weights, flatten
+from kerbflow.model.network import (
+    Convolutions,
+    Dropout,
+    Encoder,
+    Sequences,
+    Weights,
+    flatten,
+    hidden_units,
+    state_width,
+)
 
 Batches = Iterable[pa.RecordBatch]
 
 SUMS_SCHEMA = "sums binary"
+REWOUND_SCHEMA = f"sensor string, part int, upstream array<double>, {SUMS_SCHEMA}"
 LOSS_SLOTS = 2
 
 _TILE_ARRAYS = {
@@ -34,12 +44,10 @@ TILE_SCHEMA = "tile int, " + ", ".join(
 
 
 def encode(weights: Weights, dropout: Dropout, batches: Batches) -> Iterator[pa.RecordBatch]:
-    """Replace the ``inputs`` and ``key`` of each sensor by its encoding, ``features``."""
+    """Replace the ``inputs`` and ``key`` of each part by the ``state`` that the LSTM ends in."""
     for batch in filter(len, batches):
-        features = Encoder(weights, _sequences(batch), dropout).forward()
-        offsets = np.arange(0, features.size + 1, features.shape[1])
-        encoded = pa.ListArray.from_arrays(offsets, features.ravel())
-        yield batch.drop_columns(["inputs", "key"]).append_column("features", encoded)
+        states = Encoder(weights, _sequences(batch, weights), dropout).forward()
+        yield batch.drop_columns(["inputs", "key"]).append_column("state", _rows(states))
 
 
 def pack_tile(members: pa.Table, links: pa.Table) -> pa.Table:
@@ -81,23 +89,28 @@ def _one_tile(weights: Weights, dropout: Dropout | None, validate: bool, tile: d
     def mix(features: np.ndarray) -> np.ndarray:
         return np.add.reduceat(features[tile["src"]] * tile["weight"][:, None], first_links)
 
+    inner = state_width(weights) - hidden_units(weights)
     train_loss, validation_loss, gradient = 0.0, 0.0, {}
     if dropout is not None:
         encoder, convolutions = Encoder(weights, sequences, dropout), Convolutions(weights, mix)
-        errors = convolutions.forward(encoder.forward(for_training=True)) - tile["target"]
+        features = encoder.forward(for_training=True)[:, inner:]
+        errors = convolutions.forward(features) - tile["target"]
         train_loss = tile["train_weight"] @ errors**2
         gradient, upstream = convolutions.backward(2 * tile["train_weight"] * errors)
-        gradient |= encoder.backward(upstream)
+        # Gradients are linear, so scaling keeps even a wild target within single precision.
+        scale = abs(upstream).max() or 1.0
+        scaled, _ = encoder.backward(np.pad(upstream / scale, [(0, 0), (inner, 0)]))
+        gradient |= {name: tensor.astype(float) * scale for name, tensor in scaled.items()}
     if validate:
         if dropout is None or dropout.rate:
-            features = Encoder(weights, sequences).forward()
+            features = Encoder(weights, sequences).forward()[:, inner:]
             errors = Convolutions(weights, mix).forward(features) - tile["target"]
         validation_loss = tile["validation_weight"] @ errors**2
     return np.concatenate([[train_loss, validation_loss], flatten(gradient, weights)])
 
 
 def convolution_sums(weights: Weights, layer: str, batches: Batches) -> Iterator[pa.RecordBatch]:
-    """One convolution's gradient, from rows of its input and its output's gradient, raw and mixed."""
+    """One convolution's gradient, from its input and its output's gradient, raw and mixed."""
     gradients = (
         {
             f"{layer}_bias": _matrix(batch["upstream"]).sum(axis=0),
@@ -108,16 +121,20 @@ def convolution_sums(weights: Weights, layer: str, batches: Batches) -> Iterator
     return _total(np.pad(flatten(gradient, weights), (LOSS_SLOTS, 0)) for gradient in gradients)
 
 
-def encoder_sums(weights: Weights, dropout: Dropout, batches: Batches) -> Iterator[pa.RecordBatch]:
-    """The LSTM's gradient, from rows of a sensor's inputs and the gradient of its encoding."""
-
-    def sums(batch: pa.RecordBatch) -> np.ndarray:
-        encoder = Encoder(weights, _sequences(batch), dropout)
-        encoder.forward(for_training=True)
-        gradient = encoder.backward(_matrix(batch["upstream"]))
-        return np.pad(flatten(gradient, weights), (LOSS_SLOTS, 0))
+def rewind(weights: Weights, dropout: Dropout, batches: Batches) -> Iterator[pa.RecordBatch]:
+    """Carry each part's ``upstream`` gradient from its end back to its start.
 
-    return _total(map(sums, filter(len, batches)))
+    The first row of every batch also holds the ``sums`` with that batch's gradient of the LSTM.
+    """
+    for batch in filter(len, batches):
+        encoder = Encoder(weights, _sequences(batch, weights), dropout)
+        gradient, upstream = encoder.backward(_matrix(batch["upstream"]))
+        sums = np.pad(flatten(gradient, weights), (LOSS_SLOTS, 0))
+        yield (
+            batch.select(["sensor", "part"])
+            .append_column("upstream", _rows(upstream))
+            .append_column("sums", pa.array([sums.tobytes()] + [None] * (len(batch) - 1)))
+        )
 
 
 def add_sums(batches: Batches) -> Iterator[pa.RecordBatch]:
@@ -133,11 +150,17 @@ def _total(vectors: Iterable[np.ndarray]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"sums": [total.tobytes()]})
 
 
-def _sequences(batch: pa.RecordBatch) -> Sequences:
-    inputs = batch["inputs"]
-    return Sequences(
-        inputs.flatten().to_numpy(), inputs.value_lengths().to_numpy(), batch["key"].to_numpy()
-    )
+def _sequences(batch: pa.RecordBatch, weights: Weights) -> Sequences:
+    """The batch's parts. One whose ``start`` is null starts from zeros."""
+    inputs, given = batch["inputs"], batch["start"]
+    starts = np.zeros((len(batch), state_width(weights)))
+    starts[np.asarray(given.is_valid())] = given.flatten().to_numpy().reshape(-1, starts.shape[1])
+    values, lengths = inputs.flatten().to_numpy(), inputs.value_lengths().to_numpy()
+    return Sequences(values, lengths, batch["key"].to_numpy(), starts)
+
+
+def _rows(matrix: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(np.arange(0, matrix.size + 1, matrix.shape[1]), matrix.ravel())
 
 
 def _matrix(rows: pa.ListArray) -> np.ndarray:

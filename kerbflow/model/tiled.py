@@ -1,7 +1,7 @@
 """Training without a shuffle per epoch.
 
-A forecast depends only on the sensors within as many links as there are graph layers. So the sensors
-are cut into compact tiles, and each tile also gets copies of those surroundings. It can then compute
+A forecast depends only on the sensors within as many links as there are graph layers. So sensors
+are cut into compact tiles, and each tile gets copies of those surroundings. It can then compute
 the exact loss and gradient of the sensors it owns, and an epoch is one pass over cached tiles.
 """
 
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from kerbflow.functions.geo import z_order
 from kerbflow.functions.vocabulary import iri_coordinates
 from kerbflow.model import tasks
-from kerbflow.model.inference import with_key
+from kerbflow.model.encoding import with_key
 from kerbflow.model.network import Dropout, Weights
 from kerbflow.model.objective import Sums, add_up
 from kerbflow.operators.ordering import rank_rows
@@ -27,19 +27,25 @@ class TileLimits:
     """The steps that a tile should own, and the most that it may hold with its surroundings."""
 
     min_owned_steps: int = 5_000
-    max_owned_steps: int = 500_000
+    max_owned_steps: int = 150_000
     max_steps: int = 2_500_000
     max_links: int = 1_000_000
 
+    def tile_count(self, steps: int, cores: int) -> int:
+        """A multiple of the cores, so that none idles, unless that makes the tiles too small."""
+        waves = math.ceil(steps / self.max_owned_steps / cores)
+        return min(waves * cores, math.ceil(steps / self.min_owned_steps))
+
 
 class TiledObjective:
     """Evaluates the model on packed tiles, one per partition."""
 
-    def __init__(self, tiles: DataFrame, count: int):
+    def __init__(self, tiles: DataFrame, count: int, precision: str):
         self._tiles = checkpoint(tiles.repartitionById(count, "tile")).persist()
-        self._count = count
+        self._count, self._precision = count, precision
 
     def evaluate(self, weights: Weights, dropout: Dropout | None, validate: bool) -> Sums:
+        weights = {name: tensor.astype(self._precision) for name, tensor in weights.items()}
         task = partial(tasks.tile_sums, weights, dropout, validate)
         return add_up(self._tiles.mapInArrow(task, tasks.SUMS_SCHEMA), self._count)
 
@@ -48,19 +54,17 @@ class TiledObjective:
 
 
 def cut_into_tiles(
-    examples: DataFrame, edges: DataFrame, hops: int, limits: TileLimits
+    examples: DataFrame, edges: DataFrame, hops: int, limits: TileLimits, precision: str = "float64"
 ) -> TiledObjective | None:
-    """Tile the examples, or return None if hubs or very long histories would overfill a tile."""
-    loads = examples.selectExpr("sensor", "size(inputs) AS steps").join(
+    """Tile the examples, or return None if a sequence has several parts or a tile is too full."""
+    loads = examples.selectExpr("sensor", "part", "size(inputs) AS steps").join(
         edges.groupBy("src").count().toDF("sensor", "links"), "sensor"
     )
     ranked = rank_rows(loads, z_order(*iri_coordinates("sensor")), "sensor")
-    steps, links = ranked.rows.selectExpr("sum(steps)", "sum(links)").first()
-    cores = examples.sparkSession.sparkContext.defaultParallelism
-    count = max(
-        math.ceil(steps / limits.max_owned_steps),
-        min(cores, math.ceil(steps / limits.min_owned_steps)),
-    )
+    steps, links, oldest = ranked.rows.selectExpr("sum(steps)", "sum(links)", "max(part)").first()
+    if oldest > 0:
+        return None
+    count = limits.tile_count(steps, examples.sparkSession.sparkContext.defaultParallelism)
     owners = ranked.rows.selectExpr(f"int(rank * {count} div {ranked.size}) AS tile", "sensor")
 
     members = owners
@@ -73,11 +77,11 @@ def cut_into_tiles(
             members = checkpoint(members)
             if _overfills(members, ranked.rows, limits):
                 return None
-    return TiledObjective(_pack(members, owners, examples, edges), count)
+    return TiledObjective(_pack(members, owners, examples, edges), count, precision)
 
 
 def _links_of(members: DataFrame, edges: DataFrame) -> DataFrame:
-    """The (tile, src, dst, weight) of the edges that leave a tile's members, self-loops included."""
+    """The (tile, src, dst, weight) of the edges that leave a tile's members, loops included."""
     return members.selectExpr("tile AS tile", "sensor AS src").join(edges, "src")
 
 
@@ -87,7 +91,9 @@ def _overfills(members: DataFrame, loads: DataFrame, limits: TileLimits) -> bool
     return not tiles.where("too_full").isEmpty()
 
 
-def _pack(members: DataFrame, owners: DataFrame, examples: DataFrame, edges: DataFrame) -> DataFrame:
+def _pack(
+    members: DataFrame, owners: DataFrame, examples: DataFrame, edges: DataFrame
+) -> DataFrame:
     """One row per tile. Copies weigh nothing, so each sensor's error counts in exactly one tile."""
     members = checkpoint(members)
     filled = (

@@ -17,6 +17,7 @@ from kerbflow.model.objective import Objective
 from kerbflow.model.tiled import TileLimits, cut_into_tiles
 from kerbflow.operators.features import SEED, TRAIN, VALIDATION
 from kerbflow.operators.history import EmptyHistoryError
+from kerbflow.operators.sequences import PART_KEY
 
 log = logging.getLogger(__name__)
 
@@ -27,7 +28,8 @@ class TrainingSettings:
 
     ``loss_in_vehicles`` weighs each standardised error by its sensor's variance, so that training
     lowers the error that the reports show. With ``keep_best_from``, the weights that are kept are
-    those with the lowest validation loss from that epoch on, rather than the last.
+    those with the lowest validation loss from that epoch on, rather than the last. ``precision`` is
+    that of the LSTM's arithmetic in tiles; the weights and their updates are always doubles.
     """
 
     epochs: int = 75
@@ -37,6 +39,7 @@ class TrainingSettings:
     seed: int = SEED
     loss_in_vehicles: bool = False
     keep_best_from: int | None = None
+    precision: str = "float64"
 
     def rate_in(self, epoch: int) -> float:
         """The learning rate of an epoch, counted from 1."""
@@ -62,7 +65,7 @@ class TrainedModel(NamedTuple):
 
     def history(self, spark: SparkSession) -> DataFrame:
         """One row per epoch. A loss is null if its split has no target."""
-        schema = pa.schema([("epoch", pa.int32()), *((name, pa.float64()) for name in Epoch._fields[1:])])
+        schema = pa.schema(dict.fromkeys(Epoch._fields, pa.float64()) | {"epoch": pa.int32()})
         rows = pa.Table.from_pylist([epoch._asdict() for epoch in self.epochs], schema)
         return spark.createDataFrame(rows).coalesce(1)
 
@@ -94,11 +97,11 @@ def train(
 ) -> TrainedModel:
     """Train from ``weights`` on the targets of the 'train' split; 'test' targets are never read.
 
-    ``examples`` has ``sensor``, ``inputs``, ``target``, ``std_flow`` and ``split``. ``edges`` are
-    their two-way convolution weights. Both are read several times, so pass checkpoints.
+    ``examples`` has ``sensor``, ``part``, ``inputs``, ``target``, ``std_flow`` and ``split``, and
+    ``edges`` their two-way convolution weights. Both are read several times, so pass checkpoints.
     """
     weighted = examples.select(
-        "sensor",
+        *PART_KEY,
         "inputs",
         F.expr(f"IF(split IN ('{TRAIN}', '{VALIDATION}'), coalesce(target, 0D), 0D) AS target"),
         _loss_weight(TRAIN, settings).alias("train_weight"),
@@ -107,7 +110,7 @@ def train(
     totals = weighted.selectExpr("sum(train_weight)", "sum(validation_weight)").first()
     if totals[0] is None:
         raise EmptyHistoryError()
-    tiled = cut_into_tiles(weighted, edges, len(graph_layers(weights)), limits)
+    tiled = cut_into_tiles(weighted, edges, len(graph_layers(weights)), limits, settings.precision)
 
     epochs, kept = [], None
     with closing(tiled or LayeredObjective(weighted, edges)) as objective:
@@ -121,7 +124,7 @@ def train(
 
 def _loss_weight(split: str, settings: TrainingSettings) -> Column:
     weight = "std_flow * std_flow" if settings.loss_in_vehicles else "1D"
-    return F.expr(f"IF(split = '{split}' AND target IS NOT NULL, {weight}, 0D)")
+    return F.expr(f"IF(part = 0 AND split = '{split}' AND target IS NOT NULL, {weight}, 0D)")
 
 
 def _replaces(epoch: Epoch, kept: Epoch | None, settings: TrainingSettings) -> bool:

@@ -11,8 +11,10 @@ HIDDEN_UNITS = 16
 GRAPH_LAYERS = 3
 
 
-def random_weights(seed: int, units: int = HIDDEN_UNITS, graph_layers: int = GRAPH_LAYERS) -> Weights:
-    """Repeatable starting weights: small uniform ones for the LSTM, Glorot's for the convolutions."""
+def random_weights(
+    seed: int, units: int = HIDDEN_UNITS, graph_layers: int = GRAPH_LAYERS
+) -> Weights:
+    """Repeatable starting weights: uniform for the LSTM, Glorot's for the convolutions."""
     generator = np.random.default_rng(seed)
 
     def uniform(limit: float, *shape: int) -> np.ndarray:

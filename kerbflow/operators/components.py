@@ -2,7 +2,7 @@
 
 Spreading labels along links takes as many shuffles as the graph is long, and road networks are very
 long. Here every pass merges each node into a neighbour of lower random priority, which shrinks the
-graph by a constant share whatever its shape (Bögeholz, Brand and Todor, 2020). Each task goes further
+graph by a constant share whatever its shape (Bögeholz, Brand and Todor, 2020). A task goes further
 and merges all that its own links connect, so few passes are needed.
 """
 

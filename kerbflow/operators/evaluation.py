@@ -52,7 +52,7 @@ def metrics_by_split(scored: DataFrame) -> DataFrame:
 
 
 def _with_actual(predictions: DataFrame, history: DataFrame) -> DataFrame:
-    """Add each sensor's last observed flow. Sensors can share a printed position, but not a name."""
+    """Add each sensor's last observed flow. Sensors can share a printed position, not a name."""
     latest = summarise(history).selectExpr("sensor", "latest_flow AS actual_flow")
     return lookup(predictions, latest, "sensor", "left")
 

@@ -1,4 +1,4 @@
-"""Model input: node numbers, sequences, training examples and the split of the sensors."""
+"""The sensors as the model sees them: numbered, and split for training and testing."""
 
 import math
 from fractions import Fraction
@@ -6,9 +6,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbflow.functions.columns import with_totals
 from kerbflow.operators.graphs import with_both_ends
-from kerbflow.operators.history import standardised, usable_deviation
 from kerbflow.operators.ordering import rank_rows
 
 TRAIN, VALIDATION, TEST = SPLITS = ("train", "validation", "test")
@@ -34,7 +32,7 @@ def with_split(
     validation_share: float = VALIDATION_SHARE,
     seed: int = SEED,
 ) -> DataFrame:
-    """Add ``split`` to one row per sensor: a share for testing, then a share of the rest to validate.
+    """Add ``split`` to one row per sensor: a share to test, then one of the rest to validate.
 
     Sensors are ranked by a seeded hash of their name and cut at exact sizes, rounded up. Unlike
     ``randomSplit``, that depends on nothing but the set of names.
@@ -45,63 +43,3 @@ def with_split(
     rank = F.col("rank")
     split = F.when(rank < tested, TEST).when(rank < tested + validated, VALIDATION).otherwise(TRAIN)
     return ranked.rows.select(*sensors.columns, split.alias("split"))
-
-
-def _in_time_order(history: DataFrame) -> DataFrame:
-    """One row per sensor with its ``flows`` in time order and its ``last_window``.
-
-    A recurrent layer has to read a sensor's flows in one piece. Only times and flows are gathered,
-    after readings and revisions have been reduced to minutes, so a row grows with the period (4 MB
-    a year) and not with how much the sensor sends.
-    """
-    steps = F.sort_array(F.collect_list(F.struct("window_start", "traffic_flow")))
-    return (
-        history.groupBy("sensor")
-        .agg(steps.alias("steps"), F.max("window_start").alias("last_window"))
-        .selectExpr("sensor", "steps.traffic_flow AS flows", "last_window")
-    )
-
-
-def _with_inputs(sensors: DataFrame) -> DataFrame:
-    """Add the mean and population deviation of ``flows``, and the standardised ``inputs``."""
-    # Summing offsets from the first flow makes the mean of a constant history exact.
-    mean = "flows[0] + aggregate(flows, 0D, (sum, flow) -> sum + (flow - flows[0])) / size(flows)"
-    squares = "aggregate(flows, 0D, (sum, flow) -> sum + pow(flow - mean_flow, 2))"
-    return (
-        sensors.withColumn("mean_flow", F.expr(mean))
-        .withColumn("std_flow", F.expr(f"sqrt({squares} / size(flows))"))
-        .withColumn("std_flow", usable_deviation(F.col("std_flow")))
-        .withColumn("inputs", F.transform("flows", standardised))
-    )
-
-
-def flow_sequences(history: DataFrame) -> DataFrame:
-    """Each sensor's whole history as raw ``flows`` and standardised ``inputs``. Gaps aren't filled."""
-    return _with_inputs(_in_time_order(history))
-
-
-def pad_sequences(sequences: DataFrame) -> DataFrame:
-    """Pad ``inputs`` with zeros to the longest history, keeping the true ``length``."""
-    longest = sequences.agg(F.max(F.size("inputs")).alias("longest"))
-    return with_totals(sequences, longest).selectExpr(
-        "sensor",
-        "size(inputs) AS length",
-        "flows",
-        "concat(inputs, array_repeat(0D, longest - size(inputs))) AS inputs",
-    )
-
-
-def held_out_examples(history: DataFrame, target_is_input: bool = False) -> DataFrame:
-    """One training example per sensor: its last flow is the target and the earlier ones are inputs.
-
-    The target takes no part in the inputs or their statistics, so that the model has to forecast
-    it. A sensor with a single flow keeps it as input and has no target, but informs its neighbours.
-    ``target_is_input`` leaves the target among the inputs, to check that a model can copy at all.
-    """
-    held_out = _in_time_order(history).selectExpr(
-        "sensor",
-        "IF(size(flows) > 1, last_window, NULL) AS target_time",
-        "IF(size(flows) > 1, element_at(flows, -1), NULL) AS target_flow",
-        "flows" if target_is_input else "slice(flows, 1, greatest(size(flows) - 1, 1)) AS flows",
-    )
-    return _with_inputs(held_out).withColumn("target", standardised("target_flow")).drop("flows")

@@ -25,7 +25,7 @@ def both_ways(links: DataFrame) -> DataFrame:
 
 
 def with_both_ends(links: DataFrame, nodes: DataFrame, how: str = "inner") -> DataFrame:
-    """Join both ends to the first column of ``nodes``, adding the others as ``src_*`` and ``dst_*``."""
+    """Join both ends to the first column of ``nodes``; others become ``src_*`` and ``dst_*``."""
     for end in PAIR:
         attributes = [f"{end}_{column}" for column in nodes.columns[1:]]
         links = lookup(links, nodes.toDF(end, *attributes), end, how)
@@ -71,7 +71,8 @@ def neighbourhoods(sensors: DataFrame, links: DataFrame, max_hops: int = 3) -> D
     for hops in range(2, max_hops + 1):
         frontier = reached.where(F.col("hops") == hops - 1).selectExpr("sensor", "member AS src")
         further = blocked_join(edges, frontier, ["src"]).select("sensor", "dst", F.lit(hops))
-        reached = reached.union(further).groupBy("sensor", "member").agg(F.min("hops").alias("hops"))
+        reached = reached.union(further)
+        reached = reached.groupBy("sensor", "member").agg(F.min("hops").alias("hops"))
         if hops < max_hops:
             reached = checkpoint(reached)
     return reached

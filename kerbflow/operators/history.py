@@ -8,7 +8,7 @@ from kerbflow.functions.geo import is_position
 from kerbflow.functions.numbers import is_finite, zero_if_tiny
 from kerbflow.functions.times import minutes, whole_seconds_between
 from kerbflow.operators.flow import current_windows
-from kerbflow.operators.graphs import links_among
+from kerbflow.operators.graphs import PAIR, with_both_ends
 from kerbflow.operators.ordering import with_lags
 from kerbflow.operators.skew import lookup
 from kerbflow.workspace import checkpoint
@@ -105,7 +105,7 @@ def zscores(history: DataFrame) -> DataFrame:
 def outages(history: DataFrame, longer_than_minutes: int = OUTAGE_MINUTES) -> DataFrame:
     """The silences in each sensor's history.
 
-    A silence that hasn't ended has no ``resumed_at`` and lasts until the newest window of any sensor.
+    An ongoing silence has no ``resumed_at`` and lasts until the newest window of any sensor.
     """
     too_late = F.col("last_seen") + minutes(longer_than_minutes)
     suspects = checkpoint(
@@ -125,23 +125,33 @@ def outages(history: DataFrame, longer_than_minutes: int = OUTAGE_MINUTES) -> Da
 def flow_correlations(history: DataFrame, links: DataFrame) -> DataFrame:
     """Pearson correlation of the flows of each linked (src, dst) over the windows that they share.
 
-    Histories travel to their links packed by day, which keeps every array bounded and sends a
-    sensor's name once per day instead of once per minute.
+    Histories travel to their links packed by day, which keeps every row bounded and sends a
+    sensor's name once per day instead of once per minute. Each link starts from its shorter
+    history, so a long one at a hub isn't copied for every neighbour.
     """
     by_window = F.map_from_entries(F.collect_list(F.struct("window_start", "traffic_flow")))
-    days = checkpoint(history.groupBy("sensor", F.to_date("window_start")).agg(by_window))
-    pairs = checkpoint(links_among(links, days.select("sensor").distinct()))
-    side_by_side = "inline(map_values(map_zip_with(mine, theirs, (start, x, y) -> struct(x, y))))"
+    days = checkpoint(
+        history.groupBy("sensor", F.to_date("window_start")).agg(by_window.alias("flows"))
+    )
+    lengths = days.groupBy("sensor").agg(F.sum(F.size("flows")).alias("length"))
+    pairs = checkpoint(
+        with_both_ends(links, lengths).selectExpr(
+            *PAIR,
+            "IF(src_length <= dst_length, src, dst) AS shorter",
+            "IF(src_length <= dst_length, dst, src) AS longer",
+        )
+    )
+    expanded = lookup(pairs, days.toDF("shorter", "day", "few"), "shorter")
     shared = (
-        pairs.join(days.toDF("src", "day", "mine"), "src")
-        .join(days.toDF("dst", "day", "theirs"), ["dst", "day"])
-        .selectExpr("src", "dst", f"{side_by_side} AS (x, y)")
-        .dropna(subset=["x", "y"])
+        lookup(expanded, days.toDF("longer", "day", "many"), ["longer", "day"])
+        .selectExpr(*PAIR, "many", "explode(few) AS (window_start, x)")
+        .selectExpr(*PAIR, "x", "try_element_at(many, window_start) AS y")
+        .where("y IS NOT NULL")
     )
     is_defined = F.expr(f"count(*) >= {MIN_SHARED_WINDOWS} AND min(x) < max(x) AND min(y) < max(y)")
     pearson = F.expr("try_divide(covar_pop(x, y), stddev_pop(x) * stddev_pop(y))")
-    scores = shared.groupBy("src", "dst").agg(
+    scores = shared.groupBy(*PAIR).agg(
         F.count("*").alias("shared_windows"),
         F.when(is_defined, zero_if_tiny(pearson)).alias("correlation"),
     )
-    return pairs.join(scores, ["src", "dst"], "left").fillna({"shared_windows": 0})
+    return pairs.select(*PAIR).join(scores, PAIR, "left").fillna({"shared_windows": 0})

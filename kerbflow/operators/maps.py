@@ -1,6 +1,7 @@
 """Map layers, as tables that any renderer can draw.
 
-``predictions`` has ``sensor``, ``longitude``, ``latitude``, ``predicted_flow`` and ``search_label``.
+``predictions`` has ``sensor``, ``longitude``, ``latitude``, ``predicted_flow`` and
+``search_label``.
 """
 
 import math
@@ -153,7 +154,8 @@ def search(predictions: DataFrame, texts: Sequence[str]) -> DataFrame:
     wanted = F.lit(list(dict.fromkeys(texts))).cast("array<string>")
     needle = ascii_lower("search_text")
     return (
-        predictions.withColumns({"label": ascii_lower("search_label"), "name": ascii_lower("sensor")})
+        predictions.withColumn("label", ascii_lower("search_label"))
+        .withColumn("name", ascii_lower("sensor"))
         .withColumn("search_text", F.explode(wanted))
         .where(F.contains("label", needle) | F.contains("name", needle))
         .select("search_text", "line_id", "sensor", "search_label", "predicted_flow")

@@ -1,7 +1,7 @@
 """Nearest-item search for points that may lie far from a crowd of items.
 
 A box around such a point would take in the whole crowd. This search goes from coarse to fine
-instead: items are grouped by their rank along a space-filling curve, those groups are grouped again,
+instead: items are grouped by rank along a space-filling curve, those groups are grouped again,
 and each point is joined level by level only to the groups that could still hold its nearest item.
 Groups are equal in size, so the depth is logarithmic however the items cluster.
 """

@@ -10,7 +10,7 @@ from kerbflow.operators.grid import points_in_boxes
 def points_in_places(points: DataFrame, places: DataFrame) -> DataFrame:
     """Each distinct row of ``points`` with the ``place_id`` of every ``boundary`` that holds it.
 
-    Inside means the even-odd rule in plain degrees, border included. Rings are never copied to their
+    Inside means the even-odd rule in plain degrees, border included. Rings are never copied to
     points. A ring is cut into bands of latitude, a point in its box meets only the edges in its own
     band, and an aggregate counts how many of them a ray to the east crosses. The bands also spread
     a large place over many tasks.

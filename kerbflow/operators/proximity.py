@@ -31,7 +31,7 @@ def _around_centres(centres: DataFrame, points: DataFrame, reach_m: str | float)
 def nearest_neighbours(sensors: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Each sensor's nearest other sensor at any distance, as (sensor, neighbour, distance_m).
 
-    Ties go to the smallest name. With ``scope``, only rows that agree in those columns see each other.
+    Ties go to the smallest name. With ``scope``, only rows equal in those columns see each other.
 
     Any other sensor bounds the distance to the nearest one, so a single box join within that bound
     is exact. The bound shrinks where sensors are dense, which keeps the candidates per sensor few
@@ -90,7 +90,7 @@ def close_pairs(sensors: DataFrame, within_m: float = NEAR_M) -> DataFrame:
 
 
 def watched_nodes(nodes: DataFrame, sensors: DataFrame, within_m: float = NEAR_M) -> DataFrame:
-    """The ``node_id`` of each road node (``x``, ``y``) with a sensor strictly within ``within_m``."""
+    """The ``node_id`` of each node (``x``, ``y``) with a sensor strictly within ``within_m``."""
     centres = nodes.select("node_id", "x", "y").toDF("node_id", *_CENTRE)
     candidates = _around_centres(centres, sensors.select(*_HERE), within_m)
     return (

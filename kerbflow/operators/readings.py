@@ -5,6 +5,8 @@ time. A *plate reading* is a count of vehicles with a usable time.
 """
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 from os.path import commonprefix
 
 from pyspark.sql import Column, DataFrame
@@ -49,16 +51,18 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     payload = F.col("payload").cast("string")
     parsed = with_json_object(messages, "record", payload, _RECORD_TYPE)
     is_object = F.col("record").isNotNull()
-    numbers = [
-        F.coalesce(f"record.{field}", F.when(is_object, _quoted_non_finite(payload, field))).alias(
-            field
-        )
-        for field in NUMBER_FIELDS
-    ]
+    may_quote = is_object & _may_hold(payload, "NaN", "Infinity")
+    quoted = {name: F.when(may_quote, _quoted_non_finite(payload, name)) for name in NUMBER_FIELDS}
+    numbers = [F.coalesce(f"record.{name}", value).alias(name) for name, value in quoted.items()]
     texts = [f"record.{field}" for field in TEXT_FIELDS]
     return parsed.select(*messages.columns, *numbers, *texts, is_object.alias("is_object"))
 
 
+def _may_hold(payload: Column, *words: str) -> Column:
+    """Whether unparsed JSON has one of the words, or an escape that could hide one."""
+    return reduce(or_, [payload.contains(text) for text in (*words, "\\u")])
+
+
 def _quoted_non_finite(payload: Column, field: str) -> Column:
     """JSON has no NaN or infinity, so senders quote them. Only rows lacking a number get here."""
     member = F.from_json(payload, f"{field} string", STRICT_JSON).getField(field)
@@ -66,7 +70,7 @@ def _quoted_non_finite(payload: Column, field: str) -> Column:
 
 
 def to_readings(records: DataFrame) -> DataFrame:
-    """Rename a feed record's fields and add ``event_time``, which is null if ``dt`` is unreadable."""
+    """Rename a feed record's fields and add ``event_time``, null if ``dt`` is unreadable."""
     return with_computed_once(records, "event_time", read_time("dt")).withColumnsRenamed(
         _READING_NAMES
     )
@@ -92,11 +96,10 @@ def plate_readings(records: DataFrame) -> DataFrame:
 def plates_in_messages(messages: DataFrame) -> DataFrame:
     """The :func:`plate_readings` among raw messages.
 
-    Parsing is most of the cost of ingest, so a message is skipped unparsed unless its text holds
-    the categories' common word, or a JSON escape that could hide it.
+    Parsing is most of the cost of ingest, so a message without the categories' common word is
+    skipped unparsed.
     """
-    payload = F.col("payload").cast("string")
-    may_count = payload.contains(commonprefix(PLATE_CATEGORIES)) | payload.contains("\\u")
+    may_count = _may_hold(F.col("payload").cast("string"), commonprefix(PLATE_CATEGORIES))
     return plate_readings(parse_messages(messages.where(may_count)))
 
 

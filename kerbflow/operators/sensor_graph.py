@@ -88,7 +88,8 @@ def link_sensors(
         .union(nearest.select(*ordered_pair("sensor", "neighbour"), F.lit(0)))
         .groupBy(*PAIR)
         .agg(F.sum("copies").alias("shared_streets"))
-        .selectExpr(*PAIR, "IF(shared_streets > 0, 'street', 'nearest') AS origin", "shared_streets")
+        .withColumn("origin", F.expr("IF(shared_streets > 0, 'street', 'nearest')"))
+        .select(*PAIR, "origin", "shared_streets")
     )
 
 

@@ -10,10 +10,12 @@ from kerbflow.session import shuffle_partitions
 from kerbflow.workspace import checkpoint
 
 BLOCK_ROWS = 2_000
-MAX_BROADCAST_KEYS = 100_000
+MAX_BROADCAST_ROWS = 200_000
 
 
-def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
+def lookup(
+    rows: DataFrame, table: DataFrame, key: str | list[str], how: str = "inner"
+) -> DataFrame:
     """Join ``rows``, in which a key may be crowded, to a ``table`` with few rows per key.
 
     Adaptive execution splits a crowded key only if both sides come straight from a shuffle. A table
@@ -23,6 +25,14 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> D
     return rows.join(fence(table), key, how)
 
 
+def sized_for_join(narrow_rows: DataFrame, count: int) -> DataFrame:
+    """Have a join broadcast this side if its ``count`` is small, and else shuffle both sides.
+
+    Spark's own estimates don't see how far exploding multiplies rows, so it might broadcast either.
+    """
+    return F.broadcast(narrow_rows) if count <= MAX_BROADCAST_ROWS else narrow_rows.hint("merge")
+
+
 def blocked_join(
     members: DataFrame, probes: DataFrame, keys: Sequence[str], block_rows: int = BLOCK_ROWS
 ) -> DataFrame:
@@ -34,17 +44,15 @@ def blocked_join(
     once, so it should be cheap to compute.
     """
     keys = list(keys)
-    crowded = (
-        members.groupBy(*keys)
-        .agg(F.ceil(F.count("*") / block_rows).alias("_blocks"))
-        .where("_blocks > 1")
-    )
-    if crowded.isEmpty():
-        return members.join(probes, keys)
-    crowded = checkpoint(crowded)
-    if crowded.count() <= MAX_BROADCAST_KEYS:
-        crowded = F.broadcast(crowded)
+    sizes = members.groupBy(*keys).count()
+    is_crowded = F.col("count") > block_rows
+    member_count, crowded_keys = sizes.agg(F.sum("count"), F.count_if(is_crowded)).first()
+    if not crowded_keys:
+        return sized_for_join(members, member_count or 0).join(probes, keys)
 
+    needed = F.ceil(F.col("count") / block_rows).alias("_blocks")
+    crowded = checkpoint(sizes.where(is_crowded).select(*keys, needed))
+    crowded = sized_for_join(crowded, crowded_keys)
     blocks = F.coalesce("_blocks", F.lit(1))
     own_block = F.pmod(F.xxhash64(*members.columns), blocks)
     every_block = F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1))
@@ -56,4 +64,4 @@ def blocked_join(
         .repartition(tasks, *keys, "_block")
         for side, block in ((members, own_block), (probes, every_block))
     )
-    return dealt.join(visiting, [*keys, "_block"]).drop("_block")
+    return dealt.hint("merge").join(visiting, [*keys, "_block"]).drop("_block")

@@ -11,7 +11,12 @@ from kerbflow.operators.triples import known_sensors, stored_flows
 
 REQUIRED_PROPERTIES = {
     terms.SENSOR: [terms.LONGITUDE, terms.LATITUDE],
-    terms.TRAFFIC_ENTRY: [terms.BELONGS_TO, terms.TRAFFIC_FLOW, terms.WINDOW_START, terms.WINDOW_END],
+    terms.TRAFFIC_ENTRY: [
+        terms.BELONGS_TO,
+        terms.TRAFFIC_FLOW,
+        terms.WINDOW_START,
+        terms.WINDOW_END,
+    ],
     terms.CONNECTION: [terms.SOURCE, terms.TARGET],
 }
 SENSOR_VALUED = [terms.BELONGS_TO, terms.SOURCE, terms.TARGET]

@@ -1,10 +1,10 @@
 """Between typed tables and the graph store's triples."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbflow.functions import vocabulary as terms
-from kerbflow.functions.columns import ColumnOrName, as_column, with_computed_once
+from kerbflow.functions.columns import ColumnOrName, as_column, fence, with_computed_once
 from kerbflow.functions.geo import is_position
 from kerbflow.functions.numbers import plain_decimal, read_number
 from kerbflow.functions.times import iso_text, read_time
@@ -22,7 +22,7 @@ def _describe(
     rdf_class: str,
     properties: dict[str, tuple[ColumnOrName, str | None]],
 ) -> DataFrame:
-    """A type triple per row, and a triple for each ``predicate: (text, datatype)`` that has text."""
+    """A type triple per row, and one for each ``predicate: (text, datatype)`` that has text."""
     statements = {terms.RDF_TYPE: (F.lit(rdf_class), None), **properties}
     objects = [
         as_column(text).alias(f"object_{index}")
@@ -81,7 +81,7 @@ def describe_links(links: DataFrame) -> DataFrame:
 
 def merge_triples(stored: DataFrame, new: DataFrame) -> DataFrame:
     """The set union of two triple tables, with the ``origin`` 'stored', 'new' or 'both'."""
-    origin = "CASE WHEN bool_and(is_new) THEN 'new' WHEN bool_or(is_new) THEN 'both' ELSE 'stored' END"
+    origin = "IF(bool_and(is_new), 'new', IF(bool_or(is_new), 'both', 'stored'))"
     return (
         stored.selectExpr(*TRIPLE_COLUMNS, "false AS is_new")
         .union(new.selectExpr(*TRIPLE_COLUMNS, "true"))
@@ -90,10 +90,13 @@ def merge_triples(stored: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
+def _types(rdf_class: str) -> Column:
+    return (F.col("predicate") == terms.RDF_TYPE) & (F.col("object_text") == rdf_class)
+
+
 def subjects_typed(triples: DataFrame, rdf_class: str) -> DataFrame:
     """Each ``subject`` of a class, once."""
-    is_member = (F.col("predicate") == terms.RDF_TYPE) & (F.col("object_text") == rdf_class)
-    return triples.where(is_member).select("subject").distinct()
+    return triples.where(_types(rdf_class)).select("subject").distinct()
 
 
 def property_values(
@@ -107,6 +110,15 @@ def property_values(
     return with_computed_once(stated, name, value).select("subject", name).dropna().distinct()
 
 
+def _class_triples(triples: DataFrame, rdf_class: str, *predicates: str) -> DataFrame:
+    """The distinct triples that type or describe a class which is a small share of the store.
+
+    The fence keeps later filters above the shuffle, so all joins among them share one scan.
+    """
+    is_relevant = F.col("predicate").isin(*predicates) | _types(rdf_class)
+    return fence(triples.where(is_relevant).drop("datatype").distinct())
+
+
 def known_sensors(triples: DataFrame) -> DataFrame:
     """Each ``sensor`` that the store types as one. Being named by an entry or link isn't enough."""
     return subjects_typed(triples, terms.SENSOR).toDF("sensor")
@@ -119,6 +131,7 @@ def unknown_sensors(sensors: DataFrame, triples: DataFrame) -> DataFrame:
 
 def stored_connections(triples: DataFrame) -> DataFrame:
     """The distinct, directed (src, dst) of the store's connections, self-loops included."""
+    triples = _class_triples(triples, terms.CONNECTION, terms.SOURCE, terms.TARGET)
     return (
         subjects_typed(triples, terms.CONNECTION)
         .join(property_values(triples, terms.SOURCE, "src"), "subject")
@@ -152,6 +165,7 @@ def stored_flows(triples: DataFrame) -> DataFrame:
 
 def stored_positions(triples: DataFrame) -> DataFrame:
     """The distinct, readable (sensor, longitude, latitude) of the typed sensors."""
+    triples = _class_triples(triples, terms.SENSOR, terms.LONGITUDE, terms.LATITUDE)
     number = read_number("object_text")
     return (
         subjects_typed(triples, terms.SENSOR)
@@ -178,13 +192,13 @@ def with_steps(history: DataFrame) -> DataFrame:
     if ranked.size == 0:
         raise EmptyHistoryError()
     firsts = ranked.rows.groupBy("sensor").agg(F.min("rank").alias("first_rank"))
-    return ranked.rows.join(firsts, "sensor").selectExpr(
+    return lookup(ranked.rows, firsts, "sensor").selectExpr(
         "sensor", "int(rank - first_rank + 1) AS step", *history.drop("sensor").columns
     )
 
 
 def typed_terms(triples: DataFrame) -> DataFrame:
-    """Distinct triples with their ``kind``, their literal as a number or time, and their ``copies``."""
+    """Distinct triples with their ``kind``, their literal as a number or time, and ``copies``."""
     datatype = F.col("datatype")
     values = {
         "number_value": F.when(datatype == terms.XSD_FLOAT, read_number("object_text")),

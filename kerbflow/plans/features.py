@@ -1,9 +1,8 @@
 """Jobs that prepare the forecast model's input from the flow log."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from kerbflow.operators import features, history
+from kerbflow.operators import features, history, sequences
 from kerbflow.operators.graphs import convolution_weights
 from kerbflow.plans import inputs
 from kerbflow.sources.outputs import save
@@ -27,7 +26,8 @@ def sensor_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def indexed_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Translate the stored connections that have history at both ends into node numbers."""
-    return features.numbered_links(inputs.connections(spark, data_dir), sensor_index(spark, data_dir))
+    numbers = sensor_index(spark, data_dir)
+    return features.numbered_links(inputs.connections(spark, data_dir), numbers)
 
 
 def sensor_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,30 +35,27 @@ def sensor_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.with_split(inputs.history(spark, data_dir).select("sensor").distinct())
 
 
-def padded_sequences(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store every sensor's standardised flows, padded to one length, and return them step by step."""
+def padded_sequences(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store every sensor's standardised flows, padded to one length; return them step by step."""
     table = f"{output_folder(spark, 'sequences', output_dir)}/sequences"
-    sequences = checkpoint(features.flow_sequences(inputs.history(spark, data_dir)))
-    return (
-        save(features.pad_sequences(sequences), table)
-        .select("sensor", "length", F.posexplode(F.arrays_zip("flows", "inputs")))
-        .selectExpr(
-            "sensor",
-            "pos + 1 AS step",
-            "col.flows AS traffic_flow",
-            "col.inputs AS input_value",
-            "pos >= length AS is_padding",
-        )
-    )
+    flows = sequences.flow_sequences(inputs.history(spark, data_dir), sequences.STORED_PART_STEPS)
+    return sequences.padded_steps(save(sequences.pad_sequences(checkpoint(flows)), table))
 
 
-def training_examples(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def training_examples(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store one example per sensor, with its last flow held out as the target. Fails if empty."""
     table = f"{output_folder(spark, 'examples', output_dir)}/examples"
-    examples = checkpoint(features.held_out_examples(inputs.history(spark, data_dir)))
-    return save(history.require_history(examples), table).selectExpr(
+    examples = sequences.held_out_examples(
+        inputs.history(spark, data_dir), part_steps=sequences.STORED_PART_STEPS
+    )
+    stored = save(history.require_history(checkpoint(examples)), table)
+    return sequences.newest_parts(stored).selectExpr(
         "sensor",
-        "bigint(size(inputs)) AS input_count",
+        "input_count",
         "mean_flow",
         "std_flow",
         "element_at(inputs, -1) AS last_input",

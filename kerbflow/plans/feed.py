@@ -10,8 +10,10 @@ from kerbflow.streaming.queries import LATENESS_MINUTES
 from kerbflow.workspace import output_folder, stage
 
 
-def feed_relay_publish(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Publish each archived feed record to a topic folder, and return what a consumer reads there."""
+def feed_relay_publish(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Publish each archived feed record to a topic folder, and return what a consumer reads."""
     topic = f"{output_folder(spark, 'relay', output_dir)}/topic"
     topics.publish_to_folder(read_for_parsing(spark, data_dir, "feed_records"), topic)
     received = readings.parse_messages(topics.read_folder(spark, topic))
@@ -33,7 +35,9 @@ def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def message_quarantine(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def message_quarantine(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Set aside, with a reason, the messages that ingest would silently lose or miscount.
 
     Beside the ``quarantine`` table, ``counts`` tells how many messages had each reason and how many

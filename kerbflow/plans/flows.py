@@ -51,7 +51,9 @@ def flow_backfill_upsert(
     return repaired.select(*flow.FLOW_KEY, *flow.TOTALS, "outcome")
 
 
-def timeseries_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def timeseries_export(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Write every logged window as a line-protocol point, to refill a time-series database."""
     path = f"{output_folder(spark, 'timeseries', output_dir)}/points"
     lines = line_protocol.to_lines(flow.current_windows(read_table(spark, data_dir, "flow_log")))

@@ -17,7 +17,8 @@ def line_protocol_points(flow: str) -> str:
         for total in ("total_plates_in", "total_plates_out", "traffic_flow")
     )
     return f"""SELECT lon AS longitude, lat AS latitude, time_ns,
-        printf('traffic_flow_data,latitude=%s,longitude=%s %s %d', lat, lon, fields, time_ns) AS line
+        printf('traffic_flow_data,latitude=%s,longitude=%s %s %d', lat, lon, fields, time_ns)
+            AS line
     FROM (
         SELECT coalesce({plain_decimal("longitude")}, 'None') AS lon,
             coalesce({plain_decimal("latitude")}, 'None') AS lat,
@@ -86,7 +87,8 @@ SELECT *, sum(net_flow) OVER (PARTITION BY place_id ORDER BY hour_start) AS bala
 
 SENSOR_OUTAGES = f"""
 WITH {HISTORY}
-SELECT *, date_diff('minute', last_seen, coalesce(resumed_at, (SELECT max(window_start) FROM history)))
+SELECT *,
+    date_diff('minute', last_seen, coalesce(resumed_at, (SELECT max(window_start) FROM history)))
     AS gap_minutes
 FROM (
     SELECT sensor, window_start AS last_seen,

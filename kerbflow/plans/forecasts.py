@@ -4,10 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbflow.model import inference
+from kerbflow.model.encoding import encode_history
 from kerbflow.model.forecasting import TUNED_SETTINGS, fit
 from kerbflow.model.training import TrainingSettings
 from kerbflow.operators.evaluation import metrics_by_split
-from kerbflow.operators.features import TRAIN, held_out_examples, with_split
+from kerbflow.operators.features import TRAIN
+from kerbflow.operators.sequences import held_out_examples, split_examples
 from kerbflow.plans import inputs
 from kerbflow.sources.outputs import save
 from kerbflow.workspace import checkpoint, output_folder
@@ -16,7 +18,7 @@ from kerbflow.workspace import checkpoint, output_folder
 def sequence_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode each sensor's whole history with the stored LSTM layers, as one row per unit."""
     history, weights = inputs.history(spark, data_dir), inputs.stored_weights(spark, data_dir)
-    encoded = inference.encode_history(history, weights)
+    encoded = encode_history(history, weights)
     return encoded.selectExpr("sensor", "posexplode(features) AS (unit_no, activation)")
 
 
@@ -29,7 +31,7 @@ def graph_convolution(spark: SparkSession, data_dir: str) -> DataFrame:
 def stored_model_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast every sensor's next net flow with the stored model."""
     weights = inputs.stored_weights(spark, data_dir)
-    encoded = checkpoint(inference.encode_history(inputs.history(spark, data_dir), weights))
+    encoded = encode_history(inputs.history(spark, data_dir), weights)
     forecasts = inference.forecast(encoded, inputs.connections(spark, data_dir), weights)
     return forecasts.drop("window_count")
 
@@ -52,9 +54,11 @@ def model_fine_tune(spark: SparkSession, data_dir: str, output_dir: str | None =
     )
 
 
-def train_loss_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Train a model from scratch, save it, and return its training and validation loss per epoch."""
-    examples = with_split(held_out_examples(inputs.history(spark, data_dir)))
+def train_loss_history(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Train a new model, save it, and return its training and validation loss per epoch."""
+    examples = split_examples(held_out_examples(inputs.history(spark, data_dir)))
     fitted = fit(examples, inputs.connections(spark, data_dir))
     fitted.save(f"{output_folder(spark, 'training', output_dir)}/model")
     return fitted.model.history(spark).drop("gradient_norm")
@@ -66,11 +70,7 @@ def tuned_forecast(spark: SparkSession, data_dir: str, output_dir: str | None =
     Returns the forecast of every held-out flow beside that flow and the mean.
     """
     folder = output_folder(spark, "tuned", output_dir)
-    examples = checkpoint(held_out_examples(inputs.history(spark, data_dir)))
-    # Sensors without a target belong to no split, but stay in the graph.
-    examples = with_split(examples.where("target IS NOT NULL")).unionByName(
-        examples.where("target IS NULL"), allowMissingColumns=True
-    )
+    examples = split_examples(held_out_examples(inputs.history(spark, data_dir)), need_target=True)
     fitted = fit(examples, inputs.connections(spark, data_dir), TUNED_SETTINGS)
     fitted.save(f"{folder}/model")
     scored = fitted.predictions().where("actual_flow IS NOT NULL")

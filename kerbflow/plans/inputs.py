@@ -45,7 +45,8 @@ def streets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def street_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid streets with their copies and reverse directions folded, as a checkpoint."""
-    return checkpoint(distinct_lines(valid_streets(read_for_parsing(spark, data_dir, "street_features"))))
+    features = read_for_parsing(spark, data_dir, "street_features")
+    return checkpoint(distinct_lines(valid_streets(features)))
 
 
 def connections(spark: SparkSession, data_dir: str) -> DataFrame:

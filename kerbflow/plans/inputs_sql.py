@@ -45,7 +45,9 @@ def readable_time(text: str) -> str:
 
 def band(flow: str) -> str:
     """A flow's colour on the map."""
-    return f"CASE WHEN {flow} < 5 THEN 'green' WHEN {flow} < 15 THEN 'orange' WHEN {flow} >= 15 THEN 'red' END"
+    return f"""CASE
+        WHEN {flow} < 5 THEN 'green' WHEN {flow} < 15 THEN 'orange' WHEN {flow} >= 15 THEN 'red'
+    END"""
 
 
 def with_geodesic(pairs: str) -> str:
@@ -87,7 +89,8 @@ def street_distances(points: str) -> str:
         SELECT *,
             (head[1] - longitude) * cos(radians(latitude)) AS x, head[2] - latitude AS y,
             (tail[1] - head[1]) * cos(radians(latitude)) AS dx, tail[2] - head[2] AS dy,
-            IF(head = tail, 0, least(greatest(-(x * dx + y * dy) / (dx * dx + dy * dy), 0), 1)) AS along
+            IF(head = tail, 0, least(greatest(-(x * dx + y * dy) / (dx * dx + dy * dy), 0), 1))
+                AS along
         FROM {points},
             (SELECT street_id, unnest(line[:-2]) AS head, unnest(line[2:]) AS tail FROM streets)
     ) GROUP BY ALL"""
@@ -103,11 +106,13 @@ def inside_places(points: str) -> str:
     WHERE latitude BETWEEN least(head.lat, tail.lat) AND greatest(head.lat, tail.lat)
     GROUP BY ALL
     HAVING bool_or(
-        (tail.lon - head.lon) * (latitude - head.lat) = (tail.lat - head.lat) * (longitude - head.lon)
+        (tail.lon - head.lon) * (latitude - head.lat)
+            = (tail.lat - head.lat) * (longitude - head.lon)
         AND longitude BETWEEN least(head.lon, tail.lon) AND greatest(head.lon, tail.lon)
     ) OR count_if(
         (head.lat > latitude) != (tail.lat > latitude)
-        AND longitude < head.lon + (tail.lon - head.lon) * (latitude - head.lat) / (tail.lat - head.lat)
+        AND longitude < head.lon
+            + (tail.lon - head.lon) * (latitude - head.lat) / (tail.lat - head.lat)
     ) % 2 = 1"""
 
 
@@ -243,7 +248,7 @@ PREDICTIONS = f"""predictions AS (
 
 def entry_triples(flow: str) -> str:
     """The triples of the rows in ``flow`` that have a position."""
-    start, end = (f"strftime({time}, '%Y-%m-%dT%H:%M:%S')" for time in ("window_start", "window_end"))
+    start, end = (f"strftime(window_{bound}, '%Y-%m-%dT%H:%M:%S')" for bound in ("start", "end"))
     return f"""SELECT sensor || '/entry_' || {start} AS subject, said.*
     FROM {flow}, LATERAL (VALUES
         ('{RDF_TYPE}', '{EX}TrafficEntry', NULL),

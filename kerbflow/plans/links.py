@@ -30,8 +30,10 @@ def _stored_graph(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFr
     return checkpoint(nodes), connections
 
 
-def sensor_graph_build(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Link the sensors within 100 metres of one street, and each to its nearest; store the links."""
+def sensor_graph_build(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Link sensors within 100 metres of one street, and each to its nearest; store the links."""
     table = f"{output_folder(spark, 'sensor-graph', output_dir)}/links"
     return save(_wanted_links(spark, data_dir, StreetRule.DISTANCE), table)
 
@@ -41,8 +43,10 @@ def sensor_graph_bbox(spark: SparkSession, data_dir: str) -> DataFrame:
     return _wanted_links(spark, data_dir, StreetRule.BOUNDING_BOX)
 
 
-def connection_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Bring the stored connections in line with the graph of all sensors, and return what changed."""
+def connection_refresh(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Bring the stored connections in line with the graph of all sensors; return what changed."""
     table = f"{output_folder(spark, 'link-refresh', output_dir)}/links"
     connections = inputs.connections(spark, data_dir)
     stored = save(connections.select(*graphs.ordered_pair("src", "dst")).distinct(), table)
@@ -58,7 +62,7 @@ def nearest_sensor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def close_sensor_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the sensors within 100 metres of each other, and those that the store can't tell apart."""
+    """Find sensors within 100 metres of each other, and those that the store can't tell apart."""
     return proximity.close_pairs(inputs.sensors(spark, data_dir))
 
 
@@ -70,7 +74,8 @@ def fallback_links(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def connection_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure every stored connection in metres, to expose links that are implausibly long."""
-    return proximity.link_lengths(inputs.connections(spark, data_dir), inputs.sensors(spark, data_dir))
+    sensors, connections = inputs.sensors(spark, data_dir), inputs.connections(spark, data_dir)
+    return proximity.link_lengths(connections, sensors)
 
 
 def neighbour_flow_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,7 +104,8 @@ def hops_to_congestion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell each sensor how many links away the nearest sensor with a red prediction is."""
     nodes, connections = _stored_graph(spark, data_dir)
     red = inputs.usable_predictions(spark, data_dir).where(F.col("predicted_flow") >= RED_FROM)
-    sources = checkpoint(nodes.join(red.selectExpr("sensor AS node").distinct(), "node", "left_semi"))
+    red_nodes = red.selectExpr("sensor AS node").distinct()
+    sources = checkpoint(nodes.join(red_nodes, "node", "left_semi"))
     steps = graphs.both_ways(connections).withColumns(
         {"length": F.lit(1), "locality": z_order(*iri_coordinates("src"))}
     )

@@ -11,7 +11,9 @@ from kerbflow.plans.inputs_sql import (
     with_geodesic,
 )
 
-_ENDS = "one.longitude AS lon1, one.latitude AS lat1, other.longitude AS lon2, other.latitude AS lat2"
+_ENDS = (
+    "one.longitude AS lon1, one.latitude AS lat1, other.longitude AS lon2, other.latitude AS lat2"
+)
 
 _ALL_PAIRS = f"""SELECT one.sensor, other.sensor AS neighbour, {_ENDS}
 FROM sensors AS one, sensors AS other WHERE one.sensor != other.sensor"""
@@ -24,7 +26,8 @@ NEAREST = f"""distances AS ({with_geodesic(_ALL_PAIRS)}), nearest AS MATERIALIZE
     SELECT sensor, neighbour, distance_m FROM distances
     QUALIFY row_number() OVER (PARTITION BY sensor ORDER BY distance_m, neighbour) = 1
 ), nearest_pairs AS (
-    SELECT least(sensor, neighbour) AS src, greatest(sensor, neighbour) AS dst, count(*) = 2 AS mutual
+    SELECT least(sensor, neighbour) AS src, greatest(sensor, neighbour) AS dst,
+        count(*) = 2 AS mutual
     FROM nearest GROUP BY ALL
 )"""
 
@@ -83,7 +86,8 @@ SELECT src, dst, count(y) AS shared_windows,
         IF(abs(corr(x, y)) <= 1e-9, 0, corr(x, y)), NULL) AS correlation
 FROM neighbours
 JOIN (SELECT sensor AS src, window_start, traffic_flow AS x FROM history) USING (src)
-LEFT JOIN (SELECT sensor AS dst, window_start, traffic_flow AS y FROM history) USING (dst, window_start)
+LEFT JOIN (SELECT sensor AS dst, window_start, traffic_flow AS y FROM history)
+    USING (dst, window_start)
 WHERE src < dst GROUP BY src, dst
 """
 

@@ -60,7 +60,7 @@ def live_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = Non
 def ingest_restart(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rehearse a restart: ingest half of the archive, stop, and resume from the checkpoint.
 
-    Open windows and the lateness limit carry over. ``last_run`` is the run that last changed a window.
+    Open windows and the lateness limit carry over. ``last_run`` is the last to change a window.
     """
     folder = output_folder(spark, "restart", output_dir)
     table = UpsertTable(spark, f"{folder}/flow", f"{FLOW_SCHEMA}, last_run int", FLOW_KEY, None)
@@ -131,7 +131,9 @@ def stream_late_readings(
     return report.rows()
 
 
-def stream_new_sensors(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_new_sensors(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Announce, once, each sensor in the stream that the graph store doesn't know."""
     folder = output_folder(spark, "new-sensors", output_dir)
     known = checkpoint(known_sensors(read_table(spark, data_dir, "store_triples")))
@@ -163,7 +165,9 @@ def stream_delivery_links(
     return links.table.rows()
 
 
-def stream_live_bands(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_live_bands(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Keep a live map table with each sensor's latest net flow and its colour."""
     folder = output_folder(spark, "live-bands", output_dir)
     summaries = SensorSummaries(spark, f"{folder}/summaries")
@@ -181,8 +185,10 @@ def stream_sensor_stats(
     return summaries.statistics()
 
 
-def stream_flow_alerts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Flag the live minutes that lie more than three deviations from the sensor's logged history."""
+def stream_flow_alerts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Flag live minutes that lie more than three deviations from the sensor's logged history."""
     folder = output_folder(spark, "alerts", output_dir)
     alerts = FlowAlerts(spark, f"{folder}/alerts", inputs.history(spark, data_dir))
     _send_flow(spark, data_dir, folder, alerts)

@@ -25,7 +25,8 @@ _DELIVERIES = f"""{_STREAM}, delivered AS (
     SELECT *, (window_start + INTERVAL 4 MINUTES <= newest_before) IS TRUE AS is_late
     FROM delivered JOIN (
         SELECT delivery, max(max(event_time))
-            OVER (ORDER BY delivery ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS newest_before
+            OVER (ORDER BY delivery ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+            AS newest_before
         FROM delivered GROUP BY delivery
     ) USING (delivery)
 )"""
@@ -40,7 +41,8 @@ WITH {_STREAM}, runs AS (
 )
 SELECT sensor, window_start, {FLOW_SUMS}, max(run) AS last_run FROM runs
 WHERE (
-    run = 2 AND window_start + INTERVAL 4 MINUTES <= (SELECT max(event_time) FROM runs WHERE run = 1)
+    run = 2
+    AND window_start + INTERVAL 4 MINUTES <= (SELECT max(event_time) FROM runs WHERE run = 1)
 ) IS NOT TRUE
 GROUP BY ALL
 """

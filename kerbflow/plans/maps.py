@@ -16,7 +16,7 @@ SAVED_SEARCHES = ("-41.00", ", -0.00", "SENSOR_0.00")
 
 
 def write_map_layers(lines: DataFrame, folder: str) -> DataFrame:
-    """Write ``markers``, ``heat_points`` and ``invalid_lines`` from CSV lines; return the markers."""
+    """Write ``markers``, ``heat_points`` and ``invalid_lines`` from lines; return the markers."""
     parsed = checkpoint(parse_lines(lines))
     save(parsed.where("NOT is_valid").select("line_id", "line_text"), f"{folder}/invalid_lines")
     predictions = parsed.where("is_valid")

@@ -7,7 +7,8 @@ _PIXELS = """256 * 2 ** zoom * (longitude + 180) / 360 AS x,
 
 MAP_EXTENT = f"""
 WITH {PREDICTIONS}
-SELECT count(*) AS point_count, avg(latitude) AS center_latitude, avg(longitude) AS center_longitude,
+SELECT count(*) AS point_count,
+    avg(latitude) AS center_latitude, avg(longitude) AS center_longitude,
     min(latitude) AS min_latitude, max(latitude) AS max_latitude,
     min(longitude) AS min_longitude, max(longitude) AS max_longitude,
     min(predicted_flow) FILTER (isfinite(predicted_flow)) AS min_flow,
@@ -48,7 +49,8 @@ SEARCH_SENSORS = f"""
 WITH {PREDICTIONS}
 SELECT search_text, line_id, sensor, search_label, predicted_flow
 FROM predictions, (VALUES ('-41.00'), (', -0.00'), ('SENSOR_0.00')) AS texts(search_text)
-WHERE contains(lower(search_label), lower(search_text)) OR contains(lower(sensor), lower(search_text))
+WHERE contains(lower(search_label), lower(search_text))
+    OR contains(lower(sensor), lower(search_text))
 """
 
 STREET_PREDICTED_TRAFFIC = f"""

@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbflow.functions.numbers import is_finite
-from kerbflow.model.forecasting import TUNED_SETTINGS, fit
+from kerbflow.model.forecasting import STANDARD_SETTINGS, TUNED_SETTINGS, fit
 from kerbflow.model.training import TrainingSettings
 from kerbflow.operators.evaluation import metrics_by_split
-from kerbflow.operators.features import TEST, held_out_examples, with_split
+from kerbflow.operators.features import TEST
 from kerbflow.operators.history import require_history
+from kerbflow.operators.sequences import held_out_examples, split_examples
 from kerbflow.operators.triples import stored_connections, stored_history, stored_positions
 from kerbflow.plans.maps import write_map_layers
 from kerbflow.sources import prediction_csv
@@ -22,7 +23,7 @@ from kerbflow.workspace import output_folder
 def train_and_publish(
     triples: DataFrame,
     folder: str,
-    settings: TrainingSettings = TrainingSettings(),
+    settings: TrainingSettings = STANDARD_SETTINGS,
     test_only: bool = True,
 ) -> tuple[DataFrame, DataFrame]:
     """Train on one snapshot of a graph store and publish the outcome under ``folder``.
@@ -31,7 +32,7 @@ def train_and_publish(
     or for all, and the ``map`` layers from that CSV. It returns all predictions and the markers.
     """
     history = stored_history(triples).where(is_finite("traffic_flow"))
-    examples = require_history(with_split(held_out_examples(history)))
+    examples = require_history(split_examples(held_out_examples(history)))
     fitted = fit(examples, stored_connections(triples), settings)
     fitted.save(f"{folder}/model")
     predictions = fitted.predictions()
@@ -61,7 +62,7 @@ def forecast_train_export(
 def feed_to_map_refresh(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Ingest the waiting messages, relink the sensors, retrain, and return the new map's markers."""
+    """Ingest waiting messages, relink the sensors, retrain, and return the new map's markers."""
     folder = output_folder(spark, "refresh", output_dir)
     streets = valid_streets(read_for_parsing(spark, data_dir, "street_features"))
     ingest = Ingest(spark, f"{folder}/ingest", streets)

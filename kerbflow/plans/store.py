@@ -51,7 +51,7 @@ def entry_triples_merge(
 
 
 def sensor_triples(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Describe the logged sensors that the store never registered, and whose history it so hides."""
+    """Describe the logged sensors that the store never registered, which hides their history."""
     sensors = sensor_positions(read_table(spark, data_dir, "flow_log"))
     return triples.describe_sensors(triples.unknown_sensors(sensors, _store(spark, data_dir)))
 
@@ -65,7 +65,7 @@ def connection_triples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ntriples_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Dump the store as N-Triples, prove that the files load back unchanged, and return their lines."""
+    """Dump the store as N-Triples, prove that the files load back unchanged; return their lines."""
     path = f"{output_folder(spark, 'store-dump', output_dir)}/ntriples"
     store = _store(spark, data_dir)
     ntriples.write_statements(store.distinct(), path)

@@ -36,7 +36,8 @@ _STORED_HISTORY = f"""{_ENTRIES}, stored_history AS (
 SENSOR_HISTORY = f"""
 WITH {_STORED_HISTORY}
 SELECT sensor,
-    row_number() OVER (PARTITION BY sensor ORDER BY window_start, traffic_flow, longitude, latitude)::INT
+    row_number() OVER (PARTITION BY sensor
+        ORDER BY window_start, traffic_flow, longitude, latitude)::INT
     AS step, * EXCLUDE (sensor)
 FROM stored_history
 """
@@ -76,12 +77,16 @@ SENSOR_TRIPLES = f"WITH {SENSORS} {unknown_sensor_triples('sensors')}"
 
 CONNECTION_TRIPLES = f"""
 WITH {SENSORS}, {NEAREST}, spelt AS (
-    SELECT sensor AS name, {plain_decimal("longitude")} || '_' || {plain_decimal("latitude")} AS place
+    SELECT sensor AS name,
+        {plain_decimal("longitude")} || '_' || {plain_decimal("latitude")} AS place
     FROM sensors
 )
-SELECT '{EX}edge_' || source.place || '_to_' || target.place AS subject, said.*, NULL::VARCHAR AS datatype
-FROM nearest JOIN spelt AS source ON source.name = sensor JOIN spelt AS target ON target.name = neighbour,
-    LATERAL (VALUES ('{RDF_TYPE}', '{EX}Connection'), ('{EX}source', sensor), ('{EX}target', neighbour))
+SELECT '{EX}edge_' || source.place || '_to_' || target.place AS subject, said.*,
+    NULL::VARCHAR AS datatype
+FROM nearest JOIN spelt AS source ON source.name = sensor
+JOIN spelt AS target ON target.name = neighbour,
+    LATERAL (VALUES ('{RDF_TYPE}', '{EX}Connection'),
+        ('{EX}source', sensor), ('{EX}target', neighbour))
     AS said(predicate, object_text)
 WHERE sensor < neighbour OR (neighbour, sensor) NOT IN (SELECT sensor, neighbour FROM nearest)
 """
@@ -90,7 +95,8 @@ NTRIPLES_EXPORT = r"""
 SELECT printf('<%s> <%s> %s .', subject, predicate, IF(
     datatype IS NULL,
     '<' || object_text || '>',
-    '"' || object_text.replace('\', '\\').replace('"', '\"').replace(chr(10), '\n').replace(chr(13), '\r')
+    '"' || object_text.replace('\', '\\').replace('"', '\"')
+        .replace(chr(10), '\n').replace(chr(13), '\r')
         || '"^^<' || datatype || '>'
 )) AS line
 FROM (SELECT DISTINCT * FROM store_triples)
@@ -128,6 +134,8 @@ END AS status
 FROM history FULL JOIN (
     SELECT sensor, window_start, list(traffic_flow) AS flows FROM entries GROUP BY ALL
 ) USING (sensor, window_start)
-WHERE window_start BETWEEN (SELECT min(window_start) FROM history) AND (SELECT max(window_start) FROM history)
-    AND window_start BETWEEN (SELECT min(window_start) FROM entries) AND (SELECT max(window_start) FROM entries)
+WHERE window_start BETWEEN (SELECT min(window_start) FROM history)
+        AND (SELECT max(window_start) FROM history)
+    AND window_start BETWEEN (SELECT min(window_start) FROM entries)
+        AND (SELECT max(window_start) FROM entries)
 """

@@ -17,14 +17,17 @@ def _road_graph(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFram
 
 
 def street_network_export(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    folder_per_place: bool = False,
 ) -> DataFrame:
-    """Save each place's drivable streets as GeoJSON, and summarise the features that were written."""
+    """Save each place's drivable streets as GeoJSON, and summarise the written features."""
     path = f"{output_folder(spark, 'street-export', output_dir)}/streets"
     places = read_table(spark, data_dir, "place_boundaries")
     networks = roads.place_networks(*_road_graph(spark, data_dir), places)
-    geojson.write_features(networks, path, "place_id")
-    return geojson.read_features(spark, path, "place_id").selectExpr(
+    geojson.write_features(networks, path, folder_per_place)
+    return geojson.read_features(spark, path).selectExpr(
         "place_id",
         "link_id",
         "u",
@@ -69,7 +72,8 @@ def street_geojson_import(
 def road_edge_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the vertices of every road link's line, so that the whole road graph can be drawn."""
     links, nodes = _road_graph(spark, data_dir)
-    return roads.line_vertices(roads.road_lines(links.select("link_id", "u", "v", "geometry"), nodes))
+    lines = roads.road_lines(links.select("link_id", "u", "v", "geometry"), nodes)
+    return roads.line_vertices(lines)
 
 
 def street_bbox_matches(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,7 +26,8 @@ WITH {_ROADS}, vertices AS (
     SELECT link_id, unnest(line).lon AS longitude, unnest(line).lat AS latitude FROM drivable
 )
 SELECT DISTINCT place_id, link_id, u, v, link_key, oneway, length_m, len(line)::INT AS vertex_count,
-    line[1].lon AS start_lon, line[1].lat AS start_lat, line[-1].lon AS end_lon, line[-1].lat AS end_lat
+    line[1].lon AS start_lon, line[1].lat AS start_lat,
+    line[-1].lon AS end_lon, line[-1].lat AS end_lat
 FROM ({inside_places("vertices")}) JOIN drivable USING (link_id)
 """
 
@@ -77,7 +78,8 @@ WITH RECURSIVE {_ROADS}, steps AS MATERIALIZED (
     SELECT origin, v FROM reaches JOIN steps ON u = node_id WHERE v > origin
 )
 SELECT *, rank() OVER (ORDER BY component_size DESC, component) = 1 AS is_main FROM (
-    SELECT node_id, min(origin) AS component, count(*) OVER (PARTITION BY min(origin)) AS component_size
+    SELECT node_id, min(origin) AS component,
+        count(*) OVER (PARTITION BY min(origin)) AS component_size
     FROM reaches GROUP BY node_id
 )
 """

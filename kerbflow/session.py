@@ -65,7 +65,7 @@ def is_local(spark: SparkSession) -> bool:
 def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """Run independent steps at the same time and return their results, or the first failure.
 
-    Jobs on sensors and streets are too small to fill a cluster, so in turn they would leave it idle.
+    Jobs on sensors and streets can't fill a cluster, so in turn they would leave it idle.
     All steps have ended when this returns or raises.
     """
     with ThreadPoolExecutor(len(steps)) as pool:

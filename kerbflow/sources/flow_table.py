@@ -27,7 +27,8 @@ def read_flow(spark: SparkSession, path: str, schema: str = FLOW_SCHEMA) -> Data
     """Read the table, including the ``flow_date`` by which readers can skip partitions."""
     schema = f"{schema}, flow_date date"
     complete = set(numbers_in(spark, path, COMPLETE_VERSIONS))
-    written = [(int(number), date) for number, date in matches(spark, path, "version=*/flow_date=*")]
+    found = matches(spark, path, "version=*/flow_date=*")
+    written = [(int(number), date) for number, date in found]
     current = {date: number for number, date in sorted(written) if number in complete}
     if not current:
         return empty_table(spark, schema)

@@ -15,7 +15,7 @@ def _locate(spark: SparkSession, path: str):
 
 
 def matches(spark: SparkSession, folder: str, pattern: str) -> list[tuple[str, ...]]:
-    """For each path in ``folder`` that fits a pattern such as ``a=*/b=*``, what its stars stand for."""
+    """For each path in ``folder`` that fits a glob like ``a=*/b=*``, what its stars stand for."""
     file_system, glob = _locate(spark, f"{folder}/{pattern}")
     paths = _java(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(file_system.globStatus(glob))
     # Fetching the listing as one string spares a call into the JVM for every path.

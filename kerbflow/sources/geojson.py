@@ -5,22 +5,23 @@ from pyspark.sql import functions as F
 
 from kerbflow.functions.geo import MAX_LATITUDE, MAX_LONGITUDE
 from kerbflow.functions.text import with_json_object
-from kerbflow.session import shuffle_partitions
 from kerbflow.sources.outputs import publish, resolve
 
 _FEATURE_TYPE = """struct<
     properties: struct<
-        link_id: bigint, u: bigint, v: bigint, key: bigint, oneway: boolean, length: double
+        place_id: bigint, link_id: bigint,
+        u: bigint, v: bigint, key: bigint, oneway: boolean, length: double
     >,
     geometry: struct<type: string, coordinates: array<array<double>>>
 >"""
 
 # Columns that go by another name among a feature's properties.
 _PROPERTY_NAMES = {"link_key": "key", "length_m": "length"}
+_PLACE_PROPERTY = r'"place_id":-?\d+,'
 
 
 def parse_features(features: DataFrame) -> DataFrame:
-    """Add the properties and ``geometry`` of each ``feature``, and its ``problem`` if it isn't a street.
+    """Add the properties and ``geometry`` of each ``feature``, and its ``problem``, if any.
 
     A street is a LineString of two or more positions. A property of the wrong type is just null.
     """
@@ -28,6 +29,7 @@ def parse_features(features: DataFrame) -> DataFrame:
         AND abs(get(pair, 0)) <= {MAX_LONGITUDE} AND abs(get(pair, 1)) <= {MAX_LATITUDE}"""
     return with_json_object(features, "parsed", F.col("feature"), _FEATURE_TYPE).selectExpr(
         *features.columns,
+        "parsed.properties.place_id",
         "parsed.properties.link_id",
         "parsed.properties.u",
         "parsed.properties.v",
@@ -35,7 +37,8 @@ def parse_features(features: DataFrame) -> DataFrame:
         "parsed.properties.oneway",
         "parsed.properties.length AS length_m",
         """transform(
-            parsed.geometry.coordinates, pair -> named_struct('lon', get(pair, 0), 'lat', get(pair, 1))
+            parsed.geometry.coordinates,
+            pair -> named_struct('lon', get(pair, 0), 'lat', get(pair, 1))
         ) AS geometry""",
         f"""CASE
             WHEN parsed IS NULL THEN 'not_object'
@@ -51,16 +54,16 @@ def valid_streets(features: DataFrame) -> DataFrame:
     return parse_features(features).where("problem IS NULL").select("street_id", "geometry")
 
 
-def write_features(lines: DataFrame, path: str, group: str) -> None:
-    """Write lines as one feature per text line, in one folder per value of ``group``.
+def write_features(lines: DataFrame, path: str, folder_per_place: bool = False) -> None:
+    """Write lines as one feature per text line, place by place.
 
-    Every other column but ``geometry`` becomes a property. Unlike a FeatureCollection, such files
-    can be written and read in parallel, so a large group simply gets several.
+    Every column but ``geometry`` becomes a property. Unlike a FeatureCollection, such files can be
+    written and read in parallel: a large place runs on through several, and small places share one.
+    ``folder_per_place`` keeps them apart instead, which suits only a modest number of places.
     """
     properties = [
         F.col(column).alias(_PROPERTY_NAMES.get(column, column))
-        for column in lines.columns
-        if column not in (group, "geometry")
+        for column in lines.drop("geometry").columns
     ]
     feature = F.struct(
         F.lit("Feature").alias("type"),
@@ -70,31 +73,36 @@ def write_features(lines: DataFrame, path: str, group: str) -> None:
             F.expr("transform(geometry, vertex -> array(vertex.lon, vertex.lat)) AS coordinates"),
         ).alias("geometry"),
     )
-    grouped = lines.repartitionByRange(shuffle_partitions(lines.sparkSession), group, "link_id")
     text = F.to_json(feature, {"ignoreNullFields": "false"})
-    publish(grouped.select(group, text), path, "text", partition_by=group)
+    grouped = lines.orderBy("place_id", "link_id")
+    if folder_per_place:
+        publish(grouped.select("place_id", text), path, "text", partition_by="place_id")
+    else:
+        publish(grouped.select(text), path, "text")
 
 
-def read_features(spark: SparkSession, path: str, group: str) -> DataFrame:
-    """Read and parse what :func:`write_features` wrote for a numeric ``group``."""
-    from_folder = F.regexp_extract("_metadata.file_path", rf"/{group}=(-?\d+)/[^/]*$", 1)
-    features = spark.read.text(resolve(spark, path), recursiveFileLookup=True).select(
-        from_folder.cast("bigint").alias(group), F.col("value").alias("feature")
-    )
+def read_features(spark: SparkSession, path: str) -> DataFrame:
+    """Read and parse what :func:`write_features` wrote."""
     # JSON has no NaN or infinity, so the writer put such a length in quotes.
     quoted = F.get_json_object("feature", "$.properties.length").try_cast("double")
-    return parse_features(features).withColumn("length_m", F.coalesce("length_m", quoted))
+    features = parse_features(_feature_lines(spark, path))
+    return features.withColumn("length_m", F.coalesce("length_m", quoted))
 
 
 def read_street_file(spark: SparkSession, path: str, collection: bool = False) -> DataFrame:
     """Read (street_id, feature) from files of one feature per line, or from FeatureCollections.
 
-    Files carry no ids, so a street is named by a hash of its text. A collection can't be split, so
-    large networks should come as many files or as lines.
+    Files carry no ids, so a street is named by a hash of its text, and counts once however many
+    places list it. A collection can't be split, so large networks should come as lines.
     """
     if collection:
         documents = spark.read.schema("features array<string>").json(path, multiLine=True)
         features = documents.select(F.explode("features").alias("feature"))
     else:
-        features = spark.read.text(resolve(spark, path), recursiveFileLookup=True).toDF("feature")
-    return features.distinct().select(F.xxhash64("feature").alias("street_id"), "feature")
+        features = _feature_lines(spark, path)
+    streets = features.select(F.regexp_replace("feature", _PLACE_PROPERTY, "").alias("feature"))
+    return streets.distinct().select(F.xxhash64("feature").alias("street_id"), "feature")
+
+
+def _feature_lines(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.text(resolve(spark, path), recursiveFileLookup=True).toDF("feature")

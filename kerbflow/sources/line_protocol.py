@@ -16,7 +16,7 @@ NO_FIELDS = "# no fields: "
 
 
 def to_lines(flow: DataFrame) -> DataFrame:
-    """One ``line`` per flow row: coordinates as tags, finite totals as fields, start in nanoseconds."""
+    """One ``line`` per flow row: coordinates as tags, finite totals as fields, and its start."""
     fields = [
         F.concat(F.lit(f"{total}="), F.regexp_replace(plain_decimal(total), r"\.0$", ""))
         for total in TOTALS
@@ -43,7 +43,7 @@ def to_lines(flow: DataFrame) -> DataFrame:
 
 
 def with_point_key(lines: DataFrame) -> DataFrame:
-    """Add what identifies each line's point: the tags ``longitude`` and ``latitude``, and ``time_ns``."""
+    """Add what identifies a point: the tags ``longitude`` and ``latitude``, and ``time_ns``."""
     return lines.select(
         F.regexp_extract("line", ",longitude=([^, ]*)", 1).alias("longitude"),
         F.regexp_extract("line", ",latitude=([^, ]*)", 1).alias("latitude"),

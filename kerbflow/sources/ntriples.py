@@ -42,7 +42,7 @@ def from_statements(lines: DataFrame) -> DataFrame:
 
 
 def _unescape(escaped: Column) -> Column:
-    """Split at escaped backslashes first, so that one followed by ``n`` isn't read as a line feed."""
+    """Split at escaped backslashes first, so that one followed by ``n`` isn't a line feed."""
 
     def restore(piece: Column) -> Column:
         for character, spelling in _ESCAPES[1:]:

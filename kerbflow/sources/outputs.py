@@ -1,6 +1,6 @@
 """Outputs that a rerun replaces without deleting anything.
 
-Each write goes to a new ``version=N`` folder, and the newest complete one is the output. Overwriting
+Each write makes a new ``version=N`` folder, and the newest complete one is the output. Overwriting
 in place would lose the old output if the job failed halfway, and break whoever is reading it.
 """
 

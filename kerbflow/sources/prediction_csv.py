@@ -23,7 +23,7 @@ _UNBRACKETED = "substring(sensor, 2, length(sensor) - 2) AS sensor"
 
 
 def write_predictions(predictions: DataFrame, path: str) -> None:
-    """Write (sensor, longitude, latitude, predicted_flow) with a header, replacing an earlier export."""
+    """Write (sensor, longitude, latitude, predicted_flow) with a header, as the new export."""
     rows = predictions.selectExpr("'<' || sensor || '>'", "longitude", "latitude", "predicted_flow")
     publish(rows.toDF(*CSV_COLUMNS), path, "csv", header=True)
 

@@ -42,7 +42,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table whose rows cost far more to parse than to shuffle, so that every core gets some."""
+    """Read a table whose rows cost far more to parse than to shuffle, spread over all cores."""
     table = read_table(spark, data_dir, name)
     return table.repartition(cores) if (cores := cores_to_fill(table)) else table
 

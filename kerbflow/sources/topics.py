@@ -1,6 +1,6 @@
 """The message topic between the feed relay and the ingest job: in Kafka, or as a folder.
 
-Readers yield ``payload`` and ``received_at``. The Kafka functions need Spark's Kafka connector on the
+Readers yield ``payload`` and ``received_at``. The Kafka functions need Spark's connector on the
 class path, and callers pass credentials and TLS settings in ``options``.
 """
 
@@ -46,7 +46,7 @@ def publish_to_kafka(
 def subscribe_to_kafka(
     spark: SparkSession, servers: str, topic: str, options: Mapping[str, str] | None = None
 ) -> DataFrame:
-    """Stream a Kafka topic: from its newest message at first, and from the checkpoint after that."""
+    """Stream a Kafka topic: from its newest message at first, and later from the checkpoint."""
     settings = {
         "kafka.bootstrap.servers": servers,
         "subscribe": topic,

@@ -3,24 +3,27 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from kerbflow.operators.flow import FLOW_COLUMNS, current_windows
 from kerbflow.operators.sensor_graph import StreetRule, distinct_lines
+from kerbflow.session import side_by_side
+from kerbflow.sources.endpoints import Sender, send_points, send_triple_changes
+from kerbflow.sources.flow_table import read_flow, upsert_flow
 from kerbflow.streaming.linking import SensorGraph
 from kerbflow.streaming.queries import running_flow, start_flow_updates
 from kerbflow.streaming.stores import GraphStore, PointStore, flow_store
+from kerbflow.streaming.tables import BatchFolders
 from kerbflow.workspace import checkpoint
 
 
-def graph_store(spark: SparkSession, folder: str) -> GraphStore:
-    """The graph store of the ingest service that runs in ``folder``."""
-    return GraphStore(spark, f"{folder}/graph")
-
-
 class Ingest:
     """Turns messages into net flow per sensor and minute, and keeps four stores under ``folder``.
 
     ``flow`` is the flow table and ``points`` the same rows for a time-series database.
     ``sensor_graph`` links the sensors along ``streets``, and ``graph`` holds entries, sensors and
     links as triples. Starting again on the same folder resumes where the last run stopped.
+
+    Given a ``timeseries_database`` or a ``graph_database``, each batch is also sent there, and
+    isn't committed until it has arrived.
     """
 
     def __init__(
@@ -29,8 +32,11 @@ class Ingest:
         folder: str,
         streets: DataFrame,
         rule: StreetRule = StreetRule.DISTANCE,
+        timeseries_database: Sender | None = None,
+        graph_database: Sender | None = None,
     ):
         self._folder = folder
+        self._timeseries_database, self._graph_database = timeseries_database, graph_database
         self.flow = flow_store(spark, f"{folder}/flow")
         self.points = PointStore(spark, f"{folder}/points")
         self.graph = graph_store(spark, folder)
@@ -38,10 +44,45 @@ class Ingest:
         self.sensor_graph = SensorGraph(spark, f"{folder}/sensor_graph", lines, rule)
 
     def start(self, messages: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Work off the waiting messages and stop, or keep running with a batch every ``interval``."""
-        sinks = [self.flow.apply, self.points, self.graph, self._relink]
+        """Work off the waiting messages and stop, or run on with a batch every ``interval``."""
+        sinks = [self.flow.apply, self._update_points, self._update_graph]
         return start_flow_updates(running_flow(messages), self._folder, sinks, interval)
 
+    def _update_points(self, flow: DataFrame, batch_id: int) -> None:
+        self.points(flow, batch_id)
+        if self._timeseries_database:
+            send_points(self.points.lines.read([batch_id]), self._timeseries_database)
+
+    def _update_graph(self, flow: DataFrame, batch_id: int) -> None:
+        side_by_side(
+            flow.sparkSession,
+            lambda: self.graph(flow, batch_id),
+            lambda: self._relink(flow, batch_id),
+        )
+        if self._graph_database:
+            send_triple_changes(self.graph.changes(batch_id), self._graph_database)
+
     def _relink(self, flow: DataFrame, batch_id: int) -> None:
         if self.sensor_graph(flow, batch_id):
             self.graph.update_connections(self.sensor_graph.links.changes(batch_id), batch_id)
+
+
+def graph_store(spark: SparkSession, folder: str) -> GraphStore:
+    """The graph store of the ingest service that runs in ``folder``."""
+    return GraphStore(spark, f"{folder}/graph")
+
+
+def file_flow_by_date(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the flows that ingest has logged since the last call into ``{folder}/flow_by_date``.
+
+    Readers of that table, which is returned, can skip dates and never meet an outdated revision.
+    It may run beside the service, and one that fails halfway is simply done again by the next.
+    """
+    table = f"{folder}/flow_by_date"
+    log = flow_store(spark, f"{folder}/flow").log
+    filings = BatchFolders(spark, f"{folder}/filings", "outcome string, count bigint")
+    filed_up_to = max(filings.batch_ids(), default=-1)
+    if waiting := [batch_id for batch_id in log.batch_ids() if batch_id > filed_up_to]:
+        merged = upsert_flow(current_windows(log.read(waiting)).select(*FLOW_COLUMNS), table)
+        filings.write(merged.where("outcome != 'kept'").groupBy("outcome").count(), waiting[-1])
+    return read_flow(spark, table)

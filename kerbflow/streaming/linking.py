@@ -26,7 +26,8 @@ class SensorRegistry:
         self._known = known
 
     def __call__(self, plates: DataFrame, batch_id: int) -> None:
-        registered = self.table.rows(before=batch_id).selectExpr("sensor", "first_received AS noted")
+        registered = self.table.rows(before=batch_id)
+        registered = registered.selectExpr("sensor", "first_received AS noted")
         self.table.apply(
             positioned_sensors(plates, F.min("received_at").alias("first_received"))
             .join(self._known, "sensor", "left_anti")
@@ -45,7 +46,11 @@ class SensorGraph:
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, lines: DataFrame, rule: StreetRule = StreetRule.DISTANCE
+        self,
+        spark: SparkSession,
+        path: str,
+        lines: DataFrame,
+        rule: StreetRule = StreetRule.DISTANCE,
     ):
         self.sensors = UpsertTable(spark, f"{path}/sensors", _SENSOR_SCHEMA, ["sensor"])
         self.links = UpsertTable(spark, f"{path}/links", _LINK_SCHEMA, PAIR)

@@ -8,10 +8,12 @@ from kerbflow.functions.columns import with_totals
 from kerbflow.functions.geo import is_position
 from kerbflow.functions.numbers import finite_or_null, is_finite
 from kerbflow.functions.times import minutes
-from kerbflow.model.inference import encode_history, forecast
+from kerbflow.model.encoding import encode_history
+from kerbflow.model.inference import forecast
 from kerbflow.model.network import Weights
 from kerbflow.operators.flow import FLOW_KEY, WINDOW_MINUTES
 from kerbflow.operators.history import standardised, summarise
+from kerbflow.operators.skew import lookup
 from kerbflow.streaming.queries import LATENESS_MINUTES
 from kerbflow.streaming.tables import BatchFolders, UpsertTable
 from kerbflow.workspace import checkpoint
@@ -45,10 +47,12 @@ class SensorSummaries:
         revised = flow.select(*FLOW_KEY, "traffic_flow", "longitude", "latitude")
         rows = earlier.join(revised, list(FLOW_KEY), "left_anti").unionByName(revised, True)
 
-        horizon = earlier.agg((F.max("window_start") - minutes(self._open_minutes)).alias("horizon"))
+        last_closed = F.max("window_start") - minutes(self._open_minutes)
+        horizon = earlier.agg(last_closed.alias("horizon"))
         rows = with_totals(rows, horizon)
         still_open = rows.where("horizon IS NULL OR window_start > horizon").drop("horizon")
-        self.state.write(still_open.unionByName(_fold(rows.where("window_start <= horizon"))), batch_id)
+        closed = _fold(rows.where("window_start <= horizon"))
+        self.state.write(still_open.unionByName(closed), batch_id)
 
         touched = flow.select("sensor").distinct()
         summaries = touched.join(_fold(self.state.read([batch_id])), "sensor", "left")
@@ -71,7 +75,7 @@ class SensorSummaries:
 
 
 def _fold(rows: DataFrame) -> DataFrame:
-    """Merge each sensor's finite minutes into its folded row, by the update of Chan, Golub and LeVeque."""
+    """Merge each sensor's finite minutes into its folded row (Chan, Golub and LeVeque, 1979)."""
     minute = "IF(window_count IS NULL, traffic_flow, NULL)"
     parts = (
         rows.where(is_finite("traffic_flow"))
@@ -106,7 +110,11 @@ class FlowAlerts:
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, history: DataFrame, deviations: float = ALERT_DEVIATIONS
+        self,
+        spark: SparkSession,
+        path: str,
+        history: DataFrame,
+        deviations: float = ALERT_DEVIATIONS,
     ):
         self.table = UpsertTable(spark, path, f"{_MINUTE_SCHEMA}, zscore double", FLOW_KEY)
         self._usual = checkpoint(
@@ -146,19 +154,17 @@ class LiveForecasts:
         self.table = BatchFolders(
             spark,
             f"{path}/forecasts",
-            "sensor string, window_count bigint, forecast_time timestamp_ntz, predicted_flow double",
+            "sensor string, window_count bigint, "
+            "forecast_time timestamp_ntz, predicted_flow double",
         )
         self._links, self._weights = checkpoint(links), weights
 
     def __call__(self, flow: DataFrame, batch_id: int) -> None:
         self._history.apply(flow, batch_id)
         touched = flow.select("sensor").distinct()
-        history = (
-            self._history.rows(before=batch_id + 1)
-            .where(is_finite("traffic_flow"))
-            .join(touched, "sensor", "left_semi")
-        )
+        flows = self._history.rows(before=batch_id + 1).where(is_finite("traffic_flow"))
+        fresh = encode_history(lookup(flows, touched, "sensor", "left_semi"), self._weights)
         unchanged = self._encodings.newest(before=batch_id).join(touched, "sensor", "left_anti")
-        self._encodings.write(unchanged.unionByName(encode_history(history, self._weights)), batch_id)
+        self._encodings.write(unchanged.unionByName(fresh), batch_id)
         encoded = self._encodings.read([batch_id])
         self.table.write(forecast(encoded, self._links, self._weights), batch_id)

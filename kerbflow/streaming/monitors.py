@@ -37,9 +37,11 @@ class LatenessReport:
         limit = (
             self._report.newest(before=batch_id)
             .agg(F.max("newest_event").alias("newest_before"))
-            .withColumn("watermark", F.expr(f"newest_before - {surplus}") - minutes(self._lateness_minutes))
+            .withColumn("watermark", F.expr(f"newest_before - {surplus}"))
+            .withColumn("watermark", F.col("watermark") - minutes(self._lateness_minutes))
         )
-        window_end = period_start("event_time", f"{WINDOW_MINUTES} minutes") + minutes(WINDOW_MINUTES)
+        window_start = period_start("event_time", f"{WINDOW_MINUTES} minutes")
+        window_end = window_start + minutes(WINDOW_MINUTES)
         late_vehicles = F.sum(F.when(F.col("is_late"), finite_or_null("reading_value")))
         counts = (
             with_totals(plates.select("*", delivery()), limit)
@@ -63,10 +65,10 @@ class LatenessReport:
 
 
 class BusiestSensors:
-    """The sensors that send more than ``share`` of all plate readings, from a frequent-items sketch.
+    """The sensors that send over ``share`` of all plate readings, from a frequent-items sketch.
 
     The sketch's size depends on ``share`` alone. Its counts are never too low, and too high by less
-    than a quarter of ``share``, so no flooding sensor is missed and none below half of it is reported.
+    than a quarter of ``share``, so no busy sensor is missed and none below half of it is reported.
     """
 
     def __init__(self, spark: SparkSession, path: str, share: float = 0.002):

@@ -42,7 +42,7 @@ def running_flow(
     A minute closes once a plate reading is ``lateness_minutes`` past its end. Its state is then
     released and later readings for it are dropped. Other categories never move that limit.
     """
-    # A watermark needs an instant and starts at 1970, so a clock set before that must not be late yet.
+    # A watermark needs an instant and starts at 1970, so an earlier clock must not be late yet.
     clock = F.timestamp_seconds(F.greatest(whole_seconds_between(epoch(), "event_time"), F.lit(0)))
     length = f"{WINDOW_MINUTES} minutes"
     totals = (
@@ -68,7 +68,7 @@ def start_flow_updates(
 ) -> StreamingQuery:
     """Hand every revised row of a :func:`running_flow` to each of some independent sinks.
 
-    One query feeds all sinks, so messages are read and aggregated once and the sinks can't drift apart.
+    One query feeds all sinks, so messages are aggregated once and the sinks can't drift apart.
     """
     spark = flow.sparkSession
 
@@ -88,7 +88,7 @@ def start_flow_updates(
 def start_closed_windows(
     flow: DataFrame, folder: str, table: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Append each row of a :func:`running_flow` to a Parquet table exactly once, when it has closed."""
+    """Append each row of a :func:`running_flow` to a Parquet table once, when it has closed."""
     spark = flow.sparkSession
     writer = flow.select(*FLOW_COLUMNS).writeStream.format("parquet").option("path", table)
     with session_settings(spark, _PROMPT_CLOSING | _state_partitions(spark)):
@@ -108,7 +108,7 @@ def start_plate_batches(
 
 
 def _state_partitions(spark: SparkSession) -> dict[str, str]:
-    """Each state partition commits files in every batch, so one machine wants no more than its cores.
+    """Each state partition commits files in every batch, so one machine wants one per core.
 
     A cluster may grow while the checkpoint fixes the number for good, so there the session decides.
     """
@@ -124,5 +124,5 @@ def _start(writer: DataStreamWriter, folder: str, interval: str | None) -> Strea
 
 
 def _in_session(spark: SparkSession, batch: DataFrame) -> DataFrame:
-    """Move a batch out of the query's private session, where adaptive execution may be switched off."""
+    """Move a batch out of the query's private session, where adaptive execution may be off."""
     return empty_table(spark, batch.schema.toDDL()).union(batch)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from kerbflow.functions.times import epoch, period_start, whole_seconds_between
 from kerbflow.sources.folders import make_folder, move_folder, numbers_in
+from kerbflow.sources.outputs import publish
 from kerbflow.sources.tables import cores_to_fill
 
 DELIVERY_MINUTES = 15
@@ -22,20 +23,26 @@ def delivery() -> Column:
 
 
 class Replay:
-    """Releases an archive into a new topic folder, by ascending value of a numeric ``part``.
+    """Releases an archive into a topic folder, by ascending value of a numeric ``part``.
 
     Iterating releases the parts and yields their numbers. Run a query on ``messages`` to its end
     after each, and it gets precisely that part as one batch, however many files the part has.
+
+    On a folder that an earlier replay used, it goes on from the last part that was released. That
+    part is yielded again first, in case its batch didn't finish.
     """
 
     def __init__(self, archive: DataFrame, part: Column, folder: str):
-        self._spark = archive.sparkSession
-        self._waiting, self._topic = f"{folder}/waiting", f"{folder}/topic"
+        self._spark, self._topic = archive.sparkSession, f"{folder}/topic"
+        make_folder(self._spark, self._topic)
+        self._resume_at = max(numbers_in(self._spark, self._topic, "part_*"), default=None)
+
         parted = archive.withColumn("part", part)
+        if self._resume_at is not None:
+            parted = parted.where(F.col("part") > self._resume_at)
         cores = cores_to_fill(archive)
         parted = parted.repartition(cores) if cores else parted.hint("rebalance", "part")
-        parted.write.partitionBy("part").parquet(self._waiting)
-        make_folder(self._spark, self._topic)
+        self._waiting = publish(parted, f"{folder}/waiting", partition_by="part")
         self.messages = self._spark.readStream.schema(archive.schema).parquet(f"{self._topic}/*")
 
     @classmethod
@@ -52,6 +59,8 @@ class Replay:
         return cls(archive, F.when(received - opened <= closed - received, 1).otherwise(2), folder)
 
     def __iter__(self) -> Iterator[int]:
+        if self._resume_at is not None:
+            yield self._resume_at
         for part in numbers_in(self._spark, self._waiting, "part=*"):
-            move_folder(self._spark, f"{self._waiting}/part={part}", f"{self._topic}/{part}")
+            move_folder(self._spark, f"{self._waiting}/part={part}", f"{self._topic}/part_{part}")
             yield part

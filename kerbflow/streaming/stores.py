@@ -1,5 +1,7 @@
 """The stores that receive revised flow rows. Each is a sink: call it with a batch and its id."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,7 +28,7 @@ from kerbflow.streaming.tables import BatchFolders, UpsertTable
 def flow_store(spark: SparkSession, path: str) -> UpsertTable:
     """The flow table, in which a window's latest revision wins. Its ``changes`` are a flow log.
 
-    It grows without end, so it isn't compacted in place; the log compaction job files it by date.
+    It grows without end, so it isn't compacted in place but filed by date from time to time.
     """
     return UpsertTable(spark, path, FLOW_SCHEMA, FLOW_KEY, compact_every=None)
 
@@ -35,15 +37,15 @@ class PointStore:
     """Line-protocol files for a time-series database, which should load them in batch order."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._lines = BatchFolders(spark, path, "line string", "text")
+        self.lines = BatchFolders(spark, path, "line string", "text")
 
     def __call__(self, flow: DataFrame, batch_id: int) -> None:
-        self._lines.write(line_protocol.to_lines(flow), batch_id)
+        self.lines.write(line_protocol.to_lines(flow), batch_id)
 
     def points(self) -> DataFrame:
         """The final point of each tag pair and time, as (longitude, latitude, time_ns, line)."""
         return line_protocol.only_points(
-            line_protocol.with_point_key(self._lines.read())
+            line_protocol.with_point_key(self.lines.read())
             .groupBy("longitude", "latitude", "time_ns")
             .agg(F.max_by("line", "batch_id").alias("line"))
         )
@@ -53,7 +55,7 @@ class GraphStore:
     """A set of triples: those that it was started from, and those that batches have added.
 
     Batches can replace or withdraw only what they added themselves. The starting triples are filed
-    by the date of their entry, so a batch compares itself with its own dates and not with all history.
+    by the date of their entry, so a batch compares itself with its own dates, not with all history.
     """
 
     _UNDATED = "none"
@@ -87,6 +89,11 @@ class GraphStore:
         removed = describe_links(link_changes.where("deleted")).withColumn("deleted", F.lit(True))
         self._connections.apply(added.union(removed), batch_id)
 
+    def changes(self, batch_id: int) -> DataFrame:
+        """What one batch did to the :meth:`added` triples, with ``deleted`` for withdrawals."""
+        tables = self._entries, self._sensors, self._connections
+        return reduce(DataFrame.union, [table.changes(batch_id) for table in tables])
+
     def added(self) -> DataFrame:
         """The triples that batches have added, none of which the store started with."""
         return self._entries.rows().union(self._sensors.rows()).union(self._connections.rows())

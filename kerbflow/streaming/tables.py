@@ -37,12 +37,13 @@ class BatchFolders:
         return ids[:-1] if ids and not self._is_complete(ids[-1]) else ids
 
     def read(self, batch_ids: Sequence[int] | None = None) -> DataFrame:
-        """The rows of the given batches, or of all, with their ``batch_id``."""
+        """The rows of the complete batches among those given, or of all, with ``batch_id``."""
         schema = f"{self._schema}, batch_id bigint"
         ids = self.batch_ids() if batch_ids is None else batch_ids
-        if not ids:
+        found = [newest(self._spark, self._folder(batch_id)) for batch_id in ids]
+        folders = [folder for folder in found if folder]
+        if not folders:
             return empty_table(self._spark, schema)
-        folders = [newest(self._spark, self._folder(batch_id)) for batch_id in ids]
         rows = self._spark.read.load(folders, self._format, schema, basePath=self._path)
         return rows.drop("version")
 
@@ -58,7 +59,7 @@ class BatchFolders:
 
 
 class UpsertTable:
-    """A table with one row per key, stored as the changes that each batch made.
+    """A table with one row per key, stored as a ``log`` of the changes that each batch made.
 
     Writing costs only as much as the change. With ``compact_every``, a full copy is written after
     that many batches, so that a table which every batch reads doesn't get slower with age.
@@ -72,38 +73,38 @@ class UpsertTable:
         key: Sequence[str],
         compact_every: int | None = COMPACT_EVERY,
     ):
-        self._changes = BatchFolders(spark, f"{path}/changes", f"{schema}, deleted boolean")
+        self.log = BatchFolders(spark, f"{path}/changes", f"{schema}, deleted boolean")
         self._copies = BatchFolders(spark, f"{path}/compacted", f"{schema}, deleted boolean")
         self._key, self._compact_every = list(key), compact_every
 
     def apply(self, changes: DataFrame, batch_id: int) -> None:
-        """Upsert one row per key. A row whose optional ``deleted`` column is true removes its key."""
+        """Upsert one row per key. A row whose optional ``deleted`` is true removes its key."""
         if "deleted" not in changes.columns:
             changes = changes.withColumn("deleted", F.lit(False))
-        self._changes.write(changes, batch_id)
+        self.log.write(changes, batch_id)
         if self._compact_every and len(self._parts(batch_id + 1)[1]) >= self._compact_every:
-            self._copies.write(self.rows(batch_id + 1).withColumn("deleted", F.lit(False)), batch_id)
+            copy = self.rows(batch_id + 1).withColumn("deleted", F.lit(False))
+            self._copies.write(copy, batch_id)
 
     def changes(self, batch_id: int | None = None) -> DataFrame:
         """What one batch, or every batch, applied, with ``deleted`` and ``batch_id``."""
-        ids = self._changes.batch_ids()
-        return self._changes.read([found for found in ids if batch_id in (None, found)])
+        return self.log.read(None if batch_id is None else [batch_id])
 
     def rows(self, before: int | None = None) -> DataFrame:
         """The table as it is now, or as it was before the given batch."""
         copy_ids, change_ids = self._parts(before)
-        rows = self._changes.read(change_ids)
+        rows = self.log.read(change_ids)
         if copy_ids:
             rows = rows.union(self._copies.read(copy_ids))
         if len(copy_ids) + len(change_ids) > 1:
-            values = [column for column in self._changes.columns if column not in self._key]
+            values = [column for column in self.log.columns if column not in self._key]
             rows = rows.groupBy(*self._key).agg(
                 *[F.max_by(column, "batch_id").alias(column) for column in values]
             )
-        return rows.where("NOT deleted").select(*self._changes.columns).drop("deleted")
+        return rows.where("NOT deleted").select(*self.log.columns).drop("deleted")
 
     def _parts(self, before: int | None) -> tuple[list[int], list[int]]:
         """The newest full copy, if any, and the changes that came after it."""
         copy_ids = self._copies.batch_ids(before)[-1:]
         copied_up_to = max(copy_ids, default=-1)
-        return copy_ids, [found for found in self._changes.batch_ids(before) if found > copied_up_to]
+        return copy_ids, [found for found in self.log.batch_ids(before) if found > copied_up_to]

@@ -158,7 +158,12 @@ STORE_TRIPLES = [
     *connection_triples(REMOTE, TINY)[1:],
     *connection_triples(TINY, REMOTE)[:2],
     (sensor(*TINY), RDF_TYPE, f"{EX}Connection", None),
-    (sensor(*WEST), f"{EX}note", 'a "b"^^<c> .\r\n\\n \\\\" \té\N{LINE SEPARATOR}\\', f"{XSD}string"),
+    (
+        sensor(*WEST),
+        f"{EX}note",
+        'a "b"^^<c> .\r\n\\n \\\\" \té\N{LINE SEPARATOR}\\',
+        f"{XSD}string",
+    ),
     (sensor(*WEST), f"{EX}note", "", f"{XSD}string"),
     (sensor(*WEST), f"{EX}note", 'a note\nthat lost "its" type\\n', None),
 ]

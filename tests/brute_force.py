@@ -69,7 +69,7 @@ def bridges(places: dict, links) -> list[tuple]:
 
 
 def nearest_sources(links, sources) -> dict:
-    """Each reachable node's (distance, source), by relaxing (src, dst, length) until nothing moves."""
+    """Each reachable node's (distance, source), by relaxing (src, dst, length) until none moves."""
     best = {source: (0, source) for source in sources}
     while True:
         before = dict(best)

@@ -33,12 +33,12 @@ def rows_of(result: Rows) -> list[tuple]:
 
 
 def assert_same_rows(actual: Rows, expected: Rows) -> None:
-    """Equal as multisets, with a tolerance for doubles. Two tables must also agree in their schema."""
+    """Equal as multisets, with a tolerance for doubles. Two tables must also agree in schema."""
     actual, expected = (
         side.toArrow() if isinstance(side, DataFrame) else side for side in (actual, expected)
     )
     if isinstance(actual, pa.Table) and isinstance(expected, pa.Table):
-        columns = [[(field.name, field.type) for field in side.schema] for side in (actual, expected)]
+        columns = [list(zip(side.schema.names, side.schema.types)) for side in (actual, expected)]
         assert columns[0] == columns[1], f"columns {columns[0]} instead of {columns[1]}"
 
     actual, expected = (sorted(rows_of(side), key=_sort_key) for side in (actual, expected))

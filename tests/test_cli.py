@@ -2,7 +2,10 @@
 
 from kerbflow.cli import jobs, main
 from kerbflow.plans.flows_sql import MINUTE_FLOW_BACKFILL
+from kerbflow.sources import ntriples
+from kerbflow.sources.flow_table import read_flow
 from kerbflow.sources.outputs import load
+from kerbflow.streaming.ingest import graph_store
 from kerbflow.streaming.stores import flow_store
 from tests.comparison import assert_same_rows, connect
 
@@ -19,7 +22,9 @@ def test_the_commands_chain_from_the_feed_to_the_map(spark, small_dir, tmp_path)
     for command in [
         ["run", "street_network_export", small_dir, "--output", f"{tmp_path}/export"],
         ["relay", topic, small_dir],
-        ["ingest", topic, ingest, "--streets", f"{tmp_path}/export/streets", "--street-rule", "bbox"],
+        ["ingest", topic, ingest, "--streets", f"{tmp_path}/export/streets", "--street-rule=bbox"],
+        ["compact", ingest],
+        ["dump", ingest, f"{tmp_path}/dump"],
         ["forecast", ingest, model, "--tuned", "--all-sensors"],
         ["map", f"{model}/predictions", f"{tmp_path}/map"],
     ]:
@@ -27,6 +32,10 @@ def test_the_commands_chain_from_the_feed_to_the_map(spark, small_dir, tmp_path)
 
     expected = connect(small_dir).sql(MINUTE_FLOW_BACKFILL)
     assert_same_rows(flow_store(spark, f"{ingest}/flow").rows(), expected.to_arrow_table())
+    filed = read_flow(spark, f"{ingest}/flow_by_date").drop("flow_date")
+    assert_same_rows(filed, expected.to_arrow_table())
+    dumped = ntriples.from_statements(ntriples.read_statements(spark, f"{tmp_path}/dump"))
+    assert_same_rows(dumped, graph_store(spark, ingest).triples())
     mappable = expected.filter("isfinite(traffic_flow + longitude + latitude)")
     assert_same_rows(
         load(spark, f"{tmp_path}/map/markers").select("sensor"),

@@ -20,7 +20,9 @@ def assert_near_quantiles(estimates, shares, values: list) -> None:
     """Each estimate lies between the exact quantiles half a percent below and above its share."""
     ordered = sorted(values)
     for estimate, share in zip(estimates, shares, strict=True):
-        low, high = (ordered[math.ceil(len(ordered) * (share + off)) - 1] for off in (-0.005, 0.005))
+        low, high = (
+            ordered[math.ceil(len(ordered) * (share + off)) - 1] for off in (-0.005, 0.005)
+        )
         assert low <= estimate <= high
 
 

@@ -22,7 +22,8 @@ def final_plan(spark, small_dir, capsys):
             result = job(spark, small_dir)
             result.collect()
             result.explain()
-        return re.sub(r"(?m)^([ :]*)\+- == Initial Plan ==\n(\1 .*\n)*", "", capsys.readouterr().out)
+        plan = capsys.readouterr().out
+        return re.sub(r"(?m)^([ :]*)\+- == Initial Plan ==\n(\1 .*\n)*", "", plan)
 
     return run
 
@@ -38,6 +39,10 @@ def test_latest_revisions_are_combined_before_the_shuffle(final_plan):
     assert "partial_max_by" in plan and "Sort" not in plan and "Window" not in plan
 
 
+def test_connections_take_one_scan_of_the_store(final_plan):
+    assert final_plan(store.edge_list).count("store_triples.parquet") == 1
+
+
 def test_rankings_are_cut_before_the_shuffle(final_plan):
     assert re.search(r"WindowGroupLimit .* 10, Partial", final_plan(flows.top_sensors_by_hour))
 

@@ -1,6 +1,7 @@
 """What the jobs write, and that it reads back unchanged."""
 
 import json
+from itertools import groupby
 from pathlib import Path
 
 import pytest
@@ -52,7 +53,7 @@ def test_a_failed_write_leaves_the_earlier_output_in_place(spark, tmp_path):
     path = str(tmp_path)
     save(spark.range(2), path)
     with pytest.raises(PySparkException, match="simulated crash"):
-        save(spark.range(5).selectExpr("IF(id < 4, id, raise_error('simulated crash')) AS id"), path)
+        save(spark.range(5).selectExpr("IF(id < 4, id, raise_error('simulated crash'))"), path)
     assert load(spark, path).count() == 2
     save(spark.range(3), path)
     assert load(spark, path).count() == 3
@@ -86,14 +87,18 @@ def test_merging_the_same_entries_again_adds_nothing(spark, small_dir):
     assert again.count() == merged.count() and again.where("origin = 'new'").isEmpty()
 
 
-def test_exported_streets_are_geojson_that_ingest_can_load(spark, small_dir, tmp_path):
-    exported = streets.street_network_export(spark, small_dir, str(tmp_path)).collect()
-    files = (tmp_path / "streets").glob("*/place_id=*/part-*")
+@pytest.mark.parametrize("folders", ["", "place_id=*/"], ids=["shared files", "folder per place"])
+def test_exported_streets_are_geojson_that_ingest_can_load(spark, data_dir, tmp_path, folders):
+    export = streets.street_network_export(spark, data_dir, str(tmp_path), bool(folders))
+    exported = export.collect()
+    files = sorted((tmp_path / "streets").glob(f"*/{folders}part-*"))
     written = [json.loads(text) for file in files for text in file.read_text().splitlines()]
     assert len(written) == len(exported)
     for street in written:
         assert (street["type"], street["geometry"]["type"]) == ("Feature", "LineString")
-        assert list(street["properties"]) == ["link_id", "u", "v", "key", "oneway", "length"]
+        assert list(street["properties"]) == "place_id link_id u v key oneway length".split()
+    runs = [place for place, _ in groupby(street["properties"]["place_id"] for street in written)]
+    assert len(runs) == len(set(runs)) > 1
     loaded = geojson.valid_streets(geojson.read_street_file(spark, f"{tmp_path}/streets"))
     assert loaded.count() == len({row.link_id for row in exported})
 

@@ -11,7 +11,8 @@ import pytest
 from kerbflow.model.weights import load_weights
 from kerbflow.operators.baselines import lag_regression
 from kerbflow.operators.evaluation import draw_sensors, metrics_by_split
-from kerbflow.operators.features import held_out_examples, with_split
+from kerbflow.operators.features import with_split
+from kerbflow.operators.sequences import held_out_examples
 from kerbflow.plans import evaluation, features, forecasts, inputs, live, refresh
 from kerbflow.plans.inputs_sql import CONNECTIONS, FLOW, HISTORY, MESSAGE_RECORDS, PREDICTIONS
 from kerbflow.plans.store_sql import SENSOR_HISTORY
@@ -25,7 +26,8 @@ from tests.comparison import assert_same_rows, connect, rows_of
 SERIES = "SELECT sensor, list(traffic_flow ORDER BY window_start), max(window_start)"
 LOGGED_SERIES = f"WITH {HISTORY} {SERIES} FROM history GROUP BY sensor"
 LIVE_SERIES = (
-    f"WITH {MESSAGE_RECORDS}, {FLOW} {SERIES} FROM flow WHERE isfinite(traffic_flow) GROUP BY sensor"
+    f"WITH {MESSAGE_RECORDS}, {FLOW} "
+    f"{SERIES} FROM flow WHERE isfinite(traffic_flow) GROUP BY sensor"
 )
 
 
@@ -46,7 +48,8 @@ def split_sizes(count: int) -> dict:
 
 
 def mse(rows: list, column: str) -> float:
-    return np.mean([(row[column] - row.actual_flow) ** 2 for row in rows if row.actual_flow is not None])
+    scored = [row for row in rows if row.actual_flow is not None]
+    return np.mean([(row[column] - row.actual_flow) ** 2 for row in scored])
 
 
 def expected_forecasts(series: list, links: list, weights: dict) -> list[tuple]:
@@ -69,7 +72,9 @@ def test_encodings_match_a_plain_lstm(spark, data_dir, sql, weights):
     expected = [
         (name, unit, activation)
         for name, flows, _ in sql(LOGGED_SERIES)
-        for unit, activation in enumerate(brute_force.lstm(weights, brute_force.standardise(flows)[0]))
+        for unit, activation in enumerate(
+            brute_force.lstm(weights, brute_force.standardise(flows)[0])
+        )
     ]
     assert_same_rows(forecasts.sequence_encoding(spark, data_dir), expected)
 
@@ -83,7 +88,9 @@ def test_stored_model_forecasts_match_a_plain_network(spark, data_dir, sql, link
 
 def test_streamed_forecasts_match_a_plain_network(spark, data_dir, sql, links, weights):
     expected = expected_forecasts(sql(LIVE_SERIES), links, weights)
-    assert_same_rows(live.stream_forecast(spark, data_dir), [(*row[:3], row[4]) for row in expected])
+    assert_same_rows(
+        live.stream_forecast(spark, data_dir), [(*row[:3], row[4]) for row in expected]
+    )
 
 
 def test_fine_tuning_starts_from_the_stored_weights_and_saves_better_ones(
@@ -134,11 +141,17 @@ def test_forecast_job_holds_out_the_last_step_and_publishes_the_test_split(
     spark, data_dir, sql, tmp_path
 ):
     rows = refresh.forecast_train_export(spark, data_dir, str(tmp_path)).collect()
-    series = sql(f"SELECT sensor, list(traffic_flow ORDER BY step) FROM ({SENSOR_HISTORY}) GROUP BY 1")
+    series = sql(
+        f"SELECT sensor, list(traffic_flow ORDER BY step) FROM ({SENSOR_HISTORY}) GROUP BY 1"
+    )
     assert_same_rows(
         [(row.sensor, row.mean_flow, row.std_flow, row.actual_flow) for row in rows],
         [
-            (name, *brute_force.standardise(flows[:-1] or flows)[1:], flows[-1] if flows[1:] else None)
+            (
+                name,
+                *brute_force.standardise(flows[:-1] or flows)[1:],
+                flows[-1] if flows[1:] else None,
+            )
             for name, flows in series
         ],
     )
@@ -169,7 +182,8 @@ def test_the_target_is_an_input_only_on_request(spark):
     rows = [logged((1.0, 2.0), at(f"10:0{n}"), flow) for n, flow in enumerate([2.0, 6.0])]
     history = spark.createDataFrame(rows, SCHEMAS["flow_log"])
     held_out, leaked = (
-        held_out_examples(history, leak).select("inputs", "target").first() for leak in (False, True)
+        held_out_examples(history, leak).select("inputs", "target").first()
+        for leak in (False, True)
     )
     assert (held_out, leaked) == (([0.0], 4.0), ([-1.0, 1.0], 1.0))
 
@@ -178,7 +192,8 @@ def test_the_split_has_exact_sizes_and_depends_only_on_the_names(spark, medium_d
     split = dict(features.sensor_split(spark, medium_dir).collect())
     assert Counter(split.values()) == split_sizes(len(split))
     assert len({split[name] for name in sorted(split)[:20]}) > 1
-    reordered = spark.createDataFrame([(name,) for name in sorted(split)], ["sensor"]).repartition(5)
+    reordered = spark.createDataFrame([(name,) for name in sorted(split)], ["sensor"])
+    reordered = reordered.repartition(5)
     assert dict(with_split(reordered).collect()) == split
 
 

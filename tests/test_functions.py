@@ -35,9 +35,12 @@ def apply(spark, function, values: list, kind: str) -> list:
 
 
 @few_examples
-@given(st.lists(st.floats(allow_nan=False, allow_infinity=False, allow_subnormal=False), min_size=50))
+@given(
+    st.lists(st.floats(allow_nan=False, allow_infinity=False, allow_subnormal=False), min_size=50)
+)
 def test_plain_decimal_is_the_shortest_text_without_an_exponent(spark, drawn):
     values = [*drawn, 0.0, -0.0, 12.0, -0.000742, 1e7, 2e23, *(2.0**n for n in range(-80, 80))]
+    values += [float(f"{digits}e-{n}") for digits in (1, 2, 9, 10.5, -1234567) for n in range(300)]
     assert apply(spark, plain_decimal, values, "double") == [decimal(value) for value in values]
 
 
@@ -47,7 +50,9 @@ def test_plain_decimal_is_null_unless_finite(spark):
 
 def test_read_number_takes_only_plain_and_scientific_notation(spark):
     readable = {"-3.0": -3.0, "1.2000E+01": 12.0, "7": 7.0, "5e-1": 0.5}
-    unreadable = dict.fromkeys(["", " 1", "1 ", "1\n", "+1", ".5", "5.", "1d", "0x1p3", "NaN", None])
+    unreadable = dict.fromkeys(
+        ["", " 1", "1 ", "1\n", "+1", ".5", "5.", "1d", "0x1p3", "NaN", None]
+    )
     cases = readable | unreadable
     assert apply(spark, read_number, list(cases), "string") == list(cases.values())
 

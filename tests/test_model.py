@@ -4,6 +4,7 @@ from contextlib import closing
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from kerbflow.model import network
 from kerbflow.model.layered import LayeredObjective
@@ -45,6 +46,7 @@ def examples(spark):
     return checkpoint(
         frame.selectExpr(
             "*",
+            "0 AS part",
             "double(split = 'train') AS train_weight",
             "double(split = 'validation') AS validation_weight",
         )
@@ -74,7 +76,9 @@ def test_tiles_give_the_exact_losses_and_gradient(tiled):
     assert sums.validation_loss == pytest.approx(squared_errors(WEIGHTS, "validation"), rel=1e-12)
     for name, gradient in unflatten(sums.gradient, WEIGHTS).items():
         direction = DRAW.normal(size=gradient.shape)
-        expected = brute_force.slope(lambda w: squared_errors(w, "train"), WEIGHTS, {name: direction})
+        expected = brute_force.slope(
+            lambda w: squared_errors(w, "train"), WEIGHTS, {name: direction}
+        )
         assert np.vdot(gradient, direction) == pytest.approx(expected, rel=1e-9), name
 
 
@@ -89,6 +93,32 @@ def test_layer_by_layer_joins_agree_with_tiles_under_dropout(examples, edges, ti
     assert expected.validation_loss == pytest.approx(squared_errors(WEIGHTS, "validation"))
 
 
+def test_sequences_in_parts_give_the_gradient_of_the_whole(examples, edges, tiled):
+    parts = examples.selectExpr("*", "explode(sequence(0, int((size(inputs) - 1) / 3))) AS back")
+    parts = parts.withColumns(
+        {
+            "part": F.col("back"),
+            "inputs": F.expr("reverse(slice(reverse(inputs), 3 * back + 1, 3))"),
+        }
+    )
+    assert cut_into_tiles(parts, edges, 3, SMALL_TILES) is None
+
+    expected = tiled.evaluate(WEIGHTS, Dropout(), validate=True)
+    with closing(LayeredObjective(parts, edges)) as layered:
+        found = layered.evaluate(WEIGHTS, Dropout(), validate=True)
+    assert found[:2] == pytest.approx(expected[:2], rel=1e-12)
+    np.testing.assert_allclose(found.gradient, expected.gradient, atol=1e-12)
+
+
+def test_single_precision_only_rounds_even_under_huge_errors(examples, edges, tiled):
+    dropout = Dropout(0.3, 11)
+    expected = tiled.evaluate(WEIGHTS, dropout, validate=False).gradient
+    huge = examples.withColumn("train_weight", F.col("train_weight") * 1e60)
+    with closing(cut_into_tiles(huge, edges, 3, SMALL_TILES, "float32")) as rounded:
+        found = rounded.evaluate(WEIGHTS, dropout, validate=False).gradient / 1e60
+    assert 0 < np.linalg.norm(found - expected) < 1e-6 * np.linalg.norm(expected)
+
+
 def test_a_hub_rules_tiles_out_and_training_goes_on_without_them(spark, examples):
     star = [(NAMES[0], name) for name in NAMES]
     edges = checkpoint(convolution_weights(examples, spark.createDataFrame(star, ["src", "dst"])))
@@ -115,14 +145,24 @@ def test_training_is_adam_with_a_halving_rate(examples, edges, tiled):
         weights = unflatten(flatten(weights, WEIGHTS) - step, WEIGHTS)
         validation_loss = squared_errors(weights, "validation") / 10
         assert epoch[1:] == pytest.approx((rate, loss, np.linalg.norm(gradient), validation_loss))
-    np.testing.assert_allclose(flatten(model.weights, WEIGHTS), flatten(weights, WEIGHTS), atol=1e-9)
+    np.testing.assert_allclose(
+        flatten(model.weights, WEIGHTS), flatten(weights, WEIGHTS), atol=1e-9
+    )
+
+
+def test_training_in_single_precision_follows_double_precision(examples, edges):
+    single, double = (
+        train(examples, edges, WEIGHTS, TrainingSettings(2, precision=precision)).epochs[-1]
+        for precision in ("float32", "float64")
+    )
+    assert single != double and single == pytest.approx(double, rel=1e-5)
 
 
 def test_training_is_repeatable_ignores_test_targets_and_keeps_the_best_epoch(examples, edges):
     settings = TrainingSettings(epochs=8, learning_rate=0.1, keep_best_from=3)
     model = train(examples, edges, WEIGHTS, settings)
     changed = examples.selectExpr(
-        "sensor", "inputs", "IF(split = 'test', 1e9, target) AS target", "std_flow", "split"
+        "sensor", "part", "inputs", "IF(split = 'test', 1e9, target) AS target", "std_flow", "split"
     )
     assert train(changed.repartition(3), edges, WEIGHTS, settings).epochs == model.epochs
 
@@ -136,10 +176,11 @@ def test_the_gradient_under_dropout_matches_finite_differences():
         return np.sum(Encoder(weights, sequences(), Dropout(0.3, 5)).forward() ** 2) / 2
 
     encoder = Encoder(WEIGHTS, sequences(), Dropout(0.3, 5))
-    gradient = flatten(encoder.backward(encoder.forward(for_training=True)), WEIGHTS)
+    gradient = flatten(encoder.backward(encoder.forward(for_training=True))[0], WEIGHTS)
     direction = DRAW.normal(size=gradient.size)
     above, below = (
-        loss(unflatten(flatten(WEIGHTS, WEIGHTS) + step * direction, WEIGHTS)) for step in (1e-6, -1e-6)
+        loss(unflatten(flatten(WEIGHTS, WEIGHTS) + step * direction, WEIGHTS))
+        for step in (1e-6, -1e-6)
     )
     assert gradient @ direction == pytest.approx((above - below) / 2e-6, rel=1e-6)
 
@@ -147,7 +188,7 @@ def test_the_gradient_under_dropout_matches_finite_differences():
 def test_recomputing_forgotten_steps_changes_nothing(monkeypatch):
     def gradient():
         encoder = Encoder(WEIGHTS, sequences(), Dropout(0.3, 5))
-        return flatten(encoder.backward(encoder.forward(for_training=True)), WEIGHTS)
+        return flatten(encoder.backward(encoder.forward(for_training=True))[0], WEIGHTS)
 
     expected = gradient()
     monkeypatch.setattr(network, "REMEMBERED_STEPS", 50)

@@ -47,7 +47,7 @@ def test_lags_cross_short_and_missing_days(spark, newest_first):
 
 @pytest.mark.parametrize("broadcast_keys", [0, 100], ids=["shuffled counts", "broadcast counts"])
 def test_blocked_join_is_complete_and_spreads_the_crowded_key(spark, monkeypatch, broadcast_keys):
-    monkeypatch.setattr(skew, "MAX_BROADCAST_KEYS", broadcast_keys)
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", broadcast_keys)
     members = spark.range(600).selectExpr("IF(id % 3 = 0, 0, id) AS key", "id AS member")
     probes = spark.range(90).selectExpr("IF(id % 3 = 0, 0, id * 10) AS key", "id AS probe")
 
@@ -57,6 +57,15 @@ def test_blocked_join_is_complete_and_spreads_the_crowded_key(spark, monkeypatch
     assert max(Counter(row[3] for row in rows).values()) < len(rows) / 3
 
 
+@pytest.mark.parametrize(("limit", "join"), [(99, "SortMergeJoin"), (100, "BroadcastHashJoin")])
+def test_blocked_join_broadcasts_only_what_it_has_counted(spark, monkeypatch, capsys, limit, join):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", limit)
+    seemingly_tiny = spark.range(1).selectExpr("explode(sequence(id, 9999)) AS id")
+    skew.blocked_join(spark.range(100), seemingly_tiny, ["id"]).explain()
+    plan = capsys.readouterr().out
+    assert join in plan and "BuildRight" not in plan
+
+
 def test_a_lookup_in_an_aggregate_lets_spark_split_the_crowded_key(spark, capsys):
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",

@@ -18,7 +18,7 @@ from tests.comparison import assert_same_rows, rows_of
 
 
 def uneven_map(seed: int, count: int) -> dict[str, tuple]:
-    """A third of the sensors within millimetres, a town, a lattice full of ties, and far outliers."""
+    """A third of the sensors within millimetres, a town, a lattice of ties, and far outliers."""
     draw = random.Random(seed)
     crowd = [(0.1 + draw.gauss(0, 3e-8), 50 + draw.gauss(0, 3e-8)) for _ in range(count // 3)]
     town = [(draw.gauss(0, 0.004), 50.01 + draw.gauss(0, 0.004)) for _ in range(count // 2)]
@@ -90,7 +90,11 @@ def test_snapping_through_many_levels_is_exact(spark):
     lines += [lines[0], lines[1][::-1], [lines[2][1], (0.5, 50.5)]]
     vertex = "struct<lon: double, lat: double>"
     every_pair = spark.createDataFrame(
-        [(name, *place, n, *ends) for name, place in places.items() for n, ends in enumerate(lines)],
+        [
+            (name, *place, n, *ends)
+            for name, place in places.items()
+            for n, ends in enumerate(lines)
+        ],
         f"sensor string, longitude double, latitude double, id int, head {vertex}, tail {vertex}",
     )
     measured = rows_of(with_segment_distance(every_pair).select("sensor", "id", "distance_m"))
@@ -98,7 +102,9 @@ def test_snapping_through_many_levels_is_exact(spark):
     for name in places:
         own = [(street, metres) for sensor, street, metres in measured if sensor == name]
         best = min(metres for _, metres in own)
-        expected.append((name, min(street for street, metres in own if metres <= best + 0.001), best))
+        expected.append(
+            (name, min(street for street, metres in own if metres <= best + 0.001), best)
+        )
 
     snapped = snap_to_streets(street_frame(spark, lines), sensor_frame(spark, places), fan_out=4)
     assert_same_rows(snapped, expected)
@@ -141,5 +147,6 @@ def test_a_bent_two_way_street_links_its_sensors(spark, rule, by_street, by_near
     lines = distinct_lines(street_frame(spark, [street, street[::-1]]))
     assert_same_rows(
         link_sensors(sensor_frame(spark, places), lines, rule),
-        [(*pair, "street", 2) for pair in by_street] + [(*pair, "nearest", 0) for pair in by_nearness],
+        [(*pair, "street", 2) for pair in by_street]
+        + [(*pair, "nearest", 0) for pair in by_nearness],
     )

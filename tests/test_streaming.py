@@ -9,8 +9,9 @@ from pyspark.errors import StreamingQueryException
 
 from kerbflow.model.weights import random_weights
 from kerbflow.operators.triples import stored_connections, stored_flows
+from kerbflow.sources.ntriples import to_statements
 from kerbflow.sources.tables import LINE, SCHEMAS
-from kerbflow.streaming.ingest import Ingest
+from kerbflow.streaming.ingest import Ingest, file_flow_by_date
 from kerbflow.streaming.linking import SensorRegistry
 from kerbflow.streaming.live_views import FlowAlerts, LiveForecasts, SensorSummaries
 from kerbflow.streaming.monitors import BusiestSensors
@@ -20,11 +21,13 @@ from kerbflow.streaming.queries import (
     start_flow_updates,
     start_plate_batches,
 )
+from kerbflow.streaming.replay import Replay
 from kerbflow.streaming.stores import GraphStore, PointStore, flow_store
 from kerbflow.streaming.tables import UpsertTable
 from tests import brute_force
 from tests.builders import at, entry_triples, logged, payload, sensor, sensor_triples, table
 from tests.comparison import assert_same_rows, rows_of
+from tests.recorder import Recorder
 
 A, B, C, D = (0.0, 10.0), (0.01, 10.0), (0.004, 10.0), (0.0101, 10.0)
 TOTALS = ("window_start", "total_plates_in", "total_plates_out", "traffic_flow")
@@ -108,7 +111,9 @@ def test_a_running_query_releases_the_state_of_closed_windows(spark, topic):
         query.processAllAvailable()
         topic.send(payload(A, "In", 1, "10:29:30"), payload(A, "In", 1, "10:03:00"))
         query.processAllAvailable()
-        state = [progress.stateOperators[0] for progress in query.recentProgress if progress.numInputRows]
+        state = [
+            progress.stateOperators[0] for progress in query.recentProgress if progress.numInputRows
+        ]
     finally:
         query.stop()
     assert [operator.numRowsTotal for operator in state] == [30, 4]
@@ -146,7 +151,9 @@ def test_the_graph_store_gains_only_final_flows_that_it_lacked(spark, topic):
     store = GraphStore(spark, f"{topic.folder}/graph")
     store.start_from(spark.createDataFrame(known, SCHEMAS["store_triples"]))
     topic.send(*[payload(place, "In", 1, "10:00:00") for place in (A, B, C)]).run_flow(store)
-    revisions = [payload(place, "In", val, "10:00:30") for place, val in {A: 2, B: 6, C: "NaN"}.items()]
+    revisions = [
+        payload(place, "In", val, "10:00:30") for place, val in {A: 2, B: 6, C: "NaN"}.items()
+    ]
     topic.send(*revisions).run_flow(store)
 
     gained = [
@@ -162,9 +169,12 @@ def test_the_graph_store_gains_only_final_flows_that_it_lacked(spark, topic):
 def test_ingest_keeps_its_stores_in_step_and_revises_links(spark, topic):
     street = [(1, [(0.0095, 10.0), (0.0105, 10.0)])]
     streets = spark.createDataFrame(street, f"street_id bigint, geometry {LINE}")
+    series, graph = Recorder(topic.path / "series"), Recorder(topic.path / "updates")
 
     def ingest(*places):
-        service = Ingest(spark, topic.folder, streets)
+        service = Ingest(
+            spark, topic.folder, streets, timeseries_database=series.send, graph_database=graph.send
+        )
         topic.send(*[payload(place, "In", 2, "10:00:00") for place in places])
         service.start(topic.messages).awaitTermination()
         return service
@@ -186,6 +196,40 @@ def test_ingest_keeps_its_stores_in_step_and_revises_links(spark, topic):
     )
     assert triples.count() == 4 * 3 + 4 * 5 + 2 * 3
     assert service.points.points().count() == service.flow.rows().count() == 5
+    assert_same_rows(series.points(), service.points.points().select("line"))
+    assert_same_rows(graph.statements(), to_statements(triples))
+
+
+def test_filing_by_date_takes_up_only_new_batches(spark, topic):
+    flow = flow_store(spark, f"{topic.folder}/flow")
+    topic.send(payload(A, "In", 1, "2025-05-12 23:59:00"), payload(A, "In", 2, "00:00:00"))
+    topic.run_flow(flow.apply)
+    file_flow_by_date(spark, topic.folder)
+    topic.send(payload(A, "Out", 5, "00:00:30")).run_flow(flow.apply)
+    file_flow_by_date(spark, topic.folder)
+
+    assert_same_rows(file_flow_by_date(spark, topic.folder).drop("flow_date"), flow.rows())
+    written = sorted(folder.name[-2:] for folder in topic.path.glob("flow_by_date/*/flow_date=*"))
+    assert written == ["12", "13", "13"]
+
+
+def test_a_replay_resumes_after_a_crash_and_then_has_nothing_to_add(spark, tmp_path):
+    clocks = ["10:00:00", "10:15:00", "10:30:00"]
+    rows = [(n, at(clock), payload(A, "In", n, clock)) for n, clock in enumerate(clocks)]
+    archive, folder = spark.createDataFrame(rows, SCHEMAS["sensor_messages"]), str(tmp_path)
+    flow = flow_store(spark, f"{folder}/flow")
+
+    def replay(sink):
+        deliveries = Replay.in_deliveries(archive, folder)
+        for _ in deliveries:
+            start_flow_updates(running_flow(deliveries.messages), folder, [sink]).awaitTermination()
+
+    with pytest.raises(StreamingQueryException, match="simulated crash"):
+        replay(lambda batch, batch_id: (crash if batch_id else flow.apply)(batch, batch_id))
+    for _ in range(2):
+        replay(flow.apply)
+        logged_flows = flow.changes().select("batch_id", "traffic_flow")
+        assert_same_rows(logged_flows, [(0, 0.0), (1, 1.0), (2, 2.0)])
 
 
 def test_the_registry_keeps_the_earliest_arrival_of_unknown_sensors(spark, topic):
@@ -230,13 +274,17 @@ def test_an_alert_is_withdrawn_when_a_revision_clears_it(spark, topic):
     alerts = FlowAlerts(spark, f"{topic.folder}/alerts", history)
     topic.send(*[payload(place, "In", 9, "10:00:00") for place in (A, B, C, D)]).run_flow(alerts)
     assert alerts.table.rows().count() == 3
-    topic.send(payload(A, "Out", 5, "10:00:30"), payload(B, "In", "NaN", "10:00:30")).run_flow(alerts)
+    topic.send(payload(A, "Out", 5, "10:00:30"), payload(B, "In", "NaN", "10:00:30")).run_flow(
+        alerts
+    )
     assert rows_of(alerts.table.rows()) == [(sensor(*C), at("10:00"), 9.0, 8.0)]
 
 
 def test_live_forecasts_combine_fresh_and_stored_encodings(spark, topic):
     weights, links = random_weights(1), [(sensor(*A), sensor(*B)), (sensor(*B), sensor(*C))]
-    live = LiveForecasts(spark, f"{topic.folder}/live", spark.createDataFrame(links, ["src", "dst"]), weights)
+    live = LiveForecasts(
+        spark, f"{topic.folder}/live", spark.createDataFrame(links, ["src", "dst"]), weights
+    )
     for batch in [
         [(A, 1, 0), (A, 5, 1), (B, 2, 0), (B, 9, 1), (C, 4, 1)],
         [(A, 2, 1), (A, 3, 2), (C, "NaN", 1)],
@@ -276,7 +324,9 @@ def test_an_upsert_table_compacts_and_ignores_replays_and_partial_writes(spark,
     upserts = UpsertTable(spark, str(tmp_path), "key int, value string", ["key"], compact_every=2)
 
     def apply(batch_id, *rows):
-        upserts.apply(spark.createDataFrame(rows, "key int, value string, deleted boolean"), batch_id)
+        upserts.apply(
+            spark.createDataFrame(rows, "key int, value string, deleted boolean"), batch_id
+        )
 
     apply(0, (1, "old", False), (2, "doomed", False), (3, "lasting", False))
     apply(1, (1, None, False), (2, None, True))
