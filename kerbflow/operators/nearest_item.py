@@ -14,10 +14,12 @@ from pyspark.sql import functions as F
 
 from kerbflow.functions.columns import with_totals
 from kerbflow.operators.ordering import Ranked
+from kerbflow.operators.skew import sized_for_join
 from kerbflow.workspace import checkpoint
 
 FAN_OUT = 32
-MAX_BROADCAST_GROUPS = 50_000
+# Grouping this many rows again for every coarser level costs less than storing the groups.
+MAX_REGROUPED_ROWS = 50_000
 
 
 def nearest_candidates(
@@ -40,15 +42,15 @@ def nearest_candidates(
     level = items.rows.selectExpr(
         "*", "struct(label, anchor) AS first", "first AS last", f"rank div {fan_out} AS parent"
     )
-    levels, size = [level], items.size
-    while size > fan_out or len(levels) == 1:
+    levels, size = [], items.size
+    while size > fan_out or not levels:
+        levels.append(sized_for_join(level, size))
         level = _coarser(level, axes, fan_out)
-        if size > MAX_BROADCAST_GROUPS:
+        if size > MAX_REGROUPED_ROWS:
             level = checkpoint(level)
         size = math.ceil(size / fan_out)
-        levels.append(F.broadcast(level) if fan_out < size <= MAX_BROADCAST_GROUPS else level)
 
-    top = levels.pop().agg(F.collect_list(F.struct("*")).alias("_top"))
+    top = level.agg(F.collect_list(F.struct("*")).alias("_top"))
     pairs = with_totals(seekers, top).selectExpr(
         *seekers.columns, "double('inf') AS reach", "inline(_top)"
     )

@@ -19,7 +19,7 @@ NEAR_M = 100.0
 
 _HERE = ("longitude", "latitude")
 _CENTRE = ("centre_lon", "centre_lat")
-_CURVE_NEIGHBOURS = (-2, -1, 1, 2)
+_CURVE_NEIGHBOURS = {"two_back": 2, "one_back": 1, "one_ahead": -1, "two_ahead": -2}
 _WHOLE_EARTH_M = 2.1e7
 
 
@@ -37,8 +37,9 @@ def nearest_neighbours(sensors: DataFrame, scope: Sequence[str] = ()) -> DataFra
     is exact. The bound shrinks where sensors are dense, which keeps the candidates per sensor few
     in a crowd and still reaches across empty land.
     """
-    centres = checkpoint(_search_radii(sensors, scope))
-    others = sensors.selectExpr(*scope, "sensor AS neighbour", *_HERE)
+    ranged = checkpoint(_search_radii(sensors, scope))
+    centres = ranged.drop("hidden").withColumnsRenamed(dict(zip(_HERE, _CENTRE)))
+    others = ranged.where("NOT hidden").selectExpr(*scope, "sensor AS neighbour", *_HERE)
     candidates = _around_centres(centres, others, "reach_m").where("sensor != neighbour")
     return (
         with_geodesic(candidates, _CENTRE, _HERE)
@@ -52,23 +53,24 @@ def _search_radii(sensors: DataFrame, scope: Sequence[str]) -> DataFrame:
     """Bound each search by the sensors next to it along a space-filling curve.
 
     The curve is cut into ranges of equal size, one per task. A sensor that is alone in its range
-    searches everywhere.
+    searches everywhere. One that shares its position with two of smaller name is ``hidden``: it
+    is nobody's nearest, so a pile of sensors needn't be paired with itself.
     """
     ranges = (
         sensors.withColumn("curve", z_order(*_HERE))
-        .repartitionByRange(*scope, "curve")
+        .repartitionByRange(*scope, "curve", "sensor")
         .withColumn("stretch", F.spark_partition_id())
     )
-    along = Window.partitionBy("stretch", *scope).orderBy("curve")
-    beside = {
-        f"beside_{index}": F.lag(F.struct(*_HERE), offset).over(along)
-        for index, offset in enumerate(_CURVE_NEIGHBOURS)
-    }
+    along = Window.partitionBy("stretch", *scope).orderBy("curve", "sensor")
+    here = F.struct(*_HERE)
+    beside = {name: F.lag(here, back).over(along) for name, back in _CURVE_NEIGHBOURS.items()}
     bounds = [distance_at_most(_HERE, (f"{name}.longitude", f"{name}.latitude")) for name in beside]
-    return (
-        ranges.withColumns(beside)
-        .select(*scope, "sensor", *_HERE, F.least(*bounds, F.lit(_WHOLE_EARTH_M)))
-        .toDF(*scope, "sensor", *_CENTRE, "reach_m")
+    return ranges.withColumns(beside).select(
+        *scope,
+        "sensor",
+        *_HERE,
+        F.least(*bounds, F.lit(_WHOLE_EARTH_M)).alias("reach_m"),
+        (here.eqNullSafe(F.col("one_back")) & here.eqNullSafe(F.col("two_back"))).alias("hidden"),
     )
 
 

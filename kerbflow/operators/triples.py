@@ -8,6 +8,7 @@ from kerbflow.functions.columns import ColumnOrName, as_column, fence, with_comp
 from kerbflow.functions.geo import is_position
 from kerbflow.functions.numbers import plain_decimal, read_number
 from kerbflow.functions.times import iso_text, read_time
+from kerbflow.operators.graphs import PAIR, with_both_ends
 from kerbflow.operators.history import EmptyHistoryError
 from kerbflow.operators.ordering import rank_rows
 from kerbflow.operators.skew import lookup
@@ -69,11 +70,16 @@ def describe_sensors(sensors: DataFrame) -> DataFrame:
     )
 
 
-def describe_links(links: DataFrame) -> DataFrame:
-    """Three triples per (src, dst)."""
+def describe_links(links: DataFrame, sensors: DataFrame | None = None) -> DataFrame:
+    """Three triples per (src, dst), named after the positions in ``sensors`` or in the IRIs."""
+    ends = PAIR
+    if sensors is not None:
+        place = terms.sensor_iri("longitude", "latitude").alias("place")
+        links = with_both_ends(links, sensors.select("sensor", place))
+        ends = ["src_place", "dst_place"]
     return _describe(
         links,
-        terms.edge_iri("src", "dst"),
+        terms.edge_iri(*ends),
         terms.CONNECTION,
         {terms.SOURCE: ("src", None), terms.TARGET: ("dst", None)},
     )
@@ -94,20 +100,17 @@ def _types(rdf_class: str) -> Column:
     return (F.col("predicate") == terms.RDF_TYPE) & (F.col("object_text") == rdf_class)
 
 
-def subjects_typed(triples: DataFrame, rdf_class: str) -> DataFrame:
-    """Each ``subject`` of a class, once."""
-    return triples.where(_types(rdf_class)).select("subject").distinct()
+def _members(triples: DataFrame, rdf_class: str) -> DataFrame:
+    """The ``subject`` of each triple that gives something the class."""
+    return triples.where(_types(rdf_class)).select("subject")
 
 
-def property_values(
+def _values(
     triples: DataFrame, predicate: str, name: str, value: ColumnOrName = "object_text"
 ) -> DataFrame:
-    """The distinct (subject, ``name``) of one predicate, without values that can't be read.
-
-    The predicate filter reaches the Parquet scan, and repeats go before any join can multiply them.
-    """
+    """The (subject, ``name``) of each triple with the predicate, unless its value can't be read."""
     stated = triples.where(F.col("predicate") == predicate)
-    return with_computed_once(stated, name, value).select("subject", name).dropna().distinct()
+    return with_computed_once(stated, name, value).select("subject", name).dropna()
 
 
 def _class_triples(triples: DataFrame, rdf_class: str, *predicates: str) -> DataFrame:
@@ -121,7 +124,7 @@ def _class_triples(triples: DataFrame, rdf_class: str, *predicates: str) -> Data
 
 def known_sensors(triples: DataFrame) -> DataFrame:
     """Each ``sensor`` that the store types as one. Being named by an entry or link isn't enough."""
-    return subjects_typed(triples, terms.SENSOR).toDF("sensor")
+    return _members(triples, terms.SENSOR).distinct().toDF("sensor")
 
 
 def unknown_sensors(sensors: DataFrame, triples: DataFrame) -> DataFrame:
@@ -133,9 +136,9 @@ def stored_connections(triples: DataFrame) -> DataFrame:
     """The distinct, directed (src, dst) of the store's connections, self-loops included."""
     triples = _class_triples(triples, terms.CONNECTION, terms.SOURCE, terms.TARGET)
     return (
-        subjects_typed(triples, terms.CONNECTION)
-        .join(property_values(triples, terms.SOURCE, "src"), "subject")
-        .join(property_values(triples, terms.TARGET, "dst"), "subject")
+        _members(triples, terms.CONNECTION)
+        .join(_values(triples, terms.SOURCE, "src"), "subject")
+        .join(_values(triples, terms.TARGET, "dst"), "subject")
         .select("src", "dst")
         .distinct()
     )
@@ -150,14 +153,18 @@ def graph_nodes(triples: DataFrame, connections: DataFrame) -> DataFrame:
 def stored_flows(triples: DataFrame) -> DataFrame:
     """The distinct, readable (sensor, window_start, traffic_flow) of the store's entries.
 
-    Older runs added a flow for every revision, so one window may have several.
+    Older runs added a flow for every revision, so one window may have several. Repeated triples go
+    before a join can multiply them.
     """
-    number, time = read_number("object_text"), read_time("object_text")
+    sensors = _values(triples, terms.BELONGS_TO, "sensor")
+    starts = _values(triples, terms.WINDOW_START, "window_start", read_time("object_text"))
+    flows = _values(triples, terms.TRAFFIC_FLOW, "traffic_flow", read_number("object_text"))
     return (
-        subjects_typed(triples, terms.TRAFFIC_ENTRY)
-        .join(property_values(triples, terms.BELONGS_TO, "sensor"), "subject")
-        .join(property_values(triples, terms.WINDOW_START, "window_start", time), "subject")
-        .join(property_values(triples, terms.TRAFFIC_FLOW, "traffic_flow", number), "subject")
+        _members(triples, terms.TRAFFIC_ENTRY)
+        .distinct()
+        .join(sensors.distinct(), "subject")
+        .join(starts.distinct(), "subject")
+        .join(flows.distinct(), "subject")
         .select("sensor", "window_start", "traffic_flow")
         .distinct()
     )
@@ -168,10 +175,11 @@ def stored_positions(triples: DataFrame) -> DataFrame:
     triples = _class_triples(triples, terms.SENSOR, terms.LONGITUDE, terms.LATITUDE)
     number = read_number("object_text")
     return (
-        subjects_typed(triples, terms.SENSOR)
-        .join(property_values(triples, terms.LONGITUDE, "longitude", number), "subject")
-        .join(property_values(triples, terms.LATITUDE, "latitude", number), "subject")
+        _members(triples, terms.SENSOR)
+        .join(_values(triples, terms.LONGITUDE, "longitude", number), "subject")
+        .join(_values(triples, terms.LATITUDE, "latitude", number), "subject")
         .withColumnRenamed("subject", "sensor")
+        .distinct()
     )
 
 

@@ -15,6 +15,14 @@ from kerbflow.sources.outputs import save
 from kerbflow.workspace import checkpoint, output_folder
 
 
+def _examples_and_links(
+    spark: SparkSession, data_dir: str, need_target: bool = False
+) -> list[DataFrame]:
+    return inputs.history_and_connections(
+        spark, data_dir, lambda history: split_examples(held_out_examples(history), need_target)
+    )
+
+
 def sequence_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode each sensor's whole history with the stored LSTM layers, as one row per unit."""
     history, weights = inputs.history(spark, data_dir), inputs.stored_weights(spark, data_dir)
@@ -31,9 +39,10 @@ def graph_convolution(spark: SparkSession, data_dir: str) -> DataFrame:
 def stored_model_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast every sensor's next net flow with the stored model."""
     weights = inputs.stored_weights(spark, data_dir)
-    encoded = encode_history(inputs.history(spark, data_dir), weights)
-    forecasts = inference.forecast(encoded, inputs.connections(spark, data_dir), weights)
-    return forecasts.drop("window_count")
+    encoded, links = inputs.history_and_connections(
+        spark, data_dir, lambda history: encode_history(history, weights)
+    )
+    return inference.forecast(encoded, links, weights).drop("window_count")
 
 
 def model_fine_tune(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -41,10 +50,12 @@ def model_fine_tune(spark: SparkSession, data_dir: str, output_dir: str | None =
 
     There is no dropout and no split, so the result follows from the data alone.
     """
-    examples = held_out_examples(inputs.history(spark, data_dir)).withColumn("split", F.lit(TRAIN))
+    examples, links = inputs.history_and_connections(
+        spark, data_dir, lambda history: checkpoint(held_out_examples(history))
+    )
     fitted = fit(
-        checkpoint(examples),
-        inputs.connections(spark, data_dir),
+        examples.withColumn("split", F.lit(TRAIN)),
+        links,
         TrainingSettings(dropout=0.0),
         start=inputs.stored_weights(spark, data_dir),
     )
@@ -58,8 +69,7 @@ def train_loss_history(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Train a new model, save it, and return its training and validation loss per epoch."""
-    examples = split_examples(held_out_examples(inputs.history(spark, data_dir)))
-    fitted = fit(examples, inputs.connections(spark, data_dir))
+    fitted = fit(*_examples_and_links(spark, data_dir))
     fitted.save(f"{output_folder(spark, 'training', output_dir)}/model")
     return fitted.model.history(spark).drop("gradient_norm")
 
@@ -70,8 +80,7 @@ def tuned_forecast(spark: SparkSession, data_dir: str, output_dir: str | None =
     Returns the forecast of every held-out flow beside that flow and the mean.
     """
     folder = output_folder(spark, "tuned", output_dir)
-    examples = split_examples(held_out_examples(inputs.history(spark, data_dir)), need_target=True)
-    fitted = fit(examples, inputs.connections(spark, data_dir), TUNED_SETTINGS)
+    fitted = fit(*_examples_and_links(spark, data_dir, need_target=True), TUNED_SETTINGS)
     fitted.save(f"{folder}/model")
     scored = fitted.predictions().where("actual_flow IS NOT NULL")
     save(metrics_by_split(scored), f"{folder}/metrics")

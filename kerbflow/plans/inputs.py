@@ -54,6 +54,17 @@ def connections(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored_connections(read_table(spark, data_dir, "store_triples"))
 
 
+def history_and_connections(
+    spark: SparkSession, data_dir: str, prepare: Callable[[DataFrame], DataFrame]
+) -> list[DataFrame]:
+    """What ``prepare`` makes of the history, and meanwhile a checkpoint of the connections."""
+    return side_by_side(
+        spark,
+        lambda: prepare(history(spark, data_dir)),
+        lambda: checkpoint(connections(spark, data_dir)),
+    )
+
+
 def predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid lines of the exported predictions."""
     return valid_predictions(read_table(spark, data_dir, "prediction_lines"))

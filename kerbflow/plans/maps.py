@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kerbflow.operators import maps
 from kerbflow.plans import inputs
+from kerbflow.session import side_by_side
 from kerbflow.sources.outputs import save
 from kerbflow.sources.prediction_csv import parse_lines
 from kerbflow.sources.tables import read_table
@@ -18,10 +19,14 @@ SAVED_SEARCHES = ("-41.00", ", -0.00", "SENSOR_0.00")
 def write_map_layers(lines: DataFrame, folder: str) -> DataFrame:
     """Write ``markers``, ``heat_points`` and ``invalid_lines`` from lines; return the markers."""
     parsed = checkpoint(parse_lines(lines))
-    save(parsed.where("NOT is_valid").select("line_id", "line_text"), f"{folder}/invalid_lines")
-    predictions = parsed.where("is_valid")
-    save(maps.heat_points(predictions), f"{folder}/heat_points")
-    return save(maps.markers(predictions), f"{folder}/markers")
+    predictions, invalid = parsed.where("is_valid"), parsed.where("NOT is_valid")
+    markers, *_ = side_by_side(
+        lines.sparkSession,
+        lambda: save(maps.markers(predictions), f"{folder}/markers"),
+        lambda: save(maps.heat_points(predictions), f"{folder}/heat_points"),
+        lambda: save(invalid.select("line_id", "line_text"), f"{folder}/invalid_lines"),
+    )
+    return markers
 
 
 def prediction_map_layers(

@@ -12,12 +12,13 @@ from kerbflow.operators.history import require_history
 from kerbflow.operators.sequences import held_out_examples, split_examples
 from kerbflow.operators.triples import stored_connections, stored_history, stored_positions
 from kerbflow.plans.maps import write_map_layers
+from kerbflow.session import side_by_side
 from kerbflow.sources import prediction_csv
 from kerbflow.sources.geojson import valid_streets
 from kerbflow.sources.outputs import save
 from kerbflow.sources.tables import read_for_parsing, read_table, stream_table
 from kerbflow.streaming.ingest import Ingest
-from kerbflow.workspace import output_folder
+from kerbflow.workspace import checkpoint, output_folder
 
 
 def train_and_publish(
@@ -31,23 +32,36 @@ def train_and_publish(
     It writes the ``model``, its ``metrics`` per split, the ``predictions`` CSV for the test sensors
     or for all, and the ``map`` layers from that CSV. It returns all predictions and the markers.
     """
+    spark = triples.sparkSession
     history = stored_history(triples).where(is_finite("traffic_flow"))
-    examples = require_history(split_examples(held_out_examples(history)))
-    fitted = fit(examples, stored_connections(triples), settings)
-    fitted.save(f"{folder}/model")
+    examples, links, positions = side_by_side(
+        spark,
+        lambda: require_history(split_examples(held_out_examples(history))),
+        lambda: checkpoint(stored_connections(triples)),
+        lambda: checkpoint(_one_position_each(stored_positions(triples))),
+    )
+    fitted = fit(examples, links, settings)
     predictions = fitted.predictions()
-    save(metrics_by_split(predictions), f"{folder}/metrics")
 
-    positions = (
-        stored_positions(triples)
-        .groupBy("sensor")
-        .agg(F.min(F.struct("longitude", "latitude")).alias("position"))
-        .select("sensor", "position.*")
-    )
     exported = predictions.where(F.col("split") == TEST) if test_only else predictions
-    prediction_csv.write_predictions(exported.join(positions, "sensor"), f"{folder}/predictions")
-    lines = prediction_csv.read_lines(triples.sparkSession, f"{folder}/predictions")
-    return predictions, write_map_layers(lines, f"{folder}/map")
+    markers, *_ = side_by_side(
+        spark,
+        lambda: _export_and_map(exported.join(positions, "sensor"), folder),
+        lambda: fitted.save(f"{folder}/model"),
+        lambda: save(metrics_by_split(predictions), f"{folder}/metrics"),
+    )
+    return predictions, markers
+
+
+def _one_position_each(positions: DataFrame) -> DataFrame:
+    smallest = F.min(F.struct("longitude", "latitude")).alias("position")
+    return positions.groupBy("sensor").agg(smallest).select("sensor", "position.*")
+
+
+def _export_and_map(predictions: DataFrame, folder: str) -> DataFrame:
+    prediction_csv.write_predictions(predictions, f"{folder}/predictions")
+    lines = prediction_csv.read_lines(predictions.sparkSession, f"{folder}/predictions")
+    return write_map_layers(lines, f"{folder}/map")
 
 
 def forecast_train_export(

@@ -58,10 +58,9 @@ def sensor_triples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def connection_triples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe the link from each sensor to its nearest. A mutual choice gives only one link."""
-    links = nearest_pairs(inputs.sensors(spark, data_dir))
-    return triples.describe_links(
-        links.selectExpr("chooser", "IF(chooser = src, dst, src)").toDF("src", "dst")
-    )
+    sensors = inputs.sensors(spark, data_dir)
+    links = nearest_pairs(sensors).selectExpr("chooser", "IF(chooser = src, dst, src)")
+    return triples.describe_links(links.toDF("src", "dst"), sensors)
 
 
 def ntriples_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -66,6 +66,12 @@ def test_nearest_neighbours_are_exact(spark):
     )
 
 
+def test_a_pile_of_sensors_on_one_spot_is_not_paired_with_itself(spark):
+    pile = spark.range(50_000).selectExpr("id AS sensor", "1D AS longitude", "2D AS latitude")
+    found = nearest_neighbours(pile).groupBy("neighbour", "distance_m").count()
+    assert_same_rows(found, [(0, 0.0, 49_999), (1, 0.0, 1)])
+
+
 def test_a_lone_sensor_has_no_neighbour(spark):
     assert nearest_neighbours(sensor_frame(spark, {"only": (1.0, 2.0)})).isEmpty()
 
