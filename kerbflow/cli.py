@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import json
 import logging
 from collections.abc import Callable, Sequence
 from pathlib import Path
@@ -44,6 +45,8 @@ JOB_MODULES = (
     refresh,
 )
 
+_NAMED_VALUES = {"nargs": 2, "action": "append", "default": [], "metavar": ("NAME", "VALUE")}
+
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every public function of ``(spark, data_dir)`` in the job modules, by name."""
@@ -61,8 +64,10 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run one job on a folder of tables."""
     job = jobs()[options.job]
-    stores = "output_dir" in inspect.signature(job).parameters
-    result = job(spark, options.data_dir, **({"output_dir": options.output} if stores else {}))
+    parameters = {name: json.loads(value) for name, value in options.set}
+    if "output_dir" in inspect.signature(job).parameters:
+        parameters["output_dir"] = options.output
+    result = job(spark, options.data_dir, **parameters)
     if options.output:
         save(result, f"{options.output}/result")
     else:
@@ -90,8 +95,7 @@ def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
         graph_database=_sender(options.graph_url, options.graph_auth),
     )
     if options.start_from:
-        triples = spark.read.schema(SCHEMAS["store_triples"]).parquet(options.start_from)
-        service.graph.start_from(triples)
+        service.graph.start_from(_read_triples(spark, options.start_from))
     if options.kafka:
         settings = dict(options.kafka_option)
         messages = topics.subscribe_to_kafka(spark, options.kafka, options.topic, settings)
@@ -100,6 +104,12 @@ def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
     service.start(messages, options.interval).awaitTermination()
 
 
+def _read_triples(spark: SparkSession, path: str) -> DataFrame:
+    if path.rstrip("/").endswith(".parquet"):
+        return spark.read.schema(SCHEMAS["store_triples"]).parquet(path)
+    return ntriples.read_dump(spark, path)
+
+
 def _sender(url: str | None, authorization_file: Path | None) -> HttpSender | None:
     """Secrets come from a file, because a command line shows in process lists and job records."""
     authorization = authorization_file.read_text().strip() if authorization_file else None
@@ -141,15 +151,14 @@ def _parser() -> argparse.ArgumentParser:
         if with_topic:
             added.add_argument("topic", help="a topic folder, or with --kafka a topic's name")
             added.add_argument("--kafka", metavar="SERVERS", help="Kafka bootstrap servers")
-            added.add_argument(
-                "--kafka-option", nargs=2, action="append", default=[], metavar=("NAME", "VALUE")
-            )
+            added.add_argument("--kafka-option", **_NAMED_VALUES, help="a connector option")
         return added.add_argument
 
     argument = command("run", _run)
     argument("job", choices=jobs(), metavar="job", help="see the list command")
     argument("data_dir", help="the folder of input tables")
     argument("--output", help="where to write; without it, the first rows are shown")
+    argument("--set", **_NAMED_VALUES, help="give one of the job's parameters a value in JSON")
 
     argument = command("relay", _relay, with_topic=True)
     argument("data_dir", help="the folder that holds feed_records.parquet")
@@ -159,7 +168,7 @@ def _parser() -> argparse.ArgumentParser:
     argument("--streets", required=True, help="GeoJSON files with one feature per line")
     argument("--feature-collection", action="store_true", help="they are collections instead")
     argument("--street-rule", type=StreetRule, choices=StreetRule, default=StreetRule.DISTANCE)
-    argument("--start-from", metavar="TRIPLES", help="a Parquet table to fill a new graph store")
+    argument("--start-from", metavar="TRIPLES", help="N-Triples or NAME.parquet to start the graph")
     argument("--interval", help="keep running, with a batch every '1 minute' or the like")
     for database, protocol in {"timeseries": "line protocol", "graph": "SPARQL updates"}.items():
         argument(f"--{database}-url", metavar="URL", help=f"also post each batch as {protocol}")

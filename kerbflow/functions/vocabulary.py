@@ -28,6 +28,7 @@ TARGET = f"{EX}target"
 
 XSD_FLOAT = f"{XSD}float"
 XSD_DATE_TIME = f"{XSD}dateTime"
+XSD_STRING = f"{XSD}string"
 
 SENSOR_PREFIX = f"{EX}sensor_"
 ENTRY_INFIX = "/entry_"

@@ -50,15 +50,18 @@ def encode(weights: Weights, dropout: Dropout, batches: Batches) -> Iterator[pa.
         yield batch.drop_columns(["inputs", "key"]).append_column("state", _rows(states))
 
 
-def pack_tile(members: pa.Table, links: pa.Table) -> pa.Table:
+def pack_tile(parts: pa.Table, links: pa.Table) -> pa.Table:
     """Turn a tile's sensors, and the links among them, into one row of flat arrays."""
-    members = members.sort_by("sensor")
+    parts = parts.sort_by([("sensor", "ascending"), ("part", "descending")])
+    is_newest = parts["part"].to_numpy() == 0
+    members = parts.filter(is_newest)
+    ends = np.cumsum(pc.list_value_length(parts["inputs"]).to_numpy())[is_newest]
     numbered = {end: pc.index_in(links[end], members["sensor"]) for end in ("src", "dst")}
     inner = pa.table({**numbered, "weight": links["weight"]}).drop_null()
     inner = inner.sort_by([("dst", "ascending"), ("src", "ascending")])
     arrays = {
-        "values": pc.list_flatten(members["inputs"]),
-        "length": pc.list_value_length(members["inputs"]),
+        "values": pc.list_flatten(parts["inputs"]),
+        "length": pa.chunked_array([np.diff(ends, prepend=0)], pa.int32()),
         **{name: members[name] for name in ("key", "target", "train_weight", "validation_weight")},
         **{name: inner[name] for name in inner.column_names},
     }

@@ -30,6 +30,7 @@ class TileLimits:
     max_owned_steps: int = 150_000
     max_steps: int = 2_500_000
     max_links: int = 1_000_000
+    max_sequence_steps: int = 12_000
 
     def tile_count(self, steps: int, cores: int) -> int:
         """A multiple of the cores, so that none idles, unless that makes the tiles too small."""
@@ -56,13 +57,12 @@ class TiledObjective:
 def cut_into_tiles(
     examples: DataFrame, edges: DataFrame, hops: int, limits: TileLimits, precision: str = "float64"
 ) -> TiledObjective | None:
-    """Tile the examples, or return None if a sequence has several parts or a tile is too full."""
-    loads = examples.selectExpr("sensor", "part", "size(inputs) AS steps").join(
-        edges.groupBy("src").count().toDF("sensor", "links"), "sensor"
-    )
+    """Tile the examples, or return None if hubs or very long histories would overfill a tile."""
+    lengths = examples.groupBy("sensor").agg(F.sum(F.size("inputs")).alias("steps"))
+    loads = lengths.join(edges.groupBy("src").count().toDF("sensor", "links"), "sensor")
     ranked = rank_rows(loads, z_order(*iri_coordinates("sensor")), "sensor")
-    steps, links, oldest = ranked.rows.selectExpr("sum(steps)", "sum(links)", "max(part)").first()
-    if oldest > 0:
+    steps, links, longest = ranked.rows.selectExpr("sum(steps)", "sum(links)", "max(steps)").first()
+    if longest > limits.max_sequence_steps:
         return None
     count = limits.tile_count(steps, examples.sparkSession.sparkContext.defaultParallelism)
     owners = ranked.rows.selectExpr(f"int(rank * {count} div {ranked.size}) AS tile", "sensor")

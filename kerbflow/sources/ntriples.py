@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kerbflow.functions.vocabulary import XSD_STRING
 from kerbflow.operators.triples import TRIPLE_COLUMNS
 from kerbflow.sources.outputs import publish, resolve
 
@@ -13,6 +14,9 @@ _ESCAPES = (("\\", "\\\\"), ('"', '\\"'), ("\n", "\\n"), ("\r", "\\r"))
 # keeps a statement whole even if a damaged IRI contains one.
 _STATEMENT_END = "> .\n"
 
+_IRI = r"\s*<([^>]*)>\s*"
+_STATEMENT_PATTERN = rf'(?s)\A{_IRI}{_IRI}(?:{_IRI}|(".*")(?:\^\^{_IRI})?)\s*\.\s*\z'
+
 
 def to_statements(triples: DataFrame) -> DataFrame:
     """One ``line`` per triple."""
@@ -63,3 +67,26 @@ def read_statements(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(resolve(spark, path), lineSep=_STATEMENT_END).select(
         F.concat("value", F.lit(_STATEMENT_END.rstrip("\n"))).alias("line")
     )
+
+
+def read_dump(spark: SparkSession, path: str) -> DataFrame:
+    """The triples in N-Triples files that another tool wrote, such as a database's export.
+
+    Comments and blank lines are skipped, and a literal without a type is a string. Any other line
+    that can't be read, such as one with a blank node or a language tag, fails the job.
+    """
+    lines = spark.read.text(resolve(spark, path)).where(~F.col("value").rlike(r"\A\s*(#|\z)"))
+    subject, predicate, iri, quoted, datatype = (
+        F.nullif(F.regexp_extract("value", _STATEMENT_PATTERN, group), F.lit(""))
+        for group in range(1, 6)
+    )
+    # A quoted literal has the escapes of a JSON string.
+    in_array = F.concat(F.lit("["), quoted, F.lit("]"))
+    literal = F.get(F.from_json(in_array, "array<string>", {"allowUnquotedControlChars": True}), 0)
+    unreadable = F.raise_error(F.concat(F.lit("Can't read the statement: "), "value"))
+    return lines.select(
+        subject,
+        predicate,
+        F.coalesce(iri, literal, unreadable),
+        F.when(quoted.isNotNull(), F.coalesce(datatype, F.lit(XSD_STRING))),
+    ).toDF(*TRIPLE_COLUMNS)

@@ -33,6 +33,9 @@ _PROMPT_LATENESS = {
 # A query that emits closed windows does need the catch-up batch, to emit them without new input.
 _PROMPT_CLOSING = {**_PROMPT_LATENESS, "spark.sql.streaming.noDataMicroBatches.enabled": "true"}
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def running_flow(
     messages: DataFrame, *aggregates: Column, lateness_minutes: int = LATENESS_MINUTES
@@ -81,7 +84,7 @@ def start_flow_updates(
         finally:
             revisions.unpersist()
 
-    with session_settings(spark, _PROMPT_LATENESS | _state_partitions(spark)):
+    with session_settings(spark, _PROMPT_LATENESS | _state_settings(spark)):
         return _start(flow.writeStream.outputMode("update").foreachBatch(fan_out), folder, interval)
 
 
@@ -91,7 +94,7 @@ def start_closed_windows(
     """Append each row of a :func:`running_flow` to a Parquet table once, when it has closed."""
     spark = flow.sparkSession
     writer = flow.select(*FLOW_COLUMNS).writeStream.format("parquet").option("path", table)
-    with session_settings(spark, _PROMPT_CLOSING | _state_partitions(spark)):
+    with session_settings(spark, _PROMPT_CLOSING | _state_settings(spark)):
         return _start(writer.outputMode("append"), folder, interval)
 
 
@@ -107,13 +110,15 @@ def start_plate_batches(
     return _start(messages.writeStream.foreachBatch(deliver), folder, interval)
 
 
-def _state_partitions(spark: SparkSession) -> dict[str, str]:
-    """Each state partition commits files in every batch, so one machine wants one per core.
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    """How the open windows are kept.
 
-    A cluster may grow while the checkpoint fixes the number for good, so there the session decides.
+    A backlog opens all its windows at once, so on a cluster they go to RocksDB, which spills to
+    disk, unless the session names a store. Each state partition commits files in every batch, so a
+    single machine wants only one per core.
     """
     if not is_local(spark):
-        return {}
+        return {_STATE_STORE: spark.conf.get(_STATE_STORE, _ROCKSDB)}
     partitions = min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
     return {"spark.sql.shuffle.partitions": str(partitions)}
 

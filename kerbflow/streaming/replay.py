@@ -16,6 +16,9 @@ from kerbflow.sources.tables import cores_to_fill
 
 DELIVERY_MINUTES = 15
 
+# Messages compress so well that a row group of the usual size would leave a part to one parser.
+_SMALL_ROW_GROUPS = {"parquet.block.size": 2 * 1024**2}
+
 
 def delivery() -> Column:
     """The ``delivery`` that a message belongs to: the start of the quarter hour of its arrival."""
@@ -42,7 +45,8 @@ class Replay:
             parted = parted.where(F.col("part") > self._resume_at)
         cores = cores_to_fill(archive)
         parted = parted.repartition(cores) if cores else parted.hint("rebalance", "part")
-        self._waiting = publish(parted, f"{folder}/waiting", partition_by="part")
+        waiting = f"{folder}/waiting"
+        self._waiting = publish(parted, waiting, partition_by="part", **_SMALL_ROW_GROUPS)
         self.messages = self._spark.readStream.schema(archive.schema).parquet(f"{self._topic}/*")
 
     @classmethod

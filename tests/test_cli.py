@@ -17,6 +17,13 @@ def test_the_list_describes_every_job(capsys):
     assert all(line.endswith(".") for line in lines)
 
 
+def test_a_job_takes_its_parameters_from_the_command_line(spark, small_dir, tmp_path):
+    output = ["--output", str(tmp_path)]
+    main(["run", "net_flow", small_dir, *output, "--set", "window_minutes", "15"], spark)
+    starts = load(spark, f"{tmp_path}/result").select("window_start").collect()
+    assert {row.window_start.minute for row in starts} == {0, 15, 30, 45}
+
+
 def test_the_commands_chain_from_the_feed_to_the_map(spark, small_dir, tmp_path):
     topic, ingest, model = (f"{tmp_path}/{name}" for name in ("topic", "ingest", "model"))
     for command in [

@@ -12,11 +12,11 @@ from kerbflow.operators.triples import merge_triples
 from kerbflow.plans import evaluation, features, feed, flows, links, maps, store, streets
 from kerbflow.plans.inputs_sql import PREDICTIONS, band
 from kerbflow.plans.links_sql import SENSOR_GRAPH_BUILD
-from kerbflow.sources import geojson, topics
+from kerbflow.sources import geojson, ntriples, topics
 from kerbflow.sources.flow_table import read_flow, upsert_flow
 from kerbflow.sources.outputs import load, save
 from kerbflow.sources.tables import read_table
-from tests.builders import at, feature, payload
+from tests.builders import XSD, at, feature, payload
 from tests.comparison import assert_same_rows, rows_of
 
 
@@ -87,6 +87,26 @@ def test_merging_the_same_entries_again_adds_nothing(spark, small_dir):
     assert again.count() == merged.count() and again.where("origin = 'new'").isEmpty()
 
 
+def test_a_dump_from_another_tool_loads_or_fails_loudly(spark, tmp_path):
+    statements = [
+        "# A made-up export",
+        "",
+        "<s> <p> <o> .",
+        '<s>\t<p>  "1.5"^^<float>.\r',
+        r'<s> <p> "caf\u00E9 \"a\"^^<b> \\n\n" .',
+        '<s> <p> "" .',
+    ]
+    dump = tmp_path / "store.nt"
+    dump.write_text("\n".join(statements))
+    text = f"{XSD}string"
+    objects = [("o", None), ("1.5", "float"), ('café "a"^^<b> \\n\n', text), ("", text)]
+    assert_same_rows(ntriples.read_dump(spark, str(dump)), [("s", "p", *term) for term in objects])
+
+    dump.write_text('<s> <p> "cut off')
+    with pytest.raises(PySparkException, match="cut off"):
+        ntriples.read_dump(spark, str(dump)).collect()
+
+
 @pytest.mark.parametrize("folders", ["", "place_id=*/"], ids=["shared files", "folder per place"])
 def test_exported_streets_are_geojson_that_ingest_can_load(spark, data_dir, tmp_path, folders):
     export = streets.street_network_export(spark, data_dir, str(tmp_path), bool(folders))

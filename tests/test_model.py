@@ -101,13 +101,14 @@ def test_sequences_in_parts_give_the_gradient_of_the_whole(examples, edges, tile
             "inputs": F.expr("reverse(slice(reverse(inputs), 3 * back + 1, 3))"),
         }
     )
-    assert cut_into_tiles(parts, edges, 3, SMALL_TILES) is None
+    assert cut_into_tiles(parts, edges, 3, TileLimits(max_sequence_steps=7)) is None
 
     expected = tiled.evaluate(WEIGHTS, Dropout(), validate=True)
-    with closing(LayeredObjective(parts, edges)) as layered:
-        found = layered.evaluate(WEIGHTS, Dropout(), validate=True)
-    assert found[:2] == pytest.approx(expected[:2], rel=1e-12)
-    np.testing.assert_allclose(found.gradient, expected.gradient, atol=1e-12)
+    for objective in (LayeredObjective(parts, edges), cut_into_tiles(parts, edges, 3, SMALL_TILES)):
+        with closing(objective):
+            found = objective.evaluate(WEIGHTS, Dropout(), validate=True)
+        assert found[:2] == pytest.approx(expected[:2], rel=1e-12)
+        np.testing.assert_allclose(found.gradient, expected.gradient, atol=1e-12)
 
 
 def test_single_precision_only_rounds_even_under_huge_errors(examples, edges, tiled):

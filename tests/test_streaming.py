@@ -67,7 +67,9 @@ def crash(batch, batch_id):
     raise RuntimeError("simulated crash")
 
 
-def test_revisions_lateness_and_a_crash_before_the_commit(spark, topic):
+@pytest.mark.parametrize("local", [True, False], ids=["state in memory", "state in RocksDB"])
+def test_revisions_lateness_and_a_crash_before_the_commit(spark, topic, monkeypatch, local):
+    monkeypatch.setattr("kerbflow.streaming.queries.is_local", lambda spark: local)
     flow = flow_store(spark, f"{topic.folder}/flow")
     topic.send(
         payload(A, "In", 10, "10:00:05"),
