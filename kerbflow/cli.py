@@ -30,6 +30,7 @@ from kerbflow.sources.endpoints import HttpSender
 from kerbflow.sources.outputs import load, save
 from kerbflow.sources.tables import SCHEMAS, read_table
 from kerbflow.streaming.ingest import Ingest, file_flow_by_date, graph_store
+from kerbflow.streaming.queries import follow
 
 JOB_MODULES = (
     feed,
@@ -101,7 +102,7 @@ def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
         messages = topics.subscribe_to_kafka(spark, options.kafka, options.topic, settings)
     else:
         messages = topics.read_folder(spark, options.topic, streaming=True)
-    service.start(messages, options.interval).awaitTermination()
+    follow(service.start(messages, options.interval))
 
 
 def _read_triples(spark: SparkSession, path: str) -> DataFrame:

@@ -28,10 +28,13 @@ def _around_centres(centres: DataFrame, points: DataFrame, reach_m: str | float)
     return points_in_boxes(points, with_padded_box(centres, _CENTRE, _CENTRE, reach_m))
 
 
-def nearest_neighbours(sensors: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+def nearest_neighbours(
+    sensors: DataFrame, scope: Sequence[str] = (), seekers: DataFrame | None = None
+) -> DataFrame:
     """Each sensor's nearest other sensor at any distance, as (sensor, neighbour, distance_m).
 
     Ties go to the smallest name. With ``scope``, only rows equal in those columns see each other.
+    With ``seekers``, only the sensors named there search.
 
     Any other sensor bounds the distance to the nearest one, so a single box join within that bound
     is exact. The bound shrinks where sensors are dense, which keeps the candidates per sensor few
@@ -39,6 +42,8 @@ def nearest_neighbours(sensors: DataFrame, scope: Sequence[str] = ()) -> DataFra
     """
     ranged = checkpoint(_search_radii(sensors, scope))
     centres = ranged.drop("hidden").withColumnsRenamed(dict(zip(_HERE, _CENTRE)))
+    if seekers is not None:
+        centres = centres.join(seekers, "sensor", "left_semi")
     others = ranged.where("NOT hidden").selectExpr(*scope, "sensor AS neighbour", *_HERE)
     candidates = _around_centres(centres, others, "reach_m").where("sensor != neighbour")
     return (
@@ -49,6 +54,12 @@ def nearest_neighbours(sensors: DataFrame, scope: Sequence[str] = ()) -> DataFra
     )
 
 
+def challenged_sensors(sensors: DataFrame, newcomers: DataFrame) -> DataFrame:
+    """Each ``sensor`` to which a newcomer may be as near as its neighbour at ``distance_m``."""
+    centres = sensors.select("sensor", *_HERE, "distance_m").toDF("sensor", *_CENTRE, "reach_m")
+    return _around_centres(centres, newcomers.select(*_HERE), "reach_m").select("sensor").distinct()
+
+
 def _search_radii(sensors: DataFrame, scope: Sequence[str]) -> DataFrame:
     """Bound each search by the sensors next to it along a space-filling curve.
 

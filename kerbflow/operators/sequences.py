@@ -33,9 +33,11 @@ def flow_sequences(
     flow is no part of the sequence, unless it is the only one.
     """
     days = checkpoint(_days(history))
+    # Broadcasting the days instead would bring them to the ledger, which lies sensor by sensor.
+    ledger = _day_ledger(days, part_steps, hold_out).hint("merge")
     in_order = F.sort_array(F.collect_list(F.expr("struct(day, slice(flows, 1, steps) AS flows)")))
     return (
-        days.join(_day_ledger(days, part_steps, hold_out), ["sensor", "day"])
+        days.join(ledger, ["sensor", "day"])
         .groupBy(*PART_KEY)
         .agg(
             *[F.max(column).alias(column) for column in _SENSOR_COLUMNS],

@@ -149,7 +149,7 @@ def stream_sensor_graph(
     folder = output_folder(spark, "sensor-graph", output_dir)
     graph = SensorGraph(spark, f"{folder}/sensor_graph", inputs.street_lines(spark, data_dir))
     _send_plates(spark, data_dir, folder, graph)
-    return graph.links.rows()
+    return graph.links()
 
 
 def stream_delivery_links(

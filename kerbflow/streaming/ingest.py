@@ -64,7 +64,7 @@ class Ingest:
 
     def _relink(self, flow: DataFrame, batch_id: int) -> None:
         if self.sensor_graph(flow, batch_id):
-            self.graph.update_connections(self.sensor_graph.links.changes(batch_id), batch_id)
+            self.graph.update_connections(self.sensor_graph.link_changes(batch_id), batch_id)
 
 
 def graph_store(spark: SparkSession, folder: str) -> GraphStore:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbflow.operators.graphs import PAIR, ordered_pair
-from kerbflow.operators.proximity import nearest_neighbours
+from kerbflow.operators.proximity import challenged_sensors, nearest_neighbours
 from kerbflow.operators.readings import positioned_sensors
 from kerbflow.operators.sensor_graph import StreetRule, street_members, street_pairs
 from kerbflow.operators.skew import blocked_join
@@ -15,6 +15,7 @@ from kerbflow.workspace import checkpoint
 
 _SENSOR_SCHEMA = "sensor string, longitude double, latitude double"
 _LINK_SCHEMA = "src string, dst string, origin string"
+_CHOICE_SCHEMA = "sensor string, neighbour string, distance_m double"
 
 
 class SensorRegistry:
@@ -41,8 +42,8 @@ class SensorGraph:
     """Takes any rows with coordinates and keeps ``links`` equal to the graph of all sensors so far.
 
     Street links only ever accumulate, so only newcomers are matched to streets. A newcomer can also
-    become an old sensor's nearest, so nearest links are found anew and the differences are stored.
-    A batch without newcomers costs one anti join.
+    become an old sensor's nearest, so the old sensors around it search again. Only the pairs that
+    this touches are compared with the stored links. A batch without newcomers costs one anti join.
     """
 
     def __init__(
@@ -53,7 +54,9 @@ class SensorGraph:
         rule: StreetRule = StreetRule.DISTANCE,
     ):
         self.sensors = UpsertTable(spark, f"{path}/sensors", _SENSOR_SCHEMA, ["sensor"])
-        self.links = UpsertTable(spark, f"{path}/links", _LINK_SCHEMA, PAIR)
+        self._choices = UpsertTable(spark, f"{path}/nearest", _CHOICE_SCHEMA, ["sensor"])
+        # A link's choosers are those of its two ends to which the other is the nearest.
+        self._links = UpsertTable(spark, f"{path}/links", f"{_LINK_SCHEMA}, choosers bigint", PAIR)
         self._members = UpsertTable(
             spark,
             f"{path}/street_members",
@@ -70,27 +73,54 @@ class SensorGraph:
         if newcomers.isEmpty():
             return False
 
-        stored = self.links.rows(before=batch_id).selectExpr(
-            *PAIR, "nullif(origin, 'nearest') AS origin", "origin AS stored_origin"
-        )
-        by_street, nearest = side_by_side(
+        by_street, by_nearness = side_by_side(
             rows.sparkSession,
             lambda: self._new_street_pairs(newcomers, batch_id),
-            lambda: nearest_neighbours(self.sensors.rows(before=batch_id + 1)),
+            lambda: self._choose_neighbours(known, newcomers, batch_id),
         )
-        by_nearness = nearest.select(*ordered_pair("sensor", "neighbour"))
-        # 'street' sorts after 'nearest', so the maximum gives it precedence.
-        self.links.apply(
-            stored.union(by_street.selectExpr(*PAIR, "'street'", "NULL"))
-            .union(by_nearness.selectExpr(*PAIR, "'nearest'", "NULL"))
+        touched = (
+            by_street.selectExpr(*PAIR, "true AS on_street", "0 AS gained")
+            .union(by_nearness.selectExpr(*PAIR, "false", "gained"))
             .groupBy(*PAIR)
-            .agg(F.max("origin").alias("origin"), F.max("stored_origin").alias("stored_origin"))
-            .where("NOT origin <=> stored_origin")
-            .withColumn("deleted", F.isnull("origin")),
+            .agg(F.bool_or("on_street").alias("on_street"), F.sum("gained").alias("gained"))
+            .where("on_street OR gained != 0")
+        )
+        self._links.apply(
+            touched.join(self._links.rows(before=batch_id), PAIR, "left")
+            .selectExpr(
+                *PAIR,
+                "IF(on_street OR origin = 'street', 'street', 'nearest') AS origin",
+                "coalesce(choosers, 0) + gained AS choosers",
+            )
+            .withColumn("deleted", F.expr("origin = 'nearest' AND choosers = 0")),
             batch_id,
         )
         return True
 
+    def links(self) -> DataFrame:
+        """The graph as (src, dst, origin), with ``src < dst``."""
+        return self._links.rows().drop("choosers")
+
+    def link_changes(self, batch_id: int) -> DataFrame:
+        """The (src, dst, deleted) of the links that a batch made, confirmed or removed."""
+        return self._links.changes(batch_id).select(*PAIR, "deleted")
+
+    def _choose_neighbours(
+        self, known: DataFrame, newcomers: DataFrame, batch_id: int
+    ) -> DataFrame:
+        """The (src, dst, gained) of every choice of a nearest: 1 if made, and -1 if given up."""
+        earlier, seekers = self._choices.rows(before=batch_id), None
+        if not earlier.isEmpty():
+            challenged = challenged_sensors(known.join(earlier, "sensor"), newcomers)
+            seekers = checkpoint(challenged.union(newcomers.select("sensor")))
+        everyone = self.sensors.rows(before=batch_id + 1)
+        self._choices.apply(nearest_neighbours(everyone, seekers=seekers), batch_id)
+
+        made = self._choices.changes(batch_id)
+        given_up = earlier.join(made, "sensor", "left_semi")
+        pair = ordered_pair("sensor", "neighbour")
+        return made.select(*pair, F.lit(1).alias("gained")).union(given_up.select(*pair, F.lit(-1)))
+
     def _new_street_pairs(self, newcomers: DataFrame, batch_id: int) -> DataFrame:
         self._members.apply(street_members(self._lines, newcomers, self._rule), batch_id)
         arrivals = self._members.changes(batch_id).selectExpr("street_id", "sensor AS newcomer")

@@ -6,6 +6,7 @@ checkpoint and its sinks are only valid together. By default a query works off t
 as one batch and stops; with an ``interval`` such as ``"1 minute"`` it keeps running.
 """
 
+import logging
 from collections.abc import Callable, Sequence
 from functools import partial
 
@@ -19,6 +20,8 @@ from kerbflow.operators.readings import plates_in_messages
 from kerbflow.session import is_local, session_settings, shuffle_partitions, side_by_side
 from kerbflow.sources.tables import empty_table
 
+log = logging.getLogger(__name__)
+
 Sink = Callable[[DataFrame, int], object]
 
 LATENESS_MINUTES = 3
@@ -110,6 +113,24 @@ def start_plate_batches(
     return _start(messages.writeStream.foreachBatch(deliver), folder, interval)
 
 
+def follow(query: StreamingQuery, poll_seconds: int = 10) -> None:
+    """Wait for a flow query to end, logging the size, state and late windows of each batch."""
+    logged, ended = -1, False
+    while not ended:
+        ended = query.awaitTermination(poll_seconds)
+        for batch in query.recentProgress:
+            if batch.batchId > logged and batch.numInputRows:
+                logged, (state,) = batch.batchId, batch.stateOperators
+                log.info(
+                    "Batch %d: %d messages in %d ms, %d open windows, %d dropped as late",
+                    batch.batchId,
+                    batch.numInputRows,
+                    batch.batchDuration,
+                    state.numRowsTotal,
+                    state.numRowsDroppedByWatermark,
+                )
+
+
 def _state_settings(spark: SparkSession) -> dict[str, str]:
     """How the open windows are kept.
 
@@ -125,6 +146,7 @@ def _state_settings(spark: SparkSession) -> dict[str, str]:
 
 def _start(writer: DataStreamWriter, folder: str, interval: str | None) -> StreamingQuery:
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    writer = writer.queryName(f"kerbflow {folder}")
     return writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(**trigger).start()
 
 

@@ -93,14 +93,16 @@ class UpsertTable:
     def rows(self, before: int | None = None) -> DataFrame:
         """The table as it is now, or as it was before the given batch."""
         copy_ids, change_ids = self._parts(before)
-        rows = self.log.read(change_ids)
-        if copy_ids:
-            rows = rows.union(self._copies.read(copy_ids))
-        if len(copy_ids) + len(change_ids) > 1:
+        rows = changes = self.log.read(change_ids)
+        if len(change_ids) > 1:
             values = [column for column in self.log.columns if column not in self._key]
-            rows = rows.groupBy(*self._key).agg(
+            rows = changes.groupBy(*self._key).agg(
                 *[F.max_by(column, "batch_id").alias(column) for column in values]
             )
+        if copy_ids:
+            # While the changes are few, this join leaves the large copy unshuffled.
+            unchanged = self._copies.read(copy_ids).join(changes, self._key, "left_anti")
+            rows = rows.unionByName(unchanged, allowMissingColumns=True)
         return rows.where("NOT deleted").select(*self.log.columns).drop("deleted")
 
     def _parts(self, before: int | None) -> tuple[list[int], list[int]]:

@@ -5,7 +5,7 @@ import os
 import pytest
 
 from kerbflow.session import build_session
-from tests import awkward_rows
+from tests import awkward_rows, skewed_rows
 from tests.builders import write_tables
 from tests.comparison import connect
 
@@ -42,6 +42,13 @@ def data_dir(small_dir, tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("tables"), base=small_dir, **awkward_rows.TABLES)
 
 
+@pytest.fixture(scope="session")
+def skewed_dir(small_dir, tmp_path_factory):
+    """The small sample tables, with much of each belonging to a single sensor or street."""
+    rows = skewed_rows.tables(small_dir)
+    return write_tables(tmp_path_factory.mktemp("skewed"), base=small_dir, **rows)
+
+
 @pytest.fixture(scope="session")
 def empty_dir(small_dir, tmp_path_factory):
     """Tables without rows, but for the model's weights."""

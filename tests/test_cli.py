@@ -1,5 +1,8 @@
 """The command line, from the feed to the map."""
 
+import re
+from pathlib import Path
+
 from kerbflow.cli import jobs, main
 from kerbflow.plans.flows_sql import MINUTE_FLOW_BACKFILL
 from kerbflow.sources import ntriples
@@ -17,6 +20,12 @@ def test_the_list_describes_every_job(capsys):
     assert all(line.endswith(".") for line in lines)
 
 
+def test_the_catalogue_describes_every_job_as_its_docstring_does():
+    catalogue = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text()
+    listed = dict(re.findall(r"(?m)^\| `(\w+)` \| (.*?) \|", catalogue))
+    assert listed == {name: job.__doc__.splitlines()[0] for name, job in jobs().items()}
+
+
 def test_a_job_takes_its_parameters_from_the_command_line(spark, small_dir, tmp_path):
     output = ["--output", str(tmp_path)]
     main(["run", "net_flow", small_dir, *output, "--set", "window_minutes", "15"], spark)

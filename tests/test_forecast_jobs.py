@@ -12,7 +12,7 @@ from kerbflow.model.weights import load_weights
 from kerbflow.operators.baselines import lag_regression
 from kerbflow.operators.evaluation import draw_sensors, metrics_by_split
 from kerbflow.operators.features import with_split
-from kerbflow.operators.sequences import held_out_examples
+from kerbflow.operators.sequences import MODEL_PART_STEPS, held_out_examples
 from kerbflow.plans import evaluation, features, forecasts, inputs, live, refresh
 from kerbflow.plans.inputs_sql import CONNECTIONS, FLOW, HISTORY, MESSAGE_RECORDS, PREDICTIONS
 from kerbflow.plans.store_sql import SENSOR_HISTORY
@@ -86,6 +86,16 @@ def test_stored_model_forecasts_match_a_plain_network(spark, data_dir, sql, link
     )
 
 
+def test_forecasts_around_a_hub_with_a_long_history_match_too(spark, skewed_dir, weights):
+    tables = connect(skewed_dir)
+    star = tables.sql(f"WITH {CONNECTIONS} FROM connections").fetchall()
+    expected = expected_forecasts(tables.sql(LOGGED_SERIES).fetchall(), star, weights)
+    assert max(row[1] for row in expected) > 2 * MODEL_PART_STEPS
+    assert_same_rows(
+        forecasts.stored_model_forecast(spark, skewed_dir), [(row[0], *row[2:]) for row in expected]
+    )
+
+
 def test_streamed_forecasts_match_a_plain_network(spark, data_dir, sql, links, weights):
     expected = expected_forecasts(sql(LIVE_SERIES), links, weights)
     assert_same_rows(

@@ -8,6 +8,7 @@ import pytest
 import kerbflow.plans
 from kerbflow.operators.history import EmptyHistoryError
 from kerbflow.plans import features, flows, forecasts, links, live, maps, refresh, store, streets
+from kerbflow.session import session_settings
 from tests.comparison import assert_same_rows, connect
 
 
@@ -51,12 +52,34 @@ def test_spatial_job_matches_its_sql_on_a_denser_map(job, spark, medium_dir):
     assert _check(job, spark, medium_dir) > 100
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        features.training_examples,
+        flows.flow_log_compaction,
+        flows.sensor_outages,
+        forecasts.graph_convolution,
+        links.neighbour_flow_correlation,
+        links.sensor_graph_build,
+        links.three_hop_neighbourhoods,
+        store.sensor_history,
+        streets.nearest_street,
+    ],
+    ids=_name,
+)
+def test_job_matches_its_sql_with_a_hot_key_and_no_broadcast(job, spark, skewed_dir, monkeypatch):
+    monkeypatch.setattr("kerbflow.operators.skew.MAX_BROADCAST_ROWS", 0)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert _check(job, spark, skewed_dir) > 0
+
+
 @pytest.mark.parametrize(
     "job",
     [
         flows.flow_backfill_upsert,
         flows.sensor_outages,
         features.indexed_edges,
+        features.padded_sequences,
         links.sensor_graph_bbox,
         links.graph_components,
         live.live_ingest,

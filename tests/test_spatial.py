@@ -13,7 +13,9 @@ from kerbflow.operators.proximity import close_pairs, nearest_neighbours
 from kerbflow.operators.sensor_graph import StreetRule, distinct_lines, link_sensors
 from kerbflow.operators.streets import snap_to_streets
 from kerbflow.sources.tables import LINE
+from kerbflow.streaming.linking import SensorGraph
 from tests import brute_force
+from tests.builders import sensor
 from tests.comparison import assert_same_rows, rows_of
 
 
@@ -76,6 +78,19 @@ def test_a_lone_sensor_has_no_neighbour(spark):
     assert nearest_neighbours(sensor_frame(spark, {"only": (1.0, 2.0)})).isEmpty()
 
 
+def test_a_graph_that_grows_batch_by_batch_ends_like_one_built_at_once(spark, tmp_path):
+    places = uneven_map(6, 90)
+    lines = distinct_lines(street_frame(spark, [[(-0.01, 50.01), (0.01, 50.012)]])).cache()
+    graph, arrivals = SensorGraph(spark, str(tmp_path), lines), list(places.items())
+    for batch_id, known in [(0, 1), (1, 30), (2, 100), (2, 100), (3, len(places))]:
+        graph(sensor_frame(spark, dict(arrivals[:known])), batch_id)
+
+    named = sensor_frame(spark, {sensor(*place): place for place in places.values()})
+    assert_same_rows(graph.links(), link_sensors(named, lines).drop("shared_streets"))
+    assert graph.link_changes(2).where("deleted").count() > 0
+    assert graph.link_changes(3).count() < graph.links().count() / 4
+
+
 def test_close_pairs_are_exact(spark):
     places = uneven_map(3, 90)
     pairs = [
@@ -106,7 +121,7 @@ def test_snapping_through_many_levels_is_exact(spark):
     measured = rows_of(with_segment_distance(every_pair).select("sensor", "id", "distance_m"))
     expected = []
     for name in places:
-        own = [(street, metres) for sensor, street, metres in measured if sensor == name]
+        own = [(street, metres) for seeker, street, metres in measured if seeker == name]
         best = min(metres for _, metres in own)
         expected.append(
             (name, min(street for street, metres in own if metres <= best + 0.001), best)

@@ -16,6 +16,7 @@ from kerbflow.streaming.linking import SensorRegistry
 from kerbflow.streaming.live_views import FlowAlerts, LiveForecasts, SensorSummaries
 from kerbflow.streaming.monitors import BusiestSensors
 from kerbflow.streaming.queries import (
+    follow,
     running_flow,
     start_closed_windows,
     start_flow_updates,
@@ -63,6 +64,10 @@ def topic(spark, tmp_path):
     return Topic(spark, tmp_path)
 
 
+def ignore(batch, batch_id):
+    pass
+
+
 def crash(batch, batch_id):
     raise RuntimeError("simulated crash")
 
@@ -122,6 +127,15 @@ def test_a_running_query_releases_the_state_of_closed_windows(spark, topic):
     assert rows_of(flow.changes(1).select(*TOTALS)) == [(at("10:29"), 2.0, 0.0, 2.0)]
 
 
+def test_following_a_query_logs_what_came_too_late(topic, caplog):
+    topic.send(payload(A, "In", 1, "10:30:00")).run_flow(ignore)
+    topic.send(payload(A, "In", 1, "10:00:00"), payload(A, "In", 1, "10:31:00"))
+    with caplog.at_level("INFO", "kerbflow"):
+        follow(start_flow_updates(running_flow(topic.messages), topic.folder, [ignore]))
+    assert "Batch 1: 2 messages" in caplog.text
+    assert "2 open windows, 1 dropped as late" in caplog.text
+
+
 def test_closed_windows_appear_once_and_open_ones_survive_a_restart(spark, topic):
     def closed(*payloads):
         flow, path = running_flow(topic.send(*payloads).messages), f"{topic.folder}/closed"
@@ -184,13 +198,13 @@ def test_ingest_keeps_its_stores_in_step_and_revises_links(spark, topic):
     def link(one, other, origin):
         return *sorted([sensor(*one), sensor(*other)]), origin
 
-    assert rows_of(ingest(A, B, (None, 10.0)).sensor_graph.links.rows()) == [link(A, B, "nearest")]
+    assert rows_of(ingest(A, B, (None, 10.0)).sensor_graph.links()) == [link(A, B, "nearest")]
     ingest(A)
     service = ingest(C, D)
 
     links = [link(A, C, "nearest"), link(B, D, "street")]
     triples = service.graph.triples()
-    assert_same_rows(service.sensor_graph.links.rows(), links)
+    assert_same_rows(service.sensor_graph.links(), links)
     assert_same_rows(stored_connections(triples), [pair[:2] for pair in links])
     assert_same_rows(
         stored_flows(triples),
