@@ -10,6 +10,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbflow.model.forecasting import STANDARD_SETTINGS, TUNED_SETTINGS
+from kerbflow.model.weights import load_weights
 from kerbflow.operators.sensor_graph import StreetRule
 from kerbflow.plans import (
     evaluation,
@@ -136,6 +137,12 @@ def _forecast(spark: SparkSession, options: argparse.Namespace) -> None:
     load(spark, f"{options.output}/metrics").show()
 
 
+def _predict(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Forecast every sensor's next flow with saved weights, and publish the map layers."""
+    triples = graph_store(spark, options.folder).triples()
+    refresh.predict_and_publish(triples, load_weights(load(spark, options.weights)), options.output)
+
+
 def _map(spark: SparkSession, options: argparse.Namespace) -> None:
     """Turn a predictions CSV into map layers."""
     maps.write_map_layers(prediction_csv.read_lines(spark, options.csv), options.output)
@@ -188,6 +195,11 @@ def _parser() -> argparse.ArgumentParser:
     argument("--tuned", action="store_true", help="use the settings that learn faster")
     argument("--all-sensors", action="store_true", help="export more than the test sensors")
 
+    argument = command("predict", _predict)
+    argument("folder", help="the ingest folder")
+    argument("weights", help="the model/weights folder that forecast wrote")
+    argument("output", help="where to write")
+
     argument = command("map", _map)
     argument("csv", help="a CSV file, or a folder of them")
     argument("output", help="where to write")

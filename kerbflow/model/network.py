@@ -33,6 +33,12 @@ class Sequences(NamedTuple):
     keys: np.ndarray
     starts: np.ndarray | None = None
 
+    def only(self, wanted: np.ndarray) -> "Sequences":
+        """The sequences that a boolean mask selects."""
+        values = self.values[np.repeat(wanted, self.lengths)]
+        starts = None if self.starts is None else self.starts[wanted]
+        return Sequences(values, self.lengths[wanted], self.keys[wanted], starts)
+
 
 def hidden_units(weights: Weights) -> int:
     """The width of an LSTM layer's output."""
@@ -66,8 +72,8 @@ def unflatten(vector: np.ndarray, like: Weights) -> Weights:
 class Encoder:
     """Both LSTM layers over sequences of different lengths, in the precision of the weights.
 
-    Sequences are columns, longest first. Those still running at a step are then the leading ones,
-    and none needs padding.
+    Sequences are columns, longest first, and all end on the same step. Those that have begun at a
+    step are then the leading ones, and none needs padding.
     """
 
     def __init__(self, weights: Weights, sequences: Sequences, dropout: Dropout = Dropout()):
@@ -89,7 +95,7 @@ class Encoder:
 
         values, self._lengths, keys, starts = sequences
         self._values, self._keys = values.astype(self._precision), keys.view(np.uint64)
-        self._offsets = np.cumsum(self._lengths) - self._lengths
+        self._lasts = np.cumsum(self._lengths) - 1
         self._starts = np.zeros((len(keys), state_width(weights))) if starts is None else starts
         self._dropout = dropout
         self._groups = [(members, []) for members in _groups_by_length(self._lengths)]
@@ -121,31 +127,28 @@ class Encoder:
 
     def _advance(self, members: np.ndarray, tape: list | None) -> np.ndarray:
         """Run a group to its end states, noting on ``tape`` what going backwards will need."""
-        running = len(members) - np.cumsum(np.bincount(self._lengths[members]))
-        offsets, ones = self._offsets[members], np.ones((1, len(members)), self._precision)
-        ends = self._as_columns(self._starts[members])
-        state = list(ends.copy())
-        for step, mask in enumerate(self._masks(members, running[:-1])):
-            count, continuing = running[step : step + 2].tolist()
-            below = self._values[offsets[:count] + step][None]
+        running = np.cumsum(np.bincount(self._lengths[members])[:0:-1])
+        firsts = self._lasts[members] - (len(running) - 1)
+        starts = self._as_columns(self._starts[members])
+        state, ones = list(starts[..., :0]), np.ones(0)
+        for step, (count, mask) in enumerate(zip(running.tolist(), self._masks(members, running))):
+            if count > ones.size:
+                state = list(np.concatenate([state, starts[..., ones.size : count]], axis=-1))
+                ones = np.ones((1, count), self._precision)
+            below = self._values[firsts[:count] + step][None]
             for layer, (cell, hidden) in enumerate(state):
-                below = below * mask if layer else below
-                stacked = np.concatenate([below, hidden[:, :count], ones[:, :count]])
+                stacked = np.concatenate([below * mask if layer else below, hidden, ones])
                 gates = np.tanh(self._halved[layer] @ stacked).reshape(4, self._units, count)
                 for sigmoids in (gates[:2], gates[3]):
                     sigmoids *= 0.5
                     sigmoids += 0.5
-                cell = cell[:, :count]
                 new_cell = gates[1] * cell + gates[0] * gates[2]
                 squashed = np.tanh(new_cell)
                 below = gates[3] * squashed
                 state[layer] = (new_cell, below)
-                if continuing < count:
-                    ended = np.s_[:, continuing:count]
-                    ends[layer, 0][ended], ends[layer, 1][ended] = new_cell[ended], below[ended]
                 if tape is not None:
                     tape.append((layer, mask, stacked, gates, cell, squashed))
-        return ends.reshape(-1, len(members)).T
+        return np.reshape(state, (-1, len(members))).T
 
     def _rewind(self, tape: list, end_gradient: np.ndarray, d_matrices: list) -> np.ndarray:
         """Use up a group's tape, adding to ``d_matrices``; return the gradient of its starts."""
@@ -177,6 +180,8 @@ class Encoder:
             # Gradients fade with every step, and arithmetic on numbers that underflow is slow.
             if len(tape) % 32 == 0:
                 d_state[abs(d_state) < underflowing] = 0
+                if not running.any():
+                    tape.clear()
         return d_state.reshape(-1, len(end_gradient)).T
 
     def _as_columns(self, states: np.ndarray) -> np.ndarray:
@@ -192,7 +197,7 @@ class Encoder:
         rate, seed = self._dropout
         if not rate:
             return [1.0] * len(running)
-        keys, steps = self._keys[members], np.arange(len(running), dtype=np.uint64)
+        keys, steps = self._keys[members], np.arange(len(running), dtype=np.uint64)[::-1]
         names = np.concatenate([keys[:count] for count in running])
         moments = np.repeat(_scramble(steps + np.uint64(seed << 32)), running)
         # A 64-bit hash supplies the draws of four units.

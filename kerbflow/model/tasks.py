@@ -17,6 +17,7 @@ from kerbflow.model.network import (
     Sequences,
     Weights,
     flatten,
+    graph_layers,
     hidden_units,
     state_width,
 )
@@ -76,40 +77,61 @@ def tile_sums(
     weights: Weights, dropout: Dropout | None, validate: bool, batches: Batches
 ) -> Iterator[pa.RecordBatch]:
     """The sums over packed tiles. The training part is skipped if ``dropout`` is None."""
-    tiles = (
-        {name: batch[name][row].values.to_numpy() for name in _TILE_ARRAYS}
-        for batch in batches
-        for row in range(len(batch))
-    )
-    return _total(_one_tile(weights, dropout, validate, tile) for tile in tiles)
-
-
-def _one_tile(weights: Weights, dropout: Dropout | None, validate: bool, tile: dict) -> np.ndarray:
-    sequences = Sequences(tile["values"], tile["length"], tile["key"])
-    # Every sensor has its self-loop, so no run of links is empty.
-    first_links = np.searchsorted(tile["dst"], np.arange(len(tile["key"])))
-
-    def mix(features: np.ndarray) -> np.ndarray:
-        return np.add.reduceat(features[tile["src"]] * tile["weight"][:, None], first_links)
 
-    inner = state_width(weights) - hidden_units(weights)
-    train_loss, validation_loss, gradient = 0.0, 0.0, {}
-    if dropout is not None:
-        encoder, convolutions = Encoder(weights, sequences, dropout), Convolutions(weights, mix)
-        features = encoder.forward(for_training=True)[:, inner:]
-        errors = convolutions.forward(features) - tile["target"]
-        train_loss = tile["train_weight"] @ errors**2
-        gradient, upstream = convolutions.backward(2 * tile["train_weight"] * errors)
+    def sums(tile: _Tile) -> np.ndarray:
+        train_loss, validation_loss, gradient = 0.0, 0.0, {}
+        if dropout is not None:
+            errors, gradient = tile.train(weights, dropout)
+            train_loss = tile.train_weight @ errors**2
+        if validate:
+            if dropout is None or dropout.rate:
+                errors = tile.validation_errors(weights)
+            validation_loss = tile.validation_weight @ errors**2
+        return np.concatenate([[train_loss, validation_loss], flatten(gradient, weights)])
+
+    return _total(sums(_Tile(batch, row)) for batch in batches for row in range(len(batch)))
+
+
+class _Tile:
+    """One row of :func:`pack_tile`."""
+
+    def __init__(self, batch: pa.RecordBatch, row: int):
+        arrays = {name: batch[name][row].values.to_numpy() for name in _TILE_ARRAYS}
+        self.train_weight = arrays["train_weight"]
+        self.validation_weight = arrays["validation_weight"]
+        self._sequences = Sequences(arrays["values"], arrays["length"], arrays["key"])
+        self._targets = arrays["target"]
+        self._sources, self._link_weights = arrays["src"], arrays["weight"][:, None]
+        # Every sensor has its self-loop, so no run of links is empty.
+        self._first_links = np.searchsorted(arrays["dst"], np.arange(len(self._targets)))
+
+    def train(self, weights: Weights, dropout: Dropout) -> tuple[np.ndarray, Weights]:
+        """Each sensor's error, and the gradient of the weighted sum of their squares."""
+        encoder = Encoder(weights, self._sequences, dropout)
+        convolutions = Convolutions(weights, self._mix)
+        states, outputs = encoder.forward(for_training=True), np.s_[:, -hidden_units(weights) :]
+        errors = convolutions.forward(states[outputs]) - self._targets
+
+        upstream = np.zeros_like(states)
+        gradient, upstream[outputs] = convolutions.backward(2 * self.train_weight * errors)
         # Gradients are linear, so scaling keeps even a wild target within single precision.
         scale = abs(upstream).max() or 1.0
-        scaled, _ = encoder.backward(np.pad(upstream / scale, [(0, 0), (inner, 0)]))
+        scaled, _ = encoder.backward(upstream / scale)
         gradient |= {name: tensor.astype(float) * scale for name, tensor in scaled.items()}
-    if validate:
-        if dropout is None or dropout.rate:
-            features = Encoder(weights, sequences).forward()[:, inner:]
-            errors = Convolutions(weights, mix).forward(features) - tile["target"]
-        validation_loss = tile["validation_weight"] @ errors**2
-    return np.concatenate([[train_loss, validation_loss], flatten(gradient, weights)])
+        return errors, gradient
+
+    def validation_errors(self, weights: Weights) -> np.ndarray:
+        """Errors without dropout. Only the validation sensors' surroundings are encoded."""
+        nearby = self.validation_weight > 0
+        for _ in graph_layers(weights):
+            nearby = self._mix(nearby[:, None])[:, 0] > 0
+        units = hidden_units(weights)
+        features = np.zeros((len(nearby), units))
+        features[nearby] = Encoder(weights, self._sequences.only(nearby)).forward()[:, -units:]
+        return Convolutions(weights, self._mix).forward(features) - self._targets
+
+    def _mix(self, features: np.ndarray) -> np.ndarray:
+        return np.add.reduceat(features[self._sources] * self._link_weights, self._first_links)
 
 
 def convolution_sums(weights: Weights, layer: str, batches: Batches) -> Iterator[pa.RecordBatch]:

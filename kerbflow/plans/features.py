@@ -65,7 +65,7 @@ def training_examples(
     )
 
 
-def graph_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+def graph_weights(spark: SparkSession, data_dir: str, directed: bool = False) -> DataFrame:
     """Compute the normalised link weights that the graph convolutions use."""
     sensors = inputs.sensors_with_history(spark, data_dir)
-    return convolution_weights(sensors, inputs.connections(spark, data_dir))
+    return convolution_weights(sensors, inputs.connections(spark, data_dir), directed)

@@ -66,9 +66,9 @@ def flow_rollups(spark: SparkSession, data_dir: str) -> DataFrame:
     return flow.rollups(flow.current_windows(read_table(spark, data_dir, "flow_log")))
 
 
-def top_sensors_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_sensors_by_hour(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
     """Rank the ten sensors with the largest net inflow in each hour."""
-    return flow.top_inflows(inputs.history(spark, data_dir))
+    return flow.top_inflows(inputs.history(spark, data_dir), count)
 
 
 def place_hourly_flow(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,9 +78,11 @@ def place_hourly_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     return flow.place_balance(inputs.history(spark, data_dir), memberships)
 
 
-def sensor_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+def sensor_outages(
+    spark: SparkSession, data_dir: str, longer_than_minutes: int = history.OUTAGE_MINUTES
+) -> DataFrame:
     """List the silences of more than half an hour, which the model's sequences pass over."""
-    return history.outages(inputs.history(spark, data_dir))
+    return history.outages(inputs.history(spark, data_dir), longer_than_minutes)
 
 
 def approx_flow_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

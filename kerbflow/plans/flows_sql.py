@@ -27,7 +27,9 @@ def line_protocol_points(flow: str) -> str:
     ) WHERE fields != ''"""
 
 
-MINUTE_FLOW_BACKFILL = f"WITH {ARCHIVED_RECORDS}, {FLOW} SELECT * FROM flow"
+NET_FLOW = f"WITH {ARCHIVED_RECORDS}, {FLOW} SELECT * FROM flow"
+
+MINUTE_FLOW_BACKFILL = NET_FLOW
 
 FLOW_LOG_COMPACTION = f"""
 WITH {HISTORY}

@@ -30,19 +30,19 @@ def sequence_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     return encoded.selectExpr("sensor", "posexplode(features) AS (unit_no, activation)")
 
 
-def graph_convolution(spark: SparkSession, data_dir: str) -> DataFrame:
+def graph_convolution(spark: SparkSession, data_dir: str, directed: bool = False) -> DataFrame:
     """Smooth each sensor's latest flow over its neighbours with one graph convolution."""
     history, links = inputs.history(spark, data_dir), inputs.connections(spark, data_dir)
-    return inference.smooth_latest_flow(history, links)
+    return inference.smooth_latest_flow(history, links, directed)
 
 
-def stored_model_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def stored_model_forecast(spark: SparkSession, data_dir: str, directed: bool = False) -> DataFrame:
     """Forecast every sensor's next net flow with the stored model."""
     weights = inputs.stored_weights(spark, data_dir)
     encoded, links = inputs.history_and_connections(
         spark, data_dir, lambda history: encode_history(history, weights)
     )
-    return inference.forecast(encoded, links, weights).drop("window_count")
+    return inference.forecast(encoded, links, weights, directed).drop("window_count")
 
 
 def model_fine_tune(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -61,9 +61,11 @@ def nearest_sensor(spark: SparkSession, data_dir: str) -> DataFrame:
     return proximity.nearest_neighbours(inputs.sensors(spark, data_dir))
 
 
-def close_sensor_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+def close_sensor_pairs(
+    spark: SparkSession, data_dir: str, within_m: float = proximity.NEAR_M
+) -> DataFrame:
     """Find sensors within 100 metres of each other, and those that the store can't tell apart."""
-    return proximity.close_pairs(inputs.sensors(spark, data_dir))
+    return proximity.close_pairs(inputs.sensors(spark, data_dir), within_m)
 
 
 def fallback_links(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,6 +17,7 @@ from kerbflow.streaming.linking import DeliveryLinks, SensorGraph, SensorRegistr
 from kerbflow.streaming.live_views import FlowAlerts, LiveForecasts, SensorSummaries
 from kerbflow.streaming.monitors import BusiestSensors, LatenessReport
 from kerbflow.streaming.queries import (
+    LATENESS_MINUTES,
     Sink,
     running_flow,
     start_closed_windows,
@@ -122,11 +123,14 @@ def stream_flow_revisions(
 
 
 def stream_late_readings(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    lateness_minutes: int = LATENESS_MINUTES,
 ) -> DataFrame:
     """Report, per delivery, the readings and vehicles that the lateness limit drops."""
     folder = output_folder(spark, "lateness", output_dir)
-    report = LatenessReport(spark, f"{folder}/report")
+    report = LatenessReport(spark, f"{folder}/report", lateness_minutes)
     _deliver_plates(spark, data_dir, folder, report)
     return report.rows()
 

@@ -47,14 +47,14 @@ def heat_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return maps.heat_points(inputs.predictions(spark, data_dir))
 
 
-def heat_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+def heat_grid(spark: SparkSession, data_dir: str, zoom: int = maps.START_ZOOM) -> DataFrame:
     """Sum predicted flow into map cells, for networks with too many points for a browser."""
-    return maps.heat_cells(inputs.predictions(spark, data_dir))
+    return maps.heat_cells(inputs.predictions(spark, data_dir), zoom)
 
 
-def heat_surface(spark: SparkSession, data_dir: str) -> DataFrame:
+def heat_surface(spark: SparkSession, data_dir: str, zoom: int = maps.START_ZOOM) -> DataFrame:
     """Spread each prediction over the heat radius, to get a smooth raster."""
-    return maps.heat_raster(inputs.predictions(spark, data_dir))
+    return maps.heat_raster(inputs.predictions(spark, data_dir), zoom)
 
 
 def marker_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

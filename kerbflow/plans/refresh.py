@@ -1,16 +1,22 @@
 """The end-to-end jobs: from the graph store, or from the feed itself, to a refreshed map."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbflow.functions.numbers import is_finite
+from kerbflow.model.encoding import encode_history
 from kerbflow.model.forecasting import STANDARD_SETTINGS, TUNED_SETTINGS, fit
+from kerbflow.model.inference import forecast
+from kerbflow.model.network import Weights
 from kerbflow.model.training import TrainingSettings
 from kerbflow.operators.evaluation import metrics_by_split
 from kerbflow.operators.features import TEST
 from kerbflow.operators.history import require_history
 from kerbflow.operators.sequences import held_out_examples, split_examples
 from kerbflow.operators.triples import stored_connections, stored_history, stored_positions
+from kerbflow.plans.inputs import stored_weights
 from kerbflow.plans.maps import write_map_layers
 from kerbflow.session import side_by_side
 from kerbflow.sources import prediction_csv
@@ -32,20 +38,15 @@ def train_and_publish(
     It writes the ``model``, its ``metrics`` per split, the ``predictions`` CSV for the test sensors
     or for all, and the ``map`` layers from that CSV. It returns all predictions and the markers.
     """
-    spark = triples.sparkSession
-    history = stored_history(triples).where(is_finite("traffic_flow"))
-    examples, links, positions = side_by_side(
-        spark,
-        lambda: require_history(split_examples(held_out_examples(history))),
-        lambda: checkpoint(stored_connections(triples)),
-        lambda: checkpoint(_one_position_each(stored_positions(triples))),
+    examples, links, positions = _extract(
+        triples, lambda history: split_examples(held_out_examples(history))
     )
     fitted = fit(examples, links, settings)
     predictions = fitted.predictions()
 
     exported = predictions.where(F.col("split") == TEST) if test_only else predictions
     markers, *_ = side_by_side(
-        spark,
+        triples.sparkSession,
         lambda: _export_and_map(exported.join(positions, "sensor"), folder),
         lambda: fitted.save(f"{folder}/model"),
         lambda: save(metrics_by_split(predictions), f"{folder}/metrics"),
@@ -53,6 +54,27 @@ def train_and_publish(
     return predictions, markers
 
 
+def predict_and_publish(triples: DataFrame, weights: Weights, folder: str) -> DataFrame:
+    """Forecast the next flow of every sensor in a graph store, without training.
+
+    It writes the ``predictions`` CSV and the ``map`` layers under ``folder`` and returns the
+    markers. Nothing is held out, so this map shows what is expected to come.
+    """
+    encoded, links, positions = _extract(triples, lambda history: encode_history(history, weights))
+    return _export_and_map(forecast(encoded, links, weights).join(positions, "sensor"), folder)
+
+
+def _extract(triples: DataFrame, prepare: Callable[[DataFrame], DataFrame]) -> list[DataFrame]:
+    """What ``prepare`` makes of a store's history, and that store's links and sensor positions."""
+    history = stored_history(triples).where(is_finite("traffic_flow"))
+    return side_by_side(
+        triples.sparkSession,
+        lambda: require_history(prepare(history)),
+        lambda: checkpoint(stored_connections(triples)),
+        lambda: checkpoint(_one_position_each(stored_positions(triples))),
+    )
+
+
 def _one_position_each(positions: DataFrame) -> DataFrame:
     smallest = F.min(F.struct("longitude", "latitude")).alias("position")
     return positions.groupBy("sensor").agg(smallest).select("sensor", "position.*")
@@ -73,6 +95,14 @@ def forecast_train_export(
     return predictions
 
 
+def stored_model_map(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Refresh the map between trainings: forecast from the graph store with the stored model."""
+    triples, weights = read_table(spark, data_dir, "store_triples"), stored_weights(spark, data_dir)
+    return predict_and_publish(triples, weights, output_folder(spark, "model-map", output_dir))
+
+
 def feed_to_map_refresh(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -82,10 +82,13 @@ def street_bbox_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     return streets.inside_street_boxes(lines, sensors).select("street_id", "sensor")
 
 
-def street_distance_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+def street_distance_matches(
+    spark: SparkSession, data_dir: str, within_m: float = streets.STREET_REACH_M
+) -> DataFrame:
     """Find the sensors within 100 metres of each street."""
     lines, sensors = inputs.load(spark, data_dir, inputs.streets, inputs.sensors)
-    return streets.near_streets(lines, sensors).select("street_id", "sensor", "distance_m")
+    matches = streets.near_streets(lines, sensors, within_m)
+    return matches.select("street_id", "sensor", "distance_m")
 
 
 def nearest_street(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -80,9 +80,9 @@ def file_flow_by_date(spark: SparkSession, folder: str) -> DataFrame:
     """
     table = f"{folder}/flow_by_date"
     log = flow_store(spark, f"{folder}/flow").log
-    filings = BatchFolders(spark, f"{folder}/filings", "outcome string, count bigint")
+    filings = BatchFolders(spark, f"{folder}/filings", "first_batch bigint")
     filed_up_to = max(filings.batch_ids(), default=-1)
     if waiting := [batch_id for batch_id in log.batch_ids() if batch_id > filed_up_to]:
-        merged = upsert_flow(current_windows(log.read(waiting)).select(*FLOW_COLUMNS), table)
-        filings.write(merged.where("outcome != 'kept'").groupBy("outcome").count(), waiting[-1])
+        upsert_flow(current_windows(log.read(waiting)).select(*FLOW_COLUMNS), table)
+        filings.write(spark.range(1).selectExpr(f"{waiting[0]}L AS first_batch"), waiting[-1])
     return read_flow(spark, table)

@@ -23,6 +23,7 @@ from kerbflow.sources import line_protocol
 from kerbflow.sources.outputs import newest, publish
 from kerbflow.sources.tables import SCHEMAS, empty_table
 from kerbflow.streaming.tables import BatchFolders, UpsertTable
+from kerbflow.workspace import checkpoint
 
 
 def flow_store(spark: SparkSession, path: str) -> UpsertTable:
@@ -114,8 +115,10 @@ class GraphStore:
 
     def _register_sensors(self, flow: DataFrame, batch_id: int) -> None:
         registered = self._started_with([self._UNDATED]).union(self._sensors.rows(before=batch_id))
-        newcomers = describe_sensors(unknown_sensors(positioned_sensors(flow), registered))
-        self._sensors.apply(self._additions(newcomers, [self._UNDATED]), batch_id)
+        newcomers = checkpoint(unknown_sensors(positioned_sensors(flow), registered))
+        if not newcomers.isEmpty():
+            described = describe_sensors(newcomers)
+            self._sensors.apply(self._additions(described, [self._UNDATED]), batch_id)
 
     def _started_with(self, dates: list[str] | None = None) -> DataFrame:
         schema = SCHEMAS["store_triples"]

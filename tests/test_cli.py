@@ -42,6 +42,7 @@ def test_the_commands_chain_from_the_feed_to_the_map(spark, small_dir, tmp_path)
         ["compact", ingest],
         ["dump", ingest, f"{tmp_path}/dump"],
         ["forecast", ingest, model, "--tuned", "--all-sensors"],
+        ["predict", ingest, f"{model}/model/weights", f"{tmp_path}/next"],
         ["map", f"{model}/predictions", f"{tmp_path}/map"],
     ]:
         main(command, spark)
@@ -53,7 +54,8 @@ def test_the_commands_chain_from_the_feed_to_the_map(spark, small_dir, tmp_path)
     dumped = ntriples.from_statements(ntriples.read_statements(spark, f"{tmp_path}/dump"))
     assert_same_rows(dumped, graph_store(spark, ingest).triples())
     mappable = expected.filter("isfinite(traffic_flow + longitude + latitude)")
-    assert_same_rows(
-        load(spark, f"{tmp_path}/map/markers").select("sensor"),
-        mappable.select("sensor").distinct().fetchall(),
-    )
+    for layers in ("map", "next/map"):
+        assert_same_rows(
+            load(spark, f"{tmp_path}/{layers}/markers").select("sensor"),
+            mappable.select("sensor").distinct().fetchall(),
+        )

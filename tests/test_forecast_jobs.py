@@ -178,6 +178,15 @@ def test_forecast_job_holds_out_the_last_step_and_publishes_the_test_split(
     assert load(spark, f"{tmp_path}/metrics").count() == 3
 
 
+def test_the_map_between_trainings_matches_a_plain_network(spark, data_dir, sql, links, weights):
+    flows = "list(traffic_flow ORDER BY step), max(window_start)"
+    series = sql(f"SELECT sensor, {flows} FROM ({SENSOR_HISTORY}) GROUP BY sensor")
+    assert_same_rows(
+        refresh.stored_model_map(spark, data_dir).select("sensor", "predicted_flow"),
+        [(row[0], row[4]) for row in expected_forecasts(series, links, weights)],
+    )
+
+
 def test_a_full_refresh_maps_stored_and_newly_seen_sensors(spark, small_dir):
     markers = refresh.feed_to_map_refresh(spark, small_dir).collect()
     expected = connect(small_dir).sql(

@@ -82,6 +82,13 @@ def test_tiles_give_the_exact_losses_and_gradient(tiled):
         assert np.vdot(gradient, direction) == pytest.approx(expected, rel=1e-9), name
 
 
+def test_tiles_that_are_lost_from_memory_come_back_with_the_same_dropout(spark, tiled):
+    expected = tiled.evaluate(WEIGHTS, Dropout(0.3, 11), validate=False)
+    spark.catalog.clearCache()
+    found = tiled.evaluate(WEIGHTS, Dropout(0.3, 11), validate=False)
+    np.testing.assert_array_equal(found.gradient, expected.gradient)
+
+
 def test_layer_by_layer_joins_agree_with_tiles_under_dropout(examples, edges, tiled):
     dropout = Dropout(0.3, 11)
     expected = tiled.evaluate(WEIGHTS, dropout, validate=True)
@@ -186,6 +193,17 @@ def test_the_gradient_under_dropout_matches_finite_differences():
     assert gradient @ direction == pytest.approx((above - below) / 2e-6, rel=1e-6)
 
 
+def test_a_gradient_that_fades_to_nothing_in_single_precision_is_still_right():
+    lengths = np.array([600, 3, 450])
+    long = Sequences(np.sin(np.arange(lengths.sum())), lengths, np.arange(3))
+
+    def gradient(precision):
+        encoder = Encoder({name: w.astype(precision) for name, w in WEIGHTS.items()}, long)
+        return flatten(encoder.backward(encoder.forward(for_training=True))[0], WEIGHTS)
+
+    np.testing.assert_allclose(gradient("float32"), gradient("float64"), atol=1e-5)
+
+
 def test_recomputing_forgotten_steps_changes_nothing(monkeypatch):
     def gradient():
         encoder = Encoder(WEIGHTS, sequences(), Dropout(0.3, 5))
