@@ -1,0 +1,54 @@
+"""Tiled training when some sequences have several parts.
+
+A tile holds only the newest part of each sequence, which is all that the LSTM remembers as long as
+it forgets how a part began. Every evaluation tests that on all parts, in parallel: if each ends in
+the same state from zeros as from where its predecessor ends, then by induction the newest part ends
+in the state of the whole sequence. If any part fails the test, the layered method takes over for
+that evaluation.
+"""
+
+from functools import partial
+
+from pyspark.sql import DataFrame
+
+from kerbflow.model import tasks
+from kerbflow.model.encoding import with_key
+from kerbflow.model.layered import LayeredObjective
+from kerbflow.model.network import Dropout, Weights, in_precision
+from kerbflow.model.objective import Sums
+from kerbflow.model.tiled import TiledObjective
+from kerbflow.operators.sequences import PART_KEY
+from kerbflow.session import side_by_side
+from kerbflow.workspace import checkpoint
+
+
+class LongHistoryObjective:
+    """Gives the sums of whole sequences, from ``tiled`` whenever those are the same."""
+
+    def __init__(self, tiled: TiledObjective, examples: DataFrame, edges: DataFrame):
+        self._spark, self._tiled = examples.sparkSession, tiled
+        self._layered = LayeredObjective(examples, edges)
+        parts = with_key(examples.select(*PART_KEY, "inputs"))
+        predecessors = parts.where("part > 0").selectExpr(
+            "sensor", "part - 1 AS part", "inputs AS earlier_inputs", "key AS earlier_key"
+        )
+        pairs = checkpoint(parts.join(predecessors, PART_KEY))
+        cores = self._spark.sparkContext.defaultParallelism
+        self._pairs = pairs.repartition(max(cores, pairs.rdd.getNumPartitions())).persist()
+
+    def evaluate(self, weights: Weights, dropout: Dropout | None, validate: bool) -> Sums:
+        readings = {dropout if dropout.rate else Dropout()} if dropout is not None else set()
+        if validate:
+            readings.add(Dropout())
+        test = partial(tasks.remembering, in_precision(weights, self._tiled.precision), readings)
+        remembering, sums = side_by_side(
+            self._spark,
+            self._pairs.mapInArrow(test, "sensor string").count,
+            lambda: self._tiled.evaluate(weights, dropout, validate),
+        )
+        return self._layered.evaluate(weights, dropout, validate) if remembering else sums
+
+    def close(self) -> None:
+        self._pairs.unpersist()
+        self._tiled.close()
+        self._layered.close()

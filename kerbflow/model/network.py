@@ -56,6 +56,11 @@ def graph_layers(weights: Weights) -> list[str]:
     return [f"gcn{number}" for number in range(1, count + 1)]
 
 
+def in_precision(weights: Weights, precision: str) -> Weights:
+    """The weights as the named NumPy type."""
+    return {name: tensor.astype(precision) for name, tensor in weights.items()}
+
+
 def flatten(tensors: Weights, like: Weights) -> np.ndarray:
     """One vector in the order of ``like``, with zeros for the tensors that are absent."""
     return np.concatenate(

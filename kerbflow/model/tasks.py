@@ -51,18 +51,30 @@ def encode(weights: Weights, dropout: Dropout, batches: Batches) -> Iterator[pa.
         yield batch.drop_columns(["inputs", "key"]).append_column("state", _rows(states))
 
 
-def pack_tile(parts: pa.Table, links: pa.Table) -> pa.Table:
+def remembering(
+    weights: Weights, readings: Iterable[Dropout], batches: Batches
+) -> Iterator[pa.RecordBatch]:
+    """The ``sensor`` of each part whose end depends, beyond rounding, on the part before it."""
+    rounding = 50 * np.finfo(weights["lstm1_hidden"].dtype).eps
+    for batch in filter(len, batches):
+        earlier, later = _unpacked(batch, "earlier_"), _unpacked(batch)
+        for dropout in readings:
+            starts = Encoder(weights, earlier, dropout).forward()
+            continued = Encoder(weights, later._replace(starts=starts), dropout).forward()
+            afresh = Encoder(weights, later, dropout).forward()
+            agrees = np.isclose(continued, afresh, rounding, rounding, equal_nan=True).all(axis=1)
+            yield batch.select(["sensor"]).filter(~agrees)
+
+
+def pack_tile(members: pa.Table, links: pa.Table) -> pa.Table:
     """Turn a tile's sensors, and the links among them, into one row of flat arrays."""
-    parts = parts.sort_by([("sensor", "ascending"), ("part", "descending")])
-    is_newest = parts["part"].to_numpy() == 0
-    members = parts.filter(is_newest)
-    ends = np.cumsum(pc.list_value_length(parts["inputs"]).to_numpy())[is_newest]
+    members = members.sort_by("sensor")
     numbered = {end: pc.index_in(links[end], members["sensor"]) for end in ("src", "dst")}
     inner = pa.table({**numbered, "weight": links["weight"]}).drop_null()
     inner = inner.sort_by([("dst", "ascending"), ("src", "ascending")])
     arrays = {
-        "values": pc.list_flatten(parts["inputs"]),
-        "length": pa.chunked_array([np.diff(ends, prepend=0)], pa.int32()),
+        "values": pc.list_flatten(members["inputs"]),
+        "length": pc.list_value_length(members["inputs"]),
         **{name: members[name] for name in ("key", "target", "train_weight", "validation_weight")},
         **{name: inner[name] for name in inner.column_names},
     }
@@ -177,11 +189,15 @@ def _total(vectors: Iterable[np.ndarray]) -> Iterator[pa.RecordBatch]:
 
 def _sequences(batch: pa.RecordBatch, weights: Weights) -> Sequences:
     """The batch's parts. One whose ``start`` is null starts from zeros."""
-    inputs, given = batch["inputs"], batch["start"]
+    given = batch["start"]
     starts = np.zeros((len(batch), state_width(weights)))
     starts[np.asarray(given.is_valid())] = given.flatten().to_numpy().reshape(-1, starts.shape[1])
-    values, lengths = inputs.flatten().to_numpy(), inputs.value_lengths().to_numpy()
-    return Sequences(values, lengths, batch["key"].to_numpy(), starts)
+    return _unpacked(batch)._replace(starts=starts)
+
+
+def _unpacked(batch: pa.RecordBatch, prefix: str = "") -> Sequences:
+    inputs, keys = batch[f"{prefix}inputs"], batch[f"{prefix}key"].to_numpy()
+    return Sequences(inputs.flatten().to_numpy(), inputs.value_lengths().to_numpy(), keys)
 
 
 def _rows(matrix: np.ndarray) -> pa.ListArray:

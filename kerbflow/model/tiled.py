@@ -16,9 +16,10 @@ from kerbflow.functions.geo import z_order
 from kerbflow.functions.vocabulary import iri_coordinates
 from kerbflow.model import tasks
 from kerbflow.model.encoding import with_key
-from kerbflow.model.network import Dropout, Weights
+from kerbflow.model.network import Dropout, Weights, in_precision
 from kerbflow.model.objective import Sums, add_up
 from kerbflow.operators.ordering import rank_rows
+from kerbflow.operators.sequences import newest_parts
 from kerbflow.workspace import checkpoint
 
 
@@ -30,7 +31,6 @@ class TileLimits:
     max_owned_steps: int = 150_000
     max_steps: int = 2_500_000
     max_links: int = 1_000_000
-    max_sequence_steps: int = 12_000
 
     def tile_count(self, steps: int, cores: int) -> int:
         """A multiple of the cores, so that none idles, unless that makes the tiles too small."""
@@ -43,11 +43,10 @@ class TiledObjective:
 
     def __init__(self, tiles: DataFrame, count: int, precision: str):
         self._tiles = checkpoint(tiles.repartitionById(count, "tile")).persist()
-        self._count, self._precision = count, precision
+        self._count, self.precision = count, precision
 
     def evaluate(self, weights: Weights, dropout: Dropout | None, validate: bool) -> Sums:
-        weights = {name: tensor.astype(self._precision) for name, tensor in weights.items()}
-        task = partial(tasks.tile_sums, weights, dropout, validate)
+        task = partial(tasks.tile_sums, in_precision(weights, self.precision), dropout, validate)
         return add_up(self._tiles.mapInArrow(task, tasks.SUMS_SCHEMA), self._count)
 
     def close(self) -> None:
@@ -57,13 +56,12 @@ class TiledObjective:
 def cut_into_tiles(
     examples: DataFrame, edges: DataFrame, hops: int, limits: TileLimits, precision: str = "float64"
 ) -> TiledObjective | None:
-    """Tile the examples, or return None if hubs or very long histories would overfill a tile."""
-    lengths = examples.groupBy("sensor").agg(F.sum(F.size("inputs")).alias("steps"))
+    """Tile the examples' newest parts, or return None if a hub would overfill a tile."""
+    examples = newest_parts(examples)
+    lengths = examples.selectExpr("sensor", "size(inputs) AS steps")
     loads = lengths.join(edges.groupBy("src").count().toDF("sensor", "links"), "sensor")
     ranked = rank_rows(loads, z_order(*iri_coordinates("sensor")), "sensor")
-    steps, links, longest = ranked.rows.selectExpr("sum(steps)", "sum(links)", "max(steps)").first()
-    if longest > limits.max_sequence_steps:
-        return None
+    steps, links = ranked.rows.selectExpr("sum(steps)", "sum(links)").first()
     count = limits.tile_count(steps, examples.sparkSession.sparkContext.defaultParallelism)
     owners = ranked.rows.selectExpr(f"int(rank * {count} div {ranked.size}) AS tile", "sensor")
 

@@ -12,9 +12,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbflow.model.layered import LayeredObjective
+from kerbflow.model.long_histories import LongHistoryObjective
 from kerbflow.model.network import Dropout, Weights, flatten, graph_layers, unflatten
 from kerbflow.model.objective import Objective
-from kerbflow.model.tiled import TileLimits, cut_into_tiles
+from kerbflow.model.tiled import TiledObjective, TileLimits, cut_into_tiles
 from kerbflow.operators.features import SEED, TRAIN, VALIDATION
 from kerbflow.operators.history import EmptyHistoryError
 from kerbflow.operators.sequences import PART_KEY
@@ -113,7 +114,7 @@ def train(
     tiled = cut_into_tiles(weighted, edges, len(graph_layers(weights)), limits, settings.precision)
 
     epochs, kept = [], None
-    with closing(tiled or LayeredObjective(weighted, edges)) as objective:
+    with closing(_whole_objective(tiled, weighted, edges)) as objective:
         for epoch, updated in _run_epochs(objective, weights, settings, *totals):
             log.info("%s", epoch)
             epochs.append(epoch)
@@ -122,6 +123,18 @@ def train(
     return TrainedModel(weights, kept.epoch if kept else 0, epochs)
 
 
+def _whole_objective(
+    tiled: TiledObjective | None, examples: DataFrame, edges: DataFrame
+) -> Objective:
+    """The cheapest way to evaluate the model on whole sequences."""
+    if tiled is None:
+        log.warning("A hub rules out tiles, so every epoch takes a join per layer")
+        return LayeredObjective(examples, edges)
+    if examples.where("part > 0").isEmpty():
+        return tiled
+    return LongHistoryObjective(tiled, examples, edges)
+
+
 def _loss_weight(split: str, settings: TrainingSettings) -> Column:
     weight = "std_flow * std_flow" if settings.loss_in_vehicles else "1D"
     return F.expr(f"IF(part = 0 AND split = '{split}' AND target IS NOT NULL, {weight}, 0D)")

@@ -1,8 +1,11 @@
 """Each sensor's flows as standardised sequences in time order. Gaps in time aren't filled.
 
 One sensor may hold much of a history, so a sequence comes in parts of bounded length, one row each.
-``part`` 0 is the newest, and for most sensors the only one. Flows are gathered per sensor and day;
-whatever concerns a whole sensor is worked out from a few numbers per day.
+``part`` 0 is the newest, and for most sensors the only one.
+
+Flows are gathered per sensor and *stretch*, and whatever concerns a whole sensor is worked out from
+a few numbers per stretch. A stretch is a day. A history with several flows per window, which could
+overfill a day, brings its own ascending ``stretch`` column instead.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -15,7 +18,7 @@ from kerbflow.workspace import checkpoint
 
 PART_KEY = ["sensor", "part"]
 
-# A part takes whole days until it has this many steps: few for the model, which reads the parts in
+# A part takes whole stretches until it has this many steps: few for the model, which reads parts in
 # parallel, and many for stored tables, where a row then holds nearly two years of minutes.
 MODEL_PART_STEPS = 2_000
 STORED_PART_STEPS = 1_000_000
@@ -32,12 +35,13 @@ def flow_sequences(
     ``window_count``, ``last_window`` and ``last_flow`` of its history. With ``hold_out``, that last
     flow is no part of the sequence, unless it is the only one.
     """
-    days = checkpoint(_days(history))
-    # Broadcasting the days instead would bring them to the ledger, which lies sensor by sensor.
-    ledger = _day_ledger(days, part_steps, hold_out).hint("merge")
-    in_order = F.sort_array(F.collect_list(F.expr("struct(day, slice(flows, 1, steps) AS flows)")))
+    stretches = checkpoint(_stretches(history))
+    # Broadcasting the flows instead would bring them to the ledger, which lies sensor by sensor.
+    ledger = _ledger(stretches, part_steps, hold_out).hint("merge")
+    kept = F.expr("struct(stretch, slice(flows, 1, steps) AS flows)")
+    in_order = F.sort_array(F.collect_list(kept))
     return (
-        days.join(ledger, ["sensor", "day"])
+        stretches.join(ledger, ["sensor", "stretch"])
         .groupBy(*PART_KEY)
         .agg(
             *[F.max(column).alias(column) for column in _SENSOR_COLUMNS],
@@ -123,33 +127,35 @@ def split_examples(examples: DataFrame, need_target: bool = False) -> DataFrame:
     )
 
 
-def _days(history: DataFrame) -> DataFrame:
-    """Each sensor's ``flows`` of one ``day`` in time order, and their last window, ``day_end``."""
+def _stretches(history: DataFrame) -> DataFrame:
+    """Each sensor's ``flows`` of one ``stretch`` in time order, and the window it ``ends_at``."""
+    if "stretch" not in history.columns:
+        history = history.withColumn("stretch", F.to_date("window_start"))
     in_order = F.sort_array(F.collect_list(F.struct("window_start", "traffic_flow")))
-    return history.groupBy("sensor", F.to_date("window_start").alias("day")).agg(
-        in_order["traffic_flow"].alias("flows"), F.max("window_start").alias("day_end")
+    return history.groupBy("sensor", "stretch").agg(
+        in_order["traffic_flow"].alias("flows"), F.max("window_start").alias("ends_at")
     )
 
 
-def _day_ledger(days: DataFrame, part_steps: int, hold_out: bool) -> DataFrame:
-    """For each day: how many ``steps`` it gives to which ``part``, and its sensor's statistics."""
-    newest_first = Window.partitionBy("sensor").orderBy(F.desc("day"))
+def _ledger(stretches: DataFrame, part_steps: int, hold_out: bool) -> DataFrame:
+    """How many ``steps`` each stretch gives to which ``part``, and its sensor's statistics."""
+    newest_first = Window.partitionBy("sensor").orderBy(F.desc("stretch"))
     whole = newest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    gives_target = F.lit(hold_out) & F.expr("day_end = last_window AND window_count > 1")
+    gives_target = F.lit(hold_out) & F.expr("is_newest AND window_count > 1")
     counted = (
-        days.withColumn("but_last", F.expr("slice(flows, 1, size(flows) - 1)"))
+        stretches.withColumn("but_last", F.expr("slice(flows, 1, size(flows) - 1)"))
         .select(
             "sensor",
-            "day",
-            "day_end",
+            "stretch",
+            (F.row_number().over(newest_first) == 1).alias("is_newest"),
             _moments("flows").alias("of_all"),
             _moments("but_last").alias("of_earlier"),
             F.sum(F.size("flows")).over(whole).alias("window_count"),
-            F.first("day_end").over(whole).alias("last_window"),
+            F.first("ends_at").over(whole).alias("last_window"),
             F.first(F.element_at("flows", -1)).over(whole).alias("last_flow"),
         )
         .withColumn("kept", F.when(gives_target, F.col("of_earlier")).otherwise(F.col("of_all")))
-        .select("sensor", "day", "window_count", "last_window", "last_flow", "kept.*")
+        .select("sensor", "stretch", "window_count", "last_window", "last_flow", "kept.*")
         .where("steps > 0")
     )
 

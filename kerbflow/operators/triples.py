@@ -15,6 +15,7 @@ from kerbflow.operators.skew import lookup
 
 TRIPLE_COLUMNS = ("subject", "predicate", "object_text", "datatype")
 HISTORY_ORDER = ("sensor", "window_start", "traffic_flow", "longitude", "latitude")
+STRETCH_ROWS = 500
 
 
 def _describe(
@@ -205,6 +206,12 @@ def with_steps(history: DataFrame) -> DataFrame:
     )
 
 
+def with_stretches(history: DataFrame, rows: int = STRETCH_ROWS) -> DataFrame:
+    """Number runs of ``rows`` in a :func:`stored_history` as ``stretch``, to build sequences."""
+    ranked = rank_rows(history, *HISTORY_ORDER)
+    return ranked.rows.selectExpr(*history.columns, f"rank div {rows} AS stretch")
+
+
 def typed_terms(triples: DataFrame) -> DataFrame:
     """Distinct triples with their ``kind``, their literal as a number or time, and ``copies``."""
     datatype = F.col("datatype")

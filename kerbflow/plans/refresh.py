@@ -15,7 +15,12 @@ from kerbflow.operators.evaluation import metrics_by_split
 from kerbflow.operators.features import TEST
 from kerbflow.operators.history import require_history
 from kerbflow.operators.sequences import held_out_examples, split_examples
-from kerbflow.operators.triples import stored_connections, stored_history, stored_positions
+from kerbflow.operators.triples import (
+    stored_connections,
+    stored_history,
+    stored_positions,
+    with_stretches,
+)
 from kerbflow.plans.inputs import stored_weights
 from kerbflow.plans.maps import write_map_layers
 from kerbflow.session import side_by_side
@@ -69,7 +74,7 @@ def _extract(triples: DataFrame, prepare: Callable[[DataFrame], DataFrame]) -> l
     history = stored_history(triples).where(is_finite("traffic_flow"))
     return side_by_side(
         triples.sparkSession,
-        lambda: require_history(prepare(history)),
+        lambda: require_history(prepare(with_stretches(history))),
         lambda: checkpoint(stored_connections(triples)),
         lambda: checkpoint(_one_position_each(stored_positions(triples))),
     )

@@ -30,7 +30,9 @@ def write_predictions(predictions: DataFrame, path: str) -> None:
 
 def read_predictions(spark: SparkSession, path: str) -> DataFrame:
     """Read back what :func:`write_predictions` wrote, failing if the files are damaged."""
-    rows = spark.read.csv(resolve(spark, path), schema=CSV_SCHEMA, header=True, mode="FAILFAST")
+    rows = spark.read.csv(
+        resolve(spark, path), schema=CSV_SCHEMA, header=True, multiLine=True, mode="FAILFAST"
+    )
     return rows.selectExpr(
         _UNBRACKETED, "longitude", "latitude", "predicted_trafficFlow AS predicted_flow"
     )

@@ -12,7 +12,7 @@ from kerbflow.operators.triples import merge_triples
 from kerbflow.plans import evaluation, features, feed, flows, links, maps, store, streets
 from kerbflow.plans.inputs_sql import PREDICTIONS, band
 from kerbflow.plans.links_sql import SENSOR_GRAPH_BUILD
-from kerbflow.sources import geojson, ntriples, topics
+from kerbflow.sources import geojson, ntriples, prediction_csv, topics
 from kerbflow.sources.flow_table import read_flow, upsert_flow
 from kerbflow.sources.outputs import load, save
 from kerbflow.sources.tables import read_table
@@ -154,6 +154,14 @@ def test_the_prediction_csv_has_its_header_and_replaces_an_earlier_one(
     assert [text[:8] for lines in files for text in lines[1:]] == ["<http://"] * count
 
 
+def test_a_damaged_sensor_name_survives_the_prediction_csv(spark, tmp_path):
+    # A name made up to hold everything that CSV has to quote.
+    rows = [('a,"b"\\\nc', None, -1.5e-9, 0.1 + 0.2)]
+    schema = "sensor string, longitude double, latitude double, predicted_flow double"
+    prediction_csv.write_predictions(spark.createDataFrame(rows, schema), str(tmp_path))
+    assert rows_of(prediction_csv.read_predictions(spark, str(tmp_path))) == rows
+
+
 def test_map_layers_account_for_every_line(spark, data_dir, sql, tmp_path):
     markers = maps.prediction_map_layers(spark, data_dir, str(tmp_path))
     assert_same_rows(

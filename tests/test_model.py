@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from kerbflow.model import network
 from kerbflow.model.layered import LayeredObjective
+from kerbflow.model.long_histories import LongHistoryObjective
 from kerbflow.model.network import Dropout, Encoder, Sequences, flatten, unflatten
 from kerbflow.model.objective import add_up
 from kerbflow.model.tiled import TileLimits, cut_into_tiles
@@ -108,14 +109,36 @@ def test_sequences_in_parts_give_the_gradient_of_the_whole(examples, edges, tile
             "inputs": F.expr("reverse(slice(reverse(inputs), 3 * back + 1, 3))"),
         }
     )
-    assert cut_into_tiles(parts, edges, 3, TileLimits(max_sequence_steps=7)) is None
-
     expected = tiled.evaluate(WEIGHTS, Dropout(), validate=True)
-    for objective in (LayeredObjective(parts, edges), cut_into_tiles(parts, edges, 3, SMALL_TILES)):
-        with closing(objective):
-            found = objective.evaluate(WEIGHTS, Dropout(), validate=True)
-        assert found[:2] == pytest.approx(expected[:2], rel=1e-12)
-        np.testing.assert_allclose(found.gradient, expected.gradient, atol=1e-12)
+    newest = cut_into_tiles(parts, edges, 3, SMALL_TILES)
+    assert newest.evaluate(WEIGHTS, Dropout(), True)[:2] != pytest.approx(expected[:2], rel=1e-9)
+
+    with closing(LongHistoryObjective(newest, parts, edges)) as whole:
+        found = whole.evaluate(WEIGHTS, Dropout(), validate=True)
+    assert found[:2] == pytest.approx(expected[:2], rel=1e-12)
+    np.testing.assert_allclose(found.gradient, expected.gradient, atol=1e-12)
+
+
+def test_a_long_history_that_the_lstm_forgets_needs_no_joins(spark, examples, edges, monkeypatch):
+    history = np.random.default_rng(1).normal(size=(4, 300)).tolist()
+    long = spark.createDataFrame(
+        [(NAMES[1], part, values) for part, values in enumerate(history)],
+        "sensor string, part int, inputs array<double>",
+    ).join(examples.drop("part", "inputs"), "sensor")
+    parts = checkpoint(examples.where(F.col("sensor") != NAMES[1]).unionByName(long))
+
+    def loss(weights):
+        scores = brute_force.scores(weights, INPUTS | {NAMES[1]: sum(history[::-1], [])}, LINKS)
+        return sum((scores[name] - TARGETS[name]) ** 2 for name in NAMES if SPLITS[name] == "train")
+
+    monkeypatch.delattr(LayeredObjective, "evaluate")
+    newest = cut_into_tiles(parts, edges, 3, TileLimits())
+    with closing(LongHistoryObjective(newest, parts, edges)) as whole:
+        found = whole.evaluate(WEIGHTS, Dropout(), validate=True)
+    direction = np.cos(np.arange(found.gradient.size))
+    slope = brute_force.slope(loss, WEIGHTS, unflatten(direction, WEIGHTS))
+    assert found.train_loss == pytest.approx(loss(WEIGHTS), rel=1e-12)
+    assert found.gradient @ direction == pytest.approx(slope, rel=1e-9)
 
 
 def test_single_precision_only_rounds_even_under_huge_errors(examples, edges, tiled):

@@ -15,6 +15,7 @@ from kerbflow.operators.sequences import (
     padded_steps,
     split_examples,
 )
+from kerbflow.operators.triples import with_stretches
 from kerbflow.workspace import checkpoint
 from tests import brute_force
 from tests.comparison import assert_same_rows
@@ -77,6 +78,20 @@ def test_the_last_flow_is_held_out_even_if_it_has_a_day_to_itself(history):
         assert bool(newest.split) == bool(flows[1:]) and not any(row.split for row in older)
 
 
+def test_a_window_with_very_many_flows_is_cut_into_parts_too(spark):
+    crowded = spark.range(95).selectExpr(
+        "'revised' AS sensor",
+        "TIMESTAMP_NTZ '2025-01-01 00:00:00' AS window_start",
+        "double(id * 7 % 95) AS traffic_flow",
+        "1D AS longitude",
+        "2D AS latitude",
+    )
+    parts = flow_sequences(with_stretches(crowded, 5), PART_STEPS, hold_out=True).collect()
+    parts.sort(key=lambda row: row.first_step)
+    assert [flow for row in parts for flow in row.flows] == list(range(94))
+    assert max(len(row.flows) for row in parts) < PART_STEPS + 5 and parts[-1].last_flow == 94
+
+
 def test_an_lstm_that_never_forgets_still_reads_its_parts_as_one_sequence(history):
     weights = random_weights(2)
     for layer in ("lstm1", "lstm2"):
