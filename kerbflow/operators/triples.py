@@ -160,12 +160,14 @@ def stored_flows(triples: DataFrame) -> DataFrame:
     sensors = _values(triples, terms.BELONGS_TO, "sensor")
     starts = _values(triples, terms.WINDOW_START, "window_start", read_time("object_text"))
     flows = _values(triples, terms.TRAFFIC_FLOW, "traffic_flow", read_number("object_text"))
-    return (
+    entries = (
         _members(triples, terms.TRAFFIC_ENTRY)
         .distinct()
         .join(sensors.distinct(), "subject")
         .join(starts.distinct(), "subject")
-        .join(flows.distinct(), "subject")
+    )
+    return (
+        lookup(flows.distinct(), entries, "subject")
         .select("sensor", "window_start", "traffic_flow")
         .distinct()
     )
