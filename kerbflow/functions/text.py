@@ -13,7 +13,8 @@ STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 def ascii_lower(text: ColumnOrName) -> Column:
     """Lower the letters A to Z and leave every other character alone."""
-    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    letter_by_letter = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    return F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(letter_by_letter)
 
 
 def with_json_object(frame: DataFrame, name: str, text: Column, schema: str) -> DataFrame:

@@ -13,7 +13,7 @@ from kerbflow.operators import graph_tasks
 from kerbflow.operators.graphs import PAIR, undirected, with_both_ends
 from kerbflow.operators.skew import lookup
 from kerbflow.session import ship_with_tasks
-from kerbflow.workspace import stage
+from kerbflow.workspace import release, stage
 
 LINKS_AT_ONCE = 1_000_000
 
@@ -48,7 +48,9 @@ def component_labels(links: DataFrame, links_at_once: int = LINKS_AT_ONCE) -> Da
         labels = stage(_merge_nodes(remaining, len(passes), links_at_once))
         passes.append(labels)
         between_labels = with_both_ends(remaining, labels).select("src_label", "dst_label")
-        remaining = stage(undirected(between_labels.toDF(*PAIR)))
+        superseded, remaining = remaining, stage(undirected(between_labels.toDF(*PAIR)))
+        release(superseded)
+    release(remaining)
 
     final = passes.pop()
     for labels in reversed(passes):

@@ -19,7 +19,7 @@ def local_labels(batches: Iterable[pa.RecordBatch], links_at_once: int) -> Itera
 
         by_priority = np.argsort(priority)
         nodes = encoded.dictionary.take(by_priority)
-        lowest = _lowest_connected(*np.split(np.argsort(by_priority)[codes], 2), len(nodes))
+        lowest = lowest_connected(*np.split(np.argsort(by_priority)[codes], 2), len(nodes))
         yield pa.record_batch(
             {"node": nodes, "label": nodes.take(lowest), "priority": priority[by_priority][lowest]}
         )
@@ -39,7 +39,7 @@ def _chunks(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(waiting)
 
 
-def _lowest_connected(src: np.ndarray, dst: np.ndarray, count: int) -> np.ndarray:
+def lowest_connected(src: np.ndarray, dst: np.ndarray, count: int) -> np.ndarray:
     """The lowest number connected to each of ``count`` nodes, by hooking and pointer jumping."""
     root = np.arange(count)
     while len(src):

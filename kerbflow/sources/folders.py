@@ -1,6 +1,7 @@
 """Folder operations on whichever file system a path belongs to."""
 
 import re
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -29,6 +30,12 @@ def numbers_in(spark: SparkSession, folder: str, pattern: str) -> list[int]:
     return sorted(int(number) for (number,) in matches(spark, folder, pattern))
 
 
+def full_uri(spark: SparkSession, path: str) -> str:
+    """The URI, with its scheme, at which Spark itself would look for ``path``."""
+    file_system, hadoop_path = _locate(spark, path)
+    return file_system.makeQualified(hadoop_path).toUri().toASCIIString()
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents, unless they exist."""
     file_system, hadoop_path = _locate(spark, path)
@@ -41,3 +48,20 @@ def move_folder(spark: SparkSession, source: str, target: str) -> None:
     _, target_path = _locate(spark, target)
     if file_system.exists(target_path) or not file_system.rename(source_path, target_path):
         raise OSError(f"Could not move {source} to {target}")
+
+
+class ScratchFolder:
+    """A new folder under a random name. Only such a folder is ever removed, and only by its maker."""
+
+    def __init__(self, spark: SparkSession, parent: str, purpose: str):
+        self._spark = spark
+        self._path = f"{parent}/{purpose}-{uuid.uuid4().hex}"
+
+    @property
+    def path(self) -> str:
+        return self._path
+
+    def remove(self) -> None:
+        """Remove the folder with all that was written to it."""
+        file_system, hadoop_path = _locate(self._spark, self._path)
+        file_system.delete(hadoop_path, True)

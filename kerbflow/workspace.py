@@ -6,13 +6,17 @@ only the tasks that it was running.
 
 import tempfile
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbflow.session import is_local
+from kerbflow.sources.folders import ScratchFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_staged: WeakKeyDictionary[DataFrame, ScratchFolder] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names in ``spark.checkpoint.dir``.
@@ -47,6 +51,15 @@ def stage(frame: DataFrame) -> DataFrame:
     which every join multiplies, while a table reports its true size to the next iteration.
     """
     spark = frame.sparkSession
-    path = output_folder(spark, "stage")
-    frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    folder = ScratchFolder(spark, f"{shared_folder(spark)}/kerbflow", "stage")
+    frame.write.parquet(folder.path)
+    table = spark.read.schema(frame.schema).parquet(folder.path)
+    _staged[table] = folder
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove tables that :func:`stage` returned and nothing reads any more; ignore other frames."""
+    for table in tables:
+        if folder := _staged.pop(table, None):
+            folder.remove()
