@@ -29,14 +29,16 @@ from kerbflow.workspace import release, stage
 NEIGHBOURS = 15
 MAX_EXAMPLES = 200_000
 MAX_POSTINGS = 4_000_000
+# A telling term is in at least so many examples, of which more than this share is toxic.
 MIN_TERM_EXAMPLES = 2
+MIN_TOXIC_SHARE = 0.5
 
 # Each vote includes this weight for "clean", so that a few distant neighbours can't carry it.
 DOUBT = 0.5
 FOLDS = 5
 CALIBRATION_EXAMPLES = 20_000
-# The (slope, intercept) that calibration starts from and, with few examples, stays near.
-BELIEVED_CURVE = (8.0, -4.0)
+# The weights of _ballots that calibration starts from and, with few examples, stays near.
+BELIEVED_CURVE = (8.0, 0.0, -4.0)
 
 TEXT_BYTES_AT_ONCE = 4 << 20
 
@@ -71,7 +73,7 @@ def fit_toxicity(
     Other label values and null ids are ignored. Beyond ``max_examples`` labels, a fixed random
     sample of that size is used. Equal texts form one example, with the mean of their labels.
     Terms are admitted, most telling first, while the index stays within ``max_postings``; without
-    ``select_terms`` they needn't be telling at all. Without labels, every text scores low.
+    ``select_terms`` they needn't be telling at all. Unless both labels occur, all score low.
     """
     examples = stage(_examples(documents, labels, max_examples))
     vocabulary, min_evidence = _vocabulary(examples, max_postings, select_terms)
@@ -91,9 +93,9 @@ def fit_toxicity(
     vectors = Vectors(bounds, terms.flatten().to_numpy(), counts.flatten().to_numpy())
     example_ids, toxic = table["doc_id"].to_numpy(), table["toxic"].to_numpy()
 
-    votes = _cross_validated_votes(vectors, toxic, idf, min_evidence, neighbours)
+    ballots = _cross_validated_ballots(vectors, toxic, idf, min_evidence, neighbours)
     index = build_index(tf_idf(vectors, idf), len(vocabulary))
-    curve = _fit_curve(votes, toxic[: len(votes)])
+    curve = _fit_curve(ballots, toxic[: len(ballots)])
     return ToxicityModel(vocabulary, idf, index, example_ids, toxic, neighbours, curve)
 
 
@@ -160,7 +162,8 @@ def _vocabulary(
     )
     base_rate = examples.agg(F.avg("toxic")).first()[0] or 0.0
     toxic, seen = F.col("toxic"), F.col("seen")
-    evidence = F.when(toxic > seen * base_rate, _evidence(toxic, seen, base_rate, F.log))
+    leans_toxic = toxic > seen * max(base_rate, MIN_TOXIC_SHARE)
+    evidence = F.when(leans_toxic, _evidence(toxic, seen, base_rate, F.log))
     telling, min_evidence = tallies.withColumn("evidence", evidence), None
     if select_terms:
         min_evidence = math.log(max(tallies.count(), 2))
@@ -222,45 +225,50 @@ def _nearest(index: BlockMaxIndex, queries: Vectors, count: int) -> Vectors:
     return Vectors(bounds_of(sizes), *map(np.concatenate, zip(*found)))
 
 
-def _votes(nearest: Vectors, labels: np.ndarray) -> np.ndarray:
-    """The toxic share among each query's neighbours, weighted by squared cosine."""
+def _ballots(queries: Vectors, nearest: Vectors, labels: np.ndarray) -> np.ndarray:
+    """What calibration sees of each query: its vote, that times the log of its terms, and a one.
+
+    The vote is the toxic share among the neighbours, weighted by squared cosine. Cosines don't tell
+    one stray term from many, so the second column lets the vote count for more the more there are.
+    """
     total = partial(np.bincount, owners(nearest.bounds), minlength=len(nearest.bounds) - 1)
     weights = nearest.weights**2
-    return total(weights * labels[nearest.terms]) / (total(weights) + DOUBT)
+    votes = total(weights * labels[nearest.terms]) / (total(weights) + DOUBT)
+    support = np.log(np.maximum(np.diff(queries.bounds), 1))
+    return np.column_stack([votes, votes * support, np.ones(len(votes))])
 
 
-def _cross_validated_votes(
+def _cross_validated_ballots(
     counts: Vectors, toxic: np.ndarray, idf: np.ndarray, min_evidence: float | None, neighbours: int
 ) -> np.ndarray:
-    """Votes for the first examples, each from a vocabulary and an index made without its fold."""
+    """Ballots for the first examples, each from a vocabulary and an index made without its fold."""
     folds = np.arange(len(toxic)) % FOLDS
-    votes = np.zeros(min(len(toxic), CALIBRATION_EXAMPLES))
-    for fold in range(FOLDS if len(toxic) > 1 else 0):
-        known, asked = np.flatnonzero(folds != fold), np.flatnonzero(folds[: len(votes)] == fold)
+    ballots = np.zeros((min(len(toxic), CALIBRATION_EXAMPLES), len(BELIEVED_CURVE)))
+    for fold in range(FOLDS if len(np.unique(toxic)) > 1 else 0):
+        known, asked = np.flatnonzero(folds != fold), np.flatnonzero(folds[: len(ballots)] == fold)
         examples, labels, weights = counts.take(known), toxic[known], idf
         if min_evidence is not None:
             seen = np.bincount(examples.terms, minlength=len(idf))
             hits = np.bincount(examples.terms, labels[owners(examples.bounds)], len(idf))
             telling = _evidence(hits, seen, labels.mean(), np.log) >= min_evidence
-            weights = idf * (telling & (hits > seen * labels.mean()))
+            weights = idf * (telling & (hits > seen * max(labels.mean(), MIN_TOXIC_SHARE)))
         index = build_index(tf_idf(examples, weights), len(idf))
         queries = tf_idf(counts.take(asked), weights)
-        votes[asked] = _votes(_nearest(index, queries, neighbours), labels)
-    return votes
+        ballots[asked] = _ballots(queries, _nearest(index, queries, neighbours), labels)
+    return ballots
 
 
-def _probability(votes: np.ndarray, curve: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-curve[0] * votes - curve[1]))
+def _probability(ballots: np.ndarray, curve: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-(ballots * curve).sum(axis=1)))
 
 
-def _fit_curve(votes: np.ndarray, toxic: np.ndarray, stiffness: float = 0.1) -> np.ndarray:
+def _fit_curve(ballots: np.ndarray, toxic: np.ndarray, stiffness: float = 0.1) -> np.ndarray:
     """Platt scaling: logistic regression by damped Newton steps, tied loosely to BELIEVED_CURVE."""
-    inputs = np.column_stack([votes, np.ones(len(votes))])
     curve = np.array(BELIEVED_CURVE)
     for _ in range(100):
-        predicted = _probability(votes, curve)
-        gradient = inputs.T @ (predicted - toxic) + stiffness * (curve - BELIEVED_CURVE)
-        hessian = (inputs.T * predicted * (1 - predicted)) @ inputs + stiffness * np.eye(2)
+        predicted = _probability(ballots, curve)
+        gradient = ballots.T @ (predicted - toxic) + stiffness * (curve - BELIEVED_CURVE)
+        hessian = ballots.T * predicted * (1 - predicted) @ ballots + stiffness * np.eye(len(curve))
         step = np.linalg.solve(hessian, gradient)
         curve -= step / max(1.0, np.abs(step).max())
     return curve
@@ -292,7 +300,7 @@ def _score_batch(batch: pa.Array, model: ToxicityModel) -> pa.StructArray:
     )
     return pa.StructArray.from_arrays(
         [
-            _probability(_votes(nearest, model.labels), model.curve),
+            _probability(_ballots(counts, nearest, model.labels), model.curve),
             as_lists(model.vocabulary.take(counts.terms), counts.bounds),
             as_lists(neighbours, nearest.bounds),
         ],
