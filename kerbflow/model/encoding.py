@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from kerbflow.model import network, tasks
-from kerbflow.model.network import Dropout, Weights, hidden_units
-from kerbflow.operators.sequences import PART_KEY, flow_sequences, newest_parts
+from kerbflow.model.network import Weights, hidden_units
+from kerbflow.operators.sequences import PART_KEY, gather_stretches, join_stretches, newest_parts
 from kerbflow.session import ship_with_tasks
-from kerbflow.workspace import checkpoint, stage
+from kerbflow.workspace import checkpoint, release, stage
 
 ship_with_tasks(network, tasks)
 
@@ -25,12 +25,7 @@ ship_with_tasks(network, tasks)
 STATE_TOLERANCE = 1e-14
 
 
-def with_key(sequences: DataFrame) -> DataFrame:
-    """Add ``key``, the hash of the sensor and part from which dropout is drawn."""
-    return sequences.withColumn("key", F.xxhash64(*PART_KEY))
-
-
-def part_states(sequences: DataFrame, weights: Weights, dropout: Dropout = Dropout()) -> DataFrame:
+def part_states(sequences: DataFrame, weights: Weights) -> DataFrame:
     """Replace each part's ``inputs`` by the LSTM's ``start`` and its final ``state``.
 
     ``start`` is null for the oldest part. The result is stored, so it may be read many times.
@@ -39,14 +34,16 @@ def part_states(sequences: DataFrame, weights: Weights, dropout: Dropout = Dropo
     def read(parts: DataFrame) -> DataFrame:
         state = StructField("state", ArrayType(DoubleType()))
         schema = StructType([*parts.drop("inputs").schema, state])
-        return with_key(parts).mapInArrow(partial(tasks.encode, weights, dropout), schema)
+        return parts.mapInArrow(partial(tasks.encode, weights), schema)
 
     states = checkpoint(read(sequences.withColumn("start", F.lit(None).cast("array<double>"))))
     if states.where("part > 0").isEmpty():
         return states
     while not (restarts := checkpoint(_corrected_starts(states))).isEmpty():
         settled = states.join(restarts, PART_KEY, "left_anti")
-        states = stage(settled.unionByName(read(sequences.join(restarts, PART_KEY))))
+        again = read(sequences.join(restarts, PART_KEY))
+        superseded, states = states, stage(settled.unionByName(again))
+        release(superseded)
     return states
 
 
@@ -78,5 +75,10 @@ def encode(sequences: DataFrame, weights: Weights) -> DataFrame:
 
 def encode_history(history: DataFrame, weights: Weights) -> DataFrame:
     """One row per sensor with the ``features`` and the statistics of its whole history."""
-    statistics = ["window_count", "last_window", "mean_flow", "std_flow"]
-    return encode(flow_sequences(history).select(*PART_KEY, *statistics, "inputs"), weights)
+    return encode_stretches(checkpoint(gather_stretches(history)), weights)
+
+
+def encode_stretches(stretches: DataFrame, weights: Weights) -> DataFrame:
+    """:func:`encode_history` for a stored history that is gathered into stretches already."""
+    statistics = ["window_count", "last_window", "last_flow", "mean_flow", "std_flow"]
+    return encode(join_stretches(stretches).select(*PART_KEY, *statistics, "inputs"), weights)

@@ -1,15 +1,25 @@
-"""What training needs from Spark: the losses and their gradient, summed over all sensors."""
+"""What training needs from Spark: the losses and their gradient, summed over all sensors.
 
-from typing import NamedTuple, Protocol
+An evaluation is one query over cached blocks, and writes nothing. Sequences stay where they are.
+Between its steps, only LSTM states and sums of 16 numbers are shuffled.
+"""
+
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
 
-from kerbflow.model import tasks
-from kerbflow.model.network import Dropout, Weights
+from kerbflow.model import network, tasks
+from kerbflow.model.blocks import Blocks
+from kerbflow.model.network import Dropout, Weights, graph_layers, in_precision
+from kerbflow.session import ship_with_tasks
+from kerbflow.workspace import release, stage
 
 MAX_COLLECTED_VECTORS = 128
 
+ship_with_tasks(network, tasks)
+
 
 class Sums(NamedTuple):
     """Weighted sums of squared errors, and the gradient of the first as one vector."""
@@ -19,23 +29,73 @@ class Sums(NamedTuple):
     gradient: np.ndarray
 
 
-class Objective(Protocol):
-    """A way to evaluate the model on examples.
+class Objective:
+    """Evaluates the model on whole sequences, with the LSTM's arithmetic in ``precision``."""
 
-    Examples have ``sensor``, ``inputs``, ``target``, ``train_weight`` and ``validation_weight``.
-    """
+    def __init__(self, blocks: Blocks, precision: str = "float64"):
+        self._blocks, self._precision = blocks, precision
+        self._stored = stage(blocks.rows)
+        self._rows = self._stored.repartitionById(blocks.count, "block").persist()
+        self._handovers = int(blocks.sequences_cross)
 
     def evaluate(self, weights: Weights, dropout: Dropout | None, validate: bool) -> Sums:
-        """Take the training sums unless ``dropout`` is None, and the validation loss on request."""
+        """Take the training sums unless ``dropout`` is None, and the validation loss on request.
+
+        A sequence that fills several blocks hands its state on, and its gradient back, until
+        nothing changes any more. One handover is enough for an LSTM that forgets; if the blocks
+        report that it wasn't, the evaluation is repeated with more.
+        """
+        readings = [dropout or Dropout()]
+        if validate and readings[0].rate:
+            readings.append(Dropout())
+        request = tasks.Request(in_precision(weights, self._precision), readings)
+        while True:
+            stages = self._stages(len(graph_layers(weights)), trains=dropout is not None)
+            sums = add_up(self._run(request, stages), self._blocks.count)
+            train_loss, validation_loss, *unsettled = sums[: tasks.LOSS_SLOTS].tolist()
+            if not any(unsettled):
+                return Sums(train_loss, validation_loss, sums[tasks.LOSS_SLOTS :])
+            self._handovers *= 2
 
     def close(self) -> None:
-        """Release whatever is cached."""
+        """Release the blocks."""
+        self._rows.unpersist()
+        release(self._stored)
+
+    def _stages(self, layers: int, trains: bool) -> list[list[str]]:
+        """The steps of an evaluation, cut before each one that needs post from other blocks."""
+        steps = [("read_on", True)] * self._handovers + [("convolve", False)]
+        mixing = ["convolve"] * (layers - 1) + ["score"] + ["unconvolve"] * layers * trains
+        steps += [(step, self._blocks.links_cross) for step in mixing]
+        steps += [("rewind_on", True)] * self._handovers * trains
+
+        stages = [["read"]]
+        for step, needs_post in steps:
+            if needs_post:
+                stages.append([])
+            stages[-1].append(step)
+        return stages
+
+    def _run(self, request: tasks.Request, stages: list[list[str]]) -> DataFrame:
+        post = None
+        for steps in stages:
+            is_last = steps is stages[-1]
+            schema = tasks.SUMS_SCHEMA if is_last else tasks.POST_SCHEMA
+            if post is None:
+                post = self._rows.mapInArrow(partial(tasks.begin, request, steps, is_last), schema)
+            else:
+                post = (
+                    self._rows.toDF(*self._rows.columns)
+                    .groupBy("block")
+                    .cogroup(post.repartitionById(self._blocks.count, "block").groupBy("block"))
+                    .applyInArrow(partial(tasks.advance, request, steps, is_last), schema)
+                )
+        return post
 
 
-def add_up(vectors: DataFrame, count: int, at_once: int = MAX_COLLECTED_VECTORS) -> Sums:
+def add_up(vectors: DataFrame, count: int, at_once: int = MAX_COLLECTED_VECTORS) -> np.ndarray:
     """Add at most ``count`` task results. More than ``at_once`` are first reduced in tasks."""
     while count > at_once:
         count = -(-count // at_once)
         vectors = vectors.repartition(count).mapInArrow(tasks.add_sums, tasks.SUMS_SCHEMA)
-    total = sum(np.frombuffer(row.sums) for row in vectors.collect())
-    return Sums(*total[: tasks.LOSS_SLOTS].tolist(), total[tasks.LOSS_SLOTS :])
+    return sum(np.frombuffer(row.sums) for row in vectors.collect())

@@ -1,17 +1,19 @@
 """What the model's Spark tasks do with their Arrow batches.
 
-A training task returns one vector of sums: the training loss, the validation loss, and then the
-flattened gradient. Vectors from different tasks simply add up.
+Training works on *blocks*: the parts of some neighbouring sensors' sequences, with their links. An
+evaluation is a list of steps, and after each step a block may post arrays to other blocks. At the
+end it returns one vector of sums, and the vectors of all blocks simply add up.
 """
 
-from collections.abc import Iterable, Iterator
+import pickle
+from collections.abc import Iterable, Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 from kerbflow.model.network import (
-    Convolutions,
     Dropout,
     Encoder,
     Sequences,
@@ -23,186 +25,271 @@ from kerbflow.model.network import (
 )
 
 Batches = Iterable[pa.RecordBatch]
+# Arrays by the block that they go to, or come from.
+Post = dict[int, np.ndarray]
 
 SUMS_SCHEMA = "sums binary"
-REWOUND_SCHEMA = f"sensor string, part int, upstream array<double>, {SUMS_SCHEMA}"
-LOSS_SLOTS = 2
-
-_TILE_ARRAYS = {
-    "values": "double",
-    "length": "int",
-    "key": "bigint",
-    "target": "double",
-    "train_weight": "double",
-    "validation_weight": "double",
-    "src": "int",
-    "dst": "int",
-    "weight": "double",
-}
-TILE_SCHEMA = "tile int, " + ", ".join(
-    f"{name} array<{kind}>" for name, kind in _TILE_ARRAYS.items()
+POST_SCHEMA = "block int, sender int, payload binary"
+# The sums begin with the two losses, and with how many blocks still had a state to hand on or a
+# gradient to hand back. The flattened gradient follows.
+TRAIN_LOSS, VALIDATION_LOSS, UNSENT_STATES, UNSENT_GRADIENTS, LOSS_SLOTS = range(5)
+# States that differ by no more than this many units in the last place differ only by rounding.
+ROUNDING_UNITS = 32
+
+_PART_ARRAYS = {"values": "double", "length": "int", "key": "bigint", "part": "int"}
+_SENSOR_ARRAYS = dict.fromkeys(["target", "train_weight", "validation_weight"], "double")
+_LINK_ARRAYS = {"peer": "int", "channel": "bigint", "own": "int", "weight": "double"}
+_ARRAYS = _PART_ARRAYS | _SENSOR_ARRAYS | _LINK_ARRAYS
+BLOCK_SCHEMA = "block int, next_block int, " + ", ".join(
+    f"{name} array<{kind}>" for name, kind in _ARRAYS.items()
 )
 
 
-def encode(weights: Weights, dropout: Dropout, batches: Batches) -> Iterator[pa.RecordBatch]:
-    """Replace the ``inputs`` and ``key`` of each part by the ``state`` that the LSTM ends in."""
-    for batch in filter(len, batches):
-        states = Encoder(weights, _sequences(batch, weights), dropout).forward()
-        yield batch.drop_columns(["inputs", "key"]).append_column("state", _rows(states))
+class Request(NamedTuple):
+    """The weights, and the dropout of each reading: the first trains and the last validates."""
 
+    weights: Weights
+    readings: Sequence[Dropout]
 
-def remembering(
-    weights: Weights, readings: Iterable[Dropout], batches: Batches
-) -> Iterator[pa.RecordBatch]:
-    """The ``sensor`` of each part whose end depends, beyond rounding, on the part before it."""
-    rounding = 50 * np.finfo(weights["lstm1_hidden"].dtype).eps
+
+def encode(weights: Weights, batches: Batches) -> Iterator[pa.RecordBatch]:
+    """Replace each part's ``inputs`` by the ``state`` in which the LSTM ends from its ``start``."""
     for batch in filter(len, batches):
-        earlier, later = _unpacked(batch, "earlier_"), _unpacked(batch)
-        for dropout in readings:
-            starts = Encoder(weights, earlier, dropout).forward()
-            continued = Encoder(weights, later._replace(starts=starts), dropout).forward()
-            afresh = Encoder(weights, later, dropout).forward()
-            agrees = np.isclose(continued, afresh, rounding, rounding, equal_nan=True).all(axis=1)
-            yield batch.select(["sensor"]).filter(~agrees)
-
-
-def pack_tile(members: pa.Table, links: pa.Table) -> pa.Table:
-    """Turn a tile's sensors, and the links among them, into one row of flat arrays."""
-    members = members.sort_by("sensor")
-    numbered = {end: pc.index_in(links[end], members["sensor"]) for end in ("src", "dst")}
-    inner = pa.table({**numbered, "weight": links["weight"]}).drop_null()
-    inner = inner.sort_by([("dst", "ascending"), ("src", "ascending")])
+        given, inputs = batch["start"], batch["inputs"]
+        starts = np.zeros((len(batch), state_width(weights)))
+        starts[np.asarray(given.is_valid())] = np.reshape(given.flatten(), (-1, starts.shape[1]))
+        lengths, keys = inputs.value_lengths().to_numpy(), np.zeros(len(batch), np.int64)
+        parts = Sequences(inputs.flatten().to_numpy(), lengths, keys, starts)
+        ends = Encoder(weights, parts).forward()
+        states = pa.ListArray.from_arrays(np.arange(0, ends.size + 1, ends.shape[1]), ends.ravel())
+        yield batch.drop_columns("inputs").append_column("state", states)
+
+
+def pack_block(parts: pa.Table, links: pa.Table) -> pa.Table:
+    """Turn a block's parts and links into one row of flat arrays, with numbers in place of names.
+
+    The links that share a ``peer`` and a ``pivot`` form a channel, which carries one weighted sum.
+    """
+    parts = parts.sort_by("position")
+    block, sensors = parts["block"][0], parts.filter(pc.field("part") == 0)
+    is_local = pc.equal(links["peer"], block)
+    numbered = {
+        "own": pc.index_in(links["own"], sensors["sensor"]),
+        "receiver": pc.if_else(is_local, pc.index_in(links["pivot"], sensors["sensor"]), 0),
+    }
+    links = (
+        pa.table(numbered | {name: links[name] for name in ("peer", "pivot", "weight")})
+        .drop_null()
+        .sort_by([(name, "ascending") for name in ("peer", "receiver", "pivot", "own")])
+    )
+    pivots = pc.index_in(links["pivot"], links["pivot"].unique())
+    opens_channel = np.diff([links["peer"].to_numpy(), pivots.to_numpy()], prepend=-1).any(axis=0)
+
     arrays = {
-        "values": pc.list_flatten(members["inputs"]),
-        "length": pc.list_value_length(members["inputs"]),
-        **{name: members[name] for name in ("key", "target", "train_weight", "validation_weight")},
-        **{name: inner[name] for name in inner.column_names},
+        "values": pc.list_flatten(parts["inputs"]),
+        "length": pc.list_value_length(parts["inputs"]),
+        **{name: parts[name] for name in ("key", "part")},
+        **{name: sensors[name] for name in _SENSOR_ARRAYS},
+        "peer": links["peer"],
+        "channel": pa.chunked_array([np.cumsum(opens_channel) - 1]),
+        **{name: links[name] for name in ("own", "weight")},
     }
     packed = {
         name: pa.ListArray.from_arrays([0, len(array)], array.combine_chunks())
         for name, array in arrays.items()
     }
-    return pa.table({"tile": members["tile"][:1], **packed})
+    return pa.table({"block": parts["block"][:1], "next_block": parts["next_block"][-1:], **packed})
 
 
-def tile_sums(
-    weights: Weights, dropout: Dropout | None, validate: bool, batches: Batches
-) -> Iterator[pa.RecordBatch]:
-    """The sums over packed tiles. The training part is skipped if ``dropout`` is None."""
-
-    def sums(tile: _Tile) -> np.ndarray:
-        train_loss, validation_loss, gradient = 0.0, 0.0, {}
-        if dropout is not None:
-            errors, gradient = tile.train(weights, dropout)
-            train_loss = tile.train_weight @ errors**2
-        if validate:
-            if dropout is None or dropout.rate:
-                errors = tile.validation_errors(weights)
-            validation_loss = tile.validation_weight @ errors**2
-        return np.concatenate([[train_loss, validation_loss], flatten(gradient, weights)])
-
-    return _total(sums(_Tile(batch, row)) for batch in batches for row in range(len(batch)))
-
-
-class _Tile:
-    """One row of :func:`pack_tile`."""
-
-    def __init__(self, batch: pa.RecordBatch, row: int):
-        arrays = {name: batch[name][row].values.to_numpy() for name in _TILE_ARRAYS}
-        self.train_weight = arrays["train_weight"]
-        self.validation_weight = arrays["validation_weight"]
-        self._sequences = Sequences(arrays["values"], arrays["length"], arrays["key"])
-        self._targets = arrays["target"]
-        self._sources, self._link_weights = arrays["src"], arrays["weight"][:, None]
-        # Every sensor has its self-loop, so no run of links is empty.
-        self._first_links = np.searchsorted(arrays["dst"], np.arange(len(self._targets)))
-
-    def train(self, weights: Weights, dropout: Dropout) -> tuple[np.ndarray, Weights]:
-        """Each sensor's error, and the gradient of the weighted sum of their squares."""
-        encoder = Encoder(weights, self._sequences, dropout)
-        convolutions = Convolutions(weights, self._mix)
-        states, outputs = encoder.forward(for_training=True), np.s_[:, -hidden_units(weights) :]
-        errors = convolutions.forward(states[outputs]) - self._targets
-
-        upstream = np.zeros_like(states)
-        gradient, upstream[outputs] = convolutions.backward(2 * self.train_weight * errors)
-        # Gradients are linear, so scaling keeps even a wild target within single precision.
-        scale = abs(upstream).max() or 1.0
-        scaled, _ = encoder.backward(upstream / scale)
-        gradient |= {name: tensor.astype(float) * scale for name, tensor in scaled.items()}
-        return errors, gradient
-
-    def validation_errors(self, weights: Weights) -> np.ndarray:
-        """Errors without dropout. Only the validation sensors' surroundings are encoded."""
-        nearby = self.validation_weight > 0
-        for _ in graph_layers(weights):
-            nearby = self._mix(nearby[:, None])[:, 0] > 0
-        units = hidden_units(weights)
-        features = np.zeros((len(nearby), units))
-        features[nearby] = Encoder(weights, self._sequences.only(nearby)).forward()[:, -units:]
-        return Convolutions(weights, self._mix).forward(features) - self._targets
-
-    def _mix(self, features: np.ndarray) -> np.ndarray:
-        return np.add.reduceat(features[self._sources] * self._link_weights, self._first_links)
-
-
-def convolution_sums(weights: Weights, layer: str, batches: Batches) -> Iterator[pa.RecordBatch]:
-    """One convolution's gradient, from its input and its output's gradient, raw and mixed."""
-    gradients = (
+class Block:
+    """One row of :func:`pack_block` during an evaluation. Each step takes and returns its post.
+
+    Whatever a later step needs is kept in ``memory``, which the block posts to itself.
+    """
+
+    def __init__(self, row: pa.Table, request: Request, memory: dict | None, keeps_tape: bool):
+        self.number, self._next_block = row["block"][0].as_py(), row["next_block"][0].as_py()
+        self._arrays = {name: row[name][0].values.to_numpy() for name in _ARRAYS}
+        self._weights, self._readings = request
+        self._layers = graph_layers(self._weights)
+        self._parts = Sequences(*(self._arrays[name] for name in ("values", "length", "key")))
+        self._is_newest = self._arrays["part"] == 0
+        # Parts lie oldest first, so each continues the one before unless that ended its sequence.
+        self._continues = np.append(False, ~self._is_newest[:-1])
+        self._keeps_tape, self._taped = keeps_tape and self._is_newest.all(), None
+
+        shape = (len(self._readings), len(self._is_newest), state_width(self._weights))
+        self.memory = memory or {
+            "starts": np.zeros(shape),
+            "ends": np.zeros(shape),
+            "inputs": [],
+            "sums": np.pad(flatten({}, self._weights), (LOSS_SLOTS, 0)).astype(float),
+        }
+
+    def read(self, _: Post) -> Post:
+        """Run the LSTM over all parts."""
+        for reading in range(len(self._readings)):
+            self._settle(reading, np.ones(len(self._is_newest), bool))
+        return self._hand_over()
+
+    def read_on(self, post: Post) -> Post:
+        """Read again what depends on the state in which the previous block's last part ended."""
+        before = self.memory["ends"][:, -1].copy()
+        for sender, handed in post.items():
+            self.memory["previous_block"] = sender
+            for reading in np.flatnonzero(self._differ(self.memory["starts"][:, 0], handed)):
+                self.memory["starts"][reading, 0] = handed[reading]
+                self._settle(reading, np.arange(len(self._is_newest)) == 0)
+        has_moved = self._differ(before, self.memory["ends"][:, -1]).any()
+        self.memory["sums"][UNSENT_STATES] = has_moved and not self._is_newest[-1]
+        return self._hand_over()
+
+    def convolve(self, post: Post) -> Post:
+        """Finish the previous graph layer, if any, and begin the next."""
+        depth = len(self.memory["inputs"])
+        if depth:
+            features = np.maximum(self._layer_output(post), 0)
+        else:
+            outputs = self.memory["ends"][:, self._is_newest, -hidden_units(self._weights) :]
+            features = outputs.transpose(1, 0, 2)
+        self.memory["inputs"].append(features[:, 0])
+        return self._spread(features @ self._weights[f"{self._layers[depth]}_weight"].T)
+
+    def score(self, post: Post) -> Post:
+        """Finish the last layer and take the losses."""
+        errors = self._layer_output(post)[..., 0] - self._arrays["target"][:, None]
+        sums, train_weight = self.memory["sums"], self._arrays["train_weight"]
+        sums[TRAIN_LOSS] = train_weight @ errors[:, 0] ** 2
+        sums[VALIDATION_LOSS] = self._arrays["validation_weight"] @ errors[:, -1] ** 2
+        return self._spread_back(2 * train_weight[:, None] * errors[:, :1])
+
+    def unconvolve(self, post: Post) -> Post:
+        """Take a graph layer's gradient and pass it on, from the first layer into the LSTM."""
+        inputs, mixed = self.memory["inputs"].pop(), self._gather(post)
+        name = f"{self._layers[len(self.memory['inputs'])]}_weight"
+        self._add({name: mixed.T @ inputs})
+        upstream = mixed @ self._weights[name]
+        if self.memory["inputs"]:
+            return self._spread_back(upstream * (inputs > 0))
+        end_gradient = np.zeros_like(self.memory["ends"][0])
+        end_gradient[self._is_newest, -upstream.shape[1] :] = upstream
+        return self._rewind(end_gradient)
+
+    def rewind_on(self, post: Post) -> Post:
+        """Go further back with the gradient that reached the start of the next block."""
+        end_gradient = np.zeros_like(self.memory["ends"][0])
+        end_gradient[-1] = sum(post.values())
+        return self._rewind(end_gradient)
+
+    def _encoder(self, reading: int, wanted: np.ndarray) -> Encoder:
+        parts = self._parts._replace(starts=self.memory["starts"][reading]).only(wanted)
+        return Encoder(self._weights, parts, self._readings[reading])
+
+    def _settle(self, reading: int, stale: np.ndarray) -> None:
+        """Read parts side by side, until each started where the one before it ends."""
+        starts, ends = self.memory["starts"][reading], self.memory["ends"][reading]
+        while stale.any():
+            encoder = self._encoder(reading, stale)
+            if self._keeps_tape and reading == 0:
+                self._taped = encoder
+            ends[stale] = encoder.forward(for_training=encoder is self._taped)
+            handed = np.roll(ends, 1, axis=0)
+            stale = self._continues & self._differ(starts, handed)
+            starts[stale] = handed[stale]
+
+    def _differ(self, used: np.ndarray, due: np.ndarray) -> np.ndarray:
+        rounding = ROUNDING_UNITS * np.finfo(self._weights["lstm1_hidden"].dtype).eps
+        return ~np.isclose(used, due, rounding, rounding, equal_nan=True).all(axis=-1)
+
+    def _hand_over(self) -> Post:
+        return {} if self._is_newest[-1] else {self._next_block: self.memory["ends"][:, -1]}
+
+    def _rewind(self, end_gradient: np.ndarray) -> Post:
+        """Go back part by part, until the sequences begin or their gradient is exactly zero."""
+        leaving = np.zeros(end_gradient.shape[1])
+        while end_gradient.any():
+            due = self._is_newest if self._taped else end_gradient.any(axis=1)
+            # Gradients are linear, so scaling keeps even a wild target within single precision.
+            scale = abs(end_gradient).max()
+            encoder = self._taped or self._encoder(0, due)
+            start_gradient = np.zeros_like(end_gradient)
+            gradient, start_gradient[due] = encoder.backward(end_gradient[due] / scale)
+            self._add(gradient, scale)
+            leaving += start_gradient[0] * scale
+            start_gradient[~self._continues] = 0
+            end_gradient = np.roll(start_gradient * scale, -1, axis=0)
+        goes_on = leaving.any() and "previous_block" in self.memory
+        self.memory["sums"][UNSENT_GRADIENTS] = goes_on
+        return {self.memory["previous_block"]: leaving} if goes_on else {}
+
+    def _spread(self, values: np.ndarray) -> Post:
+        """Begin to mix each sensor's values with its neighbours': sum them up per channel."""
+        firsts = np.flatnonzero(np.diff(self._arrays["channel"], prepend=-1))
+        sums = np.add.reduceat((values[self._arrays["own"]].T * self._arrays["weight"]).T, firsts)
+        peers, starts = np.unique(self._arrays["peer"][firsts], return_index=True)
+        post = dict(zip(peers.tolist(), np.split(sums, starts[1:])))
+        # Every sensor has its self-loop, so the block's own channels are its sensors in order.
+        self.memory["mixed"] = post.pop(self.number, values)
+        return post
+
+    def _gather(self, post: Post) -> np.ndarray:
+        """Finish the mixing. Links weigh the same both ways, so a channel serves both."""
+        mixed = self.memory.pop("mixed")
+        if post:
+            post = post | {self.number: mixed}
+            arrived = np.concatenate([post[peer] for peer in sorted(post)])
+            remote = self._arrays["peer"] != self.number
+            _, channel, own, weight = (self._arrays[name][remote] for name in _LINK_ARRAYS)
+            np.add.at(mixed, own, (arrived[channel].T * weight).T)
+        return mixed
+
+    def _bias(self) -> str:
+        return f"{self._layers[len(self.memory['inputs']) - 1]}_bias"
+
+    def _layer_output(self, post: Post) -> np.ndarray:
+        return self._gather(post) + self._weights[self._bias()]
+
+    def _spread_back(self, upstream: np.ndarray) -> Post:
+        self._add({self._bias(): upstream.sum(axis=0)})
+        return self._spread(upstream)
+
+    def _add(self, gradient: Weights, scale: float = 1.0) -> None:
+        self.memory["sums"][LOSS_SLOTS:] += flatten(gradient, self._weights).astype(float) * scale
+
+
+def advance(
+    request: Request, steps: Sequence[str], is_last: bool, row: pa.Table, inbox: pa.Table | None
+) -> pa.Table:
+    """Take a block through steps that need no exchange in between; return its post or its sums."""
+    letters = [] if inbox is None else inbox.to_pylist()
+    post = {letter["sender"]: pickle.loads(letter["payload"]) for letter in letters}
+    memory = post.pop(row["block"][0].as_py(), None)
+    block = Block(row, request, memory, keeps_tape={"read", "unconvolve"} <= set(steps))
+    for step in steps:
+        outgoing, post = getattr(block, step)(post), {}
+    if is_last:
+        return pa.table({"sums": [block.memory["sums"].tobytes()]})
+    outgoing[block.number] = block.memory
+    return pa.table(
         {
-            f"{layer}_bias": _matrix(batch["upstream"]).sum(axis=0),
-            f"{layer}_weight": _matrix(batch["mixed"]).T @ _matrix(batch["features"]),
+            "block": pa.array(list(outgoing), pa.int32()),
+            "sender": pa.array([block.number] * len(outgoing), pa.int32()),
+            "payload": list(map(pickle.dumps, outgoing.values())),
         }
-        for batch in filter(len, batches)
     )
-    return _total(np.pad(flatten(gradient, weights), (LOSS_SLOTS, 0)) for gradient in gradients)
-
 
-def rewind(weights: Weights, dropout: Dropout, batches: Batches) -> Iterator[pa.RecordBatch]:
-    """Carry each part's ``upstream`` gradient from its end back to its start.
 
-    The first row of every batch also holds the ``sums`` with that batch's gradient of the LSTM.
-    """
-    for batch in filter(len, batches):
-        encoder = Encoder(weights, _sequences(batch, weights), dropout)
-        gradient, upstream = encoder.backward(_matrix(batch["upstream"]))
-        sums = np.pad(flatten(gradient, weights), (LOSS_SLOTS, 0))
-        yield (
-            batch.select(["sensor", "part"])
-            .append_column("upstream", _rows(upstream))
-            .append_column("sums", pa.array([sums.tobytes()] + [None] * (len(batch) - 1)))
-        )
+def begin(
+    request: Request, steps: Sequence[str], is_last: bool, batches: Batches
+) -> Iterator[pa.RecordBatch]:
+    """:func:`advance` for blocks that have had no post yet."""
+    for batch in batches:
+        for row in range(len(batch)):
+            yield from advance(request, steps, is_last, batch.slice(row, 1), None).to_batches()
 
 
 def add_sums(batches: Batches) -> Iterator[pa.RecordBatch]:
     """Add up the vectors that other tasks returned."""
-    return _total(np.frombuffer(sums.as_py()) for batch in batches for sums in batch["sums"])
-
-
-def _total(vectors: Iterable[np.ndarray]) -> Iterator[pa.RecordBatch]:
-    total = None
-    for vector in vectors:
-        total = vector if total is None else total + vector
-    if total is not None:
+    total = sum(np.frombuffer(sums.as_py()) for batch in batches for sums in batch["sums"])
+    if np.ndim(total):
         yield pa.record_batch({"sums": [total.tobytes()]})
-
-
-def _sequences(batch: pa.RecordBatch, weights: Weights) -> Sequences:
-    """The batch's parts. One whose ``start`` is null starts from zeros."""
-    given = batch["start"]
-    starts = np.zeros((len(batch), state_width(weights)))
-    starts[np.asarray(given.is_valid())] = given.flatten().to_numpy().reshape(-1, starts.shape[1])
-    return _unpacked(batch)._replace(starts=starts)
-
-
-def _unpacked(batch: pa.RecordBatch, prefix: str = "") -> Sequences:
-    inputs, keys = batch[f"{prefix}inputs"], batch[f"{prefix}key"].to_numpy()
-    return Sequences(inputs.flatten().to_numpy(), inputs.value_lengths().to_numpy(), keys)
-
-
-def _rows(matrix: np.ndarray) -> pa.ListArray:
-    return pa.ListArray.from_arrays(np.arange(0, matrix.size + 1, matrix.shape[1]), matrix.ravel())
-
-
-def _matrix(rows: pa.ListArray) -> np.ndarray:
-    return rows.flatten().to_numpy().reshape(len(rows), -1)

@@ -11,11 +11,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbflow.model.layered import LayeredObjective
-from kerbflow.model.long_histories import LongHistoryObjective
+from kerbflow.model.blocks import BlockLimits, cut_into_blocks
 from kerbflow.model.network import Dropout, Weights, flatten, graph_layers, unflatten
 from kerbflow.model.objective import Objective
-from kerbflow.model.tiled import TiledObjective, TileLimits, cut_into_tiles
 from kerbflow.operators.features import SEED, TRAIN, VALIDATION
 from kerbflow.operators.history import EmptyHistoryError
 from kerbflow.operators.sequences import PART_KEY
@@ -30,7 +28,7 @@ class TrainingSettings:
     ``loss_in_vehicles`` weighs each standardised error by its sensor's variance, so that training
     lowers the error that the reports show. With ``keep_best_from``, the weights that are kept are
     those with the lowest validation loss from that epoch on, rather than the last. ``precision`` is
-    that of the LSTM's arithmetic in tiles; the weights and their updates are always doubles.
+    that of the LSTM's arithmetic; the weights and their updates are always doubles.
     """
 
     epochs: int = 75
@@ -94,7 +92,7 @@ def train(
     edges: DataFrame,
     weights: Weights,
     settings: TrainingSettings = TrainingSettings(),
-    limits: TileLimits = TileLimits(),
+    limits: BlockLimits = BlockLimits(),
 ) -> TrainedModel:
     """Train from ``weights`` on the targets of the 'train' split; 'test' targets are never read.
 
@@ -111,10 +109,10 @@ def train(
     totals = weighted.selectExpr("sum(train_weight)", "sum(validation_weight)").first()
     if totals[0] is None:
         raise EmptyHistoryError()
-    tiled = cut_into_tiles(weighted, edges, len(graph_layers(weights)), limits, settings.precision)
+    blocks = cut_into_blocks(weighted, edges, len(graph_layers(weights)), limits)
 
     epochs, kept = [], None
-    with closing(_whole_objective(tiled, weighted, edges)) as objective:
+    with closing(Objective(blocks, settings.precision)) as objective:
         for epoch, updated in _run_epochs(objective, weights, settings, *totals):
             log.info("%s", epoch)
             epochs.append(epoch)
@@ -123,18 +121,6 @@ def train(
     return TrainedModel(weights, kept.epoch if kept else 0, epochs)
 
 
-def _whole_objective(
-    tiled: TiledObjective | None, examples: DataFrame, edges: DataFrame
-) -> Objective:
-    """The cheapest way to evaluate the model on whole sequences."""
-    if tiled is None:
-        log.warning("A hub rules out tiles, so every epoch takes a join per layer")
-        return LayeredObjective(examples, edges)
-    if examples.where("part > 0").isEmpty():
-        return tiled
-    return LongHistoryObjective(tiled, examples, edges)
-
-
 def _loss_weight(split: str, settings: TrainingSettings) -> Column:
     weight = "std_flow * std_flow" if settings.loss_in_vehicles else "1D"
     return F.expr(f"IF(part = 0 AND split = '{split}' AND target IS NOT NULL, {weight}, 0D)")

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from itertools import accumulate
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbflow.functions.columns import ColumnOrName, with_totals
@@ -27,7 +27,21 @@ def rank_rows(frame: DataFrame, *order: ColumnOrName) -> Ranked:
     The rows are sorted into ranges and numbered within each; adding the sizes of the earlier ranges
     makes the numbers global. Only those sizes, one per partition, are collected.
     """
-    placed = checkpoint(
+    placed = _in_ranges(frame, order)
+    start, size = _range_starts(placed, F.count("*"))
+    return Ranked(placed.select(*frame.columns, (start + F.col("_position")).alias("rank")), size)
+
+
+def line_up(frame: DataFrame, length: str, *order: ColumnOrName) -> tuple[DataFrame, int]:
+    """Lay rows end to end in the given order: add each one's ``position``, and give the total."""
+    placed = _in_ranges(frame, order)
+    start, total = _range_starts(placed, F.sum(length))
+    end = start + F.sum(length).over(Window.partitionBy("_range").orderBy("_position"))
+    return checkpoint(placed.select(*frame.columns, (end - F.col(length)).alias("position"))), total
+
+
+def _in_ranges(frame: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
+    return checkpoint(
         frame.orderBy(*order).withColumns(
             {
                 "_range": F.spark_partition_id(),
@@ -35,10 +49,13 @@ def rank_rows(frame: DataFrame, *order: ColumnOrName) -> Ranked:
             }
         )
     )
-    sizes = dict(placed.groupBy("_range").count().collect())
+
+
+def _range_starts(placed: DataFrame, size: Column) -> tuple[Column, int]:
+    """The sum of ``size`` over the ranges before each row's own, and over all ranges."""
+    sizes = dict(placed.groupBy("_range").agg(size).collect())
     starts = [0, *accumulate(sizes.get(index, 0) for index in range(max(sizes, default=0) + 1))]
-    rank = F.expr(f"array({', '.join(map(str, starts))})[_range] + _position AS rank")
-    return Ranked(placed.select(*frame.columns, rank), starts[-1])
+    return F.expr(f"array({', '.join(map(str, starts))})[_range]"), starts[-1]
 
 
 def first_rows(frame: DataFrame, order: Sequence[str], count: int) -> DataFrame:

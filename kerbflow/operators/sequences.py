@@ -18,10 +18,10 @@ from kerbflow.workspace import checkpoint
 
 PART_KEY = ["sensor", "part"]
 
-# A part takes whole stretches until it has this many steps: few for the model, which reads parts in
-# parallel, and many for stored tables, where a row then holds nearly two years of minutes.
+# A part takes whole stretches until it has this many steps. The model reads parts in parallel.
 MODEL_PART_STEPS = 2_000
-STORED_PART_STEPS = 1_000_000
+# With this many, all stretches are joined into a single row, as stored tables have it.
+WHOLE = 2**62
 
 _SENSOR_COLUMNS = ("window_count", "last_window", "last_flow", "length", "mean_flow", "std_flow")
 
@@ -35,7 +35,23 @@ def flow_sequences(
     ``window_count``, ``last_window`` and ``last_flow`` of its history. With ``hold_out``, that last
     flow is no part of the sequence, unless it is the only one.
     """
-    stretches = checkpoint(_stretches(history))
+    return join_stretches(checkpoint(gather_stretches(history)), part_steps, hold_out)
+
+
+def gather_stretches(history: DataFrame, *aggregates: Column) -> DataFrame:
+    """Each sensor's ``flows`` of one ``stretch`` in time order, and the window it ``ends_at``."""
+    if "stretch" not in history.columns:
+        history = history.withColumn("stretch", F.to_date("window_start"))
+    in_order = F.sort_array(F.collect_list(F.struct("window_start", "traffic_flow")))
+    return history.groupBy("sensor", "stretch").agg(
+        in_order["traffic_flow"].alias("flows"), F.max("window_start").alias("ends_at"), *aggregates
+    )
+
+
+def join_stretches(
+    stretches: DataFrame, part_steps: int = MODEL_PART_STEPS, hold_out: bool = False
+) -> DataFrame:
+    """:func:`flow_sequences` from the result of :func:`gather_stretches`, which is read twice."""
     # Broadcasting the flows instead would bring them to the ledger, which lies sensor by sensor.
     ledger = _ledger(stretches, part_steps, hold_out).hint("merge")
     kept = F.expr("struct(stretch, slice(flows, 1, steps) AS flows)")
@@ -57,37 +73,23 @@ def newest_parts(sequences: DataFrame) -> DataFrame:
     return sequences.where("part = 0")
 
 
-def pad_sequences(sequences: DataFrame, part_steps: int = STORED_PART_STEPS) -> DataFrame:
-    """Pad ``inputs`` with zeros to the longest sequence, keeping the true ``length``.
-
-    A row takes up to ``part_steps`` zeros, and any more follow in rows without ``flows``.
-    """
+def pad_sequences(sequences: DataFrame) -> DataFrame:
+    """Pad the ``inputs`` of :data:`WHOLE` sequences with zeros to the longest; keep ``length``."""
     longest = sequences.agg(F.max("length").alias("longest"))
-    return (
-        with_totals(sequences, longest)
-        .selectExpr("*", "IF(part = 0, longest - length, 0) AS missing")
-        .selectExpr("*", f"explode(sequence(0, greatest(missing - 1, 0), {part_steps})) AS padded")
-        .selectExpr("*", f"array_repeat(0D, int(least(missing - padded, {part_steps}))) AS zeros")
-        .selectExpr(
-            "sensor",
-            "length",
-            "IF(padded = 0, first_step, length + padded + 1) AS first_step",
-            "IF(padded = 0, flows, array()) AS flows",
-            "IF(padded = 0, concat(inputs, zeros), zeros) AS inputs",
-        )
+    return with_totals(sequences, longest).selectExpr(
+        "sensor", "length", "flows", "inputs || array_repeat(0D, int(longest - length)) AS inputs"
     )
 
 
 def padded_steps(padded: DataFrame) -> DataFrame:
     """The result of :func:`pad_sequences` as one row per sensor and step."""
-    return padded.select(
-        "sensor", "length", "first_step", F.posexplode(F.arrays_zip("flows", "inputs"))
-    ).selectExpr(
+    steps = F.posexplode(F.arrays_zip("flows", "inputs"))
+    return padded.select("sensor", "length", steps).selectExpr(
         "sensor",
-        "int(first_step + pos) AS step",
+        "pos + 1 AS step",
         "col.flows AS traffic_flow",
         "col.inputs AS input_value",
-        "first_step + pos > length AS is_padding",
+        "pos >= length AS is_padding",
     )
 
 
@@ -127,16 +129,6 @@ def split_examples(examples: DataFrame, need_target: bool = False) -> DataFrame:
     )
 
 
-def _stretches(history: DataFrame) -> DataFrame:
-    """Each sensor's ``flows`` of one ``stretch`` in time order, and the window it ``ends_at``."""
-    if "stretch" not in history.columns:
-        history = history.withColumn("stretch", F.to_date("window_start"))
-    in_order = F.sort_array(F.collect_list(F.struct("window_start", "traffic_flow")))
-    return history.groupBy("sensor", "stretch").agg(
-        in_order["traffic_flow"].alias("flows"), F.max("window_start").alias("ends_at")
-    )
-
-
 def _ledger(stretches: DataFrame, part_steps: int, hold_out: bool) -> DataFrame:
     """How many ``steps`` each stretch gives to which ``part``, and its sensor's statistics."""
     newest_first = Window.partitionBy("sensor").orderBy(F.desc("stretch"))

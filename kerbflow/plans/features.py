@@ -40,7 +40,7 @@ def padded_sequences(
 ) -> DataFrame:
     """Store every sensor's standardised flows, padded to one length; return them step by step."""
     table = f"{output_folder(spark, 'sequences', output_dir)}/sequences"
-    flows = sequences.flow_sequences(inputs.history(spark, data_dir), sequences.STORED_PART_STEPS)
+    flows = sequences.flow_sequences(inputs.history(spark, data_dir), sequences.WHOLE)
     return sequences.padded_steps(save(sequences.pad_sequences(checkpoint(flows)), table))
 
 
@@ -50,10 +50,10 @@ def training_examples(
     """Store one example per sensor, with its last flow held out as the target. Fails if empty."""
     table = f"{output_folder(spark, 'examples', output_dir)}/examples"
     examples = sequences.held_out_examples(
-        inputs.history(spark, data_dir), part_steps=sequences.STORED_PART_STEPS
+        inputs.history(spark, data_dir), part_steps=sequences.WHOLE
     )
     stored = save(history.require_history(checkpoint(examples)), table)
-    return sequences.newest_parts(stored).selectExpr(
+    return stored.selectExpr(
         "sensor",
         "input_count",
         "mean_flow",

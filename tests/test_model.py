@@ -1,4 +1,4 @@
-"""The network and both ways of training it, against a plain step-by-step version."""
+"""The network and its training, against a plain step-by-step version."""
 
 from contextlib import closing
 
@@ -7,11 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from kerbflow.model import network
-from kerbflow.model.layered import LayeredObjective
-from kerbflow.model.long_histories import LongHistoryObjective
+from kerbflow.model.blocks import BlockLimits, cut_into_blocks
 from kerbflow.model.network import Dropout, Encoder, Sequences, flatten, unflatten
-from kerbflow.model.objective import add_up
-from kerbflow.model.tiled import TileLimits, cut_into_tiles
+from kerbflow.model.objective import Objective, add_up
 from kerbflow.model.training import TrainingSettings, train
 from kerbflow.model.weights import load_weights, random_weights, weights_table
 from kerbflow.operators.graphs import convolution_weights
@@ -19,7 +17,8 @@ from kerbflow.workspace import checkpoint
 from tests import brute_force
 from tests.builders import sensor
 
-SMALL_TILES = TileLimits(min_owned_steps=1, max_owned_steps=40)
+COPYING = BlockLimits(min_load=1, max_load=60)
+EXCHANGING = BlockLimits(min_load=1, max_load=60, max_copied=0)
 
 DRAW = np.random.default_rng(0)
 NAMES = [sensor(number / 100, 10.0) for number in range(40)]
@@ -30,11 +29,22 @@ LINKS = [*zip(NAMES[:35], NAMES[1:36]), (NAMES[0], NAMES[20]), (NAMES[5], NAMES[
 WEIGHTS = random_weights(3)
 
 
-def squared_errors(weights: dict, split: str):
-    scores = brute_force.scores(weights, INPUTS, LINKS)
+def squared_errors(weights: dict, split: str, inputs: dict = INPUTS, links: list = LINKS):
+    scores = brute_force.scores(weights, inputs, links)
     return sum((scores[name] - TARGETS[name]) ** 2 for name in NAMES if SPLITS[name] == split)
 
 
+def opened(examples, edges, limits: BlockLimits, precision: str = "float64"):
+    return closing(Objective(cut_into_blocks(examples, edges, 3, limits), precision))
+
+
+def in_parts(examples, steps: int):
+    parts = examples.withColumn("part", F.expr(f"explode(sequence(0, size(inputs) div {steps}))"))
+    own = F.expr(f"reverse(slice(reverse(inputs), {steps} * int(part) + 1, {steps}))")
+    parts = parts.withColumns({"inputs": own, "part": F.col("part").cast("int")})
+    return checkpoint(parts.where("size(inputs) > 0"))
+
+
 def sequences() -> Sequences:
     lengths = np.array([len(values) for values in INPUTS.values()])
     return Sequences(np.concatenate(list(INPUTS.values())), lengths, np.arange(40) * 7919**4)
@@ -60,8 +70,8 @@ def edges(spark, examples):
 
 
 @pytest.fixture(scope="module")
-def tiled(examples, edges):
-    with closing(cut_into_tiles(examples, edges, 3, SMALL_TILES)) as objective:
+def copying(examples, edges):
+    with opened(examples, edges, COPYING) as objective:
         yield objective
 
 
@@ -71,8 +81,8 @@ def test_weights_survive_their_table(spark):
     assert all(np.array_equal(restored[name], tensor) for name, tensor in WEIGHTS.items())
 
 
-def test_tiles_give_the_exact_losses_and_gradient(tiled):
-    sums = tiled.evaluate(WEIGHTS, Dropout(), validate=True)
+def test_blocks_give_the_exact_losses_and_gradient(copying):
+    sums = copying.evaluate(WEIGHTS, Dropout(), validate=True)
     assert sums.train_loss == pytest.approx(squared_errors(WEIGHTS, "train"), rel=1e-12)
     assert sums.validation_loss == pytest.approx(squared_errors(WEIGHTS, "validation"), rel=1e-12)
     for name, gradient in unflatten(sums.gradient, WEIGHTS).items():
@@ -83,93 +93,95 @@ def test_tiles_give_the_exact_losses_and_gradient(tiled):
         assert np.vdot(gradient, direction) == pytest.approx(expected, rel=1e-9), name
 
 
-def test_tiles_that_are_lost_from_memory_come_back_with_the_same_dropout(spark, tiled):
-    expected = tiled.evaluate(WEIGHTS, Dropout(0.3, 11), validate=False)
+def test_blocks_that_are_lost_from_memory_come_back_with_the_same_dropout(spark, copying):
+    expected = copying.evaluate(WEIGHTS, Dropout(0.3, 11), validate=False)
     spark.catalog.clearCache()
-    found = tiled.evaluate(WEIGHTS, Dropout(0.3, 11), validate=False)
+    found = copying.evaluate(WEIGHTS, Dropout(0.3, 11), validate=False)
     np.testing.assert_array_equal(found.gradient, expected.gradient)
 
 
-def test_layer_by_layer_joins_agree_with_tiles_under_dropout(examples, edges, tiled):
+def test_exchanging_sums_agrees_with_copying_surroundings(examples, edges, copying):
     dropout = Dropout(0.3, 11)
-    expected = tiled.evaluate(WEIGHTS, dropout, validate=True)
-    with closing(LayeredObjective(examples, edges)) as layered:
-        found = layered.evaluate(WEIGHTS, dropout, validate=True)
+    expected = copying.evaluate(WEIGHTS, dropout, validate=True)
+    with opened(examples, edges, EXCHANGING) as exchanging:
+        found = exchanging.evaluate(WEIGHTS, dropout, validate=True)
+        validated = exchanging.evaluate(WEIGHTS, None, validate=True)
+    assert validated.validation_loss == pytest.approx(expected.validation_loss, rel=1e-12)
     assert found[:2] == pytest.approx(expected[:2], rel=1e-12)
     np.testing.assert_allclose(found.gradient, expected.gradient, atol=1e-12)
     assert expected.train_loss != pytest.approx(squared_errors(WEIGHTS, "train"), rel=1e-9)
     assert expected.validation_loss == pytest.approx(squared_errors(WEIGHTS, "validation"))
 
 
-def test_sequences_in_parts_give_the_gradient_of_the_whole(examples, edges, tiled):
-    parts = examples.selectExpr("*", "explode(sequence(0, int((size(inputs) - 1) / 3))) AS back")
-    parts = parts.withColumns(
-        {
-            "part": F.col("back"),
-            "inputs": F.expr("reverse(slice(reverse(inputs), 3 * back + 1, 3))"),
-        }
-    )
-    expected = tiled.evaluate(WEIGHTS, Dropout(), validate=True)
-    newest = cut_into_tiles(parts, edges, 3, SMALL_TILES)
-    assert newest.evaluate(WEIGHTS, Dropout(), True)[:2] != pytest.approx(expected[:2], rel=1e-9)
-
-    with closing(LongHistoryObjective(newest, parts, edges)) as whole:
+@pytest.mark.parametrize("limits", [COPYING, EXCHANGING], ids=["copying", "exchanging"])
+def test_sequences_in_parts_give_the_gradient_of_the_whole(examples, edges, copying, limits):
+    expected = copying.evaluate(WEIGHTS, Dropout(), validate=True)
+    with opened(in_parts(examples, 3), edges, limits) as whole:
         found = whole.evaluate(WEIGHTS, Dropout(), validate=True)
     assert found[:2] == pytest.approx(expected[:2], rel=1e-12)
     np.testing.assert_allclose(found.gradient, expected.gradient, atol=1e-12)
 
 
-def test_a_long_history_that_the_lstm_forgets_needs_no_joins(spark, examples, edges, monkeypatch):
-    history = np.random.default_rng(1).normal(size=(4, 300)).tolist()
-    long = spark.createDataFrame(
-        [(NAMES[1], part, values) for part, values in enumerate(history)],
-        "sensor string, part int, inputs array<double>",
-    ).join(examples.drop("part", "inputs"), "sensor")
-    parts = checkpoint(examples.where(F.col("sensor") != NAMES[1]).unionByName(long))
-
-    def loss(weights):
-        scores = brute_force.scores(weights, INPUTS | {NAMES[1]: sum(history[::-1], [])}, LINKS)
-        return sum((scores[name] - TARGETS[name]) ** 2 for name in NAMES if SPLITS[name] == "train")
-
-    monkeypatch.delattr(LayeredObjective, "evaluate")
-    newest = cut_into_tiles(parts, edges, 3, TileLimits())
-    with closing(LongHistoryObjective(newest, parts, edges)) as whole:
-        found = whole.evaluate(WEIGHTS, Dropout(), validate=True)
+@pytest.mark.parametrize(
+    ("steps", "part_steps", "forget_bias"),
+    [(10_000, 500, 0.0), (300, 20, 40.0)],
+    ids=["an LSTM that forgets", "one that never does"],
+)
+def test_a_hub_whose_history_fills_many_blocks_gives_the_exact_gradient(
+    spark, examples, steps, part_steps, forget_bias
+):
+    hub, history = NAMES[1], np.sin(np.arange(1, steps + 1) ** 2.0)
+    star = [(hub, name) for name in NAMES] + LINKS
+    edges = checkpoint(convolution_weights(examples, spark.createDataFrame(star, ["src", "dst"])))
+    own = f"IF(sensor = '{hub}', transform(sequence(1, {steps}), n -> sin(n * n)), inputs)"
+    parts = in_parts(examples.withColumn("inputs", F.expr(own)), part_steps)
+    weights = random_weights(3)
+    for layer in network.LSTM_LAYERS:
+        weights[f"{layer}_input_bias"][:32] += np.repeat([-0.1, 1], 16) * forget_bias
+
+    def loss(tensors):
+        return squared_errors(tensors, "train", INPUTS | {hub: history}, star)
+
+    blocks = cut_into_blocks(parts, edges, 3, BlockLimits(1, steps // 4, 0))
+    assert blocks.links_cross and blocks.sequences_cross
+    with closing(Objective(blocks)) as whole:
+        found = whole.evaluate(weights, Dropout(), validate=True)
     direction = np.cos(np.arange(found.gradient.size))
-    slope = brute_force.slope(loss, WEIGHTS, unflatten(direction, WEIGHTS))
-    assert found.train_loss == pytest.approx(loss(WEIGHTS), rel=1e-12)
+    slope = brute_force.slope(loss, weights, unflatten(direction, weights))
+    assert found.train_loss == pytest.approx(loss(weights), rel=1e-12)
     assert found.gradient @ direction == pytest.approx(slope, rel=1e-9)
 
 
-def test_single_precision_only_rounds_even_under_huge_errors(examples, edges, tiled):
+@pytest.mark.parametrize("limits", [COPYING, EXCHANGING], ids=["copying", "exchanging"])
+def test_single_precision_only_rounds_even_under_huge_errors(examples, edges, copying, limits):
     dropout = Dropout(0.3, 11)
-    expected = tiled.evaluate(WEIGHTS, dropout, validate=False).gradient
+    expected = copying.evaluate(WEIGHTS, dropout, validate=False).gradient
     huge = examples.withColumn("train_weight", F.col("train_weight") * 1e60)
-    with closing(cut_into_tiles(huge, edges, 3, SMALL_TILES, "float32")) as rounded:
+    with opened(huge, edges, limits, "float32") as rounded:
         found = rounded.evaluate(WEIGHTS, dropout, validate=False).gradient / 1e60
     assert 0 < np.linalg.norm(found - expected) < 1e-6 * np.linalg.norm(expected)
 
 
-def test_a_hub_rules_tiles_out_and_training_goes_on_without_them(spark, examples):
+def test_a_hub_is_copied_nowhere_and_its_links_stay_with_its_neighbours(spark, examples):
     star = [(NAMES[0], name) for name in NAMES]
     edges = checkpoint(convolution_weights(examples, spark.createDataFrame(star, ["src", "dst"])))
-    limits = TileLimits(min_owned_steps=1, max_owned_steps=40, max_steps=80)
-    assert cut_into_tiles(examples, edges, 3, limits) is None
+    limits = BlockLimits(min_load=40, max_load=60, max_copied=80)
+    blocks = cut_into_blocks(examples, edges, 3, limits).rows.collect()
+    assert sum(len(block["values"]) for block in blocks) == sum(map(len, INPUTS.values()))
+    assert max(len(block.own) for block in blocks) < len(star) / 2
 
     (epoch,) = train(examples, edges, WEIGHTS, TrainingSettings(1, dropout=0), limits).epochs
-    scores = brute_force.scores(WEIGHTS, INPUTS, star)
-    errors = [scores[name] - TARGETS[name] for name in NAMES if SPLITS[name] == "train"]
-    assert epoch.train_loss == pytest.approx(np.mean(np.square(errors)))
+    assert epoch.train_loss == pytest.approx(squared_errors(WEIGHTS, "train", links=star) / 20)
 
 
-def test_training_is_adam_with_a_halving_rate(examples, edges, tiled):
+def test_training_is_adam_with_a_halving_rate(examples, edges, copying):
     settings = TrainingSettings(epochs=3, learning_rate=0.01, halve_rate_every=2, dropout=0)
     model = train(examples, edges, WEIGHTS, settings)
 
     weights, mean, square = WEIGHTS, 0, 0
     for epoch, rate in zip(model.epochs, [0.01, 0.01, 0.005], strict=True):
         loss = squared_errors(weights, "train") / 20
-        gradient = tiled.evaluate(weights, Dropout(), validate=False).gradient / 20
+        gradient = copying.evaluate(weights, Dropout(), validate=False).gradient / 20
         mean, square = 0.9 * mean + 0.1 * gradient, 0.999 * square + 0.001 * gradient**2
         size = np.sqrt(square / (1 - 0.999**epoch.epoch)) + 1e-8
         step = rate * mean / (1 - 0.9**epoch.epoch) / size
@@ -240,4 +252,4 @@ def test_recomputing_forgotten_steps_changes_nothing(monkeypatch):
 def test_many_task_results_are_added_in_stages(spark):
     vectors = [(np.array([1.0, 2.0, number]).tobytes(),) for number in range(8)]
     sums = add_up(spark.createDataFrame(vectors, "sums binary").repartition(8), 8, at_once=2)
-    assert (sums.train_loss, sums.validation_loss, sums.gradient.tolist()) == (8, 16, [28])
+    assert sums.tolist() == [8, 16, 28]

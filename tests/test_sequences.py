@@ -9,6 +9,7 @@ from kerbflow.model.encoding import encode
 from kerbflow.model.weights import random_weights
 from kerbflow.operators.history import flow_correlations
 from kerbflow.operators.sequences import (
+    WHOLE,
     flow_sequences,
     held_out_examples,
     pad_sequences,
@@ -16,6 +17,8 @@ from kerbflow.operators.sequences import (
     split_examples,
 )
 from kerbflow.operators.triples import with_stretches
+from kerbflow.plans import features
+from kerbflow.sources.outputs import load
 from kerbflow.workspace import checkpoint
 from tests import brute_force
 from tests.comparison import assert_same_rows
@@ -51,8 +54,8 @@ def history(spark):
     return checkpoint(spark.createDataFrame(rows[::-1], schema))
 
 
-def test_padded_parts_line_up_into_whole_sequences(history):
-    padded = checkpoint(pad_sequences(checkpoint(flow_sequences(history, PART_STEPS)), PART_STEPS))
+def test_padded_days_line_up_into_whole_sequences(history):
+    padded = checkpoint(pad_sequences(checkpoint(flow_sequences(history, WHOLE))))
     longest, expected = len(FLOWS["busy"]), []
     for name, flows in FLOWS.items():
         own = [(*step, False) for step in zip(flows, brute_force.standardise(flows)[0])]
@@ -61,7 +64,24 @@ def test_padded_parts_line_up_into_whole_sequences(history):
         steps = own + [(None, 0.0, True)] * (longest - len(flows))
         expected += [(name, number, *step) for number, step in enumerate(steps, start=1)]
     assert_same_rows(padded_steps(padded), expected)
-    assert max(len(row.inputs) for row in padded.collect()) < 3 * PART_STEPS < longest
+    assert [len(row.inputs) for row in padded.collect()] == [longest] * len(FLOWS)
+
+
+def test_a_history_of_over_a_million_steps_is_stored_as_one_row(spark, tmp_path):
+    spark.range(1_010_003).selectExpr(
+        "IF(id < 3, 'short', 'long') AS sensor",
+        "timestampadd(MINUTE, id, TIMESTAMP_NTZ '2020-01-01') AS window_start",
+        "1L AS batch_id",
+        "double(id % 7) AS traffic_flow",
+    ).write.parquet(f"{tmp_path}/flow_log.parquet")
+    for job in (features.padded_sequences, features.training_examples):
+        job(spark, str(tmp_path), str(tmp_path))
+    assert_same_rows(
+        load(spark, f"{tmp_path}/sequences").selectExpr("length", "size(flows)", "size(inputs)"),
+        [(3, 3, 1_010_000), (1_010_000,) * 3],
+    )
+    examples = load(spark, f"{tmp_path}/examples")
+    assert_same_rows(examples.selectExpr("size(inputs)"), [(2,), (1_009_999,)])
 
 
 def test_the_last_flow_is_held_out_even_if_it_has_a_day_to_itself(history):
