@@ -1,16 +1,20 @@
 """The shortest extra links that join the pieces of the sensor graph."""
 
+from collections.abc import Callable
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbflow.functions.distances import earth_centred, longest_rival_chord, with_geodesic
 from kerbflow.functions.geo import z_order
 from kerbflow.operators.components import component_labels
-from kerbflow.operators.graphs import PAIR, ordered_pair, with_both_ends
+from kerbflow.operators.graphs import PAIR, both_ways, links_among, ordered_pair, with_both_ends
 from kerbflow.operators.nearest_item import FAN_OUT, nearest_candidates
 from kerbflow.operators.ordering import Ranked, rank_rows
+from kerbflow.operators.skew import lookup
 from kerbflow.sources.tables import empty_table
-from kerbflow.workspace import checkpoint, stage
+from kerbflow.workspace import checkpoint, release, stage
 
 
 def bridging_links(sensors: DataFrame, links: DataFrame, fan_out: int = FAN_OUT) -> DataFrame:
@@ -19,32 +23,63 @@ def bridging_links(sensors: DataFrame, links: DataFrame, fan_out: int = FAN_OUT)
     This is Borůvka's method: every component takes its shortest link to another one, which at least
     halves their number. The largest component never searches, as the others find their way to it.
     Equal lengths prefer the smaller ``src``, then ``dst``, so the choices can't form a cycle.
+
+    Sensors at one exact position are first joined to the smallest among them, which then stands for
+    them all, so they are never compared with each other.
     """
-    ranked = rank_rows(sensors.withColumn("curve", z_order("longitude", "latitude")), "curve")
-    numbered = with_both_ends(links, ranked.rows.select("sensor", "rank"))
-    joined = checkpoint(numbered.select("src_rank", "dst_rank").toDF(*PAIR))
-    points = ranked.rows.drop("curve").withColumns(
-        {"anchor": earth_centred("longitude", "latitude"), "label": F.col("rank")}
+    axes = ["longitude", "latitude"]
+    firsts = sensors.groupBy(*axes).agg(F.min("sensor").alias("first"))
+    piled = checkpoint(lookup(sensors, firsts, axes).where("sensor != first")["first", "sensor"])
+    points = sensors.withColumn("label", F.col("sensor"))
+    points = _relabelled(points, checkpoint(links_among(links, sensors)))
+
+    bridges = [empty_table(sensors.sparkSession, "src string, dst string, distance_m double")]
+    if not piled.isEmpty():
+        points = _merge_all(points, partial(_exits_within_piles, piled.toDF(*PAIR)), bridges)
+        points = points.join(piled, "sensor", "left_anti")
+    ranked = rank_rows(points.withColumn("curve", z_order(*axes)), "curve")
+    numbers = ranked.rows.groupBy("label").agg(F.min("rank").alias("number"))
+    points = lookup(ranked.rows, numbers, "label").select(
+        "sensor", *axes, "rank", earth_centred(*axes).alias("anchor"), F.expr("number AS label")
+    )
+    _merge_all(stage(points), partial(_shortest_exits, ranked.size, fan_out), bridges)
+    return reduce(DataFrame.union, bridges).distinct()
+
+
+def _relabelled(points: DataFrame, joined_labels: DataFrame) -> DataFrame:
+    return stage(
+        points.join(component_labels(joined_labels).toDF("label", "merged"), "label", "left")
+        .withColumn("label", F.coalesce("merged", "label"))
+        .drop("merged")
     )
 
-    bridges = empty_table(sensors.sparkSession, "src string, dst string, distance_m double")
-    while True:
-        points = stage(
-            points.join(component_labels(joined).toDF("label", "merged"), "label", "left")
-            .withColumn("label", F.coalesce("merged", "label"))
-            .drop("merged")
-        )
-        largest = points.groupBy("label").count().orderBy(F.desc("count"), "label").take(2)
-        if len(largest) < 2:
-            return bridges.distinct()
-        exits = stage(_shortest_exits(Ranked(points, ranked.size), largest[0].label, fan_out))
-        bridges = bridges.union(exits.select(*bridges.columns))
-        joined = exits.selectExpr("own_label AS src", "label AS dst")
-
-
-def _shortest_exits(points: Ranked, idle_label: int, fan_out: int) -> DataFrame:
-    """For each component but one, its shortest link to a sensor of another component."""
-    seekers = points.rows.where(F.col("label") != idle_label).selectExpr(
+
+def _merge_all(
+    points: DataFrame, find_exits: Callable[[DataFrame], DataFrame | None], bridges: list[DataFrame]
+) -> DataFrame:
+    """Merge components along their exits while there are any, and add those to ``bridges``."""
+    while (exits := find_exits(points)) is not None:
+        bridges.append(exits.select(*PAIR, "distance_m"))
+        superseded, points = points, _relabelled(points, exits["own_label", "label"].toDF(*PAIR))
+        release(superseded)
+    return points
+
+
+def _exits_within_piles(pairs: DataFrame, points: DataFrame) -> DataFrame | None:
+    ends = with_both_ends(both_ways(pairs), points["sensor", "label"])
+    candidates = ends.where("src_label != dst_label").selectExpr(
+        "src AS seeker", "dst AS sensor", "src_label AS own_label", "dst_label AS label"
+    )
+    exits = _shortest_of(candidates.withColumn("distance_m", F.lit(0.0)))
+    return None if exits.isEmpty() else exits
+
+
+def _shortest_exits(count: int, fan_out: int, points: DataFrame) -> DataFrame | None:
+    """For each component but the largest, its shortest link to a sensor of another component."""
+    largest = points.groupBy("label").count().orderBy(F.desc("count"), "label").take(2)
+    if len(largest) < 2:
+        return None
+    seekers = points.where(F.col("label") != largest[0].label).selectExpr(
         "sensor AS seeker",
         "longitude AS own_lon",
         "latitude AS own_lat",
@@ -52,12 +87,12 @@ def _shortest_exits(points: Ranked, idle_label: int, fan_out: int) -> DataFrame:
         "array(1D, 1D, 1D) AS scale",
         "label AS own_label",
     )
-    items = Ranked(points.rows.selectExpr("*", "anchor AS low", "anchor AS high"), points.size)
+    items = Ranked(points.selectExpr("*", "anchor AS low", "anchor AS high"), count)
     candidates = nearest_candidates(seekers, items, 3, longest_rival_chord, fan_out)
-    link = F.struct("distance_m", *ordered_pair("seeker", "sensor"), "label")
-    return (
-        with_geodesic(candidates, ("own_lon", "own_lat"), ("longitude", "latitude"))
-        .groupBy("own_label")
-        .agg(F.min(link).alias("link"))
-        .select("own_label", "link.*")
-    )
+    measured = with_geodesic(candidates, ("own_lon", "own_lat"), ("longitude", "latitude"))
+    return _shortest_of(measured)
+
+
+def _shortest_of(candidates: DataFrame) -> DataFrame:
+    link = F.min(F.struct("distance_m", *ordered_pair("seeker", "sensor"), "label")).alias("link")
+    return stage(candidates.groupBy("own_label").agg(link).select("own_label", "link.*"))

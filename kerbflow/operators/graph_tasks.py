@@ -1,11 +1,10 @@
 """What a single task does with its bounded share of a graph's links."""
 
-import heapq
-from collections import defaultdict
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 
 def local_labels(batches: Iterable[pa.RecordBatch], links_at_once: int) -> Iterator[pa.RecordBatch]:
@@ -51,29 +50,40 @@ def lowest_connected(src: np.ndarray, dst: np.ndarray, count: int) -> np.ndarray
     return root
 
 
-def local_distances(links: pa.Table, offers: pa.Table) -> pa.Table:
-    """Carry the offered (node, distance, source) rows along one block's links, nearest first."""
-    onward = defaultdict(list)
-    for src, dst, length in zip(*links.select(["src", "dst", "length"]).to_pydict().values()):
-        onward[src].append((dst, length))
+def improved_distances(links: pa.Table, given: pa.Table) -> pa.Table:
+    """Carry new (node, distance, source) rows along one block's links; return what they improve.
 
-    queue = list(zip(*offers.select(["distance", "source", "node"]).to_pydict().values()))
-    heapq.heapify(queue)
-    distances, sources = {}, []
-    while queue:
-        distance, source, node = heapq.heappop(queue)
-        if node in distances:
-            continue
-        distances[node] = distance
-        sources.append(source)
-        for neighbour, length in onward.get(node, ()):
-            if neighbour not in distances:
-                heapq.heappush(queue, (distance + length, source, neighbour))
+    The ``given`` rows that aren't ``is_new`` are what the block has found before.
+    """
+    nodes = pa.chunked_array(links["src"].chunks + links["dst"].chunks).unique()
+    sources = given["source"].unique().sort()
+    named = links["src"], links["dst"], given["node"]
+    src, dst, at = (pc.index_in(column, nodes).to_numpy() for column in named)
+    by_src = np.argsort(src)
+    dst, lengths = dst[by_src], links["length"].to_numpy()[by_src]
+    first_links = np.searchsorted(src[by_src], np.arange(len(nodes) + 1))
 
-    found = {
-        "node": list(distances),
-        "distance": list(distances.values()),
-        "source": sources,
-        "block": pa.repeat(offers["block"][0], len(sources)),
-    }
-    return pa.table(found, schema=offers.schema)
+    # Complex numbers compare by their real part first, so one holds a distance and its tie-breaker.
+    labels = given["distance"].to_numpy() + 1j * pc.index_in(given["source"], sources).to_numpy()
+    is_new = given["is_new"].to_numpy()
+    best = np.full(len(nodes), complex(np.inf, np.inf))
+    np.minimum.at(best, at[~is_new], labels[~is_new])
+    known = best.copy()
+
+    while (better := labels < best[at]).any():
+        np.minimum.at(best, at[better], labels[better])
+        frontier = np.unique(at[better])
+        counts = first_links[frontier + 1] - first_links[frontier]
+        onward = np.repeat(first_links[frontier + 1] - counts.cumsum(), counts)
+        onward += np.arange(len(onward))
+        at, labels = dst[onward], np.repeat(best[frontier], counts) + lengths[onward]
+
+    improved = np.flatnonzero(best != known)
+    return pa.table(
+        {
+            "node": nodes.take(improved),
+            "distance": best.real[improved],
+            "source": sources.take(best.imag[improved].astype(int)),
+            "block": pa.repeat(given["block"][0], len(improved)),
+        }
+    )

@@ -1,26 +1,33 @@
 """Shortest paths from many sources at once.
 
 Relaxing one link per shuffle takes as many shuffles as the longest path has links. Here the links
-are cut into blocks of bounded size that each cover one area. A task carries distances across its
-whole block, and Spark hands improved distances to the other blocks that they touch, so a shuffle is
-needed only when a path changes block.
+are cut into blocks of bounded size that each cover one area. A task is given what its block knows
+and what is offered to it, relaxes whole frontiers with array operations, and returns only what it
+improved. Spark offers that to the other blocks it touches, so a shuffle is needed only when a path
+changes block, and blocks that are offered nothing aren't read.
 """
 
+import math
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbflow.operators import graph_tasks
 from kerbflow.operators.ordering import rank_rows
 from kerbflow.session import ship_with_tasks
-from kerbflow.workspace import stage
+from kerbflow.workspace import release, stage
 
-BLOCK_LINKS = 100_000
+MIN_BLOCK_LINKS = 2_000
+MAX_BLOCK_LINKS = 500_000
+# After this many exchanges, their improvements are merged into one table.
+MERGE_EVERY = 8
 
 ship_with_tasks(graph_tasks)
 
 
 def nearest_sources(
-    links: DataFrame, sources: DataFrame, block_links: int = BLOCK_LINKS
+    links: DataFrame, sources: DataFrame, block_links: int = MAX_BLOCK_LINKS
 ) -> DataFrame:
     """The (node, distance, source) of every node that a source reaches; ties go to the smallest.
 
@@ -28,35 +35,48 @@ def nearest_sources(
     isn't negative, and ``locality``, a sort key that keeps nearby links together. It affects only
     the speed. Blocks are cut by rank, so the links of a hub simply fill several of them.
     """
-    blocks = rank_rows(links, "locality", "src").rows.selectExpr(
-        "src", "dst", "double(length) AS length", f"rank div {block_links} AS block"
-    )
-    entrances = blocks.selectExpr("src AS node", "block").distinct()
-
-    best = sources.selectExpr(
-        "node", "0D AS distance", "node AS source", "true AS improved", "-1L AS found_in"
-    )
+    ranked = rank_rows(links, "locality", "src")
+    per_core = math.ceil(ranked.size / links.sparkSession.sparkContext.defaultParallelism)
+    size = min(max(per_core, MIN_BLOCK_LINKS), block_links)
+    numbered = ranked.rows.withColumn("block", F.expr(f"rank div {size}"))
+    blocks = stage(numbered.selectExpr("src", "dst", "double(length) AS length", "block"))
+    entrances = stage(blocks.selectExpr("src AS node", "block").distinct())
+
+    starts = sources.selectExpr("node", "0D AS distance", "node AS source", "-1L AS block")
+    found, improved = [starts], starts
     while True:
         offers = stage(
-            best.where("improved")
+            _best(improved, "node")
+            .withColumnRenamed("block", "found_in")
             .join(entrances, "node")
             .where("block != found_in")
-            .select("node", "distance", "source", "block")
+            .select(*starts.columns)
         )
-        if offers.isEmpty():
-            return best.select("node", "distance", "source")
-        found = (
-            blocks.join(offers.select("block").distinct(), "block", "left_semi")
-            .groupBy("block")
-            .cogroup(offers.toDF(*offers.columns).groupBy("block"))
-            .applyInArrow(graph_tasks.local_distances, offers.schema)
-            .selectExpr("node", "distance", "source", "true AS improved", "block AS found_in")
+        # This is one number per block.
+        offered_to = [block for (block,) in offers.select("block").distinct().collect()]
+        known = reduce(DataFrame.unionByName, found)
+        if not offered_to:
+            release(offers, blocks, entrances)
+            return _best(known, "node").drop("block")
+
+        is_active = F.col("block").isin(offered_to)
+        given = offers.withColumn("is_new", F.lit(True)).unionByName(
+            known.where(is_active).withColumn("is_new", F.lit(False))
         )
-        # A known row sorts before an equal new one, so only real improvements are passed on.
-        best = stage(
-            best.withColumn("improved", F.lit(False))
-            .unionByName(found)
-            .groupBy("node")
-            .agg(F.min(F.struct("distance", "source", "improved", "found_in")).alias("winner"))
-            .select("node", "winner.*")
+        improved = stage(
+            blocks.where(is_active)
+            .repartition(len(offered_to), "block")
+            .groupBy("block")
+            .cogroup(given.repartition(len(offered_to), "block").groupBy("block"))
+            .applyInArrow(graph_tasks.improved_distances, offers.schema)
         )
+        release(offers)
+        if len(found) >= MERGE_EVERY:
+            superseded, found = found, [stage(_best(known, "node", "block"))]
+            release(*superseded)
+        found.append(improved)
+
+
+def _best(rows: DataFrame, *key: str) -> DataFrame:
+    others = [column for column in ("distance", "source", "block") if column not in key]
+    return rows.groupBy(*key).agg(F.min(F.struct(*others)).alias("best")).select(*key, "best.*")

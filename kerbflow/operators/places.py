@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from kerbflow.functions.geo import BOX_COLUMNS, bounding_box, segments
 from kerbflow.operators.grid import points_in_boxes
+from kerbflow.operators.skew import blocked_join
 
 
 def points_in_places(points: DataFrame, places: DataFrame) -> DataFrame:
@@ -38,21 +39,17 @@ def points_in_places(points: DataFrame, places: DataFrame) -> DataFrame:
         points, rings.select("place_id", "south", "band_height", *BOX_COLUMNS)
     ).selectExpr("place_id", *points.columns, f"{band('latitude')} AS band")
 
-    tested = (
-        candidates.distinct()
-        .join(edges, ["place_id", "band"])
-        .selectExpr(
-            "place_id",
-            *points.columns,
-            """(tail.lon - head.lon) * (latitude - head.lat)
-                - (tail.lat - head.lat) * (longitude - head.lon) AS leftness""",
-            """leftness = 0
-                AND longitude BETWEEN least(head.lon, tail.lon) AND greatest(head.lon, tail.lon)
-                AND latitude BETWEEN least(head.lat, tail.lat) AND greatest(head.lat, tail.lat)
-                AS touches""",
-            """(head.lat > latitude) != (tail.lat > latitude)
-                AND (leftness > 0) = (tail.lat > head.lat) AS crosses""",
-        )
+    tested = blocked_join(edges, candidates.distinct(), ["place_id", "band"]).selectExpr(
+        "place_id",
+        *points.columns,
+        """(tail.lon - head.lon) * (latitude - head.lat)
+            - (tail.lat - head.lat) * (longitude - head.lon) AS leftness""",
+        """leftness = 0
+            AND longitude BETWEEN least(head.lon, tail.lon) AND greatest(head.lon, tail.lon)
+            AND latitude BETWEEN least(head.lat, tail.lat) AND greatest(head.lat, tail.lat)
+            AS touches""",
+        """(head.lat > latitude) != (tail.lat > latitude)
+            AND (leftness > 0) = (tail.lat > head.lat) AS crosses""",
     )
     return (
         tested.where("touches OR crosses")

@@ -12,6 +12,8 @@ from kerbflow.workspace import checkpoint
 BLOCK_ROWS = 2_000
 MAX_BROADCAST_ROWS = 200_000
 
+_BLOCKS = ("_member_block", "_probe_block")
+
 
 def lookup(
     rows: DataFrame, table: DataFrame, key: str | list[str], how: str = "inner"
@@ -39,29 +41,38 @@ def blocked_join(
     """Many-to-many join on ``keys`` that shares the work of a crowded key among many tasks.
 
     Adaptive execution splits partitions that are large on the way in, but misses small ones that
-    multiply. Here the members of a crowded key are dealt into blocks of about ``block_rows``, and
-    that key's probes visit each block. Other keys are not copied. ``members`` is read more than
-    once, so it should be cheap to compute.
+    multiply. Here a key is crowded if it has over ``block_rows`` members, or that number squared in
+    pairs. Both its sides are then dealt into blocks, and each pair of blocks meets on its own.
+    Other keys are not copied. Both sides may be read more than once.
     """
     keys = list(keys)
-    sizes = members.groupBy(*keys).count()
-    is_crowded = F.col("count") > block_rows
-    member_count, crowded_keys = sizes.agg(F.sum("count"), F.count_if(is_crowded)).first()
-    if not crowded_keys:
-        return sized_for_join(members, member_count or 0).join(probes, keys)
-
-    needed = F.ceil(F.col("count") / block_rows).alias("_blocks")
-    crowded = checkpoint(sizes.where(is_crowded).select(*keys, needed))
-    crowded = sized_for_join(crowded, crowded_keys)
-    blocks = F.coalesce("_blocks", F.lit(1))
-    own_block = F.pmod(F.xxhash64(*members.columns), blocks)
-    every_block = F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1))
-    # A stated number of partitions keeps adaptive execution from merging the blocks again.
-    tasks = shuffle_partitions(members.sparkSession)
-    dealt, visiting = (
-        side.join(crowded, keys, "left")
-        .select(*side.columns, block.alias("_block"))
-        .repartition(tasks, *keys, "_block")
-        for side, block in ((members, own_block), (probes, every_block))
+    sizes = members.groupBy(*keys).agg(F.count("*").alias("_members"))
+    member_count, most = sizes.agg(F.sum("_members"), F.max("_members")).fillna(0).first()
+    # Broadcast members leave the probes spread as they lie, and single ones multiply nothing.
+    if most <= 1 or (most <= block_rows and member_count <= MAX_BROADCAST_ROWS):
+        return sized_for_join(members, member_count).join(probes, keys)
+
+    crowded = checkpoint(
+        sizes.join(probes.groupBy(*keys).agg(F.count("*").alias("_probes")), keys)
+        .selectExpr(
+            *keys,
+            f"ceil(_members / {block_rows}) AS _member_blocks",
+            f"ceil(least(_members, {block_rows}) * _probes / {block_rows**2}) AS _probe_blocks",
+        )
+        .where("_member_blocks > 1 OR _probe_blocks > 1")
     )
-    return dealt.hint("merge").join(visiting, [*keys, "_block"]).drop("_block")
+    if not (crowded_keys := crowded.count()):
+        return sized_for_join(members, member_count).join(probes, keys)
+
+    def dealt(side: DataFrame, own: str, other: str) -> DataFrame:
+        own_block = F.pmod(F.xxhash64(*side.columns), F.coalesce(f"{own}s", F.lit(1)))
+        every_block = F.expr(f"explode(sequence(0L, coalesce({other}s, 1) - 1))")
+        # A stated number of partitions keeps adaptive execution from merging the blocks again.
+        return (
+            side.join(sized_for_join(crowded, crowded_keys), keys, "left")
+            .select(*side.columns, own_block.alias(own), every_block.alias(other))
+            .repartition(shuffle_partitions(side.sparkSession), *keys, *_BLOCKS)
+        )
+
+    visiting = dealt(probes, *reversed(_BLOCKS))
+    return dealt(members, *_BLOCKS).hint("merge").join(visiting, [*keys, *_BLOCKS]).drop(*_BLOCKS)

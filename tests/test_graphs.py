@@ -4,10 +4,13 @@ import math
 import random
 from collections import Counter
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from kerbflow.model.inference import mix
+from kerbflow.operators.bridges import bridging_links
 from kerbflow.operators.components import connected_components
+from kerbflow.operators.graph_tasks import improved_distances
 from kerbflow.operators.graphs import convolution_weights
 from kerbflow.operators.paths import nearest_sources
 from kerbflow.operators.roads import DRIVABLE_CLASSES
@@ -69,6 +72,26 @@ def test_bridge_job_matches_kruskal(spark, data_dir, sql):
     assert_same_rows(link_jobs.bridge_components(spark, data_dir), expected)
 
 
+def test_sensors_at_one_position_are_bridged_as_by_kruskal(spark):
+    draw = random.Random(3)
+    spots = [(draw.random(), draw.random()) for _ in range(8)]
+    places = {f"s{number:02}": draw.choice(spots) for number in range(60)}
+    links = [tuple(draw.sample(sorted(places), 2)) for _ in range(6)]
+    sensors = spark.createDataFrame(
+        [(name, *place) for name, place in places.items()], ["sensor", "longitude", "latitude"]
+    )
+    found = bridging_links(sensors, spark.createDataFrame(links, ["src", "dst"]))
+    assert_same_rows(found, brute_force.bridges(places, links))
+
+
+def test_a_block_reports_only_what_an_offer_improves():
+    links = pa.table({"src": [1, 2, 3, 5], "dst": [2, 3, 4, 3], "length": [1.0, 5.0, 1.0, 1.0]})
+    known = [(1, 9.0, 1), (2, 10.0, 1), (5, 0.0, 5), (3, 1.0, 5), (4, 2.0, 5)]
+    rows = [(*row, 0, False) for row in known] + [(1, 2.0, 8, 0, True), (5, 0.0, 6, 0, True)]
+    given = pa.table(list(zip(*rows)), ["node", "distance", "source", "block", "is_new"])
+    assert_same_rows(improved_distances(links, given), [(1, 2.0, 8, 0), (2, 3.0, 8, 0)])
+
+
 def test_congestion_job_matches_relaxation(spark, data_dir, sql):
     links = sql(f"WITH {CONNECTIONS} SELECT src, dst, 1 FROM either_way")
     nodes = {row[0] for row in links + sql(f"FROM {typed('Sensor')}")}
