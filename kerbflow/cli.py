@@ -29,9 +29,9 @@ from kerbflow.session import build_session
 from kerbflow.sources import geojson, ntriples, prediction_csv, topics
 from kerbflow.sources.endpoints import HttpSender
 from kerbflow.sources.outputs import load, save
-from kerbflow.sources.tables import SCHEMAS, read_table
+from kerbflow.sources.tables import SCHEMAS, read_table, stream_table
 from kerbflow.streaming.ingest import Ingest, file_flow_by_date, graph_store
-from kerbflow.streaming.queries import follow
+from kerbflow.streaming.queries import follow, start_writing
 
 JOB_MODULES = (
     feed,
@@ -77,12 +77,19 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _relay(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Publish the archived feed records to a topic."""
-    records = read_table(spark, options.data_dir, "feed_records")
-    if options.kafka:
-        topics.publish_to_kafka(records, options.kafka, options.topic, dict(options.kafka_option))
+    """Publish feed records to a topic: all at once, or with a checkpoint as they arrive."""
+    kafka = options.kafka, options.topic, dict(options.kafka_option)
+    if options.checkpoint:
+        records = stream_table(spark, options.data_dir, "feed_records")
+        if options.kafka:
+            writer = topics.kafka_publisher(records, *kafka)
+        else:
+            writer = topics.folder_publisher(records, options.topic)
+        start_writing(writer, options.checkpoint, options.interval).awaitTermination()
+    elif options.kafka:
+        topics.publish_to_kafka(read_table(spark, options.data_dir, "feed_records"), *kafka)
     else:
-        topics.publish_to_folder(records, options.topic)
+        topics.publish_to_folder(read_table(spark, options.data_dir, "feed_records"), options.topic)
 
 
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -97,7 +104,7 @@ def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
         graph_database=_sender(options.graph_url, options.graph_auth),
     )
     if options.start_from:
-        service.graph.start_from(_read_triples(spark, options.start_from))
+        service.start_from(_read_triples(spark, options.start_from, f"{options.folder}/import"))
     if options.kafka:
         settings = dict(options.kafka_option)
         messages = topics.subscribe_to_kafka(spark, options.kafka, options.topic, settings)
@@ -106,10 +113,11 @@ def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
     follow(service.start(messages, options.interval))
 
 
-def _read_triples(spark: SparkSession, path: str) -> DataFrame:
+def _read_triples(spark: SparkSession, path: str, import_folder: str) -> DataFrame:
     if path.rstrip("/").endswith(".parquet"):
         return spark.read.schema(SCHEMAS["store_triples"]).parquet(path)
-    return ntriples.read_dump(spark, path)
+    ntriples.import_lines(ntriples.read_statements(spark, path), import_folder)
+    return load(spark, f"{import_folder}/triples")
 
 
 def _sender(url: str | None, authorization_file: Path | None) -> HttpSender | None:
@@ -129,6 +137,11 @@ def _dump(spark: SparkSession, options: argparse.Namespace) -> None:
     ntriples.write_statements(triples.distinct(), options.output)
 
 
+def _import(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Load N-Triples files as a graph store, setting broken lines aside."""
+    ntriples.import_lines(ntriples.read_statements(spark, options.dump), options.output)
+
+
 def _forecast(spark: SparkSession, options: argparse.Namespace) -> None:
     """Train on what ingest has stored, and publish metrics, predictions and map layers."""
     settings = TUNED_SETTINGS if options.tuned else STANDARD_SETTINGS
@@ -170,6 +183,8 @@ def _parser() -> argparse.ArgumentParser:
 
     argument = command("relay", _relay, with_topic=True)
     argument("data_dir", help="the folder that holds feed_records.parquet")
+    argument("--checkpoint", metavar="FOLDER", help="publish only what is new since the last run")
+    argument("--interval", help="with --checkpoint, keep running with a batch every '1 minute'")
 
     argument = command("ingest", _ingest, with_topic=True)
     argument("folder", help="where the checkpoint and the stores live")
@@ -189,6 +204,10 @@ def _parser() -> argparse.ArgumentParser:
     argument("folder", help="the ingest folder")
     argument("output", help="where to write")
 
+    argument = command("import", _import)
+    argument("dump", help="an N-Triples file, or a folder of them")
+    argument("output", help="where to write")
+
     argument = command("forecast", _forecast)
     argument("folder", help="the ingest folder")
     argument("output", help="where to write")

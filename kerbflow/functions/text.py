@@ -1,6 +1,7 @@
 """Text: ASCII case folding and strict JSON objects."""
 
 import string
+import uuid
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +11,8 @@ from kerbflow.functions.columns import ColumnOrName, with_computed_once
 # Spark's parser accepts these extensions to JSON unless it is told not to.
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+_END_MARKER = f"end_{uuid.uuid4().hex[:12]}"
+
 
 def ascii_lower(text: ColumnOrName) -> Column:
     """Lower the letters A to Z and leave every other character alone."""
@@ -22,12 +25,16 @@ def with_json_object(frame: DataFrame, name: str, text: Column, schema: str) ->
 
     A member of the wrong type is null and leaves the others intact. ``from_json`` ignores whatever
     follows the first value, so the text is parsed as the first of two array elements, where
-    trailing content is an error or changes the length.
+    trailing content is an error or changes the length. The second holds a random member, so a text
+    that closes the array by itself can't supply it.
     """
-    wrapped = F.when(text.rlike(r"\A[ \t\r\n]*\{"), F.concat(F.lit("["), text, F.lit(",null]")))
-    parsed = F.from_json(wrapped, f"array<{schema}>", STRICT_JSON)
+    ending = F.lit(f',{{"{_END_MARKER}":true}}]')
+    wrapped = F.when(text.rlike(r"\A[ \t\r\n]*\{"), F.concat(F.lit("["), text, ending))
+    marked = schema.replace("struct<", f"struct<{_END_MARKER}: boolean, ", 1)
+    parsed = F.from_json(wrapped, f"array<{marked}>", STRICT_JSON)
+    is_whole = (F.size("_elements") == 2) & F.get("_elements", 1)[_END_MARKER]
     return (
         with_computed_once(frame, "_elements", parsed)
-        .withColumn(name, F.when(F.size("_elements") == 2, F.get("_elements", 0)))
+        .withColumn(name, F.when(is_whole, F.get("_elements", 0).dropFields(_END_MARKER)))
         .drop("_elements")
     )

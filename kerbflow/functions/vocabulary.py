@@ -29,6 +29,7 @@ TARGET = f"{EX}target"
 XSD_FLOAT = f"{XSD}float"
 XSD_DATE_TIME = f"{XSD}dateTime"
 XSD_STRING = f"{XSD}string"
+RDF_LANGUAGE_STRING = "http://www.w3.org/1999/02/22-rdf-syntax-ns#langString"
 
 SENSOR_PREFIX = f"{EX}sensor_"
 ENTRY_INFIX = "/entry_"

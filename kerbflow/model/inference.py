@@ -67,6 +67,11 @@ def forecast(
 ) -> DataFrame:
     """Every sensor's next flow, from :func:`kerbflow.model.encoding.encode_history`."""
     edges = checkpoint(convolution_weights(encoded, links, directed))
+    return forecast_along(encoded, edges, weights)
+
+
+def forecast_along(encoded: DataFrame, edges: DataFrame, weights: Weights) -> DataFrame:
+    """:func:`forecast` with the convolution weights of exactly these sensors."""
     return with_scores(encoded, edges, weights).select(
         "sensor", "window_count", forecast_time().alias("forecast_time"), "score", "predicted_flow"
     )

@@ -1,5 +1,7 @@
 """The join of points with the boxes around them, on which the other spatial joins are built."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +12,13 @@ _CELL = ("_level", "_cell_x", "_cell_y")
 _SMALLEST_SIDE_DEGREES = 1e-11
 
 
+class BoxGrid(NamedTuple):
+    """Boxes, each filed under the grid ``cells`` that it touches, and the ``levels`` in use."""
+
+    cells: DataFrame
+    levels: list[int]
+
+
 def points_in_boxes(points: DataFrame, boxes: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Join each point to every box that holds it, borders included.
 
@@ -22,22 +31,32 @@ def points_in_boxes(points: DataFrame, boxes: DataFrame, block_rows: int = BLOCK
     point is filed once in each grid in use. The join is then an equi-join on the cell that meets
     each pair at most once, whether boxes span centimetres or countries.
     """
+    return points_in_grid(points, file_boxes(boxes), block_rows)
+
+
+def file_boxes(boxes: DataFrame) -> BoxGrid:
+    """The half of :func:`points_in_boxes` that can be stored if the boxes don't change."""
     side = f"greatest(max_lon - min_lon, max_lat - min_lat, {_SMALLEST_SIDE_DEGREES})"
     levelled = boxes.selectExpr("*", f"int(ceil(log(4, {side} / 2))) AS _level")
     levels = sorted(level for (level,) in levelled.select("_level").distinct().collect())
+    cells = levelled.selectExpr(
+        "*", f"explode(sequence({_cell('min_lon')}, {_cell('max_lon')})) AS _cell_x"
+    ).selectExpr("*", f"explode(sequence({_cell('min_lat')}, {_cell('max_lat')})) AS _cell_y")
+    return BoxGrid(cells, levels)
 
-    def cell(degrees: str) -> str:
-        return f"floor({degrees} / pow(4, _level))"
 
-    box_cells = levelled.selectExpr(
-        "*", f"explode(sequence({cell('min_lon')}, {cell('max_lon')})) AS _cell_x"
-    ).selectExpr("*", f"explode(sequence({cell('min_lat')}, {cell('max_lat')})) AS _cell_y")
+def points_in_grid(points: DataFrame, grid: BoxGrid, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """The other half: join points to boxes that are filed already."""
     point_cells = points.withColumn(
-        "_level", F.explode(F.lit(levels).cast("array<int>"))
-    ).selectExpr("*", f"{cell('longitude')} AS _cell_x", f"{cell('latitude')} AS _cell_y")
-    shared = [column for column in points.columns if column in boxes.columns]
+        "_level", F.explode(F.lit(grid.levels).cast("array<int>"))
+    ).selectExpr("*", f"{_cell('longitude')} AS _cell_x", f"{_cell('latitude')} AS _cell_y")
+    shared = [column for column in points.columns if column in grid.cells.columns]
     return (
-        blocked_join(point_cells, box_cells, [*shared, *_CELL], block_rows)
+        blocked_join(point_cells, grid.cells, [*shared, *_CELL], block_rows)
         .where("longitude BETWEEN min_lon AND max_lon AND latitude BETWEEN min_lat AND max_lat")
         .drop(*_CELL, *BOX_COLUMNS)
     )
+
+
+def _cell(degrees: str) -> str:
+    return f"floor({degrees} / pow(4, _level))"

@@ -6,11 +6,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbflow.operators.graphs import PAIR, ordered_pair
+from kerbflow.operators.grid import BoxGrid, points_in_grid
 from kerbflow.operators.proximity import nearest_neighbours
 from kerbflow.operators.skew import blocked_join
-from kerbflow.operators.streets import STREET_REACH_M, inside_street_boxes, near_streets
+from kerbflow.operators.streets import (
+    STREET_REACH_M,
+    inside_corridors,
+    street_boxes,
+    street_corridors,
+)
 from kerbflow.session import side_by_side
-from kerbflow.workspace import checkpoint
+from kerbflow.workspace import checkpoint, stage
 
 
 class StreetRule(StrEnum):
@@ -31,19 +37,39 @@ def distinct_lines(streets: DataFrame) -> DataFrame:
     )
 
 
-def street_members(
-    lines: DataFrame,
-    sensors: DataFrame,
-    rule: StreetRule = StreetRule.DISTANCE,
-    within_m: float = STREET_REACH_M,
-) -> DataFrame:
-    """The (street_id, copies, sensor) of each sensor on each of the :func:`distinct_lines`."""
-    positions = sensors.select("sensor", "longitude", "latitude")
-    if StreetRule(rule) is StreetRule.DISTANCE:
-        matches = near_streets(lines, positions, within_m)
-    else:
-        matches = inside_street_boxes(lines, positions)
-    return matches.select("street_id", "copies", "sensor")
+class StreetIndex:
+    """Finds the :func:`distinct_lines` that sensors are on.
+
+    If it is asked more than once, as by a stream, it stores the grid cells that the lines cover.
+    """
+
+    def __init__(
+        self,
+        lines: DataFrame,
+        rule: StreetRule = StreetRule.DISTANCE,
+        within_m: float = STREET_REACH_M,
+    ):
+        self._lines, self._within_m = lines, within_m
+        self._by_distance = StreetRule(rule) is StreetRule.DISTANCE
+        self._grid, self._is_stored = None, False
+
+    def members(self, sensors: DataFrame) -> DataFrame:
+        """The (street_id, copies, sensor) of each sensor on each line."""
+        positions = sensors.select("sensor", "longitude", "latitude")
+        if self._by_distance:
+            matches = inside_corridors(self._cells(), positions, self._within_m)
+        else:
+            matches = points_in_grid(positions, self._cells())
+        return matches.select("street_id", "copies", "sensor")
+
+    def _cells(self) -> BoxGrid:
+        if self._grid is None and self._by_distance:
+            self._grid = street_corridors(self._lines, self._within_m)
+        elif self._grid is None:
+            self._grid = street_boxes(self._lines)
+        elif not self._is_stored:
+            self._grid, self._is_stored = self._grid._replace(cells=stage(self._grid.cells)), True
+        return self._grid
 
 
 def street_pairs(members: DataFrame) -> DataFrame:
@@ -80,7 +106,7 @@ def link_sensors(
     """
     by_street, nearest = side_by_side(
         sensors.sparkSession,
-        lambda: street_pairs(checkpoint(street_members(lines, sensors, rule, within_m))),
+        lambda: street_pairs(checkpoint(StreetIndex(lines, rule, within_m).members(sensors))),
         lambda: nearest_neighbours(sensors),
     )
     return (

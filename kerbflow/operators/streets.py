@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from kerbflow.functions.columns import fence
 from kerbflow.functions.distances import METRES_PER_DEGREE, with_padded_box, with_segment_distance
 from kerbflow.functions.geo import bounding_box, segments, z_order
-from kerbflow.operators.grid import points_in_boxes
+from kerbflow.operators.grid import BoxGrid, file_boxes, points_in_grid
 from kerbflow.operators.nearest_item import FAN_OUT, nearest_candidates
 from kerbflow.operators.ordering import rank_rows
 
@@ -22,28 +22,42 @@ STREET_TIE_M = 0.001
 _PIECE_DEGREES = 0.004
 
 
+def street_boxes(streets: DataFrame) -> BoxGrid:
+    """The streets' bounding boxes, with all their other columns."""
+    return file_boxes(streets.select(*streets.drop("geometry").columns, *bounding_box("geometry")))
+
+
 def inside_street_boxes(streets: DataFrame, points: DataFrame) -> DataFrame:
     """Each street with every point in its bounding box, borders included."""
-    attributes = [column for column in streets.columns if column != "geometry"]
-    return points_in_boxes(points, streets.select(*attributes, *bounding_box("geometry")))
+    return points_in_grid(points, street_boxes(streets))
 
 
-def near_streets(
-    streets: DataFrame, points: DataFrame, within_m: float = STREET_REACH_M
-) -> DataFrame:
-    """Each street with every point strictly within ``within_m`` of its line, and ``distance_m``."""
-    attributes = [column for column in streets.columns if column != "geometry"]
-    pieces = _pieces(streets.select(*attributes, segments("geometry")))
+def street_corridors(streets: DataFrame, within_m: float) -> BoxGrid:
+    """Boxes that cover all land within ``within_m`` of the streets' segments."""
+    pieces = _pieces(streets.select(*streets.drop("geometry").columns, segments("geometry")))
     corridors = with_padded_box(pieces, ("low[0]", "low[1]"), ("high[0]", "high[1]"), within_m)
-    corridors = corridors.drop("anchor", "low", "high")
+    return file_boxes(corridors.drop("anchor", "low", "high"))
+
+
+def inside_corridors(corridors: BoxGrid, points: DataFrame, within_m: float) -> DataFrame:
+    """:func:`near_streets` for :func:`street_corridors` of the same width."""
+    candidates = points_in_grid(points, corridors)
     return (
-        with_segment_distance(points_in_boxes(points, corridors))
+        with_segment_distance(candidates)
         .where(F.col("distance_m") < within_m)
-        .groupBy(*attributes, *points.columns)
+        .groupBy(*candidates.drop("head", "tail").columns)
         .agg(F.min("distance_m").alias("distance_m"))
     )
 
 
+def near_streets(
+    streets: DataFrame, points: DataFrame, within_m: float = STREET_REACH_M
+) -> DataFrame:
+    """Each street with every point strictly within ``within_m`` of its line, and ``distance_m``."""
+    matches = inside_corridors(street_corridors(streets, within_m), points, within_m)
+    return matches.select(*streets.drop("geometry").columns, *points.columns, "distance_m")
+
+
 def snap_to_streets(streets: DataFrame, sensors: DataFrame, fan_out: int = FAN_OUT) -> DataFrame:
     """Each sensor's nearest street however far, as (sensor, street_id, distance_m).
 

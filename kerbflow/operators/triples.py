@@ -1,15 +1,18 @@
 """Between typed tables and the graph store's triples."""
 
-from pyspark.sql import Column, DataFrame
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbflow.functions import vocabulary as terms
-from kerbflow.functions.columns import ColumnOrName, as_column, fence, with_computed_once
+from kerbflow.functions.columns import ColumnOrName, as_column
 from kerbflow.functions.geo import is_position
 from kerbflow.functions.numbers import plain_decimal, read_number
 from kerbflow.functions.times import iso_text, read_time
 from kerbflow.operators.graphs import PAIR, with_both_ends
 from kerbflow.operators.history import EmptyHistoryError
+from kerbflow.operators.instances import Shape, read_instances
 from kerbflow.operators.ordering import rank_rows
 from kerbflow.operators.skew import lookup
 
@@ -18,6 +21,14 @@ HISTORY_ORDER = ("sensor", "window_start", "traffic_flow", "longitude", "latitud
 STRETCH_ROWS = 500
 
 
+class StoreContents(NamedTuple):
+    """What :func:`stored_history`, :func:`stored_connections` and :func:`stored_positions` give."""
+
+    history: DataFrame
+    connections: DataFrame
+    positions: DataFrame
+
+
 def _describe(
     rows: DataFrame,
     subject: ColumnOrName,
@@ -97,35 +108,29 @@ def merge_triples(stored: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
-def _types(rdf_class: str) -> Column:
-    return (F.col("predicate") == terms.RDF_TYPE) & (F.col("object_text") == rdf_class)
-
-
-def _members(triples: DataFrame, rdf_class: str) -> DataFrame:
-    """The ``subject`` of each triple that gives something the class."""
-    return triples.where(_types(rdf_class)).select("subject")
-
+def _sensor_shape() -> Shape:
+    number = read_number("object_text")
+    axes = {"longitude": (terms.LONGITUDE, number), "latitude": (terms.LATITUDE, number)}
+    return Shape(terms.SENSOR, axes)
 
-def _values(
-    triples: DataFrame, predicate: str, name: str, value: ColumnOrName = "object_text"
-) -> DataFrame:
-    """The (subject, ``name``) of each triple with the predicate, unless its value can't be read."""
-    stated = triples.where(F.col("predicate") == predicate)
-    return with_computed_once(stated, name, value).select("subject", name).dropna()
 
+def _entry_shape() -> Shape:
+    properties = {
+        "sensor": (terms.BELONGS_TO, F.col("object_text")),
+        "window_start": (terms.WINDOW_START, read_time("object_text")),
+        "traffic_flow": (terms.TRAFFIC_FLOW, read_number("object_text")),
+    }
+    return Shape(terms.TRAFFIC_ENTRY, properties)
 
-def _class_triples(triples: DataFrame, rdf_class: str, *predicates: str) -> DataFrame:
-    """The distinct triples that type or describe a class which is a small share of the store.
 
-    The fence keeps later filters above the shuffle, so all joins among them share one scan.
-    """
-    is_relevant = F.col("predicate").isin(*predicates) | _types(rdf_class)
-    return fence(triples.where(is_relevant).drop("datatype").distinct())
+def _connection_shape() -> Shape:
+    end = F.col("object_text")
+    return Shape(terms.CONNECTION, {"src": (terms.SOURCE, end), "dst": (terms.TARGET, end)})
 
 
 def known_sensors(triples: DataFrame) -> DataFrame:
     """Each ``sensor`` that the store types as one. Being named by an entry or link isn't enough."""
-    return _members(triples, terms.SENSOR).distinct().toDF("sensor")
+    return triples.where(_sensor_shape().is_typed()).selectExpr("subject AS sensor").distinct()
 
 
 def unknown_sensors(sensors: DataFrame, triples: DataFrame) -> DataFrame:
@@ -135,14 +140,14 @@ def unknown_sensors(sensors: DataFrame, triples: DataFrame) -> DataFrame:
 
 def stored_connections(triples: DataFrame) -> DataFrame:
     """The distinct, directed (src, dst) of the store's connections, self-loops included."""
-    triples = _class_triples(triples, terms.CONNECTION, terms.SOURCE, terms.TARGET)
-    return (
-        _members(triples, terms.CONNECTION)
-        .join(_values(triples, terms.SOURCE, "src"), "subject")
-        .join(_values(triples, terms.TARGET, "dst"), "subject")
-        .select("src", "dst")
-        .distinct()
-    )
+    (connections,) = read_instances(triples, _connection_shape())
+    return connections.select(*PAIR).distinct()
+
+
+def without_connections(triples: DataFrame) -> DataFrame:
+    """The triples that neither type a connection nor name one of its ends."""
+    names_end = F.col("predicate").isin(terms.SOURCE, terms.TARGET)
+    return triples.where(~(names_end | _connection_shape().is_typed()))
 
 
 def graph_nodes(triples: DataFrame, connections: DataFrame) -> DataFrame:
@@ -154,41 +159,57 @@ def graph_nodes(triples: DataFrame, connections: DataFrame) -> DataFrame:
 def stored_flows(triples: DataFrame) -> DataFrame:
     """The distinct, readable (sensor, window_start, traffic_flow) of the store's entries.
 
-    Older runs added a flow for every revision, so one window may have several. Repeated triples go
-    before a join can multiply them.
+    Older runs added a flow for every revision, so one window may have several.
     """
-    sensors = _values(triples, terms.BELONGS_TO, "sensor")
-    starts = _values(triples, terms.WINDOW_START, "window_start", read_time("object_text"))
-    flows = _values(triples, terms.TRAFFIC_FLOW, "traffic_flow", read_number("object_text"))
-    entries = (
-        _members(triples, terms.TRAFFIC_ENTRY)
-        .distinct()
-        .join(sensors.distinct(), "subject")
-        .join(starts.distinct(), "subject")
-    )
-    return (
-        lookup(flows.distinct(), entries, "subject")
-        .select("sensor", "window_start", "traffic_flow")
-        .distinct()
-    )
+    (entries,) = read_instances(triples, _entry_shape())
+    return entries.drop("subject").distinct()
 
 
 def stored_positions(triples: DataFrame) -> DataFrame:
     """The distinct, readable (sensor, longitude, latitude) of the typed sensors."""
-    triples = _class_triples(triples, terms.SENSOR, terms.LONGITUDE, terms.LATITUDE)
-    number = read_number("object_text")
-    return (
-        _members(triples, terms.SENSOR)
-        .join(_values(triples, terms.LONGITUDE, "longitude", number), "subject")
-        .join(_values(triples, terms.LATITUDE, "latitude", number), "subject")
-        .withColumnRenamed("subject", "sensor")
-        .distinct()
+    (sensors,) = read_instances(triples, _sensor_shape())
+    return sensors.withColumnRenamed("subject", "sensor")
+
+
+def one_position_each(positions: DataFrame) -> DataFrame:
+    """Each sensor's smallest (longitude, latitude)."""
+    smallest = F.min(F.struct("longitude", "latitude")).alias("position")
+    return positions.groupBy("sensor").agg(smallest).select("sensor", "position.*")
+
+
+def exact_positions(triples: DataFrame) -> DataFrame:
+    """One position per typed sensor: the one in its name, as stored coordinates are rounded.
+
+    Only a sensor whose name spells no position gets a stored one.
+    """
+    longitude, latitude = terms.iri_coordinates("sensor")
+    named = known_sensors(triples).selectExpr(
+        "sensor", f"{longitude} AS longitude", f"{latitude} AS latitude"
     )
+    named = named.where(is_position())
+    others = stored_positions(triples).where(is_position()).join(named, "sensor", "left_anti")
+    return named.union(one_position_each(others))
 
 
 def stored_history(triples: DataFrame) -> DataFrame:
     """The :func:`stored_flows` of the typed sensors, with their stored coordinates."""
-    return lookup(stored_flows(triples), stored_positions(triples), "sensor").select(
+    return _history(*read_instances(triples, _entry_shape(), _sensor_shape()))
+
+
+def read_store(triples: DataFrame) -> StoreContents:
+    """History, connections and positions from a single pass, and so from one snapshot."""
+    shapes = _entry_shape(), _sensor_shape(), _connection_shape()
+    entries, sensors, connections = read_instances(triples, *shapes, stored=True)
+    return StoreContents(
+        _history(entries, sensors),
+        connections.select(*PAIR).distinct(),
+        sensors.withColumnRenamed("subject", "sensor"),
+    )
+
+
+def _history(entries: DataFrame, sensors: DataFrame) -> DataFrame:
+    flows = entries.drop("subject").distinct()
+    return lookup(flows, sensors.withColumnRenamed("subject", "sensor"), "sensor").select(
         "sensor", "longitude", "latitude", "traffic_flow", "window_start"
     )
 

@@ -1,12 +1,17 @@
 """Jobs on the raw feed: relaying it, decoding it and checking its quality."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kerbflow.operators import readings, sketches
+from kerbflow.operators.skew import lookup
 from kerbflow.sources import topics
+from kerbflow.sources.folders import make_folder
 from kerbflow.sources.outputs import save
 from kerbflow.sources.tables import read_for_parsing, read_table
-from kerbflow.streaming.queries import LATENESS_MINUTES
+from kerbflow.streaming.queries import LATENESS_MINUTES, start_writing
+from kerbflow.streaming.replay import Replay
+from kerbflow.streaming.tables import BatchFolders
 from kerbflow.workspace import output_folder, stage
 
 
@@ -20,6 +25,32 @@ def feed_relay_publish(
     return received.select("payload", *readings.RECORD_FIELDS)
 
 
+def stream_feed_relay(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Rehearse a restart of the running relay, and return the topic that its two runs leave.
+
+    Records are published as they arrive, and none is lost or doubled. ``run_no`` names the run.
+    """
+    folder = output_folder(spark, "running-relay", output_dir)
+    topic = f"{folder}/topic"
+
+    def published() -> DataFrame:
+        messages = spark.read.text(topic, lineSep="\n")
+        return messages.selectExpr("value AS payload", "_metadata.file_name")
+
+    runs = BatchFolders(spark, f"{folder}/runs", "file_name string")
+    feed = Replay.in_two_parts(read_table(spark, data_dir, "feed_records"), f"{folder}/feed")
+    make_folder(spark, topic)
+    for run in feed:
+        start_writing(topics.folder_publisher(feed.messages, topic), folder).awaitTermination()
+        runs.write(published().select("file_name").distinct(), run)
+
+    first_runs = runs.read().groupBy("file_name").agg(F.expr("int(min(batch_id)) AS run_no"))
+    received = readings.parse_messages(lookup(published(), first_runs, "file_name"))
+    return received.select("payload", "run_no", *readings.RECORD_FIELDS)
+
+
 def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode every message, of any category, into a typed reading. What can't be read is null."""
     records = readings.parse_messages(read_for_parsing(spark, data_dir, "sensor_messages"))

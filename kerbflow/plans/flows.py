@@ -54,10 +54,15 @@ def flow_backfill_upsert(
 def timeseries_export(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Write every logged window as a line-protocol point, to refill a time-series database."""
-    path = f"{output_folder(spark, 'timeseries', output_dir)}/points"
-    lines = line_protocol.to_lines(flow.current_windows(read_table(spark, data_dir, "flow_log")))
-    written = spark.read.text(publish(lines, path, "text")).toDF("line")
+    """Write every logged window as a line-protocol point, to refill a time-series database.
+
+    The windows that no point can hold are listed under ``rejected``.
+    """
+    folder = output_folder(spark, "timeseries", output_dir)
+    windows = flow.current_windows(read_table(spark, data_dir, "flow_log"))
+    publish(line_protocol.rejected_rows(windows), f"{folder}/rejected")
+    points = publish(line_protocol.to_lines(windows), f"{folder}/points", "text")
+    written = spark.read.text(points).toDF("line")
     return line_protocol.with_point_key(line_protocol.only_points(written))
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbflow.model import inference
+from kerbflow.model import backtest, inference
 from kerbflow.model.encoding import encode_history
 from kerbflow.model.forecasting import TUNED_SETTINGS, fit
 from kerbflow.model.training import TrainingSettings
@@ -45,6 +45,20 @@ def stored_model_forecast(spark: SparkSession, data_dir: str, directed: bool = F
     return inference.forecast(encoded, links, weights, directed).drop("window_count")
 
 
+def forecast_backtest(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Replay the history hour by hour, comparing the stored model with repeating the last flow.
+
+    The MSE and MAE of both are written per hour as ``metrics``.
+    """
+    history, links = inputs.history(spark, data_dir), inputs.connections(spark, data_dir)
+    weights = inputs.stored_weights(spark, data_dir)
+    outcomes = checkpoint(backtest.hourly_backtest(history, links, weights))
+    table = f"{output_folder(spark, 'backtest', output_dir)}/metrics"
+    return backtest.with_cutoff_errors(outcomes, save(backtest.errors_by_cutoff(outcomes), table))
+
+
 def model_fine_tune(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train the stored model further on all sensors, save it, and return the record of the epochs.
 

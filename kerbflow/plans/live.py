@@ -4,6 +4,8 @@ Most take the archive as one backlog, in which nothing is late. Those about late
 order replay it part by part.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,8 +48,7 @@ def _deliver_plates(
     spark: SparkSession, data_dir: str, folder: str, sink: Sink, at_once: int = 1
 ) -> None:
     replay = Replay.in_deliveries(read_table(spark, data_dir, "sensor_messages"), folder, at_once)
-    for _ in replay:
-        start_plate_batches(replay.messages, folder, sink).awaitTermination()
+    replay.feed(partial(start_plate_batches, replay.messages, folder, sink))
 
 
 def live_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -64,7 +65,8 @@ def ingest_restart(spark: SparkSession, data_dir: str, output_dir: str | None =
     Open windows and the lateness limit carry over. ``last_run`` is the last to change a window.
     """
     folder = output_folder(spark, "restart", output_dir)
-    table = UpsertTable(spark, f"{folder}/flow", f"{FLOW_SCHEMA}, last_run int", FLOW_KEY, None)
+    schema = f"{FLOW_SCHEMA}, last_run int"
+    table = UpsertTable(spark, f"{folder}/flow", schema, FLOW_KEY, F.to_date("window_start"))
     replay = Replay.in_halves(read_table(spark, data_dir, "sensor_messages"), folder)
     for run in replay:
         flow = running_flow(replay.messages).withColumn("last_run", F.lit(run))
@@ -79,7 +81,7 @@ def stream_timeseries_sink(
     folder = output_folder(spark, "timeseries", output_dir)
     store = PointStore(spark, f"{folder}/points")
     _send_flow(spark, data_dir, folder, store)
-    return store.points()
+    return store.rows()
 
 
 def stream_triple_store_sink(
@@ -117,8 +119,7 @@ def stream_flow_revisions(
         # A window is open for only a few deliveries, so the set of them in its state stays small.
         F.size(F.collect_set("delivery")).alias("revision"),
     )
-    for _ in replay:
-        start_flow_updates(flow, folder, [log.write]).awaitTermination()
+    replay.feed(partial(start_flow_updates, flow, folder, [log.write]))
     return log.read().select(*FLOW_KEY, "delivery", "revision", *TOTALS)
 
 

@@ -15,12 +15,7 @@ from kerbflow.operators.evaluation import metrics_by_split
 from kerbflow.operators.features import TEST
 from kerbflow.operators.history import require_history
 from kerbflow.operators.sequences import held_out_examples, split_examples
-from kerbflow.operators.triples import (
-    stored_connections,
-    stored_history,
-    stored_positions,
-    with_stretches,
-)
+from kerbflow.operators.triples import one_position_each, read_store, with_stretches
 from kerbflow.plans.inputs import stored_weights
 from kerbflow.plans.maps import write_map_layers
 from kerbflow.session import side_by_side
@@ -37,11 +32,12 @@ def train_and_publish(
     folder: str,
     settings: TrainingSettings = STANDARD_SETTINGS,
     test_only: bool = True,
-) -> tuple[DataFrame, DataFrame]:
+) -> tuple[DataFrame, Weights]:
     """Train on one snapshot of a graph store and publish the outcome under ``folder``.
 
     It writes the ``model``, its ``metrics`` per split, the ``predictions`` CSV for the test sensors
-    or for all, and the ``map`` layers from that CSV. It returns all predictions and the markers.
+    or for all, and the ``map`` layers from that CSV. Those predictions are a back-test of each
+    sensor's held-out last flow. It returns all of them, and the weights.
     """
     examples, links, positions = _extract(
         triples, lambda history: split_examples(held_out_examples(history))
@@ -50,13 +46,13 @@ def train_and_publish(
     predictions = fitted.predictions()
 
     exported = predictions.where(F.col("split") == TEST) if test_only else predictions
-    markers, *_ = side_by_side(
+    side_by_side(
         triples.sparkSession,
         lambda: _export_and_map(exported.join(positions, "sensor"), folder),
         lambda: fitted.save(f"{folder}/model"),
         lambda: save(metrics_by_split(predictions), f"{folder}/metrics"),
     )
-    return predictions, markers
+    return predictions, fitted.model.weights
 
 
 def predict_and_publish(triples: DataFrame, weights: Weights, folder: str) -> DataFrame:
@@ -71,20 +67,15 @@ def predict_and_publish(triples: DataFrame, weights: Weights, folder: str) -> Da
 
 def _extract(triples: DataFrame, prepare: Callable[[DataFrame], DataFrame]) -> list[DataFrame]:
     """What ``prepare`` makes of a store's history, and that store's links and sensor positions."""
-    history = stored_history(triples).where(is_finite("traffic_flow"))
+    history, connections, positions = read_store(triples)
     return side_by_side(
         triples.sparkSession,
-        lambda: require_history(prepare(with_stretches(history))),
-        lambda: checkpoint(stored_connections(triples)),
-        lambda: checkpoint(_one_position_each(stored_positions(triples))),
+        lambda: require_history(prepare(with_stretches(history.where(is_finite("traffic_flow"))))),
+        lambda: checkpoint(connections),
+        lambda: checkpoint(one_position_each(positions)),
     )
 
 
-def _one_position_each(positions: DataFrame) -> DataFrame:
-    smallest = F.min(F.struct("longitude", "latitude")).alias("position")
-    return positions.groupBy("sensor").agg(smallest).select("sensor", "position.*")
-
-
 def _export_and_map(predictions: DataFrame, folder: str) -> DataFrame:
     prediction_csv.write_predictions(predictions, f"{folder}/predictions")
     lines = prediction_csv.read_lines(predictions.sparkSession, f"{folder}/predictions")
@@ -111,11 +102,16 @@ def stored_model_map(
 def feed_to_map_refresh(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Ingest waiting messages, relink the sensors, retrain, and return the new map's markers."""
+    """Ingest waiting messages, relink the sensors, retrain, and return the new map's markers.
+
+    Stored and streamed sensors are linked alike. The model and its back-test go to ``training``,
+    and the map shows every sensor's next flow, forecast from its whole history.
+    """
     folder = output_folder(spark, "refresh", output_dir)
     streets = valid_streets(read_for_parsing(spark, data_dir, "street_features"))
     ingest = Ingest(spark, f"{folder}/ingest", streets)
-    ingest.graph.start_from(read_table(spark, data_dir, "store_triples"))
+    ingest.start_from(read_table(spark, data_dir, "store_triples"))
     ingest.start(stream_table(spark, data_dir, "sensor_messages")).awaitTermination()
-    _, markers = train_and_publish(ingest.graph.triples(), folder, TUNED_SETTINGS, test_only=False)
-    return markers
+    triples = ingest.graph.triples()
+    _, weights = train_and_publish(triples, f"{folder}/training", TUNED_SETTINGS)
+    return predict_and_publish(triples, weights, folder)

@@ -91,13 +91,21 @@ JOIN spelt AS target ON target.name = neighbour,
 WHERE sensor < neighbour OR (neighbour, sensor) NOT IN (SELECT sensor, neighbour FROM nearest)
 """
 
-NTRIPLES_EXPORT = r"""
-SELECT printf('<%s> <%s> %s .', subject, predicate, IF(
+
+def _iri(column: str) -> str:
+    escaped = rf"""list_transform(string_split({column}, ''), lambda c:
+        IF(unicode(c) BETWEEN 0 AND 32 OR c IN ('<', '>', '"', '{{', '}}', '|', '^', '`', '\'),
+            printf('\u%04X', unicode(c)), c))"""
+    return f"'<' || array_to_string({escaped}, '') || '>'"
+
+
+NTRIPLES_EXPORT = rf"""
+SELECT printf('%s %s %s .', {_iri("subject")}, {_iri("predicate")}, IF(
     datatype IS NULL,
-    '<' || object_text || '>',
+    {_iri("object_text")},
     '"' || object_text.replace('\', '\\').replace('"', '\"')
         .replace(chr(10), '\n').replace(chr(13), '\r')
-        || '"^^<' || datatype || '>'
+        || '"^^' || {_iri("datatype")}
 )) AS line
 FROM (SELECT DISTINCT * FROM store_triples)
 """

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from kerbflow.functions.geo import bounding_box
 from kerbflow.operators import roads, streets
+from kerbflow.operators.chains import merge_chains
 from kerbflow.plans import inputs
 from kerbflow.sources import geojson
 from kerbflow.sources.outputs import save
@@ -69,6 +70,32 @@ def street_geojson_import(
     return save(accepted, f"{folder}/streets").drop("geometry")
 
 
+def street_tile_export(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    streets_per_file: int = geojson.STREETS_PER_FILE,
+) -> DataFrame:
+    """Save the streets as FeatureCollections of bounded size per map tile, and read them back."""
+    path = f"{output_folder(spark, 'street-tiles', output_dir)}/tiles"
+    parsed = geojson.parse_features(read_for_parsing(spark, data_dir, "street_features"))
+    valid = parsed.where("problem IS NULL").select(
+        "street_id", "u", "v", "link_key", "oneway", "length_m", "geometry"
+    )
+    geojson.write_tiles(checkpoint(valid), path, per_file=streets_per_file)
+    return geojson.read_tiles(spark, path)
+
+
+def street_network_simplify(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Merge chains of drivable links into streets from junction to junction, and store those."""
+    table = f"{output_folder(spark, 'street-chains', output_dir)}/streets"
+    links, nodes = _road_graph(spark, data_dir)
+    drivable = roads.drivable(links).select("link_id", "u", "v", "length_m", "geometry")
+    return save(merge_chains(checkpoint(roads.road_lines(drivable, nodes))), table).drop("geometry")
+
+
 def road_edge_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the vertices of every road link's line, so that the whole road graph can be drawn."""
     links, nodes = _road_graph(spark, data_dir)

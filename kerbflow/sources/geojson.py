@@ -1,11 +1,27 @@
 """Streets as GeoJSON LineString features."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbflow.functions.geo import MAX_LATITUDE, MAX_LONGITUDE
+from kerbflow.functions.geo import (
+    MAX_LATITUDE,
+    MAX_LONGITUDE,
+    TILE_PIXELS,
+    bounding_box,
+    mercator_pixels,
+)
 from kerbflow.functions.text import with_json_object
+from kerbflow.operators.ordering import rank_rows
+from kerbflow.operators.skew import lookup
+from kerbflow.sources.folders import matches
 from kerbflow.sources.outputs import publish, resolve
+from kerbflow.sources.tables import empty_table
+
+TILE_ZOOM = 12
+STREETS_PER_FILE = 1_000
+
+_TILE = ["tile_x", "tile_y"]
+_TILE_FILE = [*_TILE, "file_no"]
 
 _FEATURE_TYPE = """struct<
     properties: struct<
@@ -61,19 +77,7 @@ def write_features(lines: DataFrame, path: str, folder_per_place: bool = False)
     written and read in parallel: a large place runs on through several, and small places share one.
     ``folder_per_place`` keeps them apart instead, which suits only a modest number of places.
     """
-    properties = [
-        F.col(column).alias(_PROPERTY_NAMES.get(column, column))
-        for column in lines.drop("geometry").columns
-    ]
-    feature = F.struct(
-        F.lit("Feature").alias("type"),
-        F.struct(*properties).alias("properties"),
-        F.struct(
-            F.lit("LineString").alias("type"),
-            F.expr("transform(geometry, vertex -> array(vertex.lon, vertex.lat)) AS coordinates"),
-        ).alias("geometry"),
-    )
-    text = F.to_json(feature, {"ignoreNullFields": "false"})
+    text = _feature_text(lines.drop("geometry").columns)
     grouped = lines.orderBy("place_id", "link_id")
     if folder_per_place:
         publish(grouped.select("place_id", text), path, "text", partition_by="place_id")
@@ -81,6 +85,55 @@ def write_features(lines: DataFrame, path: str, folder_per_place: bool = False)
         publish(grouped.select(text), path, "text")
 
 
+def write_tiles(
+    streets: DataFrame, path: str, zoom: int = TILE_ZOOM, per_file: int = STREETS_PER_FILE
+) -> None:
+    """Write streets as FeatureCollection files, uncut and by the map tile of their first vertex.
+
+    A tile's streets fill files of ``per_file`` in order of ``street_id``, which becomes a feature's
+    id; the other columns become properties. One global ranking spreads a crowded tile over tasks.
+    """
+    first = F.col("geometry")[0]
+    pixels = mercator_pixels(first["lon"], first["lat"], zoom)
+    properties = streets.drop("street_id", "geometry").columns
+    features = streets.select(
+        *(F.floor(pixel / TILE_PIXELS).alias(name) for name, pixel in zip(_TILE, pixels)),
+        "street_id",
+        _feature_text(properties, F.col("street_id").alias("id")).alias("text"),
+    )
+    ranked = rank_rows(features, *_TILE, "street_id").rows
+    firsts = ranked.groupBy(*_TILE).agg(F.min("rank").alias("first_rank"))
+    members = F.array_join(F.sort_array(F.collect_list(F.struct("rank", "text")))["text"], ",")
+    collections = (
+        lookup(ranked, firsts, _TILE)
+        .groupBy(*_TILE, F.expr(f"int((rank - first_rank) div {per_file})").alias("file_no"))
+        .agg(F.format_string('{"type":"FeatureCollection","features":[%s]}', members))
+    )
+    publish(collections, path, "text", partition_by=_TILE_FILE)
+
+
+def read_tiles(spark: SparkSession, path: str) -> DataFrame:
+    """Each file of :func:`write_tiles` as ``geojson``, with the counts and extent found in it."""
+    folder, schema = resolve(spark, path), "value string, tile_x bigint, tile_y bigint, file_no int"
+    if matches(spark, folder, "tile_x=*"):
+        files = spark.read.schema(schema).text(folder, wholetext=True)
+    else:
+        files = empty_table(spark, schema)
+    collection = f"struct<features: array<{_FEATURE_TYPE}>>"
+    pairs = "flatten(parsed.features.geometry.coordinates)"
+    return (
+        with_json_object(files, "parsed", F.col("value"), collection)
+        .withColumn("points", F.expr(f"transform({pairs}, p -> struct(p[0] AS lon, p[1] AS lat))"))
+        .select(
+            *_TILE_FILE,
+            F.size("parsed.features").cast("long").alias("feature_count"),
+            F.size("points").cast("long").alias("vertex_count"),
+            *bounding_box("points"),
+            F.col("value").alias("geojson"),
+        )
+    )
+
+
 def read_features(spark: SparkSession, path: str) -> DataFrame:
     """Read and parse what :func:`write_features` wrote."""
     # JSON has no NaN or infinity, so the writer put such a length in quotes.
@@ -104,5 +157,19 @@ def read_street_file(spark: SparkSession, path: str, collection: bool = False) -
     return streets.distinct().select(F.xxhash64("feature").alias("street_id"), "feature")
 
 
+def _feature_text(properties: list[str], *members: Column) -> Column:
+    named = [F.col(column).alias(_PROPERTY_NAMES.get(column, column)) for column in properties]
+    feature = F.struct(
+        F.lit("Feature").alias("type"),
+        *members,
+        F.struct(*named).alias("properties"),
+        F.struct(
+            F.lit("LineString").alias("type"),
+            F.expr("transform(geometry, vertex -> array(vertex.lon, vertex.lat)) AS coordinates"),
+        ).alias("geometry"),
+    )
+    return F.to_json(feature, {"ignoreNullFields": "false"})
+
+
 def _feature_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(resolve(spark, path), recursiveFileLookup=True).toDF("feature")

@@ -1,12 +1,12 @@
 """Flow rows as points in line protocol, the text format that time-series databases ingest."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbflow.functions.numbers import plain_decimal
 from kerbflow.functions.times import epoch, whole_seconds_between
 from kerbflow.functions.vocabulary import coordinate_text
-from kerbflow.operators.flow import TOTALS
+from kerbflow.operators.flow import FLOW_COLUMNS, TOTALS
 
 # The measurement name that existing dashboards query.
 MEASUREMENT = "traffic_flow_data"
@@ -15,8 +15,21 @@ MEASUREMENT = "traffic_flow_data"
 NO_FIELDS = "# no fields: "
 
 
+def _time_ns() -> Column:
+    return F.try_multiply(whole_seconds_between(epoch(), "window_start"), F.lit(10**9))
+
+
+def rejected_rows(flow: DataFrame) -> DataFrame:
+    """The flow rows that can't be points, with the ``reason``: nanoseconds span 1677 to 2262."""
+    reason = F.lit("time_out_of_range").alias("reason")
+    return flow.where(_time_ns().isNull()).select(*FLOW_COLUMNS, reason)
+
+
 def to_lines(flow: DataFrame) -> DataFrame:
-    """One ``line`` per flow row: coordinates as tags, finite totals as fields, and its start."""
+    """One ``line`` per flow row: coordinates as tags, finite totals as fields, and its start.
+
+    :func:`rejected_rows` has the rows that give no line.
+    """
     fields = [
         F.concat(F.lit(f"{total}="), F.regexp_replace(plain_decimal(total), r"\.0$", ""))
         for total in TOTALS
@@ -27,13 +40,11 @@ def to_lines(flow: DataFrame) -> DataFrame:
         F.lit(",longitude="),
         coordinate_text("longitude"),
     )
-    # Nanoseconds run out in the year 2262. No database could take a point beyond that.
-    time_ns = F.try_multiply(whole_seconds_between(epoch(), "window_start"), F.lit(10**9))
     return (
         flow.select(
             series.alias("series"),
             F.concat_ws(",", *fields).alias("fields"),
-            time_ns.alias("time_ns"),
+            _time_ns().alias("time_ns"),
         )
         .where("time_ns IS NOT NULL")
         .selectExpr(

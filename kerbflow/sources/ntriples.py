@@ -3,58 +3,93 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbflow.functions.vocabulary import XSD_STRING
+from kerbflow.functions.columns import with_computed_once
+from kerbflow.functions.vocabulary import RDF_LANGUAGE_STRING, XSD_STRING
 from kerbflow.operators.triples import TRIPLE_COLUMNS
-from kerbflow.sources.outputs import publish, resolve
+from kerbflow.sources.outputs import publish, resolve, save
+from kerbflow.workspace import stage
 
-# The characters that a literal can't hold, and how it spells them. The backslash has to go first.
-_ESCAPES = (("\\", "\\\\"), ('"', '\\"'), ("\n", "\\n"), ("\r", "\\r"))
-
-# Every statement that we write ends in an IRI. Splitting there, rather than at any line break,
-# keeps a statement whole even if a damaged IRI contains one.
-_STATEMENT_END = "> .\n"
+STATEMENT_COLUMNS = ("subject", "predicate", "object_text", "object_kind", "datatype", "language_tag")
 
-_IRI = r"\s*<([^>]*)>\s*"
-_STATEMENT_PATTERN = rf'(?s)\A{_IRI}{_IRI}(?:{_IRI}|(".*")(?:\^\^{_IRI})?)\s*\.\s*\z'
+# The characters that a literal can't hold, and how it spells them. The backslash has to go first.
+_NEEDED_ESCAPES = {"\\": "\\\\", '"': '\\"', "\n": "\\n", "\r": "\\r"}
+# Further spellings that a reader has to know.
+_OTHER_ESCAPES = {"\t": "\\t", "\b": "\\b", "\f": "\\f", "'": "\\'"}
+
+# The terms of the format's grammar. A numeric escape has to name a character or a surrogate pair.
+_NOT_IN_IRI = r"""\x00-\x20<>"{}|^`\\"""
+_NO_SURROGATE = r"(?![dD][89a-fA-F])\p{XDigit}{4}"
+_NUMERIC_ESCAPE = (
+    rf"\\u{_NO_SURROGATE}|\\u[dD][89abAB]\p{{XDigit}}{{2}}\\u[dD][c-fC-F]\p{{XDigit}}{{2}}"
+    rf"|\\U0000{_NO_SURROGATE}|\\U00(?:0[1-9a-fA-F]|10)\p{{XDigit}}{{4}}"
+)
+_IRI = rf"<(?:[^{_NOT_IN_IRI}]++|{_NUMERIC_ESCAPE})*+>"
+_BLANK_NODE = r"_:[\w:\xC0-\x{EFFFF}](?:\.*+[-\w:\xB7\xC0-\x{EFFFF}])*+"
+_QUOTED = rf""""(?:[^"\\\n\r]++|\\[tbnrf"'\\]|{_NUMERIC_ESCAPE})*+\""""
+_LANGUAGE = r"@([a-zA-Z]++(?:-[a-zA-Z0-9]++)*+)"
+_GAP = r"[ \t]*+"
+_STATEMENT = _GAP.join(
+    [
+        r"(?s)\A",
+        f"({_IRI}|{_BLANK_NODE})",
+        f"({_IRI})",
+        f'({_IRI}|{_BLANK_NODE}|{_QUOTED})(?:(?<="){_GAP}(?:\\^\\^{_GAP}({_IRI})|{_LANGUAGE}))?',
+        r"\.",
+        r"(?:#.*)?\z",
+    ]
+)
 
 
 def to_statements(triples: DataFrame) -> DataFrame:
-    """One ``line`` per triple."""
-    escaped = F.col("object_text")
-    for character, spelling in _ESCAPES:
-        escaped = F.replace(escaped, F.lit(character), F.lit(spelling))
-    term = """IF(
-        datatype IS NULL, concat('<', object_text, '>'), concat('"', escaped, '"^^<', datatype, '>')
-    )"""
-    return triples.withColumn("escaped", escaped).selectExpr(
-        f"concat('<', subject, '> <', predicate, '> ', {term}, ' .') AS line"
-    )
+    """One ``line`` per triple. Escapes keep every line break out of it."""
+    subject, predicate, iri, datatype = (iri_term(F.col(column)) for column in TRIPLE_COLUMNS)
+    text = F.col("object_text")
+    for character, spelling in _NEEDED_ESCAPES.items():
+        text = F.replace(text, F.lit(character), F.lit(spelling))
+    literal = F.concat(F.lit('"'), text, F.lit('"^^'), datatype)
+    term = F.when(F.isnull("datatype"), iri).otherwise(literal)
+    return triples.select(F.concat_ws(" ", subject, predicate, term, F.lit(".")).alias("line"))
 
 
-def from_statements(lines: DataFrame) -> DataFrame:
-    """The triples in lines that :func:`to_statements` made."""
-    parts = lines.selectExpr(
-        "substring(substring_index(line, '> ', 1), 2) AS subject",
-        "substring(substring_index(line, '> ', 2), length(subject) + 5) AS predicate",
-        "substring(line, length(subject) + length(predicate) + 7) AS term",
-        "substring(term, 2, length(term) - 4) AS inner",
-        """IF(startswith(term, '"'), substring_index(inner, '"^^<', -1), NULL) AS datatype""",
-        "left(inner, length(inner) - length(datatype) - 4) AS escaped",
+def parse_lines(lines: DataFrame) -> DataFrame:
+    """Add each ``line``'s statement, or else its ``problem``. Comments and blank lines are dropped.
+
+    Terms lose their brackets, quotes and escapes, and a blank node keeps its label. IRIs may be
+    relative. ``datatype`` and ``language_tag`` are null unless they are written.
+    """
+    line = F.col("line")
+    # No term holds a line feed, so that can separate what a single match finds.
+    terms = F.split(F.regexp_replace(line, _STATEMENT, "$1\n$2\n$3\n$4\n$5"), "\n")
+    parsed = with_computed_once(lines.where(~line.rlike(rf"\A{_GAP}(#|\z)")), "terms", terms)
+    is_read = (F.size("terms") == 5) & ~line.contains("\n")
+    subject, predicate, term, datatype, language = (
+        F.when(is_read, F.nullif(F.get("terms", place), F.lit(""))) for place in range(5)
+    )
+    kind = F.when(term.startswith("<"), "iri").when(term.startswith("_"), "blank")
+    problem = (
+        F.when(is_read, None)
+        .when(~line.rlike(rf"\A{_GAP}({_IRI}|{_BLANK_NODE})"), "bad_subject")
+        .when(~line.rlike(rf"\A{_GAP}({_IRI}|{_BLANK_NODE}){_GAP}{_IRI}"), "bad_predicate")
+        .when(~line.rlike(rf"\.{_GAP}(#|\z)"), "unfinished")
+        .otherwise("bad_object")
+    )
+    statement = [*map(_plain, (subject, predicate, term)), kind.when(is_read, "literal")]
+    return parsed.select(*lines.columns, *statement, _plain(datatype), language, problem).toDF(
+        *lines.columns, *STATEMENT_COLUMNS, "problem"
     )
-    text = F.when(F.isnull("datatype"), F.col("inner")).otherwise(_unescape(F.col("escaped")))
-    return parts.withColumn("object_text", text).select(*TRIPLE_COLUMNS)
 
 
-def _unescape(escaped: Column) -> Column:
-    """Split at escaped backslashes first, so that one followed by ``n`` isn't a line feed."""
+def to_triples(statements: DataFrame) -> DataFrame:
+    """Statements as rows of the graph store, where every literal has a type and none a language."""
+    implied = F.when(F.isnull("language_tag"), XSD_STRING).otherwise(RDF_LANGUAGE_STRING)
+    datatype = F.when(F.col("object_kind") == "literal", F.coalesce("datatype", implied))
+    return statements.withColumn("datatype", datatype).select(*TRIPLE_COLUMNS)
 
-    def restore(piece: Column) -> Column:
-        for character, spelling in _ESCAPES[1:]:
-            piece = F.replace(piece, F.lit(spelling), F.lit(character))
-        return piece
 
-    restored = F.array_join(F.transform(F.split(escaped, r"\\\\"), restore), "\\")
-    return F.when(escaped.contains("\\"), restored).otherwise(escaped)
+def from_statements(lines: DataFrame) -> DataFrame:
+    """The triples in some lines. One that is broken fails the job."""
+    unreadable = F.raise_error(F.concat(F.lit("Can't read the statement: "), "line"))
+    return to_triples(parse_lines(lines).withColumn("subject", F.coalesce("subject", unreadable)))
 
 
 def write_statements(triples: DataFrame, path: str) -> None:
@@ -63,30 +98,61 @@ def write_statements(triples: DataFrame, path: str) -> None:
 
 
 def read_statements(spark: SparkSession, path: str) -> DataFrame:
-    """Read the ``line`` of each statement that :func:`write_statements` wrote."""
-    return spark.read.text(resolve(spark, path), lineSep=_STATEMENT_END).select(
-        F.concat("value", F.lit(_STATEMENT_END.rstrip("\n"))).alias("line")
-    )
+    """Each ``line`` of N-Triples files, whether this library or another tool wrote them."""
+    return spark.read.text(resolve(spark, path)).toDF("line")
 
 
 def read_dump(spark: SparkSession, path: str) -> DataFrame:
-    """The triples in N-Triples files that another tool wrote, such as a database's export.
+    """The triples in N-Triples files. A broken line fails the job."""
+    return from_statements(read_statements(spark, path))
 
-    Comments and blank lines are skipped, and a literal without a type is a string. Any other line
-    that can't be read, such as one with a blank node or a language tag, fails the job.
+
+def import_lines(lines: DataFrame, folder: str) -> DataFrame:
+    """Load any N-Triples lines, and return each distinct statement with its number of ``copies``.
+
+    It writes the graph store ``triples`` under ``folder``, and the broken lines as ``rejected``.
     """
-    lines = spark.read.text(resolve(spark, path)).where(~F.col("value").rlike(r"\A\s*(#|\z)"))
-    subject, predicate, iri, quoted, datatype = (
-        F.nullif(F.regexp_extract("value", _STATEMENT_PATTERN, group), F.lit(""))
-        for group in range(1, 6)
+    broken_line = F.when(F.isnotnull("problem"), F.col("line")).alias("line")
+    counted = stage(
+        parse_lines(lines)
+        .groupBy(*STATEMENT_COLUMNS, "problem", broken_line)
+        .agg(F.count("*").alias("copies"))
+    )
+    save(counted.where("problem IS NOT NULL")["line", "problem", "copies"], f"{folder}/rejected")
+    statements = counted.where("problem IS NULL").select(*STATEMENT_COLUMNS, "copies")
+    save(to_triples(statements), f"{folder}/triples")
+    return statements
+
+
+def iri_term(text: Column) -> Column:
+    """An IRI in its brackets, with a numeric escape for each character that it can't hold."""
+
+    def spell(piece: Column) -> Column:
+        escape = F.format_string("\\u%04X", F.ascii(piece))
+        return F.when(piece.rlike(f"[{_NOT_IN_IRI}]"), escape).otherwise(piece)
+
+    pieces = F.regexp_extract_all(text, F.lit(f"[{_NOT_IN_IRI}]|[^{_NOT_IN_IRI}]+"), 0)
+    spelt = F.array_join(F.transform(pieces, spell), "")
+    is_plain = text.rlike(rf"\A[^{_NOT_IN_IRI}]*+\z")
+    return F.concat(F.lit("<"), F.when(is_plain, text).otherwise(spelt), F.lit(">"))
+
+
+def _plain(term: Column) -> Column:
+    """A term without its brackets or quotes, and with its escapes resolved."""
+
+    def resolve_escape(piece: Column) -> Column:
+        digits = F.regexp_replace(piece, r"\\[uU]", "")
+        # The byte order mark in front keeps an escaped U+FEFF from being taken for one.
+        wide = F.decode(F.unhex(F.concat(F.lit("0000FEFF"), digits)), "UTF-32")
+        resolved = F.when(piece.startswith("\\u"), F.decode(F.unhex(digits), "UTF-16BE"))
+        for character, spelling in (_NEEDED_ESCAPES | _OTHER_ESCAPES).items():
+            resolved = resolved.when(piece == spelling, character)
+        return resolved.when(piece.startswith("\\U"), wide).otherwise(piece)
+
+    inner = term.substr(F.lit(2), F.length(term) - 2)
+    pieces = F.regexp_extract_all(inner, F.lit(rf"{_NUMERIC_ESCAPE}|\\.|[^\\]+"), 0)
+    return (
+        F.when(term.startswith("_"), term)
+        .when(term.contains("\\"), F.array_join(F.transform(pieces, resolve_escape), ""))
+        .otherwise(inner)
     )
-    # A quoted literal has the escapes of a JSON string.
-    in_array = F.concat(F.lit("["), quoted, F.lit("]"))
-    literal = F.get(F.from_json(in_array, "array<string>", {"allowUnquotedControlChars": True}), 0)
-    unreadable = F.raise_error(F.concat(F.lit("Can't read the statement: "), "value"))
-    return lines.select(
-        subject,
-        predicate,
-        F.coalesce(iri, literal, unreadable),
-        F.when(quoted.isNotNull(), F.coalesce(datatype, F.lit(XSD_STRING))),
-    ).toDF(*TRIPLE_COLUMNS)

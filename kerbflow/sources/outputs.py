@@ -17,7 +17,7 @@ def publish(
     frame: DataFrame,
     path: str,
     file_format: str = "parquet",
-    partition_by: str | None = None,
+    partition_by: str | list[str] | None = None,
     **options: object,
 ) -> str:
     """Write ``frame`` as the next version of the output at ``path``, and return that folder."""

@@ -8,6 +8,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from kerbflow.functions.times import epoch
 from kerbflow.operators.readings import RECORD_FIELDS
@@ -29,6 +30,14 @@ def publish_to_folder(records: DataFrame, path: str) -> None:
     to_messages(records).write.mode("append").text(path)
 
 
+def folder_publisher(records: DataFrame, path: str) -> DataStreamWriter:
+    """A writer that publishes a stream of records to a topic folder, each exactly once.
+
+    Readers go by the folder's log of committed batches, so only this writer may publish there.
+    """
+    return to_messages(records).writeStream.format("text").option("path", path)
+
+
 def read_folder(spark: SparkSession, path: str, streaming: bool = False) -> DataFrame:
     """The messages in a topic folder. A message arrived when its file was written."""
     reader = spark.readStream if streaming else spark.read
@@ -43,6 +52,14 @@ def publish_to_kafka(
     to_messages(records).write.format("kafka").options(**settings).save()
 
 
+def kafka_publisher(
+    records: DataFrame, servers: str, topic: str, options: Mapping[str, str] | None = None
+) -> DataStreamWriter:
+    """A writer that sends a stream of records to a Kafka topic, each at least once."""
+    settings = {"kafka.bootstrap.servers": servers, "topic": topic, **(options or {})}
+    return to_messages(records).writeStream.format("kafka").options(**settings)
+
+
 def subscribe_to_kafka(
     spark: SparkSession, servers: str, topic: str, options: Mapping[str, str] | None = None
 ) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from kerbflow.operators.flow import FLOW_COLUMNS, current_windows
 from kerbflow.operators.sensor_graph import StreetRule, distinct_lines
+from kerbflow.operators.triples import exact_positions, without_connections
 from kerbflow.session import side_by_side
 from kerbflow.sources.endpoints import Sender, send_points, send_triple_changes
 from kerbflow.sources.flow_table import read_flow, upsert_flow
@@ -14,6 +15,9 @@ from kerbflow.streaming.stores import GraphStore, PointStore, flow_store
 from kerbflow.streaming.tables import BatchFolders
 from kerbflow.workspace import checkpoint
 
+# Stored sensors arrive in a batch before the stream's first.
+STARTING_BATCH = -1
+
 
 class Ingest:
     """Turns messages into net flow per sensor and minute, and keeps four stores under ``folder``.
@@ -43,6 +47,22 @@ class Ingest:
         lines = checkpoint(distinct_lines(streets))
         self.sensor_graph = SensorGraph(spark, f"{folder}/sensor_graph", lines, rule)
 
+    def start_from(self, triples: DataFrame) -> None:
+        """Begin with an existing graph store, unless the service has begun already.
+
+        Its connections are replaced by the graph of all its sensors, so that one which stays silent
+        is linked like any other, and can be a newcomer's nearest.
+        """
+        if self.flow.log.last_id() is not None:
+            return
+        side_by_side(
+            triples.sparkSession,
+            lambda: self.graph.start_from(without_connections(triples)),
+            lambda: self.sensor_graph.add(exact_positions(triples), STARTING_BATCH),
+        )
+        self._mirror_links(STARTING_BATCH)
+        self._send_graph_changes(STARTING_BATCH)
+
     def start(self, messages: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Work off the waiting messages and stop, or run on with a batch every ``interval``."""
         sinks = [self.flow.apply, self._update_points, self._update_graph]
@@ -51,7 +71,7 @@ class Ingest:
     def _update_points(self, flow: DataFrame, batch_id: int) -> None:
         self.points(flow, batch_id)
         if self._timeseries_database:
-            send_points(self.points.lines.read([batch_id]), self._timeseries_database)
+            send_points(self.points.log.read([batch_id]), self._timeseries_database)
 
     def _update_graph(self, flow: DataFrame, batch_id: int) -> None:
         side_by_side(
@@ -59,12 +79,18 @@ class Ingest:
             lambda: self.graph(flow, batch_id),
             lambda: self._relink(flow, batch_id),
         )
-        if self._graph_database:
-            send_triple_changes(self.graph.changes(batch_id), self._graph_database)
+        self._send_graph_changes(batch_id)
 
     def _relink(self, flow: DataFrame, batch_id: int) -> None:
         if self.sensor_graph(flow, batch_id):
-            self.graph.update_connections(self.sensor_graph.link_changes(batch_id), batch_id)
+            self._mirror_links(batch_id)
+
+    def _mirror_links(self, batch_id: int) -> None:
+        self.graph.update_connections(self.sensor_graph.link_changes(batch_id), batch_id)
+
+    def _send_graph_changes(self, batch_id: int) -> None:
+        if self._graph_database:
+            send_triple_changes(self.graph.changes(batch_id), self._graph_database)
 
 
 def graph_store(spark: SparkSession, folder: str) -> GraphStore:
@@ -81,8 +107,7 @@ def file_flow_by_date(spark: SparkSession, folder: str) -> DataFrame:
     table = f"{folder}/flow_by_date"
     log = flow_store(spark, f"{folder}/flow").log
     filings = BatchFolders(spark, f"{folder}/filings", "first_batch bigint")
-    filed_up_to = max(filings.batch_ids(), default=-1)
-    if waiting := [batch_id for batch_id in log.batch_ids() if batch_id > filed_up_to]:
+    if waiting := log.batch_ids(after=filings.last_id()):
         upsert_flow(current_windows(log.read(waiting)).select(*FLOW_COLUMNS), table)
         filings.write(spark.range(1).selectExpr(f"{waiting[0]}L AS first_batch"), waiting[-1])
     return read_flow(spark, table)

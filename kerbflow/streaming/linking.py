@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from kerbflow.operators.graphs import PAIR, ordered_pair
 from kerbflow.operators.proximity import challenged_sensors, nearest_neighbours
 from kerbflow.operators.readings import positioned_sensors
-from kerbflow.operators.sensor_graph import StreetRule, street_members, street_pairs
+from kerbflow.operators.sensor_graph import StreetIndex, StreetRule, street_pairs
 from kerbflow.operators.skew import blocked_join
 from kerbflow.session import side_by_side
 from kerbflow.streaming.replay import delivery
@@ -63,18 +63,22 @@ class SensorGraph:
             "street_id bigint, sensor string",
             ["street_id", "sensor"],
         )
-        self._lines, self._rule = lines, rule
+        self._streets = StreetIndex(lines, rule)
 
     def __call__(self, rows: DataFrame, batch_id: int) -> bool:
         """Update the graph and say whether the batch brought a new sensor."""
+        return self.add(positioned_sensors(rows), batch_id)
+
+    def add(self, sensors: DataFrame, batch_id: int) -> bool:
+        """Take in distinct (sensor, longitude, latitude), and say whether any of them was new."""
         known = self.sensors.rows(before=batch_id)
-        self.sensors.apply(positioned_sensors(rows).join(known, "sensor", "left_anti"), batch_id)
+        self.sensors.apply(sensors.join(known, "sensor", "left_anti"), batch_id)
         newcomers = self.sensors.changes(batch_id)
         if newcomers.isEmpty():
             return False
 
         by_street, by_nearness = side_by_side(
-            rows.sparkSession,
+            sensors.sparkSession,
             lambda: self._new_street_pairs(newcomers, batch_id),
             lambda: self._choose_neighbours(known, newcomers, batch_id),
         )
@@ -122,7 +126,7 @@ class SensorGraph:
         return made.select(*pair, F.lit(1).alias("gained")).union(given_up.select(*pair, F.lit(-1)))
 
     def _new_street_pairs(self, newcomers: DataFrame, batch_id: int) -> DataFrame:
-        self._members.apply(street_members(self._lines, newcomers, self._rule), batch_id)
+        self._members.apply(self._streets.members(newcomers), batch_id)
         arrivals = self._members.changes(batch_id).selectExpr("street_id", "sensor AS newcomer")
         return (
             blocked_join(self._members.rows(before=batch_id + 1), arrivals, ["street_id"])
@@ -146,7 +150,7 @@ class DeliveryLinks:
         rule: StreetRule = StreetRule.BOUNDING_BOX,
     ):
         self.table = UpsertTable(spark, path, f"{_LINK_SCHEMA}, first_delivery timestamp_ntz", PAIR)
-        self._lines, self._rule = lines, rule
+        self._streets = StreetIndex(lines, rule)
 
     def __call__(self, plates: DataFrame, batch_id: int) -> None:
         active = checkpoint(positioned_sensors(plates.select("*", delivery()), scope=["delivery"]))
@@ -167,5 +171,5 @@ class DeliveryLinks:
         )
 
     def _street_pairs(self, active: DataFrame) -> DataFrame:
-        members = street_members(self._lines, active.drop("delivery").distinct(), self._rule)
+        members = self._streets.members(active.drop("delivery").distinct())
         return street_pairs(checkpoint(members.join(active.select("sensor", "delivery"), "sensor")))

@@ -8,10 +8,11 @@ from kerbflow.functions.columns import with_totals
 from kerbflow.functions.geo import is_position
 from kerbflow.functions.numbers import finite_or_null, is_finite
 from kerbflow.functions.times import minutes
-from kerbflow.model.encoding import encode_history
-from kerbflow.model.inference import forecast
+from kerbflow.model.encoding import encode_stretches
+from kerbflow.model.inference import forecast_along
 from kerbflow.model.network import Weights
 from kerbflow.operators.flow import FLOW_KEY, WINDOW_MINUTES
+from kerbflow.operators.graphs import convolution_weights
 from kerbflow.operators.history import standardised, summarise
 from kerbflow.operators.skew import lookup
 from kerbflow.streaming.queries import LATENESS_MINUTES
@@ -116,7 +117,8 @@ class FlowAlerts:
         history: DataFrame,
         deviations: float = ALERT_DEVIATIONS,
     ):
-        self.table = UpsertTable(spark, path, f"{_MINUTE_SCHEMA}, zscore double", FLOW_KEY)
+        schema = f"{_MINUTE_SCHEMA}, zscore double"
+        self.table = UpsertTable(spark, path, schema, FLOW_KEY, F.to_date("window_start"))
         self._usual = checkpoint(
             summarise(history).select("sensor", "mean_flow", "std_flow").where("std_flow > 0")
         )
@@ -140,11 +142,20 @@ class LiveForecasts:
     """Every sensor's forecast under fixed ``weights``, refreshed after each batch.
 
     A new flow changes its sensor's mean and deviation, and with them all its inputs, so a sensor in
-    the batch is encoded again from its whole history. The others keep their stored encoding.
+    the batch is encoded again from its whole history, which is kept packed by sensor and day. The
+    others keep their stored encoding. Link weights are made anew only when the sensors change.
     """
 
+    _DAY = ["sensor", "stretch"]
+
     def __init__(self, spark: SparkSession, path: str, links: DataFrame, weights: Weights):
-        self._history = UpsertTable(spark, f"{path}/history", _MINUTE_SCHEMA, FLOW_KEY)
+        self._history = UpsertTable(
+            spark,
+            f"{path}/history",
+            "sensor string, stretch date, starts array<timestamp_ntz>, flows array<double>",
+            self._DAY,
+            F.col("stretch"),
+        )
         self._encodings = BatchFolders(
             spark,
             f"{path}/encodings",
@@ -158,13 +169,37 @@ class LiveForecasts:
             "forecast_time timestamp_ntz, predicted_flow double",
         )
         self._links, self._weights = checkpoint(links), weights
+        self._edges = None
 
     def __call__(self, flow: DataFrame, batch_id: int) -> None:
-        self._history.apply(flow, batch_id)
+        self._history.apply(self._revised_days(flow, batch_id), batch_id)
         touched = flow.select("sensor").distinct()
-        flows = self._history.rows(before=batch_id + 1).where(is_finite("traffic_flow"))
-        fresh = encode_history(lookup(flows, touched, "sensor", "left_semi"), self._weights)
+        days = lookup(self._history.rows(before=batch_id + 1), touched, "sensor", "left_semi")
+        fresh = encode_stretches(days.withColumn("ends_at", F.array_max("starts")), self._weights)
         unchanged = self._encodings.newest(before=batch_id).join(touched, "sensor", "left_anti")
-        self._encodings.write(unchanged.unionByName(fresh), batch_id)
+        self._encodings.write(unchanged.union(fresh.select(*unchanged.columns)), batch_id)
         encoded = self._encodings.read([batch_id])
-        self.table.write(forecast(encoded, self._links, self._weights), batch_id)
+        edges = self._edges_among(encoded.select("sensor"))
+        self.table.write(forecast_along(encoded, edges, self._weights), batch_id)
+
+    def _revised_days(self, flow: DataFrame, batch_id: int) -> DataFrame:
+        """The finite flows of each sensor and day that the batch touches."""
+        news = F.collect_list(F.expr("struct(window_start AS starts, traffic_flow AS flows)"))
+        revised = flow.groupBy("sensor", F.to_date("window_start").alias("stretch"))
+        stored = self._history.rows(before=batch_id)
+        kept = "filter(arrays_zip(starts, flows), m -> NOT array_contains(new.starts, m.starts))"
+        merged = F.sort_array(F.concat("new", F.coalesce(F.expr(kept), F.array())))
+        return (
+            revised.agg(news.alias("new"))
+            .join(stored, self._DAY, "left")
+            .select(*self._DAY, F.filter(merged, lambda day: is_finite(day["flows"])).alias("day"))
+            .selectExpr(*self._DAY, "day.starts", "day.flows", "size(day) = 0 AS deleted")
+        )
+
+    def _edges_among(self, sensors: DataFrame) -> DataFrame:
+        if self._edges is not None:
+            linked = self._edges.where("src = dst").select("src")
+            if sensors.union(linked).groupBy("sensor").count().where("count = 1").isEmpty():
+                return self._edges
+        self._edges = checkpoint(convolution_weights(sensors, self._links))
+        return self._edges

@@ -17,7 +17,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from kerbflow.functions.times import epoch, period_start, whole_seconds_between
 from kerbflow.operators.flow import FLOW_COLUMNS, WINDOW_MINUTES, direction_totals, with_net_flow
 from kerbflow.operators.readings import plates_in_messages
-from kerbflow.session import is_local, session_settings, shuffle_partitions, side_by_side
+from kerbflow.session import in_own_session, is_local, shuffle_partitions, side_by_side
 from kerbflow.sources.tables import empty_table
 
 log = logging.getLogger(__name__)
@@ -87,18 +87,18 @@ def start_flow_updates(
         finally:
             revisions.unpersist()
 
-    with session_settings(spark, _PROMPT_LATENESS | _state_settings(spark)):
-        return _start(flow.writeStream.outputMode("update").foreachBatch(fan_out), folder, interval)
+    stream = in_own_session(flow, _PROMPT_LATENESS | _state_settings(spark))
+    writer = stream.writeStream.outputMode("update").foreachBatch(fan_out)
+    return start_writing(writer, folder, interval)
 
 
 def start_closed_windows(
     flow: DataFrame, folder: str, table: str, interval: str | None = None
 ) -> StreamingQuery:
     """Append each row of a :func:`running_flow` to a Parquet table once, when it has closed."""
-    spark = flow.sparkSession
-    writer = flow.select(*FLOW_COLUMNS).writeStream.format("parquet").option("path", table)
-    with session_settings(spark, _PROMPT_CLOSING | _state_settings(spark)):
-        return _start(writer.outputMode("append"), folder, interval)
+    settings = _PROMPT_CLOSING | _state_settings(flow.sparkSession)
+    writer = in_own_session(flow.select(*FLOW_COLUMNS), settings).writeStream.outputMode("append")
+    return start_writing(writer.format("parquet").option("path", table), folder, interval)
 
 
 def start_plate_batches(
@@ -110,7 +110,16 @@ def start_plate_batches(
     def deliver(batch: DataFrame, batch_id: int) -> None:
         sink(plates_in_messages(_in_session(spark, batch)), batch_id)
 
-    return _start(messages.writeStream.foreachBatch(deliver), folder, interval)
+    return start_writing(messages.writeStream.foreachBatch(deliver), folder, interval)
+
+
+def start_writing(
+    writer: DataStreamWriter, folder: str, interval: str | None = None
+) -> StreamingQuery:
+    """Start any writer as a query with the checkpoint and the triggers described above."""
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    writer = writer.queryName(f"kerbflow {folder}")
+    return writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(**trigger).start()
 
 
 def follow(query: StreamingQuery, poll_seconds: int = 10) -> None:
@@ -144,12 +153,6 @@ def _state_settings(spark: SparkSession) -> dict[str, str]:
     return {"spark.sql.shuffle.partitions": str(partitions)}
 
 
-def _start(writer: DataStreamWriter, folder: str, interval: str | None) -> StreamingQuery:
-    trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    writer = writer.queryName(f"kerbflow {folder}")
-    return writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(**trigger).start()
-
-
 def _in_session(spark: SparkSession, batch: DataFrame) -> DataFrame:
     """Move a batch out of the query's private session, where adaptive execution may be off."""
     return empty_table(spark, batch.schema.toDDL()).union(batch)

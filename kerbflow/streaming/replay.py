@@ -4,17 +4,20 @@ Lateness depends on what had arrived before, so an archive has to be fed in its
 show what the live job did, or would do under another limit.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from kerbflow.functions.times import epoch, period_start, whole_seconds_between
 from kerbflow.sources.folders import make_folder, move_folder, numbers_in
 from kerbflow.sources.outputs import publish
 from kerbflow.sources.tables import cores_to_fill
+from kerbflow.workspace import stage
 
 DELIVERY_MINUTES = 15
+POLL_INTERVAL = "100 milliseconds"
 
 # Messages compress so well that a row group of the usual size would leave a part to one parser.
 _SMALL_ROW_GROUPS = {"parquet.block.size": 2 * 1024**2}
@@ -62,6 +65,24 @@ class Replay:
         received = F.col("received_at")
         return cls(archive, F.when(received - opened <= closed - received, 1).otherwise(2), folder)
 
+    @classmethod
+    def in_two_parts(cls, archive: DataFrame, folder: str) -> "Replay":
+        """Parts 1 and 2 of an archive without arrival times. Given two rows, neither is empty."""
+        numbered = stage(archive.withColumn("row_no", F.monotonically_increasing_id()))
+        first, last = numbered.agg(F.min("row_no"), F.max("row_no")).first()
+        row = F.col("row_no")
+        is_early = (row == first) | ((row != last) & (row % 2 == 0))
+        return cls(numbered, F.when(is_early, 1).otherwise(2), folder)
+
+    def feed(self, start: Callable[[str], StreamingQuery]) -> None:
+        """Start one query with ``start(interval)``, and give it each part as a batch of its own."""
+        query = start(POLL_INTERVAL)
+        try:
+            for _ in self:
+                query.processAllAvailable()
+        finally:
+            query.stop()
+
     def __iter__(self) -> Iterator[int]:
         if self._resume_at is not None:
             yield self._resume_at

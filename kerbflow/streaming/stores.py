@@ -1,8 +1,9 @@
 """The stores that receive revised flow rows. Each is a sink: call it with a batch and its id."""
 
+from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbflow.functions import vocabulary as terms
@@ -22,35 +23,52 @@ from kerbflow.session import side_by_side
 from kerbflow.sources import line_protocol
 from kerbflow.sources.outputs import newest, publish
 from kerbflow.sources.tables import SCHEMAS, empty_table
-from kerbflow.streaming.tables import BatchFolders, UpsertTable
+from kerbflow.streaming.tables import UNDATED, BatchFolders, UpsertTable
 from kerbflow.workspace import checkpoint
 
 
 def flow_store(spark: SparkSession, path: str) -> UpsertTable:
-    """The flow table, in which a window's latest revision wins. Its ``changes`` are a flow log.
+    """The flow table, in which a window's latest revision wins. Its ``changes`` are a flow log."""
+    return UpsertTable(spark, path, FLOW_SCHEMA, FLOW_KEY, F.to_date("window_start"))
 
-    It grows without end, so it isn't compacted in place but filed by date from time to time.
-    """
-    return UpsertTable(spark, path, FLOW_SCHEMA, FLOW_KEY, compact_every=None)
 
+class PointStore(UpsertTable):
+    """The final point of each tag pair and time, as (longitude, latitude, time_ns, line).
 
-class PointStore:
-    """Line-protocol files for a time-series database, which should load them in batch order."""
+    Its ``log`` is line-protocol files, which a time-series database should load in batch order.
+    The flow rows that can't be points are kept under ``rejected``.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.lines = BatchFolders(spark, path, "line string", "text")
+        schema = "longitude string, latitude string, time_ns bigint, line string"
+        date = F.expr("date_from_unix_date(int(floor(time_ns / 86400e9)))")
+        super().__init__(spark, path, schema, ["longitude", "latitude", "time_ns"], date)
+        self.log = BatchFolders(spark, f"{path}/lines", "line string", "text")
+        self.rejected = UpsertTable(
+            spark, f"{path}/rejected", f"{FLOW_SCHEMA}, reason string", FLOW_KEY
+        )
 
     def __call__(self, flow: DataFrame, batch_id: int) -> None:
-        self.lines.write(line_protocol.to_lines(flow), batch_id)
-
-    def points(self) -> DataFrame:
-        """The final point of each tag pair and time, as (longitude, latitude, time_ns, line)."""
-        return line_protocol.only_points(
-            line_protocol.with_point_key(self.lines.read())
-            .groupBy("longitude", "latitude", "time_ns")
-            .agg(F.max_by("line", "batch_id").alias("line"))
+        side_by_side(
+            flow.sparkSession,
+            lambda: self.apply(line_protocol.to_lines(flow), batch_id),
+            lambda: self._reject(line_protocol.rejected_rows(flow), batch_id),
         )
 
+    def _reject(self, rows: DataFrame, batch_id: int) -> None:
+        if rows.count():
+            self.rejected.apply(rows, batch_id)
+
+    def _logged(self, batch_ids: Sequence[int]) -> DataFrame:
+        points = line_protocol.with_point_key(self.log.read(batch_ids))
+        return points.withColumn("deleted", F.col("line").startswith(line_protocol.NO_FIELDS))
+
+
+def _entry_date() -> Column:
+    """The date in the name of a triple's subject, if that is an entry."""
+    date = F.regexp_extract("subject", terms.ENTRY_INFIX + r"(\d{4}-\d\d-\d\d)T[\d:]{8}$", 1)
+    return F.when(date == "", UNDATED).otherwise(date)
+
 
 class GraphStore:
     """A set of triples: those that it was started from, and those that batches have added.
@@ -59,12 +77,10 @@ class GraphStore:
     by the date of their entry, so a batch compares itself with its own dates, not with all history.
     """
 
-    _UNDATED = "none"
-
     def __init__(self, spark: SparkSession, path: str):
         schema, key = SCHEMAS["store_triples"], ("subject", "predicate")
         self._spark, self._start_path = spark, f"{path}/start"
-        self._entries = UpsertTable(spark, f"{path}/entries", schema, key, compact_every=None)
+        self._entries = UpsertTable(spark, f"{path}/entries", schema, key, _entry_date())
         self._sensors = UpsertTable(spark, f"{path}/sensors", schema, key)
         self._connections = UpsertTable(spark, f"{path}/connections", schema, key)
 
@@ -72,8 +88,7 @@ class GraphStore:
         """Fill a new store with existing triples. A store that has been filled is left alone."""
         if newest(self._spark, self._start_path):
             return
-        date = F.regexp_extract("subject", terms.ENTRY_INFIX + r"(\d{4}-\d\d-\d\d)T[\d:]{8}$", 1)
-        dated = triples.withColumn("entry_date", F.when(date == "", self._UNDATED).otherwise(date))
+        dated = triples.withColumn("entry_date", _entry_date())
         publish(dated.hint("rebalance", "entry_date"), self._start_path, partition_by="entry_date")
 
     def __call__(self, flow: DataFrame, batch_id: int) -> None:
@@ -86,7 +101,7 @@ class GraphStore:
 
     def update_connections(self, link_changes: DataFrame, batch_id: int) -> None:
         """Mirror a batch's (src, dst, deleted) changes to the sensor graph."""
-        added = self._additions(describe_links(link_changes.where("NOT deleted")), [self._UNDATED])
+        added = self._additions(describe_links(link_changes.where("NOT deleted")), [UNDATED])
         removed = describe_links(link_changes.where("deleted")).withColumn("deleted", F.lit(True))
         self._connections.apply(added.union(removed), batch_id)
 
@@ -114,11 +129,11 @@ class GraphStore:
         self._entries.apply(entries.unionByName(not_finite, allowMissingColumns=True), batch_id)
 
     def _register_sensors(self, flow: DataFrame, batch_id: int) -> None:
-        registered = self._started_with([self._UNDATED]).union(self._sensors.rows(before=batch_id))
+        registered = self._started_with([UNDATED]).union(self._sensors.rows(before=batch_id))
         newcomers = checkpoint(unknown_sensors(positioned_sensors(flow), registered))
         if not newcomers.isEmpty():
             described = describe_sensors(newcomers)
-            self._sensors.apply(self._additions(described, [self._UNDATED]), batch_id)
+            self._sensors.apply(self._additions(described, [UNDATED]), batch_id)
 
     def _started_with(self, dates: list[str] | None = None) -> DataFrame:
         schema = SCHEMAS["store_triples"]

@@ -3,23 +3,35 @@
 A batch may run twice and Parquet has no merge. So each batch writes one folder of its own and reads
 only the folders of earlier batches. A replay then finds its folder complete and changes nothing,
 and readers never see a folder that is half written.
+
+Neither the listings nor the folders that a read needs grow with the number of batches: batch
+folders are kept in a tree, and a table folds its older batches into one folder per date.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import islice, takewhile
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from kerbflow.sources.folders import numbers_in
-from kerbflow.sources.outputs import newest, publish
+from kerbflow.sources.folders import matches, numbers_in
+from kerbflow.sources.outputs import COMPLETE_VERSIONS, newest, publish
 from kerbflow.sources.tables import empty_table
 
 COMPACT_EVERY = 30
+# A page holds this many batches, and a book this many pages.
+FAN_OUT = 100
+UNDATED = "none"
+
+
+def batch_folder(path: str, batch_id: int) -> str:
+    """Where a batch lies in the tree under ``path``."""
+    return f"{path}/book={batch_id // FAN_OUT**2}/page={batch_id // FAN_OUT}/batch_id={batch_id}"
 
 
 class BatchFolders:
-    """A folder with a ``batch_id=N`` subfolder for each batch that wrote something."""
+    """A tree with a folder for each batch that wrote something."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str, file_format: str = "parquet"):
         self._spark, self._path, self._schema, self._format = spark, path, schema, file_format
@@ -28,41 +40,65 @@ class BatchFolders:
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Store a batch's rows, unless an earlier attempt already did."""
         if not self._is_complete(batch_id):
-            publish(rows.select(*self.columns), self._folder(batch_id), self._format)
+            publish(rows.select(*self.columns), batch_folder(self._path, batch_id), self._format)
 
-    def batch_ids(self, before: int | None = None) -> list[int]:
-        """The complete batches, oldest first. They run in turn, so only the last can be partial."""
-        found = numbers_in(self._spark, self._path, "batch_id=*")
-        ids = [batch_id for batch_id in found if before is None or batch_id < before]
-        return ids[:-1] if ids and not self._is_complete(ids[-1]) else ids
+    def batch_ids(self, before: int | None = None, after: int | None = None) -> list[int]:
+        """The complete batches between the two, oldest first."""
+        wanted = takewhile(lambda found: after is None or found > after, self._backwards(before))
+        return sorted(wanted)
+
+    def last_id(self, before: int | None = None) -> int | None:
+        """The newest complete batch, if there is one."""
+        return next(self._backwards(before), None)
 
     def read(self, batch_ids: Sequence[int] | None = None) -> DataFrame:
         """The rows of the complete batches among those given, or of all, with ``batch_id``."""
         schema = f"{self._schema}, batch_id bigint"
-        ids = self.batch_ids() if batch_ids is None else batch_ids
-        found = [newest(self._spark, self._folder(batch_id)) for batch_id in ids]
-        folders = [folder for folder in found if folder]
+        folders = self._newest_versions(self.batch_ids() if batch_ids is None else batch_ids)
         if not folders:
             return empty_table(self._spark, schema)
         rows = self._spark.read.load(folders, self._format, schema, basePath=self._path)
-        return rows.drop("version")
+        return rows.select(*self.columns, "batch_id")
 
     def newest(self, before: int | None = None) -> DataFrame:
         """The rows of the last batch, for tables that every batch rewrites whole."""
-        return self.read(self.batch_ids(before)[-1:]).drop("batch_id")
+        return self.read(list(islice(self._backwards(before), 1))).drop("batch_id")
+
+    def _backwards(self, before: int | None) -> Iterator[int]:
+        """The complete batches, newest first. They run in turn, so only the last can be partial."""
+        is_last = True
+        for book in reversed(numbers_in(self._spark, self._path, "book=*")):
+            for page in reversed(numbers_in(self._spark, f"{self._path}/book={book}", "page=*")):
+                folder = f"{self._path}/book={book}/page={page}"
+                for batch_id in reversed(numbers_in(self._spark, folder, "batch_id=*")):
+                    if before is None or batch_id < before:
+                        if not is_last or self._is_complete(batch_id):
+                            yield batch_id
+                        is_last = False
+
+    def _newest_versions(self, batch_ids: Sequence[int]) -> list[str]:
+        """The folders to read, found with one glob per page."""
+        wanted = [batch_folder(self._path, batch_id) for batch_id in batch_ids]
+        if len(wanted) == 1:
+            return list(filter(None, [newest(self._spark, *wanted)]))
+        versions = {}
+        for page in {folder.rpartition("/")[0] for folder in wanted}:
+            for batch_id, version in matches(self._spark, page, f"batch_id=*/{COMPLETE_VERSIONS}"):
+                folder = f"{page}/batch_id={batch_id}"
+                versions[folder] = max(int(version), versions.get(folder, 0))
+        return [f"{folder}/version={versions[folder]}" for folder in wanted if folder in versions]
 
     def _is_complete(self, batch_id: int) -> bool:
-        return newest(self._spark, self._folder(batch_id)) is not None
-
-    def _folder(self, batch_id: int) -> str:
-        return f"{self._path}/batch_id={batch_id}"
+        return newest(self._spark, batch_folder(self._path, batch_id)) is not None
 
 
 class UpsertTable:
     """A table with one row per key, stored as a ``log`` of the changes that each batch made.
 
-    Writing costs only as much as the change. With ``compact_every``, a full copy is written after
-    that many batches, so that a table which every batch reads doesn't get slower with age.
+    Writing costs only as much as the change. After every ``compact_every`` batches, the log's tail
+    is merged into the dates that it touches, and a catalogue notes each date's current folder. A
+    read takes those folders and the short tail since. ``date`` must follow from the key; without
+    it, the table has a single folder.
     """
 
     def __init__(
@@ -71,42 +107,68 @@ class UpsertTable:
         path: str,
         schema: str,
         key: Sequence[str],
-        compact_every: int | None = COMPACT_EVERY,
+        date: Column | None = None,
+        compact_every: int | None = None,
     ):
         self.log = BatchFolders(spark, f"{path}/changes", f"{schema}, deleted boolean")
-        self._copies = BatchFolders(spark, f"{path}/compacted", f"{schema}, deleted boolean")
-        self._key, self._compact_every = list(key), compact_every
+        self._catalogues = BatchFolders(spark, f"{path}/catalogue", "date string, folder string")
+        self._spark, self._path, self._schema = spark, path, schema
+        self._key, self._columns = list(key), self.log.columns[:-1]
+        self._date = F.coalesce(F.lit(date).cast("string"), F.lit(UNDATED))
+        self._compact_every = compact_every or COMPACT_EVERY
 
     def apply(self, changes: DataFrame, batch_id: int) -> None:
         """Upsert one row per key. A row whose optional ``deleted`` is true removes its key."""
         if "deleted" not in changes.columns:
             changes = changes.withColumn("deleted", F.lit(False))
         self.log.write(changes, batch_id)
-        if self._compact_every and len(self._parts(batch_id + 1)[1]) >= self._compact_every:
-            copy = self.rows(batch_id + 1).withColumn("deleted", F.lit(False))
-            self._copies.write(copy, batch_id)
+        compacted_in = self._catalogues.last_id(batch_id + 1)
+        tail = self.log.batch_ids(batch_id + 1, after=compacted_in)
+        if len(tail) >= self._compact_every:
+            self._compact(self._folders(compacted_in), tail)
 
     def changes(self, batch_id: int | None = None) -> DataFrame:
         """What one batch, or every batch, applied, with ``deleted`` and ``batch_id``."""
-        return self.log.read(None if batch_id is None else [batch_id])
+        return self._logged(self.log.batch_ids() if batch_id is None else [batch_id])
 
     def rows(self, before: int | None = None) -> DataFrame:
         """The table as it is now, or as it was before the given batch."""
-        copy_ids, change_ids = self._parts(before)
-        rows = changes = self.log.read(change_ids)
-        if len(change_ids) > 1:
-            values = [column for column in self.log.columns if column not in self._key]
+        compacted_in = self._catalogues.last_id(before)
+        folders = list(self._folders(compacted_in).values())
+        return self._merged(folders, self.log.batch_ids(before, after=compacted_in))
+
+    def _logged(self, batch_ids: Sequence[int]) -> DataFrame:
+        return self.log.read(batch_ids)
+
+    def _folders(self, compacted_in: int | None) -> dict[str, str]:
+        """Each date's folder, relative to the table, as the given compaction left it."""
+        if compacted_in is None:
+            return {}
+        return dict(self._catalogues.read([compacted_in]).drop("batch_id").collect())
+
+    def _merged(self, folders: Sequence[str], tail: Sequence[int]) -> DataFrame:
+        rows = changes = self._logged(tail)
+        if len(tail) > 1:
+            values = [column for column in (*self._columns, "deleted") if column not in self._key]
             rows = changes.groupBy(*self._key).agg(
                 *[F.max_by(column, "batch_id").alias(column) for column in values]
             )
-        if copy_ids:
-            # While the changes are few, this join leaves the large copy unshuffled.
-            unchanged = self._copies.read(copy_ids).join(changes, self._key, "left_anti")
-            rows = rows.unionByName(unchanged, allowMissingColumns=True)
-        return rows.where("NOT deleted").select(*self.log.columns).drop("deleted")
-
-    def _parts(self, before: int | None) -> tuple[list[int], list[int]]:
-        """The newest full copy, if any, and the changes that came after it."""
-        copy_ids = self._copies.batch_ids(before)[-1:]
-        copied_up_to = max(copy_ids, default=-1)
-        return copy_ids, [found for found in self.log.batch_ids(before) if found > copied_up_to]
+        rows = rows.where("NOT deleted").select(*self._columns)
+        if not folders:
+            return rows
+        paths = [f"{self._path}/{folder}" for folder in folders]
+        # While the changes are few, this join leaves the large dates unshuffled.
+        compacted = self._spark.read.schema(self._schema).parquet(*paths)
+        return rows.unionByName(compacted.join(changes, self._key, "left_anti"))
+
+    def _compact(self, folders: dict[str, str], tail: Sequence[int]) -> None:
+        """Rewrite the dates that the tail touches. It counts once the catalogue is written."""
+        touched = self._logged(tail).select(self._date).distinct().collect()
+        outdated = [folders.pop(date) for (date,) in touched if date in folders]
+        merged = self._merged(outdated, tail).withColumn("date", self._date)
+        target = batch_folder(f"{self._path}/dates", tail[-1])
+        written = publish(merged.hint("rebalance", "date"), target, partition_by="date")
+        for (date,) in matches(self._spark, written, "date=*"):
+            folders[date] = f"{written}/date={date}".removeprefix(f"{self._path}/")
+        catalogue = self._spark.createDataFrame(list(folders.items()), "date string, folder string")
+        self._catalogues.write(catalogue.coalesce(1), tail[-1])

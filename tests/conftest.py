@@ -26,14 +26,20 @@ def spark():
     return session
 
 
+def sample_dir(name: str) -> str:
+    if not (folder := os.environ.get("TEST_DATA_DIR")):
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds the sample tables", returncode=4)
+    return f"{folder}/{name}"
+
+
 @pytest.fixture(scope="session")
 def small_dir():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    return sample_dir("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return sample_dir("sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -1,13 +1,16 @@
 """Properties of the physical plans and of the workspace that only matter at scale."""
 
 import re
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
+from kerbflow.operators.triples import stored_history
 from kerbflow.plans import evaluation, features, flows, inputs, links, store, streets
 from kerbflow.session import session_settings, side_by_side
-from kerbflow.workspace import checkpoint, output_folder, shared_folder, stage
+from kerbflow.sources.tables import read_table
+from kerbflow.workspace import checkpoint, output_folder, release, shared_folder, stage
 
 # Plan as for tables that are too large to broadcast.
 LARGE_TABLES = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -43,6 +46,11 @@ def test_connections_take_one_scan_of_the_store(final_plan):
     assert final_plan(store.edge_list).count("store_triples.parquet") == 1
 
 
+def test_history_takes_one_scan_of_the_store_after_the_sample(final_plan):
+    plan = final_plan(lambda *tables: stored_history(read_table(*tables, "store_triples")))
+    assert plan.count("store_triples.parquet") == 1 and plan.count("- Exchange ") <= 4
+
+
 def test_rankings_are_cut_before_the_shuffle(final_plan):
     assert re.search(r"WindowGroupLimit .* 10, Partial", final_plan(flows.top_sensors_by_hour))
 
@@ -73,7 +81,10 @@ def test_a_history_that_is_used_twice_is_scanned_once(final_plan, job):
     ],
     ids=lambda job: job.__name__,
 )
-def test_spatial_joins_are_equi_joins_in_the_jvm(final_plan, job):
+def test_spatial_joins_are_equi_joins_in_the_jvm(spark, final_plan, monkeypatch, job):
+    frame_type = type(spark.range(0))
+    plain = frame_type.checkpoint
+    monkeypatch.setattr(frame_type, "checkpoint", lambda frame: frame.explain() or plain(frame))
     assert not re.search("CartesianProduct|NestedLoop|Python|InArrow", final_plan(job))
 
 
@@ -84,6 +95,16 @@ def test_lineage_is_cut_in_the_shared_folder(spark):
     assert output_folder(spark, "job") != output_folder(spark, "job")
 
 
+def test_only_staged_tables_can_be_released(spark, tmp_path):
+    spark.range(3).write.parquet(f"{tmp_path}/given")
+    given, staged = spark.read.parquet(f"{tmp_path}/given"), stage(spark.range(3))
+    files = [Path(frame.inputFiles()[0].removeprefix("file:")) for frame in (given, staged)]
+    release(given, staged.select("id"))
+    assert [file.exists() for file in files] == [True, True]
+    release(staged, staged)
+    assert [file.exists() for file in files] == [True, False]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

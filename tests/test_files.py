@@ -15,8 +15,8 @@ from kerbflow.plans.links_sql import SENSOR_GRAPH_BUILD
 from kerbflow.sources import geojson, ntriples, prediction_csv, topics
 from kerbflow.sources.flow_table import read_flow, upsert_flow
 from kerbflow.sources.outputs import load, save
-from kerbflow.sources.tables import read_table
-from tests.builders import XSD, at, feature, payload
+from kerbflow.sources.tables import SCHEMAS, read_table
+from tests.builders import XSD, at, feature, payload, write_tables
 from tests.comparison import assert_same_rows, rows_of
 
 
@@ -26,6 +26,15 @@ def test_the_relay_passes_every_record_on_unchanged(spark, data_dir):
     assert all(isinstance(json.loads(text), dict) for text in published["payload"].to_pylist())
 
 
+def test_a_restarted_relay_passes_every_record_on_once(spark, data_dir, empty_dir, tmp_path):
+    twins = write_tables(tmp_path, feed_records=[(None,) * 7] * 2)
+    for tables, runs in ((data_dir, {1, 2}), (twins, {1, 2}), (empty_dir, set())):
+        published = feed.stream_feed_relay(spark, tables).toArrow()
+        records = published.drop_columns(["payload", "run_no"])
+        assert_same_rows(records, read_table(spark, tables, "feed_records"))
+        assert set(published["run_no"].to_pylist()) == runs
+
+
 def test_rows_in_the_shape_of_a_kafka_topic_become_messages(spark):
     text = payload((1.0, 2.0), "Dust in µg", 3, "10:00:00")
     rows = spark.createDataFrame([(text.encode(),)], "value binary").selectExpr(
@@ -42,6 +51,17 @@ def test_no_cut_off_message_passes_for_an_object(spark):
     assert rows_of(parsed.where("is_object OR x IS NOT NULL").select("payload")) == [(text,)]
 
 
+def test_text_after_an_object_cannot_pass_for_its_end(spark):
+    # Made up to close the array that the parser wraps a text in.
+    endings = [',{"x":2}]', ",null] junk", ",{}]", "]", ",{}"]
+    payloads = [('{"x":1,"reading":"Plates In"}' + ending,) for ending in endings]
+    parsed = parse_messages(spark.createDataFrame(payloads, ["payload"]))
+    assert rows_of(parsed.select("is_object", "x")) == [(False, None)] * len(endings)
+    texts = [(feature([[0, 0], [1, 1]]) + ending,) for ending in endings]
+    problems = geojson.parse_features(spark.createDataFrame(texts, ["feature"])).select("problem")
+    assert rows_of(problems) == [("not_object",)] * len(endings)
+
+
 def test_accepted_and_quarantined_messages_add_up(spark, data_dir, sql, tmp_path):
     rejected = feed.message_quarantine(spark, data_dir, str(tmp_path))
     counts = dict(load(spark, f"{tmp_path}/counts").collect())
@@ -107,6 +127,39 @@ def test_a_dump_from_another_tool_loads_or_fails_loudly(spark, tmp_path):
         ntriples.read_dump(spark, str(dump)).collect()
 
 
+def test_an_import_takes_unrelated_statements_and_sets_broken_lines_aside(spark, tmp_path):
+    long = 'a\\"' * 50_000
+    read = {
+        '<s><p>"Zähler"@de-CH.#"made up" .': ("s", "p", "Zähler", "literal", None, "de-CH"),
+        "_:a.b <p> _:c.": ("_:a.b", "p", "_:c", "blank", None, None),
+        r"<\u0020> <> <_:o\U0001F600> .": (" ", "", "_:o😀", "iri", None, None),
+        r'<s> <p> "\t\'\\u0041\uD83D\uDE00" .': ("s", "p", "\t'\\u0041😀", "literal", None, None),
+        f'<s> <p> "{long}"^^<t> .': ("s", "p", 'a"' * 50_000, "literal", "t", None),
+    }
+    broken = {
+        '"s" <p> <o> .': "bad_subject",
+        "<s> _:p <o> .": "bad_predicate",
+        '<s> <p> "cut': "unfinished",
+        "<s> <p> <o o> .": "bad_object",
+        "<s> <p> <o>@de .": "bad_object",
+        r'<s> <p> "\uD800" .': "bad_object",
+        r'<s> <p> "\x" .': "bad_object",
+    }
+    lines = spark.createDataFrame([(line,) for line in [*read, *broken, " # note", ""] * 2], ["line"])
+    imported = ntriples.import_lines(lines, str(tmp_path))
+    assert_same_rows(imported, [(*statement, 2) for statement in read.values()])
+    assert_same_rows(load(spark, f"{tmp_path}/rejected"), [(*row, 2) for row in broken.items()])
+    assert load(spark, f"{tmp_path}/triples").where("datatype IS NULL").count() == 2
+
+
+def test_an_iri_with_forbidden_characters_stays_on_its_line(spark):
+    # Damaged on purpose.
+    triple = ("a\nb", "<p>", '\\ "\r', None)
+    lines = ntriples.to_statements(spark.createDataFrame([triple], SCHEMAS["store_triples"]))
+    assert rows_of(lines) == [(r"<a\u000Ab> <\u003Cp\u003E> <\u005C\u0020\u0022\u000D> .",)]
+    assert rows_of(ntriples.from_statements(lines)) == [triple]
+
+
 @pytest.mark.parametrize("folders", ["", "place_id=*/"], ids=["shared files", "folder per place"])
 def test_exported_streets_are_geojson_that_ingest_can_load(spark, data_dir, tmp_path, folders):
     export = streets.street_network_export(spark, data_dir, str(tmp_path), bool(folders))

@@ -2,9 +2,10 @@
 
 import json
 import math
-from collections import Counter
+from collections import Counter, defaultdict
 from datetime import timedelta
 
+import duckdb
 import numpy as np
 import pytest
 
@@ -12,15 +13,19 @@ from kerbflow.model.weights import load_weights
 from kerbflow.operators.baselines import lag_regression
 from kerbflow.operators.evaluation import draw_sensors, metrics_by_split
 from kerbflow.operators.features import with_split
+from kerbflow.operators.sensor_graph import link_sensors
 from kerbflow.operators.sequences import MODEL_PART_STEPS, held_out_examples
+from kerbflow.operators.triples import known_sensors, stored_connections
 from kerbflow.plans import evaluation, features, forecasts, inputs, live, refresh
 from kerbflow.plans.inputs_sql import CONNECTIONS, FLOW, HISTORY, MESSAGE_RECORDS, PREDICTIONS
 from kerbflow.plans.store_sql import SENSOR_HISTORY
 from kerbflow.sources.outputs import load
 from kerbflow.sources.prediction_csv import read_predictions
 from kerbflow.sources.tables import SCHEMAS
+from kerbflow.streaming.ingest import graph_store
+from kerbflow.workspace import checkpoint
 from tests import brute_force
-from tests.builders import at, logged
+from tests.builders import at, entry_triples, logged, sensor, sensor_triples, write_tables
 from tests.comparison import assert_same_rows, connect, rows_of
 
 SERIES = "SELECT sensor, list(traffic_flow ORDER BY window_start), max(window_start)"
@@ -187,14 +192,60 @@ def test_the_map_between_trainings_matches_a_plain_network(spark, data_dir, sql,
     )
 
 
-def test_a_full_refresh_maps_stored_and_newly_seen_sensors(spark, small_dir):
-    markers = refresh.feed_to_map_refresh(spark, small_dir).collect()
-    expected = connect(small_dir).sql(
+def test_a_full_refresh_relinks_all_sensors_and_maps_their_next_flows(spark, small_dir, tmp_path):
+    silent = (0.000123456789, -41.0)
+    stored = sensor_triples(silent) + entry_triples(silent, at("01:00"), "4.0")
+    tables = write_tables(tmp_path, base=small_dir, store_triples=stored)
+    markers = refresh.feed_to_map_refresh(spark, tables, f"{tmp_path}/out").collect()
+    with_history = connect(tables).sql(
         f"""SELECT sensor FROM ({SENSOR_HISTORY})
         UNION SELECT sensor FROM ({LIVE_SERIES}) WHERE sensor NOT LIKE '%None%'"""
     )
-    assert_same_rows([(row.sensor,) for row in markers], expected.fetchall())
-    assert all(math.isfinite(row.predicted_flow) and row.color for row in markers)
+    assert_same_rows([(row.sensor,) for row in markers], with_history.fetchall())
+
+    triples = graph_store(spark, f"{tmp_path}/out/ingest").triples()
+    names = [name for (name,) in known_sensors(triples).collect()]
+    places = [(name, *map(float, name.split("_")[-2:])) for name in names]
+    sensors = checkpoint(spark.createDataFrame(places, ["sensor", "longitude", "latitude"]))
+    wanted = rows_of(link_sensors(sensors, inputs.street_lines(spark, tables))["src", "dst"])
+    assert any(sensor(*silent) in link for link in wanted)
+    assert_same_rows(stored_connections(triples), wanted)
+
+    refreshed = duckdb.connect().register("store_triples", triples.toArrow())
+    flows = "list(traffic_flow ORDER BY step), max(window_start)"
+    series = refreshed.sql(f"SELECT sensor, {flows} FROM ({SENSOR_HISTORY}) GROUP BY 1").fetchall()
+    saved = load_weights(load(spark, f"{tmp_path}/out/training/model/weights"))
+    assert_same_rows(
+        [(row.sensor, row.predicted_flow) for row in markers],
+        [(row[0], row[4]) for row in expected_forecasts(series, wanted, saved)],
+    )
+
+
+def test_a_backtest_forecasts_each_hour_from_earlier_flows_alone(
+    spark, data_dir, empty_dir, sql, links, weights, tmp_path
+):
+    history = sorted(sql(f"WITH {HISTORY} SELECT window_start, sensor, traffic_flow FROM history"))
+    expected = []
+    for cutoff in {start.replace(minute=0) for start, _, _ in history}:
+        earlier, targets = defaultdict(list), {}
+        for start, name, flow in history:
+            if start < cutoff:
+                earlier[name].append(flow)
+            elif start.replace(minute=0) == cutoff and name in earlier:
+                targets.setdefault(name, (start, flow))
+        series = [(name, flows, cutoff) for name, flows in earlier.items()]
+        rows = [
+            (cutoff, name, count, *targets[name], predicted, earlier[name][-1])
+            for name, count, _, _, predicted in targets and expected_forecasts(series, links, weights)
+            if name in targets
+        ]
+        errors = np.array([(abs(row[5] - row[4]), abs(row[6] - row[4])) for row in rows])
+        expected += [(*row, *errors.mean(axis=0)) for row in rows]
+
+    assert_same_rows(forecasts.forecast_backtest(spark, data_dir, str(tmp_path)), expected)
+    metrics = load(spark, f"{tmp_path}/metrics")["cutoff_time", "model_mae", "last_flow_mae"]
+    assert_same_rows(metrics, {(row[0], *row[-2:]) for row in expected})
+    assert forecasts.forecast_backtest(spark, empty_dir).collect() == []
 
 
 def test_the_target_is_an_input_only_on_request(spark):

@@ -2,14 +2,18 @@
 
 from collections import Counter
 from datetime import datetime, timedelta
+from functools import partial
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from kerbflow.operators import skew
+from kerbflow.operators import instances, skew
 from kerbflow.operators.ordering import first_rows, rank_rows, with_lags
+from kerbflow.operators.triples import stored_flows
 from kerbflow.session import session_settings
+from kerbflow.sources.tables import SCHEMAS
+from tests.builders import EX, XSD, at, entry_triples, sensor
 from tests.comparison import assert_same_rows, rows_of
 
 MANY_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -79,3 +83,31 @@ def test_a_lookup_in_an_aggregate_lets_spark_split_the_crowded_key(spark, capsys
         assert len(joined.collect()) == 100_000
         joined.explain()
     assert "SortMergeJoin(skew=true)" in capsys.readouterr().out
+
+
+def test_a_key_with_few_members_and_many_probes_is_spread_too(spark, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 0)
+    members = spark.range(5).selectExpr("id div 9 AS key", "id AS member")
+    probes = spark.range(300).selectExpr("id div 900 AS key", "id AS probe")
+    joined = skew.blocked_join(members, probes, ["key"], block_rows=5)
+    tasks = Counter(rows_of(joined.select(F.spark_partition_id())))
+    assert tasks.total() == 1500 and max(tasks.values()) < 500
+
+
+def test_a_subject_with_many_values_of_two_properties_is_multiplied_in_many_tasks(
+    spark, monkeypatch
+):
+    monkeypatch.setattr(instances, "blocked_join", partial(skew.blocked_join, block_rows=50))
+    place, flows = (1.0, 2.0), range(300)
+    starts = [at("10:00") + timedelta(minutes=minute) for minute in range(200)]
+    rows = entry_triples(place, starts[0], *map(str, flows)) * 2
+    rows += [(rows[0][0], f"{EX}windowStart", str(start), f"{XSD}dateTime") for start in starts]
+    rows += entry_triples(place, at("09:00"), "7")
+    triples = spark.createDataFrame(rows, SCHEMAS["store_triples"])
+
+    expected = [(start, float(flow)) for start in starts for flow in flows] + [(at("09:00"), 7.0)]
+    assert_same_rows(stored_flows(triples), [(sensor(*place), *row) for row in expected])
+    properties = {name: (EX + name, F.col("object_text")) for name in ("windowStart", "trafficFlow")}
+    (entries,) = instances.read_instances(triples, instances.Shape(f"{EX}TrafficEntry", properties))
+    tasks = Counter(rows_of(entries.select(F.spark_partition_id())))
+    assert max(tasks.values()) < tasks.total() / 3

@@ -1,6 +1,7 @@
 """The streaming sinks across revisions, restarts, crashes and replays. All messages are made up."""
 
 from datetime import timedelta
+from pathlib import Path
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -9,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 
 from kerbflow.model.weights import random_weights
 from kerbflow.operators.triples import stored_connections, stored_flows
+from kerbflow.sources import folders, topics
 from kerbflow.sources.ntriples import to_statements
 from kerbflow.sources.tables import LINE, SCHEMAS
 from kerbflow.streaming.ingest import Ingest, file_flow_by_date
@@ -21,10 +23,11 @@ from kerbflow.streaming.queries import (
     start_closed_windows,
     start_flow_updates,
     start_plate_batches,
+    start_writing,
 )
 from kerbflow.streaming.replay import Replay
 from kerbflow.streaming.stores import GraphStore, PointStore, flow_store
-from kerbflow.streaming.tables import UpsertTable
+from kerbflow.streaming.tables import UpsertTable, batch_folder
 from tests import brute_force
 from tests.builders import at, entry_triples, logged, payload, sensor, sensor_triples, table
 from tests.comparison import assert_same_rows, rows_of
@@ -156,12 +159,21 @@ def test_a_revision_replaces_or_withdraws_a_point(spark, topic):
         payload(B, "In", "NaN", "10:00:10"),
         payload(B, "Out", "NaN", "10:00:10"),
     ).run_flow(store)
-    assert [row.line for row in store.points().collect()] == [
+    assert [row.line for row in store.rows().collect()] == [
         "traffic_flow_data,latitude=10.0,longitude=0.0 "
         "total_plates_in=10,total_plates_out=4.5,traffic_flow=5.5 1747130400000000000"
     ]
 
 
+def test_a_point_beyond_the_range_of_nanoseconds_is_rejected_with_a_reason(spark, topic):
+    store = PointStore(spark, f"{topic.folder}/points")
+    topic.send(payload(A, "In", 1, "10:00:00"), payload(A, "In", 2, "2300-01-01 00:00:00"))
+    topic.run_flow(store)
+    assert store.rows().count() == 1
+    rejected = store.rejected.rows().selectExpr("year(window_start)", "traffic_flow", "reason")
+    assert rows_of(rejected) == [(2300, 2.0, "time_out_of_range")]
+
+
 def test_the_graph_store_gains_only_final_flows_that_it_lacked(spark, topic):
     known = sensor_triples(A) + entry_triples(A, at("10:00"), "3.0")
     store = GraphStore(spark, f"{topic.folder}/graph")
@@ -211,8 +223,8 @@ def test_ingest_keeps_its_stores_in_step_and_revises_links(spark, topic):
         service.flow.rows().dropna().select("sensor", "window_start", "traffic_flow"),
     )
     assert triples.count() == 4 * 3 + 4 * 5 + 2 * 3
-    assert service.points.points().count() == service.flow.rows().count() == 5
-    assert_same_rows(series.points(), service.points.points().select("line"))
+    assert service.points.rows().count() == service.flow.rows().count() == 5
+    assert_same_rows(series.points(), service.points.rows().select("line"))
     assert_same_rows(graph.statements(), to_statements(triples))
 
 
@@ -303,7 +315,8 @@ def test_live_forecasts_combine_fresh_and_stored_encodings(spark, topic):
     )
     for batch in [
         [(A, 1, 0), (A, 5, 1), (B, 2, 0), (B, 9, 1), (C, 4, 1)],
-        [(A, 2, 1), (A, 3, 2), (C, "NaN", 1)],
+        [(A, 2, 1), (C, "NaN", 1)],
+        [(A, 3, 2)],
     ]:
         readings = [payload(place, "In", val, f"10:0{minute}:00") for place, val, minute in batch]
         topic.send(*readings).run_flow(live)
@@ -347,12 +360,86 @@ def test_an_upsert_table_compacts_and_ignores_replays_and_partial_writes(spark,
     apply(0, (1, "old", False), (2, "doomed", False), (3, "lasting", False))
     apply(1, (1, None, False), (2, None, True))
     apply(1, (1, "replayed", False))
-    partial = tmp_path / "changes" / "batch_id=4" / "version=1"
+    partial = Path(batch_folder(f"{tmp_path}/changes", 4)) / "version=1"
     partial.mkdir(parents=True)
     (partial / "part-0.parquet").write_text("cut off by a crash")
     assert_same_rows(upserts.rows(), [(1, None), (3, "lasting")])
 
     apply(4, (2, "back", False))
-    assert (tmp_path / "compacted" / "batch_id=1").exists()
+    assert Path(batch_folder(f"{tmp_path}/dates", 1)).exists()
     assert_same_rows(upserts.rows(), [(1, None), (2, "back"), (3, "lasting")])
     assert upserts.rows(before=1).count() == 3
+
+
+def test_reads_do_not_grow_with_the_batches_and_replays_change_nothing(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("kerbflow.streaming.tables.COMPACT_EVERY", 4)
+    monkeypatch.setattr("kerbflow.streaming.tables.FAN_OUT", 4)
+    flow, listings, locate = flow_store(spark, str(tmp_path)), [], folders._locate
+    monkeypatch.setattr(folders, "_locate", lambda *path: listings.append(path) or locate(*path))
+
+    def apply(batch_id: int, value: float) -> None:
+        minutes = [at("23:57") + timedelta(minutes=batch_id - back) for back in (0, 1)]
+        rows = [logged(A, minute, value) for minute in minutes]
+        flow.apply(spark.createDataFrame(table("flow_log", rows), SCHEMAS["flow_log"]), batch_id)
+
+    costs = []
+    for batch_id in range(26):
+        apply(batch_id, float(batch_id))
+        if batch_id in (9, 25):
+            listings.clear()
+            read = {file.rpartition("/")[0] for file in flow.rows().inputFiles()}
+            costs.append((len(listings), len(read)))
+    assert costs[0] == costs[1] and costs[1][1] == 4
+    assert len(list(tmp_path.glob("dates/**/date=2025-05-13"))) == 1
+
+    for replayed in (23, 25):
+        apply(replayed, -1.0)
+    assert_same_rows(flow.rows().select("traffic_flow"), [(n + 0.0,) for n in [*range(26), 25]])
+
+
+def test_points_and_entries_are_the_same_after_compaction(spark, tmp_path, monkeypatch):
+    def filled(compact_every: int) -> list:
+        monkeypatch.setattr("kerbflow.streaming.tables.COMPACT_EVERY", compact_every)
+        points = PointStore(spark, f"{tmp_path}/{compact_every}/points")
+        graph = GraphStore(spark, f"{tmp_path}/{compact_every}/graph")
+        for batch_id, value in enumerate([1.0, None, 3.0]):
+            rows = [logged(A, at("00:00") + timedelta(minutes=batch_id - n), value) for n in (1, 2)]
+            flow = spark.createDataFrame(table("flow_log", rows), SCHEMAS["flow_log"])
+            points(flow, batch_id)
+            graph(flow, batch_id)
+        return [points.rows(), graph.triples()]
+
+    for compacted, logged_only in zip(filled(2), filled(99)):
+        assert any("/dates/" in file for file in compacted.inputFiles())
+        assert_same_rows(compacted, logged_only)
+
+
+def test_starting_a_query_leaves_the_session_of_its_caller_alone(spark, topic, monkeypatch):
+    monkeypatch.setattr(spark.conf, "set", crash)
+    topic.send(payload(A, "In", 1, "10:00:00")).run_flow(ignore)
+
+
+def test_the_running_relay_feeds_a_reader_and_a_replayed_batch_publishes_nothing(spark, tmp_path):
+    feed, folder = tmp_path / "feed", str(tmp_path)
+    feed.mkdir()
+    records = spark.readStream.schema(SCHEMAS["feed_records"]).parquet(str(feed))
+    flow = flow_store(spark, f"{folder}/flow")
+
+    def relay_and_ingest(name: str) -> None:
+        record = (*A, 2.0, None, "Plates In", "2025-05-13 10:00:00", None)
+        pq.write_table(table("feed_records", [record] * 2), feed / f"{name}.parquet")
+        relay = start_writing(topics.folder_publisher(records, f"{folder}/topic"), folder, "1 second")
+        try:
+            relay.processAllAvailable()
+            messages = topics.read_folder(spark, f"{folder}/topic", streaming=True)
+            reader = start_flow_updates(running_flow(messages), f"{folder}/ingest", [flow.apply])
+            reader.awaitTermination()
+        finally:
+            relay.stop()
+
+    relay_and_ingest("first")
+    # This is the state after a crash between publishing a batch and noting that in the checkpoint.
+    for commit in (tmp_path / "checkpoint" / "commits").iterdir():
+        commit.unlink()
+    relay_and_ingest("second")
+    assert rows_of(flow.changes().select("traffic_flow").sort("batch_id")) == [(4.0,), (8.0,)]
