@@ -94,7 +94,7 @@ def identify_languages(
             F.lit(0.0).alias("score"),
             F.array().cast(_SPANS).alias("spans"),
         )
-    # Broadcasts are pickled by reference to their classes, so the model travels as plain tuples.
+    # A broadcast doesn't bring the code of its classes along, so the model travels as tuples.
     shared = documents.sparkSession.sparkContext.broadcast((model[:-1], tuple(model.alphabet)))
     # Scores take memory for every word and language.
     bytes_at_once = SLICE_BYTES * 8 // max(len(model.languages), 8)

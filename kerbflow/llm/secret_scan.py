@@ -171,7 +171,7 @@ def redact_secrets(documents: DataFrame, findings: DataFrame, marker: str = REDA
     columns = {name: F.col("row")[name] for name in documents.columns}
     for name, changed in (("text", F.col("redacted")), ("n_chars", F.length("redacted"))):
         if name in columns:
-            columns[name] = F.coalesce(changed.cast(documents.schema[name].dataType), columns[name])
+            columns[name] = F.coalesce(changed, columns[name])
     return with_computed_once(rows, "redacted", redacted).select(
         *(column.alias(name) for name, column in columns.items())
     )

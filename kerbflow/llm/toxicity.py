@@ -275,7 +275,7 @@ def _fit_curve(ballots: np.ndarray, toxic: np.ndarray, stiffness: float = 0.1) -
 
 
 def _verdict(documents: DataFrame, model: ToxicityModel) -> Column:
-    # Broadcasts are pickled by reference to their classes, so the model travels as plain tuples.
+    # A broadcast doesn't bring the code of its classes along, so the model travels as tuples.
     shared = documents.sparkSession.sparkContext.broadcast(
         tuple(model._replace(index=tuple(model.index)))
     )

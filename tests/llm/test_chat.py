@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from kerbflow.llm.chat import fold_events, masked_text, parse_turns, render
 from kerbflow.llm.jobs import chat_report
 
-EVENTS = "conv_id bigint, turn bigint, message_id int, seq int, kind string, role string, text string"
+EVENTS = "conv_id long, turn long, message_id int, seq int, kind string, role string, text string"
 
 
 def events(spark, rows):
@@ -41,7 +41,8 @@ def test_deltas_edits_regenerations_and_deletions_fold_into_final_messages(spark
         "<|im_start|>assistant\nhaha 😀<|im_end|>\n"
         "<|im_start|>assistant\nBack<|im_end|>\n"
     )
-    assert [row.formatted[start:][:length] for start, length in row.loss_spans] == ["haha 😀", "Back"]
+    trained = [row.formatted[start:][:length] for start, length in row.loss_spans]
+    assert trained == ["haha 😀", "Back"]
 
 
 def test_random_logs_fold_as_a_plain_replay_does(spark):
@@ -55,7 +56,8 @@ def test_random_logs_fold_as_a_plain_replay_does(spark):
     state = {}
     for *message, _, kind, _, text in log:
         earlier = state.get(tuple(message), "") if kind == "delta" else ""
-        state[tuple(message)] = None if kind == "delete" or earlier is None else earlier + (text or "")
+        is_gone = kind == "delete" or earlier is None
+        state[tuple(message)] = None if is_gone else earlier + (text or "")
     folded = fold_events(events(spark, log + log[:99]), turns_per_part=4).collect()
     assert {(row.conv_id, row.turn, row.message_id): row.text for row in folded} == {
         message: text for message, text in state.items() if text is not None

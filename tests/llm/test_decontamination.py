@@ -69,7 +69,7 @@ def test_prefixes_and_blocks_lose_no_occurrence(spark, containment, block_bytes)
             for doc_id, text in enumerate(texts):
                 for start in range(len(text) - len(window) + 1):
                     there = text[start:]
-                    shared = sum(there[at : at + width] == window[at : at + width] for at in offsets)
+                    shared = sum(there[n : n + width] == window[n : n + width] for n in offsets)
                     if shared >= math.ceil(round(containment * len(offsets), 9)):
                         expected.add((doc_id, str(item_id), start, start + len(window)))
 

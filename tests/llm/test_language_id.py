@@ -57,7 +57,8 @@ def test_spans_follow_passages_and_scripts_but_not_stray_words(spark, model):
     mixed, stray, foreign = sorted(
         identify_languages(documents(spark, list(enumerate(texts))), model).collect()
     )
-    assert mixed.spans == [(2, len(plain) + 1, "plain"), (len(plain) + 3, len(texts[0]) - 1, "harsh")]
+    switch = 2 + len(plain)
+    assert mixed.spans == [(2, switch - 1, "plain"), (switch + 1, len(texts[0]) - 1, "harsh")]
     share = sum(map(str.isalpha, plain)) / sum(map(str.isalpha, texts[0]))
     assert (mixed.lang, mixed.score) == ("plain", pytest.approx(share))
     assert [span.lang for span in stray.spans] == ["plain"]

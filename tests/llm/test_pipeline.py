@@ -24,7 +24,7 @@ def test_each_stage_takes_out_what_was_planted_for_it_and_nothing_else(spark, tm
     columns, dropped = docs.dtypes, []
     for _, apply in corpus_pipeline.STAGES[:-1]:
         before, docs = docs, stage(apply(spark, docs, folder))
-        earlier, later = (Counter(n for (n,) in d.select("doc_id").collect()) for d in (before, docs))
+        earlier, later = (Counter(row.doc_id for row in side.collect()) for side in (before, docs))
         dropped.append(sorted((earlier - later).elements()))
         assert docs.dtypes == columns
     assert dropped == [list(range(200, 230)), [1, 2, 50, 300, 2**63 - 1], [301], []]

@@ -84,4 +84,5 @@ def test_verdicts_agree_with_labels_that_the_model_never_saw(spark, medium_dir):
     labels = read_corpus_table(spark, medium_dir, "labels")
     rows = jobs.quality_verdicts(spark, medium_dir).where("NOT base_failed").join(labels, "doc_id")
     outcomes = Counter((row.quality, row.kept) for row in rows.collect())
-    assert outcomes[1, True] > 99 * outcomes[1, False] and outcomes[0, False] > 9 * outcomes[0, True]
+    assert outcomes[1, True] > 99 * outcomes[1, False]
+    assert outcomes[0, False] > 9 * outcomes[0, True]

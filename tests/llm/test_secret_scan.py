@@ -89,9 +89,10 @@ def test_labelled_findings_teach_what_no_rule_says(spark):
 
     schema = "before string, value string, after string, path string, is_secret boolean"
     unusable = [(None, None, None, None, True), (None, "value", None, None, None)]
-    labelled, held_out = spark.createDataFrame(with_fixtures(60) + unusable, schema), with_fixtures(15)
+    labelled = spark.createDataFrame(with_fixtures(60) + unusable, schema)
+    held_out = with_fixtures(15)
     corpus, _ = planted(spark, held_out)
-    flagged = {row.key.doc_id for row in scan_secrets(corpus, labelled).where("is_secret").collect()}
+    flagged = {row.key.doc_id for row in scan_secrets(corpus, labelled).collect() if row.is_secret}
     secrets = {n for n, finding in enumerate(held_out) if finding[-1]}
     assert secrets <= flagged and len(flagged - secrets) <= 1
 

@@ -24,7 +24,8 @@ def test_keys_that_overflow_continue_clockwise(spark):
     ring = sorted(ring_points(spark, 7, 3).collect(), key=lambda point: point.until)
     positions = dict(keys.select("doc_id", ring_position("doc_id")).collect())
     homes = {n: bisect_left([p.until for p in ring], at) % len(ring) for n, at in positions.items()}
-    queue = sorted(homes, key=lambda n: (ring[homes[n]].replica, ring[homes[n]].shard, positions[n]))
+    turns = {n: (ring[home].replica, ring[home].shard, positions[n]) for n, home in homes.items()}
+    queue = sorted(turns, key=turns.get)
 
     loads, expected = Counter(), {}
     for reach in (1, len(ring)):
@@ -44,7 +45,8 @@ def test_one_more_shard_moves_few_rows_and_with_slack_only_into_itself(spark):
     keys = spark.range(40_000).toDF("doc_id")
 
     def moves(slack: float) -> Counter:
-        before, after = (dict(assign_shards(keys, n, slack=slack)["doc_id", "shard"].collect()) for n in (20, 21))
+        rings = (assign_shards(keys, shards, slack=slack) for shards in (20, 21))
+        before, after = (dict(ring["doc_id", "shard"].collect()) for ring in rings)
         return Counter(after[key] for key in before if before[key] != after[key])
 
     assert moves(0.0).total() < 0.12 * 40_000

@@ -34,7 +34,7 @@ ENCODERS = {path: Encoder(read_definition(path)) for path in LIBRARY}
 CODEC = ByteLevelCodec(read_definition(BYTE_PATH))
 
 FRAGMENTS = [
-    *" \n\t\r.,'!<1aZéΣ漢😀 \u0085 　́\x00\x1c\x7f",
+    *" \n\t\r.,'!<1aZéΣİßǅЖʰ漢😀 \u0085 　́\x00\x1c\x7f",
     *["  ", "\n\n", "'s", "'ll", " the", "ing", "...", "<|endoftext|>", "\x00\n\x7f"],
 ]
 TRICKY_TEXTS = st.lists(
@@ -114,7 +114,8 @@ def test_any_ids_decode_as_in_the_library(spark):
     draw = np.random.default_rng(0)
     lists = [draw.integers(0, top, 40).tolist() for top in (256, 256, 50257)] + [[50256, 60000], []]
     rows = [*enumerate(lists), (8, None), (9, [None, 64])]
-    decoded = chunked_bpe.decode(spark.createDataFrame(rows, "doc_id int, ids array<int>"), BYTE_PATH)
+    encoded = spark.createDataFrame(rows, "doc_id int, ids array<int>")
+    decoded = chunked_bpe.decode(encoded, BYTE_PATH)
     expected = [LIBRARY[BYTE_PATH].decode(ids, skip_special_tokens=False) for ids in lists]
     assert dict(decoded.collect()) == dict(enumerate(expected)) | {8: "", 9: "a"}
 
@@ -193,6 +194,7 @@ def test_no_documents_give_no_tokens(no_documents, tmp_path):
 
 def test_only_empty_texts_give_only_end_ids(spark, tmp_path):
     blank = documents(spark, [(1, None), (2, "")])
-    assert [row.ids for row in chunked_bpe.encode(blank, BYTE_PATH, round_trip=True).take(3)] == [[]] * 2
+    encoded = chunked_bpe.encode(blank, BYTE_PATH, round_trip=True)
+    assert [row.ids for row in encoded.collect()] == [[], []]
     index = write_records(blank, str(tmp_path), WORD_PATH, end_id=2)
     assert read_records(index, str(tmp_path)).collect() == [(1, 0, [2]), (2, 1, [2])]
