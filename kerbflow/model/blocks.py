@@ -1,7 +1,7 @@
 """Cutting the training data into blocks of equal, bounded work.
 
 Sensors are laid out along a space-filling curve, each with its parts from oldest to newest, and
-that line is cut by *load*: steps plus links. A very long history thus fills several blocks in a row.
+that line is cut by *load*: steps plus links. A very long history fills several blocks in a row.
 
 A link between two blocks is kept with its end of lower degree. However many links a hub has into a
 block, that block then sends it one sum and receives one vector.

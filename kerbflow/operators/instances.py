@@ -3,8 +3,8 @@
 One scan and one shuffle by subject serve all classes: each subject gathers its distinct values, and
 gives a row per combination of them. That is a single row unless the store is damaged.
 
-A subject with hundreds of values must neither be gathered nor multiplied in one task. A sample finds
-such subjects beforehand, and their values are joined in blocks instead, with the same result.
+A subject with hundreds of values must neither be gathered nor multiplied in one task. A sample
+finds such subjects beforehand, and their values are joined in blocks instead, with the same result.
 """
 
 from functools import reduce
@@ -19,7 +19,7 @@ from kerbflow.functions.vocabulary import RDF_TYPE
 from kerbflow.operators.skew import blocked_join, sized_for_join
 from kerbflow.workspace import checkpoint
 
-# A subject counts as crowded if this many of its distinct triples are in a sample of one in so many.
+# A subject is crowded if this many of its distinct triples are in a sample of one in so many.
 CROWDED_SAMPLES = 8
 SAMPLE_ONE_IN = 16
 

@@ -21,6 +21,8 @@ _HERE = ("longitude", "latitude")
 _CENTRE = ("centre_lon", "centre_lat")
 _CURVE_NEIGHBOURS = {"two_back": 2, "one_back": 1, "one_ahead": -1, "two_ahead": -2}
 _WHOLE_EARTH_M = 2.1e7
+# A few seekers are bounded by each other and by one in so many of the rest, not by sorting all.
+_GUIDE_ONE_IN = 32
 
 
 def _around_centres(centres: DataFrame, points: DataFrame, reach_m: str | float) -> DataFrame:
@@ -40,11 +42,17 @@ def nearest_neighbours(
     is exact. The bound shrinks where sensors are dense, which keeps the candidates per sensor few
     in a crowd and still reaches across empty land.
     """
-    ranged = checkpoint(_search_radii(sensors, scope))
-    centres = ranged.drop("hidden").withColumnsRenamed(dict(zip(_HERE, _CENTRE)))
-    if seekers is not None:
-        centres = centres.join(seekers, "sensor", "left_semi")
-    others = ranged.where("NOT hidden").selectExpr(*scope, "sensor AS neighbour", *_HERE)
+    if seekers is None:
+        ranged = centres = checkpoint(_search_radii(sensors, scope))
+        others = ranged.where("NOT hidden")
+    else:
+        marked = sensors.join(seekers.selectExpr("sensor", "true AS seeks"), "sensor", "left")
+        guides = marked.where(f"seeks OR xxhash64(sensor) % {_GUIDE_ONE_IN} = 0")
+        ranged = checkpoint(_search_radii(guides, scope))
+        centres = ranged.join(seekers, "sensor", "left_semi")
+        others = sensors.join(ranged.where("hidden"), [*scope, "sensor"], "left_anti")
+    centres = centres.drop("hidden").withColumnsRenamed(dict(zip(_HERE, _CENTRE)))
+    others = others.selectExpr(*scope, "sensor AS neighbour", *_HERE)
     candidates = _around_centres(centres, others, "reach_m").where("sensor != neighbour")
     return (
         with_geodesic(candidates, _CENTRE, _HERE)

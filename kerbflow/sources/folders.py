@@ -51,7 +51,7 @@ def move_folder(spark: SparkSession, source: str, target: str) -> None:
 
 
 class ScratchFolder:
-    """A new folder under a random name. Only such a folder is ever removed, and only by its maker."""
+    """A new folder under a random name. Only such a folder is ever removed, by its maker."""
 
     def __init__(self, spark: SparkSession, parent: str, purpose: str):
         self._spark = spark

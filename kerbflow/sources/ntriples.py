@@ -9,7 +9,14 @@ from kerbflow.operators.triples import TRIPLE_COLUMNS
 from kerbflow.sources.outputs import publish, resolve, save
 from kerbflow.workspace import stage
 
-STATEMENT_COLUMNS = ("subject", "predicate", "object_text", "object_kind", "datatype", "language_tag")
+STATEMENT_COLUMNS = (
+    "subject",
+    "predicate",
+    "object_text",
+    "object_kind",
+    "datatype",
+    "language_tag",
+)
 
 # The characters that a literal can't hold, and how it spells them. The backslash has to go first.
 _NEEDED_ESCAPES = {"\\": "\\\\", '"': '\\"', "\n": "\\n", "\r": "\\r"}

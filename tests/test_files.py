@@ -145,7 +145,8 @@ def test_an_import_takes_unrelated_statements_and_sets_broken_lines_aside(spark,
         r'<s> <p> "\uD800" .': "bad_object",
         r'<s> <p> "\x" .': "bad_object",
     }
-    lines = spark.createDataFrame([(line,) for line in [*read, *broken, " # note", ""] * 2], ["line"])
+    texts = [*read, *broken, " # A made-up dump", ""] * 2
+    lines = spark.createDataFrame([(text,) for text in texts], ["line"])
     imported = ntriples.import_lines(lines, str(tmp_path))
     assert_same_rows(imported, [(*statement, 2) for statement in read.values()])
     assert_same_rows(load(spark, f"{tmp_path}/rejected"), [(*row, 2) for row in broken.items()])

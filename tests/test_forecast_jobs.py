@@ -234,9 +234,10 @@ def test_a_backtest_forecasts_each_hour_from_earlier_flows_alone(
             elif start.replace(minute=0) == cutoff and name in earlier:
                 targets.setdefault(name, (start, flow))
         series = [(name, flows, cutoff) for name, flows in earlier.items()]
+        forecast = expected_forecasts(series, links, weights) if targets else []
         rows = [
             (cutoff, name, count, *targets[name], predicted, earlier[name][-1])
-            for name, count, _, _, predicted in targets and expected_forecasts(series, links, weights)
+            for name, count, _, _, predicted in forecast
             if name in targets
         ]
         errors = np.array([(abs(row[5] - row[4]), abs(row[6] - row[4])) for row in rows])

@@ -107,7 +107,8 @@ def test_a_subject_with_many_values_of_two_properties_is_multiplied_in_many_task
 
     expected = [(start, float(flow)) for start in starts for flow in flows] + [(at("09:00"), 7.0)]
     assert_same_rows(stored_flows(triples), [(sensor(*place), *row) for row in expected])
-    properties = {name: (EX + name, F.col("object_text")) for name in ("windowStart", "trafficFlow")}
+    names = ("windowStart", "trafficFlow")
+    properties = {name: (EX + name, F.col("object_text")) for name in names}
     (entries,) = instances.read_instances(triples, instances.Shape(f"{EX}TrafficEntry", properties))
     tasks = Counter(rows_of(entries.select(F.spark_partition_id())))
     assert max(tasks.values()) < tasks.total() / 3

@@ -371,7 +371,7 @@ def test_an_upsert_table_compacts_and_ignores_replays_and_partial_writes(spark,
     assert upserts.rows(before=1).count() == 3
 
 
-def test_reads_do_not_grow_with_the_batches_and_replays_change_nothing(spark, tmp_path, monkeypatch):
+def test_reads_do_not_grow_with_age_and_replays_change_nothing(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("kerbflow.streaming.tables.COMPACT_EVERY", 4)
     monkeypatch.setattr("kerbflow.streaming.tables.FAN_OUT", 4)
     flow, listings, locate = flow_store(spark, str(tmp_path)), [], folders._locate
@@ -428,7 +428,8 @@ def test_the_running_relay_feeds_a_reader_and_a_replayed_batch_publishes_nothing
     def relay_and_ingest(name: str) -> None:
         record = (*A, 2.0, None, "Plates In", "2025-05-13 10:00:00", None)
         pq.write_table(table("feed_records", [record] * 2), feed / f"{name}.parquet")
-        relay = start_writing(topics.folder_publisher(records, f"{folder}/topic"), folder, "1 second")
+        publisher = topics.folder_publisher(records, f"{folder}/topic")
+        relay = start_writing(publisher, folder, "1 second")
         try:
             relay.processAllAvailable()
             messages = topics.read_folder(spark, f"{folder}/topic", streaming=True)

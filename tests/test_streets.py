@@ -100,7 +100,9 @@ def test_tiles_are_plain_geojson_files_with_every_street_once(spark, data_dir, t
             {
                 "type": "Feature",
                 "id": s.street_id,
-                "properties": dict(u=s.u, v=s.v, key=s.link_key, oneway=s.oneway, length=s.length_m),
+                "properties": dict(
+                    u=s.u, v=s.v, key=s.link_key, oneway=s.oneway, length=s.length_m
+                ),
                 "geometry": {"type": "LineString", "coordinates": list(map(list, s.geometry))},
             }
             for s in members
