@@ -13,6 +13,7 @@ from kerbflow.workspace import release, stage
 
 TREES = 31
 MAX_DEPTH = 7
+MIN_ROWS_PER_CLASS = 100
 MAX_ROWS_PER_CLASS = 25_000
 
 
@@ -37,17 +38,24 @@ def fit_forest(
     """Learn the boolean column ``label``; rows where it is null are ignored.
 
     Equal rows count once, and of each class a fixed random sample of ``max_rows_per_class`` is
-    used, so the forest doesn't depend on repeats or partitioning. If a class has no rows, the
-    forest always names the other one; without any rows it says 1.
+    used, so the forest doesn't depend on repeats or partitioning. A small class is repeated to
+    match the other, so that every tree sees it. If a class has no rows, the forest always names the
+    other one; without any rows it says 1.
     """
     numbers = rows.select(*(F.col(name).cast("double") for name in (label, *features))).dropna()
     distinct = stage(numbers.distinct().withColumn("draw", F.xxhash64(F.lit(seed), "*")))
-    present = {value for (value,) in distinct.select(label).distinct().collect()}
-    if present != {0, 1}:
-        return Forest(["0" if present == {0} else "1"])
+    sizes = distinct.groupBy(label).agg(F.least(F.count("*"), F.lit(max_rows_per_class)))
+    sizes = dict(sizes.collect())
+    if len(sizes) < 2:
+        release(distinct)
+        return Forest(["0" if 0 in sizes else "1"])
 
+    wanted = max(MIN_ROWS_PER_CLASS, *sizes.values())
     negatives, positives = (
-        distinct.where(F.col(label) == value).orderBy("draw").limit(max_rows_per_class)
+        distinct.where(F.col(label) == value)
+        .orderBy("draw")
+        .limit(max_rows_per_class)
+        .withColumn("copy", F.expr(f"explode(sequence(1, {wanted // sizes[value]}))"))
         for value in (0, 1)
     )
     sample = negatives.union(positives).repartition(1).sortWithinPartitions("draw")
