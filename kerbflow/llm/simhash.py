@@ -17,7 +17,7 @@ from kerbflow.llm.corpus import counted, keyed_rows, row_key, whole_text
 from kerbflow.llm.trie_join import BITS, MAX_LEAVES, hamming_links
 from kerbflow.operators.components import component_labels
 from kerbflow.operators.skew import lookup
-from kerbflow.workspace import stage
+from kerbflow.workspace import release, stage
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
@@ -97,10 +97,11 @@ def _with_leaders(
     first = F.min(F.struct(F.expr("key.doc_id IS NULL AS unnamed"), "key")).alias("first")
     distinct = stage(printed.groupBy("fingerprint").agg(first))
 
-    links = stage(hamming_links(distinct.select("fingerprint"), max_distance, max_leaves))
+    links = hamming_links(distinct.select("fingerprint"), max_distance, max_leaves)
     labelled = distinct.join(
         component_labels(links).toDF("fingerprint", "label"), "fingerprint", "left"
     ).withColumn("label", F.coalesce("label", "fingerprint"))
+    release(links)
     leaders = labelled.groupBy("label").agg(F.min("first")["key"].alias("leader"))
     by_fingerprint = lookup(labelled, leaders, "label").select("fingerprint", "leader")
     return lookup(printed, by_fingerprint, "fingerprint")

@@ -4,15 +4,19 @@ Two nodes of equal depth are descended together. Each step adds a differing bit
 is pruned as soon as its differences exceed the budget.
 
 Near the root nearly every pair of nodes is within the budget, so one trie would pair each node with
-thousands of others. But values that differ in at most ``k`` bits agree in one of ``k + 1`` blocks.
-So there is a trie per block, on values rotated to begin with it, and it allows no difference there.
+thousands of others. But values that differ in at most ``k`` bits agree in all but ``k`` of their
+blocks. So there is a trie for each such choice of blocks, which begins with them and allows no
+difference there (Manku, Jain and Das Sarma, 2007). More values get more and narrower blocks, so
+that the nodes below stay small. That changes the work, but not the result.
 
 Spark descends the pairs whose nodes are too large for a task, so a crowded prefix is split however
 crowded it is. Tasks descend the rest, and report only enough links to connect what they found.
 """
 
+import math
 from collections.abc import Iterable, Iterator
 from functools import partial, reduce
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -23,10 +27,12 @@ from kerbflow.llm.batches import bounds_of, portions
 from kerbflow.operators import graph_tasks
 from kerbflow.operators.graph_tasks import lowest_connected
 from kerbflow.session import ship_with_tasks, shuffle_partitions
-from kerbflow.workspace import stage
+from kerbflow.workspace import release, stage
 
 BITS = 64
+MEAN_LEAVES = 1_000
 MAX_LEAVES = 20_000
+MAX_TRIES = 40
 STRIDE_BITS = 6
 PAIRS_AT_ONCE = 100_000
 
@@ -43,17 +49,14 @@ def hamming_links(values: DataFrame, max_distance: int, max_leaves: int = MAX_LE
     """
     if not (0 <= max_distance < BITS and max_leaves >= 2):
         raise ValueError("max_distance must be from 0 to 63, and max_leaves at least 2")
-    depth = BITS // (max_distance + 1)
-    leaves = (
-        values.toDF("value")
-        .selectExpr("value", f"explode(sequence(0, {max_distance})) AS trie")
-        .selectExpr("*", f"(value << trie * {depth}) | (value >>> {BITS} - trie * {depth}) AS path")
-    )
+    depth, paths = _tries(values.count(), max_distance)
+    leaves = values.toDF("value").select("*", F.posexplode(F.array(*paths)).alias("trie", "path"))
     pairs = _nodes(leaves, depth).selectExpr("trie", "node AS low", "node AS high", "size")
 
-    work = []
+    work, staged = [], []
     while True:
         pairs = stage(pairs.where("size > 1"))
+        staged += [pairs, leaves]
         placed = leaves.withColumn("node", _prefix(depth))
         small, large = pairs.where(f"size <= {max_leaves}"), pairs.where(f"size > {max_leaves}")
         work.append(placed.join(_sides(small), ["trie", "node"]).withColumn("depth", F.lit(depth)))
@@ -64,13 +67,34 @@ def hamming_links(values: DataFrame, max_distance: int, max_leaves: int = MAX_LE
         depth += stride
         pairs = _descend(large, _nodes(leaves, depth), stride, max_distance)
 
-    return (
+    links = stage(
         reduce(DataFrame.unionByName, work)
         .select(*_NODE_PAIR, "node", "path", "value")
         .repartition(shuffle_partitions(values.sparkSession), *_NODE_PAIR)
         .sortWithinPartitions(*_NODE_PAIR)
         .mapInArrow(partial(_link_pairs, max_distance, max_leaves), "src bigint, dst bigint")
     )
+    release(*staged)
+    return links
+
+
+def _tries(count: int, max_distance: int) -> tuple[int, list[Column]]:
+    """The depth down to which no difference is allowed, and each trie's ``value`` reordered."""
+    for blocks in range(max_distance + 1, BITS + 1):
+        width = BITS // blocks
+        depth = width * (blocks - max_distance)
+        if count <= MEAN_LEAVES << depth or math.comb(blocks + 1, max_distance) > MAX_TRIES:
+            break
+
+    def path(leading: tuple[int, ...]) -> Column:
+        order = sorted(range(blocks), key=lambda block: block not in leading)
+        moved = [
+            f"(value << {width * block} >>> {BITS - width} << {BITS - width * (place + 1)})"
+            for place, block in enumerate(order)
+        ]
+        return F.expr(" | ".join([*moved, f"(value & {2 ** (BITS % blocks) - 1})"]))
+
+    return depth, list(map(path, combinations(range(blocks), blocks - max_distance)))
 
 
 def _prefix(depth: int) -> Column:

@@ -39,8 +39,15 @@ def test_fingerprints_match_plain_python_however_the_shingles_are_batched(monkey
         assert simhash((text or "").encode()) % 2**64 == plain_fingerprint(text)
 
 
-@pytest.mark.parametrize(("distance", "max_leaves"), [(3, 10_000), (3, 40), (6, 10_000), (0, 9)])
-def test_the_trie_join_connects_what_all_pairs_would(spark, monkeypatch, distance, max_leaves):
+@pytest.mark.parametrize(
+    ("distance", "mean_leaves", "max_leaves"),
+    [(3, 1000, 10_000), (3, 1000, 40), (3, 0, 10_000), (6, 1, 10_000), (0, 1, 9)],
+    ids=["four tries", "crowded nodes", "many tries", "wide budget", "no budget"],
+)
+def test_the_trie_join_connects_what_all_pairs_would(
+    spark, monkeypatch, distance, mean_leaves, max_leaves
+):
+    monkeypatch.setattr(trie_join, "MEAN_LEAVES", mean_leaves)
     monkeypatch.setattr(trie_join, "PAIRS_AT_ONCE", 50)
     monkeypatch.setattr(trie_join, "STRIDE_BITS", 12)
     draw = random.Random(distance)
