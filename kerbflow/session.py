@@ -59,7 +59,8 @@ def in_own_session(frame: DataFrame, settings: Mapping[str, str]) -> DataFrame:
     session = spark.newSession()
     defaults = session.conf.getAll
     for name, value in {**spark.conf.getAll, **settings}.items():
-        if defaults.get(name) != value:
+        is_for_hadoop = not name.startswith("spark.")
+        if defaults.get(name) != value and (is_for_hadoop or session.conf.isModifiable(name)):
             session.conf.set(name, value)
     frame.createGlobalTempView(view)
     try:
