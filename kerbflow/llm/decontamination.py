@@ -19,6 +19,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kerbflow.functions.columns import fence
 from kerbflow.functions.text import ascii_lower
 from kerbflow.llm.corpus import counted, keyed_rows, row_key, whole_text
 from kerbflow.operators.skew import lookup
@@ -29,8 +30,8 @@ SHINGLE_WORDS = 3
 CONTAMINATED_PERCENT = 5
 BLOCK_BYTES = 128 << 20
 
-# All ASCII characters but letters and digits.
-SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
+# All ASCII characters but letters and digits. Listed one by one, Java looks them up in a table.
+SEPARATORS = "".join(f"\\x{code:02X}" for code in range(128) if not chr(code).isalnum())
 
 _COVERED_WORDS = """
     aggregate(
@@ -82,7 +83,7 @@ def contamination(
 
     It is ``contaminated`` if it has such words and they are at least ``percent`` of all.
     """
-    n_words = F.regexp_count(whole_text(), F.lit(f"[^{SEPARATORS}]+")).cast("long")
+    n_words = F.size(_split(whole_text())).cast("long")
     lengths = documents.select(row_key().alias("key"), n_words.alias("n_words"))
     return lookup(lengths, _hits(occurrences).drop("n_words"), "key", "left").select(
         "key.doc_id",
@@ -105,8 +106,12 @@ def _is_contaminated(percent: int) -> Column:
     return 100 * F.col("n_hit") >= percent * F.col("n_words")
 
 
+def _split(text: Column) -> Column:
+    return F.array_remove(F.split(text, f"[{SEPARATORS}]"), "")
+
+
 def _words() -> Column:
-    return F.array_remove(F.split(ascii_lower(whole_text()), f"[{SEPARATORS}]+"), "")
+    return _split(ascii_lower(whole_text()))
 
 
 def _windows(benchmark: DataFrame, window_words: int, containment: float) -> DataFrame:
@@ -127,7 +132,7 @@ def _windows(benchmark: DataFrame, window_words: int, containment: float) -> Dat
 def _document_shingles(documents: DataFrame, widths: list[int]) -> DataFrame:
     """A hashed ``token`` for each position and shingle width, beside the document's words.
 
-    Generated code hands the words on by reference, so they are not copied for each position.
+    Generated code shares the words among a document's rows; they aren't copied for each position.
     """
     tokens = ", ".join(
         f"xxhash64({', '.join(f'get(text, position + {ahead})' for ahead in range(width))})"
@@ -155,16 +160,19 @@ def _join_block(shingles: DataFrame, windows: DataFrame, window_words: int) -> D
         .drop("rarity", "count")
     )
 
-    in_place = " + ".join(
-        f"int({at} <= shingles AND slice(text, start + {at}, width) = slice(words, {at}, width))"
-        for at in range(1, max(window_words - SHINGLE_WORDS, 0) + 2)
-    )
-    return (
+    candidates = (
         shingles.join(F.broadcast(prefixes), "token")
         .withColumn("start", F.expr("position - offset"))
-        .withColumn("stop", F.expr("start + size(words)"))
-        .where(f"IF(start >= 0 AND stop <= size(text), {in_place}, 0) >= needed")
-        .selectExpr("key", "size(text) AS n_words", "item_id", "start", "stop")
+        .withColumns({"stop": F.expr("start + size(words)"), "n_words": F.size("text")})
+        .where("start >= 0 AND stop <= n_words")
+        .withColumn("text", F.expr("slice(text, start + 1, size(words))"))
+    )
+    in_place = "filter(sequence(1, shingles), i -> slice(text, i, width) = slice(words, i, width))"
+    # The fence keeps the comparison out of the loop over all positions, which has to stay small.
+    return (
+        fence(candidates)
+        .where(f"text = words OR (needed < shingles AND size({in_place}) >= needed)")
+        .select("key", "n_words", "item_id", "start", "stop")
     )
 
 
