@@ -6,6 +6,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import AddedToken, Tokenizer
 
 from kerbflow.llm.batches import bounds_of, pieces, utf8_of
@@ -16,6 +17,8 @@ WORDS_PER_CALL = 200
 
 # Separates the words of one call. No word contains it, as texts are cut before such a line break.
 _SEPARATOR = "\x00\n\x7f"
+# Latin, Greek and Cyrillic letters, none of which combines with the one before it.
+_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x500))))
 _PROBE = "It's a b, c. 12 3 . ,  d\n\ne.\nf\tg é 's"
 
 
@@ -52,6 +55,7 @@ class Encoder:
         self._opens_word[[token.content.encode()[0] for token in special]] = False
 
         self.splits_words = self._survives_cutting(special)
+        self._letters = self._spell_letters(special)
         if self.splits_words:
             self.tokenizer.add_special_tokens([AddedToken(_SEPARATOR, normalized=False)])
         self._known_words = self._known_ids = pa.array([], pa.large_binary())
@@ -90,23 +94,35 @@ class Encoder:
         data, bounds = utf8_of(packed)
         return data.view(self.id_type), bounds // self.id_type.itemsize
 
+    def _split(self, text: str) -> list[str]:
+        """What the library hands its model for a text."""
+        if normalizer := self.tokenizer.normalizer:
+            text = normalizer.normalize_str(text)
+        splitter = self.tokenizer.pre_tokenizer
+        return [piece for piece, _ in splitter.pre_tokenize_str(text)] if splitter else [text]
+
+    def _spell_letters(self, special: list[AddedToken]) -> dict[int, str]:
+        """How letters and a leading space reach the model, if a run of them stays one piece."""
+        alone = {letter: self._split(letter) for letter in _LETTERS}
+        spelt = {letter: found[0] for letter, found in alone.items() if len(found) == 1}
+        run, expected = "".join(spelt), "".join(spelt.values())
+        space = "".join(self._split(f" {run}")).removesuffix(expected)
+        is_one_piece = self._split(run) + self._split(f" {run}") == [expected, space + expected]
+        if not is_one_piece or any(token.content.strip().isalpha() for token in special):
+            return {}
+        return str.maketrans(spelt | {" ": space})
+
     def _survives_cutting(self, special: list[AddedToken]) -> bool:
         def words(text: str) -> list[str]:
             data, bounds = utf8_of(pa.array([text]))
             return pieces(data, self.word_bounds(data, bounds)).cast(pa.string()).to_pylist()
 
-        def split(text: str) -> list[str]:
-            if normalizer := self.tokenizer.normalizer:
-                text = normalizer.normalize_str(text)
-            splitter = self.tokenizer.pre_tokenizer
-            return [piece for piece, _ in splitter.pre_tokenize_str(text)] if splitter else [text]
-
         def needs_context(token: AddedToken) -> bool:
             is_cut = len(words(token.content + "a")) > 1
             return is_cut or token.lstrip or token.rstrip or token.single_word
 
-        word_by_word = [*chain.from_iterable(map(split, words(_PROBE)))]
-        return split(_PROBE) == word_by_word and not any(map(needs_context, special))
+        word_by_word = [*chain.from_iterable(map(self._split, words(_PROBE)))]
+        return self._split(_PROBE) == word_by_word and not any(map(needs_context, special))
 
     def _look_up(self, words: pa.Array) -> pa.LargeBinaryArray:
         known = self._known_words
@@ -114,13 +130,29 @@ class Encoder:
             # The words met first are the frequent ones.
             known = known[: len(known) // 2]
         coded = pa.concat_arrays([known, words]).dictionary_encode()
-        new_ids = self._encode_words(coded.dictionary[len(known) :].to_numpy(zero_copy_only=False))
+        new_ids = self._encode_words(coded.dictionary[len(known) :])
         self._known_words = coded.dictionary
         self._known_ids = pa.concat_arrays([self._known_ids[: len(known)], new_ids])
         return self._known_ids.take(coded.indices[len(known) :])
 
-    def _encode_words(self, words: np.ndarray) -> pa.LargeBinaryArray:
-        separator = _SEPARATOR.encode()
+    def _encode_words(self, words: pa.Array) -> pa.LargeBinaryArray:
+        """Words of letters alone go straight to the model, which spares the library most work."""
+        if not (letters := "".join(map(chr, self._letters)).strip()):
+            return self._ask_in_groups(words)
+        texts = words.cast(pa.large_string())
+        is_plain = np.asarray(pc.match_substring_regex(texts, rf"\A ?[{letters}]+\z"))
+        ids = self._ask_model(texts.filter(is_plain)), self._ask_in_groups(words.filter(~is_plain))
+        return pa.concat_arrays(ids).take(np.argsort(np.argsort(~is_plain, kind="stable")))
+
+    def _ask_model(self, words: pa.Array) -> pa.LargeBinaryArray:
+        tokenize, ids, bounds = self.tokenizer.model.tokenize, [], [0]
+        for word in np.asarray(words):
+            ids += [token.id for token in tokenize(word.translate(self._letters))]
+            bounds.append(len(ids))
+        return pieces(np.array(ids, self.id_type), np.array(bounds))
+
+    def _ask_in_groups(self, words: pa.Array) -> pa.LargeBinaryArray:
+        words, separator = np.asarray(words), _SEPARATOR.encode()
         firsts = range(0, len(words), WORDS_PER_CALL)
         ids, _ = self._ask_library(
             [separator.join([*words[first : first + WORDS_PER_CALL], b""]) for first in firsts]
