@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbflow.operators.skew import sized_for_join
-from kerbflow.sources.tables import cores_to_fill
 from kerbflow.workspace import stage
 
 
@@ -20,7 +19,11 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def spread(scan: DataFrame) -> DataFrame:
     """Deal a table out to all cores if it has too few splits; a large one stays where it is."""
-    return scan.repartition(cores) if (cores := cores_to_fill(scan)) else scan
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    if len(scan.inputFiles()) >= cores:
+        return scan
+    splits = scan.select(F.spark_partition_id()).distinct().count()
+    return scan.repartition(cores) if splits < cores else scan
 
 
 def whole_text() -> Column:
