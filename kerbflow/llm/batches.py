@@ -49,6 +49,12 @@ def sliced(
     for batch in batches:
         for rows in portions(byte_sizes(batch[column]), limit):
             yield batch[rows]
+        return_memory()
+
+
+def return_memory() -> None:
+    """Give the system back what Arrow has freed. A worker would keep it even while it is idle."""
+    pa.default_memory_pool().release_unused()
 
 
 def utf8_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -19,7 +19,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbflow.llm.batches import as_lists, bounds_of, byte_sizes, portions, sliced
+from kerbflow.llm.batches import as_lists, bounds_of, byte_sizes, portions, return_memory, sliced
 from kerbflow.llm.chunks import ByteLevelCodec, Chunks, cut_chunks
 from kerbflow.llm.corpus import texts
 from kerbflow.llm.tokenizing import read_definition
@@ -116,6 +116,7 @@ def _unpacked(
         for rows in portions(batch["size"].to_numpy()):
             plain = pa.array(map(decompress, batch["packed"][rows].to_pylist()), pa.large_binary())
             yield codec, batch[rows], cut_chunks(plain, mean_bytes)
+            return_memory()
 
 
 def _encode_shared(

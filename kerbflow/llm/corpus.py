@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from kerbflow.operators.skew import sized_for_join
 from kerbflow.workspace import stage
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``documents``, ``labels``, ``benchmark`` or ``conversations`` from ``data_dir``."""
@@ -13,12 +15,22 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read ``documents``, spread over all cores."""
-    return spread(read_corpus_table(spark, data_dir, "documents"))
+    """Read ``documents`` and :func:`prepare` them."""
+    return prepare(read_corpus_table(spark, data_dir, "documents"))
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Have the session send Python 4 MB at a time, unless it names a size. No result changes.
+
+    Spark's default is 16 times that, and an executor holds several copies of each batch.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, "4m")
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Deal a table out to all cores if it has too few splits; a large one stays where it is."""
+def prepare(scan: DataFrame) -> DataFrame:
+    """:func:`use_small_batches`, and deal a table out to all cores if it has too few splits."""
+    use_small_batches(scan.sparkSession)
     cores = scan.sparkSession.sparkContext.defaultParallelism
     if len(scan.inputFiles()) >= cores:
         return scan

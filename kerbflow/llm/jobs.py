@@ -16,7 +16,13 @@ from pyspark.sql import functions as F
 from kerbflow.functions.columns import with_computed_once
 from kerbflow.llm import chat, chunked_bpe
 from kerbflow.llm.batches import sliced
-from kerbflow.llm.corpus import is_held_out, read_corpus_table, read_documents, texts
+from kerbflow.llm.corpus import (
+    is_held_out,
+    read_corpus_table,
+    read_documents,
+    texts,
+    use_small_batches,
+)
 from kerbflow.llm.decontamination import contamination, find_occurrences
 from kerbflow.llm.language_id import fit_languages, identify_languages
 from kerbflow.llm.quality import assess_quality
@@ -42,6 +48,7 @@ def token_records(
     end_id: int = 2,
 ) -> DataFrame:
     """Write all documents as token records, read the files back, and checksum each one's ids."""
+    use_small_batches(spark)
     folder = output_folder(spark, "token_records", output_dir)
     documents = read_corpus_table(spark, data_dir, "documents")
     index = write_records(documents, folder, tokenizer_file(WORD_TOKENIZER, tokenizer_dir), end_id)
