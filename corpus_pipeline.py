@@ -7,7 +7,7 @@ is an empty one throughout, and a table without rows passes through every stage.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbflow.llm.corpus import read_corpus_table, spread
+from kerbflow.llm.corpus import prepare, read_corpus_table
 from kerbflow.llm.decontamination import drop_contaminated, find_occurrences
 from kerbflow.llm.jobs import checked_encoding, toxicity_model
 from kerbflow.llm.secret_scan import redact_secrets, scan_secrets
@@ -18,28 +18,28 @@ from kerbflow.workspace import release, stage
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that their nearest labelled examples make more likely toxic than not."""
-    return drop_toxic(spread(docs), toxicity_model(spark, sf_dir))
+    return drop_toxic(prepare(docs), toxicity_model(spark, sf_dir))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the row with the smallest id of each group of SimHash near duplicates."""
-    return drop_near_duplicates(spread(docs))
+    return drop_near_duplicates(prepare(docs))
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents of which a twentieth or more is benchmark text."""
     benchmark = read_corpus_table(spark, sf_dir, "benchmark")
-    return drop_contaminated(docs, find_occurrences(spread(docs), benchmark))
+    return drop_contaminated(docs, find_occurrences(prepare(docs), benchmark))
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each secret with a marker. No document is dropped."""
-    return redact_secrets(docs, scan_secrets(spread(docs)))
+    return redact_secrets(docs, scan_secrets(prepare(docs)))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each row its token ids, with checksums of the ids and of their decoded text."""
-    return checked_encoding(spread(docs))
+    return checked_encoding(prepare(docs))
 
 
 STAGES = [
