@@ -42,10 +42,10 @@ RULES = (
     Rule("length", "n_words < 10", "n_words >= 50"),
     Rule("word_length", "word_length NOT BETWEEN 2 AND 15", "word_length BETWEEN 3 AND 10"),
     Rule("symbols", "n_symbols > 0.25 * n_words", "n_symbols < 0.05 * n_words"),
-    Rule("letters", "n_letters < 0.75 * word_chars", "n_letters > 0.9 * word_chars"),
+    Rule("noise", "noise_chars > 0.2 * word_chars", "noise_chars < 0.05 * word_chars"),
     Rule("plain_words", "n_plain_words < 0.6 * n_words", "n_plain_words > 0.8 * n_words"),
     Rule("letterless_words", "n_letterless > 0.3 * n_words", "n_letterless < 0.1 * n_words"),
-    Rule("capitals", "n_capitals > 0.5 * n_letters", "n_capitals < 0.15 * n_letters"),
+    Rule("capitals", "n_capitals > 0.4 * word_chars", "n_capitals < 0.15 * word_chars"),
     Rule("sentences", "sentence_words NOT BETWEEN 2.5 AND 100", "sentence_words BETWEEN 5 AND 40"),
     Rule("duplicate_lines", "n_dup_lines > 0.3 * n_lines", "n_dup_lines < 0.1 * n_lines"),
     Rule("repeats", "n_repeat_words > 0.2 * n_words", "n_repeat_words < 0.1 * n_words"),
@@ -53,7 +53,7 @@ RULES = (
     Rule("vocabulary", "n_distinct < pow(n_words, 0.65)", "n_distinct > pow(n_words, 0.75)"),
 )
 
-_WHITE_SPACE = r"\x20\x09-\x0D"
+_WHITE_SPACE = r" \t\n\x0B\f\r"
 # Letters, perhaps joined by hyphens or apostrophes, with ordinary punctuation around them.
 _PLAIN_WORD = r""" [("'\p{Pi}¿¡]?\p{L}[\p{L}\p{M}'’-]*+[)"\p{Pf}]?[.,;:!?]?[)"'\p{Pf}]?(?= )"""
 _LETTERLESS_WORD = r" [^ \p{L}]++(?= )"
@@ -105,15 +105,17 @@ def assess_quality(
 
 def text_signals(documents: DataFrame) -> DataFrame:
     """What the rules vote on: counts over each whole text. Words are separated by ASCII space."""
-    words = F.array_remove(F.split("text", f"[{_WHITE_SPACE}]+"), "")
+    words = F.array_remove(F.split("text", f"[{_WHITE_SPACE}]"), "")
     lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(f"[^{_WHITE_SPACE}]"))
     frame = with_computed_once(texts(documents), "words", words)
     frame = with_computed_once(frame, "lines", lines)
     frame = with_computed_once(frame, "spaced", F.expr("concat_ws(' ', '', words, '')"))
-    frame = _with_repeat_starts(frame)
+    # Little is left of prose without its plain words, so most patterns are cheap to count there.
+    frame = with_computed_once(frame, "odd", F.regexp_replace("spaced", _PLAIN_WORD, ""))
+    frame = _with_repeat_starts(frame.drop("text"))
 
-    def matches(pattern: str) -> Column:
-        return F.regexp_count("spaced", F.lit(pattern))
+    def matches(pattern: str, column: str = "odd") -> Column:
+        return F.regexp_count(column, F.lit(pattern))
 
     counts = {
         "n_words": F.size("words"),
@@ -127,11 +129,11 @@ def text_signals(documents: DataFrame) -> DataFrame:
         ),
         "n_lines": F.size("lines"),
         "n_distinct": F.size(F.array_distinct("words")),
-        "n_letters": F.length(F.regexp_replace("spaced", r"[^\p{L}\p{M}]+", "")),
-        "n_capitals": matches(r"\p{Lu}"),
-        "n_plain_words": matches(_PLAIN_WORD),
+        "noise_chars": F.length(F.regexp_replace("odd", r"[\p{L}\p{M} ]+", "")),
+        "n_capitals": matches(r"\p{Lu}", "spaced"),
+        "n_plain_words": F.size("words") + 1 - matches(" "),
         "n_letterless": matches(_LETTERLESS_WORD),
-        "n_sentences": matches(r"[.!?] "),
+        "n_sentences": matches(r"[.!?] ", "spaced"),
     }
     return frame.select(
         "doc_id", *(count.cast("long").alias(name) for name, count in counts.items())
@@ -174,17 +176,27 @@ def fit_label_model(
 def _with_repeat_starts(frame: DataFrame) -> DataFrame:
     """Add ``starts``: the ascending positions of the word windows that occur again in the text.
 
-    Sorting brings equal windows together. Texts whose window hashes all differ are spared the sort.
+    Sorting numbers that hold a window's hash and its position finds the suspects cheaply. Only
+    those are then sorted by their words, which settles the matter exactly.
     """
-    count = f"(size(words) - {REPEAT_WORDS - 1})"
-    hashed = ", ".join(f"words[i + {ahead}]" for ahead in range(REPEAT_WORDS))
-    windows = f"""
-        CASE WHEN {count} > 1 AND {count} > size(array_distinct(
-            transform(sequence(0, {count} - 1), i -> xxhash64({hashed}))))
-        THEN sort_array(transform(sequence(0, {count} - 1), i -> struct(
-            xxhash64({hashed}) AS hash, slice(words, i + 1, {REPEAT_WORDS}) AS words, i AS start)))
-        ELSE array() END"""
-    equals = "(w.hash = get(windows, {0}).hash AND w.words = get(windows, {0}).words)"
-    repeated = f"filter(windows, (w, i) -> {equals.format('i - 1')} OR {equals.format('i + 1')})"
-    frame = with_computed_once(frame, "windows", F.expr(windows))
-    return with_computed_once(frame, "starts", F.expr(f"sort_array({repeated}.start)"))
+
+    def window(start: str) -> str:
+        return ", ".join(f"words[{start} + {ahead}]" for ahead in range(REPEAT_WORDS))
+
+    def with_twins(name: str, same: str) -> str:
+        before, after = (same.format("item", f"get({name}, i {side} 1)") for side in "-+")
+        return f"filter({name}, (item, i) -> {before} OR {after})"
+
+    last = f"size(words) - {REPEAT_WORDS}"
+    same_hash = with_twins("hashed", "({} ^ {}) >> 32 = 0")
+    steps = {
+        "hashed": f"""transform(IF({last} > 0, sequence(0, {last}), array()),
+            i -> (bigint(hash({window("i")})) << 32) | i)""",
+        "suspects": f"""transform(transform({same_hash}, item -> int(item & {2**32 - 1})),
+            i -> struct(concat_ws(' ', {window("i")}) AS text, i AS start))""",
+        "starts": with_twins("suspects", "{}.text = {}.text") + ".start",
+    }
+    for name, values in steps.items():
+        frame = with_computed_once(frame, "unsorted", F.expr(values))
+        frame = with_computed_once(frame, name, F.sort_array("unsorted")).drop("unsorted")
+    return frame
