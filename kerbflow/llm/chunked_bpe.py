@@ -26,6 +26,8 @@ from kerbflow.llm.tokenizing import read_definition
 from kerbflow.workspace import stage
 
 MEAN_CHUNK_BYTES = 1024
+# Repairing and decoding need several arrays with a number per token.
+TEXT_BYTES_AT_ONCE = 1 << 20
 
 
 def encode(
@@ -113,7 +115,7 @@ def _unpacked(
     codec, decompress = None, zstandard.ZstdDecompressor().decompress
     for batch in batches:
         codec = codec or ByteLevelCodec(definition)
-        for rows in portions(batch["size"].to_numpy()):
+        for rows in portions(batch["size"].to_numpy(), TEXT_BYTES_AT_ONCE):
             plain = pa.array(map(decompress, batch["packed"][rows].to_pylist()), pa.large_binary())
             yield codec, batch[rows], cut_chunks(plain, mean_bytes)
             return_memory()

@@ -129,11 +129,20 @@ class Encoder:
         while len(known) > REMEMBERED_WORDS or known.nbytes > REMEMBERED_BYTES:
             # The words met first are the frequent ones.
             known = known[: len(known) // 2]
-        coded = pa.concat_arrays([known, words]).dictionary_encode()
-        new_ids = self._encode_words(coded.dictionary[len(known) :])
-        self._known_words = coded.dictionary
-        self._known_ids = pa.concat_arrays([self._known_ids[: len(known)], new_ids])
-        return self._known_ids.take(coded.indices[len(known) :])
+        coded = words.dictionary_encode()
+        # Looking the known words up among these, and not the reverse, keeps the hash table small.
+        met_again = pc.index_in(known, coded.dictionary)
+        places = np.full(len(coded.dictionary), -1)
+        places[met_again.drop_null().to_numpy()] = np.flatnonzero(met_again.is_valid())
+        new = np.flatnonzero(places < 0)
+        places[new] = len(known) + np.arange(len(new))
+
+        new_words = coded.dictionary.take(new)
+        self._known_words = pa.concat_arrays([known, new_words])
+        self._known_ids = pa.concat_arrays(
+            [self._known_ids[: len(known)], self._encode_words(new_words)]
+        )
+        return self._known_ids.take(places).take(coded.indices)
 
     def _encode_words(self, words: pa.Array) -> pa.LargeBinaryArray:
         """Words of letters alone go straight to the model, which spares the library most work."""
