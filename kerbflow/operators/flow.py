@@ -71,10 +71,13 @@ def current_windows(log: DataFrame) -> DataFrame:
 
 
 def compact_log(log: DataFrame) -> DataFrame:
-    """:func:`current_windows`, with each window's number of ``revisions``."""
-    return log.groupBy(*FLOW_KEY).agg(
-        *_latest_revision(), F.count_distinct("batch_id").alias("revisions")
-    )
+    """:func:`current_windows`, with each window's number of ``revisions``.
+
+    A distinct count would shuffle the log twice. The set that stands in for it is small, as only
+    the batches that ran while a window was open can have revised it.
+    """
+    revisions = F.size(F.collect_set("batch_id")).cast("long")
+    return log.groupBy(*FLOW_KEY).agg(*_latest_revision(), revisions.alias("revisions"))
 
 
 def merge_flow(stored: DataFrame, incoming: DataFrame) -> DataFrame:
