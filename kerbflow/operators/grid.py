@@ -1,22 +1,26 @@
 """The join of points with the boxes around them, on which the other spatial joins are built."""
 
+from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbflow.functions.geo import BOX_COLUMNS
-from kerbflow.operators.skew import BLOCK_ROWS, blocked_join
+from kerbflow.operators.skew import BLOCK_ROWS, MAX_BROADCAST_ROWS, blocked_join
+
+# The cells of this many boxes can be broadcast, as a box touches at most nine.
+MAX_RARE_BOXES = MAX_BROADCAST_ROWS // 9
 
 _CELL = ("_level", "_cell_x", "_cell_y")
 _SMALLEST_SIDE_DEGREES = 1e-11
 
 
 class BoxGrid(NamedTuple):
-    """Boxes, each filed under the grid ``cells`` that it touches, and the ``levels`` in use."""
+    """Boxes, each filed under the grid ``cells`` that it touches, and how many each level has."""
 
     cells: DataFrame
-    levels: list[int]
+    levels: dict[int, int]
 
 
 def points_in_boxes(points: DataFrame, boxes: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
@@ -38,7 +42,7 @@ def file_boxes(boxes: DataFrame) -> BoxGrid:
     """The half of :func:`points_in_boxes` that can be stored if the boxes don't change."""
     side = f"greatest(max_lon - min_lon, max_lat - min_lat, {_SMALLEST_SIDE_DEGREES})"
     levelled = boxes.selectExpr("*", f"int(ceil(log(4, {side} / 2))) AS _level")
-    levels = sorted(level for (level,) in levelled.select("_level").distinct().collect())
+    levels = dict(levelled.groupBy("_level").count().collect())
     cells = levelled.selectExpr(
         "*", f"explode(sequence({_cell('min_lon')}, {_cell('max_lon')})) AS _cell_x"
     ).selectExpr("*", f"explode(sequence({_cell('min_lat')}, {_cell('max_lat')})) AS _cell_y")
@@ -48,15 +52,34 @@ def file_boxes(boxes: DataFrame) -> BoxGrid:
 def points_in_grid(points: DataFrame, grid: BoxGrid, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """The other half: join points to boxes that are filed already."""
     point_cells = points.withColumn(
-        "_level", F.explode(F.lit(grid.levels).cast("array<int>"))
+        "_level", F.explode(F.lit(sorted(grid.levels)).cast("array<int>"))
     ).selectExpr("*", f"{_cell('longitude')} AS _cell_x", f"{_cell('latitude')} AS _cell_y")
     shared = [column for column in points.columns if column in grid.cells.columns]
     return (
-        blocked_join(point_cells, grid.cells, [*shared, *_CELL], block_rows)
+        blocked_join(_thinned(point_cells, grid), grid.cells, [*shared, *_CELL], block_rows)
         .where("longitude BETWEEN min_lon AND max_lon AND latitude BETWEEN min_lat AND max_lat")
         .drop(*_CELL, *BOX_COLUMNS)
     )
 
 
+def _thinned(point_cells: DataFrame, grid: BoxGrid) -> DataFrame:
+    """On the rare levels of a large grid, drop the points whose cell has no box.
+
+    A few boxes of an unusual size would otherwise have every point shuffled once more.
+    """
+    by_rarity = sorted(grid.levels, key=grid.levels.get)
+    so_far = accumulate(map(grid.levels.get, by_rarity))
+    rare = [level for level, boxes in zip(by_rarity, so_far) if boxes <= MAX_RARE_BOXES]
+    if len(rare) in (0, len(by_rarity)):
+        return point_cells
+    is_rare = F.col("_level").isin(rare)
+    occupied = grid.cells.where(is_rare).select(*_CELL, F.lit(True).alias("_occupied")).distinct()
+    return (
+        point_cells.join(F.broadcast(occupied), list(_CELL), "left")
+        .where(F.col("_occupied") | ~is_rare)
+        .select(*point_cells.columns)
+    )
+
+
 def _cell(degrees: str) -> str:
     return f"floor({degrees} / pow(4, _level))"

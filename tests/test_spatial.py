@@ -41,8 +41,12 @@ def street_frame(spark, lines: list):
     return spark.createDataFrame(list(enumerate(lines)), f"street_id bigint, geometry {LINE}")
 
 
+@pytest.mark.parametrize("rare_boxes", [40, 10_000], ids=["large grid", "small grid"])
 @pytest.mark.parametrize("block_rows", [7, 10_000], ids=["crowded cells", "plain"])
-def test_box_join_meets_each_pair_once_whatever_the_box_size(spark, block_rows):
+def test_box_join_meets_each_pair_once_whatever_the_box_size(
+    spark, monkeypatch, block_rows, rare_boxes
+):
+    monkeypatch.setattr("kerbflow.operators.grid.MAX_RARE_BOXES", rare_boxes)
     places, draw = uneven_map(1, 150), random.Random(1)
     boxes = []
     for number in range(120):
