@@ -26,6 +26,7 @@ RESTARTING_KINDS = ("message", "edit", "regenerate", "delete")
 
 _PART = ("conv_id", "part")
 _MESSAGE = (*_PART, "turn", "message_id")
+_ONE_PART = "min(part) <=> max(part) AND count(part) IN (0, count(*))"
 
 
 def fold_events(events: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
@@ -40,7 +41,7 @@ def fold_events(events: DataFrame, turns_per_part: int = TURNS_PER_PART) -> Data
     log = (
         events.select("conv_id", "turn", "message_id", "seq", "kind", "role", "text")
         .where(is_delta | F.col("kind").isin(*RESTARTING_KINDS))
-        .withColumns({"part": F.expr(f"turn div {turns_per_part}"), "is_delta": is_delta})
+        .withColumns({"part": _part(turns_per_part), "is_delta": is_delta})
         .repartition(*_PART)
         .distinct()
     )
@@ -61,6 +62,17 @@ def fold_events(events: DataFrame, turns_per_part: int = TURNS_PER_PART) -> Data
     )
 
 
+def sole_parts(events: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
+    """The ``conv_id`` and ``part`` of each conversation that has only one part. Reads no text."""
+    return (
+        events.select("conv_id", _part(turns_per_part).alias("part"))
+        .groupBy("conv_id")
+        .agg(F.min("part").alias("part"), F.expr(f"{_ONE_PART} AS is_sole"))
+        .where("is_sole")
+        .select(*_PART)
+    )
+
+
 def render(messages: DataFrame, trained_roles: Sequence[str] = TRAINED_ROLES) -> DataFrame:
     """Each ``part`` of a conversation as ``formatted`` text, with the ``loss_spans`` to train on.
 
@@ -112,3 +124,7 @@ def escape(text: Column) -> Column:
 def unescape(text: Column) -> Column:
     """Undo :func:`escape`."""
     return F.regexp_replace(text, r"<\\(\\*+)\|", "<$1|")
+
+
+def _part(turns_per_part: int) -> Column:
+    return F.expr(f"turn div {turns_per_part}")

@@ -5,17 +5,13 @@ Reports carry checksums in place of bulky outputs, so that two runs are cheap to
 
 import zlib
 from collections.abc import Iterable, Iterator
-from hashlib import sha256
-from itertools import groupby, islice
-from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbflow.functions.columns import with_computed_once
 from kerbflow.llm import chat, chunked_bpe
-from kerbflow.llm.batches import sliced
+from kerbflow.llm.chat_checksums import conversation_checksums
 from kerbflow.llm.corpus import (
     is_held_out,
     read_corpus_table,
@@ -166,26 +162,8 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def chat_report(events: DataFrame, turns_per_part: int = chat.TURNS_PER_PART) -> DataFrame:
     """Format an event log, read it back, and checksum each conversation's turns and loss mask."""
-    formatted, spans = F.col("formatted"), F.col("loss_spans")
     rendered = chat.render(chat.fold_events(events, turns_per_part))
-    parts = with_computed_once(rendered, "turns", chat.parse_turns(formatted)).select(
-        F.col("conv_id").cast("long"),
-        "part",
-        F.size("turns").alias("n_turns"),
-        F.expr(r"array_join(transform(turns, t -> t.role || '\n' || t.text || '\n'), '') AS turns"),
-        chat.masked_text(formatted, spans).alias("masked"),
-        F.length(formatted).alias("chars"),
-    )
-    # A checksum can only be taken in order, so the parts of a conversation stream through one task.
-    return (
-        parts.repartition("conv_id")
-        .sortWithinPartitions("conv_id", F.asc_nulls_last("part"))
-        .mapInArrow(
-            _checksum_conversations,
-            "conv_id bigint, n_turns bigint, turns_sha256 string, loss_chars bigint, "
-            "loss_sha256 string, formatted_chars bigint",
-        )
-    )
+    return conversation_checksums(rendered, chat.sole_parts(events, turns_per_part))
 
 
 def _checksum_ids(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -196,30 +174,3 @@ def _checksum_ids(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             .append_column("n_tokens", pa.array(map(len, lists), pa.int64()))
             .append_column("ids_crc32", pa.array(map(zlib.crc32, lists), pa.int64()))
         )
-
-
-def _checksum_conversations(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    parts = (part for batch in sliced(batches, "turns") for part in batch.to_pylist())
-    reports = (_conversation_report(*group) for group in groupby(parts, itemgetter("conv_id")))
-    while some := list(islice(reports, 10_000)):
-        batch = pa.RecordBatch.from_pylist(some)
-        yield batch.set_column(0, "conv_id", batch["conv_id"].cast(pa.int64()))
-
-
-def _conversation_report(conv_id: int | None, parts: Iterable[dict]) -> dict:
-    turns, masked = sha256(), sha256()
-    n_turns = loss_chars = formatted_chars = 0
-    for part in parts:
-        turns.update(part["turns"].encode())
-        masked.update(part["masked"].encode())
-        n_turns += part["n_turns"]
-        loss_chars += len(part["masked"])
-        formatted_chars += part["chars"]
-    return {
-        "conv_id": conv_id,
-        "n_turns": n_turns,
-        "turns_sha256": turns.hexdigest(),
-        "loss_chars": loss_chars,
-        "loss_sha256": masked.hexdigest(),
-        "formatted_chars": formatted_chars,
-    }

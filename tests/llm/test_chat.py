@@ -5,7 +5,7 @@ from hashlib import sha256
 
 from pyspark.sql import functions as F
 
-from kerbflow.llm.chat import fold_events, masked_text, parse_turns, render
+from kerbflow.llm.chat import fold_events, masked_text, parse_turns, render, sole_parts
 from kerbflow.llm.jobs import chat_report
 
 EVENTS = "conv_id long, turn long, message_id int, seq int, kind string, role string, text string"
@@ -92,6 +92,19 @@ def test_a_long_conversation_is_reported_alike_in_any_parts(spark):
         assert chat_report(events(spark, log), turns_per_part).collect() == [expected]
 
 
+def test_conversations_of_one_part_are_reported_as_if_they_were_streamed(spark):
+    turns = {1: [0, 1, 2], 2: [3, 4], 3: [0, None], 4: [None], 5: [8, 9], None: [0, 1]}
+    log = [
+        (conv_id, turn, 0, 0, "message", "assistant" if turn else "user", f"é<|{turn}")
+        for conv_id in turns
+        for turn in turns[conv_id]
+    ]
+    sole = sole_parts(events(spark, log), 4).collect()
+    assert set(sole) == {(1, 0), (4, None), (5, 2), (None, 0)}
+    in_place, streamed = (set(chat_report(events(spark, log), n).collect()) for n in (4, 1))
+    assert in_place == streamed and len(streamed) == len(turns)
+
+
 def test_formatting_takes_one_shuffle_and_copes_with_no_events(spark, capsys):
     render(fold_events(events(spark, []))).explain()
     assert capsys.readouterr().out.count("Exchange") == 1
