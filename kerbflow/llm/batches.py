@@ -6,6 +6,7 @@ Lists of varying length are kept flat, beside their *bounds*: list ``i`` runs fr
 
 from collections.abc import Iterable, Iterator
 from itertools import pairwise
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +14,8 @@ import pyarrow.compute as pc
 
 SLICE_BYTES = 2 << 20
 
+Batch = TypeVar("Batch", pa.RecordBatch, pa.Array)
+
 
 def bounds_of(sizes: np.ndarray) -> np.ndarray:
     """The bounds of consecutive lists with the given sizes."""
@@ -46,15 +49,26 @@ def sliced(
     batches: Iterable[pa.RecordBatch], column: str = "text", limit: int = SLICE_BYTES
 ) -> Iterator[pa.RecordBatch]:
     """The same rows in batches with about ``limit`` bytes of ``column``, which bounds memory."""
-    for batch in batches:
+    for batch in frugally(batches):
         for rows in portions(byte_sizes(batch[column]), limit):
             yield batch[rows]
-        return_memory()
 
 
-def return_memory() -> None:
-    """Give the system back what Arrow has freed. A worker would keep it even while it is idle."""
-    pa.default_memory_pool().release_unused()
+def frugally(batches: Iterable[Batch]) -> Iterator[Batch]:
+    """The same batches. After each, the system gets back the memory that the worker has freed.
+
+    Meanwhile Arrow allocates from the heap that NumPy and the tokenizer use. Each can then reuse
+    what another has freed, instead of keeping a peak of its own.
+    """
+    usual, heap = pa.default_memory_pool(), pa.system_memory_pool()
+    usual.release_unused()
+    pa.set_memory_pool(heap)
+    try:
+        for batch in batches:
+            yield batch
+            heap.release_unused()
+    finally:
+        pa.set_memory_pool(usual)
 
 
 def utf8_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

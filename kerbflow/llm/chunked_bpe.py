@@ -9,7 +9,7 @@ Texts are shuffled once, compressed and by document, so a group of copies crowds
 of a chunk that most documents hold are narrow, and adaptive execution splits them.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 
 import numpy as np
@@ -19,15 +19,17 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbflow.llm.batches import as_lists, bounds_of, byte_sizes, portions, return_memory, sliced
+from kerbflow.llm.batches import as_lists, bounds_of, byte_sizes, frugally, portions, sliced
 from kerbflow.llm.chunks import ByteLevelCodec, Chunks, cut_chunks
 from kerbflow.llm.corpus import texts
-from kerbflow.llm.tokenizing import read_definition
+from kerbflow.llm.tokenizing import once_per_worker
 from kerbflow.workspace import stage
 
 MEAN_CHUNK_BYTES = 1024
 # Repairing and decoding need several arrays with a number per token.
-TEXT_BYTES_AT_ONCE = 1 << 20
+TEXT_BYTES_AT_ONCE = 1 << 19
+
+CodecSource = Callable[[], ByteLevelCodec]
 
 
 def encode(
@@ -41,9 +43,9 @@ def encode(
     The ids equal the library's for the whole text, whatever the chunk size; an empty text has none.
     With ``round_trip`` they are decoded again at once, into a further column ``decoded``.
     """
-    definition = read_definition(tokenizer_path)
+    get_codec = once_per_worker(documents.sparkSession, tokenizer_path, ByteLevelCodec)
     # An unsuitable tokenizer should fail here rather than in every task.
-    ByteLevelCodec(definition)
+    get_codec()
     # Chunks are recognised by digest, so two documents with the same holder key do no harm.
     rows = texts(documents).select(F.xxhash64("doc_id", "text").alias("holder"), "doc_id", "text")
 
@@ -64,7 +66,7 @@ def encode(
         _compress, "holder bigint not null, doc_id bigint, size bigint, packed binary"
     ).hint("merge")
     shared = packed.join(duties, "holder").mapInArrow(
-        partial(_encode_shared, definition, mean_chunk_bytes), "digest binary, ids binary"
+        partial(_encode_shared, get_codec, mean_chunk_bytes), "digest binary, ids binary"
     )
     received = (
         holdings.hint("merge")
@@ -74,7 +76,7 @@ def encode(
     )
     schema = "doc_id bigint, ids array<int>, n_chunks bigint, n_reused bigint"
     return packed.join(received, "holder", "left").mapInArrow(
-        partial(_assemble, definition, mean_chunk_bytes, round_trip),
+        partial(_assemble, get_codec, mean_chunk_bytes, round_trip),
         f"{schema}, decoded string" if round_trip else schema,
     )
 
@@ -85,8 +87,9 @@ def decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     Null and unknown ids spell nothing, and bytes that aren't UTF-8 become U+FFFD.
     """
     ids = F.coalesce(F.col("ids").cast("array<int>"), F.array())
+    get_codec = once_per_worker(encoded.sparkSession, tokenizer_path, ByteLevelCodec)
     return encoded.select(F.col("doc_id").cast("long"), ids.alias("ids")).mapInArrow(
-        partial(_decode, read_definition(tokenizer_path)), "doc_id bigint, text string"
+        partial(_decode, get_codec), "doc_id bigint, text string"
     )
 
 
@@ -109,22 +112,20 @@ def _compress(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _unpacked(
-    definition: str, mean_bytes: int, batches: Iterable[pa.RecordBatch]
+    get_codec: CodecSource, mean_bytes: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[tuple[ByteLevelCodec, pa.RecordBatch, Chunks]]:
-    """Bounded slices of compressed rows, each with the task's codec and its texts' chunks."""
-    codec, decompress = None, zstandard.ZstdDecompressor().decompress
-    for batch in batches:
-        codec = codec or ByteLevelCodec(definition)
+    """Bounded slices of compressed rows, each with the codec and its texts' chunks."""
+    decompress = zstandard.ZstdDecompressor().decompress
+    for batch in frugally(batches):
         for rows in portions(batch["size"].to_numpy(), TEXT_BYTES_AT_ONCE):
             plain = pa.array(map(decompress, batch["packed"][rows].to_pylist()), pa.large_binary())
-            yield codec, batch[rows], cut_chunks(plain, mean_bytes)
-            return_memory()
+            yield get_codec(), batch[rows], cut_chunks(plain, mean_bytes)
 
 
 def _encode_shared(
-    definition: str, mean_bytes: int, batches: Iterable[pa.RecordBatch]
+    get_codec: CodecSource, mean_bytes: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    for codec, batch, chunks in _unpacked(definition, mean_bytes, batches):
+    for codec, batch, chunks in _unpacked(get_codec, mean_bytes, batches):
         is_duty = pc.is_in(chunks.digests, batch["digests"].flatten())
         wanted = chunks.digests.filter(is_duty).unique()
         ids = codec.encode(chunks.contents(wanted))
@@ -132,9 +133,9 @@ def _encode_shared(
 
 
 def _assemble(
-    definition: str, mean_bytes: int, round_trip: bool, batches: Iterable[pa.RecordBatch]
+    get_codec: CodecSource, mean_bytes: int, round_trip: bool, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    for codec, batch, chunks in _unpacked(definition, mean_bytes, batches):
+    for codec, batch, chunks in _unpacked(get_codec, mean_bytes, batches):
         shared_digests, shared_ids = batch["shared"].flatten().flatten()
         shared_digests = shared_digests.cast(pa.binary())
         reused = np.asarray(pc.is_in(chunks.digests, shared_digests))
@@ -155,8 +156,8 @@ def _assemble(
         yield pa.record_batch(columns)
 
 
-def _decode(definition: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    codec = ByteLevelCodec(definition)
+def _decode(get_codec: CodecSource, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    codec = get_codec()
     for batch in batches:
         sizes = pc.list_value_length(batch["ids"]).to_numpy()
         for rows in portions(sizes):

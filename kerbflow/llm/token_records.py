@@ -17,7 +17,7 @@ belong to the output. A lost or repeated attempt can therefore neither damage no
 import struct
 import uuid
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from itertools import chain, pairwise
 
@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from kerbflow.llm.batches import as_lists, bounds_of, portions, sliced
 from kerbflow.llm.corpus import counted, texts
-from kerbflow.llm.tokenizing import Encoder, read_definition
+from kerbflow.llm.tokenizing import Encoder, once_per_worker
 from kerbflow.session import shuffle_partitions
 from kerbflow.sources import outputs
 from kerbflow.sources.folders import full_uri, make_folder
@@ -60,9 +60,8 @@ def write_records(documents: DataFrame, folder: str, tokenizer_path: str, end_id
     """
     spark = documents.sparkSession
     make_folder(spark, f"{folder}/records")
-    write = partial(
-        _write_file, full_uri(spark, f"{folder}/records"), read_definition(tokenizer_path), end_id
-    )
+    get_encoder = once_per_worker(spark, tokenizer_path)
+    write = partial(_write_file, full_uri(spark, f"{folder}/records"), get_encoder, end_id)
     ordered = (
         texts(documents)
         .repartitionByRange("doc_id", F.xxhash64("text"))
@@ -141,13 +140,16 @@ def _take_checked(data: memoryview, size: int) -> tuple[memoryview, memoryview]:
 
 
 def _write_file(
-    folder_uri: str, definition: str, end_id: int, batches: Iterable[pa.RecordBatch]
+    folder_uri: str,
+    get_encoder: Callable[[], Encoder],
+    end_id: int,
+    batches: Iterable[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
     """Write one partition as one file, and yield its index rows."""
     slices = sliced(batches, limit=TEXT_BYTES_AT_ONCE)
     if (first := next(slices, None)) is None:
         return
-    encoder = Encoder(definition)
+    encoder = get_encoder()
     name = f"{TaskContext.get().partitionId():08d}-{uuid.uuid4().hex}.records"
     file_system, folder = FileSystem.from_uri(folder_uri)
     bytes_before = tokens_before = 0

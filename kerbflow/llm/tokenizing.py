@@ -1,12 +1,14 @@
 """Running a tokenizer of the ``tokenizers`` library inside a task."""
 
 import os
+from collections.abc import Callable
 from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 from tokenizers import AddedToken, Tokenizer
 
 from kerbflow.llm.batches import bounds_of, pieces, utf8_of
@@ -28,7 +30,7 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 
 def read_definition(path: str) -> str:
-    """A tokenizer's JSON. It travels with the tasks, so executors need no copy of the file."""
+    """A tokenizer's JSON."""
     return Path(path).read_text(encoding="utf-8")
 
 
@@ -179,3 +181,22 @@ class Encoder:
             )
         ]
         return np.concatenate([np.empty(0, np.uint32), *found]), bounds_of(list(map(len, found)))
+
+
+def once_per_worker(
+    spark: SparkSession, path: str, kind: type[Encoder] = Encoder
+) -> Callable[[], Encoder]:
+    """A function that gives a task its worker's encoder. Executors need no copy of the file.
+
+    Building one for each task would forget the known words and fragment the worker's heap. It lives
+    inside the broadcast definition, which a worker drops with the first task that doesn't use it.
+    """
+    shared = spark.sparkContext.broadcast({"definition": read_definition(path)})
+
+    def encoder() -> Encoder:
+        held = shared.value
+        if "encoder" not in held:
+            held["encoder"] = kind(held.pop("definition"))
+        return held["encoder"]
+
+    return encoder

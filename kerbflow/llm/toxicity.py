@@ -20,15 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbflow.llm.batches import (
-    as_lists,
-    bounds_of,
-    byte_sizes,
-    owners,
-    portions,
-    return_memory,
-    sliced,
-)
+from kerbflow.llm.batches import as_lists, bounds_of, byte_sizes, frugally, owners, portions, sliced
 from kerbflow.llm.block_max import BlockMaxIndex, Vectors, build_index
 from kerbflow.llm.corpus import counted, texts, whole_text
 from kerbflow.llm.terms import count_terms
@@ -292,10 +284,9 @@ def _verdict(documents: DataFrame, model: ToxicityModel) -> Column:
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         received = ToxicityModel(*shared.value)
         received = received._replace(index=BlockMaxIndex(*received.index))
-        for batch in batches:
+        for batch in frugally(batches):
             parts = portions(byte_sizes(batch), TEXT_BYTES_AT_ONCE)
             yield pa.concat_arrays([_score_batch(batch[rows], received) for rows in parts])
-            return_memory()
 
     return score(whole_text())
 

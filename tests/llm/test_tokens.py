@@ -1,6 +1,7 @@
 """Word-wise encoding, chunk reuse and token records, against the tokenizers library."""
 
 import json
+import os
 import zlib
 from collections import Counter
 from hashlib import sha256
@@ -16,7 +17,7 @@ from pyspark.errors import PythonException
 from tokenizers import Tokenizer
 
 from kerbflow.llm import chunked_bpe, jobs, tokenizing
-from kerbflow.llm.batches import as_lists
+from kerbflow.llm.batches import as_lists, frugally
 from kerbflow.llm.chunks import ByteLevelCodec, cut_chunks
 from kerbflow.llm.token_records import (
     frame_record,
@@ -25,7 +26,7 @@ from kerbflow.llm.token_records import (
     read_records,
     write_records,
 )
-from kerbflow.llm.tokenizing import Encoder, read_definition, tokenizer_file
+from kerbflow.llm.tokenizing import Encoder, once_per_worker, read_definition, tokenizer_file
 from tests.llm.corpora import ODD_ROWS, documents, prose
 
 BYTE_PATH, WORD_PATH = map(tokenizer_file, (jobs.BYTE_TOKENIZER, jobs.WORD_TOKENIZER))
@@ -88,6 +89,27 @@ def test_repaired_joins_give_the_ids_of_whole_texts(texts, mean_bytes):
     assert CODEC.decode(ids, bounds).to_pylist() == texts
 
 
+def test_a_worker_keeps_its_encoder_from_task_to_task(spark):
+    get_encoder = once_per_worker(spark, WORD_PATH)
+
+    def count_uses(batches):
+        for _ in batches:
+            encoder = get_encoder()
+            encoder.uses = getattr(encoder, "uses", 0) + 1
+            yield pa.record_batch({"worker": [os.getpid()], "uses": [encoder.uses]})
+
+    count = 3 * spark.sparkContext.defaultParallelism
+    tasks = spark.range(count, numPartitions=count)
+    rows = tasks.mapInArrow(count_uses, "worker bigint, uses bigint").collect()
+    assert dict(sorted(rows)) == Counter(row.worker for row in rows)
+
+
+def test_a_task_leaves_the_allocator_as_it_found_it():
+    usual = pa.default_memory_pool().backend_name
+    used = [pa.default_memory_pool().backend_name for _ in frugally([pa.array([1])])]
+    assert used == ["system"] and pa.default_memory_pool().backend_name == usual
+
+
 def test_odd_documents_encode_as_in_the_library_and_decode_to_themselves(odd_documents):
     encoded = chunked_bpe.encode(odd_documents, BYTE_PATH, 64, round_trip=True).collect()
     assert Counter((row.doc_id, tuple(row.ids), row.decoded) for row in encoded) == Counter(
