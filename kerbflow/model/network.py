@@ -5,6 +5,7 @@ gates, two bias vectors and a zero start.
 """
 
 from collections.abc import Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -74,14 +75,42 @@ def unflatten(vector: np.ndarray, like: Weights) -> Weights:
     return {name: piece.reshape(like[name].shape) for name, piece in zip(like, pieces)}
 
 
+class Scratch:
+    """One piece of memory for the tapes of encoders that run in turn, as fresh memory is slow."""
+
+    def __init__(self) -> None:
+        self._memory, self._used = np.empty(0), 0
+
+    def clear(self, size: int, precision: np.dtype) -> None:
+        """Make room for ``size`` numbers. Arrays that were taken earlier are no longer valid."""
+        if size > self._memory.size or precision != self._memory.dtype:
+            self._memory = np.empty(size, precision)
+        self._used = 0
+
+    def take(self, shape: tuple[int, int]) -> np.ndarray:
+        """An array that has yet to be filled."""
+        start, self._used = self._used, self._used + shape[0] * shape[1]
+        return self._memory[start : self._used].reshape(shape)
+
+
 class Encoder:
     """Both LSTM layers over sequences of different lengths, in the precision of the weights.
 
     Sequences are columns, longest first, and all end on the same step. Those that have begun at a
     step are then the leading ones, and none needs padding.
+
+    Dropout doesn't reach the first layer, so a reading without it needs only a ``twin`` of the
+    second. The twin's cell and output then follow the others in every state, but get no gradient.
     """
 
-    def __init__(self, weights: Weights, sequences: Sequences, dropout: Dropout = Dropout()):
+    def __init__(
+        self,
+        weights: Weights,
+        sequences: Sequences,
+        dropout: Dropout = Dropout(),
+        twin: bool = False,
+        scratch: Scratch | None = None,
+    ):
         self._units = hidden_units(weights)
         self._matrices = [
             np.column_stack(
@@ -101,14 +130,18 @@ class Encoder:
         values, self._lengths, keys, starts = sequences
         self._values, self._keys = values.astype(self._precision), keys.view(np.uint64)
         self._lasts = np.cumsum(self._lengths) - 1
-        self._starts = np.zeros((len(keys), state_width(weights))) if starts is None else starts
-        self._dropout = dropout
+        self._width = state_width(weights)
+        zeros = np.zeros((len(keys), self._width + 2 * self._units * twin))
+        self._starts = zeros if starts is None else starts
+        self._dropout, self._scratch = dropout, scratch or Scratch()
         self._groups = [(members, []) for members in _groups_by_length(self._lengths)]
 
     def forward(self, for_training: bool = False) -> np.ndarray:
         """The state after each sequence's own last step, one row per sequence."""
         ends = np.empty_like(self._starts)
         memory = REMEMBERED_STEPS if for_training else 0
+        if for_training:
+            self._clear_scratch()
         for members, tape in self._groups:
             memory -= self._lengths[members].sum()
             ends[members] = self._advance(members, tape if memory >= 0 else None)
@@ -116,10 +149,12 @@ class Encoder:
 
     def backward(self, end_gradient: np.ndarray) -> tuple[Weights, np.ndarray]:
         """The gradients of the LSTM tensors and of the starting states, given that of the ends."""
-        d_starts = np.empty_like(self._starts)
+        d_starts = np.empty((len(self._starts), self._width))
         d_matrices = [np.zeros_like(matrix) for matrix in self._matrices]
         for members, tape in self._groups:
+            # The remembered groups come first, so their tapes are used up by now.
             if not tape:
+                self._clear_scratch()
                 self._advance(members, tape)
             d_starts[members] = self._rewind(tape, end_gradient[members], d_matrices)
 
@@ -130,6 +165,11 @@ class Encoder:
             gradient[f"{layer}_input_bias"] = gradient[f"{layer}_hidden_bias"] = d_matrix[:, -1]
         return gradient, d_starts
 
+    def _clear_scratch(self) -> None:
+        per_step = sum(sum(matrix.shape) + 2 * self._units for matrix in self._matrices)
+        steps = int(self._lengths.max(initial=REMEMBERED_STEPS))
+        self._scratch.clear(steps * per_step, self._precision)
+
     def _advance(self, members: np.ndarray, tape: list | None) -> np.ndarray:
         """Run a group to its end states, noting on ``tape`` what going backwards will need."""
         running = np.cumsum(np.bincount(self._lengths[members])[:0:-1])
@@ -140,57 +180,90 @@ class Encoder:
             if count > ones.size:
                 state = list(np.concatenate([state, starts[..., ones.size : count]], axis=-1))
                 ones = np.ones((1, count), self._precision)
-            below = self._values[firsts[:count] + step][None]
-            for layer, (cell, hidden) in enumerate(state):
-                stacked = np.concatenate([below * mask if layer else below, hidden, ones])
-                gates = np.tanh(self._halved[layer] @ stacked).reshape(4, self._units, count)
-                for sigmoids in (gates[:2], gates[3]):
-                    sigmoids *= 0.5
-                    sigmoids += 0.5
-                new_cell = gates[1] * cell + gates[0] * gates[2]
-                squashed = np.tanh(new_cell)
-                below = gates[3] * squashed
-                state[layer] = (new_cell, below)
-                if tape is not None:
-                    tape.append((layer, mask, stacked, gates, cell, squashed))
+            values = self._values[firsts[:count] + step][None]
+            _, below = state[0] = self._step(0, values, None, state[0], ones, tape)
+            state[1] = self._step(1, below, mask, state[1], ones, tape)
+            state[2:] = [self._step(1, below, None, twin, ones, None) for twin in state[2:]]
         return np.reshape(state, (-1, len(members))).T
 
+    def _step(
+        self,
+        layer: int,
+        below: np.ndarray,
+        mask: np.ndarray | None,
+        state: tuple,
+        ones: np.ndarray,
+        tape: list | None,
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """A layer's next cell and output."""
+        matrix, cell, count = self._halved[layer], state[0], ones.size
+        new = partial(np.empty, dtype=self._precision) if tape is None else self._scratch.take
+        pieces = (below if mask is None else below * mask, state[1], ones)
+        stacked = np.concatenate(pieces, out=new((matrix.shape[1], count)))
+        gates = np.matmul(matrix, stacked)
+        gates = np.tanh(gates, out=gates if tape is None else new(gates.shape))
+        gates = gates.reshape(4, self._units, count)
+        for sigmoids in (gates[:2], gates[3]):
+            sigmoids *= 0.5
+            sigmoids += 0.5
+        new_cell = np.multiply(gates[1], cell, out=new(cell.shape))
+        new_cell += gates[0] * gates[2]
+        squashed = np.tanh(new_cell, out=new(cell.shape))
+        if tape is not None:
+            tape.append((layer, mask, stacked, gates, cell, squashed))
+        return new_cell, gates[3] * squashed
+
     def _rewind(self, tape: list, end_gradient: np.ndarray, d_matrices: list) -> np.ndarray:
         """Use up a group's tape, adding to ``d_matrices``; return the gradient of its starts."""
         units = self._units
         d_state = self._as_columns(end_gradient)
+        d_starts = np.zeros_like(d_state)
+        # Neither the sequence's values nor the constant of the bias need a gradient.
+        first, second = self._matrices
+        passing_back = [first[:, -units - 1 : -1].T.copy(), second[:, :-1].T.copy()]
         underflowing = np.finfo(self._precision).tiny ** 0.5
         while tape:
             layer, mask, stacked, gates, cell, squashed = tape.pop()
-            running = d_state[..., : stacked.shape[1]]
-            d_cell, d_out = running[layer]
-            keep_new, keep_old, candidate, show = gates
-            d_cell += d_out * show * (1 - squashed * squashed)
+            if (count := stacked.shape[1]) < d_state.shape[-1]:
+                d_starts[..., count : d_state.shape[-1]] = d_state[..., count:]
+                d_state = d_state[..., :count].copy()
+            d_cell, d_out = d_state[layer, 0], d_state[layer, 1]
+            keep_new, keep_old, candidate, show = gates[0], gates[1], gates[2], gates[3]
 
             d_gates = 1 - gates
-            d_gates *= gates
-            d_gates[0] *= candidate
-            d_gates[1] *= cell
-            d_gates[2] = keep_new * (1 - candidate * candidate)
-            d_gates[:3] *= np.ascontiguousarray(d_cell)
-            d_gates[3] *= d_out * squashed
-            d_gates = d_gates.reshape(4 * units, -1)
+            d_out *= show
+            d_shown = d_out * squashed
+            d_gates[3] *= d_shown
+            d_shown *= squashed
+            d_out -= d_shown
+            d_cell += d_out
+            d_candidate = d_cell * keep_new
+            d_added = d_candidate * candidate
+            d_gates[0] *= d_added
+            d_candidate += d_added
+            d_gates[2] *= d_candidate
+            d_cell *= keep_old
+            d_gates[1] *= d_cell * cell
+            d_gates = d_gates.reshape(4 * units, count)
 
             d_matrices[layer] += d_gates @ stacked.T
-            d_stacked = self._matrices[layer].T @ d_gates
-            d_cell *= keep_old
-            d_out[...] = d_stacked[-units - 1 : -1]
+            d_stacked = passing_back[layer] @ d_gates
+            d_out[...] = d_stacked[-units:]
             if layer:
-                running[layer - 1, 1] += d_stacked[:units] * mask
+                d_state[0, 1] += d_stacked[:units] if mask is None else d_stacked[:units] * mask
             # Gradients fade with every step, and arithmetic on numbers that underflow is slow.
             if len(tape) % 32 == 0:
                 d_state[abs(d_state) < underflowing] = 0
-        return d_state.reshape(-1, len(end_gradient)).T
+                # Once it is exactly zero throughout, the earlier steps would only add zeros.
+                if not d_state.any():
+                    tape.clear()
+        d_starts[..., : d_state.shape[-1]] = d_state
+        return d_starts.reshape(-1, len(end_gradient)).T
 
     def _as_columns(self, states: np.ndarray) -> np.ndarray:
         """Rows of states, indexed instead by layer, cell or output, unit and sequence."""
         columns = states.T.astype(self._precision, order="C")
-        return columns.reshape(len(LSTM_LAYERS), 2, self._units, -1)
+        return columns.reshape(-1, 2, self._units, len(states))
 
     def _masks(self, members: np.ndarray, running: np.ndarray) -> list:
         """Each step's dropout factors, hashed from the seed, sequence, step and unit.
@@ -199,7 +272,7 @@ class Encoder:
         """
         rate, seed = self._dropout
         if not rate:
-            return [1.0] * len(running)
+            return [None] * len(running)
         keys, steps = self._keys[members], np.arange(len(running), dtype=np.uint64)[::-1]
         names = np.concatenate([keys[:count] for count in running])
         moments = np.repeat(_scramble(steps + np.uint64(seed << 32)), running)

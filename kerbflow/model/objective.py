@@ -1,9 +1,10 @@
 """What training needs from Spark: the losses and their gradient, summed over all sensors.
 
 An evaluation is one query over cached blocks, and writes nothing. Sequences stay where they are.
-Between its steps, only LSTM states and sums of 16 numbers are shuffled.
+Between its steps, only LSTM states and sums of 16 numbers from the blocks' rims are shuffled.
 """
 
+import math
 from functools import partial
 from typing import NamedTuple
 
@@ -12,11 +13,13 @@ from pyspark.sql import DataFrame
 
 from kerbflow.model import network, tasks
 from kerbflow.model.blocks import Blocks
-from kerbflow.model.network import Dropout, Weights, graph_layers, in_precision
+from kerbflow.model.network import Dropout, Scratch, Weights, in_precision
 from kerbflow.session import ship_with_tasks
 from kerbflow.workspace import release, stage
 
 MAX_COLLECTED_VECTORS = 128
+# Starting a Python task costs more than a block's graph step, so a task takes many blocks in turn.
+MAX_TASK_BLOCKS = 64
 
 ship_with_tasks(network, tasks)
 
@@ -35,7 +38,11 @@ class Objective:
     def __init__(self, blocks: Blocks, precision: str = "float64"):
         self._blocks, self._precision = blocks, precision
         self._stored = stage(blocks.rows)
-        self._rows = self._stored.repartitionById(blocks.count, "block").persist()
+        cores = blocks.rows.sparkSession.sparkContext.defaultParallelism
+        self._tasks = min(blocks.count, cores * math.ceil(blocks.count / cores / MAX_TASK_BLOCKS))
+        self._rows = self._by_task(self._stored).sortWithinPartitions("block").persist()
+        # Spark knows how a cache is partitioned only once it is filled.
+        self._rows.count()
         self._handovers = int(blocks.sequences_cross)
 
     def evaluate(self, weights: Weights, dropout: Dropout | None, validate: bool) -> Sums:
@@ -45,13 +52,12 @@ class Objective:
         nothing changes any more. One handover is enough for an LSTM that forgets; if the blocks
         report that it wasn't, the evaluation is repeated with more.
         """
-        readings = [dropout or Dropout()]
-        if validate and readings[0].rate:
-            readings.append(Dropout())
-        request = tasks.Request(in_precision(weights, self._precision), readings)
+        trains, dropout = dropout is not None, dropout or Dropout()
+        twin = validate and dropout.rate > 0
+        rounded = in_precision(weights, self._precision)
+        request = tasks.Request(rounded, dropout, twin, trains, Scratch())
         while True:
-            stages = self._stages(len(graph_layers(weights)), trains=dropout is not None)
-            sums = add_up(self._run(request, stages), self._blocks.count)
+            sums = add_up(self._run(request, self._stages(request)), self._blocks.count)
             train_loss, validation_loss, *unsettled = sums[: tasks.LOSS_SLOTS].tolist()
             if not any(unsettled):
                 return Sums(train_loss, validation_loss, sums[tasks.LOSS_SLOTS :])
@@ -62,12 +68,14 @@ class Objective:
         self._rows.unpersist()
         release(self._stored)
 
-    def _stages(self, layers: int, trains: bool) -> list[list[str]]:
+    def _by_task(self, rows: DataFrame) -> DataFrame:
+        return rows.repartitionById(self._tasks, "block")
+
+    def _stages(self, request: tasks.Request) -> list[list[str]]:
         """The steps of an evaluation, cut before each one that needs post from other blocks."""
-        steps = [("read_on", True)] * self._handovers + [("convolve", False)]
-        mixing = ["convolve"] * (layers - 1) + ["score"] + ["unconvolve"] * layers * trains
-        steps += [(step, self._blocks.links_cross) for step in mixing]
-        steps += [("rewind_on", True)] * self._handovers * trains
+        steps = [("read_on", True)] * self._handovers
+        steps += [("offer", False), ("accept", True)] * request.mixings * self._blocks.links_cross
+        steps += [("finish", False)] + [("rewind_on", True)] * self._handovers * request.trains
 
         stages = [["read"]]
         for step, needs_post in steps:
@@ -81,14 +89,13 @@ class Objective:
         for steps in stages:
             is_last = steps is stages[-1]
             schema = tasks.SUMS_SCHEMA if is_last else tasks.POST_SCHEMA
+            rows = self._rows.drop("values") if tasks.GRAPH_STEPS >= set(steps) else self._rows
+            blocks = rows.toDF(*rows.columns).groupBy("block")
             if post is None:
-                post = self._rows.mapInArrow(partial(tasks.begin, request, steps, is_last), schema)
+                post = blocks.applyInArrow(tasks.begin(request, steps, is_last), schema)
             else:
-                post = (
-                    self._rows.toDF(*self._rows.columns)
-                    .groupBy("block")
-                    .cogroup(post.repartitionById(self._blocks.count, "block").groupBy("block"))
-                    .applyInArrow(partial(tasks.advance, request, steps, is_last), schema)
+                post = blocks.cogroup(self._by_task(post).groupBy("block")).applyInArrow(
+                    partial(tasks.advance, request, steps, is_last), schema
                 )
         return post
 

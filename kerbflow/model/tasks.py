@@ -3,10 +3,14 @@
 Training works on *blocks*: the parts of some neighbouring sensors' sequences, with their links. An
 evaluation is a list of steps, and after each step a block may post arrays to other blocks. At the
 end it returns one vector of sums, and the vectors of all blocks simply add up.
+
+What a block posts along its links depends only on its *rim*, the sensors within a few hops of
+another block. So the exchanges run on the rims alone. Once it has all its post, a block reads its
+whole content, forwards and backwards, in a single step.
 """
 
 import pickle
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Generator, Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -16,6 +20,7 @@ import pyarrow.compute as pc
 from kerbflow.model.network import (
     Dropout,
     Encoder,
+    Scratch,
     Sequences,
     Weights,
     flatten,
@@ -35,6 +40,8 @@ POST_SCHEMA = "block int, sender int, payload binary"
 TRAIN_LOSS, VALIDATION_LOSS, UNSENT_STATES, UNSENT_GRADIENTS, LOSS_SLOTS = range(5)
 # States that differ by no more than this many units in the last place differ only by rounding.
 ROUNDING_UNITS = 32
+# The steps that can do without a block's ``values``, which are most of its size.
+GRAPH_STEPS = {"offer", "accept"}
 
 _PART_ARRAYS = {"values": "double", "length": "int", "key": "bigint", "part": "int"}
 _SENSOR_ARRAYS = dict.fromkeys(["target", "train_weight", "validation_weight"], "double")
@@ -46,10 +53,26 @@ BLOCK_SCHEMA = "block int, next_block int, " + ", ".join(
 
 
 class Request(NamedTuple):
-    """The weights, and the dropout of each reading: the first trains and the last validates."""
+    """What to evaluate. With ``twin``, a second reading without dropout is the one to validate."""
 
     weights: Weights
-    readings: Sequence[Dropout]
+    dropout: Dropout
+    twin: bool
+    trains: bool
+    scratch: Scratch
+
+    @property
+    def mixings(self) -> int:
+        """How often values pass along the links: once per graph layer, and again to train."""
+        return len(graph_layers(self.weights)) * (1 + self.trains)
+
+
+class Outcome(NamedTuple):
+    """The two losses and, in training, the gradients of the graph layers and of their input."""
+
+    losses: tuple[float, float]
+    gradient: Weights
+    upstream: np.ndarray
 
 
 def encode(weights: Weights, batches: Batches) -> Iterator[pa.RecordBatch]:
@@ -101,160 +124,228 @@ def pack_block(parts: pa.Table, links: pa.Table) -> pa.Table:
     return pa.table({"block": parts["block"][:1], "next_block": parts["next_block"][-1:], **packed})
 
 
+class Graph:
+    """The graph layers over some sensors of a block."""
+
+    def __init__(self, block: int, arrays: dict[str, np.ndarray]):
+        self._block, self._arrays = block, arrays
+        self._peer, self._channel, self._own, self._weight = map(arrays.get, _LINK_ARRAYS)
+        self._is_local = self._peer == block
+        # Every sensor has its self-loop, so the block's own channels are its sensors in order.
+        local_channels = self._channel[self._is_local]
+        self._receiver = local_channels - local_channels[:1]
+        self._firsts = np.flatnonzero(np.diff(self._channel, prepend=-1))
+        self._peers, self._peer_starts = np.unique(self._peer[self._firsts], return_index=True)
+
+    def rim(self, mixings: int) -> np.ndarray:
+        """Which sensors can affect another block within so many mixings."""
+        reached = np.zeros(len(self._arrays["target"]), bool)
+        reached[self._own[~self._is_local]] = True
+        senders = self._own[self._is_local]
+        for _ in range(mixings - 1):
+            reached[self._receiver[reached[senders]]] = True
+        return reached
+
+    def only(self, rim: np.ndarray) -> "Graph":
+        """The sensors of a :meth:`rim`, with their links to each other and to other blocks."""
+        kept = rim[self._own]
+        kept[self._is_local] &= rim[self._receiver]
+        links = {
+            "peer": self._peer[kept],
+            "channel": np.cumsum(np.diff(self._channel[kept], prepend=-1) > 0) - 1,
+            "own": (np.cumsum(rim) - 1)[self._own[kept]],
+            "weight": self._weight[kept],
+        }
+        sensors = {name: self._arrays[name][rim] for name in _SENSOR_ARRAYS}
+        return Graph(self._block, links | sensors)
+
+    def run(self, request: Request, outputs: np.ndarray, posts: list[Post]) -> Post | Outcome:
+        """Go from the LSTM's outputs through one mixing for each post that has arrived.
+
+        Returns what to post for the next mixing, or the outcome if there is none. Starting over
+        each time costs less than carrying every layer's values through the exchanges.
+        """
+        layers = self._layers(request, outputs.astype(float))
+        result = next(layers)
+        for post in posts:
+            result = layers.send(post)
+        return result
+
+    def _layers(self, request: Request, features: np.ndarray) -> Generator:
+        weights, inputs, gradient = request.weights, {}, {}
+        for layer in graph_layers(weights):
+            inputs[layer] = features[:, 0]
+            mixed = yield from self._mix(np.tensordot(features, weights[f"{layer}_weight"].T, 1))
+            output = mixed + weights[f"{layer}_bias"]
+            features = np.maximum(output, 0)
+
+        target, train_weight, validation_weight = map(self._arrays.get, _SENSOR_ARRAYS)
+        errors = output[..., 0] - target[:, None]
+        losses = train_weight @ errors[:, 0] ** 2, validation_weight @ errors[:, -1] ** 2
+        upstream = 2 * train_weight[:, None] * errors[:, :1]
+        while request.trains and inputs:
+            layer, below = inputs.popitem()
+            gradient[f"{layer}_bias"] = upstream.sum(axis=0)
+            mixed = yield from self._mix(upstream)
+            gradient[f"{layer}_weight"] = mixed.T @ below
+            upstream = mixed @ weights[f"{layer}_weight"]
+            if inputs:
+                upstream *= below > 0
+        yield Outcome(losses, gradient, upstream)
+
+    def _mix(self, values: np.ndarray) -> Generator[Post, Post, np.ndarray]:
+        """Mix each sensor's values with its neighbours', through one sum per channel.
+
+        Links weigh the same both ways, so a channel serves both.
+        """
+        sums = np.add.reduceat((values[self._own].T * self._weight).T, self._firsts)
+        outgoing = dict(zip(self._peers.tolist(), np.split(sums, self._peer_starts[1:])))
+        mixed = outgoing.pop(self._block, values)
+        if post := (yield outgoing):
+            post = post | {self._block: mixed}
+            arrived = np.concatenate([post[peer] for peer in sorted(post)])
+            _, channel, own, weight = (self._arrays[name][~self._is_local] for name in _LINK_ARRAYS)
+            np.add.at(mixed, own, (arrived[channel].T * weight).T)
+        return mixed
+
+
 class Block:
     """One row of :func:`pack_block` during an evaluation. Each step takes and returns its post.
 
-    Whatever a later step needs is kept in ``memory``, which the block posts to itself.
+    Whatever a later step needs is kept in ``memory``, which the block posts to itself. That is the
+    post so far, the LSTM's outputs on the rim, and the states at which parts of a sequence meet.
     """
 
-    def __init__(self, row: pa.Table, request: Request, memory: dict | None, keeps_tape: bool):
+    def __init__(self, row: pa.Table, request: Request, memory: dict | None):
         self.number, self._next_block = row["block"][0].as_py(), row["next_block"][0].as_py()
-        self._arrays = {name: row[name][0].values.to_numpy() for name in _ARRAYS}
-        self._weights, self._readings = request
-        self._layers = graph_layers(self._weights)
-        self._parts = Sequences(*(self._arrays[name] for name in ("values", "length", "key")))
+        present = _ARRAYS.keys() & row.column_names
+        self._arrays = {name: row[name][0].values.to_numpy() for name in present}
+        self._request, self._units = request, hidden_units(request.weights)
+        self._width = state_width(request.weights) + 2 * self._units * request.twin
+        self._precision = request.weights["lstm1_hidden"].dtype
+        self._graph = Graph(self.number, self._arrays)
         self._is_newest = self._arrays["part"] == 0
         # Parts lie oldest first, so each continues the one before unless that ended its sequence.
         self._continues = np.append(False, ~self._is_newest[:-1])
-        self._keeps_tape, self._taped = keeps_tape and self._is_newest.all(), None
+        self._on_rim = self._is_newest.copy()
+        self._on_rim[self._is_newest] = self._graph.rim(request.mixings)
 
-        shape = (len(self._readings), len(self._is_newest), state_width(self._weights))
+        shape = (self._on_rim.sum(), 1 + request.twin, self._units)
         self.memory = memory or {
-            "starts": np.zeros(shape),
-            "ends": np.zeros(shape),
-            "inputs": [],
-            "sums": np.pad(flatten({}, self._weights), (LOSS_SLOTS, 0)).astype(float),
+            "starts": {},
+            "outputs": np.zeros(shape, self._precision),
+            "posts": [],
+            "sums": np.pad(flatten({}, request.weights), (LOSS_SLOTS, 0)).astype(float),
         }
 
     def read(self, _: Post) -> Post:
-        """Run the LSTM over all parts."""
-        for reading in range(len(self._readings)):
-            self._settle(reading, np.ones(len(self._is_newest), bool))
+        """Run the LSTM over the parts that others depend on."""
+        self._settle(np.ones(len(self._is_newest), bool))
         return self._hand_over()
 
     def read_on(self, post: Post) -> Post:
         """Read again what depends on the state in which the previous block's last part ended."""
-        before = self.memory["ends"][:, -1].copy()
+        beyond = len(self._is_newest)
+        before = self._start(beyond)
         for sender, handed in post.items():
             self.memory["previous_block"] = sender
-            for reading in np.flatnonzero(self._differ(self.memory["starts"][:, 0], handed)):
-                self.memory["starts"][reading, 0] = handed[reading]
-                self._settle(reading, np.arange(len(self._is_newest)) == 0)
-        has_moved = self._differ(before, self.memory["ends"][:, -1]).any()
-        self.memory["sums"][UNSENT_STATES] = has_moved and not self._is_newest[-1]
+            if self._differ(self._start(0), handed):
+                self.memory["starts"][0] = handed
+                self._settle(np.arange(beyond) == 0)
+        self.memory["sums"][UNSENT_STATES] = self._differ(before, self._start(beyond))
         return self._hand_over()
 
-    def convolve(self, post: Post) -> Post:
-        """Finish the previous graph layer, if any, and begin the next."""
-        depth = len(self.memory["inputs"])
-        if depth:
-            features = np.maximum(self._layer_output(post), 0)
-        else:
-            outputs = self.memory["ends"][:, self._is_newest, -hidden_units(self._weights) :]
-            features = outputs.transpose(1, 0, 2)
-        self.memory["inputs"].append(features[:, 0])
-        return self._spread(features @ self._weights[f"{self._layers[depth]}_weight"].T)
-
-    def score(self, post: Post) -> Post:
-        """Finish the last layer and take the losses."""
-        errors = self._layer_output(post)[..., 0] - self._arrays["target"][:, None]
-        sums, train_weight = self.memory["sums"], self._arrays["train_weight"]
-        sums[TRAIN_LOSS] = train_weight @ errors[:, 0] ** 2
-        sums[VALIDATION_LOSS] = self._arrays["validation_weight"] @ errors[:, -1] ** 2
-        return self._spread_back(2 * train_weight[:, None] * errors[:, :1])
-
-    def unconvolve(self, post: Post) -> Post:
-        """Take a graph layer's gradient and pass it on, from the first layer into the LSTM."""
-        inputs, mixed = self.memory["inputs"].pop(), self._gather(post)
-        name = f"{self._layers[len(self.memory['inputs'])]}_weight"
-        self._add({name: mixed.T @ inputs})
-        upstream = mixed @ self._weights[name]
-        if self.memory["inputs"]:
-            return self._spread_back(upstream * (inputs > 0))
-        end_gradient = np.zeros_like(self.memory["ends"][0])
-        end_gradient[self._is_newest, -upstream.shape[1] :] = upstream
-        return self._rewind(end_gradient)
+    def offer(self, _: Post) -> Post:
+        """Post the sums that other blocks need for their next mixing."""
+        rim = self._graph.only(self._on_rim[self._is_newest])
+        return rim.run(self._request, self.memory["outputs"], self.memory["posts"])
+
+    def accept(self, post: Post) -> Post:
+        """Keep what the other blocks have offered."""
+        self.memory["posts"].append(post)
+        return {}
+
+    def finish(self, _: Post) -> Post:
+        """Read every sequence to its end, take the losses and, in training, go all the way back."""
+        request, encoder = self._request, self._encoder(self._is_newest)
+        outputs = self._outputs(encoder.forward(for_training=request.trains))
+        posts = self.memory.pop("posts") or [{}] * request.mixings
+        del self.memory["outputs"]
+        outcome = self._graph.run(request, outputs, posts)
+        self.memory["sums"][[TRAIN_LOSS, VALIDATION_LOSS]] = outcome.losses
+        if not request.trains:
+            return {}
+        self._add(outcome.gradient)
+        end_gradient = self._no_gradient()
+        end_gradient[self._is_newest, -self._units :] = outcome.upstream
+        return self._rewind(end_gradient, encoder)
 
     def rewind_on(self, post: Post) -> Post:
         """Go further back with the gradient that reached the start of the next block."""
-        end_gradient = np.zeros_like(self.memory["ends"][0])
+        end_gradient = self._no_gradient()
         end_gradient[-1] = sum(post.values())
         return self._rewind(end_gradient)
 
-    def _encoder(self, reading: int, wanted: np.ndarray) -> Encoder:
-        parts = self._parts._replace(starts=self.memory["starts"][reading]).only(wanted)
-        return Encoder(self._weights, parts, self._readings[reading])
-
-    def _settle(self, reading: int, stale: np.ndarray) -> None:
-        """Read parts side by side, until each started where the one before it ends."""
-        starts, ends = self.memory["starts"][reading], self.memory["ends"][reading]
-        while stale.any():
-            encoder = self._encoder(reading, stale)
-            if self._keeps_tape and reading == 0:
-                self._taped = encoder
-            ends[stale] = encoder.forward(for_training=encoder is self._taped)
-            handed = np.roll(ends, 1, axis=0)
-            stale = self._continues & self._differ(starts, handed)
-            starts[stale] = handed[stale]
-
-    def _differ(self, used: np.ndarray, due: np.ndarray) -> np.ndarray:
-        rounding = ROUNDING_UNITS * np.finfo(self._weights["lstm1_hidden"].dtype).eps
-        return ~np.isclose(used, due, rounding, rounding, equal_nan=True).all(axis=-1)
+    def _start(self, part: int) -> np.ndarray:
+        """The state in which a part starts. One past the last part is the next block's first."""
+        return self.memory["starts"].get(part, np.zeros(self._width))
+
+    def _encoder(self, wanted: np.ndarray) -> Encoder:
+        starts = np.zeros((len(wanted) + 1, self._width))
+        for part, state in self.memory["starts"].items():
+            starts[part] = state
+        parts = Sequences(*map(self._arrays.get, ("values", "length", "key")), starts[:-1])
+        weights, dropout, twin, _, scratch = self._request
+        return Encoder(weights, parts.only(wanted), dropout, twin, scratch)
+
+    def _outputs(self, ends: np.ndarray) -> np.ndarray:
+        """The second layer's output, and its twin's, by sensor, reading and unit."""
+        return ends.reshape(-1, 2 + self._request.twin, 2, self._units)[:, 1:, 1]
+
+    def _settle(self, stale: np.ndarray) -> None:
+        """Read older parts and the rim, until each started where the one before it ends."""
+        while (stale := stale & (self._on_rim | ~self._is_newest)).any():
+            ends = self._encoder(stale).forward()
+            self.memory["outputs"][stale[self._on_rim]] = self._outputs(ends[self._on_rim[stale]])
+            following = np.flatnonzero(stale & ~self._is_newest) + 1
+            moved = np.zeros(len(stale) + 1, bool)
+            for part, handed in zip(following.tolist(), ends[~self._is_newest[stale]]):
+                if self._differ(self._start(part), handed):
+                    self.memory["starts"][part], moved[part] = handed, True
+            stale = moved[:-1]
+
+    def _differ(self, used: np.ndarray, due: np.ndarray) -> bool:
+        rounding = ROUNDING_UNITS * np.finfo(self._precision).eps
+        return not np.allclose(used, due, rounding, rounding, equal_nan=True)
 
     def _hand_over(self) -> Post:
-        return {} if self._is_newest[-1] else {self._next_block: self.memory["ends"][:, -1]}
+        return {} if self._is_newest[-1] else {self._next_block: self._start(len(self._is_newest))}
+
+    def _no_gradient(self) -> np.ndarray:
+        return np.zeros((len(self._is_newest), state_width(self._request.weights)))
 
-    def _rewind(self, end_gradient: np.ndarray) -> Post:
+    def _rewind(self, end_gradient: np.ndarray, taped: Encoder | None = None) -> Post:
         """Go back part by part, until the sequences begin or their gradient is exactly zero."""
         leaving = np.zeros(end_gradient.shape[1])
         while end_gradient.any():
-            due = self._is_newest if self._taped else end_gradient.any(axis=1)
+            due = self._is_newest if taped else end_gradient.any(axis=1)
+            encoder, taped = taped or self._encoder(due), None
             # Gradients are linear, so scaling keeps even a wild target within single precision.
             scale = abs(end_gradient).max()
-            encoder = self._taped or self._encoder(0, due)
             start_gradient = np.zeros_like(end_gradient)
             gradient, start_gradient[due] = encoder.backward(end_gradient[due] / scale)
             self._add(gradient, scale)
-            leaving += start_gradient[0] * scale
+            start_gradient *= scale
+            leaving += start_gradient[0]
             start_gradient[~self._continues] = 0
-            end_gradient = np.roll(start_gradient * scale, -1, axis=0)
+            end_gradient = np.roll(start_gradient, -1, axis=0)
         goes_on = leaving.any() and "previous_block" in self.memory
         self.memory["sums"][UNSENT_GRADIENTS] = goes_on
         return {self.memory["previous_block"]: leaving} if goes_on else {}
 
-    def _spread(self, values: np.ndarray) -> Post:
-        """Begin to mix each sensor's values with its neighbours': sum them up per channel."""
-        firsts = np.flatnonzero(np.diff(self._arrays["channel"], prepend=-1))
-        sums = np.add.reduceat((values[self._arrays["own"]].T * self._arrays["weight"]).T, firsts)
-        peers, starts = np.unique(self._arrays["peer"][firsts], return_index=True)
-        post = dict(zip(peers.tolist(), np.split(sums, starts[1:])))
-        # Every sensor has its self-loop, so the block's own channels are its sensors in order.
-        self.memory["mixed"] = post.pop(self.number, values)
-        return post
-
-    def _gather(self, post: Post) -> np.ndarray:
-        """Finish the mixing. Links weigh the same both ways, so a channel serves both."""
-        mixed = self.memory.pop("mixed")
-        if post:
-            post = post | {self.number: mixed}
-            arrived = np.concatenate([post[peer] for peer in sorted(post)])
-            remote = self._arrays["peer"] != self.number
-            _, channel, own, weight = (self._arrays[name][remote] for name in _LINK_ARRAYS)
-            np.add.at(mixed, own, (arrived[channel].T * weight).T)
-        return mixed
-
-    def _bias(self) -> str:
-        return f"{self._layers[len(self.memory['inputs']) - 1]}_bias"
-
-    def _layer_output(self, post: Post) -> np.ndarray:
-        return self._gather(post) + self._weights[self._bias()]
-
-    def _spread_back(self, upstream: np.ndarray) -> Post:
-        self._add({self._bias(): upstream.sum(axis=0)})
-        return self._spread(upstream)
-
     def _add(self, gradient: Weights, scale: float = 1.0) -> None:
-        self.memory["sums"][LOSS_SLOTS:] += flatten(gradient, self._weights).astype(float) * scale
+        vector = flatten(gradient, self._request.weights)
+        self.memory["sums"][LOSS_SLOTS:] += vector.astype(float) * scale
 
 
 def advance(
@@ -263,8 +354,7 @@ def advance(
     """Take a block through steps that need no exchange in between; return its post or its sums."""
     letters = [] if inbox is None else inbox.to_pylist()
     post = {letter["sender"]: pickle.loads(letter["payload"]) for letter in letters}
-    memory = post.pop(row["block"][0].as_py(), None)
-    block = Block(row, request, memory, keeps_tape={"read", "unconvolve"} <= set(steps))
+    block = Block(row, request, post.pop(row["block"][0].as_py(), None))
     for step in steps:
         outgoing, post = getattr(block, step)(post), {}
     if is_last:
@@ -279,13 +369,9 @@ def advance(
     )
 
 
-def begin(
-    request: Request, steps: Sequence[str], is_last: bool, batches: Batches
-) -> Iterator[pa.RecordBatch]:
+def begin(request: Request, steps: Sequence[str], is_last: bool) -> Callable[[pa.Table], pa.Table]:
     """:func:`advance` for blocks that have had no post yet."""
-    for batch in batches:
-        for row in range(len(batch)):
-            yield from advance(request, steps, is_last, batch.slice(row, 1), None).to_batches()
+    return lambda row: advance(request, steps, is_last, row, None)
 
 
 def add_sums(batches: Batches) -> Iterator[pa.RecordBatch]:

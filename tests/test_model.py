@@ -6,9 +6,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from kerbflow.model import network
+from kerbflow.model import network, tasks
 from kerbflow.model.blocks import BlockLimits, cut_into_blocks
-from kerbflow.model.network import Dropout, Encoder, Sequences, flatten, unflatten
+from kerbflow.model.network import Dropout, Encoder, Scratch, Sequences, flatten, unflatten
 from kerbflow.model.objective import Objective, add_up
 from kerbflow.model.training import TrainingSettings, train
 from kerbflow.model.weights import load_weights, random_weights, weights_table
@@ -174,6 +174,36 @@ def test_a_hub_is_copied_nowhere_and_its_links_stay_with_its_neighbours(spark, e
     assert epoch.train_loss == pytest.approx(squared_errors(WEIGHTS, "train", links=star) / 20)
 
 
+@pytest.fixture(scope="module")
+def long_street(spark):
+    """The examples and edges of 1,600 sensors in a row, most of them far from any other block."""
+    names = [sensor(number / 1000, 10.0) for number in range(1600)]
+    draw = np.random.default_rng(1)
+    rows = [(name, 0, draw.normal(size=4).tolist(), draw.normal(), 1.0, 1.0) for name in names]
+    schema = "sensor string, part int, inputs array<double>, target double, "
+    examples = spark.createDataFrame(rows, schema + "train_weight double, validation_weight double")
+    examples = checkpoint(examples)
+    links = spark.createDataFrame(list(zip(names, names[1:])), ["src", "dst"])
+    return examples, checkpoint(convolution_weights(examples, links))
+
+
+def test_blocks_exchange_only_their_rims_and_give_the_gradient_of_the_whole(long_street):
+    dropout = Dropout(0.3, 11)
+    with opened(*long_street, BlockLimits(min_load=10**6)) as single:
+        expected = single.evaluate(WEIGHTS, dropout, validate=True)
+    blocks = cut_into_blocks(*long_street, 3, BlockLimits(3_000, 3_000, max_copied=0))
+    assert blocks.links_cross
+    with closing(Objective(blocks)) as exchanging:
+        found = exchanging.evaluate(WEIGHTS, dropout, validate=True)
+    assert found[:2] == pytest.approx(expected[:2], rel=1e-12)
+    np.testing.assert_allclose(found.gradient, expected.gradient, rtol=1e-11, atol=1e-12)
+
+    request = tasks.Request(WEIGHTS, dropout, twin=True, trains=True, scratch=Scratch())
+    block = tasks.Block(blocks.rows.where("block = 1").toArrow(), request, None)
+    block.read({})
+    assert len(block.memory["outputs"]) == 2 * request.mixings and not block.memory["starts"]
+
+
 def test_training_is_adam_with_a_halving_rate(examples, edges, copying):
     settings = TrainingSettings(epochs=3, learning_rate=0.01, halve_rate_every=2, dropout=0)
     model = train(examples, edges, WEIGHTS, settings)
