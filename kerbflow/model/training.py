@@ -151,7 +151,9 @@ def _run_epochs(
         rate = settings.rate_in(number)
         gradient = before.gradient / (train_total or 1)
         weights = unflatten(flatten(weights, weights) - optimiser.step(gradient, rate), weights)
-        after = objective.evaluate(weights, next_dropout, validate=validation_total > 0)
+        after = None
+        if next_dropout is not None or validation_total:
+            after = objective.evaluate(weights, next_dropout, validate=validation_total > 0)
         record = Epoch(
             number,
             rate,

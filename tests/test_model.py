@@ -223,6 +223,19 @@ def test_training_is_adam_with_a_halving_rate(examples, edges, copying):
     )
 
 
+def test_training_without_validation_takes_one_pass_per_epoch(examples, edges, monkeypatch):
+    passes, evaluate = [], Objective.evaluate
+
+    def counted(*arguments, validate):
+        passes.append(validate)
+        return evaluate(*arguments, validate)
+
+    monkeypatch.setattr(Objective, "evaluate", counted)
+    everyone = examples.withColumn("split", F.lit("train"))
+    model = train(everyone, edges, WEIGHTS, TrainingSettings(2, dropout=0))
+    assert passes == [False, False] and model.kept_epoch == 2
+
+
 def test_training_in_single_precision_follows_double_precision(examples, edges):
     single, double = (
         train(examples, edges, WEIGHTS, TrainingSettings(2, precision=precision)).epochs[-1]
