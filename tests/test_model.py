@@ -204,6 +204,20 @@ def test_blocks_exchange_only_their_rims_and_give_the_gradient_of_the_whole(long
     assert len(block.memory["outputs"]) == 2 * request.mixings and not block.memory["starts"]
 
 
+def test_an_epoch_starts_a_task_per_core_rather_than_per_block(spark, long_street):
+    context = spark.sparkContext
+    cores = context.defaultParallelism
+    blocks = cut_into_blocks(*long_street, 3, BlockLimits(1, 4_000 // cores))
+    assert blocks.count > 2 * cores
+    with closing(Objective(blocks, "float32")) as objective:
+        context.setLocalProperty("spark.jobGroup.id", "one epoch")
+        objective.evaluate(WEIGHTS, Dropout(), validate=True)
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    jobs = [tracker.getJobInfo(job) for job in tracker.getJobIdsForGroup("one epoch")]
+    assert max(tracker.getStageInfo(max(job.stageIds)).numTasks for job in jobs) == cores
+
+
 def test_training_is_adam_with_a_halving_rate(examples, edges, copying):
     settings = TrainingSettings(epochs=3, learning_rate=0.01, halve_rate_every=2, dropout=0)
     model = train(examples, edges, WEIGHTS, settings)
