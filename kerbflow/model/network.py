@@ -15,7 +15,7 @@ Weights = dict[str, np.ndarray]
 LSTM_LAYERS = ("lstm1", "lstm2")
 # Sequences are read in groups of at most this many, so that one step fits the processor's cache.
 GROUP_SEQUENCES = 512
-# Going backwards needs about 2 KB per step. Beyond this many, groups are computed again.
+# Going backwards needs 192 numbers per step. Beyond this many, groups are computed again.
 REMEMBERED_STEPS = 200_000
 
 
@@ -134,6 +134,7 @@ class Encoder:
         zeros = np.zeros((len(keys), self._width + 2 * self._units * twin))
         self._starts = zeros if starts is None else starts
         self._dropout, self._scratch = dropout, scratch or Scratch()
+        self._kept_factor = self._precision.type(1) / (1 - dropout.rate)
         self._groups = [(members, []) for members in _groups_by_length(self._lengths)]
 
     def forward(self, for_training: bool = False) -> np.ndarray:
@@ -166,7 +167,7 @@ class Encoder:
         return gradient, d_starts
 
     def _clear_scratch(self) -> None:
-        per_step = sum(sum(matrix.shape) + 2 * self._units for matrix in self._matrices)
+        per_step = sum(len(matrix) + 2 * self._units for matrix in self._matrices)
         steps = int(self._lengths.max(initial=REMEMBERED_STEPS))
         self._scratch.clear(steps * per_step, self._precision)
 
@@ -177,30 +178,30 @@ class Encoder:
         starts = self._as_columns(self._starts[members])
         state, ones = list(starts[..., :0]), np.ones(0)
         for step, (count, mask) in enumerate(zip(running.tolist(), self._masks(members, running))):
-            if count > ones.size:
+            if joins := count > ones.size:
                 state = list(np.concatenate([state, starts[..., ones.size : count]], axis=-1))
                 ones = np.ones((1, count), self._precision)
             values = self._values[firsts[:count] + step][None]
-            _, below = state[0] = self._step(0, values, None, state[0], ones, tape)
-            state[1] = self._step(1, below, mask, state[1], ones, tape)
-            state[2:] = [self._step(1, below, None, twin, ones, None) for twin in state[2:]]
+            noted = None if tape is None else []
+            if tape is not None:
+                # Other steps begin with the outputs of the step before, which its gates give back.
+                outputs = [layer[1] for layer in state] if joins else None
+                tape.append((values, ones, mask, outputs, noted))
+            _, below = state[0] = self._step(0, values, state[0], ones, noted)
+            state[1] = self._step(1, self._dropped(below, mask), state[1], ones, noted)
+            state[2:] = [self._step(1, below, twin, ones, None) for twin in state[2:]]
         return np.reshape(state, (-1, len(members))).T
 
+    def _dropped(self, values: np.ndarray, mask: np.ndarray | None) -> np.ndarray:
+        return values if mask is None else values * (mask * self._kept_factor)
+
     def _step(
-        self,
-        layer: int,
-        below: np.ndarray,
-        mask: np.ndarray | None,
-        state: tuple,
-        ones: np.ndarray,
-        tape: list | None,
+        self, layer: int, below: np.ndarray, state: tuple, ones: np.ndarray, tape: list | None
     ) -> tuple[np.ndarray, np.ndarray]:
         """A layer's next cell and output."""
-        matrix, cell, count = self._halved[layer], state[0], ones.size
+        cell, count = state[0], ones.size
         new = partial(np.empty, dtype=self._precision) if tape is None else self._scratch.take
-        pieces = (below if mask is None else below * mask, state[1], ones)
-        stacked = np.concatenate(pieces, out=new((matrix.shape[1], count)))
-        gates = np.matmul(matrix, stacked)
+        gates = self._halved[layer] @ np.concatenate((below, state[1], ones))
         gates = np.tanh(gates, out=gates if tape is None else new(gates.shape))
         gates = gates.reshape(4, self._units, count)
         for sigmoids in (gates[:2], gates[3]):
@@ -210,7 +211,7 @@ class Encoder:
         new_cell += gates[0] * gates[2]
         squashed = np.tanh(new_cell, out=new(cell.shape))
         if tape is not None:
-            tape.append((layer, mask, stacked, gates, cell, squashed))
+            tape.append((gates, cell, squashed))
         return new_cell, gates[3] * squashed
 
     def _rewind(self, tape: list, end_gradient: np.ndarray, d_matrices: list) -> np.ndarray:
@@ -222,37 +223,24 @@ class Encoder:
         first, second = self._matrices
         passing_back = [first[:, -units - 1 : -1].T.copy(), second[:, :-1].T.copy()]
         underflowing = np.finfo(self._precision).tiny ** 0.5
+        outputs = _outputs(tape[-1][-1])
         while tape:
-            layer, mask, stacked, gates, cell, squashed = tape.pop()
-            if (count := stacked.shape[1]) < d_state.shape[-1]:
+            values, ones, mask, earlier, noted = tape.pop()
+            if (count := ones.size) < d_state.shape[-1]:
                 d_starts[..., count : d_state.shape[-1]] = d_state[..., count:]
                 d_state = d_state[..., :count].copy()
-            d_cell, d_out = d_state[layer, 0], d_state[layer, 1]
-            keep_new, keep_old, candidate, show = gates[0], gates[1], gates[2], gates[3]
-
-            d_gates = 1 - gates
-            d_out *= show
-            d_shown = d_out * squashed
-            d_gates[3] *= d_shown
-            d_shown *= squashed
-            d_out -= d_shown
-            d_cell += d_out
-            d_candidate = d_cell * keep_new
-            d_added = d_candidate * candidate
-            d_gates[0] *= d_added
-            d_candidate += d_added
-            d_gates[2] *= d_candidate
-            d_cell *= keep_old
-            d_gates[1] *= d_cell * cell
-            d_gates = d_gates.reshape(4 * units, count)
-
-            d_matrices[layer] += d_gates @ stacked.T
-            d_stacked = passing_back[layer] @ d_gates
-            d_out[...] = d_stacked[-units:]
-            if layer:
-                d_state[0, 1] += d_stacked[:units] if mask is None else d_stacked[:units] * mask
+            below = values, self._dropped(outputs[0][:, :count], mask)
+            outputs = earlier or _outputs(tape[-1][-1])
+            for layer in (1, 0):
+                d_gates = _gate_gradient(d_state[layer, 0], d_state[layer, 1], *noted[layer])
+                stacked = np.concatenate((below[layer], outputs[layer], ones))
+                d_matrices[layer] += d_gates @ stacked.T
+                d_stacked = passing_back[layer] @ d_gates
+                d_state[layer, 1] = d_stacked[-units:]
+                if layer:
+                    d_state[0, 1] += self._dropped(d_stacked[:units], mask)
             # Gradients fade with every step, and arithmetic on numbers that underflow is slow.
-            if len(tape) % 32 == 0:
+            if len(tape) % 16 == 0:
                 d_state[abs(d_state) < underflowing] = 0
                 # Once it is exactly zero throughout, the earlier steps would only add zeros.
                 if not d_state.any():
@@ -266,7 +254,7 @@ class Encoder:
         return columns.reshape(-1, 2, self._units, len(states))
 
     def _masks(self, members: np.ndarray, running: np.ndarray) -> list:
-        """Each step's dropout factors, hashed from the seed, sequence, step and unit.
+        """Which outputs each step keeps, hashed from the seed, sequence, step and unit.
 
         A sequence thus gets the same ones in whichever task it is, and when a task is retried.
         """
@@ -279,8 +267,35 @@ class Encoder:
         # A 64-bit hash supplies the draws of four units.
         words = np.arange(-(-self._units // 4), dtype=np.uint64)
         draws = _scramble((names ^ moments)[:, None] + words).view(np.uint16)
-        kept = (draws[:, : self._units] >= rate * 2**16).T.astype(self._precision, order="C")
-        return np.split(kept / (1 - rate), np.cumsum(running)[:-1], axis=1)
+        kept = (draws[:, : self._units] >= rate * 2**16).T.copy()
+        return np.split(kept, np.cumsum(running)[:-1], axis=1)
+
+
+def _outputs(noted: list) -> list[np.ndarray]:
+    """Each layer's output in a step, from what the tape has noted about it."""
+    return [gates[3] * squashed for gates, _, squashed in noted]
+
+
+def _gate_gradient(
+    d_cell: np.ndarray, d_out: np.ndarray, gates: np.ndarray, cell: np.ndarray, squashed: np.ndarray
+) -> np.ndarray:
+    """The gradient of the gates' inputs. It uses up ``d_out`` and takes ``d_cell`` a step back."""
+    keep_new, keep_old, candidate, show = gates[0], gates[1], gates[2], gates[3]
+    d_gates = 1 - gates
+    d_out *= show
+    d_shown = d_out * squashed
+    d_gates[3] *= d_shown
+    d_shown *= squashed
+    d_out -= d_shown
+    d_cell += d_out
+    d_candidate = d_cell * keep_new
+    d_added = d_candidate * candidate
+    d_gates[0] *= d_added
+    d_candidate += d_added
+    d_gates[2] *= d_candidate
+    d_cell *= keep_old
+    d_gates[1] *= d_cell * cell
+    return d_gates.reshape(-1, cell.shape[1])
 
 
 def _groups_by_length(lengths: np.ndarray) -> Iterator[np.ndarray]:

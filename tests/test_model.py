@@ -1,5 +1,6 @@
 """The network and its training, against a plain step-by-step version."""
 
+import tracemalloc
 from contextlib import closing
 
 import numpy as np
@@ -306,6 +307,19 @@ def test_recomputing_forgotten_steps_changes_nothing(monkeypatch):
     np.testing.assert_allclose(gradient(), expected, atol=1e-14)
 
 
+@pytest.mark.parametrize("count", [8_000, 24_000])
+def test_training_memory_is_small_and_does_not_follow_the_number_of_sequences(count):
+    many = Sequences(np.sin(np.arange(25 * count)), np.full(count, 25), np.arange(count))
+    encoder = Encoder(network.in_precision(WEIGHTS, "float32"), many, Dropout(0.3, 5))
+    tracemalloc.start()
+    try:
+        encoder.backward(encoder.forward(for_training=True))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 190e6
+
+
 def test_many_task_results_are_added_in_stages(spark):
     vectors = [(np.array([1.0, 2.0, number]).tobytes(),) for number in range(8)]
     sums = add_up(spark.createDataFrame(vectors, "sums binary").repartition(8), 8, at_once=2)
