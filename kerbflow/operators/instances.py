@@ -85,9 +85,8 @@ def _crowded_subjects(triples: DataFrame) -> DataFrame | None:
     lot = F.xxhash64("subject", "predicate", "object_text").alias("lot")
     sample = triples.select("subject", lot).where(F.col("lot") % SAMPLE_ONE_IN == 0).distinct()
     crowded = sample.groupBy("subject").count().where(F.col("count") >= CROWDED_SAMPLES)
-    if not (count := crowded.count()):
-        return None
-    return sized_for_join(checkpoint(crowded.select("subject")), count)
+    crowded = checkpoint(crowded.select("subject"))
+    return sized_for_join(crowded, count) if (count := crowded.count()) else None
 
 
 def _in_blocks(stated: DataFrame, shape: Shape, flag: str) -> DataFrame:

@@ -1,7 +1,5 @@
 """The end-to-end jobs: from the graph store, or from the feed itself, to a refreshed map."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +13,7 @@ from kerbflow.operators.evaluation import metrics_by_split
 from kerbflow.operators.features import TEST
 from kerbflow.operators.history import require_history
 from kerbflow.operators.sequences import held_out_examples, split_examples
-from kerbflow.operators.triples import one_position_each, read_store, with_stretches
+from kerbflow.operators.triples import StoreContents, one_position_each, read_store, with_stretches
 from kerbflow.plans.inputs import stored_weights
 from kerbflow.plans.maps import write_map_layers
 from kerbflow.session import side_by_side
@@ -27,8 +25,23 @@ from kerbflow.streaming.ingest import Ingest
 from kerbflow.workspace import checkpoint, output_folder
 
 
+def extract(triples: DataFrame) -> StoreContents:
+    """One snapshot of a graph store as the model reads it, which may be used many times.
+
+    It has the finite history in stretches, the links, and one position per sensor.
+    """
+    history, connections, positions = read_store(triples)
+    extracted = side_by_side(
+        triples.sparkSession,
+        lambda: with_stretches(history.where(is_finite("traffic_flow"))),
+        lambda: checkpoint(connections),
+        lambda: checkpoint(one_position_each(positions)),
+    )
+    return StoreContents(*extracted)
+
+
 def train_and_publish(
-    triples: DataFrame,
+    store: DataFrame | StoreContents,
     folder: str,
     settings: TrainingSettings = STANDARD_SETTINGS,
     test_only: bool = True,
@@ -38,16 +51,17 @@ def train_and_publish(
     It writes the ``model``, its ``metrics`` per split, the ``predictions`` CSV for the test sensors
     or for all, and the ``map`` layers from that CSV. Those predictions are a back-test of each
     sensor's held-out last flow. It returns all of them, and the weights.
+
+    ``store`` is the triples, or their :func:`extract` if that serves other work too.
     """
-    examples, links, positions = _extract(
-        triples, lambda history: split_examples(held_out_examples(history))
-    )
+    history, links, positions = _extracted(store)
+    examples = require_history(split_examples(held_out_examples(history)))
     fitted = fit(examples, links, settings)
     predictions = fitted.predictions()
 
     exported = predictions.where(F.col("split") == TEST) if test_only else predictions
     side_by_side(
-        triples.sparkSession,
+        history.sparkSession,
         lambda: _export_and_map(exported.join(positions, "sensor"), folder),
         lambda: fitted.save(f"{folder}/model"),
         lambda: save(metrics_by_split(predictions), f"{folder}/metrics"),
@@ -55,25 +69,21 @@ def train_and_publish(
     return predictions, fitted.model.weights
 
 
-def predict_and_publish(triples: DataFrame, weights: Weights, folder: str) -> DataFrame:
+def predict_and_publish(
+    store: DataFrame | StoreContents, weights: Weights, folder: str
+) -> DataFrame:
     """Forecast the next flow of every sensor in a graph store, without training.
 
     It writes the ``predictions`` CSV and the ``map`` layers under ``folder`` and returns the
     markers. Nothing is held out, so this map shows what is expected to come.
     """
-    encoded, links, positions = _extract(triples, lambda history: encode_history(history, weights))
+    history, links, positions = _extracted(store)
+    encoded = require_history(encode_history(history, weights))
     return _export_and_map(forecast(encoded, links, weights).join(positions, "sensor"), folder)
 
 
-def _extract(triples: DataFrame, prepare: Callable[[DataFrame], DataFrame]) -> list[DataFrame]:
-    """What ``prepare`` makes of a store's history, and that store's links and sensor positions."""
-    history, connections, positions = read_store(triples)
-    return side_by_side(
-        triples.sparkSession,
-        lambda: require_history(prepare(with_stretches(history.where(is_finite("traffic_flow"))))),
-        lambda: checkpoint(connections),
-        lambda: checkpoint(one_position_each(positions)),
-    )
+def _extracted(store: DataFrame | StoreContents) -> StoreContents:
+    return store if isinstance(store, StoreContents) else extract(store)
 
 
 def _export_and_map(predictions: DataFrame, folder: str) -> DataFrame:
@@ -112,6 +122,6 @@ def feed_to_map_refresh(
     ingest = Ingest(spark, f"{folder}/ingest", streets)
     ingest.start_from(read_table(spark, data_dir, "store_triples"))
     ingest.start(stream_table(spark, data_dir, "sensor_messages")).awaitTermination()
-    triples = ingest.graph.triples()
-    _, weights = train_and_publish(triples, f"{folder}/training", TUNED_SETTINGS)
-    return predict_and_publish(triples, weights, folder)
+    store = extract(ingest.graph.triples())
+    _, weights = train_and_publish(store, f"{folder}/training", TUNED_SETTINGS)
+    return predict_and_publish(store, weights, folder)

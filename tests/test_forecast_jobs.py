@@ -4,6 +4,7 @@ import json
 import math
 from collections import Counter, defaultdict
 from datetime import timedelta
+from unittest.mock import Mock
 
 import duckdb
 import numpy as np
@@ -192,11 +193,15 @@ def test_the_map_between_trainings_matches_a_plain_network(spark, data_dir, sql,
     )
 
 
-def test_a_full_refresh_relinks_all_sensors_and_maps_their_next_flows(spark, small_dir, tmp_path):
+def test_a_full_refresh_relinks_all_sensors_and_maps_their_next_flows(
+    spark, small_dir, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(refresh, "read_store", Mock(wraps=refresh.read_store))
     silent = (0.000123456789, -41.0)
     stored = sensor_triples(silent) + entry_triples(silent, at("01:00"), "4.0")
     tables = write_tables(tmp_path, base=small_dir, store_triples=stored)
     markers = refresh.feed_to_map_refresh(spark, tables, f"{tmp_path}/out").collect()
+    assert refresh.read_store.call_count == 1
     with_history = connect(tables).sql(
         f"""SELECT sensor FROM ({SENSOR_HISTORY})
         UNION SELECT sensor FROM ({LIVE_SERIES}) WHERE sensor NOT LIKE '%None%'"""
