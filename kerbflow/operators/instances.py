@@ -61,7 +61,7 @@ def read_instances(triples: DataFrame, *shapes: Shape, stored: bool = False) ->
     )
 
     of_crowded = None
-    if (crowded := _crowded_subjects(relevant)) is not None:
+    if (crowded := crowded_subjects(relevant)) is not None:
         of_crowded = checkpoint(stated.join(crowded, "subject", "left_semi").distinct())
         stated = stated.join(crowded, "subject", "left_anti")
     # Subjects share a long prefix, so they are much cheaper to sort behind their hash.
@@ -80,10 +80,13 @@ def read_instances(triples: DataFrame, *shapes: Shape, stored: bool = False) ->
     return list(map(instances, shapes, flags))
 
 
-def _crowded_subjects(triples: DataFrame) -> DataFrame | None:
-    """Sampling by content keeps repeats of one triple, which do no harm, from counting."""
+def crowded_subjects(triples: DataFrame, one_in: int = SAMPLE_ONE_IN) -> DataFrame | None:
+    """Each ``subject`` that is frequent in a sample of one in so many triples, if there is any.
+
+    Sampling by content keeps repeats of one triple, which do no harm, from counting.
+    """
     lot = F.xxhash64("subject", "predicate", "object_text").alias("lot")
-    sample = triples.select("subject", lot).where(F.col("lot") % SAMPLE_ONE_IN == 0).distinct()
+    sample = triples.select("subject", lot).where(F.col("lot") % one_in == 0).distinct()
     crowded = sample.groupBy("subject").count().where(F.col("count") >= CROWDED_SAMPLES)
     crowded = checkpoint(crowded.select("subject"))
     return sized_for_join(crowded, count) if (count := crowded.count()) else None

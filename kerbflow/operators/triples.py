@@ -1,5 +1,7 @@
 """Between typed tables and the graph store's triples."""
 
+import math
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -12,13 +14,17 @@ from kerbflow.functions.numbers import plain_decimal, read_number
 from kerbflow.functions.times import iso_text, read_time
 from kerbflow.operators.graphs import PAIR, with_both_ends
 from kerbflow.operators.history import EmptyHistoryError
-from kerbflow.operators.instances import Shape, read_instances
+from kerbflow.operators.instances import Shape, crowded_subjects, read_instances
 from kerbflow.operators.ordering import rank_rows
 from kerbflow.operators.skew import lookup
+from kerbflow.session import shuffle_partitions
 
 TRIPLE_COLUMNS = ("subject", "predicate", "object_text", "datatype")
 HISTORY_ORDER = ("sensor", "window_start", "traffic_flow", "longitude", "latitude")
 STRETCH_ROWS = 500
+ENTRY_TRIPLES = 5
+# Comparing triples takes about 600 bytes of memory for each, so a task is dealt about this many.
+TASK_TRIPLES = 1_000_000
 
 
 class StoreContents(NamedTuple):
@@ -54,11 +60,16 @@ def _describe(
     )
 
 
-def describe_entries(flow: DataFrame) -> DataFrame:
-    """Five triples per flow row that has a position, less the flow itself if it isn't finite."""
+def describe_entries(flow: DataFrame, tasks: int | None = None) -> DataFrame:
+    """Five triples per flow row that has a position, less the flow itself if it isn't finite.
+
+    With ``tasks``, the entries are dealt out by subject while each is still a single row.
+    """
+    subject = terms.entry_iri("sensor", "window_start")
+    entries = flow.where(is_position()).withColumn("subject", subject)
     return _describe(
-        flow.where(is_position()),
-        terms.entry_iri("sensor", "window_start"),
+        _deal(entries, tasks, ["subject"]) if tasks else entries,
+        "subject",
         terms.TRAFFIC_ENTRY,
         {
             terms.BELONGS_TO: ("sensor", None),
@@ -97,15 +108,53 @@ def describe_links(links: DataFrame, sensors: DataFrame | None = None) -> DataFr
     )
 
 
-def merge_triples(stored: DataFrame, new: DataFrame) -> DataFrame:
-    """The set union of two triple tables, with the ``origin`` 'stored', 'new' or 'both'."""
+def tasks_for(triples: DataFrame, further: int = 0) -> int:
+    """How many tasks should share ``triples``, which are counted, and so many ``further`` ones."""
+    cores = triples.sparkSession.sparkContext.defaultParallelism
+    return cores * max(math.ceil((triples.count() + further) / TASK_TRIPLES / cores), 1)
+
+
+def _deal(rows: DataFrame, tasks: int, by: Sequence[str] = TRIPLE_COLUMNS) -> DataFrame:
+    """Bring equal triples together before they are grouped.
+
+    Few triples repeat, and a small file holds very many. Grouping them as they are read would keep
+    all those in memory, or spill them, and hardly shorten the shuffle.
+    """
+    return rows.repartition(tasks, *by)
+
+
+def merge_triples(
+    stored: DataFrame, new: DataFrame, tasks: int | None = None, by: Sequence[str] = TRIPLE_COLUMNS
+) -> DataFrame:
+    """The set union of two triple tables, with the ``origin`` 'stored', 'new' or 'both'.
+
+    They are dealt to ``tasks`` by the columns ``by``, and a side that lies like that already stays.
+    Without ``tasks``, adaptive execution decides how many there are.
+    """
     origin = "IF(bool_and(is_new), 'new', IF(bool_or(is_new), 'both', 'stored'))"
-    return (
-        stored.selectExpr(*TRIPLE_COLUMNS, "false AS is_new")
-        .union(new.selectExpr(*TRIPLE_COLUMNS, "true"))
-        .groupBy(*TRIPLE_COLUMNS)
-        .agg(F.expr(origin).alias("origin"))
-    )
+    stored = stored.selectExpr(*TRIPLE_COLUMNS, "false AS is_new")
+    new = new.selectExpr(*TRIPLE_COLUMNS, "true AS is_new")
+    if tasks:
+        both = _deal(stored, tasks, by).union(_deal(new, tasks, by))
+    else:
+        both = stored.union(new).repartition(*by)
+    return both.groupBy(*TRIPLE_COLUMNS).agg(F.expr(origin).alias("origin"))
+
+
+def merge_entries(stored: DataFrame, flow: DataFrame, max_rows: int) -> DataFrame:
+    """:func:`merge_triples` with the entries of ``flow``, whose ``max_rows`` only sizes the tasks.
+
+    The two meet by subject, so that an entry is shuffled as one row instead of five. Subjects with
+    enough stored triples to burden a task are merged triple by triple instead.
+    """
+    tasks = tasks_for(stored, ENTRY_TRIPLES * max_rows)
+    sides = stored, describe_entries(flow, tasks)
+    crowded = crowded_subjects(stored, one_in=math.ceil(TASK_TRIPLES / 100))
+    if crowded is None:
+        return merge_triples(*sides, tasks, ["subject"])
+    usual = (side.join(crowded, "subject", "left_anti") for side in sides)
+    others = (side.join(crowded, "subject", "left_semi") for side in sides)
+    return merge_triples(*usual, tasks, ["subject"]).union(merge_triples(*others, tasks))
 
 
 def _sensor_shape() -> Shape:

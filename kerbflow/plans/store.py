@@ -46,8 +46,9 @@ def entry_triples_merge(
 ) -> DataFrame:
     """Add the logged windows to the graph store as entries, and write the store without repeats."""
     table = f"{output_folder(spark, 'store-merge', output_dir)}/triples"
-    entries = triples.describe_entries(current_windows(read_table(spark, data_dir, "flow_log")))
-    return save(triples.merge_triples(_store(spark, data_dir), entries), table)
+    log = read_table(spark, data_dir, "flow_log")
+    merged = triples.merge_entries(_store(spark, data_dir), current_windows(log), log.count())
+    return save(merged, table)
 
 
 def sensor_triples(spark: SparkSession, data_dir: str) -> DataFrame:
