@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from kerbflow.model.forecasting import STANDARD_SETTINGS, TUNED_SETTINGS
 from kerbflow.model.weights import load_weights
 from kerbflow.operators.sensor_graph import StreetRule
+from kerbflow.operators.triples import distinct_triples
 from kerbflow.plans import (
     evaluation,
     features,
@@ -134,7 +135,7 @@ def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
 def _dump(spark: SparkSession, options: argparse.Namespace) -> None:
     """Write ingest's graph store as N-Triples."""
     triples = graph_store(spark, options.folder).triples()
-    ntriples.write_statements(triples.distinct(), options.output)
+    ntriples.write_statements(distinct_triples(triples), options.output)
 
 
 def _import(spark: SparkSession, options: argparse.Namespace) -> None:

@@ -123,6 +123,11 @@ def _deal(rows: DataFrame, tasks: int, by: Sequence[str] = TRIPLE_COLUMNS) -> Da
     return rows.repartition(tasks, *by)
 
 
+def distinct_triples(triples: DataFrame) -> DataFrame:
+    """Each triple once."""
+    return _deal(triples, tasks_for(triples)).distinct()
+
+
 def merge_triples(
     stored: DataFrame, new: DataFrame, tasks: int | None = None, by: Sequence[str] = TRIPLE_COLUMNS
 ) -> DataFrame:

@@ -68,9 +68,10 @@ def ntriples_export(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Dump the store as N-Triples, prove that the files load back unchanged; return their lines."""
     path = f"{output_folder(spark, 'store-dump', output_dir)}/ntriples"
     store = _store(spark, data_dir)
-    ntriples.write_statements(store.distinct(), path)
+    ntriples.write_statements(triples.distinct_triples(store), path)
     lines = ntriples.read_statements(spark, path)
-    compared = triples.merge_triples(store, ntriples.from_statements(lines))
+    loaded = ntriples.from_statements(lines)
+    compared = triples.merge_triples(store, loaded, triples.tasks_for(store))
     differences = compared.where(F.col("origin") != "both").count()
     if differences:
         raise ValueError(f"The dump in {path} and the store differ in {differences} triples")

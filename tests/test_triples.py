@@ -3,6 +3,7 @@
 import pytest
 
 from kerbflow.operators import triples
+from kerbflow.plans import store
 from kerbflow.sources.tables import read_table
 from tests.builders import at, logged, write_tables
 from tests.comparison import assert_same_rows
@@ -30,3 +31,19 @@ def test_entries_are_shuffled_as_single_rows(spark, tmp_path, capsys, monkeypatc
     shuffles = [line for line in plan_of(merged, capsys).splitlines() if "Exchange hash" in line]
     assert any("object_text" in line for line in shuffles) == is_crowded
     assert is_crowded or len(shuffles) == 2
+
+
+@pytest.fixture
+def repeated(spark, tmp_path, monkeypatch):
+    """A store with each triple twice, which needs three tasks per core, and its distinct rows."""
+    monkeypatch.setattr(triples, "TASK_TRIPLES", 100)
+    cores = spark.sparkContext.defaultParallelism
+    rows = [("subject", "note", str(number), None) for number in range(150 * cores)]
+    return write_tables(tmp_path, store_triples=2 * rows), rows
+
+
+def test_a_larger_store_is_exported_by_more_tasks(spark, repeated):
+    tables, rows = repeated
+    lines = store.ntriples_export(spark, tables)
+    assert len(lines.inputFiles()) == 3 * spark.sparkContext.defaultParallelism
+    assert_same_rows(lines, [(f"<subject> <note> <{row[2]}> .",) for row in rows])
