@@ -304,7 +304,8 @@ def typed_terms(triples: DataFrame) -> DataFrame:
         .otherwise("text")
     )
     return (
-        triples.groupBy(*TRIPLE_COLUMNS)
+        _deal(triples, tasks_for(triples))
+        .groupBy(*TRIPLE_COLUMNS)
         .agg(F.count("*").alias("copies"))
         .withColumns(values)
         .select(*TRIPLE_COLUMNS, kind.alias("kind"), *values, "copies")

@@ -47,3 +47,11 @@ def test_a_larger_store_is_exported_by_more_tasks(spark, repeated):
     lines = store.ntriples_export(spark, tables)
     assert len(lines.inputFiles()) == 3 * spark.sparkContext.defaultParallelism
     assert_same_rows(lines, [(f"<subject> <note> <{row[2]}> .",) for row in rows])
+
+
+def test_copies_are_counted_in_bounded_tasks_and_not_while_reading(spark, repeated, capsys):
+    tables, rows = repeated
+    typed = store.triples_typed_scan(spark, tables)
+    assert "Aggregate" not in plan_of(typed, capsys).partition("Exchange")[2]
+    assert typed.rdd.getNumPartitions() == 3 * spark.sparkContext.defaultParallelism
+    assert_same_rows(typed, [(*row, "iri", None, None, 2) for row in rows])
