@@ -57,8 +57,9 @@ def cut_into_blocks(
     degrees = edges.groupBy("src").count().toDF("sensor", "degree")
     loads = lookup(examples.selectExpr(*PART_KEY, "size(inputs) AS steps"), degrees, "sensor")
     load = F.expr(f"steps + IF(part = 0, least(degree, {limits.max_load}), 0)")
-    curve = z_order(*iri_coordinates("sensor"))
-    line, total = line_up(loads.withColumn("load", load), "load", curve, "sensor", F.desc("part"))
+    # A sort works out an expression anew for every comparison, so the curve becomes a column first.
+    loads = loads.withColumns({"load": load, "curve": z_order(*iri_coordinates("sensor"))})
+    line, total = line_up(loads, "load", "curve", "sensor", F.desc("part"))
     count = limits.block_count(total, examples.sparkSession.sparkContext.defaultParallelism)
     share = math.ceil(total / count)
     line = line.withColumn("block", F.expr(f"int(position div {share})")).withColumn(

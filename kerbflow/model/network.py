@@ -4,8 +4,9 @@ The LSTM (Hochreiter and Schmidhuber, 1997) has the usual layout: input, forget,
 gates, two bias vectors and a zero start.
 """
 
+import math
 from collections.abc import Iterator
-from functools import partial
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -17,6 +18,9 @@ LSTM_LAYERS = ("lstm1", "lstm2")
 GROUP_SEQUENCES = 512
 # Going backwards needs 192 numbers per step. Beyond this many, groups are computed again.
 REMEMBERED_STEPS = 200_000
+# A layer's note on a step: the three sigmoid gates, the candidate, the new cell and its tanh.
+KEEP_NEW, KEEP_OLD, SHOW, CANDIDATE, CELL, SQUASHED, NOTE_SLOTS = range(7)
+CACHE_LINE_BYTES = 64
 
 
 class Dropout(NamedTuple):
@@ -84,15 +88,85 @@ class Scratch:
     def clear(self, size: int, precision: np.dtype) -> None:
         """Make room for ``size`` numbers. Arrays that were taken earlier are no longer valid."""
         if size > self._memory.size or precision != self._memory.dtype:
-            self._memory = np.empty(size, precision)
+            self._memory = _aligned(size, precision)
         self._used = 0
 
-    def take(self, shape: tuple[int, int]) -> np.ndarray:
+    def take(self, shape: tuple[int, ...]) -> np.ndarray:
         """An array that has yet to be filled."""
-        start, self._used = self._used, self._used + shape[0] * shape[1]
+        start, self._used = self._used, self._used + math.prod(shape)
         return self._memory[start : self._used].reshape(shape)
 
 
+class Span(NamedTuple):
+    """Steps in which no sequence joins: the state before them, and each one's input and notes."""
+
+    first_step: int
+    before: np.ndarray
+    values: np.ndarray
+    masks: list
+    notes: np.ndarray | None
+
+
+class Layer:
+    """One LSTM layer at work. All its steps use the same memory, which stays in the cache."""
+
+    def __init__(self, matrix: np.ndarray, most_sequences: int):
+        self._matrix = matrix
+        self._half, self._one = np.array(0.5, matrix.dtype), np.array(1, matrix.dtype)
+        self._height = NOTE_SLOTS * len(matrix) // 4 + matrix.shape[1]
+        self._memory = _aligned(self._height * most_sequences, matrix.dtype)
+
+    def enter(self, state: np.ndarray) -> None:
+        """Take on the cell and output of the sequences that run in a span."""
+        _, units, count = state.shape
+        rows = self._memory[: self._height * count].reshape(-1, count)
+        self._work = rows[: NOTE_SLOTS * units].reshape(-1, units, count)
+        self._gates = self._work[:CELL]
+        self._gate_rows, self._stacked = rows[: CELL * units], rows[NOTE_SLOTS * units :]
+        self.below, self.output = self._stacked[: -units - 1], self._stacked[-units - 1 : -1]
+        self.cell, self.output[:], self._stacked[-1] = state[0], state[1], 1
+
+    def step(self, note: np.ndarray | None = None) -> None:
+        """Move ``cell`` and ``output`` on by the input in ``below``, and fill ``note`` if given."""
+        note = self._work if note is None else note
+        cell, squashed, sigmoids = note[CELL], note[SQUASHED], note[:CANDIDATE]
+        np.matmul(self._matrix, self._stacked, out=self._gate_rows)
+        np.tanh(self._gates, out=note[:CELL])
+        sigmoids *= self._half
+        sigmoids += self._half
+        self.cell = np.multiply(note[KEEP_OLD], self.cell, out=cell)
+        cell += np.multiply(note[KEEP_NEW], note[CANDIDATE], out=squashed)
+        np.multiply(note[SHOW], np.tanh(cell, out=squashed), out=self.output)
+
+    def recall(self, note: np.ndarray) -> None:
+        """Return to the state that a step left behind."""
+        self.cell = note[CELL]
+        np.multiply(note[SHOW], note[SQUASHED], out=self.output)
+
+    def step_back(self, note: np.ndarray, d_state: np.ndarray, d_matrix: np.ndarray) -> np.ndarray:
+        """The gradient of the gates' inputs in the step from the present state, in usual order.
+
+        It adds to ``d_matrix``, uses up the output's gradient and takes the cell's a step back.
+        """
+        work, d_cell, d_out, squashed = self._work, d_state[0], d_state[1], note[SQUASHED]
+        d_keep_new, d_keep_old, d_candidate, d_show = work[0], work[1], work[2], work[3]
+        spare = work[CELL]
+        d_out *= note[SHOW]
+        np.multiply(d_out, squashed, out=d_show)
+        d_out -= np.multiply(d_show, squashed, out=spare)
+        d_cell += d_out
+        d_show *= np.subtract(self._one, note[SHOW], out=spare)
+        np.multiply(d_cell, note[KEEP_NEW], out=d_candidate)
+        d_candidate += np.multiply(d_candidate, note[CANDIDATE], out=d_keep_new)
+        d_candidate *= np.subtract(self._one, note[CANDIDATE], out=spare)
+        d_keep_new *= np.subtract(self._one, note[KEEP_NEW], out=spare)
+        d_cell *= note[KEEP_OLD]
+        np.multiply(d_cell, self.cell, out=d_keep_old)
+        d_keep_old *= np.subtract(self._one, note[KEEP_OLD], out=spare)
+        d_matrix += self._gate_rows @ self._stacked.T
+        return self._gate_rows
+
+
 class Encoder:
     """Both LSTM layers over sequences of different lengths, in the precision of the weights.
 
@@ -125,7 +199,14 @@ class Encoder:
         self._precision = self._matrices[0].dtype
         # sigmoid(x) = tanh(x / 2) / 2 + 1 / 2, so one tanh serves all four gates.
         halving = np.repeat([0.5, 0.5, 1.0, 0.5], self._units)[:, None].astype(self._precision)
-        self._halved = [matrix * halving for matrix in self._matrices]
+        as_noted = np.arange(4 * self._units).reshape(4, -1)[[0, 1, 3, 2]].ravel()
+        first, second = self._matrices
+        self._layers = [
+            Layer((matrix * halving)[as_noted], GROUP_SEQUENCES)
+            for matrix in [first] + [second] * (1 + twin)
+        ]
+        # Neither the sequence's values nor the constant of the bias need a gradient.
+        self._passing_back = [first[:, -self._units - 1 : -1].T.copy(), second[:, :-1].T.copy()]
 
         values, self._lengths, keys, starts = sequences
         self._values, self._keys = values.astype(self._precision), keys.view(np.uint64)
@@ -167,86 +248,95 @@ class Encoder:
         return gradient, d_starts
 
     def _clear_scratch(self) -> None:
-        per_step = sum(len(matrix) + 2 * self._units for matrix in self._matrices)
+        per_step = len(LSTM_LAYERS) * NOTE_SLOTS * self._units
         steps = int(self._lengths.max(initial=REMEMBERED_STEPS))
         self._scratch.clear(steps * per_step, self._precision)
 
-    def _advance(self, members: np.ndarray, tape: list | None) -> np.ndarray:
+    def _advance(self, members: np.ndarray, tape: list[Span] | None) -> np.ndarray:
         """Run a group to its end states, noting on ``tape`` what going backwards will need."""
         running = np.cumsum(np.bincount(self._lengths[members])[:0:-1])
         firsts = self._lasts[members] - (len(running) - 1)
-        starts = self._as_columns(self._starts[members])
-        state, ones = list(starts[..., :0]), np.ones(0)
-        for step, (count, mask) in enumerate(zip(running.tolist(), self._masks(members, running))):
-            if joins := count > ones.size:
-                state = list(np.concatenate([state, starts[..., ones.size : count]], axis=-1))
-                ones = np.ones((1, count), self._precision)
-            values = self._values[firsts[:count] + step][None]
-            noted = None if tape is None else []
+        starts, masks = self._as_columns(self._starts[members]), self._masks(members, running)
+        joins = np.flatnonzero(np.diff(running, prepend=0, append=0)).tolist()
+        for step, end in pairwise(joins):
+            count = int(running[step])
+            before = self._joined(starts[..., :count]) if step else starts[..., :count].copy()
+            values = self._values.take(np.arange(step, end)[:, None] + firsts[:count])
+            shape = (end - step, len(LSTM_LAYERS), NOTE_SLOTS, self._units, count)
+            notes = None if tape is None else self._scratch.take(shape)
+            self._advance_span(span := Span(step, before, values, masks[step:end], notes))
             if tape is not None:
-                # Other steps begin with the outputs of the step before, which its gates give back.
-                outputs = [layer[1] for layer in state] if joins else None
-                tape.append((values, ones, mask, outputs, noted))
-            _, below = state[0] = self._step(0, values, state[0], ones, noted)
-            state[1] = self._step(1, self._dropped(below, mask), state[1], ones, noted)
-            state[2:] = [self._step(1, below, twin, ones, None) for twin in state[2:]]
-        return np.reshape(state, (-1, len(members))).T
+                tape.append(span)
+        return self._joined(starts).reshape(-1, len(members)).T
+
+    def _advance_span(self, span: Span) -> None:
+        first, second, *twins = self._layers
+        for number, layer in enumerate(self._layers):
+            layer.enter(span.before[number])
+        for step, mask in enumerate(span.masks):
+            noted = (None, None) if span.notes is None else span.notes[step]
+            first.below[0] = span.values[step]
+            first.step(noted[0])
+            second.below[:] = self._dropped(first.output, mask)
+            second.step(noted[1])
+            for twin in twins:
+                twin.below[:] = first.output
+                twin.step()
+
+    def _joined(self, starts: np.ndarray) -> np.ndarray:
+        """The states of the running sequences, followed by the ``starts`` of the others."""
+        state, running = np.empty_like(starts), self._layers[0].cell.shape[1]
+        state[..., running:] = starts[..., running:]
+        for number, layer in enumerate(self._layers):
+            state[number, 0, :, :running], state[number, 1, :, :running] = layer.cell, layer.output
+        return state
 
     def _dropped(self, values: np.ndarray, mask: np.ndarray | None) -> np.ndarray:
         return values if mask is None else values * (mask * self._kept_factor)
 
-    def _step(
-        self, layer: int, below: np.ndarray, state: tuple, ones: np.ndarray, tape: list | None
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """A layer's next cell and output."""
-        cell, count = state[0], ones.size
-        new = partial(np.empty, dtype=self._precision) if tape is None else self._scratch.take
-        gates = self._halved[layer] @ np.concatenate((below, state[1], ones))
-        gates = np.tanh(gates, out=gates if tape is None else new(gates.shape))
-        gates = gates.reshape(4, self._units, count)
-        for sigmoids in (gates[:2], gates[3]):
-            sigmoids *= 0.5
-            sigmoids += 0.5
-        new_cell = np.multiply(gates[1], cell, out=new(cell.shape))
-        new_cell += gates[0] * gates[2]
-        squashed = np.tanh(new_cell, out=new(cell.shape))
-        if tape is not None:
-            tape.append((gates, cell, squashed))
-        return new_cell, gates[3] * squashed
-
-    def _rewind(self, tape: list, end_gradient: np.ndarray, d_matrices: list) -> np.ndarray:
+    def _rewind(self, tape: list[Span], end_gradient: np.ndarray, d_matrices: list) -> np.ndarray:
         """Use up a group's tape, adding to ``d_matrices``; return the gradient of its starts."""
-        units = self._units
         d_state = self._as_columns(end_gradient)
         d_starts = np.zeros_like(d_state)
-        # Neither the sequence's values nor the constant of the bias need a gradient.
-        first, second = self._matrices
-        passing_back = [first[:, -units - 1 : -1].T.copy(), second[:, :-1].T.copy()]
-        underflowing = np.finfo(self._precision).tiny ** 0.5
-        outputs = _outputs(tape[-1][-1])
         while tape:
-            values, ones, mask, earlier, noted = tape.pop()
-            if (count := ones.size) < d_state.shape[-1]:
-                d_starts[..., count : d_state.shape[-1]] = d_state[..., count:]
-                d_state = d_state[..., :count].copy()
-            below = values, self._dropped(outputs[0][:, :count], mask)
-            outputs = earlier or _outputs(tape[-1][-1])
-            for layer in (1, 0):
-                d_gates = _gate_gradient(d_state[layer, 0], d_state[layer, 1], *noted[layer])
-                stacked = np.concatenate((below[layer], outputs[layer], ones))
-                d_matrices[layer] += d_gates @ stacked.T
-                d_stacked = passing_back[layer] @ d_gates
-                d_state[layer, 1] = d_stacked[-units:]
-                if layer:
-                    d_state[0, 1] += self._dropped(d_stacked[:units], mask)
+            span = tape.pop()
+            count = span.values.shape[1]
+            d_starts[..., count : d_state.shape[-1]] = d_state[..., count:]
+            d_state = d_state[..., :count].copy()
+            if not self._rewind_span(span, d_state, d_matrices):
+                tape.clear()
+        d_starts[..., : d_state.shape[-1]] = d_state
+        return d_starts.reshape(-1, len(end_gradient)).T
+
+    def _rewind_span(self, span: Span, d_state: np.ndarray, d_matrices: list) -> bool:
+        """Take ``d_state`` back to the start of a span, and tell whether any of it is left."""
+        units, d_first, d_second = self._units, d_state[0], d_state[1]
+        underflowing = np.finfo(self._precision).tiny ** 0.5
+        first, second = layers = self._layers[:2]
+        for number, layer in enumerate(layers):
+            layer.enter(span.before[number])
+        first.recall(span.notes[-1, 0])
+        for step in reversed(range(len(span.values))):
+            mask = span.masks[step]
+            first.below[0], second.below[:] = span.values[step], self._dropped(first.output, mask)
+            for number, layer in enumerate(layers):
+                if step:
+                    layer.recall(span.notes[step - 1, number])
+                else:
+                    layer.cell, layer.output[:] = span.before[number, 0], span.before[number, 1]
+            d_gates = second.step_back(span.notes[step, 1], d_second, d_matrices[1])
+            d_stacked = self._passing_back[1] @ d_gates
+            d_second[1] = d_stacked[units:]
+            d_first[1] += self._dropped(d_stacked[:units], mask)
+            d_gates = first.step_back(span.notes[step, 0], d_first, d_matrices[0])
+            np.matmul(self._passing_back[0], d_gates, out=d_first[1])
             # Gradients fade with every step, and arithmetic on numbers that underflow is slow.
-            if len(tape) % 16 == 0:
+            if (span.first_step + step) % 16 == 0:
                 d_state[abs(d_state) < underflowing] = 0
                 # Once it is exactly zero throughout, the earlier steps would only add zeros.
                 if not d_state.any():
-                    tape.clear()
-        d_starts[..., : d_state.shape[-1]] = d_state
-        return d_starts.reshape(-1, len(end_gradient)).T
+                    return False
+        return True
 
     def _as_columns(self, states: np.ndarray) -> np.ndarray:
         """Rows of states, indexed instead by layer, cell or output, unit and sequence."""
@@ -271,31 +361,10 @@ class Encoder:
         return np.split(kept, np.cumsum(running)[:-1], axis=1)
 
 
-def _outputs(noted: list) -> list[np.ndarray]:
-    """Each layer's output in a step, from what the tape has noted about it."""
-    return [gates[3] * squashed for gates, _, squashed in noted]
-
-
-def _gate_gradient(
-    d_cell: np.ndarray, d_out: np.ndarray, gates: np.ndarray, cell: np.ndarray, squashed: np.ndarray
-) -> np.ndarray:
-    """The gradient of the gates' inputs. It uses up ``d_out`` and takes ``d_cell`` a step back."""
-    keep_new, keep_old, candidate, show = gates[0], gates[1], gates[2], gates[3]
-    d_gates = 1 - gates
-    d_out *= show
-    d_shown = d_out * squashed
-    d_gates[3] *= d_shown
-    d_shown *= squashed
-    d_out -= d_shown
-    d_cell += d_out
-    d_candidate = d_cell * keep_new
-    d_added = d_candidate * candidate
-    d_gates[0] *= d_added
-    d_candidate += d_added
-    d_gates[2] *= d_candidate
-    d_cell *= keep_old
-    d_gates[1] *= d_cell * cell
-    return d_gates.reshape(-1, cell.shape[1])
+def _aligned(size: int, precision: np.dtype) -> np.ndarray:
+    """An empty vector that begins on a cache line, where arithmetic is fastest."""
+    memory = np.empty(size * precision.itemsize + CACHE_LINE_BYTES, np.uint8)
+    return np.ndarray(size, precision, memory, -memory.ctypes.data % CACHE_LINE_BYTES)
 
 
 def _groups_by_length(lengths: np.ndarray) -> Iterator[np.ndarray]:

@@ -134,8 +134,8 @@ class Graph:
         # Every sensor has its self-loop, so the block's own channels are its sensors in order.
         local_channels = self._channel[self._is_local]
         self._receiver = local_channels - local_channels[:1]
-        self._firsts = np.flatnonzero(np.diff(self._channel, prepend=-1))
-        self._peers, self._peer_starts = np.unique(self._peer[self._firsts], return_index=True)
+        firsts = np.flatnonzero(np.diff(self._channel, prepend=-1))
+        self._peers, self._peer_starts = np.unique(self._peer[firsts], return_index=True)
 
     def rim(self, mixings: int) -> np.ndarray:
         """Which sensors can affect another block within so many mixings."""
@@ -198,7 +198,7 @@ class Graph:
 
         Links weigh the same both ways, so a channel serves both.
         """
-        sums = np.add.reduceat((values[self._own].T * self._weight).T, self._firsts)
+        sums = self._channel_sums(values)
         outgoing = dict(zip(self._peers.tolist(), np.split(sums, self._peer_starts[1:])))
         mixed = outgoing.pop(self._block, values)
         if post := (yield outgoing):
@@ -208,6 +208,12 @@ class Graph:
             np.add.at(mixed, own, (arrived[channel].T * weight).T)
         return mixed
 
+    def _channel_sums(self, values: np.ndarray) -> np.ndarray:
+        """Add up each channel's weighted values, a unit at a time as most channels are short."""
+        units = np.concatenate(values.T) if values.ndim > 2 else values.T
+        sums = [np.bincount(self._channel, unit.take(self._own) * self._weight) for unit in units]
+        return np.array(sums, float).reshape(*values.T.shape[:-1], -1).T.copy()
+
 
 class Block:
     """One row of :func:`pack_block` during an evaluation. Each step takes and returns its post.

@@ -2,6 +2,7 @@
 
 import tracemalloc
 from contextlib import closing
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -219,6 +220,14 @@ def test_an_epoch_starts_a_task_per_core_rather_than_per_block(spark, long_stree
     assert max(tracker.getStageInfo(max(job.stageIds)).numTasks for job in jobs) == cores
 
 
+def test_blocks_are_sorted_by_a_curve_that_is_worked_out_once(examples, edges, monkeypatch, capsys):
+    plain = type(examples).checkpoint
+    monkeypatch.setattr(type(examples), "checkpoint", lambda frame: frame.explain() or plain(frame))
+    cut_into_blocks(examples, edges, 3)
+    with_curve = [line for line in capsys.readouterr().out.splitlines() if "conv(" in line]
+    assert with_curve and all("Project" in line for line in with_curve)
+
+
 def test_training_is_adam_with_a_halving_rate(examples, edges, copying):
     settings = TrainingSettings(epochs=3, learning_rate=0.01, halve_rate_every=2, dropout=0)
     model = train(examples, edges, WEIGHTS, settings)
@@ -320,6 +329,21 @@ def test_training_memory_is_small_and_does_not_follow_the_number_of_sequences(co
     assert peak < 190e6
 
 
+def test_longer_sequences_need_no_more_working_arrays(monkeypatch):
+    def arrays_made(steps):
+        equally_long = Sequences(np.sin(np.arange(3 * steps)), np.full(3, steps), np.arange(3))
+        makers = {name: Mock(wraps=getattr(np, name)) for name in ("empty", "concatenate")}
+        with monkeypatch.context() as patch:
+            for name, maker in makers.items():
+                patch.setattr(np, name, maker)
+            encoder = Encoder(WEIGHTS, equally_long)
+            encoder.forward()
+            encoder.backward(encoder.forward(for_training=True))
+        return sum(maker.call_count for maker in makers.values())
+
+    assert arrays_made(60) == arrays_made(6)
+
+
 def test_many_task_results_are_added_in_stages(spark):
     vectors = [(np.array([1.0, 2.0, number]).tobytes(),) for number in range(8)]
     sums = add_up(spark.createDataFrame(vectors, "sums binary").repartition(8), 8, at_once=2)
